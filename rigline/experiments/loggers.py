@@ -11,7 +11,8 @@ from rigline.operators.keyed import attach, first_per_key
 from rigline.operators.ordered import Series, by_line, forward_fill
 from rigline.operators.pivot import pivot_to_arrays
 from rigline.sources.quarantine import rejected
-from rigline.sources.tables import FILE
+from rigline.sources.scratch import stage
+from rigline.sources.tables import FILE, Fleet
 
 SENSOR_INSTANT = ("machine", "sensor", "ts")
 SERIES_COLUMNS = (*SENSOR_INSTANT, "temperature_c", "line_id")
@@ -36,6 +37,16 @@ def placed(sensor_lines: DataFrame) -> DataFrame:
     return sensor_lines.where(all_present(["sensor", "ts"]))
 
 
+def staged_lines(fleet: Fleet) -> DataFrame:
+    """The fleet's lines that have a sensor and a time, parsed once for jobs that read them twice."""
+    return stage(placed(with_sensor(fleet.logger_lines())).select(*SERIES_COLUMNS))
+
+
+def logged_times(fleet: Fleet) -> DataFrame:
+    """The distinct times of each machine's long series."""
+    return stage(placed(with_sensor(fleet.logger_lines())).select("machine", "ts").distinct())
+
+
 def long_series(sensor_lines: DataFrame) -> DataFrame:
     """One line per machine, sensor and time: the first, even if it has no temperature."""
     return first_per_key(placed(sensor_lines), SENSOR_INSTANT, ["line_id"])

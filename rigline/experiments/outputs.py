@@ -1,13 +1,14 @@
-"""The three CSV outputs of a machine, and reading the logger output back."""
+"""The CSV outputs of a machine, and reading the logger output back."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.functions.csv_text import plain_cell, text_cell
 from rigline.functions.settings import SETTING_HEADERS, kind_uses
 from rigline.operators.keyed import attach
+from rigline.operators.rows import nulls_last
 from rigline.sources.exports import CsvExport, read_export_lines
 from rigline.sources.scans import RECORDER_TIME_HEADER
 from rigline.sources.tables import CHANNELS, of_machine
@@ -16,6 +17,7 @@ from rigline.sources.tables import CHANNELS, of_machine
 READINGS_IN_RUNS = "data_timestamps_filtered_datarecorder"
 LOGGER_IN_RUNS = "data_usb_logger"
 LABELLED_READINGS = "datarecorder_with_dryness"
+RECORDER_SERIES = "recorder_series"
 
 _LOGGER_TIME_HEADER = "Time"
 
@@ -28,8 +30,7 @@ def recorder_export(
     Readings with a ``dryness`` column make the labelled output. If they have a map of ``further``
     channels, both tables list each machine's ``further_names``, and those pass through as text.
     """
-    header = [F.lit(name) for name in (RECORDER_TIME_HEADER, *CHANNELS, "message")]
-    line = [*map(plain_cell, ("ts", *CHANNELS)), text_cell("message")]
+    header, line = _recorder_cells()
     if "further" in readings.columns:
         names = F.col("further_names")
         header.append(F.transform(names, text_cell))
@@ -51,6 +52,24 @@ def recorder_export(
     )
 
 
+def series_export(readings: DataFrame) -> CsvExport:
+    """All readings in time order, those without a time last, as a recorder would write them."""
+    header, line = _recorder_cells()
+    return CsvExport(
+        RECORDER_SERIES,
+        readings.select("machine").distinct(),
+        readings,
+        header=F.concat_ws(",", *header),
+        line=F.concat_ws(",", *line),
+        order=[*nulls_last("ts"), "reading_id"],
+    )
+
+
+def _recorder_cells() -> tuple[list[Column], list[Column]]:
+    header = [F.lit(name) for name in (RECORDER_TIME_HEADER, *CHANNELS, "message")]
+    return header, [*map(plain_cell, ("ts", *CHANNELS)), text_cell("message")]
+
+
 def logger_export(wide: DataFrame, machines: DataFrame) -> CsvExport:
     """The wide logger table: the time, then one column for each of the machine's ``sensors``."""
     return CsvExport(

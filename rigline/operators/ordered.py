@@ -22,7 +22,7 @@ LINES_PER_CHUNK = 8192
 
 @dataclass(frozen=True)
 class Series:
-    """How rows form series: a non-null key, an ascending order, and a chunk that rises with it."""
+    """How rows form series: a key, an ascending order, and a chunk that rises with it."""
 
     key: Sequence[str]
     order: Sequence[Column | str]
@@ -89,23 +89,26 @@ def running(
     rows: DataFrame, series: Series, columns: dict[str, Running], *, include_current: bool = True
 ) -> DataFrame:
     """Add running aggregates over each row's series, up to that row or to the one before it."""
-    chunked = rows.withColumn("_chunk", series.chunk)
-    chunk_key = [*series.key, "_chunk"]
-    slots = {f"_slot_{place}": aggregate for place, aggregate in enumerate(columns.values())}
+    # As one struct, key and chunk join with nulls equal and still share the window's partitioning.
+    place = F.struct(*series.key, series.chunk.alias("_chunk"))
+    chunked = rows.withColumn("_place", place)
+    slots = {f"_slot_{number}": aggregate for number, aggregate in enumerate(columns.values())}
 
     order = sort_key(series.order)
-    summaries = chunked.groupBy(*chunk_key).agg(
+    summaries = chunked.groupBy("_place").agg(
         *named({slot: aggregate.summarise(order) for slot, aggregate in slots.items()})
     )
     earlier_chunks = (
-        Window.partitionBy(*series.key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*(F.col("_place")[name] for name in series.key))
+        .orderBy("_place._chunk")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     inherited = summaries.withColumns(
         {slot: each.accumulate(F.col(slot)).over(earlier_chunks) for slot, each in slots.items()}
     ).where(any_present(slots))
 
     so_far = (
-        Window.partitionBy(*chunk_key)
+        Window.partitionBy("_place")
         .orderBy(*map(column, series.order))
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
@@ -116,7 +119,7 @@ def running(
     }
     return (
         chunked.withColumns(own)
-        .join(inherited, chunk_key, "left")
+        .join(inherited, "_place", "left")
         .withColumns(combined)
         .select(*(column(name) for name in dict.fromkeys([*rows.columns, *columns])))
         .drop("_chunk")

@@ -59,9 +59,8 @@ def chart_envelope(
     would (Jugel et al., "M4", 2014). All sensors of a machine share one axis.
     """
     fleet = Fleet(spark, data_dir)
-    lines = stage(loggers.with_sensor(fleet.logger_lines()).select(*loggers.SERIES_COLUMNS))
     instants = (
-        loggers.series_in_runs(lines, fleet.protocol())
+        loggers.series_in_runs(loggers.staged_lines(fleet), fleet.protocol())
         .groupBy("machine", "ts")
         .agg(F.collect_list(F.struct("sensor", "temperature_c")).alias("readings"))
     )

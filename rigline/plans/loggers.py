@@ -49,7 +49,7 @@ def logger_pivot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the logger readings that lie inside any of their machine's logger windows."""
     fleet = Fleet(spark, data_dir)
-    lines = stage(loggers.with_sensor(fleet.logger_lines()).select(*SERIES_COLUMNS))
+    lines = loggers.staged_lines(fleet)
     on = intervals.TimeMatch(by=["machine"])
     inside = intervals.interval_semi_join(lines, fleet.logger_windows(), on)
     return loggers.long_series(inside).drop("line_id")
@@ -59,10 +59,8 @@ def logger_lost_in_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the times that the logger export drops from a run that a later protocol line hides."""
     fleet = Fleet(spark, data_dir)
     protocol = fleet.protocol().select(*RUN_BOUNDS)
-    lines = loggers.placed(loggers.with_sensor(fleet.logger_lines()))
-    times = stage(lines.select("machine", "ts").distinct())
     dropped = stage(
-        intervals.asof_join_backward(times, protocol, RUN_MATCH)
+        intervals.asof_join_backward(loggers.logged_times(fleet), protocol, RUN_MATCH)
         .where(~is_true(F.col("ts") <= F.col("end_time")))
         .select("machine", "ts", F.col("run_id").alias("hiding_run_id"))
     )

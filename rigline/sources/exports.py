@@ -7,8 +7,9 @@ gets several parts. Each part has the header, and the parts' names sort in the o
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rigline.operators.rows import sort_rows, union_by_name
 from rigline.sources.storage import Location
@@ -42,7 +43,7 @@ class CsvExport:
     rows: DataFrame
     header: Column
     line: Column
-    order: Sequence[str]
+    order: Sequence[Column | str]
 
     def write(self, root: str) -> None:
         """Replace this output of these machines, and leave all other outputs alone."""
@@ -68,10 +69,25 @@ class CsvExport:
         writer.options(**_VERBATIM).csv(folder)
 
 
+def read_export(spark: SparkSession, root: str, dataset: str, schema: StructType) -> DataFrame:
+    """The rows of an output whose files all have the schema's columns other than ``machine``."""
+    reader = spark.read.format("csv").options(header=True, escape='"', multiLine=True, lineSep="\n")
+    return _load(spark, reader, root, dataset, schema)
+
+
 def read_export_lines(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """The ``machine`` and text ``line`` of every line of an output, headers included."""
+    schema = StructType().add("machine", "string").add("line", "string")
+    return _load(spark, spark.read.format("text"), root, dataset, schema)
+
+
+def _load(
+    spark: SparkSession, reader: DataFrameReader, root: str, dataset: str, schema: StructType
+) -> DataFrame:
     folder = f"{root}/exports"
     if not Location(spark, folder).exists():
         raise ValueError(f"There are no exports below {root}.")
-    lines = spark.read.schema("line STRING, machine STRING, dataset STRING").text(folder)
-    return lines.where(F.col("dataset") == dataset).select("machine", "line")
+    if not any(name.startswith("machine=") for name in Location(spark, folder).children()):
+        return spark.createDataFrame([], schema)
+    rows = reader.schema(StructType(list(schema)).add("dataset", "string")).load(folder)
+    return rows.where(F.col("dataset") == dataset).select(*schema.names)

@@ -35,13 +35,13 @@ def output_folder(spark: SparkSession, output_root: str | None) -> str:
     return folder.path
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute rows once, as a Parquet table that outlives any executor, and cut their lineage.
 
     The table is removed at the end of the enclosing :func:`scratch_scope`, or else of the
-    application.
+    application. It is read back in the rows' own session unless another is given.
     """
-    spark = rows.sparkSession
+    spark = read_in or rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "rigline-scratch")
     folder.remove_on_exit()
     if (scope := _scope.get()) is not None:

@@ -22,6 +22,7 @@ _MAX_BUCKETS = 65_536
 
 # What to divide a time written as the number yyyyMMddHH by, to get its period.
 _PERIOD_DIVISORS = {"month": 10_000, "day": 100, "hour": 1}
+PERIODS = tuple(_PERIOD_DIVISORS)
 
 
 @dataclass(frozen=True)
