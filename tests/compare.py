@@ -1,5 +1,7 @@
 """Comparing results regardless of row order, and running the plain SQL statements."""
 
+from collections import defaultdict
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -45,3 +47,11 @@ def _sorted(table: pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def grouped(rows: pa.Table | list[dict], *key: str) -> dict:
+    """Rows by the value of one column, or by the values of several."""
+    groups = defaultdict(list)
+    for row in rows.to_pylist() if isinstance(rows, pa.Table) else rows:
+        groups[itemgetter(*key)(row)].append(row)
+    return groups
