@@ -1,14 +1,10 @@
 """What counts among a recorder's readings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import stacked
 from rigline.functions.times import HOUR, micros_between
 from rigline.operators.keyed import last_per_key
-from rigline.sources.tables import CHANNELS
 
 # An idle machine draws about 0.3 kW.
 WORKING_POWER_KW = 1.0
@@ -32,8 +28,3 @@ def is_working() -> Column:
 def is_late() -> Column:
     """True for a reading that arrived more than an hour after it was taken."""
     return micros_between("ts", "received_at") > LATE_AFTER
-
-
-def each_channel(channels: Sequence[str] = CHANNELS) -> Column:
-    """A generator of one row per channel column, with its name as ``channel`` and its ``value``."""
-    return stacked(*({"channel": F.lit(name), "value": F.col(name)} for name in channels))

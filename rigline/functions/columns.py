@@ -55,3 +55,8 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 def stacked(*rows: Mapping[str, Column]) -> Column:
     """A generator that turns each input row into the given rows, in one scan of the input."""
     return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
+
+
+def each_column(names: Iterable[str], label: str = "column") -> Column:
+    """A generator of one row per column, with the column's name under ``label`` and its ``value``."""
+    return stacked(*({label: F.lit(name), "value": column(name)} for name in names))

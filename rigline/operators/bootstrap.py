@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigline.operators.keyed import attach
+from rigline.operators.shards import sum_over_shards
 from rigline.sources.scratch import stage
 
 REPLICATES = 999
@@ -15,62 +15,47 @@ SHARD_VALUES = 1000
 
 
 def bootstrap_mean_interval(
-    rows: DataFrame,
-    key: Sequence[str],
-    value: str,
-    row_id: str,
-    *,
-    coverage: float = 0.95,
-    shard_values: int = SHARD_VALUES,
+    rows: DataFrame, key: Sequence[str], value: str, row_id: str, coverage: float = 0.95
 ) -> DataFrame:
     """One row per key: ``n_values``, their ``mean`` and its percentile interval, low to high.
 
-    A group too large for one task is dealt into random shards. Each shard is resampled on its own
-    and the replicates are added up, which differs from resampling the whole group by about one
-    part in ``shard_values``. Seeds come from the keys, so a rerun gives the same intervals.
+    A large group is resampled within random shards, which differs from resampling it as a whole
+    by about one part in :data:`SHARD_VALUES`. Seeds come from the data, so a rerun draws the same.
     """
-    number = F.col(value).cast("double")
+    numbers = rows.withColumn("_number", F.col(value).cast("double"))
     groups = stage(
-        rows.groupBy(*key).agg(
+        numbers.groupBy(*key).agg(
             F.count("*").alias("n_values"),
             F.avg(value).cast("double").alias("mean"),
-            F.min(number).alias("_least"),
-            F.max(number).alias("_greatest"),
+            F.min("_number").alias("_least"),
+            F.max("_number").alias("_greatest"),
         )
     )
-    shard = F.pmod(F.xxhash64(row_id), F.ceil(F.col("n_values") / shard_values))
-    shards = (
-        attach(rows, groups, key)
-        .groupBy(*groups.columns, shard.alias("_shard"))
-        .agg(F.sort_array(F.collect_list(number)).alias("_values"))
+    replicates = sum_over_shards(
+        attach(numbers, groups, key),
+        [*key, "n_values"],
+        ["_number"],
+        _resampled_sums,
+        size="n_values",
+        row_id=row_id,
+        shard_rows=SHARD_VALUES,
     )
-    resample = F.pandas_udf(_resampled_sums, "array<double>")
-    resampled = shards.withColumn("_sums", resample("_values", F.xxhash64(*key, "_shard")))
-
-    is_split = F.col("n_values") > shard_values
-    added = (
-        resampled.where(is_split)
-        .select(*groups.columns, F.posexplode("_sums").alias("_replicate", "_sum"))
-        .groupBy(*groups.columns, "_replicate")
-        .agg(F.sum(F.col("_sum").cast("decimal(38,15)")).cast("double").alias("_sum"))
-        .groupBy(*groups.columns)
-        .agg(F.collect_list("_sum").alias("_sums"))
-    )
-    replicates = resampled.where(~is_split).select(*added.columns).union(added)
 
     def quantile(share: float) -> Column:
-        mean = F.get("_sorted", int(share * REPLICATES)) / F.col("n_values")
-        return F.least(F.greatest(mean, "_least"), "_greatest")
+        # Twelve decimals hide the order in which the shards happened to be added.
+        return F.bround(F.get("sums", int(share * REPLICATES)) / F.col("n_values"), 12)
+
+    def within_range(name: str) -> Column:
+        return F.least(F.greatest(name, "_least"), "_greatest").alias(name)
 
     tail = (1 - coverage) / 2
-    return replicates.withColumn("_sorted", F.sort_array("_sums")).select(
-        *key, "n_values", "mean", quantile(tail).alias("low"), quantile(1 - tail).alias("high")
+    bounds = replicates.withColumn("sums", F.sort_array("sums")).select(
+        *key, quantile(tail).alias("low"), quantile(1 - tail).alias("high")
+    )
+    return attach(groups, bounds, key).select(
+        *key, "n_values", "mean", within_range("low"), within_range("high")
     )
 
 
-def _resampled_sums(shards: pd.Series, seeds: pd.Series) -> pd.Series:
-    def sums(values: np.ndarray, seed: int) -> np.ndarray:
-        draws = np.random.default_rng(abs(seed)).choice(values, (REPLICATES, len(values)))
-        return draws.sum(axis=1)
-
-    return pd.Series(map(sums, shards, seeds), dtype=object)
+def _resampled_sums(shard: np.ndarray, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).choice(shard[:, 0], (REPLICATES, len(shard))).sum(axis=1)

@@ -1,9 +1,9 @@
 """Fitting ``floor + amplitude * exp(-t / tau)`` to many series of any length.
 
-For a given ``tau`` the fit is linear and needs only a mean, a variance and a covariance, which
-Spark can aggregate. All three are smooth in ``log(tau)``, so their values at 64 Chebyshev nodes
-give them at every ``tau`` to about twelve digits. The search for the best ``tau`` then runs on
-those 64 rows, and no task ever holds a whole series.
+For a given ``tau`` the fit is linear and needs only a few sums, which parts of a series can add up
+separately. The sums are smooth in ``log(tau)``, so their values at 64 Chebyshev nodes give them at
+every ``tau`` to about twelve digits. The search for the best ``tau`` then runs on those values, and
+no task ever holds a long series.
 """
 
 from collections.abc import Sequence
@@ -15,62 +15,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigline.operators.keyed import attach
+from rigline.operators.shards import sum_over_shards
+from rigline.sources.scratch import stage
+
+SHARD_POINTS = 8192
 
 _NODES = chebyshev.chebpts1(64)
 _SCAN = np.linspace(-1, 1, 257)
-_BISECTIONS = 40
-_MOMENTS = ("mean", "variance", "covariance")
+_BISECTIONS = 36
 
 
 def fit_decay(
-    points: DataFrame, key: Sequence[str], t: str, y: str, tau_range: tuple[float, float]
+    rows: DataFrame, key: Sequence[str], t: str, y: str, tau_range: tuple[float, float]
 ) -> DataFrame:
     """One row per key: ``points``, least-squares ``floor``, ``amplitude``, ``tau``, and ``rmse``.
 
-    Times start at 0. The error is measured on the points, with the parameters that are returned.
+    A series has one ``y`` per ``t``, and the curve's time counts from its first. The error is
+    measured on the points, with the parameters that are returned.
     """
     low, high = tau_range
 
     def tau_at(position: np.ndarray) -> np.ndarray:
         return np.clip(low * (high / low) ** ((position + 1) / 2), low, high)
 
-    @F.pandas_udf("decay_mean DOUBLE, amplitude DOUBLE, tau DOUBLE")
-    def best(mean: pd.Series, variance: pd.Series, covariance: pd.Series) -> pd.DataFrame:
-        series = [_interpolate(np.stack(values)) for values in (mean, variance, covariance)]
-        position = _most_explained(*series[1:])
-        mean, variance, covariance = (_evaluate(each, position) for each in series)
-        amplitude = np.divide(covariance, variance, out=np.zeros_like(variance), where=variance > 0)
-        return pd.DataFrame({"decay_mean": mean, "amplitude": amplitude, "tau": tau_at(position)})
-
-    taus = F.expr(f"array({', '.join(f'{tau:.17e}' for tau in tau_at(_NODES))})")
-    decay, nodes = F.exp(-F.col(t) / F.col("tau")), F.col("nodes")
-    fits = (
-        points.select(*key, t, y, F.explode(taus).alias("tau"))
-        .withColumn("decay", decay)
-        .groupBy(*key, "tau")
-        .agg(
-            F.avg("decay").alias("mean"),
-            F.var_pop("decay").alias("variance"),
-            F.covar_pop("decay", y).alias("covariance"),
-            F.avg(y).alias("level"),
-        )
-        .groupBy(*key)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("tau", *_MOMENTS))).alias("nodes"),
-            F.max("level").alias("level"),
-        )
-        .withColumn("fit", best(*(nodes[name] for name in _MOMENTS)))
-        .withColumn("floor", F.col("level") - F.col("fit.amplitude") * F.col("fit.decay_mean"))
-        .select(*key, "floor", "fit.amplitude", "fit.tau")
+    def moments(shard: np.ndarray, _seed: int) -> np.ndarray:
+        # Measuring the decay from 1 keeps its digits when a series is much shorter than tau.
+        fall, values = np.expm1(-shard[:, :1] / tau_at(_NODES)), shard[:, 1:]
+        return np.hstack([values, fall, fall * fall, fall * values]).sum(axis=0)
+
+    @F.pandas_udf("floor DOUBLE, amplitude DOUBLE, tau DOUBLE")
+    def best(sums: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        floor, amplitude, position = _best_fit(np.stack(sums) / counts.to_numpy()[:, None])
+        return pd.DataFrame({"floor": floor, "amplitude": amplitude, "tau": tau_at(position)})
+
+    extents = stage(rows.groupBy(*key).agg(F.count("*").alias("points"), F.min(t).alias("_origin")))
+    points = attach(rows, extents, key).withColumn(t, F.col(t) - F.col("_origin"))
+    sums = sum_over_shards(
+        points, [*key, "points"], [t, y], moments, size="points", row_id=t, shard_rows=SHARD_POINTS
     )
-    error = F.col(y) - (F.col("floor") + F.col("amplitude") * decay)
+    fits = sums.select(*key, best("sums", "points").alias("fit")).select(*key, "fit.*")
+    error = F.col(y) - (F.col("floor") + F.col("amplitude") * F.exp(-F.col(t) / F.col("tau")))
     return (
         attach(points, fits, key)
-        .groupBy(*fits.columns)
-        .agg(F.count("*").alias("points"), F.sqrt(F.avg(error * error)).alias("rmse"))
+        .groupBy(*key, "points", "floor", "amplitude", "tau")
+        .agg(F.sqrt(F.avg(error * error)).alias("rmse"))
     )
 
 
+def _best_fit(means: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each series' floor, amplitude and position in the range of ``tau``, from its moments."""
+    level = means[:, :1]
+    fall, square, product = np.split(means[:, 1:], 3, axis=1)
+    curves = [_interpolate(each) for each in (fall, square - fall * fall, product - fall * level)]
+    position = _most_explained(*curves[1:])
+    fall, variance, covariance = (_evaluate(curve, position) for curve in curves)
+    amplitude = np.divide(covariance, variance, out=np.zeros_like(variance), where=variance > 0)
+    return level[:, 0] - amplitude * (1 + fall), amplitude, position
+
+
 def _interpolate(at_nodes: np.ndarray) -> np.ndarray:
     """Chebyshev coefficients, one column for each row of values at the nodes."""
     return np.linalg.solve(chebyshev.chebvander(_NODES, len(_NODES) - 1), at_nodes.T)

@@ -22,7 +22,7 @@ def interval_gaps(points: DataFrame, intervals: DataFrame, on: TimeMatch, outage
     that cover a whole bin share one piece, and an interval is put together from one row per bin.
     """
     span = [*on.by, on.start, on.end]
-    piece = [*on.by, "time_bin", "piece_from", "piece_until"]
+    piece = ["piece_from", "piece_until", "time_bin", *on.by]
     spans = intervals.select(*span).distinct()
     pieces = stage(interval_pieces(points, spans, on))
 

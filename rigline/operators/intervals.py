@@ -133,7 +133,9 @@ def interval_pieces(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> D
 
 def _occupied_bins(points: DataFrame, on: TimeMatch) -> DataFrame:
     timed = points.where(all_present([*on.by, on.time]))
-    return timed.select(*on.by, time_bin(on.time, on.bin_width).alias("time_bin")).distinct()
+    bins = timed.select(*on.by, F.window(column(on.time), f"{on.bin_width} microseconds"))
+    starts = bins.select(*on.by, "window.start").distinct()
+    return starts.select(*on.by, micros("start").alias("time_bin"))
 
 
 def _tagged(intervals: DataFrame, on: TimeMatch) -> DataFrame:

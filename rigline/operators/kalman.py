@@ -14,7 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ def random_walk_filter(
     estimate's variance grows by ``drift_per_second``.
     """
     drift = drift_per_second / SECOND
-    hour = [*key, "_hour"]
+    hour = ["_hour", *key]
     singles = rows.withColumns(
         {
             "_hour": time_bin(time, HOUR),
@@ -86,15 +86,16 @@ def _scan(summaries: DataFrame, key: Sequence[str], drift: float) -> DataFrame:
     """Extend each summary back to the start of its key."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy("first")) - 1
     numbered = summaries.withColumn("_place", place).sortWithinPartitions(*key, "first")
-    return numbered.mapInPandas(partial(_scan_batches, drift), summaries.schema)
+    return numbered.mapInArrow(partial(_scan_batches, drift), summaries.schema)
 
 
-def _scan_batches(drift: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scan_batches(drift: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Double every row's reach until it meets its key's start, for all keys of a batch at once."""
     carried = None
     for batch in batches:
-        place, index = batch.pop("_place").to_numpy(), np.arange(len(batch))
-        fields = {name: batch[name].to_numpy(copy=True) for name in _FIELDS}
+        columns = dict(zip(batch.column_names, batch.columns))
+        place, index = np.array(columns.pop("_place")), np.arange(len(batch))
+        fields = {name: np.array(columns[name]) for name in _FIELDS}
         reach = 1
         while len(rows := index[np.minimum(place, index) >= reach]):
             _extend(fields, rows, _take(fields, rows - reach), drift)
@@ -102,7 +103,7 @@ def _scan_batches(drift: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.
         if place[0] > 0:
             _extend(fields, index[place > index], carried, drift)
         carried = _take(fields, -1)
-        yield batch.assign(**fields)
+        yield pa.record_batch(columns | fields)
 
 
 def _take(fields: Mapping[str, np.ndarray], rows: np.ndarray | int) -> dict:

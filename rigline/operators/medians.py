@@ -4,42 +4,48 @@ Spark's ``median`` holds a whole group in one task's memory. Here a quantile ske
 brackets the middle of each group, and a second pass ranks only the values inside the bracket.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from rigline.functions.columns import each_column, named
 from rigline.operators.keyed import attach
 from rigline.sources.scratch import stage
 
-_ACCURACY = 100_000
-# How far the bracket reaches to each side of the middle, in rank errors of the sketch.
+# The reciprocal of the sketch's greatest rank error.
+ACCURACY = 100_000
+# How far the bracket reaches to each side of the middle, in such errors.
 _MARGIN = 4
 
 
 def summarise_with_median(
     rows: DataFrame,
     key: Sequence[str],
-    value: str,
-    aggregates: Sequence[Column] = (),
-    accuracy: int = _ACCURACY,
+    columns: Sequence[str],
+    aggregates: Callable[[str], dict[str, Column]] = lambda name: {},
+    accuracy: int = ACCURACY,
 ) -> DataFrame:
-    """One row per key: ``n_values``, the exact ``median`` of ``value``, and further aggregates.
+    """One row per key and ``column``: ``n_values``, the exact ``median`` and further aggregates.
 
-    Nulls are skipped. The median of an even count is the mean of the middle two, and the median of
-    decimals is a decimal.
+    The columns have one type, and nulls are skipped. The median of an even count is the mean of
+    the middle two, and the median of decimals is a decimal.
     """
-    reach = _MARGIN / accuracy
-    bracket = F.percentile_approx(F.col(value).cast("double"), [0.5 - reach, 0.5 + reach], accuracy)
-    groups = stage(
-        rows.groupBy(*key).agg(
-            F.count(value).alias("n_values"), bracket.alias("_bracket"), *aggregates
-        )
-    )
-    if not isinstance(rows.schema[value].dataType, DoubleType):
-        return _rank_inside_brackets(rows, groups, key, value)
+    shares = [0.5 - _MARGIN / accuracy, 0.5 + _MARGIN / accuracy]
+
+    def summary(name: str) -> Column:
+        bracket = F.percentile_approx(F.col(name).cast("double"), shares, accuracy)
+        figures = {"n_values": F.count(name), "_bracket": bracket, **aggregates(name)}
+        return F.struct(*named(figures)).alias(name)
+
+    group = [*key, "column"]
+    summaries = rows.groupBy(*key).agg(*map(summary, columns)).select(*key, each_column(columns))
+    groups = stage(summaries.select(*group, "value.*"))
+    values = rows.select(*key, each_column(columns))
+    if not isinstance(values.schema["value"].dataType, DoubleType):
+        return _rank_inside_brackets(values, groups, group)
 
     # While reach and error together are under half a rank, the bracket is the middle pair itself.
     is_small = F.col("n_values") * (_MARGIN + 1) * 2 < accuracy
@@ -48,18 +54,16 @@ def summarise_with_median(
     large = groups.where(~is_small)
     if large.isEmpty():
         return small
-    return small.unionByName(_rank_inside_brackets(rows, large, key, value))
+    return small.unionByName(_rank_inside_brackets(values, large, group))
 
 
-def _rank_inside_brackets(
-    rows: DataFrame, groups: DataFrame, key: Sequence[str], value: str
-) -> DataFrame:
-    number, low, high = F.col(value).cast("double"), F.col("_bracket")[0], F.col("_bracket")[1]
+def _rank_inside_brackets(values: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
+    number, low, high = F.col("value").cast("double"), F.col("_bracket")[0], F.col("_bracket")[1]
     # All values below the bracket are counted under a null, which sorts first.
     counts = (
-        attach(rows.select(*key, value), groups.select(*key, "n_values", "_bracket"), key)
+        attach(values, groups.select(*key, "n_values", "_bracket"), key)
         .where(number <= high)
-        .groupBy(*key, "n_values", F.when(number >= low, F.col(value)).alias("_value"))
+        .groupBy(*key, "n_values", F.when(number >= low, F.col("value")).alias("_value"))
         .count()
     )
     rank = F.sum("count").over(Window.partitionBy(*key).orderBy("_value"))

@@ -34,7 +34,7 @@ def over_neighbours(
     return (
         rows.withColumn("_at", micros(time))
         .withColumn("_chunk", F.explode(chunks))
-        .withColumns(columns(Window.partitionBy(*key, "_chunk").orderBy("_at")))
+        .withColumns(columns(Window.partitionBy("_chunk", *key).orderBy("_at")))
         .where(F.col("_chunk") == floor_to(at, HOUR))
         .drop("_at", "_chunk")
     )

@@ -47,7 +47,7 @@ def stretches(
             condition &= F.col(name) == F.lag(name).over(window)
         return condition
 
-    in_hour = Window.partitionBy(*key, "_hour").orderBy(time)
+    in_hour = Window.partitionBy("_hour", *key).orderBy(time)
     at_edge = F.lag(time).over(in_hour).isNull() | F.lead(time).over(in_hour).isNull()
     flagged = points.withColumns({"_continues": continues(in_hour, time, time), "_edge": at_edge})
     pieces = _collapse(flagged, in_hour, [*key, "_hour", *constant], {**merged, "_edge": F.max})

@@ -97,21 +97,13 @@ def drying_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def drying_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an exponential decay to each run's humidity, for a time constant to compare by."""
     fleet = Fleet(spark, data_dir)
-    readings = stage(
+    points = stage(
         _humidity_in(valid_runs(fleet.protocol()), fleet)
         .where(F.col("elapsed") >= FIT_SKIPS)
-        .select("run_id", "machine", "elapsed", "humidity_pct")
+        .select("run_id", "machine", (F.col("elapsed") / SECOND).alias("seconds"), "humidity_pct")
     )
-    runs = stage(
-        readings.groupBy("run_id", "machine")
-        .agg(F.min("elapsed").alias("origin"), F.count("*").alias("readings"))
-        .where(F.col("readings") >= FIT_MIN_POINTS)
-    )
-    points = attach(readings, runs.select("run_id", "origin"), ["run_id"]).withColumn(
-        "t", (F.col("elapsed") - F.col("origin")) / SECOND
-    )
-    fits = fit_decay(points, ["run_id"], "t", "humidity_pct", FIT_TAU_SECONDS)
-    return fits.join(runs, "run_id").select(
+    fits = fit_decay(points, ["run_id", "machine"], "seconds", "humidity_pct", FIT_TAU_SECONDS)
+    return fits.where(F.col("points") >= FIT_MIN_POINTS).select(
         "run_id",
         "machine",
         "points",

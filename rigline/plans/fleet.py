@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.experiments.labels import labelled_runs
-from rigline.experiments.recorder import each_channel, is_working
+from rigline.experiments.recorder import is_working
 from rigline.experiments.runs import in_runs, runs_with_settings
 from rigline.functions.aggregates import correlation, value_range
-from rigline.functions.columns import named
+from rigline.functions.columns import each_column, named
 from rigline.functions.settings import SETTING, setting_is_complete
 from rigline.functions.times import MINUTE, from_micros, month_start, time_bin
 from rigline.operators.keyed import attach
@@ -90,7 +90,7 @@ def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(setting_is_complete())
         .groupBy("kind", *SETTING)
         .agg(*map(figures, CHANNELS))
-        .select("kind", *SETTING, each_channel())
+        .select("kind", *SETTING, each_column(CHANNELS, "channel"))
         .select("kind", *SETTING, "channel", "value.*")
         .where(F.col("n_values") > 0)
     )

@@ -154,9 +154,10 @@ def recorder_schema_inference(
     source = delivered_files(spark, data_dir, input_root, machine)
     files = scans.with_header(_contents(source, "recorder"), scans.RECORDER_DIALECT)
     placed = files.withColumn("places", scans.header_places(F.array_distinct("header")))
-    each_column = F.explode("places").alias("column_name", "place")
+    # For a plain explode Spark would add a filter that decodes the file again for every name.
+    each_name = F.explode_outer("places").alias("column_name", "place")
 
-    headers = stage(placed.select("machine", "file_id", each_column))
+    headers = stage(placed.select("machine", "file_id", each_name)).dropna()
     taken = headers.groupBy("machine").agg(F.count_distinct("file_id").alias("files"))
     columns = headers.groupBy("machine", "column_name").agg(
         F.count_distinct("file_id").alias("files_with"),
@@ -169,7 +170,7 @@ def recorder_schema_inference(
     }
     contents = (
         scans.data_lines(placed, scans.RECORDER_DIALECT)
-        .select("machine", "cells", each_column)
+        .select("machine", "cells", each_name)
         .withColumn("cell", scans.cell_at(F.col("place")))
         .groupBy("machine", "column_name")
         .agg(*named(counts))

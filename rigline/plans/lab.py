@@ -129,14 +129,14 @@ def weighing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     weighings = sheets.block_gains(Fleet(spark, data_dir).lab_sheet())
     gains = stage(weighings.select("weighing_id", "machine", "block_id", "m_diff"))
     medians = (
-        summarise_with_median(gains, block, "m_diff")
+        summarise_with_median(gains, block, ["m_diff"])
         .where(F.col("n_values") >= OUTLIER_MIN_WEIGHINGS)
         .select(*block, F.col("median").alias("block_median"))
     )
     distance = F.abs(F.col("m_diff") - F.col("block_median"))
     distances = stage(attach(gains, medians, block).withColumn("distance", distance))
     return (
-        attach(distances, summarise_with_median(distances, block, "distance"), block)
+        attach(distances, summarise_with_median(distances, block, ["distance"]), block)
         .where(F.col("distance") > F.col("median") * OUTLIER_DEVIATIONS)
         .select(
             "weighing_id",

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rigline.experiments.recorder import each_channel, is_late, one_per_instant
+from rigline.experiments.recorder import is_late, one_per_instant
 from rigline.experiments.runs import RUN_BOUNDS, RUN_MATCH
-from rigline.functions.columns import is_true
+from rigline.functions.columns import each_column, is_true
 from rigline.functions.times import SECOND, micros_between, seconds_between
 from rigline.operators import intervals
 from rigline.operators.keyed import attach
@@ -151,7 +151,7 @@ def stuck_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = one_per_instant(Fleet(spark, data_dir).readings())
     lasts_long = micros_between("first_ts", "last_ts") >= STUCK_MIN_LENGTH
     spans = stretches(
-        readings.select("machine", "ts", each_channel(VARYING_CHANNELS)).dropna(),
+        readings.select("machine", "ts", each_column(VARYING_CHANNELS, "channel")).dropna(),
         ["machine", "channel"],
         max_gap=STUCK_MAX_GAP,
         constant=["value"],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rigline.experiments.features import ALL_FEATURES, all_measurements
 from rigline.experiments.loggers import logger_readings
-from rigline.experiments.recorder import each_channel, one_per_instant
+from rigline.experiments.recorder import one_per_instant
 from rigline.experiments.runs import in_runs, runs_with_settings, valid_runs
 from rigline.functions.aggregates import value_range
 from rigline.functions.settings import SETTING, setting_is_complete
@@ -26,22 +26,24 @@ HEAT_TOLERANCE_C = 2
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every recorder channel over every valid run, with exact medians."""
+
+    def figures(channel: str) -> dict[str, Column]:
+        is_constant = (value_range(channel) == 0) & (F.count(channel) > 1)
+        measured_at = F.when(F.col(channel).isNotNull(), F.col("ts"))
+        return {
+            "mean_value": F.avg(channel),
+            "min_value": F.min(channel),
+            "max_value": F.max(channel),
+            "stddev_value": F.when(is_constant, 0.0).otherwise(F.stddev_samp(channel)),
+            "start_value": F.min_by(channel, measured_at),
+            "end_value": F.max_by(channel, measured_at),
+        }
+
     fleet = Fleet(spark, data_dir)
     runs = valid_runs(fleet.protocol())
-    values = in_runs(one_per_instant(fleet.readings()), runs).select("run_id", "ts", each_channel())
-    is_constant = (value_range("value") == 0) & (F.count("value") > 1)
-    summaries = summarise_with_median(
-        values.dropna(),
-        ["run_id", "channel"],
-        "value",
-        [
-            F.avg("value").alias("mean_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.when(is_constant, 0.0).otherwise(F.stddev_samp("value")).alias("stddev_value"),
-            F.min_by("value", "ts").alias("start_value"),
-            F.max_by("value", "ts").alias("end_value"),
-        ],
+    readings = in_runs(one_per_instant(fleet.readings()), runs)
+    summaries = summarise_with_median(readings, ["run_id"], CHANNELS, figures).withColumnsRenamed(
+        {"column": "channel", "median": "median_value"}
     )
     wanted = runs.select("run_id", F.explode(F.lit(list(CHANNELS))).alias("channel"), "machine")
     return wanted.join(summaries, ["run_id", "channel"], "left").select(
@@ -50,7 +52,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_value",
         "min_value",
         "max_value",
-        F.col("median").alias("median_value"),
+        "median_value",
         "stddev_value",
         "start_value",
         "end_value",
@@ -98,17 +100,16 @@ def run_setpoint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     heat = F.col("t_drying")
     is_warm = F.when(heat > 0, F.col("air_temp_c") >= heat - HEAT_TOLERANCE_C)
     run = ["run_id", "machine", "n_ul", "t_drying"]
-    warmup = [
-        F.min(F.when(is_warm, seconds_between("start_time", "ts"))).alias("warmup_seconds"),
-        F.bool_or(is_warm).alias("heat_ok"),
-    ]
+    warmup = {
+        "warmup_seconds": F.min(F.when(is_warm, seconds_between("start_time", "ts"))),
+        "heat_ok": F.bool_or(is_warm),
+    }
     deviation = F.abs(F.col("median") - F.col("n_ul"))
-    return summarise_with_median(readings, run, "speed_rpm", warmup).select(
+    return summarise_with_median(readings, run, ["speed_rpm"], lambda _: warmup).select(
         *run,
         F.col("median").alias("median_rpm"),
         (deviation <= F.col("n_ul") / SPEED_TOLERANCE_PARTS).alias("speed_ok"),
-        "warmup_seconds",
-        "heat_ok",
+        *warmup,
     )
 
 

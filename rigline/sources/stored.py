@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rigline.functions.columns import quotient
 from rigline.operators.keyed import attach
 from rigline.sources.storage import Location, OwnFolder
 
@@ -20,9 +19,9 @@ PARTITION = "part"
 _PARTITION_BYTES = 256 * 1024 * 1024
 _MAX_BUCKETS = 65_536
 
-# What to divide a time written as the number yyyyMMddHH by, to get its period.
-_PERIOD_DIVISORS = {"month": 10_000, "day": 100, "hour": 1}
-PERIODS = tuple(_PERIOD_DIVISORS)
+# The fields that follow the year in the number of each kind of period.
+_PERIOD_FIELDS = {"month": [F.month], "day": [F.month, F.day], "hour": [F.month, F.day, F.hour]}
+PERIODS = tuple(_PERIOD_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -41,8 +40,9 @@ class Layout:
 
     def period_of(self, time: Column | str) -> Column:
         """The time's period as a number such as 20250304, which rises with it; 0 for null."""
-        hour = ((F.year(time).cast("bigint") * 100 + F.month(time)) * 100 + F.day(time)) * 100
-        period = quotient(hour + F.hour(time), _PERIOD_DIVISORS[self.period])
+        period = F.year(time).cast("bigint")
+        for field in _PERIOD_FIELDS[self.period]:
+            period = period * 100 + field(time)
         return F.coalesce(period, F.lit(0))
 
     def bucket_of(self, *columns: str) -> Column:

@@ -101,9 +101,9 @@ def stream_recorder_logger_join(
         return periods
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        is_line = F.col("line_id").isNotNull()
-        periods = take_lines(stage(batch.where(is_line)), batch_id)
-        arrived = recorded.append_unseen(batch.where(~is_line), "reading_id", batch_id)
+        both, is_line = stage(batch), F.col("line_id").isNotNull()
+        periods = take_lines(both.where(is_line), batch_id)
+        arrived = recorded.append_unseen(both.where(~is_line), "reading_id", batch_id)
         reach = job.layout.period_of(shifted("ts", PARTNER_WINDOW))
         periods |= arrived | partition_values(recorded.read_batch(batch_id, arrived), reach)
 
