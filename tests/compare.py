@@ -1,18 +1,28 @@
 """Comparing results regardless of row order, and running the plain SQL statements."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rigline.plain_sql import statement
 from rigline.sources.tables import SCHEMAS
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame, built through Arrow so that no Python worker has to run."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named_rows = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named_rows, fields), schema)
+
+
 def plain(data_dir: str, name: str) -> pa.Table:
     """The result of a plain SQL statement over the tables in a folder."""
     with duckdb.connect() as connection:
