@@ -43,7 +43,7 @@ def from_micros(count: Column | str) -> Column:
     return shifted(F.expr(_EPOCH), column(count))
 
 
-def floor_to(count: Column, width: int) -> Column:
+def floor_to(count: Column, width: Column | int) -> Column:
     """The greatest multiple of ``width`` that is not above ``count``."""
     return count - F.pmod(count, F.lit(width))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rigline.functions.aggregates import sum_or_zero
 from rigline.functions.times import floor_to, micros
-from rigline.operators.intervals import TimeMatch, interval_pieces
+from rigline.operators.intervals import BLOCK, PIECE, TimeMatch, aligned_blocks, bin_pieces
 from rigline.operators.keyed import attach
 from rigline.sources.scratch import stage
 
@@ -18,13 +18,13 @@ def interval_gaps(points: DataFrame, intervals: DataFrame, on: TimeMatch, outage
     Adds the number of ``instants``, the ``longest_gap``, the number of ``outages`` (gaps longer
     than ``outage``) and their total ``outage_time``, all lengths in microseconds.
 
-    Gaps are measured once per distinct piece of an interval in a clock bin. The many long intervals
-    that cover a whole bin share one piece, and an interval is put together from one row per bin.
+    Gaps are measured once per distinct piece of a bin, pieces are put together to aligned blocks,
+    and those to intervals. Overlapping intervals share their blocks, however many there are.
     """
-    span = [*on.by, on.start, on.end]
-    piece = ["piece_from", "piece_until", "time_bin", *on.by]
+    span, block, piece = ([*names, *on.by] for names in ((on.start, on.end), BLOCK, PIECE))
     spans = intervals.select(*span).distinct()
-    pieces = stage(interval_pieces(points, spans, on))
+    blocks = stage(aligned_blocks(spans, on))
+    pieces = stage(bin_pieces(points, blocks.select(*block).distinct(), on))
 
     at = F.col("at")
     instants = (
@@ -36,10 +36,11 @@ def interval_gaps(points: DataFrame, intervals: DataFrame, on: TimeMatch, outage
     distinct_pieces = pieces.select(*piece).distinct()
     in_pieces = attach(instants, distinct_pieces, [*on.by, "time_bin"], condition=inside)
     per_piece = _concatenate(_single(in_pieces, piece, instants=1), piece, outage)
+    per_block = _concatenate(attach(pieces, per_piece, piece), block, outage)
 
     bounds = spans.withColumn("at", F.explode(F.array(micros(on.start), micros(on.end))))
     ends = _single(bounds, span, instants=0)
-    parts = attach(pieces, per_piece, piece).select(*ends.columns).union(ends)
+    parts = attach(blocks, per_block, block).select(*ends.columns).union(ends)
     return attach(intervals, _concatenate(parts, span, outage).drop("first", "last"), span)
 
 

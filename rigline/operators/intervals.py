@@ -5,7 +5,10 @@ joins settle everything on the intervals' side instead. For each clock bin that
 intervals are reduced to disjoint spans with one winner each. The points then need one equi-join
 on key and bin, match at most one span, and need neither an id nor an aggregation.
 
-Only bins that hold points are made, so an end mistyped by a thousand years costs next to nothing.
+A long interval is not repeated for each of its bins. It is cut into a few aligned blocks of growing
+size, each block keeps only its best interval, and a bin looks up the few blocks that it lies in. So
+neither many long intervals nor an end mistyped by a thousand years multiply the work.
+
 Bounds are inclusive, and null times and keys match nothing.
 """
 
@@ -15,16 +18,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import all_present, column, quotient
-from rigline.functions.times import HOUR, floor_to, from_micros, micros, time_bin
+from rigline.functions.columns import all_present, column
+from rigline.functions.times import DAY, HOUR, floor_to, from_micros, micros, time_bin
 from rigline.operators.keyed import attach
 from rigline.operators.ordered import Series, highest, running
 from rigline.operators.rows import union_by_name
 
-# Intervals find their bins through blocks of bins. Times before 1970 share the first block and far
-# future times the last, which limits how often one interval is repeated.
-_BINS_PER_BLOCK = 1024
-_LAST_BLOCK_TIME = 130 * 365 * 24 * HOUR
+# Each size of block is this many times the one below, from single bins up to about the calendar.
+_FAN_OUT = 16
+_CALENDAR = 10_000 * 365 * DAY
+
+BLOCK = ("block_from", "block_until", "block_width")
+PIECE = ("piece_from", "piece_until", "time_bin")
 
 
 @dataclass(frozen=True)
@@ -104,31 +109,58 @@ def asof_interval_filter(points: DataFrame, intervals: DataFrame, on: TimeMatch)
     return latest.where(column(on.time) <= F.col(hidden[-1])).drop(*hidden)
 
 
-def interval_pieces(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
-    """Cut intervals into one piece for each bin in which their key has points.
+def aligned_blocks(intervals: DataFrame, on: TimeMatch) -> DataFrame:
+    """Cut each valid interval into the fewest aligned blocks, and what is left of a bin at each end.
 
-    Adds ``time_bin`` and the piece's bounds in microseconds: ``piece_from``, inclusive, and
-    ``piece_until``, exclusive.
+    Adds the :data:`BLOCK` columns, in microseconds; ``block_until`` is exclusive.
     """
+    first, until, width, start = map(column, ("_first", "_until", "block_width", "_start"))
+    widths = F.expr(f"filter({_block_widths(on)}, (size, i) -> i = 0 OR size <= _until - _first)")
+    # Only the blocks of the first and the last parent are candidates; those between are covered.
+    parent = width * _FAN_OUT
+    bottom, top = floor_to(first, width), floor_to(until - 1, width)
+    starts = F.array_union(
+        F.sequence(bottom, F.least(top, floor_to(first, parent) + parent - width), width),
+        F.sequence(F.greatest(bottom, floor_to(until - 1, parent)), top, width),
+    )
 
-    def block(at: Column) -> Column:
-        clamped = F.least(F.greatest(at, F.lit(0)), F.lit(_LAST_BLOCK_TIME))
-        return quotient(clamped, on.bin_width * _BINS_PER_BLOCK)
+    def is_covered(size: Column) -> Column:
+        return floor_to(start, size).between(first, until - size)
 
-    first, last, bin_start = F.col("_first"), F.col("_last"), F.col("time_bin")
-    blocks = (
+    clipped = {"block_from": F.greatest(start, first), "block_until": F.least(start + width, until)}
+    return (
         intervals.where(column(on.start) <= column(on.end))
-        .withColumns({"_first": micros(on.start), "_last": micros(on.end)})
-        .withColumn("_block", F.explode(F.sequence(block(first), block(last))))
+        .withColumns({"_first": micros(on.start), "_until": micros(on.end) + 1})
+        .withColumn("block_width", F.explode(widths))
+        .withColumn("_start", F.explode(starts))
+        .where(((width == on.bin_width) | is_covered(width)) & ~is_covered(parent))
+        .withColumns(clipped)
+        .drop("_first", "_until", "_start")
+    )
+
+
+def bin_pieces(points: DataFrame, blocks: DataFrame, on: TimeMatch) -> DataFrame:
+    """Cut blocks into one :data:`PIECE` for each bin in which their key has points."""
+    width, bin_start = column("block_width"), column("time_bin")
+    bins = (
+        _occupied_bins(points, on)
+        .withColumn("block_width", F.explode(F.expr(_block_widths(on))))
+        .withColumn("_start", floor_to(bin_start, width))
     )
-    bins = _occupied_bins(points, on).withColumn("_block", block(bin_start))
+    placed = blocks.withColumn("_start", floor_to(column("block_from"), width))
     clipped = {
-        "piece_from": F.greatest(first, bin_start),
-        "piece_until": F.least(last + 1, bin_start + on.bin_width),
+        "piece_from": F.greatest("block_from", bin_start),
+        "piece_until": F.least("block_until", bin_start + on.bin_width),
     }
-    overlaps = (first < bin_start + on.bin_width) & (bin_start <= last)
-    pieces = attach(blocks, bins, [*on.by, "_block"], condition=overlaps)
-    return pieces.withColumns(clipped).drop("_first", "_last", "_block")
+    pieces = attach(placed, bins, [*on.by, "block_width", "_start"])
+    return pieces.withColumns(clipped).drop("_start")
+
+
+def _block_widths(on: TimeMatch) -> str:
+    widths = [on.bin_width]
+    while widths[-1] * _FAN_OUT < _CALENDAR:
+        widths.append(widths[-1] * _FAN_OUT)
+    return f"array({', '.join(f'{width}L' for width in widths)})"
 
 
 def _occupied_bins(points: DataFrame, on: TimeMatch) -> DataFrame:
@@ -150,10 +182,9 @@ def _winning_spans(points: DataFrame, tagged: DataFrame, on: TimeMatch) -> DataF
     """Cut each bin wherever a piece begins or ends, and keep the best piece over each part."""
     pieces, cuts, cut = F.col("pieces"), F.col("cuts"), F.col("piece_from")
     covering = F.filter(pieces, lambda each: (each.piece_from <= cut) & (cut < each.piece_until))
+    blocks = aligned_blocks(tagged, on).groupBy(*BLOCK, *on.by).agg(F.max("_tag").alias("_tag"))
     return (
-        interval_pieces(points, tagged, on)
-        .groupBy(*on.by, "time_bin", "piece_from", "piece_until")
-        .agg(F.max("_tag").alias("_tag"))
+        bin_pieces(points, blocks, on)
         .groupBy(*on.by, "time_bin")
         .agg(F.collect_list(F.struct("_tag", "piece_from", "piece_until")).alias("pieces"))
         .withColumn("cuts", F.sort_array(F.array_union(pieces.piece_from, pieces.piece_until)))

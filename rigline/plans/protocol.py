@@ -85,11 +85,13 @@ def machine_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
         Fleet(spark, data_dir)
         .protocol()
         .where(start < end)
+        .groupBy(*_SPAN)
+        .count()
         .withColumn("run_date", F.explode(days))
         .groupBy("machine", "run_date", F.greatest(start, midnight).alias("first_ts"))
         .agg(
             F.max(F.least(end, shifted(midnight, DAY))).alias("last_ts"),
-            F.count_if(start >= midnight).alias("runs_started"),
+            F.sum(F.when(start >= midnight, F.col("count")).otherwise(0)).alias("runs_started"),
         )
     )
     minutes = quotient(micros_between("first_ts", "last_ts"), MINUTE)
@@ -117,8 +119,9 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select("machine", F.lit(name).alias("source"), "ts") for name, rows in sources.items()
     )
     runs = valid_runs(fleet.protocol()).withColumn("source", F.explode(F.lit(list(sources))))
-    gaps = interval_gaps(times, runs, TimeMatch(by=["machine", "source"]), OUTAGE)
-    return gaps.select(
+    # A time joins each distinct piece of a run in its bin, and narrow bins have few of those.
+    on = TimeMatch(by=["machine", "source"], bin_width=10 * MINUTE)
+    return interval_gaps(times, runs, on, OUTAGE).select(
         "run_id",
         "source",
         "machine",

@@ -61,10 +61,13 @@ def stream_live_dryness(
     target = F.coalesce(F.lit(target_dryness), usual)
     table = job.updated_table("estimates", _ESTIMATES, job.layout.period_of("minute_start"))
 
-    def take(minutes: DataFrame, batch_id: int) -> None:
-        runs = runs_with_settings(job.fleet.protocol(), job.fleet.machines())
+    def take(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution switched off.
-        tagged = in_runs(stage(minutes, read_in=spark), runs.where(F.col("kind").isin(*KINDS)))
+        minutes = stage(batch, read_in=spark)
+        if minutes.isEmpty():
+            return
+        runs = runs_with_settings(job.fleet.protocol(), job.fleet.machines())
+        tagged = in_runs(minutes, runs.where(F.col("kind").isin(*KINDS)))
         placed = {
             "minute_start": F.col("ts"),
             "elapsed_minute": quotient(micros_between("start_time", "ts"), MINUTE),

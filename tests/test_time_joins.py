@@ -9,6 +9,7 @@ import pytest
 from rigline.functions.times import DAY, HOUR, MINUTE, SECOND
 from rigline.operators.intervals import (
     TimeMatch,
+    aligned_blocks,
     asof_interval_filter,
     asof_join_backward,
     interval_anti_join,
@@ -96,7 +97,9 @@ def test_no_intervals_match_nothing(points, runs):
 
 def test_intervals_of_millennia_are_no_burden(spark, points):
     rows = [(run, datetime(1 + run, 1, 1), datetime(9999, 1, 1)) for run in range(1000)]
-    tagged = interval_tag_join(points, table(spark, RUN, rows), ON)
+    intervals = table(spark, RUN, rows)
+    assert aligned_blocks(intervals, ON).count() < 150 * len(rows)
+    tagged = interval_tag_join(points, intervals, ON)
     assert tagged.groupBy("run").count().collect() == [(999, 2 * len(EXPECTED) - 2)]
 
 
