@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the fleet's Parquet tables")
+        command.add_argument("data_dir", nargs="?", default=".", help="the folder of the tables")
         command.add_argument("--save-as", help="a new folder for the result, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)

@@ -14,7 +14,7 @@ from rigline.sources.tables import MASSES, Fleet
 
 SHEET_ORDER = ("src_row", "weighing_id")
 
-# The keys that a table without machine kinds is labelled by, in order of preference.
+# The keys that a table without machine kinds is labelled by, the first that fits.
 _LOOKUP_KEYS = (SETTING_BY_KIND["pulse"], SETTING_BY_KIND["rotary"])
 
 

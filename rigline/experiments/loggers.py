@@ -38,7 +38,7 @@ def placed(sensor_lines: DataFrame) -> DataFrame:
 
 
 def staged_lines(fleet: Fleet) -> DataFrame:
-    """The fleet's lines that have a sensor and a time, parsed once for jobs that read them twice."""
+    """The lines that have a sensor and a time, parsed once for jobs that read them twice."""
     return stage(placed(with_sensor(fleet.logger_lines())).select(*SERIES_COLUMNS))
 
 
@@ -69,7 +69,7 @@ def unused_lines(sensor_lines: DataFrame) -> DataFrame:
         .where(F.col("lines") > 1)
     )
     is_later = F.col("line_id") != F.col("kept_line_id")
-    later = attach(sensor_lines, repeated, SENSOR_INSTANT, condition=is_later)
+    later = attach(sensor_lines, repeated, SENSOR_INSTANT, "left_semi", is_later)
     return rejected(lacking, what_lacks).unionByName(rejected(later, REPEATED_TIME))
 
 

@@ -1,14 +1,11 @@
 """The CSV outputs of a machine, and reading the logger output back."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.functions.csv_text import plain_cell, text_cell
 from rigline.functions.settings import SETTING_HEADERS, kind_uses
 from rigline.operators.keyed import attach
-from rigline.operators.rows import nulls_last
 from rigline.sources.exports import CsvExport, read_export_lines
 from rigline.sources.scans import RECORDER_TIME_HEADER
 from rigline.sources.tables import CHANNELS, of_machine
@@ -22,10 +19,8 @@ RECORDER_SERIES = "recorder_series"
 _LOGGER_TIME_HEADER = "Time"
 
 
-def recorder_export(
-    readings: DataFrame, machines: DataFrame, ties: Sequence[str] = ("reading_id",)
-) -> CsvExport:
-    """Tagged readings with the setting columns of their machine's ``kind``, in time order.
+def recorder_export(readings: DataFrame, machines: DataFrame) -> CsvExport:
+    """Tagged readings with the setting columns of their machine's ``kind``.
 
     Readings with a ``dryness`` column make the labelled output. If they have a map of ``further``
     channels, both tables list each machine's ``further_names``, and those pass through as text.
@@ -48,12 +43,11 @@ def recorder_export(
         readings,
         header=F.concat_ws(",", *header),
         line=F.concat_ws(",", *line),
-        order=["ts", *ties],
     )
 
 
 def series_export(readings: DataFrame) -> CsvExport:
-    """All readings in time order, those without a time last, as a recorder would write them."""
+    """All readings, as a recorder would write them."""
     header, line = _recorder_cells()
     return CsvExport(
         RECORDER_SERIES,
@@ -61,7 +55,6 @@ def series_export(readings: DataFrame) -> CsvExport:
         readings,
         header=F.concat_ws(",", *header),
         line=F.concat_ws(",", *line),
-        order=[*nulls_last("ts"), "reading_id"],
     )
 
 
@@ -78,7 +71,6 @@ def logger_export(wide: DataFrame, machines: DataFrame) -> CsvExport:
         wide,
         header=F.concat_ws(",", F.lit(_LOGGER_TIME_HEADER), "sensors"),
         line=F.concat_ws(",", plain_cell("ts"), F.transform("temperatures", plain_cell)),
-        order=["ts"],
     )
 
 

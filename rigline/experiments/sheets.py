@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rigline.experiments.runs import with_kind
 from rigline.functions.cells import UNREADABLE
-from rigline.functions.columns import all_present, any_present, is_true
+from rigline.functions.columns import all_present, any_present, field, is_true
 from rigline.functions.settings import SETTING, setting_is_complete
 from rigline.operators.keyed import attach
 from rigline.operators.ordered import by_line, latest, running
@@ -30,7 +30,7 @@ def spread_heads(
     head = F.when(is_head, F.struct(F.col(row_id).alias("block_id"), *columns))
     marked = rows.withColumn("_head", head)
     filled = running(marked, by_line(FILE, ties=[row_id]), {"_head": latest(F.col("_head"))})
-    from_head = {name: F.col("_head")[name] for name in ("block_id", *columns)}
+    from_head = {name: field("_head", name) for name in ("block_id", *columns)}
     return filled.withColumns(from_head).drop("_head")
 
 

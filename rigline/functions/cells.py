@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rigline.functions.columns import column, finite, is_true, named
+from rigline.functions.columns import column, finite, quoted
 from rigline.functions.times import from_micros
 
 # What spreadsheets and exports write for a missing value.
@@ -41,7 +41,7 @@ class CellFormat:
 
     def fits(self, cell: Column | str) -> Column:
         """True where the cell has the shape of this format."""
-        return is_true(column(cell).rlike(rf"\A *(?:{self.pattern}) *\z"))
+        return column(cell).rlike(rf"\A *(?:{self.pattern}) *\z")
 
     def read(self, cell: Column | str) -> Column:
         """The cell's value, or null if it is blank or unreadable."""
@@ -116,9 +116,9 @@ def read_cells(rows: DataFrame, formats: Mapping[str, CellFormat]) -> DataFrame:
     """
     values = {name: cell_format.read(name) for name, cell_format in formats.items()}
     typed = rows.withColumns({UNREADABLE: F.struct(*map(column, formats)), **values})
-    texts = {name: F.col(UNREADABLE)[name] for name in formats}
-    lost = {
-        name: F.when(column(name).isNull() & filled_text(text).isNotNull(), text)
-        for name, text in texts.items()
-    }
-    return typed.withColumn(UNREADABLE, F.struct(*named(lost)))
+    return typed.withColumn(UNREADABLE, F.expr(f"struct({', '.join(map(_lost_text, formats))})"))
+
+
+def _lost_text(name: str) -> str:
+    value, text = quoted(name), f"{UNREADABLE}.{quoted(name)}"
+    return f"if({value} IS NULL AND trim({text}) NOT IN {BLANK_TOKENS}, {text}, NULL) AS {value}"

@@ -16,6 +16,11 @@ def column(value: Column | str) -> Column:
     return value if isinstance(value, Column) else F.expr(quoted(value))
 
 
+def field(struct: str, name: str) -> Column:
+    """A field of a struct column."""
+    return F.expr(f"{quoted(struct)}.{quoted(name)}")
+
+
 def finite(value: Column | str) -> Column:
     """The number itself, or null where it is NaN or infinite."""
     number = column(value)
@@ -58,5 +63,5 @@ def stacked(*rows: Mapping[str, Column]) -> Column:
 
 
 def each_column(names: Iterable[str], label: str = "column") -> Column:
-    """A generator of one row per column, with the column's name under ``label`` and its ``value``."""
+    """A generator of one row per column, with its name under ``label`` and its ``value``."""
     return stacked(*({label: F.lit(name), "value": column(name)} for name in names))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import all_present
+from rigline.functions.columns import all_present, column
 
 SETTING = ("n_ul", "t_drying", "t_duration")
 
@@ -17,17 +17,18 @@ SETTING_HEADERS = {"n_ul": "n_UL", "t_drying": "T_drying", "t_duration": "t_dura
 
 def kind_uses(name: str) -> Column:
     """True where the row's ``kind`` uses the setting column."""
-    return F.col("kind").isin([kind for kind, used in SETTING_BY_KIND.items() if name in used])
+    kinds = [kind for kind, used in SETTING_BY_KIND.items() if name in used]
+    return F.expr(" OR ".join(f"kind = '{kind}'" for kind in kinds))
 
 
 def own_setting() -> dict[str, Column]:
     """The setting columns, with stray values in those that the ``kind`` does not use removed."""
-    return {name: F.when(kind_uses(name), F.col(name)) for name in SETTING}
+    return {name: F.when(kind_uses(name), column(name)) for name in SETTING}
 
 
 def setting_is_complete() -> Column:
     """True where the ``kind`` is known and every setting column that it uses has a value."""
     by_kind = [
-        F.when(F.col("kind") == kind, all_present(used)) for kind, used in SETTING_BY_KIND.items()
+        F.when(column("kind") == kind, all_present(used)) for kind, used in SETTING_BY_KIND.items()
     ]
     return F.coalesce(*by_kind, F.lit(False))

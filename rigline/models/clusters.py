@@ -22,7 +22,7 @@ SETTLED = 0.01
 
 
 def cluster(rows: DataFrame, dimensions: int, clusters: int) -> DataFrame:
-    """Add each row's ``cluster`` within its ``kind``, and its ``vector``'s ``distance`` to the mean.
+    """Add each ``vector``'s ``cluster`` within its ``kind``, and its ``distance`` to the mean.
 
     A kind gets fewer clusters only if it has fewer distinct vectors.
     """

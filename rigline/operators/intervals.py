@@ -9,20 +9,22 @@ A long interval is not repeated for each of its bins. It is cut into a few align
 size, each block keeps only its best interval, and a bin looks up the few blocks that it lies in. So
 neither many long intervals nor an end mistyped by a thousand years multiply the work.
 
-Bounds are inclusive, and null times and keys match nothing.
+Bounds are inclusive, and null times and keys match nothing. The points' key and time are read
+twice, so stage points that are costly to compute.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import all_present, column
+from rigline.functions.columns import all_present, column, field, quoted
 from rigline.functions.times import DAY, HOUR, floor_to, from_micros, micros, time_bin
-from rigline.operators.keyed import attach
+from rigline.operators.keyed import attach, unbounded
 from rigline.operators.ordered import Series, highest, running
 from rigline.operators.rows import union_by_name
+from rigline.sources.scratch import stage
 
 # Each size of block is this many times the one below, from single bins up to about the calendar.
 _FAN_OUT = 16
@@ -110,50 +112,52 @@ def asof_interval_filter(points: DataFrame, intervals: DataFrame, on: TimeMatch)
 
 
 def aligned_blocks(intervals: DataFrame, on: TimeMatch) -> DataFrame:
-    """Cut each valid interval into the fewest aligned blocks, and what is left of a bin at each end.
+    """Cut each valid interval into the fewest aligned blocks, and a part of a bin at each end.
 
     Adds the :data:`BLOCK` columns, in microseconds; ``block_until`` is exclusive.
     """
-    first, until, width, start = map(column, ("_first", "_until", "block_width", "_start"))
-    widths = F.expr(f"filter({_block_widths(on)}, (size, i) -> i = 0 OR size <= _until - _first)")
+    widths = f"filter({_block_widths(on)}, (width, i) -> i = 0 OR width <= _until - _first)"
     # Only the blocks of the first and the last parent are candidates; those between are covered.
-    parent = width * _FAN_OUT
-    bottom, top = floor_to(first, width), floor_to(until - 1, width)
-    starts = F.array_union(
-        F.sequence(bottom, F.least(top, floor_to(first, parent) + parent - width), width),
-        F.sequence(F.greatest(bottom, floor_to(until - 1, parent)), top, width),
-    )
+    parent = f"block_width * {_FAN_OUT}"
+    bottom, top = _floor("_first", "block_width"), _floor("_until - 1", "block_width")
+    starts = f"""array_union(
+        sequence({bottom}, least({top}, {_floor("_first", parent)} + {parent} - 1), block_width),
+        sequence(greatest({bottom}, {_floor("_until - 1", parent)}), {top}, block_width))"""
 
-    def is_covered(size: Column) -> Column:
-        return floor_to(start, size).between(first, until - size)
+    def is_covered(width: str) -> str:
+        return f"({_floor('_start', width)} BETWEEN _first AND _until - {width})"
 
-    clipped = {"block_from": F.greatest(start, first), "block_until": F.least(start + width, until)}
     return (
-        intervals.where(column(on.start) <= column(on.end))
+        intervals.where(f"{quoted(on.start)} <= {quoted(on.end)}")
         .withColumns({"_first": micros(on.start), "_until": micros(on.end) + 1})
-        .withColumn("block_width", F.explode(widths))
-        .withColumn("_start", F.explode(starts))
-        .where(((width == on.bin_width) | is_covered(width)) & ~is_covered(parent))
-        .withColumns(clipped)
+        .selectExpr("*", f"explode({widths}) AS block_width")
+        .selectExpr("*", f"explode({starts}) AS _start")
+        .where(f"block_width = {on.bin_width} OR {is_covered('block_width')}")
+        .where(f"NOT {is_covered(parent)}")
+        .withColumn("block_from", F.expr("greatest(_start, _first)"))
+        .withColumn("block_until", F.expr("least(_start + block_width, _until)"))
         .drop("_first", "_until", "_start")
     )
 
 
 def bin_pieces(points: DataFrame, blocks: DataFrame, on: TimeMatch) -> DataFrame:
     """Cut blocks into one :data:`PIECE` for each bin in which their key has points."""
-    width, bin_start = column("block_width"), column("time_bin")
     bins = (
         _occupied_bins(points, on)
-        .withColumn("block_width", F.explode(F.expr(_block_widths(on))))
-        .withColumn("_start", floor_to(bin_start, width))
+        .selectExpr("*", f"explode({_block_widths(on)}) AS block_width")
+        .withColumn("_start", F.expr(_floor("time_bin", "block_width")))
+    )
+    placed = blocks.withColumn("_start", F.expr(_floor("block_from", "block_width")))
+    return (
+        attach(placed, unbounded(bins), [*on.by, "block_width", "_start"])
+        .withColumn("piece_from", F.expr("greatest(block_from, time_bin)"))
+        .withColumn("piece_until", F.expr(f"least(block_until, time_bin + {on.bin_width})"))
+        .drop("_start")
     )
-    placed = blocks.withColumn("_start", floor_to(column("block_from"), width))
-    clipped = {
-        "piece_from": F.greatest("block_from", bin_start),
-        "piece_until": F.least("block_until", bin_start + on.bin_width),
-    }
-    pieces = attach(placed, bins, [*on.by, "block_width", "_start"])
-    return pieces.withColumns(clipped).drop("_start")
+
+
+def _floor(count: str, width: str) -> str:
+    return f"({count} - pmod({count}, {width}))"
 
 
 def _block_widths(on: TimeMatch) -> str:
@@ -180,23 +184,17 @@ def _tagged(intervals: DataFrame, on: TimeMatch) -> DataFrame:
 
 def _winning_spans(points: DataFrame, tagged: DataFrame, on: TimeMatch) -> DataFrame:
     """Cut each bin wherever a piece begins or ends, and keep the best piece over each part."""
-    pieces, cuts, cut = F.col("pieces"), F.col("cuts"), F.col("piece_from")
-    covering = F.filter(pieces, lambda each: (each.piece_from <= cut) & (cut < each.piece_until))
-    blocks = aligned_blocks(tagged, on).groupBy(*BLOCK, *on.by).agg(F.max("_tag").alias("_tag"))
+    blocks = aligned_blocks(tagged, on).groupBy(*BLOCK, *on.by).agg(F.expr("max(_tag) AS _tag"))
+    best = "array_max(filter(pieces, p -> p.piece_from <= cut AND cut < p.piece_until))"
     return (
         bin_pieces(points, blocks, on)
-        .groupBy(*on.by, "time_bin")
-        .agg(F.collect_list(F.struct("_tag", "piece_from", "piece_until")).alias("pieces"))
-        .withColumn("cuts", F.sort_array(F.array_union(pieces.piece_from, pieces.piece_until)))
-        .select("*", F.posexplode(F.slice(cuts, 1, F.size(cuts) - 1)).alias("place", "piece_from"))
-        .select(
-            *on.by,
-            "time_bin",
-            "piece_from",
-            F.get(cuts, F.col("place") + 1).alias("piece_until"),
-            F.array_max(covering)["_tag"].alias("_tag"),
-        )
-        .where(F.col("_tag").isNotNull())
+        .groupBy("time_bin", *on.by)
+        .agg(F.expr("collect_list(struct(_tag, piece_from, piece_until)) AS pieces"))
+        .selectExpr("*", "sort_array(array_union(pieces.piece_from, pieces.piece_until)) AS cuts")
+        .selectExpr("*", "posexplode(slice(cuts, 1, size(cuts) - 1)) AS (place, cut)")
+        .selectExpr("*", "cut AS piece_from", "cuts[place + 1] AS piece_until")
+        .withColumn("_tag", F.expr(f"{best}._tag"))
+        .where("_tag IS NOT NULL")
     )
 
 
@@ -208,11 +206,13 @@ def _join_spans(points: DataFrame, spans: DataFrame, on: TimeMatch, how: str) ->
         from_micros("piece_until").alias("_until"),
         "_tag",
     )
-    inside = (F.col("_from") <= column(on.time)) & (column(on.time) < F.col("_until"))
+    inside = F.expr(f"_from <= {quoted(on.time)} AND {quoted(on.time)} < _until")
     binned = points.withColumn("_bin", time_bin(on.time, on.bin_width))
-    return attach(binned, bounds, [*on.by, "_bin"], how, inside).drop("_bin", "_from", "_until")
+    # Staging gives Spark the spans' true size. If they are few, the points are not even shuffled.
+    joined = attach(binned, stage(bounds), [*on.by, "_bin"], how, inside)
+    return joined.drop("_bin", "_from", "_until")
 
 
 def _unpack_tag(rows: DataFrame) -> DataFrame:
     fields = rows.schema["_tag"].dataType.names
-    return rows.withColumns({name: F.col("_tag")[name] for name in fields}).drop("_tag")
+    return rows.withColumns({name: field("_tag", name) for name in fields}).drop("_tag")

@@ -19,17 +19,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     This is an aggregation, so repeats collapse before the shuffle, however many a key has.
     """
-    return _pick_per_key(rows, key, order, F.min_by)
+    return _pick(rows, key, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key, on the terms of :func:`first_per_key`."""
-    return _pick_per_key(rows, key, order, F.max_by)
+    return _pick(rows, key, order, "max_by")
 
 
-def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    rank = sort_key(order)
-    picked = [pick(column(name), rank).alias(name) for name in rows.columns if name not in key]
+def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], function: str) -> DataFrame:
+    rank = ", ".join(map(quoted, order))
+    others = [quoted(name) for name in rows.columns if name not in key]
+    picked = [F.expr(f"{function}({name}, ({rank})) AS {name}") for name in others]
     return rows.groupBy(*map(column, key)).agg(*picked)
 
 
@@ -49,12 +50,20 @@ def attach(
     There is no broadcast hint; Spark broadcasts ``other`` only if it finds it small.
     """
     aliases = {name: f"_other_{place}" for place, name in enumerate(key)}
-    matches = [F.expr(f"{quoted(name)} <=> {alias}") for name, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()))
     if condition is not None:
-        matches.append(condition)
+        matches &= condition
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows like the readings, so that its join is never a broadcast.
+
+    Sensor data compresses so well that Spark, going by file sizes, takes millions of rows for few.
+    """
+    return rows.hint("merge")
+
+
 def lookup_first(
     rows: DataFrame, table: DataFrame, key: Sequence[str], value: str, order: Sequence[str]
 ) -> DataFrame:

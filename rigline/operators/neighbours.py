@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rigline.functions.columns import column, quotient
 from rigline.functions.times import HOUR, floor_to, from_micros, micros, micros_between, time_bin
-from rigline.operators.keyed import attach
+from rigline.operators.keyed import attach, unbounded
 
 
 def over_neighbours(
@@ -70,7 +70,7 @@ def nearest_join(
     bins = F.sequence(floor_to(F.col("_from"), width), floor_to(F.col("_to"), width), F.lit(width))
     return attach(
         points.withColumns({"_bin": time_bin(time, width), "_at": micros(time)}),
-        spans.withColumn("_bin", F.explode(bins)),
+        unbounded(spans.withColumn("_bin", F.explode(bins))),
         [*by, "_bin"],
         "left",
         F.col("_at").between(F.col("_from"), F.col("_to")),

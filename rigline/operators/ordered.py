@@ -30,7 +30,7 @@ class Series:
 
 
 def by_time(key: Sequence[str], time: str = "ts", ties: Sequence[Column | str] = ()) -> Series:
-    """Series in time order, cut by the hour. For non-null times that repeat little or not at all."""
+    """Series in time order, cut by the hour. For non-null times that rarely repeat."""
     return Series(key, [time, *ties], time_bin(time, HOUR))
 
 

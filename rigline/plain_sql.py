@@ -1,6 +1,6 @@
 """What the jobs return, stated in plain DuckDB SQL with no regard for scale.
 
-The ``sql`` folders beside the jobs hold one ``SELECT`` per file. They serve as a second, independent
+The ``sql`` folders beside the jobs hold one ``SELECT`` per file. They are a second, independent
 statement of each rule, and the tests compare the jobs with them.
 """
 

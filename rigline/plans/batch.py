@@ -17,9 +17,10 @@ from rigline.operators.rows import union_by_name
 from rigline.plans.intake import delivered_files
 from rigline.sources import scans
 from rigline.sources.catalog import Deliveries, folder_problems, has_role
+from rigline.sources.exports import write_exports
 from rigline.sources.quarantine import unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage
-from rigline.sources.tables import Fleet
+from rigline.sources.tables import Fleet, require_rows
 
 NEEDED_ROLES = ("recorder", "protocol", "logger", "lab")
 
@@ -34,18 +35,26 @@ def machine_batch(
     input_root: str | None = None,
     output_root: str | None = None,
     machine: str | None = None,
+    kind: str | None = None,
 ) -> DataFrame:
     """Read each machine's CSV folders, write its three outputs, and report on every machine.
 
     A machine with a missing, empty or doubled folder gets a status and an entry in
     ``quarantine/machine_folders`` instead of new outputs, and never stops another. Unreadable
     cells and unused logger lines go to ``quarantine/machine_batch``.
+
+    The files come from the folders below ``input_root``, or else from the inbox table. A ``kind``
+    holds for all chosen machines in place of the table ``machines``; with both, no table is read.
     """
     source = delivered_files(spark, data_dir, input_root, machine)
     root = output_folder(spark, output_root)
-    machines = Fleet(spark, data_dir, machine).machines()
+    catalog = stage(source.folders().where(F.col("machine").isNotNull()))
+    require_rows(catalog, machine)
+    if kind is None:
+        machines = Fleet(spark, data_dir, machine).machines()
+    else:
+        machines = catalog.select("machine", F.lit(kind).alias("kind")).distinct()
 
-    catalog = stage(source.folders().drop("deliveries"))
     problems = folder_problems(catalog, NEEDED_ROLES)
     statuses = stage(_statuses(catalog, problems, machines))
     ready = statuses.where(F.col("status") == "ok").select("machine", "kind")
@@ -57,9 +66,12 @@ def machine_batch(
     series = loggers.series_in_runs(inputs.logger, inputs.protocol)
     wide = stage(loggers.wide_series(series, sensors))
 
-    recorder_export(labelled.drop("dryness"), layouts, _LINE_ORDER).write(root)
-    logger_export(wide, sensors).write(root)
-    recorder_export(labelled, layouts, _LINE_ORDER).write(root)
+    exports = [
+        recorder_export(labelled.drop("dryness"), layouts),
+        logger_export(wide, sensors),
+        recorder_export(labelled, layouts),
+    ]
+    write_exports(root, exports, ["ts", *_LINE_ORDER])
     write_quarantine(problems, root, "machine_folders", machine)
     write_quarantine(inputs.quarantine_entries(), root, "machine_batch", machine)
     return _report(statuses, labelled, wide, sensors)
@@ -99,9 +111,8 @@ def _read_inputs(source: Deliveries, catalog: DataFrame) -> _Inputs:
 def _statuses(catalog: DataFrame, problems: DataFrame, machines: DataFrame) -> DataFrame:
     lacks_files = F.bool_or(F.col("problem") != "doubled")
     status = F.when(lacks_files, "missing_input").when(~lacks_files, "ambiguous_input")
-    delivered = catalog.where(F.col("machine").isNotNull()).select("machine")
     statuses = (
-        union_by_name([delivered, problems])
+        union_by_name([catalog.select("machine"), problems])
         .groupBy("machine")
         .agg(status.otherwise("ok").alias("status"))
     )

@@ -10,7 +10,7 @@ from rigline.functions.columns import quotient, zero_below
 from rigline.functions.times import HOUR, MINUTE, floor_to, time_bin
 from rigline.operators.components import connected_components
 from rigline.operators.kalman import random_walk_filter
-from rigline.operators.keyed import attach, first_per_key
+from rigline.operators.keyed import attach, first_per_key, unbounded
 from rigline.operators.offsets import least_squares_offsets
 from rigline.sources.scratch import stage
 from rigline.sources.tables import Fleet
@@ -74,7 +74,7 @@ def _pair_agreement(readings: DataFrame) -> DataFrame:
     )
     difference = F.col("a") - F.col("b")
     return (
-        first.join(second.hint("merge"), ["machine", "ts"])
+        first.join(unbounded(second), ["machine", "ts"])
         .where(F.col("sensor_a") < F.col("sensor_b"))
         .groupBy("machine", "sensor_a", "sensor_b")
         .agg(
@@ -124,8 +124,9 @@ def logger_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("hour", F.explode(F.sequence(*reach, F.lit(HOUR))))
     )
     shift = logged_at - recorded_at
+    in_reach = F.abs(shift) <= CLOCK_MAX_SHIFT
     shifts = (
-        attach(logged, recorded, ["machine", "hour"], condition=F.abs(shift) <= CLOCK_MAX_SHIFT)
+        attach(logged, unbounded(recorded), ["machine", "hour"], condition=in_reach)
         .groupBy(*_DOWNLOAD, quotient(shift, MINUTE).alias("offset_minutes"))
         .agg(
             F.count("*").alias("paired_minutes"),

@@ -1,7 +1,7 @@
 """Reading and checking delivered files.
 
 The scans take their files from the table ``inbox_files`` or, given an ``input_root``, from the
-folder tree below it. Asking for one ``machine`` whose folder is missing or empty is an error.
+folder tree below it. Naming a ``machine`` or a root without any file to scan is an error.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -214,8 +214,10 @@ def unreadable_cells(
 
 def _files(source: Deliveries, role: str, *further_roles: str) -> DataFrame:
     catalog = source.catalog()
-    if source.machine is not None and catalog.where(has_role(role)).isEmpty():
-        raise ValueError(f"The {role} folder of {source.machine} is missing or has no CSV file.")
+    is_requested = source.machine is not None or isinstance(source, FolderTree)
+    if is_requested and catalog.where(has_role(role)).isEmpty():
+        whose = source.machine or "every machine"
+        raise ValueError(f"The {role} folder of {whose} is missing or has no CSV file.")
     return catalog.where(has_role(role, *further_roles))
 
 

@@ -14,9 +14,10 @@ from rigline.experiments.runs import in_runs, runs_with_settings
 from rigline.functions.settings import SETTING
 from rigline.operators.keyed import attach
 from rigline.operators.rows import union_by_name
+from rigline.sources.exports import write_exports
 from rigline.sources.quarantine import fail_on_any, unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage
-from rigline.sources.tables import CHANNELS, Fleet
+from rigline.sources.tables import CHANNELS, Fleet, require_rows
 
 TAGGED_COLUMNS = ("reading_id", "machine", "ts", *CHANNELS, "message", "run_id", *SETTING)
 LABELLED_COLUMNS = (*TAGGED_COLUMNS, "dryness")
@@ -38,7 +39,7 @@ def recorder_in_runs(
     protocol = fleet.protocol()
     runs = runs_with_settings(protocol, fleet.machines())
     tagged = stage(in_runs(fleet.readings(), runs).select(*TAGGED_COLUMNS, "kind"))
-    recorder_export(tagged, chosen_machines(fleet)).write(root)
+    write_exports(root, [recorder_export(tagged, chosen_machines(fleet))], ["ts", "reading_id"])
     write_quarantine(unreadable(protocol), root, "recorder_in_runs", machine)
     return tagged.drop("kind")
 
@@ -58,7 +59,7 @@ def labelled_readings(
     fleet, root = Fleet(spark, data_dir, machine), output_folder(spark, output_root)
     readings = in_runs(fleet.readings(), labelled_runs(fleet))
     labelled = stage(readings.select(*LABELLED_COLUMNS, "kind"))
-    recorder_export(labelled, chosen_machines(fleet)).write(root)
+    write_exports(root, [recorder_export(labelled, chosen_machines(fleet))], ["ts", "reading_id"])
     entries = unreadable(fleet.protocol()).unionByName(unreadable(fleet.lab_sheet()))
     write_quarantine(entries, root, "labelled_readings", machine)
     return labelled.drop("kind")
@@ -80,13 +81,13 @@ def logger_in_runs(
     """
     fleet, root = Fleet(spark, data_dir, machine), output_folder(spark, output_root)
     lines = stage(loggers.with_sensor(fleet.logger_lines()).drop("serial_number"))
-    _require_rows(lines, machine)
+    require_rows(lines, machine)
     unused = loggers.unused_lines(lines)
     if strict:
         fail_on_any(unused.where(F.col("reason") != loggers.NO_TIME))
     sensors = loggers.machine_sensors(lines)
     wide = stage(loggers.wide_series(loggers.series_in_runs(lines, fleet.protocol()), sensors))
-    logger_export(wide, sensors).write(root)
+    write_exports(root, [logger_export(wide, sensors)], ["ts"])
     write_quarantine(unused.unionByName(unreadable(lines)), root, "logger_in_runs", machine)
     return wide
 
@@ -95,10 +96,5 @@ def chosen_machines(fleet: Fleet) -> DataFrame:
     """The machines that get recorder outputs, listed or not, with their ``kind``."""
     tables = (fleet.raw(name).select("machine") for name in ("recorder_readings", "run_protocol"))
     names = union_by_name(tables).distinct()
-    _require_rows(names, fleet.machine)
+    require_rows(names, fleet.machine)
     return attach(names, fleet.machines().select("machine", "kind"), ["machine"], "left")
-
-
-def _require_rows(rows: DataFrame, machine: str | None) -> None:
-    if machine is not None and rows.isEmpty():
-        raise ValueError(f"There is no data for machine {machine!r}.")

@@ -49,7 +49,8 @@ def _without_glare(frames: DataFrame) -> DataFrame:
     """Each run's mean image, with glare replaced by the median of its three-by-three pixels."""
     measured = F.col("measured")
     image = frames.groupBy(*_PIXEL).agg(F.avg(finite("temperature_c")).alias("measured")).dropna()
-    steps = stacked(*({"down": F.lit(i), "right": F.lit(j)} for i in (-1, 0, 1) for j in (-1, 0, 1)))
+    offsets = [F.lit(offset) for offset in (-1, 0, 1)]
+    steps = stacked(*({"down": down, "right": right} for down in offsets for right in offsets))
     is_glare = measured > F.col("typical") + GLARE_DEGREES
     return (
         image.select("*", steps)

@@ -19,7 +19,7 @@ from rigline.plans.charts import TICK_INTERVALS, exported_logger_table, with_axi
 from rigline.plans.intake import delivered_files
 from rigline.sources import scans
 from rigline.sources.catalog import has_role
-from rigline.sources.exports import read_export
+from rigline.sources.exports import read_export, write_exports
 from rigline.sources.scratch import output_folder, stage
 from rigline.sources.tables import CHANNELS, MASSES, Fleet
 
@@ -37,7 +37,7 @@ def sink_csv(
     root = output_folder(spark, output_root)
     readings = Fleet(spark, data_dir, machine).readings()
     export = series_export(readings)
-    export.write(root)
+    write_exports(root, [export], [*rows.nulls_last("ts"), "reading_id"])
     written = readings.select("machine", "ts", *CHANNELS, "message").schema
     return read_export(spark, root, export.dataset, written)
 
@@ -86,7 +86,7 @@ def time_range_filter(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """The readings from ``start`` to ``end``, by default from their machine's first run to its last."""
+    """The readings from ``start`` to ``end``, by default their machine's first to last run."""
     fleet = Fleet(spark, data_dir)
     campaigns = (
         valid_runs(fleet.protocol())
@@ -127,7 +127,7 @@ def lookup_auto_key(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = stage(_tagged(fleet).select(*_READING, "kind", *SETTING))
     candidates = stage(labels.label_candidates(fleet.lab_sheet(), fleet.machines()))
     tables = [
-        tagged.where(kind == name).select(*_READING, *used) for name, used in SETTING_BY_KIND.items()
+        tagged.where(kind == name).select(*_READING, *own) for name, own in SETTING_BY_KIND.items()
     ]
     tables.append(tagged.where(kind.isNull() | ~kind.isin(*KINDS)).select(*_READING))
     return rows.union_by_name(labels.add_dryness(table, candidates) for table in tables)
@@ -150,7 +150,7 @@ def pivot_one_machine(
 ) -> DataFrame:
     """One machine's logger table with a real column per sensor.
 
-    With ``strict``, a repeated time or a line without a sensor is an error instead of being skipped.
+    With ``strict``, a repeated time or a line without a sensor is an error and is not skipped.
     """
     lines = loggers.staged_lines(Fleet(spark, data_dir, machine))
     series = lines.where(F.col("ts").isNotNull()) if strict else loggers.long_series(lines)
@@ -171,7 +171,7 @@ def stride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's protocol lines in start order, those without a start last, with their position."""
+    """All protocol lines in start order, those without a start last, with their position."""
     protocol = Fleet(spark, data_dir).protocol().select(*RUN_BOUNDS)
     lines, series = ordered.balanced(protocol, [], [*rows.nulls_last("start_time"), "run_id"])
     return ordered.gapless_index(lines, series, "position").orderBy("position")

@@ -15,6 +15,8 @@ from rigline.operators.rows import sort_rows, union_by_name
 from rigline.sources.storage import Location
 from rigline.sources.stored import replacing_partitions
 
+_FOLDERS = ("machine", "dataset")
+
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 
@@ -35,7 +37,7 @@ _VERBATIM = {
 class CsvExport:
     """One output of each machine in ``machines``; without ``rows`` it is a header only.
 
-    ``header`` is evaluated on both tables and ``line`` on the rows, which follow ``order``.
+    ``header`` is evaluated on both tables and ``line`` on the rows.
     """
 
     dataset: str
@@ -43,30 +45,34 @@ class CsvExport:
     rows: DataFrame
     header: Column
     line: Column
-    order: Sequence[Column | str]
-
-    def write(self, root: str) -> None:
-        """Replace this output of these machines, and leave all other outputs alone."""
-        dataset = F.lit(self.dataset)
-        entries = union_by_name(
-            [
-                self.machines.withColumns({"dataset": dataset, "_is_row": F.lit(False)}),
-                self.rows.withColumns({"dataset": dataset, "_is_row": F.lit(True)}),
-            ]
-        )
-        ordered = sort_rows(entries, ["machine", "dataset", "_is_row", *self.order])
-        opens_task = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-        text = (
-            F.when(~F.col("_is_row"), self.header)
-            .when(F.col("_opens_task"), F.concat_ws("\n", self.header, self.line))
-            .otherwise(self.line)
-        )
-        lines = ordered.withColumn("_opens_task", opens_task).select(
-            "machine", "dataset", F.explode(F.split(text, "\n"))
-        )
-        folder = f"{root}/exports"
-        writer = replacing_partitions(lines, folder, ["machine", "dataset"])
-        writer.options(**_VERBATIM).csv(folder)
+
+
+def write_exports(root: str, exports: Sequence[CsvExport], order: Sequence[Column | str]) -> None:
+    """Replace these outputs of their machines, rows in ``order``, and leave all others alone."""
+    entries = union_by_name(
+        rows.withColumns({"dataset": F.lit(export.dataset), "_is_row": F.lit(is_row)})
+        for export in exports
+        for rows, is_row in [(export.machines, False), (export.rows, True)]
+    )
+    is_own = [F.col("dataset") == export.dataset for export in exports]
+    header = F.coalesce(*map(F.when, is_own, (export.header for export in exports)))
+    line = F.coalesce(*map(F.when, is_own, (export.line for export in exports)))
+    opens_task = F.col("_number") % _IDS_PER_PARTITION == 0
+    text = (
+        F.when(~F.col("_is_row"), header)
+        .when(opens_task, F.concat_ws("\n", header, line))
+        .otherwise(line)
+    )
+    # Unless it sees a sort last, the writer sorts by folder alone and mixes lines when it spills.
+    lines = (
+        sort_rows(entries, [*_FOLDERS, "_is_row", *order])
+        .withColumn("_number", F.monotonically_increasing_id())
+        .select(*_FOLDERS, "_number", F.posexplode(F.split(text, "\n")).alias("_part", "line"))
+        .sortWithinPartitions(*_FOLDERS, "_number", "_part")
+        .select(*_FOLDERS, "line")
+    )
+    folder = f"{root}/exports"
+    replacing_partitions(lines, folder, _FOLDERS).options(**_VERBATIM).csv(folder)
 
 
 def read_export(spark: SparkSession, root: str, dataset: str, schema: StructType) -> DataFrame:
@@ -90,4 +96,5 @@ def _load(
     if not any(name.startswith("machine=") for name in Location(spark, folder).children()):
         return spark.createDataFrame([], schema)
     rows = reader.schema(StructType(list(schema)).add("dataset", "string")).load(folder)
-    return rows.where(F.col("dataset") == dataset).select(*schema.names)
+    # A folder name cannot tell the empty machine name from null, and no machine is null.
+    return rows.where(F.col("dataset") == dataset).select(*schema.names).fillna("", "machine")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigline.functions.cells import UNREADABLE
-from rigline.functions.columns import stacked
+from rigline.functions.columns import field, stacked
 from rigline.sources.stored import Layout, StoredTable
 
 LINE = ("machine", "src_file", "src_row")
@@ -15,11 +15,10 @@ _LAYOUT = Layout(buckets=8)
 
 
 def unreadable(rows: DataFrame, keep: Sequence[Column | str] = LINE) -> DataFrame:
-    """One row per cell that ``read_cells`` could not read: ``column_name``, ``cell``, ``reason``."""
-    texts = F.col(UNREADABLE)
+    """One row per cell that could not be read, with ``column_name``, ``cell`` and ``reason``."""
     names = rows.schema[UNREADABLE].dataType.names
-    each_cell = stacked(*({"column_name": F.lit(name), "cell": texts[name]} for name in names))
-    found = rows.select(*keep, each_cell).where(F.col("cell").isNotNull())
+    texts = [{"column_name": F.lit(name), "cell": field(UNREADABLE, name)} for name in names]
+    found = rows.select(*keep, stacked(*texts)).where(F.col("cell").isNotNull())
     return found.withColumn("reason", F.lit("unreadable"))
 
 

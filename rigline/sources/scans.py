@@ -42,7 +42,7 @@ _INFRARED_PLACES = {
 
 def current_lab_files(catalog: DataFrame) -> DataFrame:
     """Each machine's lab file with the greatest name, which replaces the earlier ones."""
-    return last_per_key(catalog.where(has_role("lab")), ["machine"], ["src_file"])
+    return last_per_key(catalog.where(has_role("lab")), ["machine", "role"], ["src_file"])
 
 
 def with_header(contents: DataFrame, dialect: Dialect) -> DataFrame:

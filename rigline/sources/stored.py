@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rigline.operators.keyed import attach
+from rigline.operators.keyed import attach, unbounded
 from rigline.sources.storage import Location, OwnFolder
 
 PARTITION = "part"
@@ -136,7 +136,7 @@ class AppendOnceTable(_PartitionedFolder):
         if partitions:
             seen = self.read_before(batch_id, partitions).select(key)
             distinct = rows.select(*self.schema.names).distinct()
-            self.append(attach(distinct, seen, [key], "left_anti"), batch_id)
+            self.append(attach(distinct, unbounded(seen), [key], "left_anti"), batch_id)
         return partitions
 
     def read_before(self, batch_id: int, partitions: Collection[int]) -> DataFrame:

@@ -74,6 +74,12 @@ def of_machine(rows: DataFrame, machine: str | None) -> DataFrame:
     return rows if machine is None else rows.where(F.col("machine") == machine)
 
 
+def require_rows(rows: DataFrame, machine: str | None) -> None:
+    """Fail if one machine was asked for and has no rows, which points to a mistyped name."""
+    if machine is not None and rows.isEmpty():
+        raise ValueError(f"There is no data for machine {machine!r}.")
+
+
 @dataclass(frozen=True)
 class Fleet:
     """The tables ``<data_dir>/<name>.parquet``, for one machine or for all."""

@@ -10,13 +10,15 @@ from rigline.experiments.recorder import LATE_AFTER, is_working, one_per_instant
 from rigline.experiments.runs import in_runs, runs_with_settings
 from rigline.functions.columns import is_true, quotient
 from rigline.functions.settings import KINDS
-from rigline.functions.times import MINUTE, SECOND, from_micros, micros, micros_between, time_bin
+from rigline.functions.times import MINUTE, from_micros, micros, micros_between, shifted, time_bin
 from rigline.models.common import ModelStore, by_kind
 from rigline.models.linear import RidgeModel, fit_ridge, predict
 from rigline.operators.keyed import attach, last_per_key
 from rigline.operators.neighbours import over_neighbours
+from rigline.operators.rows import union_by_name
 from rigline.plans.dryness import HELD_OUT_FROM, for_training, with_held_out
 from rigline.sources.scratch import stage
+from rigline.sources.stored import partition_values
 from rigline.sources.tables import Fleet
 from rigline.streaming.job import StreamJob, StreamOptions
 
@@ -26,7 +28,8 @@ STATE_CHANNELS = ("air_temp_c", "exhaust_temp_c", "humidity_pct")
 
 _ESTIMATES = """
     run_id BIGINT, machine STRING, kind STRING, minute_start TIMESTAMP_NTZ, elapsed_minute BIGINT,
-    readings BIGINT, humidity_pct DOUBLE, estimated_dryness DOUBLE, target_dryness DOUBLE"""
+    readings BIGINT, humidity_pct DOUBLE, estimated_dryness DOUBLE, target_dryness DOUBLE,
+    can_stop BOOLEAN"""
 
 
 @dataclass(frozen=True)
@@ -72,19 +75,17 @@ def stream_live_dryness(
             "minute_start": F.col("ts"),
             "elapsed_minute": quotient(micros_between("start_time", "ts"), MINUTE),
             "target_dryness": target,
+            "can_stop": F.lit(None).cast("boolean"),
         }
         estimated = predict(tagged, models, "estimated_dryness").withColumns(placed)
         changed = stage(estimated.select(*table.schema.names))
-        key = ["machine", "minute_start"]
-        table.update(
-            lambda stored: attach(stored, changed, key, "left_anti").union(changed),
-            table.touched_by(changed),
-            batch_id,
-        )
+        around = [job.layout.period_of(shifted("minute_start", by)) for by in (-MINUTE, MINUTE)]
+        periods = partition_values(changed, F.explode(F.array(*around)))
+        table.update(lambda stored: _upserted(stored, changed), periods, batch_id)
 
     readings = job.readings(*STATE_CHANNELS, "power_kw", "received_at")
     job.run(_live_minutes(readings), take, mode="update")
-    return over_neighbours(table.read(), ["run_id"], _stop_signal, back=MINUTE, time="minute_start")
+    return table.read()
 
 
 def _live_minutes(readings: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def _live_minutes(readings: DataFrame) -> DataFrame:
     return (
         readings.where(is_live & _is_not_idle())
         .withColumn("event_time", F.timestamp_micros(micros("ts")))
-        .withWatermark("event_time", f"{2 * LATE_AFTER // SECOND + 1} seconds")
+        .withWatermark("event_time", f"{2 * LATE_AFTER // MINUTE + 1} minutes")
         .dropDuplicates(["reading_id", "event_time"])
         .groupBy("machine", F.window("event_time", "1 minute"))
         .agg(F.count("*").alias("readings"), *_state())
@@ -126,7 +127,17 @@ def _state() -> list[Column]:
     return [F.avg(name).alias(name) for name in STATE_CHANNELS]
 
 
-def _stop_signal(window: WindowSpec) -> dict[str, Column]:
-    is_dry = F.col("humidity_pct").isNotNull() & F.expr("estimated_dryness <= target_dryness")
-    follows = micros_between(F.lag("minute_start").over(window), "minute_start") == MINUTE
-    return {"can_stop": is_true(is_dry & follows & F.lag(is_dry).over(window))}
+def _upserted(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored minutes with the changed ones, and a new signal for those and their successors."""
+
+    def signal(window: WindowSpec) -> dict[str, Column]:
+        is_dry = F.expr("humidity_pct IS NOT NULL AND estimated_dryness <= target_dryness")
+        follows = micros_between(F.lag("minute_start").over(window), "minute_start") == MINUTE
+        is_new = F.col("can_stop").isNull()
+        is_affected = is_new | (follows & F.lag(is_new).over(window))
+        can_stop = is_true(is_dry & follows & F.lag(is_dry).over(window))
+        return {"can_stop": F.when(is_affected, can_stop).otherwise(F.col("can_stop"))}
+
+    kept = attach(stored, changed, ["machine", "minute_start"], "left_anti")
+    minutes = union_by_name([kept, changed])
+    return over_neighbours(minutes, ["run_id"], signal, back=MINUTE, time="minute_start")

@@ -65,7 +65,7 @@ class StreamJob:
     def run(
         self, stream: DataFrame, take: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Hand each micro-batch and its number to ``take``. After a stop the last one comes again."""
+        """Hand each micro-batch and its number to ``take``. After a stop, one may come again."""
 
         def take_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():

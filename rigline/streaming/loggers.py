@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rigline.experiments.loggers import placed, with_sensor
 from rigline.functions.cells import UNREADABLE
 from rigline.functions.times import SECOND, shifted
-from rigline.operators.keyed import attach, last_per_key
+from rigline.operators.keyed import attach, last_per_key, unbounded
 from rigline.operators.neighbours import over_neighbours
 from rigline.operators.ordered import by_line
 from rigline.operators.rows import union_by_name
@@ -143,4 +143,4 @@ def with_recorder_mean(lines: DataFrame, readings: DataFrame) -> DataFrame:
         .where(F.col("lines") > 0)
         .select("machine", "ts", "partners", mean)
     )
-    return attach(lines, means, ["machine", "ts"])
+    return attach(lines, unbounded(means), ["machine", "ts"])

@@ -38,7 +38,8 @@ def stream_labelled_readings(
         periods = received.append_unseen(batch, "reading_id", batch_id)
         fresh = in_runs(received.read_batch(batch_id, periods), labelled_runs(job.fleet))
         rows = fresh.select(*schema.names, F.lit(batch_id).alias("batch"))
-        replacing_partitions(rows.hint("rebalance", "machine"), path, ["machine", "batch"]).parquet(path)
+        by_machine = rows.hint("rebalance", "machine")
+        replacing_partitions(by_machine, path, ["machine", "batch"]).parquet(path)
 
     job.run(readings.where(F.col("ts").isNotNull()), take)
     written = [path] if Location(spark, path).exists() else []
@@ -72,7 +73,7 @@ def stream_recorder_upsert(
 def stream_minute_stats(
     spark: SparkSession, data_dir: str, *, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Keep per-minute figures for each machine; readings over an hour late go to the table ``late``.
+    """Keep each machine's figures per minute; readings over an hour late go to the table ``late``.
 
     Lateness is each reading's own, so it does not depend on batches or on other machines' clocks.
     """

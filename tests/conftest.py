@@ -8,6 +8,9 @@ from rigline.cli import jobs
 from rigline.session import session_builder
 from tests import files_by_hand, odd_fleet
 
+# Sorts spill after this many rows, as they do by themselves on large data.
+SPILL_ROWS = 25_000
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.shuffle.spill.numElementsForceSpillThreshold", SPILL_ROWS)
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

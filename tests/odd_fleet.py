@@ -162,10 +162,11 @@ def _logger_lines(draw, time):
     for number in range(70):
         time += timedelta(seconds=draw.choice([30] * 9 + [60] * 9 + [0, 15, 120, 180, 210, -30]))
         serial = draw.choice(["7", "007", " 8 ", "10", "11", "12", "SN?"])
+        starts_download = number == 1 or draw.random() < 0.01
         yield {
             "log_time": _day_first(draw, time, seconds=True),
             "temperature_c": _comma(draw, draw.randint(-50, 700) / 10),
-            "serial_number": serial if number == 1 or draw.random() < 0.01 else draw.choice(_BLANKS),
+            "serial_number": serial if starts_download else draw.choice(_BLANKS),
         }
 
 

@@ -8,15 +8,18 @@ from statistics import fmean
 from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import functions as F
 
 from rigline.experiments.outputs import LABELLED_READINGS, LOGGER_IN_RUNS, READINGS_IN_RUNS
 from rigline.plans.batch import NEEDED_ROLES, machine_batch
 from rigline.plans.charts import chart_series
 from rigline.plans.labelling import labelled_readings, logger_in_runs, recorder_in_runs
+from rigline.sources.exports import CsvExport, write_exports
 from rigline.sources.tables import CHANNELS
 from tests import files_by_hand as by_hand
 from tests import odd_fleet
 from tests.compare import assert_same_rows, grouped, plain
+from tests.conftest import SPILL_ROWS
 
 
 def exported(root, dataset):
@@ -85,6 +88,13 @@ def test_labelled_output_is_in_time_order_across_parts(spark, fleet_dir, tmp_pat
     assert len(entries) == tables.count("run_protocol") + tables.count("lab_sheet")
 
 
+def test_order_survives_a_sort_that_spills(spark, tmp_path):
+    rows = spark.range(4 * SPILL_ROWS).selectExpr("nullif('m', string(id)) AS machine", "id")
+    export = CsvExport("ids", rows.limit(1), rows, F.lit("id"), F.col("id").cast("string"))
+    write_exports(str(tmp_path), [export], ["id"])
+    assert [int(row["id"]) for row in exported(tmp_path, "ids")["m"][1]] == [*range(4 * SPILL_ROWS)]
+
+
 def test_rerun_replaces_one_machine_even_with_nothing(spark, fleet_dir, tmp_path):
     root = str(tmp_path / "out")
     recorder_in_runs(spark, fleet_dir, output_root=root)
@@ -117,7 +127,7 @@ def test_every_logger_line_is_used_or_quarantined(spark, fleet_dir, logger_root)
 
 
 def test_strict_logger_export_fails_before_writing(spark, fleet_dir, tmp_path):
-    with pytest.raises(ValueError, match=r"007, file .*, data line \d+: missing or unreadable serial"):
+    with pytest.raises(ValueError, match=r"007, file .*, data line \d+: missing .* serial"):
         logger_in_runs(spark, fleet_dir, output_root=str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())
 
@@ -208,6 +218,6 @@ def test_batch_follows_the_rules_of_the_table_jobs(
     assert ("odd rotary", "2.csv", 1, "m_before", "1.5", "unreadable") in entries
 
     options = {"input_root": input_root, "output_root": str(tmp_path), "machine": "odd rotary"}
-    assert machine_batch(spark, fleet_dir, **options).count() == 1
+    assert machine_batch(spark, "no tables", kind="rotary", **options).count() == 1
     assert [exported(tmp_path, name) for name in datasets] == outputs
     assert set(quarantined(spark, tmp_path, "machine_batch")) == entries

@@ -20,7 +20,8 @@ def evaluate(request, spark, set_conf):
 
     def on_keys(expression, cases):
         rows = spark.range(1).select(F.explode(F.array(*map(F.lit, cases))).alias("cell"))
-        return dict(zip(cases, (row[0] for row in rows.select(expression(F.col("cell"))).collect())))
+        values = rows.select(expression(F.col("cell"))).collect()
+        return {case: value for case, (value,) in zip(cases, values)}
 
     return on_keys
 

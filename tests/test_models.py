@@ -83,8 +83,8 @@ def test_virtual_sensor_and_its_infrared_blend(result, fleet_dir):
         v, r = (((each - known["dryness"]) ** 2).mean() + 1e-6 for each in (virtual, infrared))
         weight = infrared.notna() * v / (v + r)
         fused = weight * infrared.fillna(0) + (1 - weight) * virtual
-        runs = runs.assign(predicted_dryness=virtual, virtual_estimate=virtual, ir_estimate=infrared)
-        expected += records(runs.assign(ir_weight=weight, fused_dryness=fused))
+        runs = runs.assign(predicted_dryness=virtual, virtual_estimate=virtual, ir_weight=weight)
+        expected += records(runs.assign(ir_estimate=infrared, fused_dryness=fused))
     assert_same_rows(result("dryness_virtual_sensor"), expected)
     assert_same_rows(result("ir_virtual_sensor_fusion"), expected)
 
@@ -139,8 +139,8 @@ def test_ridge_ignores_constant_inputs_and_those_it_never_saw(spark):
 
 
 def test_network_learns_what_no_line_can_from_many_shards(spark):
-    rows = spark.range(60_000).selectExpr("id", "'pulse' AS kind", "sin(id) AS a", "sin(id / 7) AS b")
-    rows = rows.withColumn("y", F.col("a") * F.col("b"))
+    rows = spark.range(60_000).selectExpr("id", "sin(id) AS a", "sin(id / 7) AS b")
+    rows = rows.selectExpr("*", "'pulse' AS kind", "a * b AS y")
     estimate = network_estimate(fit_networks(rows, ["a", "b"], "y", "id"), ["a", "b"])
     errors = rows.select((estimate - F.col("y")).alias("error"))
     assert errors.agg(F.avg(F.abs("error"))).first()[0] < 0.06

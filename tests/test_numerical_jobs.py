@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from rigline.plans.calibration import fused_temperature
-from rigline.sources.tables import CHANNELS
+from rigline.sources.tables import CHANNELS, Fleet
 from tests.compare import assert_same_rows, grouped, plain
 
 SETTING = ("n_ul", "t_drying", "t_duration")
@@ -133,14 +133,15 @@ def test_channel_quantiles_keep_their_rank_error(result, fleet_dir):
     assert set(actual) == set(expected)
     for key, [row] in actual.items():
         own = np.array([each["value"] for each in expected[key]])
-        assert (row["n_values"], row["min_value"], row["max_value"]) == (len(own), min(own), max(own))
+        assert row["n_values"] == len(own)
+        assert (row["min_value"], row["max_value"]) == (own.min(), own.max())
         for name, share in {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items():
             assert row[name] in own
             assert np.mean(own < row[name]) - 0.005 <= share <= np.mean(own <= row[name]) + 0.005
 
 
 def test_active_minutes_are_within_five_percent(spark, result, fleet_dir):
-    sites = {row.machine: row.site for row in spark.read.parquet(f"{fleet_dir}/machines.parquet").collect()}
+    sites = dict(Fleet(spark, fleet_dir).machines().select("machine", "site").collect())
     members = []
     for row in plain(fleet_dir, "typed_readings").to_pylist():
         if row["ts"] and (row["power_kw"] or 0) >= 1:

@@ -27,7 +27,8 @@ def test_forward_fill_crosses_chunks_but_not_series(spark):
     rows += [(None, 1, None), (None, 2, 9), (None, 10**6, None)]
     lines = table(spark, "file STRING, src_row BIGINT, serial BIGINT", rows)
     filled = ordered.forward_fill(lines, ordered.by_line(["file"]), ["serial"])
-    assert [row.serial for row in filled.sort("file", "src_row").collect()] == [None, 9, 9, 7, 7, 8, 8]
+    in_order = filled.sort("file", "src_row").collect()
+    assert [row.serial for row in in_order] == [None, 9, 9, 7, 7, 8, 8]
 
 
 def test_index_has_no_holes_among_copies_and_nulls(spark, set_conf):
@@ -37,7 +38,8 @@ def test_index_has_no_holes_among_copies_and_nulls(spark, set_conf):
     assert chunked.where("v = 1500").select("_chunk").distinct().count() > 1
     numbered = ordered.gapless_index(chunked, series).sort("x").collect()
     assert [row.x for row in numbered] == list(range(3000))
-    assert [row.v for row in numbered] == sorted([1500] * 1000 + [*range(2, 3000, 3)]) + [None] * 1000
+    values = sorted([1500] * 1000 + list(range(2, 3000, 3)))
+    assert [row.v for row in numbered] == values + [None] * 1000
 
 
 @pytest.mark.parametrize(("rows", "ticks"), [(5, 5), (19, 19), (25, 13), (100, 10)])
@@ -85,7 +87,8 @@ def test_label_key_follows_the_callers_columns(spark, columns, expected):
     setting = "t_duration DOUBLE, n_UL INT, T_drying INT"
     nan = float("nan")
     own = [(1, 0.0, 600, 0, "old"), (2, nan, 600, 0, "old"), (3, None, 600, None, "old")]
-    heads = [(2, 0.0, 1, 1, 0.2), (1, 0.0, 1, 1, 0.9), (3, nan, 600, 0, 0.5), (4, None, 600, None, 7.0)]
+    heads = [(2, 0.0, 1, 1, 0.2), (1, 0.0, 1, 1, 0.9)]
+    heads += [(3, nan, 600, 0, 0.5), (4, None, 600, None, 7.0)]
     rows = table(spark, f"id INT, {setting}, dryness STRING", own).select("id", "dryness", *columns)
     candidates = table(spark, f"line INT, {setting.lower()}, dryness DOUBLE", heads)
     labelled = add_dryness(rows, candidates, ["line"]).sort("id").collect()

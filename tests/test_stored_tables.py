@@ -76,7 +76,7 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.exists()
 
 
-def test_deliveries_replace_stored_files_also_after_a_stop(spark, fleet_dir, files, result, tmp_path):
+def test_deliveries_replace_files_also_after_a_stop(spark, fleet_dir, files, result, tmp_path):
     inbox = spark.read.parquet(f"{fleet_dir}/inbox_files.parquet")
     recency = [row.file_id for row in inbox.sort("delivered_at", "file_id").collect()]
     in_order = sorted(by_hand.used(files, "recorder"), key=lambda f: recency.index(f["file_id"]))

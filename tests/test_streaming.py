@@ -17,7 +17,6 @@ from rigline.streaming.episodes import stream_overheat_episodes, stream_recordin
 from rigline.streaming.job import StreamOptions
 from rigline.streaming.loggers import stream_logger_files, stream_recorder_logger_join
 from tests import files_by_hand as by_hand
-from tests import odd_fleet
 from tests.compare import assert_same_rows, grouped, plain
 from tests.stops import stopped_before_note
 
@@ -118,7 +117,8 @@ def test_logger_deliveries_in_any_order_end_as_the_latest(spark, feed, files):
             "mean_temp": fmean(degrees) if degrees else None,
         }
 
-    sensors = grouped([line for line in lines if line["sensor"] and line["ts"]], "machine", "sensor")
+    placed = [line for line in lines if line["sensor"] and line["ts"]]
+    sensors = grouped(placed, "machine", "sensor")
     assert_same_rows(inventory, list(map(summary, sensors.values())))
 
 
@@ -168,8 +168,8 @@ def test_live_dryness_falls_during_runs_and_ends_near_the_lab_value(spark, large
 
     feed = Feed(tmp_path, larger_dir)
     arrivals = feed.tables["recorder_readings"].sort_by("received_at").to_pylist()
-    model_root = f"{trained.output_root}/stream_live_dryness"
+    saved = f"{trained.output_root}/stream_live_dryness"
     for part in (arrivals[:20_001], arrivals[20_001:]):
         feed.deliver("recorder_readings", part)
-        live = stream_live_dryness(spark, feed.data_dir, options=feed.options, model_root=model_root)
+        live = stream_live_dryness(spark, feed.data_dir, options=feed.options, model_root=saved)
     assert_same_rows(live, whole)
