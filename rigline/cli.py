@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rigline import plans, streaming
-from rigline.session import session_builder
+from rigline.session import session_builder, start_session
 from rigline.sources.stored import PERIODS, Layout
 from rigline.streaming.job import StreamOptions
 
@@ -54,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["options"] = _stream_options(options)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rigline").setLevel(logging.INFO)
-    result = job(session_builder(job.__name__).getOrCreate(), data_dir, **options)
+    result = job(start_session(session_builder(job.__name__)), data_dir, **options)
     if save_as is None:
         result.show(truncate=40)
     else:

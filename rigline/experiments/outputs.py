@@ -8,6 +8,7 @@ from rigline.functions.settings import SETTING_HEADERS, kind_uses
 from rigline.operators.keyed import attach
 from rigline.sources.exports import CsvExport, read_export_lines
 from rigline.sources.scans import RECORDER_TIME_HEADER
+from rigline.sources.scratch import stage
 from rigline.sources.tables import CHANNELS, of_machine
 
 # The names of the outputs, as their users know them.
@@ -23,26 +24,26 @@ def recorder_export(readings: DataFrame, machines: DataFrame) -> CsvExport:
     """Tagged readings with the setting columns of their machine's ``kind``.
 
     Readings with a ``dryness`` column make the labelled output. If they have a map of ``further``
-    channels, both tables list each machine's ``further_names``, and those pass through as text.
+    channels, both tables list each machine's ``further_names``, and those pass through as text,
+    except that a setting or label replaces a channel of the same name.
     """
+    is_labelled = "dryness" in readings.columns
+    tag_titles = [F.when(kind_uses(name), title) for name, title in SETTING_HEADERS.items()]
+    tags = [F.when(kind_uses(name), plain_cell(name)) for name in SETTING_HEADERS]
+    if is_labelled:
+        tag_titles.append(F.lit("dryness"))
+        tags.append(plain_cell("dryness"))
     header, line = _recorder_cells()
     if "further" in readings.columns:
-        names = F.col("further_names")
+        names = F.array_except("further_names", F.array(*tag_titles))
         header.append(F.transform(names, text_cell))
         line.append(F.transform(names, lambda name: text_cell(F.try_element_at("further", name))))
-    for name, title in SETTING_HEADERS.items():
-        header.append(F.when(kind_uses(name), title))
-        line.append(F.when(kind_uses(name), plain_cell(name)))
-    is_labelled = "dryness" in readings.columns
-    if is_labelled:
-        header.append(F.lit("dryness"))
-        line.append(plain_cell("dryness"))
     return CsvExport(
         LABELLED_READINGS if is_labelled else READINGS_IN_RUNS,
         machines,
         readings,
-        header=F.concat_ws(",", *header),
-        line=F.concat_ws(",", *line),
+        header=F.concat_ws(",", *header, *tag_titles),
+        line=F.concat_ws(",", *line, *tags),
     )
 
 
@@ -82,7 +83,8 @@ def read_logger_export(
     is_header = F.col("line").startswith(_LOGGER_TIME_HEADER)
     cells = F.split("line", ",")
     after_time = F.slice(cells, 2, F.size(cells))
-    sensors = lines.where(is_header).distinct().select("machine", after_time.alias("sensors"))
+    headers = lines.where(is_header).distinct()
+    sensors = stage(headers.select("machine", after_time.alias("sensors")))
     rows = lines.where(~is_header).select(
         "machine",
         cells[0].cast("timestamp_ntz").alias("ts"),

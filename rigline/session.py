@@ -13,3 +13,12 @@ SETTINGS = {
 def session_builder(name: str = "rigline") -> SparkSession.Builder:
     """A builder with the settings above; master and resources are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+def start_session(builder: SparkSession.Builder) -> SparkSession:
+    """Start the session. A local one gets a shuffle partition per core unless it names a number."""
+    spark = builder.getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

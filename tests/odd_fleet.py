@@ -45,7 +45,7 @@ FILES = {
         b",.5,2025-03-30 02:40:00"
     ),
     "My DataRecorder/second.csv": b"Timestamp,air_temp_c\n2025-03-30 02:35:00,21\n,\nsoon,1,5\n",
-    "My DataRecorder/header only.csv": b"Timestamp,F\xc3\xbchler\n",
+    "My DataRecorder/header only.csv": b"Timestamp,F\xc3\xbchler,n_UL\n",
     "My DataRecorder/empty.csv": b"",
     "My DataRecorder/NOT.CSV": b"Timestamp\n2025-03-30 02:35:00\n",
     "My DataRecorder/old/second.csv": b"Timestamp\n2025-03-30 02:35:00\n",

@@ -209,7 +209,8 @@ def test_batch_follows_the_rules_of_the_table_jobs(
     assert_same_rows(report, expected)
 
     for output in (tagged, labelled):
-        first = output["odd rotary"][1][0]
+        header, (first, *_) = output["odd rotary"]
+        assert header.count("n_UL") == 1 and first["n_UL"] == "600"
         assert (first["vib.rms"], first["a,b"], first["Fühler"]) == ("0.1", "x", "")
     problems = set(quarantined(spark, tmp_path, "machine_folders"))
     assert {("007", "recorder", "doubled"), ("odd=pulse%", "logger", "empty")} <= problems

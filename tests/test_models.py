@@ -64,7 +64,8 @@ def recall(found, ids, points, owners):
         distances[owners == owners[place[each]]] = np.inf
         assert list(rows["rank"]) == list(range(1, min(5, np.isfinite(distances).sum()) + 1))
         assert rows["neighbour"].is_unique and rows["distance"].is_monotonic_increasing
-        np.testing.assert_allclose(rows["distance"], distances[rows["neighbour"].map(place)], 1e-9)
+        true = [distances[place[neighbour]] for neighbour in rows["neighbour"]]
+        np.testing.assert_allclose(rows["distance"], true, 1e-9)
         hits += list(rows["distance"] <= np.sort(distances)[len(rows) - 1] + 1e-9)
     assert found["id"].nunique() == len(ids)
     return np.mean(hits)
