@@ -184,7 +184,9 @@ def _tagged(intervals: DataFrame, on: TimeMatch) -> DataFrame:
 
 def _winning_spans(points: DataFrame, tagged: DataFrame, on: TimeMatch) -> DataFrame:
     """Cut each bin wherever a piece begins or ends, and keep the best piece over each part."""
-    blocks = aligned_blocks(tagged, on).groupBy(*BLOCK, *on.by).agg(F.expr("max(_tag) AS _tag"))
+    winner = F.expr("max(_tag) AS _tag")
+    distinct = tagged.groupBy(on.start, on.end, *on.by).agg(winner)
+    blocks = aligned_blocks(distinct, on).groupBy(*BLOCK, *on.by).agg(winner)
     best = "array_max(filter(pieces, p -> p.piece_from <= cut AND cut < p.piece_until))"
     return (
         bin_pieces(points, blocks, on)
