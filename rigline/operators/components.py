@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from rigline.functions.columns import stacked
 from rigline.operators.keyed import attach
-from rigline.sources.scratch import stage
+from rigline.sources.scratch import LoopState
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Each linked ``node`` that is not the least of its component, with that least as ``root``."""
-    edges = stage(
+    state = LoopState()
+    edges = state.replace(
         links.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = state.replace(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -2,9 +2,10 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rigline-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="rigline-")
 
 
 def output_folder(spark: SparkSession, output_root: str | None) -> str:
@@ -42,12 +47,29 @@ def stage(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     application. It is read back in the rows' own session unless another is given.
     """
     spark = read_in or rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "rigline-scratch")
-    folder.remove_on_exit()
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.remove)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    return _write_and_read(rows, _scratch_folder(spark), spark)
+
+
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove the tables that it staged on the way."""
+    folder = _scratch_folder(spark)
+    with scratch_scope():
+        return _write_and_read(build(), folder, spark)
+
+
+class LoopState:
+    """The table that a loop carries from step to step, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Stage rows, which may be computed from the table before, and then remove that table."""
+        superseded, self._folder = self._folder, _scratch_folder(rows.sparkSession)
+        staged = _write_and_read(rows, self._folder, rows.sparkSession)
+        if superseded is not None:
+            superseded.remove()
+        return staged
 
 
 @contextmanager
@@ -56,3 +78,16 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), "rigline-scratch")
+    folder.remove_on_exit()
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder
+
+
+def _write_and_read(rows: DataFrame, folder: OwnFolder, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
