@@ -47,25 +47,29 @@ def stage(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     application. It is read back in the rows' own session unless another is given.
     """
     spark = read_in or rows.sparkSession
-    return _write_and_read(rows, _scratch_folder(spark), spark)
+    return _write_and_read(rows, _scratch_folder(spark, _scope.get()), spark)
 
 
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``build`` returns, and remove the tables that it staged on the way."""
-    folder = _scratch_folder(spark)
+    folder = _scratch_folder(spark, _scope.get())
     with scratch_scope():
         return _write_and_read(build(), folder, spark)
 
 
 class LoopState:
-    """The table that a loop carries from step to step, of which only the latest is kept."""
+    """The table that a loop carries from step to step, of which only the latest is kept.
+
+    The last one lives as long as a table staged where the state was created.
+    """
 
     def __init__(self) -> None:
+        self._scope = _scope.get()
         self._folder: OwnFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Stage rows, which may be computed from the table before, and then remove that table."""
-        superseded, self._folder = self._folder, _scratch_folder(rows.sparkSession)
+        superseded, self._folder = self._folder, _scratch_folder(rows.sparkSession, self._scope)
         staged = _write_and_read(rows, self._folder, rows.sparkSession)
         if superseded is not None:
             superseded.remove()
@@ -80,10 +84,10 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def _scratch_folder(spark: SparkSession) -> OwnFolder:
+def _scratch_folder(spark: SparkSession, scope: ExitStack | None) -> OwnFolder:
     folder = OwnFolder(spark, shared_folder(spark), "rigline-scratch")
     folder.remove_on_exit()
-    if (scope := _scope.get()) is not None:
+    if scope is not None:
         scope.callback(folder.remove)
     return folder
 
