@@ -11,9 +11,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """A text column, with null as empty and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def row_key(*also: Column | str) -> Column:

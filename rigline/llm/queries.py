@@ -1,12 +1,26 @@
 """The corpus operators applied to the tables of a folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rigline.llm.bpe import decode_tokens, encode_texts
 from rigline.llm.exact_dedup import exact_duplicates
+from rigline.llm.html_extraction import extract_main_text
+from rigline.llm.jaccard_join import similar_components
+from rigline.llm.language_id import fit_language_model, identify_languages
 from rigline.llm.licences import scan_licences
 from rigline.llm.mixing import Mix, mix_report
+from rigline.llm.quality_classifier import fit_quality_model, score_quality
 from rigline.llm.quality_rules import judge_quality
+from rigline.llm.shingles import Similarity
+from rigline.llm.substring_dedup import remove_duplicate_spans
+from rigline.llm.vocabulary import Vocabulary
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+GOOD_FROM_SCORE = 0.7
+NEAR_COPIES = Similarity(shingle_words=3, min_percent=90)
 TRAINING_MIX = Mix(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
@@ -15,16 +29,72 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document's id falls into one of several folds. A null id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all those equal to it but for white space."""
     return exact_duplicates(read_table(spark, data_dir))
 
 
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode each text, and return the number of tokens and a digest of both results.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = Vocabulary.load(os.path.join(folder, TOKENIZER_FILE))
+    encoded = encode_texts(docs, vocabulary, packed=True)
+    keep = ["doc_id", "n_tokens", "ids_sha256"]
+    digested = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
+    decoded = decode_tokens(digested, vocabulary, keep)
+    return decoded.select(*keep, F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def bpe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the :func:`token_digests` of its text."""
+    return token_digests(read_table(spark, data_dir))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with what is left of it without the passages that earlier ones have too."""
+    parsed = remove_duplicate_spans(read_table(spark, data_dir), min_words=50)
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return parsed.select("doc_id", "n_words", "n_removed", digest, "spans")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its quality score, learned without the labels of a held-out quarter."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(2, 4)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of near copies."""
+    return similar_components(read_table(spark, data_dir), NEAR_COPIES)
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the licences that it states."""
     return scan_licences(read_table(spark, data_dir))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page with its main text."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its language and its spans, learned without a held-out fifth."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(0, 5)
+    labelled = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the words that the training mix takes of it."""
     return mix_report(read_table(spark, data_dir), TRAINING_MIX)
