@@ -148,7 +148,7 @@ def match_trees(first: Slot, second: Slot) -> tuple[int, list[tuple]]:
 
 def _is_record(node: Node) -> bool:
     """Whether the node is a box with parts of its own, as a comment or a teaser is."""
-    return node.tag in ("article", "div", "li", "td") and len(node.children) > 1
+    return node.tag in ("article", "div", "li", "td", "tr") and len(node.children) > 1
 
 
 def _outline(nodes: list[Node], label: tuple[str, ...], stable: set[str]) -> Slot:
