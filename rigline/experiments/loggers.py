@@ -10,7 +10,7 @@ from rigline.operators.intervals import asof_interval_filter
 from rigline.operators.keyed import attach, first_per_key
 from rigline.operators.ordered import Series, by_line, forward_fill
 from rigline.operators.pivot import pivot_to_arrays
-from rigline.sources.quarantine import rejected
+from rigline.sources.quarantine import fail_on_any, rejected
 from rigline.sources.scratch import stage
 from rigline.sources.tables import FILE, Fleet
 
@@ -73,6 +73,11 @@ def unused_lines(sensor_lines: DataFrame) -> DataFrame:
     return rejected(lacking, what_lacks).unionByName(rejected(later, REPEATED_TIME))
 
 
+def require_unambiguous(sensor_lines: DataFrame) -> None:
+    """Fail on the first line that has no sensor or repeats a time of its sensor."""
+    fail_on_any(unused_lines(sensor_lines).where(F.col("reason") != NO_TIME))
+
+
 def machine_sensors(sensor_lines: DataFrame) -> DataFrame:
     """Each machine's ``sensors`` in text order, even those that only logged outside runs."""
     with_time = F.when(F.col("ts").isNotNull(), F.col("sensor"))

@@ -1,5 +1,7 @@
 """The CSV outputs of a machine, and reading the logger output back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from rigline.operators.keyed import attach
 from rigline.sources.exports import CsvExport, read_export_lines
 from rigline.sources.scans import RECORDER_TIME_HEADER
 from rigline.sources.scratch import stage
-from rigline.sources.tables import CHANNELS, of_machine
+from rigline.sources.tables import CHANNELS
 
 # The names of the outputs, as their users know them.
 READINGS_IN_RUNS = "data_timestamps_filtered_datarecorder"
@@ -20,12 +22,14 @@ RECORDER_SERIES = "recorder_series"
 _LOGGER_TIME_HEADER = "Time"
 
 
-def recorder_export(readings: DataFrame, machines: DataFrame) -> CsvExport:
+def recorder_export(
+    readings: DataFrame, machines: DataFrame, channels: Sequence[str] = CHANNELS
+) -> CsvExport:
     """Tagged readings with the setting columns of their machine's ``kind``.
 
     Readings with a ``dryness`` column make the labelled output. If they have a map of ``further``
-    channels, both tables list each machine's ``further_names``, and those pass through as text,
-    except that a setting or label replaces a channel of the same name.
+    channels, both tables list each machine's ``own_names``. It then gets only those columns, and
+    the further ones pass through as text, unless a setting or label has the same name.
     """
     is_labelled = "dryness" in readings.columns
     tag_titles = [F.when(kind_uses(name), title) for name, title in SETTING_HEADERS.items()]
@@ -33,11 +37,14 @@ def recorder_export(readings: DataFrame, machines: DataFrame) -> CsvExport:
     if is_labelled:
         tag_titles.append(F.lit("dryness"))
         tags.append(plain_cell("dryness"))
-    header, line = _recorder_cells()
+    cells = _recorder_cells(readings, channels)
+    header, line = [text_cell(F.lit(name)) for name in cells], list(cells.values())
     if "further" in readings.columns:
-        names = F.array_except("further_names", F.array(*tag_titles))
-        header.append(F.transform(names, text_cell))
-        line.append(F.transform(names, lambda name: text_cell(F.try_element_at("further", name))))
+        is_own = [F.array_contains("own_names", name) for name in cells]
+        names = F.array_except("own_names", F.array(*map(F.lit, cells), *tag_titles))
+        further = F.transform(names, lambda name: text_cell(F.try_element_at("further", name)))
+        header = [*map(F.when, is_own, header), F.transform(names, text_cell)]
+        line = [*map(F.when, is_own, line), further]
     return CsvExport(
         LABELLED_READINGS if is_labelled else READINGS_IN_RUNS,
         machines,
@@ -49,19 +56,22 @@ def recorder_export(readings: DataFrame, machines: DataFrame) -> CsvExport:
 
 def series_export(readings: DataFrame) -> CsvExport:
     """All readings, as a recorder would write them."""
-    header, line = _recorder_cells()
+    cells = _recorder_cells(readings, CHANNELS)
     return CsvExport(
         RECORDER_SERIES,
         readings.select("machine").distinct(),
         readings,
-        header=F.concat_ws(",", *header),
-        line=F.concat_ws(",", *line),
+        header=F.lit(",".join(cells)),
+        line=F.concat_ws(",", *cells.values()),
     )
 
 
-def _recorder_cells() -> tuple[list[Column], list[Column]]:
-    header = [F.lit(name) for name in (RECORDER_TIME_HEADER, *CHANNELS, "message")]
-    return header, [*map(plain_cell, ("ts", *CHANNELS)), text_cell("message")]
+def _recorder_cells(readings: DataFrame, channels: Sequence[str]) -> dict[str, Column]:
+    """The text of each cell under its title. Only free text can need quotes."""
+    types, cells = dict(readings.dtypes), {RECORDER_TIME_HEADER: plain_cell("ts")}
+    for name in (*channels, "message"):
+        cells[name] = text_cell(name) if types[name] == "string" else plain_cell(name)
+    return cells
 
 
 def logger_export(wide: DataFrame, machines: DataFrame) -> CsvExport:
@@ -79,7 +89,7 @@ def read_logger_export(
     spark: SparkSession, root: str, machine: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The exported wide logger table and each machine's ``sensors``, read from the CSV files."""
-    lines = of_machine(read_export_lines(spark, root, LOGGER_IN_RUNS), machine)
+    lines = read_export_lines(spark, root, LOGGER_IN_RUNS, machine)
     is_header = F.col("line").startswith(_LOGGER_TIME_HEADER)
     cells = F.split("line", ",")
     after_time = F.slice(cells, 2, F.size(cells))

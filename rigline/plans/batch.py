@@ -16,14 +16,22 @@ from rigline.operators.keyed import attach
 from rigline.operators.rows import union_by_name
 from rigline.plans.intake import delivered_files
 from rigline.sources import scans
-from rigline.sources.catalog import Deliveries, folder_problems, has_role
+from rigline.sources.catalog import folder_problems, has_role
 from rigline.sources.exports import write_exports
-from rigline.sources.quarantine import unreadable, write_quarantine
-from rigline.sources.scratch import output_folder, stage
+from rigline.sources.quarantine import rejected, unreadable, write_quarantine
+from rigline.sources.scratch import output_folder, stage, stage_outcome
 from rigline.sources.tables import Fleet, require_rows
 
 NEEDED_ROLES = ("recorder", "protocol", "logger", "lab")
 
+# What each problem with a folder or file means for its machine. The first that applies counts.
+_STATUS_OF_PROBLEM = {
+    "unreadable": "unreadable_input",
+    "missing": "missing_input",
+    "empty": "missing_input",
+    "doubled": "ambiguous_input",
+}
+
 # Delivered lines have no ids; where the rules ask for the lower id, this order decides.
 _LINE_ORDER = ("src_file", "src_row")
 
@@ -36,45 +44,56 @@ def machine_batch(
     output_root: str | None = None,
     machine: str | None = None,
     kind: str | None = None,
+    channels: str | None = None,
+    recorder_time_format: str | None = None,
+    logger_time_format: str | None = None,
 ) -> DataFrame:
     """Read each machine's CSV folders, write its three outputs, and report on every machine.
 
-    A machine with a missing, empty or doubled folder gets a status and an entry in
-    ``quarantine/machine_folders`` instead of new outputs, and never stops another. Unreadable
-    cells and unused logger lines go to ``quarantine/machine_batch``.
+    A machine with a missing, empty or doubled folder, or with a file that cannot be opened, gets a
+    status and an entry in ``quarantine/machine_folders`` instead of new outputs, and never stops
+    another. Such files, unreadable cells and unused logger lines go to ``quarantine/machine_batch``.
 
     The files come from the folders below ``input_root``, or else from the inbox table. A ``kind``
     holds for all chosen machines in place of the table ``machines``; with both, no table is read.
+
+    The recorder outputs have the columns of the machine's own files. Those in the schema
+    ``channels``, by default the five usual ones, are read as values, and the others pass through as
+    text. The time formats are Spark datetime patterns, such as ``yyyy-MM-dd HH:mm``.
     """
     source = delivered_files(spark, data_dir, input_root, machine)
     root = output_folder(spark, output_root)
-    catalog = stage(source.folders().where(F.col("machine").isNotNull()))
-    require_rows(catalog, machine)
-    if kind is None:
-        machines = Fleet(spark, data_dir, machine).machines()
-    else:
-        machines = catalog.select("machine", F.lit(kind).alias("kind")).distinct()
-
-    problems = folder_problems(catalog, NEEDED_ROLES)
-    statuses = stage(_statuses(catalog, problems, machines))
-    ready = statuses.where(F.col("status") == "ok").select("machine", "kind")
-    inputs = _read_inputs(source, attach(catalog, ready, ["machine"], "left_semi"))
-
-    layouts = attach(ready, inputs.further_names, ["machine"], "left")
-    labelled = stage(_labelled(inputs, machines))
-    sensors = attach(ready, loggers.machine_sensors(inputs.logger), ["machine"], "left")
-    series = loggers.series_in_runs(inputs.logger, inputs.protocol)
-    wide = stage(loggers.wide_series(series, sensors))
-
-    exports = [
-        recorder_export(labelled.drop("dryness"), layouts),
-        logger_export(wide, sensors),
-        recorder_export(labelled, layouts),
-    ]
-    write_exports(root, exports, ["ts", *_LINE_ORDER])
-    write_quarantine(problems, root, "machine_folders", machine)
-    write_quarantine(inputs.quarantine_entries(), root, "machine_batch", machine)
-    return _report(statuses, labelled, wide, sensors)
+    formats = scans.RigFormats.of(channels, recorder_time_format, logger_time_format)
+
+    def run() -> DataFrame:
+        described = ("file_id", "machine", "folder", "src_file", "role", "used", "failure")
+        catalog = stage(source.folders().where(F.col("machine").isNotNull()).select(*described))
+        require_rows(catalog, machine)
+        if kind is None:
+            machines = Fleet(spark, data_dir, machine).machines()
+        else:
+            machines = catalog.select("machine", F.lit(kind).alias("kind")).distinct()
+
+        series = catalog.where(has_role("recorder", "protocol", "logger"))
+        wanted = union_by_name([series, scans.current_lab_files(catalog)])
+        contents = stage(source.try_contents(wanted), split_by="role")
+        # A machine's own folder is listed as its folder ".".
+        needed = catalog.where(F.col("role").isin(*NEEDED_ROLES) | (F.col("folder") == "."))
+        failures = union_by_name([needed, contents]).where(F.col("failure").isNotNull())
+
+        lost = failures.select("machine", "role", F.lit("unreadable").alias("problem")).distinct()
+        problems = stage(folder_problems(catalog, NEEDED_ROLES).union(lost))
+        statuses = stage(_statuses(catalog, problems, machines))
+        ready = statuses.where(F.col("status") == "ok").select("machine", "kind")
+        inputs = _parse(contents, ready, formats)
+        totals = _export(inputs, ready, formats, root)
+
+        unopened = rejected(failures.withColumn("src_row", F.lit(None)), F.col("failure"))
+        write_quarantine(problems, root, "machine_folders", machine)
+        write_quarantine(inputs.set_aside().union(unopened), root, "machine_batch", machine)
+        return attach(statuses.select("machine", "status"), totals, ["machine"], "left")
+
+    return stage_outcome(spark, run)
 
 
 @dataclass(frozen=True)
@@ -82,54 +101,58 @@ class _Inputs:
     """The parsed files of the machines that are ready."""
 
     recorder: DataFrame
-    further_names: DataFrame
+    recorder_names: DataFrame
     protocol: DataFrame
     logger: DataFrame
     lab_sheet: DataFrame
 
-    def quarantine_entries(self) -> DataFrame:
+    def set_aside(self) -> DataFrame:
         tables = (self.recorder, self.protocol, self.logger, self.lab_sheet)
         return union_by_name([*map(unreadable, tables), loggers.unused_lines(self.logger)])
 
 
-def _read_inputs(source: Deliveries, catalog: DataFrame) -> _Inputs:
-    line_id = F.struct(*_LINE_ORDER)
-    recorder, protocol, logger = (
-        source.contents(catalog.where(has_role(role)))
-        for role in ("recorder", "protocol", "logger")
-    )
-    lab_sheet = source.contents(scans.current_lab_files(catalog))
-    return _Inputs(
-        recorder=stage(scans.read_recorder(recorder)),
-        further_names=stage(scans.further_channel_names(recorder)),
-        protocol=stage(scans.read_protocol(protocol).withColumn("run_id", line_id)),
-        logger=stage(loggers.with_sensor(scans.read_logger(logger).withColumn("line_id", line_id))),
-        lab_sheet=stage(scans.read_lab_sheet(lab_sheet).withColumn("weighing_id", line_id)),
-    )
-
-
 def _statuses(catalog: DataFrame, problems: DataFrame, machines: DataFrame) -> DataFrame:
-    lacks_files = F.bool_or(F.col("problem") != "doubled")
-    status = F.when(lacks_files, "missing_input").when(~lacks_files, "ambiguous_input")
+    verdicts = [
+        F.when(F.bool_or(F.col("problem") == problem), status)
+        for problem, status in _STATUS_OF_PROBLEM.items()
+    ]
     statuses = (
         union_by_name([catalog.select("machine"), problems])
         .groupBy("machine")
-        .agg(status.otherwise("ok").alias("status"))
+        .agg(F.coalesce(*verdicts, F.lit("ok")).alias("status"))
     )
     return attach(statuses, machines.select("machine", "kind"), ["machine"], "left")
 
 
-def _labelled(inputs: _Inputs, machines: DataFrame) -> DataFrame:
-    runs = runs_with_settings(inputs.protocol, machines)
-    labelled_runs = with_labels(runs, label_table(inputs.lab_sheet, machines))
-    readings = in_runs(inputs.recorder.drop(UNREADABLE), labelled_runs)
-    return attach(readings, inputs.further_names, ["machine"], "left")
+def _parse(contents: DataFrame, ready: DataFrame, formats: scans.RigFormats) -> _Inputs:
+    usable = attach(contents, ready, ["machine"], "left_semi")
+    recorder, protocol, logger, lab = (usable.where(F.col("role") == role) for role in NEEDED_ROLES)
+    line_id = F.struct(*_LINE_ORDER)
+    logger_lines = scans.read_logger(logger, formats).withColumn("line_id", line_id)
+    return _Inputs(
+        recorder=stage(scans.read_recorder(recorder, formats)),
+        recorder_names=stage(scans.recorder_names(recorder)),
+        protocol=stage(scans.read_protocol(protocol).withColumn("run_id", line_id)),
+        logger=stage(loggers.with_sensor(stage(logger_lines))),
+        lab_sheet=stage(scans.read_lab_sheet(lab).withColumn("weighing_id", line_id)),
+    )
+
 
+def _export(inputs: _Inputs, ready: DataFrame, formats: scans.RigFormats, root: str) -> DataFrame:
+    """Write the three outputs, and return each machine's figures from the very rows written."""
+    runs = with_labels(runs_with_settings(inputs.protocol, ready), label_table(inputs.lab_sheet, ready))
+    readings = in_runs(inputs.recorder.drop(UNREADABLE), runs)
+    labelled = stage(attach(readings, inputs.recorder_names, ["machine"], "left"))
+    layouts = attach(ready, inputs.recorder_names, ["machine"], "left")
+    sensors = stage(attach(ready, loggers.machine_sensors(inputs.logger), ["machine"], "left"))
+    wide = stage(loggers.wide_series(loggers.series_in_runs(inputs.logger, inputs.protocol), sensors))
+    exports = [
+        recorder_export(labelled.drop("dryness"), layouts, list(formats.channels)),
+        logger_export(wide, sensors),
+        recorder_export(labelled, layouts, list(formats.channels)),
+    ]
+    write_exports(root, exports, ["ts", *_LINE_ORDER])
 
-def _report(
-    statuses: DataFrame, labelled: DataFrame, wide: DataFrame, sensors: DataFrame
-) -> DataFrame:
-    """The figures of the very tables that were exported."""
     facts = [
         labelled.select("machine", F.lit(1).alias("reading"), "dryness"),
         wide.select("machine", F.lit(1).alias("instant")),
@@ -142,5 +165,4 @@ def _report(
         "labelled_rows": F.count("dryness"),
         "mean_dryness": F.avg("dryness"),
     }
-    totals = union_by_name(facts).groupBy("machine").agg(*named(figures))
-    return attach(statuses.select("machine", "status"), totals, ["machine"], "left")
+    return union_by_name(facts).groupBy("machine").agg(*named(figures))

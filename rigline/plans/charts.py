@@ -1,6 +1,7 @@
 """The tables behind the logger chart, on an axis that leaves out the pauses between runs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count, product
 from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,8 @@ def chart_series(
     """Read the exported logger table and put chosen sensors on a gap-free axis with tick labels.
 
     ``export_root`` is the output root of an earlier export; without it the export is made first.
-    The ``sensors`` become ``sensor_a``, ``sensor_b`` and so on, by default each machine's first
-    two. Asking for one that an export lacks is an error.
+    The ``sensors`` become ``sensor_a`` to ``sensor_z``, ``sensor_aa`` and so on, by default each
+    machine's first two. Asking for one that an export lacks is an error.
     """
     wide, layouts = exported_logger_table(spark, data_dir, export_root, machine)
     if sensors is None:
@@ -41,7 +42,7 @@ def chart_series(
         _require_sensors(layouts, sensors)
         chosen = [F.lit(sensor) for sensor in sensors]
     curves = {}
-    for letter, sensor in zip(ascii_lowercase[: len(chosen)], chosen, strict=True):
+    for letter, sensor in zip(_letters(), chosen):
         place = F.array_position("sensors", sensor).cast("int")
         curves[f"sensor_{letter}"] = sensor
         curves[f"temperature_{letter}"] = F.get("temperatures", place - 1)
@@ -102,6 +103,11 @@ def with_axis(instants: DataFrame) -> DataFrame:
     return attach(numbered, lengths, ["machine"])
 
 
+def _letters() -> Iterator[str]:
+    for length in count(1):
+        yield from map("".join, product(ascii_lowercase, repeat=length))
+
+
 def _require_sensors(layouts: DataFrame, sensors: Sequence[str]) -> None:
     lacking = F.explode(F.array_except(F.lit(list(sensors)), "sensors")).alias("sensor")
     first = layouts.select("machine", "sensors", lacking).orderBy("machine", "sensor").first()

@@ -61,9 +61,9 @@ def scan_recorder(
     all other columns by name. Unreadable cells are quarantined.
     """
     source = delivered_files(spark, data_dir, input_root, machine)
-    formats = scans.STANDARD_CHANNELS if channels is None else cells.formats_of(channels)
-    kept = [*_ORIGIN, "ts", *formats, "message", *(["further"] if keep_further else [])]
-    parsed = scans.read_recorder(_contents(source, "recorder"), formats, time_format)
+    formats = scans.RigFormats.of(channels, recorder_time=time_format)
+    kept = [*_ORIGIN, "ts", *formats.channels, "message", *(["further"] if keep_further else [])]
+    parsed = scans.read_recorder(_contents(source, "recorder"), formats)
     lines = stage(parsed.select(*map(column, kept), cells.UNREADABLE))
     write_quarantine(unreadable(lines), output_folder(spark, output_root), "scan_recorder", machine)
     return lines.drop(cells.UNREADABLE)
@@ -109,10 +109,15 @@ def scan_logger(
     input_root: str | None = None,
     output_root: str | None = None,
     machine: str | None = None,
+    time_format: str | None = None,
 ) -> DataFrame:
-    """Read all logger downloads, give each line its sensor, and quarantine unreadable cells."""
+    """Read all logger downloads, give each line its sensor, and quarantine unreadable cells.
+
+    ``time_format`` is a Spark datetime pattern for loggers that do not write the day first.
+    """
     source = delivered_files(spark, data_dir, input_root, machine)
-    lines = stage(scans.read_logger(_contents(source, "logger")))
+    formats = scans.RigFormats.of(logger_time=time_format)
+    lines = stage(scans.read_logger(_contents(source, "logger"), formats))
     write_quarantine(unreadable(lines), output_folder(spark, output_root), "scan_logger", machine)
     return with_sensor(lines, by_line(["file_id"])).select(
         *_ORIGIN, "ts", "temperature_c", "serial_number", "sensor"

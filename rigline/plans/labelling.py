@@ -15,7 +15,7 @@ from rigline.functions.settings import SETTING
 from rigline.operators.keyed import attach
 from rigline.operators.rows import union_by_name
 from rigline.sources.exports import write_exports
-from rigline.sources.quarantine import fail_on_any, unreadable, write_quarantine
+from rigline.sources.quarantine import unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage
 from rigline.sources.tables import CHANNELS, Fleet, require_rows
 
@@ -82,9 +82,9 @@ def logger_in_runs(
     fleet, root = Fleet(spark, data_dir, machine), output_folder(spark, output_root)
     lines = stage(loggers.with_sensor(fleet.logger_lines()).drop("serial_number"))
     require_rows(lines, machine)
-    unused = loggers.unused_lines(lines)
     if strict:
-        fail_on_any(unused.where(F.col("reason") != loggers.NO_TIME))
+        loggers.require_unambiguous(lines)
+    unused = loggers.unused_lines(lines)
     sensors = loggers.machine_sensors(lines)
     wide = stage(loggers.wide_series(loggers.series_in_runs(lines, fleet.protocol()), sensors))
     write_exports(root, [logger_export(wide, sensors)], ["ts"])

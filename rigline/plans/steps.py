@@ -21,7 +21,7 @@ from rigline.sources import scans
 from rigline.sources.catalog import has_role
 from rigline.sources.exports import read_export, write_exports
 from rigline.sources.scratch import output_folder, stage
-from rigline.sources.tables import CHANNELS, MASSES, Fleet
+from rigline.sources.tables import CHANNELS, MASSES, Fleet, typed_logger_lines
 
 _READING = ("reading_id", "machine", "ts")
 
@@ -39,7 +39,7 @@ def sink_csv(
     export = series_export(readings)
     write_exports(root, [export], [*rows.nulls_last("ts"), "reading_id"])
     written = readings.select("machine", "ts", *CHANNELS, "message").schema
-    return read_export(spark, root, export.dataset, written)
+    return read_export(spark, root, export.dataset, written, machine)
 
 
 def scan_exported(
@@ -139,22 +139,23 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", "machine", "src_file", "src_row", "serial_number")
 
 
-def pivot_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide logger table of all machines at all logged times, inside and outside runs."""
-    lines = loggers.staged_lines(Fleet(spark, data_dir))
+def pivot_sensors(
+    spark: SparkSession, data_dir: str, *, machine: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The wide logger table of one machine or all at all logged times, inside and outside runs.
+
+    With ``strict``, a repeated time or a line without a sensor is an error and is not skipped.
+    """
+    lines = _lines_to_pivot(Fleet(spark, data_dir, machine), strict)
     return loggers.wide_series(loggers.long_series(lines), loggers.machine_sensors(lines))
 
 
 def pivot_one_machine(
     spark: SparkSession, data_dir: str, *, machine: str, strict: bool = False
 ) -> DataFrame:
-    """One machine's logger table with a real column per sensor.
-
-    With ``strict``, a repeated time or a line without a sensor is an error and is not skipped.
-    """
-    lines = loggers.staged_lines(Fleet(spark, data_dir, machine))
-    series = lines.where(F.col("ts").isNotNull()) if strict else loggers.long_series(lines)
-    return pivot_strict(series, ["ts"], "sensor", "temperature_c")
+    """One machine's logger table with a real column per sensor, as strict as ``pivot_sensors``."""
+    lines = _lines_to_pivot(Fleet(spark, data_dir, machine), strict)
+    return pivot_strict(loggers.long_series(lines), ["ts"], "sensor", "temperature_c")
 
 
 def gapless_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,9 +198,13 @@ def parse_ts_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fleet(spark, data_dir).protocol().select(*RUN_BOUNDS)
 
 
-def parse_ts_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day-first time of every logger line, with or without seconds."""
-    return Fleet(spark, data_dir).logger_lines().select("line_id", "machine", "ts")
+def parse_ts_dayfirst(
+    spark: SparkSession, data_dir: str, *, time_format: str | None = None
+) -> DataFrame:
+    """The time of every logger line: day first, with or without seconds, or in ``time_format``."""
+    time = scans.RigFormats.of(logger_time=time_format).logger_time
+    lines = typed_logger_lines(Fleet(spark, data_dir).raw("logger_lines"), time)
+    return lines.select("line_id", "machine", "ts")
 
 
 def parse_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +229,12 @@ def format_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fleet(spark, data_dir).readings().select(*_READING, minute_label("ts").alias("label"))
 
 
+def _lines_to_pivot(fleet: Fleet, strict: bool) -> DataFrame:
+    if strict:
+        loggers.require_unambiguous(loggers.with_sensor(fleet.logger_lines()))
+    return loggers.staged_lines(fleet)
+
+
 def _tagged(fleet: Fleet) -> DataFrame:
     return in_runs(fleet.readings(), runs_with_settings(fleet.protocol(), fleet.machines()))
 

@@ -1,7 +1,8 @@
-"""Per-machine CSV outputs: ``<root>/exports/machine=<machine>/dataset=<name>/part-*.csv``.
+"""Per-machine CSV outputs: ``<root>/exports/machine=<machine>/dataset=<name>/part-*``.
 
-Columns differ from machine to machine, yet the whole fleet is written by one job. A large machine
-gets several parts. Each part has the header, and the parts' names sort in the order of the rows.
+Columns differ from machine to machine, and Spark's CSV writer gives all files one header. So the
+lines are finished first, and its text writer stores them for the whole fleet in one job. A large
+machine gets several parts. Each has the header, and their names sort in the order of the rows.
 """
 
 from collections.abc import Sequence
@@ -12,26 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rigline.operators.rows import sort_rows, union_by_name
-from rigline.sources.storage import Location
+from rigline.sources.storage import Location, partition_folder
 from rigline.sources.stored import replacing_partitions
 
 _FOLDERS = ("machine", "dataset")
 
-# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
+# As its documentation says, monotonically_increasing_id counts a partition's rows in 33 bits.
 _IDS_PER_PARTITION = 2**33
 
-# With these options the CSV writer passes finished lines through: its special characters are ones
-# that Unicode excludes from text. It would skip a blank line inside a message, so that gets a CR.
-_VERBATIM = {
-    "sep": "\uffff\ufffe",
-    "comment": "\uffff",
-    "quote": "",
-    "emptyValue": "\r",
-    "escapeQuotes": False,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 @dataclass(frozen=True)
 class CsvExport:
@@ -57,44 +46,49 @@ def write_exports(root: str, exports: Sequence[CsvExport], order: Sequence[Colum
     is_own = [F.col("dataset") == export.dataset for export in exports]
     header = F.coalesce(*map(F.when, is_own, (export.header for export in exports)))
     line = F.coalesce(*map(F.when, is_own, (export.line for export in exports)))
-    opens_task = F.col("_number") % _IDS_PER_PARTITION == 0
-    text = (
-        F.when(~F.col("_is_row"), header)
-        .when(opens_task, F.concat_ws("\n", header, line))
-        .otherwise(line)
-    )
-    # Unless it sees a sort last, the writer sorts by folder alone and mixes lines when it spills.
+    opens_part = ~F.col("_is_row") | (F.col("_number") % _IDS_PER_PARTITION == 0)
+    text = F.concat_ws("\n", F.when(opens_part, header), F.when(F.col("_is_row"), line))
     lines = (
         sort_rows(entries, [*_FOLDERS, "_is_row", *order])
         .withColumn("_number", F.monotonically_increasing_id())
-        .select(*_FOLDERS, "_number", F.posexplode(F.split(text, "\n")).alias("_part", "line"))
-        .sortWithinPartitions(*_FOLDERS, "_number", "_part")
-        .select(*_FOLDERS, "line")
+        .select(*_FOLDERS, text.alias("line"))
     )
     folder = f"{root}/exports"
-    replacing_partitions(lines, folder, _FOLDERS).options(**_VERBATIM).csv(folder)
+    replacing_partitions(lines, folder, _FOLDERS).text(folder)
 
 
-def read_export(spark: SparkSession, root: str, dataset: str, schema: StructType) -> DataFrame:
+def read_export(
+    spark: SparkSession, root: str, dataset: str, schema: StructType, machine: str | None = None
+) -> DataFrame:
     """The rows of an output whose files all have the schema's columns other than ``machine``."""
     reader = spark.read.format("csv").options(header=True, escape='"', multiLine=True, lineSep="\n")
-    return _load(spark, reader, root, dataset, schema)
+    return _load(spark, reader, root, dataset, schema, machine)
 
 
-def read_export_lines(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+def read_export_lines(
+    spark: SparkSession, root: str, dataset: str, machine: str | None = None
+) -> DataFrame:
     """The ``machine`` and text ``line`` of every line of an output, headers included."""
     schema = StructType().add("machine", "string").add("line", "string")
-    return _load(spark, spark.read.format("text"), root, dataset, schema)
+    return _load(spark, spark.read.format("text"), root, dataset, schema, machine)
 
 
 def _load(
-    spark: SparkSession, reader: DataFrameReader, root: str, dataset: str, schema: StructType
+    spark: SparkSession,
+    reader: DataFrameReader,
+    root: str,
+    dataset: str,
+    schema: StructType,
+    machine: str | None,
 ) -> DataFrame:
-    folder = f"{root}/exports"
-    if not Location(spark, folder).exists():
+    """Read one output of one machine or all. No other folder's files are listed."""
+    base = f"{root}/exports"
+    if not Location(spark, base).exists():
         raise ValueError(f"There are no exports below {root}.")
-    if not any(name.startswith("machine=") for name in Location(spark, folder).children()):
+    owner = "machine=*" if machine is None else partition_folder(spark, "machine", machine)
+    folders = f"{base}/{owner}/dataset={dataset}"
+    if not Location(spark, folders).matches_any():
         return spark.createDataFrame([], schema)
-    rows = reader.schema(StructType(list(schema)).add("dataset", "string")).load(folder)
+    reader = reader.schema(StructType(list(schema)).add("dataset", "string"))
     # A folder name cannot tell the empty machine name from null, and no machine is null.
-    return rows.where(F.col("dataset") == dataset).select(*schema.names).fillna("", "machine")
+    return reader.load(folders, basePath=base).select(*schema.names).fillna("", "machine")

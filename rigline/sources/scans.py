@@ -4,7 +4,8 @@ Every reader keeps every data line, with the file's ``file_id``, ``machine``, ``
 ``src_file`` and the line's number ``src_row``. Blank, absent and unreadable cells are null.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ PROTOCOL_DIALECT = Dialect(";")
 SPREADSHEET_DIALECT = Dialect(";", windows_encoding=True)
 
 RECORDER_TIME_HEADER = "Timestamp"
-STANDARD_CHANNELS = dict.fromkeys(CHANNELS, cells.POINT_NUMBER)
 
 # Where each column is in its file: under a header name, or at a place counted from 1.
 _PROTOCOL_PLACES = {"start_time": "start_time", "end_time": "end_time", **SETTING_HEADERS}
@@ -40,6 +40,33 @@ _INFRARED_PLACES = {
 }
 
 
+@dataclass(frozen=True)
+class RigFormats:
+    """The recorder columns that are read as values, and how recorder and loggers write times."""
+
+    channels: Mapping[str, CellFormat]
+    recorder_time: CellFormat
+    logger_time: CellFormat
+
+    @classmethod
+    def of(
+        cls,
+        channels: str | None = None,
+        recorder_time: str | None = None,
+        logger_time: str | None = None,
+    ) -> "RigFormats":
+        """The formats for a schema and two datetime patterns; the usual one for each not given."""
+        usual_channels = dict.fromkeys(CHANNELS, cells.POINT_NUMBER)
+        return cls(
+            usual_channels if channels is None else cells.formats_of(channels),
+            cells.ISO_TIME if recorder_time is None else cells.custom_time(recorder_time),
+            cells.LOGGER_TIME if logger_time is None else cells.custom_time(logger_time),
+        )
+
+
+USUAL_FORMATS = RigFormats.of()
+
+
 def current_lab_files(catalog: DataFrame) -> DataFrame:
     """Each machine's lab file with the greatest name, which replaces the earlier ones."""
     return last_per_key(catalog.where(has_role("lab")), ["machine", "role"], ["src_file"])
@@ -101,29 +128,21 @@ def text_columns(
     return data_lines(files, dialect).select(*FILE_COLUMNS, "src_row", *named(texts))
 
 
-def read_recorder(
-    contents: DataFrame,
-    channels: Mapping[str, CellFormat] = STANDARD_CHANNELS,
-    time_format: str | None = None,
-) -> DataFrame:
+def read_recorder(contents: DataFrame, formats: RigFormats = USUAL_FORMATS) -> DataFrame:
     """Recorder lines: ``ts``, the channels, ``message``, and any ``further`` channels as a map."""
-    time = cells.ISO_TIME if time_format is None else cells.custom_time(time_format)
-    texts = text_columns(contents, RECORDER_DIALECT, _recorder_places(channels), others="further")
-    typed = read_cells(texts, {"ts": time, **channels})
+    own = {name: name for name in (*formats.channels, "message")}
+    texts = text_columns(contents, RECORDER_DIALECT, {"ts": RECORDER_TIME_HEADER, **own}, "further")
+    typed = read_cells(texts, {"ts": formats.recorder_time, **formats.channels})
     return typed.withColumn("message", F.nullif("message", F.lit("")))
 
 
-def further_channel_names(contents: DataFrame, channels: Iterable[str] = CHANNELS) -> DataFrame:
-    """Each machine's ``further_names``: the sorted recorder headers beyond the known ones."""
-    known = F.lit(list(_recorder_places(channels).values()))
-    names = with_header(contents, RECORDER_DIALECT).select(
-        "machine", F.explode(F.array_except("header", known)).alias("name")
-    )
-    return names.groupBy("machine").agg(F.sort_array(F.collect_set("name")).alias("further_names"))
-
-
-def _recorder_places(channels: Iterable[str]) -> dict[str, str]:
-    return {"ts": RECORDER_TIME_HEADER, **{name: name for name in channels}, "message": "message"}
+def recorder_names(contents: DataFrame) -> DataFrame:
+    """Each machine's ``own_names``: the sorted names in the headers of its recorder files."""
+    header = RECORDER_DIALECT.first_line(F.col("content")).alias("header")
+    cell = F.explode_outer(RECORDER_DIALECT.cells(F.col("header"))).alias("cell")
+    names = contents.select("machine", header).distinct().select("machine", cell)
+    own = F.sort_array(F.collect_set(unquote(F.col("cell"))))
+    return names.groupBy("machine").agg(own.alias("own_names"))
 
 
 def read_protocol(contents: DataFrame) -> DataFrame:
@@ -132,9 +151,10 @@ def read_protocol(contents: DataFrame) -> DataFrame:
     return read_cells(text_columns(contents, PROTOCOL_DIALECT, _PROTOCOL_PLACES), formats)
 
 
-def read_logger(contents: DataFrame) -> DataFrame:
+def read_logger(contents: DataFrame, formats: RigFormats = USUAL_FORMATS) -> DataFrame:
     """Logger lines: ``ts``, ``temperature_c``, and ``serial_number`` where it is written."""
-    return typed_logger_lines(text_columns(contents, SPREADSHEET_DIALECT, _LOGGER_PLACES))
+    texts = text_columns(contents, SPREADSHEET_DIALECT, _LOGGER_PLACES)
+    return typed_logger_lines(texts, formats.logger_time)
 
 
 def read_lab_sheet(contents: DataFrame) -> DataFrame:

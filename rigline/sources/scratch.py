@@ -40,21 +40,20 @@ def output_folder(spark: SparkSession, output_root: str | None) -> str:
     return folder.path
 
 
-def stage(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute rows once, as a Parquet table that outlives any executor, and cut their lineage.
 
     The table is removed at the end of the enclosing :func:`scratch_scope`, or else of the
-    application. It is read back in the rows' own session unless another is given.
+    application. A filter on the column ``split_by`` then reads only the files with that value.
     """
-    spark = read_in or rows.sparkSession
-    return _write_and_read(rows, _scratch_folder(spark, _scope.get()), spark)
+    return _write_and_read(rows, _scratch_folder(rows.sparkSession, _scope.get()), split_by)
 
 
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``build`` returns, and remove the tables that it staged on the way."""
     folder = _scratch_folder(spark, _scope.get())
     with scratch_scope():
-        return _write_and_read(build(), folder, spark)
+        return _write_and_read(build(), folder)
 
 
 class LoopState:
@@ -70,7 +69,7 @@ class LoopState:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Stage rows, which may be computed from the table before, and then remove that table."""
         superseded, self._folder = self._folder, _scratch_folder(rows.sparkSession, self._scope)
-        staged = _write_and_read(rows, self._folder, rows.sparkSession)
+        staged = _write_and_read(rows, self._folder)
         if superseded is not None:
             superseded.remove()
         return staged
@@ -92,6 +91,6 @@ def _scratch_folder(spark: SparkSession, scope: ExitStack | None) -> OwnFolder:
     return folder
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+def _write_and_read(rows: DataFrame, folder: OwnFolder, split_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=split_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")

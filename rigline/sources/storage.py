@@ -19,6 +19,10 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether this path, read as a pattern, fits any file or folder."""
+        return bool(self._files.globStatus(self._path))
+
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every executor."""
         return self._files.makeQualified(self._path).toString()
@@ -29,10 +33,6 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def size_bytes(self) -> int:
-        """The size of this file, or of everything below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def read_json(self) -> Any:
         """The document at this path; ``None`` if it is absent or a stop left it empty."""
         if not self.exists():
@@ -53,6 +53,12 @@ class Location:
             stream.close()
 
 
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name of the folder in which Spark writes the rows with this partition value."""
+    catalog = spark._jvm.org.apache.spark.sql.catalyst.catalog
+    return catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+
 class OwnFolder(Location):
     """A newly made folder with a random name: the only thing that this library ever removes."""
 

@@ -35,6 +35,10 @@ SCHEMAS = {
         sample_id BIGINT, {_SOURCE}, sample_number BIGINT, ir_temp STRING, ir_mean STRING,
         n_ul BIGINT, t_dryness BIGINT, t_duration_impulse BIGINT, num_testrun BIGINT""",
     "inbox_files": "file_id BIGINT, file_path STRING, delivered_at TIMESTAMP_NTZ, content BINARY",
+    "ir_frames": """
+        frame_id BIGINT, machine STRING, ts TIMESTAMP_NTZ, width BIGINT, pixels ARRAY<DOUBLE>""",
+    "dryness_targets": """
+        target_id BIGINT, machine STRING, valid_from TIMESTAMP_NTZ, target_dryness DOUBLE""",
 }
 
 _BOUNDS = {"start_time": cells.MINUTE_TIME, "end_time": cells.MINUTE_TIME}
@@ -56,14 +60,14 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: finite(name) for name in CHANNELS})
 
 
-def typed_logger_lines(raw: DataFrame) -> DataFrame:
+def typed_logger_lines(raw: DataFrame, time: cells.CellFormat = cells.LOGGER_TIME) -> DataFrame:
     """Logger rows with their time as ``ts`` and their temperature as a number.
 
     The serial stays text, because even an unreadable one marks the start of another download.
     """
     marked = raw.withColumn("serial_text", cells.filled_text("serial_number"))
     return (
-        cells.read_cells(marked, TEXT_CELLS["logger_lines"])
+        cells.read_cells(marked, {**TEXT_CELLS["logger_lines"], "log_time": time})
         .drop("log_index", "serial_number")
         .withColumnsRenamed({"log_time": "ts", "serial_text": "serial_number"})
     )
@@ -137,3 +141,12 @@ class Fleet:
         """Every infrared sample, with the setting names that the other tables use."""
         names = {"t_dryness": "t_drying", "t_duration_impulse": "t_duration"}
         return self.typed("ir_sheet").withColumnsRenamed(names)
+
+    def ir_frames(self) -> DataFrame:
+        """Every uploaded image of the infrared cameras that has pixels."""
+        return self.raw("ir_frames").where("width >= 1 AND array_size(pixels) > 0")
+
+    def dryness_targets(self) -> DataFrame:
+        """Every entry that says from when a machine's loads count as dry enough, and at what."""
+        targets = self.raw("dryness_targets")
+        return targets.withColumn("target_dryness", finite("target_dryness")).dropna()

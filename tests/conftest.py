@@ -49,6 +49,8 @@ def set_conf(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("needs the sample tables; set TEST_DATA_DIR")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

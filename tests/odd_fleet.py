@@ -14,6 +14,8 @@ from rigline.sources.tables import CHANNELS, SCHEMAS
 KINDS = {"odd rotary": "rotary", "odd=pulse%": "pulse", "007": "belt"}
 MACHINES = (*KINDS, "unlisted")
 
+MESSAGES = ['a, "b"', " # é\\ ", "two\nlines", "NA", "e\rf", "c\r\nd", "a\n\nb", '"\n', "end\r"]
+
 # Sessions that cross the epoch, a lost daylight-saving hour, a month's end and the held-out day.
 SESSIONS = (
     datetime(1969, 12, 31, 23, 45),
@@ -27,6 +29,7 @@ _ARROW_TYPES = {
     "DOUBLE": pa.float64(),
     "STRING": pa.string(),
     "BINARY": pa.binary(),
+    "ARRAY<DOUBLE>": pa.list_(pa.float64()),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
 _BLANKS = (None, "", " NA ", "nan")
@@ -153,7 +156,7 @@ def _readings(draw, time):
             **values,
             "part": int(number > 60 or draw.random() < 0.2),
             "ts": None if draw.random() < 0.04 else time,
-            "message": draw.choice([None] * 9 + ['a, "b"', " # é\\ ", "two\nlines", "NA"]),
+            "message": draw.choice([None] * 4 + MESSAGES),
             "received_at": time + timedelta(seconds=draw.choice([5] * 9 + [-60, 3600, 3601, 9e5])),
         }
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from datetime import datetime
 from pathlib import Path
 from statistics import fmean
@@ -10,22 +11,31 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from rigline.experiments.outputs import LABELLED_READINGS, LOGGER_IN_RUNS, READINGS_IN_RUNS
+from rigline.experiments.outputs import (
+    LABELLED_READINGS,
+    LOGGER_IN_RUNS,
+    READINGS_IN_RUNS,
+    RECORDER_SERIES,
+)
 from rigline.plans.batch import NEEDED_ROLES, machine_batch
 from rigline.plans.charts import chart_series
 from rigline.plans.labelling import labelled_readings, logger_in_runs, recorder_in_runs
-from rigline.sources.exports import CsvExport, write_exports
+from rigline.plans.steps import pivot_one_machine, pivot_sensors, sink_csv
+from rigline.sources.exports import CsvExport, read_export_lines, write_exports
+from rigline.sources.folders import FolderTree
 from rigline.sources.tables import CHANNELS
 from tests import files_by_hand as by_hand
 from tests import odd_fleet
 from tests.compare import assert_same_rows, grouped, plain
 from tests.conftest import SPILL_ROWS
+from tests.plans import plan, written_plans
+from tests.stops import stopped_before_note
 
 
 def exported(root, dataset):
     """Each machine's header and rows, read part by part as any CSV reader would."""
     outputs = {}
-    for part in sorted(Path(root).glob(f"exports/*/dataset={dataset}/*.csv")):
+    for part in sorted(Path(root).glob(f"exports/*/dataset={dataset}/part-*")):
         machine = unquote(part.parents[1].name.removeprefix("machine="))
         header, *rows = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
         assert outputs.setdefault(machine, (header, []))[0] == header
@@ -49,7 +59,8 @@ def assert_recorder_files_hold(outputs, expected):
         numeric = {*CHANNELS, "n_UL", "T_drying", "t_duration", "dryness"} & set(header)
         for row, reading in zip(rows, wanted, strict=True):
             assert datetime.fromisoformat(row["Timestamp"]) == reading["ts"]
-            assert row["message"] == (reading["message"] or "")
+            assert row.get("message", "") == (reading["message"] or "")
+            assert all(reading[name] is None for name in {*CHANNELS} - numeric)
             assert all(number(row[name]) == reading[name.lower()] for name in numeric)
 
 
@@ -75,7 +86,7 @@ def test_labelled_output_is_in_time_order_across_parts(spark, fleet_dir, tmp_pat
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     labelled_readings(spark, fleet_dir, output_root=str(tmp_path))
     outputs = exported(tmp_path, LABELLED_READINGS)
-    assert len(list(tmp_path.glob("exports/*/*/*.csv"))) > len(outputs)
+    assert len(list(tmp_path.glob("exports/*/*/part-*"))) > len(outputs)
     assert_recorder_files_hold(outputs, plain(fleet_dir, "labelled_readings").to_pylist())
     assert {machine: outputs[machine][0][7:] for machine in odd_fleet.MACHINES} == {
         "odd rotary": ["n_UL", "T_drying", "dryness"],
@@ -88,6 +99,13 @@ def test_labelled_output_is_in_time_order_across_parts(spark, fleet_dir, tmp_pat
     assert len(entries) == tables.count("run_protocol") + tables.count("lab_sheet")
 
 
+def test_line_breaks_and_quotes_in_messages_read_back_unchanged(spark, fleet_dir, tmp_path):
+    read_back = sink_csv(spark, fleet_dir, output_root=str(tmp_path), machine="odd=pulse%")
+    [(_, rows)] = exported(tmp_path, RECORDER_SERIES).values()
+    assert {row["message"] for row in rows} == {"", *odd_fleet.MESSAGES}
+    assert {row["message"] for row in read_back.collect()} == {None, *odd_fleet.MESSAGES}
+
+
 def test_order_survives_a_sort_that_spills(spark, tmp_path):
     rows = spark.range(4 * SPILL_ROWS).selectExpr("nullif('m', string(id)) AS machine", "id")
     export = CsvExport("ids", rows.limit(1), rows, F.lit("id"), F.col("id").cast("string"))
@@ -100,6 +118,8 @@ def test_rerun_replaces_one_machine_even_with_nothing(spark, fleet_dir, tmp_path
     recorder_in_runs(spark, fleet_dir, output_root=root)
     before = exported(root, READINGS_IN_RUNS)
     entries = quarantined(spark, root, "recorder_in_runs")
+    assert_recorder_files_hold(before, plain(fleet_dir, "recorder_in_runs").to_pylist())
+    assert {row["message"] for _, rows in before.values() for row in rows} > {*odd_fleet.MESSAGES}
     assert before["007"][1] and any(entry.machine == "007" for entry in entries)
 
     no_runs = odd_fleet.write_tables(tmp_path, {**odd_fleet.rows(), "run_protocol": []})
@@ -132,11 +152,35 @@ def test_strict_logger_export_fails_before_writing(spark, fleet_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("job", [pivot_sensors, pivot_one_machine])
+def test_strict_pivot_fails_on_a_repeat_and_on_a_missing_serial(spark, tmp_path, job):
+    serials = {"repeat": ["7", "007"], "nameless": [None, "7"], "sound": ["7", "8"]}
+    line = {"src_file": "a.csv", "log_time": "1.1.2025 8:00", "temperature_c": "1"}
+    lines = [
+        {**line, "line_id": hash((name, row)), "machine": name, "src_row": row, "serial_number": serial}
+        for name, own in serials.items()
+        for row, serial in enumerate(own, 1)
+    ]
+    data_dir = odd_fleet.write_tables(tmp_path, {"logger_lines": lines})
+    assert job(spark, data_dir, machine="sound", strict=True).count() == 1
+    for machine, complaint in [("repeat", "line 2: repeated time"), ("nameless", "line 1: missing")]:
+        with pytest.raises(ValueError, match=complaint):
+            job(spark, data_dir, machine=machine, strict=True)
+
+
+def test_one_machines_export_is_read_without_listing_another(spark, logger_root):
+    lines = read_export_lines(spark, logger_root, LOGGER_IN_RUNS, "odd=pulse%")
+    [listed] = re.findall(r"InMemoryFileIndex \[(.*)\]", plan(lines, "formatted"))
+    assert listed.endswith(f"/machine=odd%3Dpulse%25/dataset={LOGGER_IN_RUNS}")
+    assert {row["machine"] for row in lines.collect()} == {"odd=pulse%"}
+
+
 def test_chart_of_chosen_sensors(spark, fleet_dir, logger_root):
     header, rows = exported(logger_root, LOGGER_IN_RUNS)["007"]
     options = {"export_root": logger_root, "machine": "007"}
-    chart = chart_series(spark, fleet_dir, sensors=[header[-1]], **options).sort("x").collect()
-    assert [point.temperature_a for point in chart] == [number(row[header[-1]]) for row in rows]
+    chart = chart_series(spark, fleet_dir, sensors=[header[-1]] * 28, **options).sort("x").collect()
+    for name in ("temperature_a", "temperature_ab"):
+        assert [point[name] for point in chart] == [number(row[header[-1]]) for row in rows]
     with pytest.raises(ValueError, match="export of 007 has no Sensor_404"):
         chart_series(spark, fleet_dir, sensors=[header[1], "Sensor_404"], **options)
 
@@ -183,7 +227,9 @@ def loaded_dir(spark, fleet_dir, files, statuses, tmp_path_factory):
 def test_batch_follows_the_rules_of_the_table_jobs(
     spark, fleet_dir, input_root, loaded_dir, statuses, tmp_path
 ):
-    report = machine_batch(spark, fleet_dir, output_root=str(tmp_path))
+    with written_plans() as plans:
+        report = machine_batch(spark, fleet_dir, output_root=str(tmp_path))
+    assert len(re.findall(r"inbox_files.parquet\]\n(?:.+\n)*?ReadSchema.*content", "".join(plans))) == 1
     readings = plain(loaded_dir, "labelled_readings").to_pylist()
     instants = plain(loaded_dir, "logger_in_runs").to_pylist()
     datasets = (READINGS_IN_RUNS, LOGGER_IN_RUNS, LABELLED_READINGS)
@@ -222,3 +268,43 @@ def test_batch_follows_the_rules_of_the_table_jobs(
     assert machine_batch(spark, "no tables", kind="rotary", **options).count() == 1
     assert [exported(tmp_path, name) for name in datasets] == outputs
     assert set(quarantined(spark, tmp_path, "machine_batch")) == entries
+
+
+def rig_with_own_formats(machine):
+    """The made-up folders of a rig with none of the usual channels or time formats."""
+    files = {
+        "datarecorder/a.csv": b'vib.rms,Timestamp,door,note\n1e1,2025-01-31 08:00,"a,""b""",e\rf\n',
+        "protocoll_series/a.csv": b"start_time;end_time;t_duration\n31.1.2025 8:00;31.1.2025 9:00;90",
+        "lascar/a.csv": b"header\n1;01/31/2025 08:10 AM;21,5;7\n",
+        "protocoll_dryness/a.csv": b"t_duration;n_set;m_before;m_after;m_diff;m_diff_mean\n90s;1;1;2;1;1",
+    }
+    return {f"data/{machine}/{path}": content for path, content in files.items()}
+
+
+def test_batch_of_rigs_with_own_formats_survives_a_stop_and_a_vanished_file(
+    spark, tmp_path, monkeypatch
+):
+    root, out = tmp_path / "in", tmp_path / "out"
+    odd_fleet.write_tree(root, rig_with_own_formats("good") | rig_with_own_formats("bad"))
+    listed = FolderTree(spark, str(root))
+    listed.folders()
+    monkeypatch.setattr("rigline.plans.batch.delivered_files", lambda *arguments: listed)
+    (root / "data/bad/lascar/a.csv").unlink()
+    options = {
+        "output_root": str(out),
+        "kind": "pulse",
+        "channels": "`vib.rms` DOUBLE, door STRING",
+        "recorder_time_format": "yyyy-MM-dd HH:mm",
+        "logger_time_format": "MM/dd/yyyy hh:mm a",
+    }
+    with stopped_before_note("done.json"):
+        machine_batch(spark, "no tables", **options)
+    report = machine_batch(spark, "no tables", **options).collect()
+
+    assert sorted(report) == [("bad", "unreadable_input", *[None] * 5), ("good", "ok", 1, 1, 1, 1, 1)]
+    own = {"Timestamp": "2025-01-31 08:00:00", "vib.rms": "10.0", "door": 'a,"b"', "note": "e\rf"}
+    row = {**own, "t_duration": "90", "dryness": "1.0"}
+    assert exported(out, LABELLED_READINGS) == {"good": (list(row), [row])}
+    assert quarantined(spark, out, "machine_folders") == [("bad", "logger", "unreadable")]
+    [entry] = quarantined(spark, out, "machine_batch")
+    assert entry.reason.startswith("data/bad/lascar/a.csv")

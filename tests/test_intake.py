@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from rigline.plans import intake
 from rigline.sources import scans
@@ -113,6 +114,23 @@ def test_own_channels_time_format_and_quarantine(spark, fleet_dir, tmp_path):
     ]
 
 
+def test_logger_scan_takes_a_time_format_and_quarantines_what_does_not_fit(spark, tmp_path):
+    tree = {"data/m/lascar/a.csv": b"header\n1;2025-03-30 02:30;1,5;7\n2;30.3.2025 2:31;1.5\n"}
+    options = {"input_root": write_tree(tmp_path / "in", tree), "output_root": str(tmp_path / "out")}
+    lines = intake.scan_logger(spark, "no tables", time_format="yyyy-MM-dd HH:mm", **options)
+    assert [row.ts for row in lines.sort("src_row").collect()] == [datetime(2025, 3, 30, 2, 30), None]
+    entries = spark.read.parquet(str(tmp_path / "out/quarantine/scan_logger")).collect()
+    assert sorted((row.src_row, row.cell) for row in entries) == [(2, "1.5"), (2, "30.3.2025 2:31")]
+
+
+def test_a_scan_fails_on_a_file_that_has_vanished(spark, tmp_path):
+    source = FolderTree(spark, write_tree(tmp_path, {"data/m/lascar/a.csv": b"header\n"}))
+    listed = source.catalog()
+    (tmp_path / "data/m/lascar/a.csv").unlink()
+    with pytest.raises(PySparkException, match="data/m/lascar/a.csv"):
+        scans.read_logger(source.contents(listed)).collect()
+
+
 def test_strict_protocol_names_file_and_line(spark, fleet_dir):
     with pytest.raises(ValueError, match="file b.csv, data line 4: unreadable end_time 'late'"):
         intake.scan_protocol(spark, fleet_dir, machine="odd rotary", strict=True)

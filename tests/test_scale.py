@@ -1,8 +1,6 @@
 """Plans that hold at scale: what they read, and how they share a hot key among tasks."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,14 +8,17 @@ from pyspark.sql import functions as F
 from rigline.cli import jobs
 from rigline.operators.keyed import attach
 from rigline.sources.tables import Fleet
+from tests.plans import plan, written_plans
 
-LAZY_JOBS = [
+JOBS = [
+    "asof_interval_filter",
     "asof_join_backward",
     "channel_dryness_correlation",
     "drying_curves",
     "drying_rate",
     "fleet_rollup",
     "interval_tag_join",
+    "labelled_readings",
     "logger_clock_offset",
     "logger_resample_grid",
     "recorder_forward_fill",
@@ -30,17 +31,12 @@ LAZY_JOBS = [
 ]
 
 
-def plan(rows, mode="simple"):
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
-@pytest.mark.parametrize("name", LAZY_JOBS)
+@pytest.mark.parametrize("name", JOBS)
 def test_no_nested_loop_forced_broadcast_python_or_single_task(spark, fleet_dir, set_conf, name):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    text = plan(jobs()[name](spark, fleet_dir))
-    assert not re.findall("NestedLoop|Cartesian|Broadcast|Python|SinglePartition", text)
+    with written_plans() as plans:
+        plans.append(plan(jobs()[name](spark, fleet_dir)))
+    assert not re.findall("NestedLoop|Cartesian|Broadcast|Python|SinglePartition", "".join(plans))
 
 
 def test_scans_read_only_the_columns_in_use(spark, fleet_dir):
