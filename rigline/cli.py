@@ -11,6 +11,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -50,8 +51,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show the start of its result or save all of it."""
     options = vars(_parser().parse_args(arguments))
     job, data_dir, save_as = (options.pop(name) for name in ("job", "data_dir", "save_as"))
+    if "period" in options:
+        options["layout"] = Layout(options.pop("period"), options.pop("buckets"))
     if "options" in inspect.signature(job).parameters:
-        options["options"] = _stream_options(options)
+        own = {field.name: options.pop(field.name) for field in fields(StreamOptions)}
+        options["options"] = StreamOptions(**own)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rigline").setLevel(logging.INFO)
     result = job(start_session(session_builder(job.__name__)), data_dir, **options)
@@ -86,7 +90,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--output-root", help="use the same one again to resume")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--every-seconds", type=int, help="keep following the source")
-        command.add_argument("--period", choices=PERIODS, help="partition size of new tables")
+    if parameter.annotation in (StreamOptions, Layout):
+        about = "how finely new tables are partitioned"
+        command.add_argument("--period", choices=PERIODS, default=Layout.period, help=about)
+        command.add_argument("--buckets", type=int, default=Layout.buckets, help=about)
         return
     value_type = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
     is_required = parameter.default is parameter.empty
@@ -96,9 +103,3 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         default=None if is_required else parameter.default,
         **_OPTION_STYLES[value_type],
     )
-
-
-def _stream_options(options: dict) -> StreamOptions:
-    period = options.pop("period")
-    pace = {name: options.pop(name) for name in ("output_root", "files_per_batch", "every_seconds")}
-    return StreamOptions(**pace, layout=Layout(period) if period else None)

@@ -1,5 +1,7 @@
 """Aggregate expressions that stay well defined on constant and empty input."""
 
+from collections.abc import Iterable, Iterator, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,18 @@ def correlation(x: Column | str, y: Column | str) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """The sum, and 0 rather than null if there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def counted_means(sources: Mapping[str, str]) -> Iterator[Column]:
+    """Each ``name`` as the mean of its source column, with the ``name_count`` that it rests on."""
+    for name, source in sources.items():
+        yield F.avg(source).alias(name)
+        yield F.count(source).alias(f"{name}_count")
+
+
+def merged_means(names: Iterable[str]) -> Iterator[Column]:
+    """The :func:`counted_means` of several sets of rows as those of all these rows."""
+    for name in names:
+        count = F.col(f"{name}_count")
+        yield F.try_divide(F.sum(F.col(name) * count), F.sum(count)).alias(name)
+        yield F.sum(count).alias(f"{name}_count")

@@ -1,44 +1,74 @@
 """Episodes that open at one threshold and close at a lower one."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigline.functions.columns import is_true
 from rigline.operators.ordered import balanced, latest, running, total
 
 
-def threshold_episodes(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    *,
-    opens_at: float,
-    closes_below: float,
-) -> DataFrame:
-    """One row per episode: its ``opening`` and ``closing`` places, ``readings`` and ``peak``.
-
-    A place is a struct of the ``order`` columns. The closing row is not part of the episode, and
-    ``closing`` is null while it is open. No state machine is needed: an episode is open exactly if
-    the last value outside the two thresholds was a high one.
-    """
-    is_high, is_low = F.col(value) >= opens_at, F.col(value) < closes_below
-    before = {
-        "_was_open": latest(F.when(is_high | is_low, is_high)),
-        "_lows": total(is_low.cast("bigint")),
-    }
-    place = F.struct(*order)
-    return (
-        running(*balanced(rows, key, order), before, include_current=False)
-        .where(is_high | is_true(F.col("_was_open")))
-        .groupBy(*key, "_lows")
-        .agg(
-            F.min(place).alias("opening"),
-            F.max(F.when(is_low, place)).alias("closing"),
-            F.count_if(~is_low).alias("readings"),
-            F.max(value).alias("peak"),
+@dataclass(frozen=True)
+class Thresholds:
+    """The limits on ``value`` in the series that ``key`` and ``order`` define."""
+
+    key: Sequence[str]
+    order: Sequence[str]
+    value: str
+    opens_at: float
+    closes_below: float
+
+    def spells(self, rows: DataFrame, within: Column) -> DataFrame:
+        """Collapse neighbours that lie on the same side of both limits and agree in ``within``.
+
+        A spell has the place of its first row, its greatest value and its number of ``readings``.
+        """
+        chunked, series = balanced(rows, self.key, self.order)
+        level = self._is_high().cast("int") - self._is_low().cast("int")
+        section = [*self.key, series.chunk, "_within"]
+        in_order = Window.partitionBy(*section).orderBy(*self.order)
+        return (
+            chunked.withColumn("_within", within)
+            .withColumn("_changes", level != F.lag(level).over(in_order))
+            .withColumn("_spell", F.count_if("_changes").over(in_order))
+            .groupBy(*section, "_spell")
+            .agg(
+                F.min(F.struct(*self.order)).alias("_first"),
+                F.max(self.value).alias(self.value),
+                F.count("*").alias("readings"),
+            )
+            .select(*self.key, "_first.*", self.value, "readings")
+        )
+
+    def episodes(self, spells: DataFrame) -> DataFrame:
+        """One row per episode: its ``opening`` and ``closing`` places, ``readings`` and ``peak``.
+
+        A place is a struct of the ``order`` columns. The closing row is not part of the episode,
+        and ``closing`` is null while it is open. No state machine is needed: an episode is open
+        exactly if the last value outside the two thresholds was a high one.
+        """
+        is_high, is_low, place = self._is_high(), self._is_low(), F.struct(*self.order)
+        before = {
+            "_was_open": latest(F.when(is_high | is_low, is_high)),
+            "_lows": total(is_low.cast("bigint")),
+        }
+        return (
+            running(*balanced(spells, self.key, self.order), before, include_current=False)
+            .where(is_high | is_true(F.col("_was_open")))
+            .groupBy(*self.key, "_lows")
+            .agg(
+                F.min(place).alias("opening"),
+                F.max(F.when(is_low, place)).alias("closing"),
+                F.sum(F.when(~is_low, F.col("readings"))).alias("readings"),
+                F.max(self.value).alias("peak"),
+            )
+            .drop("_lows")
         )
-        .drop("_lows")
-    )
+
+    def _is_high(self) -> Column:
+        return F.col(self.value) >= self.opens_at
+
+    def _is_low(self) -> Column:
+        return F.col(self.value) < self.closes_below

@@ -17,7 +17,7 @@ from rigline.plans.labelling import LABELLED_COLUMNS
 from rigline.sources.catalog import has_role
 from rigline.sources.scans import read_recorder
 from rigline.sources.scratch import output_folder, stage
-from rigline.sources.stored import StoredTable, table_layout
+from rigline.sources.stored import Layout, StoredTable, table_layout
 from rigline.sources.tables import FILE, Fleet
 
 _FIRST_LOAD = 0
@@ -29,6 +29,7 @@ def recorder_delivery_merge(
     *,
     input_root: str | None = None,
     output_root: str | None = None,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Merge delivered recorder files into the stored readings and report on every file.
 
@@ -36,9 +37,9 @@ def recorder_delivery_merge(
     """
     fleet = Fleet(spark, data_dir)
     folder = f"{output_folder(spark, output_root)}/merged_readings"
-    layout = table_layout(spark, folder, fleet.path("recorder_readings"))
+    layout = table_layout(spark, folder, layout)
     loaded = fleet.readings().distinct()
-    table = StoredTable(spark, f"{folder}/readings", loaded.schema, layout.period_of("ts"))
+    table = StoredTable(spark, f"{folder}/readings", loaded.schema, layout.place_of("ts"))
     table.update(lambda stored: loaded, step=_FIRST_LOAD)
 
     source = delivered_files(spark, data_dir, input_root)
@@ -48,7 +49,7 @@ def recorder_delivery_merge(
     delivered = stage(parsed.select([name for name in loaded.columns if name in parsed.columns]))
     before = stage(
         table.read()
-        .groupBy(*FILE, table.partition.alias("period"))
+        .groupBy(*FILE, table.partition.alias("place"))
         .agg(F.count("*").alias("rows"), F.min("ts").alias("ts"))
     )
     table.update(
@@ -76,41 +77,37 @@ def _merge_report(before: DataFrame, files: DataFrame, stored: DataFrame) -> Dat
 
 
 def relabel_after_lab_update(
-    spark: SparkSession, data_dir: str, *, output_root: str | None = None
+    spark: SparkSession, data_dir: str, *, output_root: str | None = None, layout: Layout = Layout()
 ) -> DataFrame:
     """Apply each machine's latest lab sheet to the stored labelled readings; report what changed.
 
     The table is first loaded with the labels of the sheets before. A newer sheet replaces the
     older wholly, so a setting that it lacks loses its label. No reading is matched to a run again.
+    The report compares the two sheets, so it is the same however far an earlier attempt came.
     """
     fleet = Fleet(spark, data_dir)
     machines, sheet = fleet.machines(), fleet.lab_sheet()
     folder = f"{output_folder(spark, output_root)}/labelled_readings"
-    layout = table_layout(spark, folder, fleet.path("recorder_readings"))
+    bucket = table_layout(spark, folder, layout).bucket_of(*MACHINE_SETTING)
+    old_labels = stage(label_table(earlier_sheets(sheet), machines))
+    new_labels = stage(label_table(sheet, machines))
 
-    runs = runs_with_settings(fleet.protocol(), machines)
-    old_runs = with_labels(runs, label_table(earlier_sheets(sheet), machines))
+    old_runs = with_labels(runs_with_settings(fleet.protocol(), machines), old_labels)
     old_state = in_runs(fleet.readings(), old_runs).select(*LABELLED_COLUMNS)
-    bucket = layout.bucket_of(*MACHINE_SETTING)
     table = StoredTable(spark, f"{folder}/readings", old_state.schema, bucket)
     table.update(lambda stored: old_state, step=_FIRST_LOAD)
-    return apply_labels(table, stage(label_table(sheet, machines)))
 
-
-def apply_labels(table: StoredTable, labels: DataFrame) -> DataFrame:
-    """Make a stored table of labelled readings agree with ``labels``, and list the changes."""
-    in_use = (
+    settings = (
         table.read()
-        .groupBy(*MACHINE_SETTING, F.col("dryness").alias("old_dryness"))
+        .groupBy(*MACHINE_SETTING, F.col("dryness").alias("stored_dryness"))
         .agg(F.count("*").alias("readings"), F.count_distinct("run_id").alias("runs"))
     )
-    old, new = F.col("old_dryness"), F.col("dryness")
+    for name, labels in [("old_dryness", old_labels), ("new_dryness", new_labels)]:
+        settings = with_labels(settings, labels).withColumnRenamed("dryness", name)
+    settings, old, new = stage(settings), F.col("old_dryness"), F.col("new_dryness")
+    outdated = table.touched_by(settings.where(~new.eqNullSafe(F.col("stored_dryness"))))
+    table.update(lambda stored: with_labels(stored, new_labels), outdated)
+
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    changes = stage(
-        with_labels(in_use, labels)
-        .where(~old.eqNullSafe(new))
-        .withColumns({"change": change, "new_dryness": new})
-        .select(*MACHINE_SETTING, "change", "old_dryness", "new_dryness", "readings", "runs")
-    )
-    table.update(lambda stored: with_labels(stored, labels), table.touched_by(changes))
-    return changes
+    changes = settings.where(~old.eqNullSafe(new))
+    return changes.select(*MACHINE_SETTING, change.alias("change"), old, new, "readings", "runs")

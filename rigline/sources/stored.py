@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rigline.operators.keyed import attach, unbounded
+from rigline.sources.scratch import stage
 from rigline.sources.storage import Location, OwnFolder
 
 PARTITION = "part"
 
-_PARTITION_BYTES = 256 * 1024 * 1024
-_MAX_BUCKETS = 65_536
+# A partition by time and machine is numbered by its period, followed by four digits of bucket.
+MAX_BUCKETS = 10_000
+# A growing table merges the files of the partitions in use once in this many batches.
+COMPACT_EVERY = 32
 
 # The fields that follow the year in the number of each kind of period.
 _PERIOD_FIELDS = {"month": [F.month], "day": [F.month, F.day], "hour": [F.month, F.day, F.hour]}
@@ -26,17 +29,21 @@ PERIODS = tuple(_PERIOD_FIELDS)
 
 @dataclass(frozen=True)
 class Layout:
-    """How finely a job's tables are partitioned: by ``period`` of time, or into hash buckets."""
+    """How finely a job's tables are partitioned: by ``period`` of time, and into hash buckets.
 
-    period: str = "day"
-    buckets: int = 256
+    A change rewrites whole partitions, so choose both to keep one to a few hundred megabytes.
+    """
+
+    period: str = "month"
+    buckets: int = 8
 
-    @classmethod
-    def for_size(cls, size_bytes: int) -> "Layout":
-        """A layout that keeps partitions near a few hundred megabytes for a year of this size."""
-        wanted = size_bytes // _PARTITION_BYTES
-        period = "month" if wanted <= 12 else "day" if wanted <= 365 else "hour"
-        return cls(period, min(max(wanted, 8), _MAX_BUCKETS))
+    def __post_init__(self) -> None:
+        if self.period not in PERIODS or not 0 < self.buckets <= MAX_BUCKETS:
+            raise ValueError(f"A layout needs one of {PERIODS} and 1 to {MAX_BUCKETS} buckets.")
+
+    def place_of(self, time: Column | str) -> Column:
+        """The partition of a row by the period of a time and the bucket of its ``machine``."""
+        return self.period_of(time) * MAX_BUCKETS + self.bucket_of("machine")
 
     def period_of(self, time: Column | str) -> Column:
         """The time's period as a number such as 20250304, which rises with it; 0 for null."""
@@ -45,21 +52,24 @@ class Layout:
             period = period * 100 + field(time)
         return F.coalesce(period, F.lit(0))
 
-    def bucket_of(self, *columns: str) -> Column:
+    def bucket_of(self, *columns: Column | str) -> Column:
         """The hash bucket of a key."""
         return F.pmod(F.xxhash64(*columns), F.lit(self.buckets))
 
 
-def table_layout(
-    spark: SparkSession, folder: str, source_path: str, wanted: Layout | None = None
-) -> Layout:
-    """The layout of a job's folder, fixed on its first run: as wanted, or by its source's size."""
+def table_layout(spark: SparkSession, folder: str, wanted: Layout) -> Layout:
+    """The layout of a job's folder: the one that was wanted on its first run."""
     document = Location(spark, f"{folder}/layout.json")
     if (existing := document.read_json()) is not None:
         return Layout(**existing)
-    layout = wanted or Layout.for_size(Location(spark, source_path).size_bytes())
-    document.write_json(asdict(layout))
-    return layout
+    document.write_json(asdict(wanted))
+    return wanted
+
+
+def onward(starts: Collection[int], places: Collection[int]) -> set[int]:
+    """The :meth:`Layout.place_of` partitions that are not before every start in their own bucket."""
+    earliest = {start % MAX_BUCKETS: start for start in sorted(starts, reverse=True)}
+    return {place for place in places if place >= earliest.get(place % MAX_BUCKETS, place + 1)}
 
 
 def write_table(rows: DataFrame, root: str, name: str) -> DataFrame:
@@ -101,55 +111,21 @@ class _PartitionedFolder:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. No other partition is even listed."""
-        return self._scan(self.schema, self._existing(partitions))
+        reader = self.spark.read.schema(self.schema)
+        folders = [f"{self.path}/{PARTITION}={value}" for value in sorted(self._existing(partitions))]
+        if not folders:
+            return reader.parquet()
+        return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names)
 
     def _existing(self, partitions: Collection[int] | None) -> set[int]:
         return self.partitions() if partitions is None else self.partitions() & set(partitions)
 
-    def _scan(self, schema: StructType, partitions: set[int]) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if not partitions:
-            return reader.parquet()
-        folders = [f"{self.path}/{PARTITION}={value}" for value in sorted(partitions)]
-        return reader.option("basePath", self.path).parquet(*folders).select(*schema.names)
-
-    def _overwrite(self, rows: DataFrame, subpartitions: Sequence[str] = ()) -> None:
+    def _placed(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and shares a large one among tasks.
-        placed = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
-        replacing_partitions(placed, self.path, [PARTITION, *subpartitions]).parquet(self.path)
-
-
-class AppendOnceTable(_PartitionedFolder):
-    """A table that grows by micro-batches. Writing a batch again replaces what it wrote before."""
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch."""
-        batch = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-        self._overwrite(batch, ["batch"])
-
-    def append_unseen(self, rows: DataFrame, key: str, batch_id: int) -> set[int]:
-        """Store the rows whose key no earlier batch had, and return the partitions looked at.
-
-        Rows with one key must be copies. They share a partition, so only that one is searched.
-        """
-        partitions = self.touched_by(rows)
-        if partitions:
-            seen = self.read_before(batch_id, partitions).select(key)
-            distinct = rows.select(*self.schema.names).distinct()
-            self.append(attach(distinct, unbounded(seen), [key], "left_anti"), batch_id)
-        return partitions
-
-    def read_before(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
-        """What earlier batches stored in the partitions."""
-        return self._read_batches(F.col("batch") < batch_id, partitions)
-
-    def read_batch(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
-        """What this batch stored in the partitions."""
-        return self._read_batches(F.col("batch") == batch_id, partitions)
+        return rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
 
-    def _read_batches(self, wanted: Column, partitions: Collection[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch", "long")
-        return self._scan(schema, self._existing(partitions)).where(wanted).drop("batch")
+    def _overwrite(self, rows: DataFrame) -> None:
+        replacing_partitions(self._placed(rows), self.path, [PARTITION]).parquet(self.path)
 
 
 class StoredTable(_PartitionedFolder):
@@ -197,6 +173,26 @@ class StoredTable(_PartitionedFolder):
             self._overwrite(rows)
             self._note("done").write_json({"id": note["id"], "step": step})
 
+    def revise_onward(
+        self, change: Callable[[DataFrame], DataFrame], starts: Collection[int], step: int
+    ) -> None:
+        """Apply ``change`` to the rows :func:`onward` of ``starts``, and rewrite only what differs."""
+        if not starts or self.has_applied(step):
+            return
+        stored = self.read(onward(starts, self.partitions()))
+        revised = stage(change(stored).select(*self.schema.names))
+        differing = self.touched_by(revised.exceptAll(stored).union(stored.exceptAll(revised)))
+        self.update(lambda stored: revised.where(self.partition.isin(differing)), differing, step)
+
+    def append_missing(self, rows: DataFrame, key: str, partitions: Collection[int]) -> None:
+        """Add the rows whose key their partitions lack, which also completes a stopped attempt."""
+        self._recover()
+        missing = attach(rows, unbounded(self.read(partitions).select(key)), [key], "left_anti")
+        # Under a number of its own, a write cannot commit the files that a stopped one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
+        writer = self._placed(missing).write.options(**attempt)
+        writer.parquet(self.path, mode="append", partitionBy=PARTITION)
+
     def _recover(self) -> int | None:
         """Bring the table to the state that the latest note describes, and return its step."""
         begun, done = self._note("begun").read_json(), self._note("done").read_json()
@@ -220,3 +216,36 @@ class StoredTable(_PartitionedFolder):
 
     def _note(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}.updates/{name}.json")
+
+
+class AppendOnceTable(_PartitionedFolder):
+    """A table that grows by micro-batches, and notes with each row the ``batch`` that brought it."""
+
+    def append_unseen(self, rows: DataFrame, key: str, batch_id: int) -> set[int]:
+        """Store the rows whose key is new, and return the partitions looked at.
+
+        Rows with one key must be copies. They share a partition, so only that one is searched.
+        """
+        partitions = self.touched_by(rows)
+        if partitions:
+            batch = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch"))
+            self._with_batches().append_missing(batch.distinct(), key, partitions)
+            if (batch_id + 1) % COMPACT_EVERY == 0:
+                self.compact(partitions)
+        return partitions
+
+    def compact(self, partitions: Collection[int] | None = None) -> None:
+        """Merge the small files of the partitions, by default of all."""
+        self._with_batches().update(lambda stored: stored, partitions)
+
+    def read_before(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
+        """What earlier batches stored in the partitions."""
+        return self._with_batches().read(partitions).where(F.col("batch") < batch_id).drop("batch")
+
+    def read_batch(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
+        """What this batch stored in the partitions."""
+        return self._with_batches().read(partitions).where(F.col("batch") == batch_id).drop("batch")
+
+    def _with_batches(self) -> StoredTable:
+        schema = StructType(list(self.schema)).add("batch", "long")
+        return StoredTable(self.spark, self.path, schema, self.partition)

@@ -1,7 +1,7 @@
 """Streaming jobs. Each follows its tables' files and keeps a stored table up to date.
 
 Uploads arrive days late, twice and in any order, and none may be lost. A watermark would drop them,
-and a state store without one would grow forever. So the exact jobs keep their state in Parquet
-tables partitioned by time, and a micro-batch reads and writes only the periods that it touches.
-Running a job again with the same ``output_root`` resumes it.
+and a state store without one would grow forever. So the jobs keep their state in Parquet
+tables partitioned by period and machine bucket, and a micro-batch rewrites only the partitions that
+it changes. Running a job again with the same ``output_root`` resumes it.
 """

@@ -1,24 +1,26 @@
 """A live estimate of the load's dryness, and the signal that drying can stop."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from rigline.experiments.labels import labelled_runs
-from rigline.experiments.recorder import LATE_AFTER, is_working, one_per_instant
+from rigline.experiments.recorder import is_working
 from rigline.experiments.runs import in_runs, runs_with_settings
+from rigline.functions.aggregates import counted_means, merged_means
 from rigline.functions.columns import is_true, quotient
 from rigline.functions.settings import KINDS
-from rigline.functions.times import MINUTE, from_micros, micros, micros_between, shifted, time_bin
-from rigline.models.common import ModelStore, by_kind
+from rigline.functions.times import MINUTE, from_micros, micros_between, time_bin
+from rigline.models.common import ModelStore
 from rigline.models.linear import RidgeModel, fit_ridge, predict
-from rigline.operators.keyed import attach, last_per_key
+from rigline.operators.intervals import TimeMatch, asof_join_backward
+from rigline.operators.keyed import last_per_key
 from rigline.operators.neighbours import over_neighbours
 from rigline.operators.rows import union_by_name
 from rigline.plans.dryness import HELD_OUT_FROM, for_training, with_held_out
-from rigline.sources.scratch import stage
-from rigline.sources.stored import partition_values
+from rigline.sources.scratch import scratch_scope, stage
+from rigline.sources.storage import Location
 from rigline.sources.tables import Fleet
 from rigline.streaming.job import StreamJob, StreamOptions
 
@@ -26,17 +28,13 @@ from rigline.streaming.job import StreamJob, StreamOptions
 # that saw them would announce the final dryness in the first minute.
 STATE_CHANNELS = ("air_temp_c", "exhaust_temp_c", "humidity_pct")
 
-_ESTIMATES = """
-    run_id BIGINT, machine STRING, kind STRING, minute_start TIMESTAMP_NTZ, elapsed_minute BIGINT,
-    readings BIGINT, humidity_pct DOUBLE, estimated_dryness DOUBLE, target_dryness DOUBLE,
-    can_stop BOOLEAN"""
-
-
-@dataclass(frozen=True)
-class LiveModel(RidgeModel):
-    """A kind's model, and the median dryness of the runs that it learned from."""
-
-    usual_dryness: float
+_RUN = ("run_id", "machine", "kind", "start_time")
+_ESTIMATES = f"""
+    run_id BIGINT, machine STRING, kind STRING, start_time TIMESTAMP_NTZ,
+    minute_start TIMESTAMP_NTZ, elapsed_minute BIGINT, readings BIGINT,
+    {", ".join(f"{name} DOUBLE, {name}_count BIGINT" for name in STATE_CHANNELS)},
+    estimated_dryness DOUBLE, target_dryness DOUBLE, can_stop BOOLEAN"""
+_TARGET_MATCH = TimeMatch(by=["machine"], ties=["target_id"], time="minute_start", start="valid_from")
 
 
 def stream_live_dryness(
@@ -50,94 +48,84 @@ def stream_live_dryness(
 ) -> DataFrame:
     """Estimate, for every working minute of a run, the dryness of the load if it stopped then.
 
-    The model learns lab dryness from the last working minute of past runs. ``can_stop`` is true
-    when two minutes in a row are at or below the target, by default the kind's usual dryness.
+    Each reading counts once, for its own run and minute, however late it arrives. ``can_stop`` is
+    true when two minutes in a row are at or below the target. That is the machine's entry in
+    ``dryness_targets`` at the minute's start, or else ``target_dryness``; without either, there is
+    no signal.
 
-    A signal is of no use afterwards, so only readings that arrive within an hour of their time
-    count. That also bounds the stream's state by a watermark, which no wrong clock can push ahead.
+    The model learns lab dryness from the last working minute of past runs. Without a ``model_root``
+    it is trained at every start, and the stored minutes are then scored again.
     """
     job = StreamJob(spark, data_dir, "stream_live_dryness", options)
     models = ModelStore(spark, job.folder, model_root).obtain(
-        "live_dryness", LiveModel, lambda: _train(job.fleet, held_out_from)
+        "live_dryness", RidgeModel, lambda: _train(job.fleet, held_out_from)
     )
-    usual = by_kind(models, lambda model: F.lit(model.usual_dryness))
-    target = F.coalesce(F.lit(target_dryness), usual)
-    table = job.updated_table("estimates", _ESTIMATES, job.layout.period_of("minute_start"))
+    readings = _working(job.readings(*STATE_CHANNELS, "power_kw"))
+    received = job.appended_table("received", readings.schema, job.layout.place_of("ts"))
+    table = job.updated_table("estimates", _ESTIMATES, job.layout.place_of("start_time"))
+    if model_root is None and table.partitions():
+        table.update(lambda stored: _estimated(stored, models))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution switched off.
-        minutes = stage(batch, read_in=spark)
-        if minutes.isEmpty():
-            return
+        places = received.append_unseen(batch, "reading_id", batch_id)
         runs = runs_with_settings(job.fleet.protocol(), job.fleet.machines())
-        tagged = in_runs(minutes, runs.where(F.col("kind").isin(*KINDS)))
-        placed = {
-            "minute_start": F.col("ts"),
-            "elapsed_minute": quotient(micros_between("start_time", "ts"), MINUTE),
-            "target_dryness": target,
-            "can_stop": F.lit(None).cast("boolean"),
-        }
-        estimated = predict(tagged, models, "estimated_dryness").withColumns(placed)
-        changed = stage(estimated.select(*table.schema.names))
-        around = [job.layout.period_of(shifted("minute_start", by)) for by in (-MINUTE, MINUTE)]
-        periods = partition_values(changed, F.explode(F.array(*around)))
-        table.update(lambda stored: _upserted(stored, changed), periods, batch_id)
-
-    readings = job.readings(*STATE_CHANNELS, "power_kw", "received_at")
-    job.run(_live_minutes(readings), take, mode="update")
-    return table.read()
-
-
-def _live_minutes(readings: DataFrame) -> DataFrame:
-    """The stream of each machine's working minutes, each sent again when a reading changes it."""
-    is_live = F.abs(micros_between("ts", "received_at")) <= LATE_AFTER
-    return (
-        readings.where(is_live & _is_not_idle())
-        .withColumn("event_time", F.timestamp_micros(micros("ts")))
-        .withWatermark("event_time", f"{2 * LATE_AFTER // MINUTE + 1} minutes")
-        .dropDuplicates(["reading_id", "event_time"])
-        .groupBy("machine", F.window("event_time", "1 minute"))
-        .agg(F.count("*").alias("readings"), *_state())
-        .withColumn("ts", from_micros(F.unix_micros("window.start")))
-        .drop("window")
-    )
+        tagged = in_runs(received.read_batch(batch_id, places), runs.where(F.col("kind").isin(*KINDS)))
+        minutes = stage(_minutes(tagged))
+        fresh = _with_target(minutes, job.fleet, target_dryness)
+        table.update(
+            lambda stored: _estimated(_merged(union_by_name([stored, fresh])), models),
+            table.touched_by(minutes),
+            batch_id,
+        )
 
+    job.run(readings, take)
+    return table.read().drop("start_time", *(f"{name}_count" for name in STATE_CHANNELS))
 
-def _train(fleet: Fleet, held_out_from: str) -> dict[str, LiveModel]:
-    runs = with_held_out(labelled_runs(fleet), held_out_from)
-    minutes = (
-        for_training(in_runs(one_per_instant(fleet.readings()), runs))
-        .where(_is_not_idle())
-        .groupBy("run_id", "kind", "dryness", time_bin("ts", MINUTE).alias("minute"))
-        .agg(*_state())
-    )
-    endings = stage(last_per_key(minutes, ["run_id", "kind"], ["minute"]))
-    usual = dict(endings.groupBy("kind").agg(F.percentile_approx("dryness", 0.5)).collect())
-    return {
-        kind: LiveModel(model.inputs, model.weights, usual[kind])
-        for kind, model in fit_ridge(endings, STATE_CHANNELS, "dryness").items()
-    }
+
+def _train(fleet: Fleet, held_out_from: str) -> dict[str, RidgeModel]:
+    with scratch_scope():
+        runs = with_held_out(labelled_runs(fleet), held_out_from)
+        tagged = for_training(in_runs(_working(fleet.readings()), runs)).distinct()
+        endings = last_per_key(_minutes(tagged, "dryness"), _RUN, ["minute_start"])
+        return fit_ridge(endings, STATE_CHANNELS, "dryness")
 
 
-def _is_not_idle() -> Column:
-    return F.coalesce(is_working(), F.lit(True))
+def _working(readings: DataFrame) -> DataFrame:
+    """The timed readings that do not show an idle machine."""
+    counts = F.col("ts").isNotNull() & F.coalesce(is_working(), F.lit(True))
+    return readings.where(counts).select("reading_id", "machine", "ts", *STATE_CHANNELS)
 
 
-def _state() -> list[Column]:
-    return [F.avg(name).alias(name) for name in STATE_CHANNELS]
+def _minutes(tagged: DataFrame, *run_columns: str) -> DataFrame:
+    minute = from_micros(time_bin("ts", MINUTE)).alias("minute_start")
+    means = counted_means({name: name for name in STATE_CHANNELS})
+    return tagged.groupBy(*_RUN, *run_columns, minute).agg(F.count("*").alias("readings"), *means)
 
 
-def _upserted(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """The stored minutes with the changed ones, and a new signal for those and their successors."""
+def _merged(minutes: DataFrame) -> DataFrame:
+    return minutes.groupBy(*_RUN, "minute_start").agg(
+        F.sum("readings").alias("readings"),
+        F.min("target_dryness").alias("target_dryness"),
+        *merged_means(STATE_CHANNELS),
+    )
+
+
+def _with_target(minutes: DataFrame, fleet: Fleet, otherwise: float | None) -> DataFrame:
+    default = F.lit(otherwise).cast("double")
+    if not Location(fleet.spark, fleet.path("dryness_targets")).exists():
+        return minutes.withColumn("target_dryness", default)
+    in_force = asof_join_backward(minutes, fleet.dryness_targets(), _TARGET_MATCH)
+    return in_force.withColumn("target_dryness", F.coalesce("target_dryness", default))
+
+
+def _estimated(minutes: DataFrame, models: Mapping[str, RidgeModel]) -> DataFrame:
+    """Whole runs' minutes with their estimates and the signal."""
 
     def signal(window: WindowSpec) -> dict[str, Column]:
         is_dry = F.expr("humidity_pct IS NOT NULL AND estimated_dryness <= target_dryness")
         follows = micros_between(F.lag("minute_start").over(window), "minute_start") == MINUTE
-        is_new = F.col("can_stop").isNull()
-        is_affected = is_new | (follows & F.lag(is_new).over(window))
-        can_stop = is_true(is_dry & follows & F.lag(is_dry).over(window))
-        return {"can_stop": F.when(is_affected, can_stop).otherwise(F.col("can_stop"))}
-
-    kept = attach(stored, changed, ["machine", "minute_start"], "left_anti")
-    minutes = union_by_name([kept, changed])
-    return over_neighbours(minutes, ["run_id"], signal, back=MINUTE, time="minute_start")
+        return {"can_stop": is_true(is_dry & follows & F.lag(is_dry).over(window))}
+
+    elapsed = quotient(micros_between("start_time", "minute_start"), MINUTE)
+    scored = predict(minutes, models, "estimated_dryness").withColumn("elapsed_minute", elapsed)
+    return over_neighbours(scored, ["run_id"], signal, back=MINUTE, time="minute_start")

@@ -1,28 +1,30 @@
 """Sessions and alerts from the recorder stream, corrected when late readings change them.
 
-Both tables are partitioned by the time at which a row *ends*. A new reading can only affect rows
-that end at or after it, so a batch rewrites the periods from its earliest reading on: its work
-follows how late the readings are, and not how long the history is.
+A session or an episode can last for any time, so both tables are partitioned by when a row *ends*. A
+batch reads readings only in its own partitions. It then reads the summary rows of its own machine
+buckets from there on, and rewrites just the partitions in which a row has changed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigline.functions.times import SECOND, shifted
-from rigline.operators.hysteresis import threshold_episodes
+from rigline.functions.columns import is_true
+from rigline.functions.times import SECOND, micros_between, shifted
+from rigline.operators.hysteresis import Thresholds
 from rigline.operators.keyed import attach
-from rigline.operators.stretches import merge_spans, stretches
+from rigline.operators.ordered import by_time, highest, running
+from rigline.operators.stretches import stretches
 from rigline.sources.scratch import stage
-from rigline.sources.stored import partition_values
+from rigline.sources.stored import onward, partition_values
 from rigline.streaming.job import StreamJob, StreamOptions
 
 SESSION_GAP = 300 * SECOND
-OVERHEAT_FROM_C = 65.0
-COOLED_BELOW_C = 60.0
+OVERHEATING = Thresholds(["machine"], ["ts", "reading_id"], "air_temp_c", 65.0, closes_below=60.0)
 
 _SESSIONS = """
     machine STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, readings BIGINT,
     peak_kw DOUBLE"""
+_LEVELS = "machine STRING, ts TIMESTAMP_NTZ, reading_id BIGINT, air_temp_c DOUBLE, readings BIGINT"
 _ALERTS = """
     open_reading_id BIGINT, machine STRING, opened_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ,
     readings BIGINT, peak_temp_c DOUBLE"""
@@ -33,84 +35,80 @@ def stream_recording_sessions(
 ) -> DataFrame:
     """Keep each machine's recording sessions; an upload that closes a gap joins two of them."""
     job = StreamJob(spark, data_dir, "stream_recording_sessions", options)
-    readings = job.readings("power_kw").where(F.col("ts").isNotNull())
-    received = job.appended_table("received", readings.schema, job.layout.period_of("ts"))
-    sessions = job.updated_table("sessions", _SESSIONS, job.layout.period_of("last_ts"))
+    readings, place_of = job.readings("power_kw").where(F.col("ts").isNotNull()), job.layout.place_of
+    received = job.appended_table("received", readings.schema, place_of("ts"))
+    sessions = job.updated_table("sessions", _SESSIONS, place_of("last_ts"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        periods = received.append_unseen(batch, "reading_id", batch_id)
-        fresh = received.read_batch(batch_id, periods).withColumnRenamed("power_kw", "peak_kw")
-        peak = {"peak_kw": F.max}
-        pieces = stage(stretches(fresh, ["machine"], max_gap=SESSION_GAP, totals=peak))
-        reached = partition_values(pieces, job.layout.period_of(shifted("first_ts", -SESSION_GAP)))
-        # Sessions lie five minutes apart, so a machine has at most twelve to merge per hour.
-        sessions.update(
-            lambda stored: merge_spans(
-                stored.unionByName(pieces),
-                ["machine"],
-                max_gap=SESSION_GAP,
-                totals={"readings": F.sum, **peak},
-            ),
-            _from_earliest(reached, sessions.partitions() | periods),
-            batch_id,
-        )
+        places = received.append_unseen(batch, "reading_id", batch_id)
+        fresh = received.read_batch(batch_id, places).withColumnRenamed("power_kw", "peak_kw")
+        pieces = stage(stretches(fresh, ["machine"], max_gap=SESSION_GAP, totals={"peak_kw": F.max}))
+        reached = partition_values(pieces, place_of(shifted("first_ts", -SESSION_GAP)))
+        sessions.revise_onward(lambda stored: _joined(stored.unionByName(pieces)), reached, batch_id)
 
     job.run(readings, take)
     return sessions.read()
 
 
+def _joined(spans: DataFrame) -> DataFrame:
+    """Unite the spans of a machine that overlap or lie within the session gap of each other."""
+    reach = {"reach": highest(F.col("last_ts"))}
+    reached = running(spans, by_time(["machine"], "first_ts"), reach, include_current=False)
+    continues = is_true(micros_between("reach", "first_ts") <= SESSION_GAP)
+    flagged = stage(reached.withColumn("continues", continues))
+    start = {"start": highest(F.when(~F.col("continues"), F.col("first_ts")))}
+    return (
+        running(flagged, by_time(["machine"], "first_ts", ["continues"]), start)
+        .groupBy("machine", F.col("start").alias("first_ts"))
+        .agg(
+            F.max("last_ts").alias("last_ts"),
+            F.sum("readings").alias("readings"),
+            F.max("peak_kw").alias("peak_kw"),
+        )
+    )
+
+
 def stream_overheat_episodes(
     spark: SparkSession, data_dir: str, *, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep one alert per overheating episode: from 65 degrees until the air is below 60 again.
 
-    A machine's episodes are found anew from its earliest new reading on, or from the opening of
-    the episode that this reading falls into.
+    The table ``levels`` has one row per spell of cool, warm or hot readings. A machine's episodes
+    are found anew from these, from its earliest changed spell on or from the opening before that.
     """
     job = StreamJob(spark, data_dir, "stream_overheat_episodes", options)
-    readings = job.readings("air_temp_c").dropna()
-    received = job.appended_table("received", readings.schema, job.layout.period_of("ts"))
+    readings, place_of = job.readings("air_temp_c").dropna(), job.layout.place_of
+    received = job.appended_table("received", readings.schema, place_of("ts"))
+    levels = job.updated_table("levels", _LEVELS, place_of("ts"))
     ends_at = F.coalesce("closed_at", _end_of_time())
-    alerts = job.updated_table("alerts", _ALERTS, job.layout.period_of(ends_at))
-    still_open = partition_values(spark.range(1), job.layout.period_of(_end_of_time()))
-    # Places in a machine's series; the id decides among readings of one time.
-    since, place = F.col("since"), F.struct("ts", "reading_id")
+    alerts = job.updated_table("alerts", _ALERTS, place_of(ends_at))
+    # Positions in a machine's series; the id decides among readings of one time.
+    since, position = F.col("since"), F.struct("ts", "reading_id")
     opening = F.struct(F.col("opened_at").alias("ts"), F.col("open_reading_id").alias("reading_id"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        if alerts.has_applied(batch_id):
-            return
-        periods = received.append_unseen(batch, "reading_id", batch_id)
-        earliest = _earliest(received.read_batch(batch_id, periods).select("machine", place))
-        recent = alerts.read(_from_earliest(periods, alerts.partitions()))
-        affected = attach(recent, earliest, ["machine"], "left_semi", ends_at >= since.ts)
-        restarts = stage(_earliest(affected.select("machine", opening).union(earliest)))
-
-        first_periods = partition_values(restarts, job.layout.period_of(since.ts))
-        replayed = _from_earliest(first_periods, received.partitions() | still_open)
-        history = attach(received.read(replayed), restarts, ["machine"], "semi", place >= since)
+        places = received.append_unseen(batch, "reading_id", batch_id)
+        levels.update(
+            lambda stored: OVERHEATING.spells(received.read(places), levels.partition), places, batch_id
+        )
+        earliest = _earliest(levels.read(places).select("machine", position))
 
         def corrected(stored: DataFrame) -> DataFrame:
+            affected = attach(stored, earliest, ["machine"], "left_semi", ends_at >= since.ts)
+            restarts = stage(_earliest(affected.select("machine", opening).union(earliest)))
+            replayed = onward(partition_values(restarts, place_of(since.ts)), levels.partitions())
+            spells = attach(levels.read(replayed), restarts, ["machine"], "semi", position >= since)
             kept = attach(stored, restarts, ["machine"], "left_anti", opening >= since)
-            return kept.unionByName(overheat_episodes(history))
+            return kept.unionByName(_alerts(spells))
 
-        alerts.update(corrected, replayed, batch_id)
+        alerts.revise_onward(corrected, places, batch_id)
 
     job.run(readings, take)
     return alerts.read()
 
 
-def overheat_episodes(readings: DataFrame) -> DataFrame:
-    """The overheating episodes among distinct readings that have a time and an air temperature."""
-    episodes = threshold_episodes(
-        readings,
-        ["machine"],
-        ["ts", "reading_id"],
-        "air_temp_c",
-        opens_at=OVERHEAT_FROM_C,
-        closes_below=COOLED_BELOW_C,
-    )
-    return episodes.select(
+def _alerts(spells: DataFrame) -> DataFrame:
+    return OVERHEATING.episodes(spells).select(
         F.col("opening.reading_id").alias("open_reading_id"),
         "machine",
         F.col("opening.ts").alias("opened_at"),
@@ -120,15 +118,9 @@ def overheat_episodes(readings: DataFrame) -> DataFrame:
     )
 
 
-def _earliest(places: DataFrame) -> DataFrame:
-    return places.toDF("machine", "place").groupBy("machine").agg(F.min("place").alias("since"))
+def _earliest(positions: DataFrame) -> DataFrame:
+    return positions.toDF("machine", "at").groupBy("machine").agg(F.min("at").alias("since"))
 
 
 def _end_of_time() -> Column:
     return F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'")
-
-
-def _from_earliest(touched: set[int], candidates: set[int]) -> set[int]:
-    """The candidate periods that are not before the earliest touched one."""
-    earliest = min(touched, default=float("inf"))
-    return {period for period in candidates if period >= earliest}

@@ -18,30 +18,22 @@ class StreamOptions:
     """Where and how a streaming job runs.
 
     By default a job takes all waiting files as one batch and ends. With ``every_seconds`` it goes
-    on until it is stopped. ``layout`` is fixed on the first run, by default from the source's size
-    at that time; name one for a source that is going to grow a lot.
+    on until it is stopped. Its tables keep the ``layout`` of the first run.
     """
 
     output_root: str | None = None
     files_per_batch: int | None = None
     every_seconds: int | None = None
-    layout: Layout | None = None
+    layout: Layout = Layout()
 
 
 class StreamJob:
     """A job's folder ``<output_root>/<name>``, with its checkpoint and its tables."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        name: str,
-        options: StreamOptions,
-        source: str = "recorder_readings",
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, options: StreamOptions):
         self.fleet = Fleet(spark, data_dir)
         self.folder = f"{output_folder(spark, options.output_root)}/{name}"
-        self.layout = table_layout(spark, self.folder, self.fleet.path(source), options.layout)
+        self.layout = table_layout(spark, self.folder, options.layout)
         self._options = options
 
     def stream(self, table: str) -> DataFrame:
@@ -62,16 +54,14 @@ class StreamJob:
         """A table of this job whose rows change."""
         return StoredTable(self.fleet.spark, f"{self.folder}/{name}", _fields(schema), partition)
 
-    def run(
-        self, stream: DataFrame, take: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
+    def run(self, stream: DataFrame, take: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch and its number to ``take``. After a stop, one may come again."""
 
         def take_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 take(batch, batch_id)
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(take_and_tidy)
+        writer = stream.writeStream.foreachBatch(take_and_tidy)
         if self._options.every_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:

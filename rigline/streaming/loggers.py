@@ -37,7 +37,7 @@ def stream_logger_files(
 
     A delivery replaces the stored lines of its path, unless a later one was already taken.
     """
-    job = StreamJob(spark, data_dir, "stream_logger_files", options, source="inbox_files")
+    job = StreamJob(spark, data_dir, "stream_logger_files", options)
     inbox = job.stream("inbox_files")
     bucket = job.layout.bucket_of("file_path")
     taken = job.updated_table("deliveries", _DELIVERIES, bucket)
@@ -80,37 +80,36 @@ def stream_recorder_logger_join(
 ) -> DataFrame:
     """Give each arriving logger reading the recorder's mean air temperature of the minute before.
 
-    Either stream may run ahead by any time: both are stored, and the periods that a batch touches
-    are joined again. Each file's last serial is stored too, for its lines in later batches.
+    Either stream may run ahead by any time: both are stored, and the partitions that a batch
+    touches are joined again. Each file's last serial is stored too, for its later lines.
     """
     job = StreamJob(spark, data_dir, "stream_recorder_logger_join", options)
-    readings, period = job.readings("air_temp_c").dropna(), job.layout.period_of("ts")
-    recorded = job.appended_table("recorder", readings.schema, period)
-    logged = job.appended_table("logger", _LINES, period)
+    readings, place = job.readings("air_temp_c").dropna(), job.layout.place_of("ts")
+    recorded = job.appended_table("recorder", readings.schema, place)
+    logged = job.appended_table("logger", _LINES, place)
     serials = job.appended_table("serials", _SERIALS, job.layout.bucket_of(*FILE))
-    joined = job.updated_table("joined", f"{_LINES}, {_PARTNERS}", period)
+    joined = job.updated_table("joined", f"{_LINES}, {_PARTNERS}", place)
 
     def take_lines(lines: DataFrame, batch_id: int) -> set[int]:
+        written = lines.where(F.col("serial_number").isNotNull())
+        latest = last_per_key(written, FILE, ["src_row", "line_id"])
+        serials.append_unseen(latest, "line_id", batch_id)
         known = serials.read_before(batch_id, serials.touched_by(lines))
         inherited = attach(known, lines.select(*FILE).distinct(), FILE, "left_semi")
-        written = lines.where(F.col("serial_number").isNotNull())
-        serials.append(last_per_key(written, FILE, ["src_row", "line_id"]), batch_id)
         usable = with_sensor(union_by_name([inherited, lines])).dropna(subset=logged.schema.names)
-        periods = logged.touched_by(lines.where(F.col("ts").isNotNull()))
-        logged.append(usable, batch_id)
-        return periods
+        return logged.append_unseen(stage(usable), "line_id", batch_id)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         both, is_line = stage(batch), F.col("line_id").isNotNull()
-        periods = take_lines(both.where(is_line), batch_id)
+        places = take_lines(both.where(is_line), batch_id)
         arrived = recorded.append_unseen(both.where(~is_line), "reading_id", batch_id)
-        reach = job.layout.period_of(shifted("ts", PARTNER_WINDOW))
-        periods |= arrived | partition_values(recorded.read_batch(batch_id, arrived), reach)
+        reach = job.layout.place_of(shifted("ts", PARTNER_WINDOW))
+        places |= arrived | partition_values(recorded.read_batch(batch_id, arrived), reach)
 
-        lines = logged.read(periods)
-        looked_at = partition_values(lines, job.layout.period_of(shifted("ts", -PARTNER_WINDOW)))
-        partners = recorded.read(periods | looked_at)
-        joined.update(lambda stored: with_recorder_mean(lines, partners), periods, batch_id)
+        lines = logged.read(places)
+        looked_at = partition_values(lines, job.layout.place_of(shifted("ts", -PARTNER_WINDOW)))
+        partners = recorded.read(places | looked_at)
+        joined.update(lambda stored: with_recorder_mean(lines, partners), places, batch_id)
 
     logger_lines = typed_logger_lines(job.stream("logger_lines")).drop(UNREADABLE)
     job.run(union_by_name([logger_lines, readings]), take)

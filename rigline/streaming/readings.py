@@ -7,14 +7,25 @@ from pyspark.sql.types import StructType
 from rigline.experiments.labels import labelled_runs
 from rigline.experiments.recorder import is_late, one_per_instant
 from rigline.experiments.runs import in_runs, valid_runs
+from rigline.functions.aggregates import counted_means, merged_means
 from rigline.functions.times import MINUTE, from_micros, time_bin
 from rigline.sources.scratch import stage
 from rigline.sources.storage import Location
-from rigline.sources.stored import replacing_partitions
-from rigline.sources.tables import CHANNELS
+from rigline.sources.stored import (
+    MAX_BUCKETS,
+    AppendOnceTable,
+    Layout,
+    partition_values,
+    table_layout,
+)
+from rigline.sources.tables import CHANNELS, of_machine
 from rigline.streaming.job import StreamJob, StreamOptions
 
-_LABELS = "run_id BIGINT, n_ul BIGINT, t_drying BIGINT, t_duration BIGINT, dryness DOUBLE"
+_LABELLED = f"""
+    reading_id BIGINT, machine STRING, ts TIMESTAMP_NTZ, {" DOUBLE, ".join(CHANNELS)} DOUBLE,
+    run_id BIGINT, n_ul BIGINT, t_drying BIGINT, t_duration BIGINT, dryness DOUBLE"""
+_MINUTE = ("machine", "minute_start")
+_MINUTE_MEANS = {f"mean_{name}": name for name in ("air_temp_c", "humidity_pct", "power_kw")}
 _PROGRESS = """
     run_id BIGINT, machine STRING, start_time TIMESTAMP_NTZ, readings BIGINT,
     last_ts TIMESTAMP_NTZ, peak_humidity DOUBLE,
@@ -24,27 +35,31 @@ _PROGRESS = """
 def stream_labelled_readings(
     spark: SparkSession, data_dir: str, *, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Tag and label readings as they arrive, and append each once to a table kept by machine.
+    """Tag and label readings as they arrive, and append each once to the table ``labelled``.
 
-    Protocol and lab sheets are read anew for every batch.
+    Protocol and lab sheets are read anew for every batch. :func:`read_labelled` reads one machine.
     """
     job = StreamJob(spark, data_dir, "stream_labelled_readings", options)
-    readings = job.readings(*CHANNELS)
-    received = job.appended_table("received", readings.schema, job.layout.period_of("ts"))
-    path = f"{job.folder}/labelled"
-    schema = StructType([*readings.schema, *StructType.fromDDL(_LABELS)])
+    labelled = job.appended_table("labelled", _LABELLED, job.layout.place_of("ts"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        periods = received.append_unseen(batch, "reading_id", batch_id)
-        fresh = in_runs(received.read_batch(batch_id, periods), labelled_runs(job.fleet))
-        rows = fresh.select(*schema.names, F.lit(batch_id).alias("batch"))
-        by_machine = rows.hint("rebalance", "machine")
-        replacing_partitions(by_machine, path, ["machine", "batch"]).parquet(path)
+        labelled.append_unseen(stage(in_runs(batch, labelled_runs(job.fleet))), "reading_id", batch_id)
 
-    job.run(readings.where(F.col("ts").isNotNull()), take)
-    written = [path] if Location(spark, path).exists() else []
-    # A folder name cannot tell the empty machine name from null, and no machine is null.
-    return spark.read.schema(schema).parquet(*written).fillna("", "machine").select(*schema.names)
+    job.run(job.readings(*CHANNELS), take)
+    return labelled.read()
+
+
+def read_labelled(spark: SparkSession, output_root: str, machine: str) -> DataFrame:
+    """One machine's rows of :func:`stream_labelled_readings`; only its bucket's files are listed."""
+    folder = f"{output_root}/stream_labelled_readings"
+    if not Location(spark, folder).exists():
+        raise ValueError(f"There are no labelled readings below {output_root}.")
+    layout = table_layout(spark, folder, Layout())
+    schema = StructType.fromDDL(_LABELLED)
+    labelled = AppendOnceTable(spark, f"{folder}/labelled", schema, layout.place_of("ts"))
+    [bucket] = partition_values(spark.range(1), layout.bucket_of(F.lit(machine)))
+    own = {place for place in labelled.partitions() if place % MAX_BUCKETS == bucket}
+    return of_machine(labelled.read(own), machine)
 
 
 def stream_recorder_upsert(
@@ -57,14 +72,14 @@ def stream_recorder_upsert(
     job = StreamJob(spark, data_dir, "stream_recorder_upsert", options)
     readings = job.readings("src_file", *CHANNELS, "message", "src_row", "received_at")
     kept = readings.select("machine", "ts", "reading_id", "src_file", *CHANNELS, "message").schema
-    clean = job.updated_table("readings", kept, job.layout.period_of("ts"))
-    untimed = job.appended_table("quarantine", readings.schema, job.layout.period_of("received_at"))
+    clean = job.updated_table("readings", kept, job.layout.place_of("ts"))
+    untimed = job.appended_table("quarantine", readings.schema, job.layout.place_of("received_at"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
         untimed.append_unseen(batch.where(F.col("ts").isNull()), "reading_id", batch_id)
         timed = batch.where(F.col("ts").isNotNull()).select(*kept.names)
-        periods = clean.touched_by(timed)
-        clean.update(lambda stored: one_per_instant(stored.union(timed)), periods, batch_id)
+        places = clean.touched_by(timed)
+        clean.update(lambda stored: one_per_instant(stored.union(timed)), places, batch_id)
 
     job.run(readings, take)
     return clean.read()
@@ -78,30 +93,38 @@ def stream_minute_stats(
     Lateness is each reading's own, so it does not depend on batches or on other machines' clocks.
     """
     job = StreamJob(spark, data_dir, "stream_minute_stats", options)
-    readings, period = job.readings(*CHANNELS, "received_at"), job.layout.period_of("ts")
+    readings, place = job.readings(*CHANNELS, "received_at"), job.layout.place_of("ts")
     needed = readings.drop("exhaust_temp_c", "speed_rpm", "received_at")
-    late = job.appended_table("late", readings.schema, period)
-    received = job.appended_table("received", needed.schema, period)
+    late = job.appended_table("late", readings.schema, place)
+    received = job.appended_table("received", needed.schema, place)
     figures = _minute_figures(needed).schema
-    minutes = job.updated_table("minutes", figures, job.layout.period_of("minute_start"))
+    minutes = job.updated_table("minutes", figures, job.layout.place_of("minute_start"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
         late.append_unseen(batch.where(is_late()), "reading_id", batch_id)
-        periods = received.append_unseen(batch.where(~is_late()), "reading_id", batch_id)
-        minutes.update(lambda stored: _minute_figures(received.read(periods)), periods, batch_id)
+        places = received.append_unseen(batch.where(~is_late()), "reading_id", batch_id)
+        fresh = _minute_figures(received.read_batch(batch_id, places))
+        minutes.update(lambda stored: _merged_figures(stored.union(fresh)), places, batch_id)
 
     job.run(readings, take)
-    return minutes.read()
+    air = ("mean_air_temp_c", "max_air_temp_c")
+    return minutes.read().select(*_MINUTE, "readings", *air, "mean_humidity_pct", "mean_power_kw")
 
 
 def _minute_figures(readings: DataFrame) -> DataFrame:
-    minute = from_micros(time_bin("ts", MINUTE)).alias("minute_start")
-    return readings.groupBy("machine", minute).agg(
+    timed = readings.withColumn("minute_start", from_micros(time_bin("ts", MINUTE)))
+    return timed.groupBy(*_MINUTE).agg(
         F.count("*").alias("readings"),
-        F.avg("air_temp_c").alias("mean_air_temp_c"),
         F.max("air_temp_c").alias("max_air_temp_c"),
-        F.avg("humidity_pct").alias("mean_humidity_pct"),
-        F.avg("power_kw").alias("mean_power_kw"),
+        *counted_means(_MINUTE_MEANS),
+    )
+
+
+def _merged_figures(minutes: DataFrame) -> DataFrame:
+    return minutes.groupBy(*_MINUTE).agg(
+        F.sum("readings").alias("readings"),
+        F.max("max_air_temp_c").alias("max_air_temp_c"),
+        *merged_means(_MINUTE_MEANS),
     )
 
 
@@ -111,16 +134,16 @@ def stream_run_progress(
     """Keep a status row per run. A late reading is counted but never moves the status backward."""
     job = StreamJob(spark, data_dir, "stream_run_progress", options)
     readings = job.readings("humidity_pct").where(F.col("ts").isNotNull())
-    received = job.appended_table("received", readings.schema, job.layout.period_of("ts"))
-    status = job.updated_table("status", _PROGRESS, job.layout.period_of("start_time"))
+    received = job.appended_table("received", readings.schema, job.layout.place_of("ts"))
+    status = job.updated_table("status", _PROGRESS, job.layout.place_of("start_time"))
     humidity = F.col("humidity_pct")
     latest = F.when(humidity.isNotNull(), F.struct("ts", "reading_id", humidity))
     merges = {"readings": F.sum, "last_ts": F.max, "peak_humidity": F.max, "latest": F.max}
     run = ("run_id", "machine", "start_time")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        periods = received.append_unseen(batch, "reading_id", batch_id)
-        fresh = in_runs(received.read_batch(batch_id, periods), valid_runs(job.fleet.protocol()))
+        places = received.append_unseen(batch, "reading_id", batch_id)
+        fresh = in_runs(received.read_batch(batch_id, places), valid_runs(job.fleet.protocol()))
         singles = fresh.select(*run, F.lit(1), "ts", humidity, latest).toDF(*run, *merges)
         progress = stage(merged(singles))
         status.update(

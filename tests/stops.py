@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from rigline.sources.storage import Location
+from rigline.sources.stored import StoredTable
 
 
 @contextmanager
@@ -21,3 +22,17 @@ def stopped_before_note(ending: str, times_allowed: int = 0):
     with mock.patch.object(Location, "write_json", write_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def stopped_after_append():
+    """Expect the block to be stopped once rows are appended, before their batch counts as done."""
+    append = StoredTable.append_missing
+
+    def append_and_stop(*arguments):
+        append(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(StoredTable, "append_missing", append_and_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

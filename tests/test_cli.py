@@ -20,7 +20,7 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, fleet_dir, tmp_pat
 
 
 def test_stream_options(spark, fleet_dir, tmp_path, capsys):
-    options = ["--output-root", str(tmp_path), "--period", "day"]
+    options = ["--output-root", str(tmp_path), "--period", "day", "--buckets", "1"]
     main(["stream_recording_sessions", fleet_dir, *options])
     assert "peak_kw" in capsys.readouterr().out
-    assert (tmp_path / "stream_recording_sessions/sessions/part=20250330").is_dir()
+    assert (tmp_path / "stream_recording_sessions/sessions/part=202503300000").is_dir()

@@ -4,11 +4,13 @@ from collections import Counter
 from pathlib import Path
 from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rigline.plans.recorder import recorder_timeline
 from rigline.plans.updates import recorder_delivery_merge, relabel_after_lab_update
-from rigline.sources.scratch import scratch_scope, shared_folder, stage
+from rigline.sources.scratch import LoopState, scratch_scope, shared_folder, stage, stage_outcome
 from rigline.sources.stored import AppendOnceTable, Layout, StoredTable, table_layout
 from tests import files_by_hand as by_hand
 from tests.compare import assert_same_rows, grouped, plain
@@ -61,12 +63,34 @@ def test_appending_a_batch_again_changes_nothing(spark, table):
     assert ids(log.read()) == [0, 1, 2, 3, 4, 5]
 
 
-def test_layout_follows_the_size_and_then_stays(spark, tmp_path):
-    assert Layout.for_size(10**6) == Layout("month", 8)
-    assert Layout.for_size(10**14) == Layout("hour", 65_536)
-    folder = str(tmp_path)
-    assert table_layout(spark, folder, folder, Layout("day", 3)) == Layout("day", 3)
-    assert table_layout(spark, folder, folder) == Layout("day", 3)
+def test_a_growing_table_merges_its_files_and_keeps_its_batches_apart(spark, table, monkeypatch):
+    monkeypatch.setattr("rigline.sources.stored.COMPACT_EVERY", 3)
+    log, files = AppendOnceTable(spark, table.path, table.schema, table.partition), []
+    for batch in range(3):
+        log.append_unseen(spark.range(3 * batch + 3), "id", batch)
+        files.append(len(log.read().inputFiles()))
+    assert files == [3, 6, 3]
+    assert ids(log.read_batch(2, {0, 1, 2})) == [6, 7, 8] and ids(log.read()) == [*range(9)]
+
+
+def test_the_first_layout_stays(spark, tmp_path):
+    assert table_layout(spark, str(tmp_path), Layout("day", 3)) == Layout("day", 3)
+    assert table_layout(spark, str(tmp_path), Layout()) == Layout("day", 3)
+
+
+def test_only_the_outcome_and_the_latest_table_of_a_loop_are_kept(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    def build():
+        state = LoopState()
+        tables.append(state.replace(spark.range(3)))
+        tables.append(state.replace(tables[0].where("id > 0")))
+        assert list(map(exists, tables)) == [False, True]
+        return tables[1]
+
+    tables = []
+    assert ids(stage_outcome(spark, build)) == [1, 2] and not exists(tables[1])
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
@@ -76,6 +100,14 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.exists()
 
 
+def test_the_timeline_is_stored_in_its_order(spark, fleet_dir, tmp_path, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    recorder_timeline(spark, fleet_dir, output_root=str(tmp_path))
+    parts = sorted(tmp_path.glob("recorder_timeline.parquet/part-*.parquet"))
+    stored = [(row["machine"], row["x"]) for part in parts for row in pq.read_table(part).to_pylist()]
+    assert len(parts) > 1 and stored == sorted(set(stored))
+
+
 def test_deliveries_replace_files_also_after_a_stop(spark, fleet_dir, files, result, tmp_path):
     inbox = spark.read.parquet(f"{fleet_dir}/inbox_files.parquet")
     recency = [row.file_id for row in inbox.sort("delivered_at", "file_id").collect()]
@@ -111,6 +143,7 @@ def test_deliveries_replace_files_also_after_a_stop(spark, fleet_dir, files, res
 def test_relabelled_table_equals_a_fresh_labelling_also_after_a_stop(spark, fleet_dir, tmp_path):
     with stopped_before_note("done.json", times_allowed=1):
         relabel_after_lab_update(spark, fleet_dir, output_root=str(tmp_path))
-    relabel_after_lab_update(spark, fleet_dir, output_root=str(tmp_path))
+    report = relabel_after_lab_update(spark, fleet_dir, output_root=str(tmp_path))
+    assert_same_rows(report, plain(fleet_dir, "relabel_after_lab_update"))
     table = spark.read.parquet(str(tmp_path / "labelled_readings/readings")).drop("part")
     assert_same_rows(table, plain(fleet_dir, "labelled_readings"))

@@ -1,8 +1,11 @@
 """Streams end in the same tables however their rows are cut into batches, and across stops."""
 
+import json
 import random
+import re
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import product
 from pathlib import Path
 from statistics import fmean
 
@@ -12,13 +15,16 @@ import pytest
 
 from rigline.cli import jobs
 from rigline.sources.stored import Layout
-from rigline.streaming.dryness import stream_live_dryness
+from rigline.streaming.dryness import STATE_CHANNELS, stream_live_dryness
 from rigline.streaming.episodes import stream_overheat_episodes, stream_recording_sessions
 from rigline.streaming.job import StreamOptions
 from rigline.streaming.loggers import stream_logger_files, stream_recorder_logger_join
+from rigline.streaming.readings import read_labelled
 from tests import files_by_hand as by_hand
 from tests.compare import assert_same_rows, grouped, plain
-from tests.stops import stopped_before_note
+from tests.odd_fleet import MACHINES, SESSIONS
+from tests.plans import written_plans
+from tests.stops import stopped_after_append, stopped_before_note
 
 STREAMED = ("recorder_readings", "logger_lines", "inbox_files")
 MIDNIGHT = datetime(2025, 4, 1)
@@ -43,7 +49,7 @@ class Feed:
         file = f"{self.data_dir}/{table}.parquet/{self._deliveries}.parquet"
         pq.write_table(pa.Table.from_pylist(rows, self.tables[table].schema), file)
 
-    def in_three_deliveries(self, job, stop_before: str | None):
+    def in_three_deliveries(self, job, stop_before: str):
         """Run a job after each third of the rows. Only a logger file's lines keep their order."""
         rows = {name: table.to_pylist() for name, table in self.tables.items()}
         for some in rows.values():
@@ -52,8 +58,9 @@ class Feed:
         for third in range(3):
             for name, some in rows.items():
                 self.deliver(name, some[len(some) * third // 3 : len(some) * (third + 1) // 3])
-            if third == 1 and stop_before:
-                with stopped_before_note(stop_before):
+            if third == 1:
+                is_note = stop_before.endswith(".json")
+                with stopped_before_note(stop_before) if is_note else stopped_after_append():
                     job(self.data_dir, options=self.options)
             final = job(self.data_dir, options=self.options)
         return final
@@ -72,7 +79,7 @@ def reading(reading_id, seconds, **channels):
 @pytest.mark.parametrize(
     ("name", "stop_before"),
     [
-        ("stream_labelled_readings", None),
+        ("stream_labelled_readings", "commit"),
         ("stream_recorder_upsert", "done.json"),
         ("stream_minute_stats", "begun.json"),
         ("stream_recording_sessions", "done.json"),
@@ -100,6 +107,47 @@ def test_rows_set_aside_are_stored_once(spark, fleet_dir, tmp_path, name, table,
     assert_same_rows(stored, readings.select("reading_id").distinct().toArrow())
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_labelled_readings",
+        "stream_minute_stats",
+        "stream_overheat_episodes",
+        "stream_recorder_upsert",
+        "stream_recording_sessions",
+    ],
+)
+def test_one_old_reading_leaves_other_days_and_machines_alone(spark, feed, name, set_conf):
+    def hot_then_cool(first_id, machine, start):
+        for minute, degrees in [(15, 70.0), (17, 20.0)]:
+            ts = start + timedelta(minutes=minute)
+            row = {"machine": machine, "ts": ts, "received_at": ts, "air_temp_c": degrees}
+            yield {**row, "reading_id": first_id + minute}
+
+    def files():
+        return set(Path(feed.options.output_root, name).glob("*/part=*/*.parquet"))
+
+    sessions = enumerate(product(MACHINES, SESSIONS[1:]))
+    history = [row for number, session in sessions for row in hot_then_cool(100 * number, *session)]
+    feed.deliver("recorder_readings", history)
+    jobs()[name](spark, feed.data_dir, options=feed.options)
+    before = files()
+
+    feed.deliver("recorder_readings", [{**history[0], "reading_id": 9999}])
+    set_conf({"spark.sql.maxMetadataStringLength": "100000"})
+    with written_plans() as plans:
+        final = jobs()[name](spark, feed.data_dir, options=feed.options)
+    [changed] = {file.parent.name for file in before ^ files()}
+    assert changed.startswith("part=20250330")
+    for table, read in re.findall(r"(\w+)/(part=\d+)", "".join(plans)):
+        is_summary = table in ("alerts", "levels", "sessions")
+        assert read == changed or is_summary and read[-4:] == changed[-4:]
+    if name == "stream_labelled_readings":
+        own = read_labelled(spark, feed.options.output_root, MACHINES[0])
+        assert_same_rows(own, final.where(final["machine"] == MACHINES[0]).toArrow())
+        assert len(own.inputFiles()) < len(final.inputFiles())
+
+
 def test_logger_deliveries_in_any_order_end_as_the_latest(spark, feed, files):
     job = partial(stream_logger_files, spark)
     inventory = feed.in_three_deliveries(job, "deliveries.updates/begun.json")
@@ -166,10 +214,51 @@ def test_live_dryness_falls_during_runs_and_ends_near_the_lab_value(spark, large
     signalled = minutes[minutes["can_stop"]]
     assert len(signalled) and (signalled["estimated_dryness"] <= signalled["target_dryness"]).all()
 
-    feed = Feed(tmp_path, larger_dir)
-    arrivals = feed.tables["recorder_readings"].sort_by("received_at").to_pylist()
-    saved = f"{trained.output_root}/stream_live_dryness"
-    for part in (arrivals[:20_001], arrivals[20_001:]):
-        feed.deliver("recorder_readings", part)
+
+def live_minutes_by_hand(data_dir, models, default_target):
+    runs = {run["run_id"]: run for run in plain(data_dir, "valid_runs").to_pylist()}
+    targets = pq.read_table(f"{data_dir}/dryness_targets.parquet").to_pandas().dropna()
+    working = [
+        {**row, "minute": row["ts"].replace(second=0, microsecond=0)}
+        for row in plain(data_dir, "stream_labelled_readings").to_pylist()
+        if runs[row["run_id"]]["kind"] in models and (row["power_kw"] is None or row["power_kw"] >= 1)
+    ]
+    dry = set()
+    for (run_id, minute), rows in sorted(grouped(working, "run_id", "minute").items()):
+        run, model = runs[run_id], models[runs[run_id]["kind"]]
+        values = {name: [row[name] for row in rows if row[name] is not None] for name in STATE_CHANNELS}
+        means = {name: fmean(own) for name, own in values.items() if own}
+        terms = model["if_missing"] | {name: model["weights"][name] * means[name] for name in means}
+        estimate = model["intercept"] + sum(terms.values())
+        entries = targets[(targets["machine"] == run["machine"]) & (targets["valid_from"] <= minute)]
+        *_, target = default_target, *entries.sort_values(["valid_from", "target_id"]).target_dryness
+        if "humidity_pct" in means and estimate <= target:
+            dry.add((run_id, minute))
+        yield run | means | {
+            "minute_start": minute,
+            "elapsed_minute": (minute - run["start_time"]) // timedelta(minutes=1),
+            "readings": len(rows),
+            "estimated_dryness": estimate,
+            "target_dryness": target,
+            "can_stop": {(run_id, minute), (run_id, minute - timedelta(minutes=1))} <= dry,
+        }
+
+
+def test_live_dryness_counts_every_reading_for_its_own_run_and_minute(spark, fleet_dir, feed):
+    job = partial(stream_live_dryness, spark, target_dryness=1.0)
+    final = feed.in_three_deliveries(job, "commit")
+    saved = Path(feed.options.output_root, "stream_live_dryness/models/live_dryness.json")
+    expected = list(live_minutes_by_hand(fleet_dir, json.loads(saved.read_text()), 1.0))
+    assert_same_rows(final, expected)
+    assert {row["can_stop"] for row in expected} == {True, False}
+
+
+def test_live_dryness_keeps_the_machines_that_are_delivered_later(spark, fleet_dir, feed, tmp_path):
+    whole = stream_live_dryness(spark, fleet_dir, options=StreamOptions(str(tmp_path / "whole")))
+    saved, rows = str(tmp_path / "whole/stream_live_dryness"), feed.tables["recorder_readings"]
+    newest = rows.sort_by([("ts", "descending")])["machine"][0].as_py()
+    for is_first in (True, False):
+        own = [row for row in rows.to_pylist() if (row["machine"] == newest) == is_first]
+        feed.deliver("recorder_readings", own)
         live = stream_live_dryness(spark, feed.data_dir, options=feed.options, model_root=saved)
-    assert_same_rows(live, whole)
+    assert_same_rows(live, whole.toArrow())
