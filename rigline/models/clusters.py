@@ -1,42 +1,52 @@
-"""K-means for each kind at once.
-
-Restarts are what finds a good grouping, and they are cheap on a small weighted summary of the rows
-(a lightweight coreset; Bachem et al., 2018). Its best centres are only the start: Lloyd's
-iteration then runs in Spark over all rows, one aggregation per step.
-"""
+"""K-means for each kind. Every restart is seeded by k-means|| and judged by its cost on all rows."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigline.models.common import by_kind, weighted_sum
+from rigline.models.common import by_kind
 
-# Up to this limit Spark keeps the top rows of each task before the shuffle.
-SUMMARY_VECTORS = 1000
-RESTARTS = 20
-MAX_STEPS = 100
+RESTARTS = 6
+MAX_STEPS = 500
 # Centres that move less than this, in standard deviations, have settled.
-SETTLED = 0.01
+SETTLED = 0.005
 
 
 def cluster(rows: DataFrame, dimensions: int, clusters: int) -> DataFrame:
     """Add each ``vector``'s ``cluster`` within its ``kind``, and its ``distance`` to the mean.
 
-    A kind gets fewer clusters only if it has fewer distinct vectors.
+    A kind gets fewer clusters only if it has fewer distinct vectors. This raises if no restart
+    settles within :data:`MAX_STEPS`.
     """
-    summaries = _summaries(rows, dimensions)
-    centres = {kind: _best_centres(*summary, clusters) for kind, summary in summaries.items()}
-    for _ in range(MAX_STEPS):
-        assigned = rows.withColumn("cluster", _nearest(centres))
-        means = _means(assigned, centres, dimensions)
-        if all(np.abs(means[kind] - centres[kind]).max() < SETTLED for kind in centres):
-            break
-        centres = means
+    kinds = [row["kind"] for row in rows.select("kind").distinct().collect()]
+    centres = {kind: _best_centres(rows.where(F.col("kind") == kind), clusters) for kind in kinds}
+    assigned = rows.withColumn("cluster", _nearest(centres))
+    means = _means(assigned, centres, dimensions)
     return assigned.withColumn("distance", F.sqrt(F.get(_squared_distances(means), "cluster")))
 
 
+def _best_centres(rows: DataFrame, clusters: int) -> np.ndarray:
+    distinct = sorted(row["vector"] for row in rows.select("vector").distinct().take(clusters + 1))
+    if len(distinct) <= clusters or clusters == 1:
+        return np.array(distinct[:clusters])
+    features = rows.select(array_to_vector("vector").alias("features"))
+
+    def restart(seed: int) -> KMeansModel:
+        settings = {"initSteps": clusters, "maxIter": MAX_STEPS, "tol": SETTLED}
+        return KMeans(k=clusters, seed=seed, **settings).fit(features)
+
+    with ThreadPoolExecutor(RESTARTS) as pool:
+        fits = [fit for fit in pool.map(restart, range(RESTARTS)) if fit.summary.numIter < MAX_STEPS]
+    if not fits:
+        raise ArithmeticError(f"No k-means restart settled within {MAX_STEPS} steps.")
+    return np.array(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters())
+
+
 def _squared_distances(centres: Mapping[str, np.ndarray]) -> Column:
     def to_centre(centre: np.ndarray) -> Column:
         gaps = [f"(vector[{place}] - {value:.17e})" for place, value in enumerate(centre)]
@@ -58,51 +68,3 @@ def _means(
     for kind, number, vector in assigned.groupBy("kind", "cluster").agg(mean).collect():
         means[kind][number] = vector
     return means
-
-
-def _summaries(rows: DataFrame, dimensions: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Distinct vectors and their weights per kind, by priority sampling that favours outliers."""
-    squares = {f"vector[{place}] * vector[{place}]": 1 / dimensions for place in range(dimensions)}
-    uniform = (F.pmod(F.xxhash64(F.col("vector").cast("array<float>")), 2**32) + 1) / 2**32
-    by_priority = Window.partitionBy("kind").orderBy(F.desc("priority"))
-    drawn = (
-        rows.groupBy("kind", "vector")
-        .count()
-        .withColumn("importance", F.col("count") * weighted_sum(squares, 1.0))
-        .withColumn("priority", F.col("importance") / uniform)
-        .withColumn("rank", F.row_number().over(by_priority))
-        .where(F.col("rank") <= SUMMARY_VECTORS)
-        .toPandas()
-    )
-    summaries = {}
-    for kind, own in drawn.sort_values("rank").groupby("kind"):
-        threshold = own["priority"].min() if len(own) == SUMMARY_VECTORS else 0.0
-        weights = own["count"] * np.maximum(1.0, threshold / own["importance"])
-        summaries[kind] = np.stack(own["vector"]), weights.to_numpy()
-    return summaries
-
-
-def _best_centres(vectors: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    if len(vectors) <= clusters:
-        return vectors
-    random = np.random.default_rng(0)
-
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None] - centres) ** 2).sum(axis=2)
-
-    def restart() -> np.ndarray:
-        centres, chance = vectors[:0], weights
-        while len(centres) < clusters:
-            centres = np.vstack([centres, random.choice(vectors, p=chance / chance.sum())])
-            chance = weights * squared(centres).min(axis=1)
-        for _ in range(MAX_STEPS):
-            shares = np.eye(clusters)[squared(centres).argmin(axis=1)].T * weights
-            if not shares.any(axis=1).all():
-                return restart()
-            before, centres = centres, shares @ vectors / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(before, centres):
-                break
-        return centres
-
-    attempts = [restart() for _ in range(RESTARTS)]
-    return min(attempts, key=lambda centres: weights @ squared(centres).min(axis=1))

@@ -1,26 +1,32 @@
 """Nearest neighbours in linear time, along randomly turned Z-order curves (Zhang et al., 2012).
 
 Rows that are close in space are mostly close on such a curve, and a pair that one curve tears apart
-another keeps together. Spark sorts the rows along each curve, and a task compares every row with
-those around it. Dense regions thus cost no more per row than sparse ones.
+another keeps together. Spark ranks the rows along each curve, and every row is compared with the
+candidates in its own block of the curve and the two beside it. Where one owner has a long stretch of
+the curve to itself, only the rows at its ends are candidates, so its rows look past their own kind.
+Blocks follow from the ranks alone, and no result depends on how the rows are partitioned.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigline.functions.columns import quotient
+from rigline.operators.keyed import attach
+from rigline.operators.ordered import balanced, by_line, gapless_index, running, total
+from rigline.sources.scratch import stage
+
 CURVES = 5
-# Each block of rows is compared with itself and this many rows before and after it.
-BLOCK_ROWS = 128
-MARGIN_ROWS = 256
+BLOCK_ROWS = 256
+# How far into one owner's stretch of the curve its rows stay candidates.
+EDGE_ROWS = 24
 
 _BITS = 24
-_BATCHES_IN_MEMORY = 25
+_CURVE = ("kind", "curve")
 _FOUND = "id BIGINT, neighbour BIGINT, distance DOUBLE"
 
 
@@ -31,13 +37,15 @@ def nearest_neighbours(rows: DataFrame, count: int) -> DataFrame:
     between their ``vector`` columns. Now and then a slightly farther row stands in for one of the
     nearest, but a row gets fewer than ``count`` only if there are no more.
     """
-    position = F.pandas_udf(_curve_positions, "binary")("vector", "curve")
-    along_curves = (
-        rows.withColumn("curve", F.explode(F.sequence(F.lit(1), F.lit(CURVES))))
-        .orderBy("kind", "curve", position, F.xxhash64("id"))
-        .select("kind", "curve", "id", "owner", "vector")
-    )
-    found = along_curves.mapInPandas(partial(_search, _reserve(rows, count), count), _FOUND)
+    # At most two edges of one owner lie side by side, so a block holds enough foreign rows.
+    edge = max(EDGE_ROWS, count)
+    block_rows = max(BLOCK_ROWS, (2 * edge + 1) * count)
+    placed = _with_blocks(_ranked(rows), edge, block_rows)
+
+    beside = F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1))
+    candidates = _gathered(placed.where("is_candidate").withColumn("block", beside), "other_")
+    queries = _gathered(placed, "", quotient(F.col("rank"), block_rows))
+    found = attach(queries, candidates, [*_CURVE, "block"]).mapInPandas(partial(_search, count), _FOUND)
     nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, count)
     return (
         found.groupBy("id")
@@ -47,14 +55,35 @@ def nearest_neighbours(rows: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _reserve(rows: DataFrame, count: int) -> pd.DataFrame:
-    """At most ``2 * count`` rows per kind, among which every owner finds enough foreign ones."""
+def _ranked(rows: DataFrame) -> DataFrame:
+    position = F.pandas_udf(_curve_positions, "binary")("vector", "curve")
+    curves = rows.withColumn("curve", F.explode(F.sequence(F.lit(1), F.lit(CURVES))))
+    order = ["position", F.xxhash64("id"), "id"]
+    along = balanced(curves.withColumn("position", position), _CURVE, order)
+    return gapless_index(*along, "rank").drop("position")
+
+
+def _with_blocks(ranked: DataFrame, edge: int, block_rows: int) -> DataFrame:
+    """Add ``is_candidate``, and the ``block`` that the candidates before a row have got to."""
+    rank = F.col("rank")
+    # Rows near a cut are lent to the chunk on the other side, so that it sees their owners.
+    chunks = F.sequence(quotient(rank - edge, block_rows), quotient(rank + edge, block_rows))
+    around = Window.partitionBy(*_CURVE, "chunk").orderBy("rank").rowsBetween(-edge, edge)
+    marked = stage(
+        ranked.withColumn("chunk", F.explode(chunks))
+        .withColumn("is_candidate", F.min("owner").over(around) != F.max("owner").over(around))
+        .where(F.col("chunk") == quotient(rank, block_rows))
+    )
+    so_far = {"so_far": total(F.col("is_candidate").cast("long"))}
+    counted = running(marked, by_line(_CURVE, "rank"), so_far)
+    return stage(counted.withColumn("block", quotient(F.col("so_far"), block_rows)))
 
-    def first(some: DataFrame, limit: int, *key: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*key).orderBy("id"))
-        return some.withColumn("place", place).where(F.col("place") <= limit).drop("place")
 
-    return first(first(rows, count, "kind", "owner"), 2 * count, "kind").toPandas()
+def _gathered(rows: DataFrame, prefix: str, *split_by: Column) -> DataFrame:
+    names = ("id", "owner", "vector")
+    members = F.sort_array(F.collect_list(F.struct(*names))).alias("members")
+    arrays = [F.col("members")[name].alias(f"{prefix}{name}s") for name in names]
+    return rows.groupBy(*_CURVE, "block", *split_by).agg(members).select(*_CURVE, "block", *arrays)
 
 
 def _curve_positions(vectors: pd.Series, curves: pd.Series) -> pd.Series:
@@ -70,39 +99,15 @@ def _curve_positions(vectors: pd.Series, curves: pd.Series) -> pd.Series:
     return pd.Series(map(bytes, np.packbits(bits.reshape(len(points), -1), axis=1)))
 
 
-def _search(
-    reserve: pd.DataFrame, count: int, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    for some in batched(batches, _BATCHES_IN_MEMORY):
-        for (kind, _), section in pd.concat(some).groupby(["kind", "curve"]):
-            spare = reserve[(reserve["kind"] == kind) & ~reserve["id"].isin(section["id"])]
-            yield pd.concat(_search_section(pd.concat([section, spare]), len(section), count))
-
-
-def _search_section(section: pd.DataFrame, queries: int, count: int) -> Iterator[pd.DataFrame]:
-    ids, points = section["id"].to_numpy(), np.stack(section["vector"])
-    owners, _ = pd.factorize(section["owner"])
-    foreign_to = cache(lambda owner: np.flatnonzero(owners != owner))
-
-    def nearest(rows: np.ndarray, candidates: np.ndarray) -> pd.DataFrame:
-        others = points[candidates]
-        scores = (others**2).sum(axis=1) - 2 * points[rows] @ others.T
-        scores[owners[rows, None] == owners[candidates]] = np.inf
-        kept = min(count, len(candidates))
-        best = candidates[np.argpartition(scores, kept - 1, axis=1)[:, :kept]]
-        row, other = np.repeat(rows, kept), best.ravel()
-        distance = np.linalg.norm(points[row] - points[other], axis=1)
-        pairs = pd.DataFrame({"id": ids[row], "neighbour": ids[other], "distance": distance})
-        return pairs[owners[row] != owners[other]]
-
-    for start in range(0, queries, BLOCK_ROWS):
-        block = np.arange(start, min(start + BLOCK_ROWS, queries))
-        around = np.arange(max(start - MARGIN_ROWS, 0), min(block[-1] + MARGIN_ROWS, len(ids)))
-        yield nearest(block, around)
-        # An owner that crowds this part of the curve also looks past its own rows.
-        present, shares = np.unique(owners[around], return_counts=True)
-        for owner in present[3 * shares > len(around)]:
-            foreign = foreign_to(owner)
-            middle = np.searchsorted(foreign, start)
-            beyond = foreign[max(middle - MARGIN_ROWS, 0) : middle + MARGIN_ROWS]
-            yield nearest(block[owners[block] == owner], beyond)
+def _search(count: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for block in (row for batch in batches for row in batch.itertuples()):
+        points, others = np.stack(block.vectors), np.stack(block.other_vectors)
+        scores = (others**2).sum(axis=1) - 2 * points @ others.T
+        owners, _ = pd.factorize(np.concatenate([block.owners, block.other_owners]))
+        scores[owners[: len(points), None] == owners[len(points) :]] = np.inf
+        kept = min(count, len(others))
+        row = np.repeat(np.arange(len(points)), kept)
+        other = np.argpartition(scores, kept - 1, axis=1)[:, :kept].ravel()
+        distance = np.linalg.norm(points[row] - others[other], axis=1)
+        pairs = {"id": block.ids[row], "neighbour": block.other_ids[other], "distance": distance}
+        yield pd.DataFrame(pairs)[np.isfinite(scores[row, other])]

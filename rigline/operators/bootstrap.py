@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigline.operators.keyed import attach
-from rigline.operators.shards import sum_over_shards
+from rigline.operators.shards import Shard, sum_over_shards
 from rigline.sources.scratch import stage
 
 REPLICATES = 999
@@ -19,8 +19,8 @@ def bootstrap_mean_interval(
 ) -> DataFrame:
     """One row per key: ``n_values``, their ``mean`` and its percentile interval, low to high.
 
-    A large group is resampled within random shards, which differs from resampling it as a whole
-    by about one part in :data:`SHARD_VALUES`. Seeds come from the data, so a rerun draws the same.
+    Every replicate is ``n`` draws from all ``n`` values, however many shards these lie in: the
+    shards' numbers of draws are multinomial. Seeds come from the data, so a rerun draws the same.
     """
     numbers = rows.withColumn("_number", F.col(value).cast("double"))
     groups = stage(
@@ -57,5 +57,26 @@ def bootstrap_mean_interval(
     )
 
 
-def _resampled_sums(shard: np.ndarray, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).choice(shard[:, 0], (REPLICATES, len(shard))).sum(axis=1)
+def draws_before(position: int, n: int, seed: int) -> np.ndarray:
+    """For each replicate, how many of ``n`` draws from ``n`` values hit one before the position.
+
+    The values are halved again and again, with a binomial draw that is seeded by its place. Shards
+    therefore agree on their numbers without hearing from each other.
+    """
+    low, high, before, within = 0, n, np.zeros(REPLICATES, int), np.full(REPLICATES, n)
+    while low < position < high:
+        middle = (low + high) // 2
+        left = np.random.default_rng([seed, low, high]).binomial(within, (middle - low) / (high - low))
+        if position <= middle:
+            high, within = middle, left
+        else:
+            low, before, within = middle, before + left, within - left
+    return before + within * (position == high)
+
+
+def _resampled_sums(shard: Shard) -> np.ndarray:
+    bounds = (shard.first_row, shard.first_row + len(shard.values))
+    start, end = (draws_before(bound, shard.group_rows, shard.seed) for bound in bounds)
+    replicates = np.repeat(np.arange(REPLICATES), end - start)
+    random = np.random.default_rng([shard.seed, shard.first_row])
+    return np.bincount(replicates, random.choice(shard.values[:, 0], len(replicates)), REPLICATES)

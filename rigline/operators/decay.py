@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigline.operators.keyed import attach
-from rigline.operators.shards import sum_over_shards
+from rigline.operators.shards import Shard, sum_over_shards
 from rigline.sources.scratch import stage
 
 SHARD_POINTS = 8192
@@ -38,9 +38,9 @@ def fit_decay(
     def tau_at(position: np.ndarray) -> np.ndarray:
         return np.clip(low * (high / low) ** ((position + 1) / 2), low, high)
 
-    def moments(shard: np.ndarray, _seed: int) -> np.ndarray:
+    def moments(shard: Shard) -> np.ndarray:
         # Measuring the decay from 1 keeps its digits when a series is much shorter than tau.
-        fall, values = np.expm1(-shard[:, :1] / tau_at(_NODES)), shard[:, 1:]
+        fall, values = np.expm1(-shard.values[:, :1] / tau_at(_NODES)), shard.values[:, 1:]
         return np.hstack([values, fall, fall * fall, fall * values]).sum(axis=0)
 
     @F.pandas_udf("floor DOUBLE, amplitude DOUBLE, tau DOUBLE")

@@ -1,108 +1,114 @@
 """Least-squares offsets of the nodes of a graph from measured differences along its links.
 
-The normal equations are the graph's weighted Laplacian, solved by conjugate gradients with the
-degrees as preconditioner. A component of checked size is solved inside one task. Larger ones are
-solved by Spark, with one join of links and nodes per iteration.
+The normal equations are the graph's weighted Laplacian. Spark solves them for all components at once
+by conjugate gradients, with one join of links and nodes per step. The preconditioner cuts the sorted
+nodes into blocks of a fixed size and solves each exactly, so only links between blocks cost steps.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import stacked
+from rigline.functions.columns import quotient, stacked
 from rigline.operators.keyed import attach
-from rigline.sources.scratch import stage
+from rigline.operators.ordered import balanced, gapless_index
+from rigline.sources.scratch import LoopState, stage
 
-TASK_LINKS = 1_000_000
+BLOCK_NODES = 512
 
-# Iteration stops when no node is further than this from the mean that its links ask of it.
-_TOLERANCE = 1e-11
+# A block that holds all links of its nodes is singular without this addition to its diagonal.
+_GROUNDING = 1e-12
 
 
-def least_squares_offsets(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def least_squares_offsets(
+    links: DataFrame, tolerance: float, max_steps: int = 1000, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """The ``offset`` of each linked ``node``; each component's offsets sum to 0.
 
     ``links`` has ``component``, the nodes ``a`` and ``b``, a positive ``weight`` and the measured
-    ``difference``. The sum of ``weight * (offset(a) - offset(b) - difference) ** 2`` is least.
+    ``difference``. Every offset is provably within ``tolerance`` of the one that makes the sum of
+    ``weight * (offset(a) - offset(b) - difference) ** 2`` least. If ``max_steps`` do not get there,
+    this raises.
     """
-    sizes = links.groupBy("component").agg((F.count("*") > task_links).alias("is_large"))
-    sized = stage(attach(links, sizes, ["component"]))
-    schema = f"node {links.schema['a'].dataType.simpleString()}, offset DOUBLE"
-    small = sized.where("NOT is_large").groupBy("component").applyInPandas(_solve_in_task, schema)
-    large = sized.where("is_large")
-    return small if large.isEmpty() else small.union(_solve_with_joins(large))
-
-
-def _solve_in_task(links: pd.DataFrame) -> pd.DataFrame:
-    places, nodes = pd.factorize(pd.concat([links["a"], links["b"]]))
-    a, b = places.reshape(2, -1)
-    weight = links["weight"].to_numpy(float)
-
-    def net(differences: np.ndarray) -> np.ndarray:
-        return np.bincount(places, np.concatenate([weight * differences, -weight * differences]))
-
-    degree = np.bincount(places, np.tile(weight, 2))
-    offset, residual = np.zeros(len(nodes)), net(links["difference"].to_numpy())
-    direction, previous = np.zeros(len(nodes)), np.inf
-    while np.abs(residual / degree).max() > _TOLERANCE:
-        energy = residual @ (residual / degree)
-        direction, previous = residual / degree + energy / previous * direction, energy
-        image = net(direction[a] - direction[b])
-        step = energy / (direction @ image)
-        offset, residual = offset + step * direction, residual - step * image
-        residual -= degree * residual.sum() / degree.sum()
-    return pd.DataFrame({"node": nodes, "offset": offset - offset.mean()})
-
-
-def _solve_with_joins(links: DataFrame) -> DataFrame:
+    state = LoopState()
+    nodes, arcs = _equations(links, block_nodes)
+    nodes = state.replace(nodes)
+    for steps in range(max_steps + 1):
+        # What is left acts like currents, and no path resists them more than a chain of weak links.
+        error_bound = F.expr("sum(abs(residual)) / 2 * count(*) / min(weakest)")
+        is_open = (error_bound > tolerance).alias("is_open")
+        components = nodes.groupBy("component").agg(is_open, F.avg("offset").alias("mean"))
+        judged = attach(nodes, components, ["component"])
+        if components.where("is_open").isEmpty():
+            return judged.selectExpr("node", "offset - mean AS offset")
+        if steps < max_steps:
+            nodes = state.replace(_step(judged, arcs, state).select(*nodes.columns))
+    raise ArithmeticError(f"The offsets are not within {tolerance} after {max_steps} steps.")
+
+
+def _equations(links: DataFrame, block_nodes: int) -> tuple[DataFrame, DataFrame]:
+    """The numbered nodes in their state before the first step, and the arcs between the numbers."""
     a, b, difference = F.col("a"), F.col("b"), F.col("difference")
     both_ways = stacked(
         {"node": a, "other": b, "difference": difference},
         {"node": b, "other": a, "difference": -difference},
     )
-    arcs = links.select("component", "weight", both_ways)
-    nodes = stage(
-        arcs.groupBy("component", "node")
-        .agg(F.expr("sum(weight) AS degree"), F.expr("sum(weight * difference) AS residual"))
-        .withColumns({"offset": F.lit(0.0), "direction": F.expr("residual / degree")})
+    arcs = (
+        links.select("component", F.col("weight").cast("double"), both_ways)
+        .groupBy("component", "node", "other")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(weight * difference) AS asked"))
     )
-    while not nodes.where(_is_unsettled()).isEmpty():
-        nodes = _iterate(nodes, arcs)
-    means = nodes.groupBy("component").agg(F.avg("offset").alias("mean"))
-    return attach(nodes, means, ["component"]).selectExpr("node", "offset - mean AS offset")
-
-
-def _is_unsettled() -> Column:
-    return F.abs(F.col("residual") / F.col("degree")) > _TOLERANCE
+    totals = arcs.groupBy("component", "node").agg(
+        *map(F.expr, ["sum(weight) AS degree", "min(weight) AS weakest", "sum(asked) AS residual"])
+    )
+    nodes = stage(gapless_index(*balanced(totals, [], ["component", "node"]), "number"))
+    for end, name in [("node", "number"), ("other", "neighbour")]:
+        arcs = attach(arcs, nodes.select("node", "number").toDF(end, name), [end])
+    arcs = stage(arcs.select("number", "neighbour", "weight"))
+
+    block = quotient(F.col("number"), block_nodes)
+    inner = (
+        arcs.where(block == quotient(F.col("neighbour"), block_nodes))
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("neighbour", "weight")).alias("arcs"))
+        .selectExpr("number", "arcs.neighbour AS neighbours", "arcs.weight AS weights")
+    )
+    start = {"block": block, **dict.fromkeys(["offset", "direction", "energy", "guess"], F.lit(0.0))}
+    return nodes.join(inner, "number", "left").withColumns(start), arcs
 
 
-def _iterate(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
+def _step(nodes: DataFrame, arcs: DataFrame, state: LoopState) -> DataFrame:
     """One conjugate-gradient step for all components; those that have settled stand still."""
+    guessed = state.replace(nodes.groupBy("block").applyInPandas(_solve_block, nodes.schema))
+    energies = guessed.groupBy("component").agg(F.expr("sum(residual * guess) AS new_energy"))
+    direction = F.expr("guess + nvl(try_divide(new_energy, energy), 0) * direction")
+    turned = attach(guessed, energies, ["component"]).withColumn("direction", direction)
     pulls = (
-        attach(arcs, nodes.selectExpr("node AS other", "direction"), ["other"])
-        .groupBy("node")
+        attach(arcs, turned.selectExpr("number AS neighbour", "direction"), ["neighbour"])
+        .groupBy("number")
         .agg(F.expr("sum(weight * direction) AS pull"))
     )
     image = F.expr("degree * direction - pull")
-    mapped = stage(nodes.join(pulls, "node").withColumn("image", image))
-
-    energy = F.expr("sum(residual * residual / degree)")
-    step = F.when(F.bool_or(_is_unsettled()), energy / F.expr("sum(direction * image)"))
-    steps = mapped.groupBy("component").agg(step.otherwise(0.0).alias("step"), energy.alias("old"))
-    moved = (
-        attach(mapped, steps, ["component"])
-        .withColumn("offset", F.expr("offset + step * direction"))
-        .withColumn("residual", F.expr("residual - step * image"))
-    )
+    mapped = state.replace(turned.join(pulls, "number").withColumn("image", image))
+    length = F.expr("if(bool_or(is_open), max(new_energy) / sum(direction * image), 0) AS length")
+    moved = {
+        "offset": F.expr("offset + length * direction"),
+        "residual": F.expr("residual - length * image"),
+        "energy": F.col("new_energy"),
+    }
+    stepped = attach(mapped, mapped.groupBy("component").agg(length), ["component"]).withColumns(moved)
     # Residuals sum to 0 in theory; what floating point adds to that could never be iterated away.
-    turns = moved.groupBy("component").agg(
-        F.try_divide(energy, F.max("old")).alias("turn"),
-        F.expr("sum(residual) / sum(degree) AS excess"),
-    )
-    return stage(
-        attach(moved, turns, ["component"])
-        .withColumn("residual", F.expr("residual - degree * excess"))
-        .withColumn("direction", F.expr("residual / degree + coalesce(turn, 0) * direction"))
-        .select(*nodes.columns)
-    )
+    excess = stepped.groupBy("component").agg(F.expr("sum(residual) / sum(degree) AS excess"))
+    balanced_out = F.expr("residual - degree * excess")
+    return attach(stepped, excess, ["component"]).withColumn("residual", balanced_out)
+
+
+def _solve_block(block: pd.DataFrame) -> pd.DataFrame:
+    """The offsets that would explain the block's residuals if all other nodes stood still."""
+    block = block.sort_values("number")
+    matrix, first = np.diag(block["degree"] * (1 + _GROUNDING)), block["number"].iloc[0]
+    for row, neighbours, weights in zip(matrix, block["neighbours"], block["weights"]):
+        if neighbours is not None:
+            row[neighbours - first] = -weights
+    return block.assign(guess=np.linalg.solve(matrix, block["residual"]))

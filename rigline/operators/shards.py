@@ -1,18 +1,30 @@
 """Additive NumPy work on groups of any size."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigline.operators.keyed import attach
+
+
+class Shard(NamedTuple):
+    """The ``values`` of the rows from ``first_row`` on, of a group with a ``seed`` of its own."""
+
+    values: np.ndarray
+    first_row: int
+    group_rows: int
+    seed: int
+
 
 def sum_over_shards(
     rows: DataFrame,
     key: Sequence[str],
     columns: Sequence[str],
-    work: Callable[[np.ndarray, int], np.ndarray],
+    work: Callable[[Shard], np.ndarray],
     *,
     size: str,
     row_id: str,
@@ -20,32 +32,36 @@ def sum_over_shards(
 ) -> DataFrame:
     """One row per key, with ``sums``: the arrays that ``work`` gives for its shards, added up.
 
-    ``size`` is a key column with the number of the key's rows. A group of more than ``shard_rows``
-    is dealt by ``row_id`` into random shards of about that size. ``work`` gets a shard's double
-    ``columns`` as a matrix with sorted rows, and a seed that depends only on key and shard.
+    ``size`` is a key column with the number of the key's rows. A group is dealt by ``row_id`` into
+    random shards of about ``shard_rows``. A shard has its double ``columns`` as a sorted matrix.
     """
 
     @F.pandas_udf("array<double>")
-    def apply(shards: pd.Series, seeds: pd.Series) -> pd.Series:
-        matrices = (values.reshape(len(columns), -1).T for values in shards)
-        return pd.Series(map(work, matrices, map(abs, seeds)), dtype=object)
+    def apply(flat: pd.Series, firsts: pd.Series, sizes: pd.Series, seeds: pd.Series) -> pd.Series:
+        matrices = (values.reshape(len(columns), -1).T for values in flat)
+        shards = map(Shard, matrices, firsts, sizes, map(abs, seeds))
+        return pd.Series(map(work, shards), dtype=object)
 
     def sums_of(some: DataFrame) -> DataFrame:
-        shard = F.pmod(F.xxhash64(row_id), F.ceil(F.col(size) / shard_rows))
         values = F.concat(*(F.col("_rows")[name] for name in columns))
         return (
-            some.groupBy(*key, shard.alias("_shard"))
+            some.groupBy(*key, "_first")
             .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("_rows"))
-            .select(*key, apply(values, F.xxhash64(*key, "_shard")).alias("sums"))
+            .select(*key, apply(values, "_first", size, F.xxhash64(*key)).alias("sums"))
         )
 
     is_split = F.col(size) > shard_rows
+    shard = F.pmod(F.xxhash64(row_id), F.ceil(F.col(size) / shard_rows))
+    dealt = rows.where(is_split).withColumn("_shard", shard)
+    first = F.sum("count").over(Window.partitionBy(*key).orderBy("_shard")) - F.col("count")
+    firsts = dealt.groupBy(*key, "_shard").count().select(*key, "_shard", first.alias("_first"))
     added = (
-        sums_of(rows.where(is_split))
+        sums_of(attach(dealt, firsts, [*key, "_shard"]))
         .select(*key, F.posexplode_outer("sums").alias("_place", "_sum"))
         .groupBy(*key, "_place")
         .agg(F.sum("_sum").alias("_sum"))
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("_place", "_sum")))["_sum"].alias("sums"))
     )
-    return sums_of(rows.where(~is_split)).union(added)
+    # The sum over a single shard is that shard's array, which need not be taken apart.
+    return sums_of(rows.where(~is_split).withColumn("_first", F.lit(0))).union(added)

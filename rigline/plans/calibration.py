@@ -26,6 +26,8 @@ RECORDER_VARIANCE = 0.04
 LOGGER_VARIANCE = 0.25
 DRIFT_PER_SECOND = 0.01
 
+OFFSET_TOLERANCE_C = 0.001
+
 _DOWNLOAD = ("machine", "src_file", "sensor")
 
 
@@ -62,7 +64,7 @@ def logger_offset_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_difference AS difference",
     )
     shared = _per_sensor(pairs, F.sum("shared_times").alias("shared_times"))
-    offsets = least_squares_offsets(links).toDF("sensor", "offset_c")
+    offsets = least_squares_offsets(links, OFFSET_TOLERANCE_C).toDF("sensor", "offset_c")
     return sensors.join(shared, "sensor", "left").join(offsets, "sensor", "left").fillna(0)
 
 

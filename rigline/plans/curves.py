@@ -60,7 +60,10 @@ def run_curve_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     baselines = first_per_key(curves, MACHINE_SETTING, ["start_time", "run_id"]).select(
         *MACHINE_SETTING, F.col("run_id").alias("baseline_run_id"), F.col("curve").alias("baseline")
     )
-    return attach(curves, baselines, MACHINE_SETTING).select(
+    # A pair is small but costs the product of its lengths, so tasks must not be sized by bytes.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = attach(curves, baselines, MACHINE_SETTING).repartition(tasks, "run_id")
+    return pairs.select(
         "run_id",
         "machine",
         "baseline_run_id",

@@ -1,70 +1,84 @@
 """Where on a load water is left, from infrared camera frames and the run's estimated dryness."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import finite, stacked
-from rigline.operators.keyed import attach
+from rigline.experiments.runs import in_runs, valid_runs
+from rigline.functions.columns import finite, is_true, quotient
+from rigline.functions.times import MINUTE, micros_between
+from rigline.models.common import ModelStore
+from rigline.operators.keyed import attach, last_per_key
+from rigline.plans.dryness import HELD_OUT_FROM, fused_estimates
 from rigline.sources.scratch import stage
+from rigline.sources.tables import Fleet
 
-# A pixel this much hotter than the median of its neighbourhood is a reflection.
-GLARE_DEGREES = 5.0
-# A pixel is wet if it is colder than its load's mean by this many standard deviations, and by more
-# than the camera's noise.
-WET_DEVIATIONS = 1.5
-CAMERA_NOISE_C = 0.5
+# Earlier frames of a run show a load that is still drying, or the empty chamber if its end is wrong.
+FINAL_STRETCH = MINUTE
+# A pixel this much hotter than the median of its frame is a reflection.
+GLARE_DEGREES = 8.0
+# Evaporation keeps a wet place at least this much colder than the median of its frames.
+WET_DEGREES = 1.5
 
-_PIXEL = ("run_id", "pixel_row", "pixel_col")
+
+def ir_camera_frame_fusion(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_root: str | None = None,
+    model_root: str | None = None,
+    held_out_from: str = HELD_OUT_FROM,
+) -> DataFrame:
+    """Map the water left on each load, from the camera frames of its run's last minute.
+
+    A frame that was sent twice counts once, in its most complete and then its latest upload.
+    """
+    fleet = Fleet(spark, data_dir)
+    uploads = (
+        in_runs(fleet.ir_frames(), valid_runs(fleet.protocol()))
+        .where(micros_between("ts", "end_time") <= FINAL_STRETCH)
+        .withColumn("n_pixels", F.array_size("pixels"))
+    )
+    frames = last_per_key(uploads, ["machine", "ts"], ["n_pixels", "frame_id"])
+    estimates = fused_estimates(fleet, ModelStore(spark, output_root, model_root), held_out_from)
+    return moisture_map(frames, estimates)
 
 
 def moisture_map(frames: DataFrame, estimates: DataFrame) -> DataFrame:
     """One row per run and pixel, with its ``local_dryness`` and whether it is a ``wet`` spot.
 
-    ``frames`` has ``run_id``, ``pixel_row``, ``pixel_col`` and ``temperature_c``; a run's frames
-    are averaged. ``estimates`` comes from :func:`rigline.plans.dryness.fused_estimates`.
+    ``frames`` has ``run_id``, ``machine``, ``width`` and ``pixels``. ``estimates`` comes from
+    :func:`rigline.plans.dryness.fused_estimates`.
 
     The camera sees differences well but is biased as a whole, and the run's estimate has the right
-    level but no place. So each pixel departs from that estimate by the infrared calibration's slope
-    times its own departure from the load's mean temperature, and the map averages to the estimate.
-    Evaporation cools, so wet spots are cold ones; they are found even for a run without estimate.
+    level but no place. So a pixel's ``contrast_c`` is its mean departure from the median of each
+    frame, and the infrared calibration turns that into a departure from the estimate. The map thus
+    averages to the estimate, and wet spots are found even for a run without one. A pixel that is
+    dead or in glare in all its frames has ``frames`` 0 and no verdict.
     """
-    image = stage(_without_glare(frames))
-    temperature = F.col("temperature_c")
-    loads = image.groupBy("run_id").agg(
-        F.avg(temperature).alias("mean_c"), F.stddev_pop(temperature).alias("deviation_c")
-    )
+    image = stage(_mean_image(frames))
+    loads = image.groupBy("run_id").agg(F.avg("contrast_c").alias("mean_contrast"))
     levels = loads.join(estimates.select("run_id", "fused_dryness", "ir_slope"), "run_id", "left")
-    contrast = temperature - F.col("mean_c")
-    local = F.col("fused_dryness") + F.coalesce("ir_slope", F.lit(0.0)) * contrast
-    wet_below = -F.greatest(WET_DEVIATIONS * F.col("deviation_c"), F.lit(CAMERA_NOISE_C))
     return attach(image, levels, ["run_id"]).select(
         *image.columns,
         F.col("fused_dryness").alias("load_dryness"),
-        local.alias("local_dryness"),
-        (contrast < wet_below).alias("wet"),
+        F.expr("fused_dryness + nvl(ir_slope, 0) * (contrast_c - mean_contrast) AS local_dryness"),
+        (F.col("contrast_c") <= -WET_DEGREES).alias("wet"),
     )
 
 
-def _without_glare(frames: DataFrame) -> DataFrame:
-    """Each run's mean image, with glare replaced by the median of its three-by-three pixels."""
-    measured = F.col("measured")
-    image = frames.groupBy(*_PIXEL).agg(F.avg(finite("temperature_c")).alias("measured")).dropna()
-    offsets = [F.lit(offset) for offset in (-1, 0, 1)]
-    steps = stacked(*({"down": down, "right": right} for down in offsets for right in offsets))
-    is_glare = measured > F.col("typical") + GLARE_DEGREES
-    return (
-        image.select("*", steps)
-        .withColumn("pixel_row", F.expr("pixel_row + down"))
-        .withColumn("pixel_col", F.expr("pixel_col + right"))
-        .groupBy(*_PIXEL)
-        .agg(
-            F.max(F.when(F.expr("down = 0 AND right = 0"), measured)).alias("measured"),
-            F.median(measured).alias("typical"),
-        )
-        .where(measured.isNotNull())
-        .select(
-            *_PIXEL,
-            F.when(is_glare, F.col("typical")).otherwise(measured).alias("temperature_c"),
-            is_glare.alias("glare"),
-        )
+def _mean_image(frames: DataFrame) -> DataFrame:
+    ordered = F.sort_array(F.filter("pixels", lambda pixel: finite(pixel).isNotNull()))
+    pixels = (
+        frames.withColumn("ordered", ordered)
+        .withColumn("median", F.get("ordered", quotient(F.size("ordered"), 2).cast("int")))
+        .select("run_id", "machine", "width", "median", F.posexplode("pixels").alias("place", "value"))
+    )
+    is_glare = is_true(finite("value") > F.col("median") + GLARE_DEGREES)
+    usable = F.when(~is_glare, finite("value"))
+    position = [F.expr("place div width AS pixel_row"), F.expr("place % width AS pixel_col")]
+    return pixels.groupBy("run_id", "machine", *position).agg(
+        F.count(usable).alias("frames"),
+        F.bool_or(is_glare).alias("glare"),
+        F.avg(usable).alias("temperature_c"),
+        F.avg(usable - F.col("median")).alias("contrast_c"),
     )

@@ -11,7 +11,7 @@ from rigline.models.linear import fit_ridge, predict
 from rigline.models.network import fit_networks, network_estimate
 from rigline.models.similarity import nearest_neighbours
 from rigline.plans import dryness, patterns
-from rigline.plans.moisture import moisture_map
+from rigline.plans.moisture import ir_camera_frame_fusion, moisture_map
 from tests.compare import assert_same_rows, plain
 
 FEATURES = list(RECORDER_FEATURES)
@@ -139,6 +139,13 @@ def test_ridge_ignores_constant_inputs_and_those_it_never_saw(spark):
     assert [row.y for row in scored] == [pytest.approx(49), pytest.approx(49), None]
 
 
+def test_ridge_uses_an_input_that_few_training_rows_have(spark):
+    rare = "if(id < 4, double(id), NULL)"
+    training = spark.range(100).selectExpr("'pulse' AS kind", f"{rare} AS a", f"nvl({rare}, 9) AS y")
+    scored = predict(training, fit_ridge(training, ["a"], "y"), "estimate").toPandas()
+    np.testing.assert_allclose(scored["estimate"], scored["y"], atol=0.1)
+
+
 def test_network_learns_what_no_line_can_from_many_shards(spark):
     rows = spark.range(60_000).selectExpr("id", "sin(id) AS a", "sin(id / 7) AS b")
     rows = rows.selectExpr("*", "'pulse' AS kind", "a * b AS y")
@@ -193,16 +200,40 @@ def test_neighbours_are_found_beyond_a_crowd_of_one_owner(spark, others):
     assert recall(found, range(len(points)), points, owners) >= 0.95
 
 
-def test_moisture_map_finds_the_cold_patch_and_keeps_the_runs_level(spark):
-    def degrees(row, col):
-        return {(1, 1): 24.0, (1, 2): 24.0, (4, 4): 90.0, (5, 0): None}.get((row, col), 30.0)
+def test_neighbours_do_not_depend_on_the_partitioning(spark, set_conf):
+    points = np.random.default_rng(0).normal(size=(4000, 6))
+    owners = np.arange(len(points)) % 7
+    in_one_part = nearest_neighbours(vector_rows(spark, points, owners), 5).toArrow()
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_rows(nearest_neighbours(vector_rows(spark, points, owners), 5), in_one_part)
+    assert recall(in_one_part.to_pandas(), range(len(points)), points, owners) >= 0.95
+
 
-    pixels = [(run, r, c, degrees(r, c)) for run in (1, 1, 2) for r in range(6) for c in range(6)]
-    frames = spark.createDataFrame(pixels, ["run_id", "pixel_row", "pixel_col", "temperature_c"])
+def test_moisture_map_finds_the_cold_patch_and_keeps_the_runs_level(spark):
+    pixels = [{7: 24.0, 8: 24.0, 30: None}.get(place, 30.0) for place in range(36)]
+    with_glare = [*pixels[:28], 90.0, float("nan")]
+    shots = [(1, "m", 6, pixels), (1, "m", 6, with_glare), (2, "m", 6, with_glare)]
+    frames = spark.createDataFrame(shots, ["run_id", "machine", "width", "pixels"])
     estimates = spark.createDataFrame([(1, 0.8, -0.1)], ["run_id", "fused_dryness", "ir_slope"])
-    image = moisture_map(frames, estimates).toPandas().set_index(frames.columns[:3]).sort_index()
-    assert list(image.index[image["wet"]]) == [(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 1, 2)]
+    position = ["run_id", "pixel_row", "pixel_col"]
+    image = moisture_map(frames, estimates).toPandas().set_index(position).sort_index()
+    assert list(image.query("wet == True").index) == [(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 1, 2)]
     assert list(image.index[image["glare"]]) == [(1, 4, 4), (2, 4, 4)]
+    assert list(image.index[image["wet"].isna()]) == [(1, 5, 0), (2, 4, 4), (2, 4, 5)]
     local = image["local_dryness"]
     assert local[1].mean() == pytest.approx(0.8) and local[2].isna().all()
     assert local[1, 1, 1] - local[1, 0, 0] == pytest.approx(0.6)
+
+
+def test_every_run_with_final_frames_gets_a_map_and_wetter_loads_show_more_water(spark, larger_dir):
+    pixels = ir_camera_frame_fusion(spark, larger_dir).toPandas()
+    frames = pd.read_parquet(f"{larger_dir}/ir_frames.parquet").query("width > 0")
+    frames = frames[frames["pixels"].str.len() > 0]
+    runs = plain(larger_dir, "valid_runs").to_pandas().sort_values(["start_time", "run_id"])
+    shots = runs.merge(frames).query("start_time <= ts <= end_time").groupby("frame_id").last()
+    final = shots[shots["end_time"] - shots["ts"] <= pd.Timedelta(minutes=1)]
+    sizes = final["pixels"].str.len().groupby(final["run_id"]).max()
+    assert pixels.groupby("run_id").size().to_dict() == sizes.to_dict()
+
+    labels = plain(larger_dir, "run_sensor_table").to_pandas().set_index("run_id")["dryness"]
+    assert pixels["wet"].astype(float).groupby(pixels["run_id"]).mean().corr(labels) > 0.2

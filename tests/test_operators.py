@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rigline.experiments.labels import add_dryness
 from rigline.operators import ordered
-from rigline.operators.bootstrap import bootstrap_mean_interval
+from rigline.operators.bootstrap import bootstrap_mean_interval, draws_before
 from rigline.operators.components import connected_components
 from rigline.operators.decay import fit_decay
 from rigline.operators.least_squares import fitted_values
@@ -117,6 +117,14 @@ def test_bootstrap_of_a_split_group_is_normal_and_repeatable(spark):
     assert first == second
 
 
+def test_shards_share_a_replicates_draws_multinomially():
+    counts = np.diff([draws_before(position, 3000, seed=7) for position in (0, 700, 1999, 3000)], axis=0)
+    shares = np.array([700, 1299, 1001]) / 3000
+    assert (counts.sum(axis=0) == 3000).all()
+    assert counts.mean(axis=1) == pytest.approx(3000 * shares, abs=3)
+    assert counts.var(axis=1) == pytest.approx(3000 * shares * (1 - shares), rel=0.15)
+
+
 def test_decay_fit_recovers_exact_curves_of_any_length(spark):
     curves = [(20_000, 5000.0, 40.0), (30, 10.0, -3.0), (8, 9000.0, 50.0), (50, 77.0, 0.0)]
     points = (
@@ -146,19 +154,21 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys(range(201, 301), 200)
 
 
-def offsets(spark, links, **options):
+def offsets(spark, links, tolerance, **options):
     rows = table(spark, "component INT, a INT, b INT, weight BIGINT, difference DOUBLE", links)
-    return dict(least_squares_offsets(rows, **options).collect())
+    return dict(least_squares_offsets(rows, tolerance, **options).collect())
 
 
-def test_offsets_along_a_long_uneven_chain(spark):
+def test_offsets_along_an_uneven_chain_that_is_longer_than_a_block(spark):
     draw = random.Random(0)
-    links = [(0, n + 1, n, draw.choice([1, 5000]), draw.random()) for n in range(500)]
+    links = [(0, n + 1, n, draw.choice([1, 5000]), draw.random()) for n in range(900)]
     true = np.array([0, *accumulate(link[-1] for link in links)])
-    assert offsets(spark, links) == pytest.approx(dict(enumerate(true - true.mean())), abs=1e-5)
+    expected = dict(enumerate(true - true.mean())) | {1000: 0.875, 1001: -0.875, 2000: 0, 2001: 0}
+    links += [(1, 1000, 1001, 1, 1.0), (1, 1000, 1001, 3, 2.0), (2, 2000, 2001, 1, 0.0)]
+    assert offsets(spark, links, 1e-5) == pytest.approx(expected, abs=1e-5)
 
 
-def test_offsets_by_joins_equal_offsets_in_one_task(spark):
+def test_offsets_that_do_not_settle_in_time_are_an_error(spark):
     links = [(0, 0, 1, 3, 0.5), (0, 1, 2, 1, 0.2), (0, 0, 2, 7, -0.1), (0, 0, 1, 2, 0.4)]
-    links += [(1, 5, 6, 1, 1.0), (1, 5, 6, 3, 2.0), (2, 8, 9, 1, 0.0)]
-    assert offsets(spark, links, task_links=1) == pytest.approx(offsets(spark, links), abs=1e-9)
+    with pytest.raises(ArithmeticError, match="after 1 steps"):
+        offsets(spark, links, 0.001, max_steps=1, block_nodes=1)
