@@ -8,7 +8,7 @@ from rigline.functions.cells import sensor_name
 from rigline.functions.columns import all_present
 from rigline.operators.intervals import asof_interval_filter
 from rigline.operators.keyed import attach, first_per_key
-from rigline.operators.ordered import Series, by_line, forward_fill
+from rigline.operators.ordered import Series, by_line, fill_sparse
 from rigline.operators.pivot import pivot_to_arrays
 from rigline.sources.quarantine import fail_on_any, rejected
 from rigline.sources.scratch import stage
@@ -28,7 +28,7 @@ def with_sensor(lines: DataFrame, files: Series | None = None) -> DataFrame:
     An unreadable serial hides the ones above it: its lines come from an unknown device. ``files``
     says how the lines form files, if not as in the loaded table.
     """
-    filled = forward_fill(lines, files or by_line(FILE, ties=["line_id"]), ["serial_number"])
+    filled = fill_sparse(lines, files or by_line(FILE, ties=["line_id"]), "serial_number")
     return filled.withColumn("sensor", sensor_name("serial_number"))
 
 
@@ -101,4 +101,4 @@ def wide_series(series: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def series_in_runs(sensor_lines: DataFrame, protocol: DataFrame) -> DataFrame:
     """The long series at the times that lie inside the protocol line started last before them."""
-    return long_series(asof_interval_filter(placed(sensor_lines), protocol, RUN_MATCH))
+    return long_series(asof_interval_filter(sensor_lines, protocol, RUN_MATCH))

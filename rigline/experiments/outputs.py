@@ -18,6 +18,7 @@ READINGS_IN_RUNS = "data_timestamps_filtered_datarecorder"
 LOGGER_IN_RUNS = "data_usb_logger"
 LABELLED_READINGS = "datarecorder_with_dryness"
 RECORDER_SERIES = "recorder_series"
+OWN_LINES_IN_RUNS = "recorder_lines_in_runs"
 
 _LOGGER_TIME_HEADER = "Time"
 

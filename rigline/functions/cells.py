@@ -23,6 +23,8 @@ UNREADABLE = "unreadable_text"
 
 _YEAR = r"(?!0000)\d{4}"
 _DAY_FIRST_MINUTE = rf"\d\d?\.\d\d?\.{_YEAR} \d\d?:\d\d"
+_ISO_MINUTE = rf"{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d"
+_ISO_SECONDS = r":\d\d(?:\.\d{1,6})?"
 _COMMA_NUMBER = r"-?\d{1,9}(?:,\d{1,15})?"
 
 
@@ -70,10 +72,8 @@ POINT_NUMBER = CellFormat(
 )
 MINUTE_TIME = CellFormat(_DAY_FIRST_MINUTE, _from_day_first)
 LOGGER_TIME = CellFormat(rf"{_DAY_FIRST_MINUTE}(?::\d\d)?", _from_day_first)
-ISO_TIME = CellFormat(
-    rf"{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?",
-    lambda text: text.try_cast("timestamp_ntz"),
-)
+ISO_TIME = CellFormat(_ISO_MINUTE + _ISO_SECONDS, lambda text: text.try_cast("timestamp_ntz"))
+ISO_MINUTE_OR_TIME = CellFormat(f"{_ISO_MINUTE}(?:{_ISO_SECONDS})?", ISO_TIME.convert)
 TEXT = CellFormat(r"(?s).*", filled_text)
 
 _FORMAT_BY_TYPE = {

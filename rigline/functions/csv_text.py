@@ -42,8 +42,8 @@ class Dialect:
 
     def first_line(self, content: Column) -> Column:
         """The first of the :meth:`lines`, or null, found without splitting the rest."""
-        line = F.regexp_extract(self.decode(content), r"\A(?: *\r?(?:\n|\z))*+([^\n]*?)\r?(?:\n|\z)", 1)
-        return F.nullif(line, F.lit(""))
+        after_empty_lines = r"\A(?: *\r?(?:\n|\z))*+([^\n]*?)\r?(?:\n|\z)"
+        return F.nullif(F.regexp_extract(self.decode(content), after_empty_lines, 1), F.lit(""))
 
     def cells(self, line: Column) -> Column:
         """The cells of a line, still in their quotes. An unclosed quote ends with the line."""

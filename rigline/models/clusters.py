@@ -1,7 +1,7 @@
-"""K-means for each kind. Every restart is seeded by k-means|| and judged by its cost on all rows."""
+"""K-means for each kind. Each restart is seeded by k-means|| and judged on all rows."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigline.concurrency import side_by_side
 from rigline.models.common import by_kind
 
 RESTARTS = 6
@@ -40,8 +41,9 @@ def _best_centres(rows: DataFrame, clusters: int) -> np.ndarray:
         settings = {"initSteps": clusters, "maxIter": MAX_STEPS, "tol": SETTLED}
         return KMeans(k=clusters, seed=seed, **settings).fit(features)
 
-    with ThreadPoolExecutor(RESTARTS) as pool:
-        fits = [fit for fit in pool.map(restart, range(RESTARTS)) if fit.summary.numIter < MAX_STEPS]
+    restarts = [partial(restart, seed) for seed in range(RESTARTS)]
+    attempts = side_by_side(rows.sparkSession, *restarts)
+    fits = [fit for fit in attempts if fit.summary.numIter < MAX_STEPS]
     if not fits:
         raise ArithmeticError(f"No k-means restart settled within {MAX_STEPS} steps.")
     return np.array(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters())

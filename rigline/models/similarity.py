@@ -2,9 +2,9 @@
 
 Rows that are close in space are mostly close on such a curve, and a pair that one curve tears apart
 another keeps together. Spark ranks the rows along each curve, and every row is compared with the
-candidates in its own block of the curve and the two beside it. Where one owner has a long stretch of
-the curve to itself, only the rows at its ends are candidates, so its rows look past their own kind.
-Blocks follow from the ranks alone, and no result depends on how the rows are partitioned.
+candidates in its own block of the curve and the two beside it. Where one owner has a long stretch
+of the curve to itself, only the rows at its ends are candidates, so its rows look past their own
+kind. Blocks follow from the ranks alone, and no result depends on how the rows are partitioned.
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,8 @@ def nearest_neighbours(rows: DataFrame, count: int) -> DataFrame:
     beside = F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1))
     candidates = _gathered(placed.where("is_candidate").withColumn("block", beside), "other_")
     queries = _gathered(placed, "", quotient(F.col("rank"), block_rows))
-    found = attach(queries, candidates, [*_CURVE, "block"]).mapInPandas(partial(_search, count), _FOUND)
+    blocks = attach(queries, candidates, [*_CURVE, "block"])
+    found = blocks.mapInPandas(partial(_search, count), _FOUND)
     nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, count)
     return (
         found.groupBy("id")

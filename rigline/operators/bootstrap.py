@@ -65,8 +65,8 @@ def draws_before(position: int, n: int, seed: int) -> np.ndarray:
     """
     low, high, before, within = 0, n, np.zeros(REPLICATES, int), np.full(REPLICATES, n)
     while low < position < high:
-        middle = (low + high) // 2
-        left = np.random.default_rng([seed, low, high]).binomial(within, (middle - low) / (high - low))
+        middle, random = (low + high) // 2, np.random.default_rng([seed, low, high])
+        left = random.binomial(within, (middle - low) / (high - low))
         if position <= middle:
             high, within = middle, left
         else:

@@ -14,15 +14,14 @@ twice, so stage points that are costly to compute.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigline.functions.columns import all_present, column, field, quoted
-from rigline.functions.times import DAY, HOUR, floor_to, from_micros, micros, time_bin
+from rigline.functions.times import DAY, HOUR, from_micros, micros, time_bin
 from rigline.operators.keyed import attach, unbounded
-from rigline.operators.ordered import Series, highest, running
 from rigline.operators.rows import union_by_name
 from rigline.sources.scratch import stage
 
@@ -51,13 +50,16 @@ class TimeMatch:
     bin_width: int = HOUR
 
 
-def interval_tag_join(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
+def interval_tag_join(
+    points: DataFrame, intervals: DataFrame, on: TimeMatch, occupied: DataFrame | None = None
+) -> DataFrame:
     """Keep the points inside an interval, with the columns of the winning one that holds them.
 
     After a nested interval ends, the outer one applies again. The interval's columns replace
-    columns of the same name.
+    columns of the same name. ``occupied`` may stand in for the first pass over the points, if it
+    has a key and time in each of their bins.
     """
-    spans = _winning_spans(points, _tagged(intervals, on), on)
+    spans = _winning_spans(points if occupied is None else occupied, _tagged(intervals, on), on)
     return _unpack_tag(_join_spans(points, spans, on, "inner"))
 
 
@@ -78,24 +80,7 @@ def asof_join_backward(points: DataFrame, marks: DataFrame, on: TimeMatch) -> Da
 
     There is no limit on the distance, and a mark needs no end.
     """
-    starts = _tagged(marks.where(all_present([*on.by, on.start])), on).select(
-        *on.by, micros(on.start).alias("piece_from"), "_tag"
-    )
-    bin_starts = _occupied_bins(points, on).withColumnRenamed("time_bin", "piece_from")
-    cuts = (
-        union_by_name([starts, bin_starts])
-        .groupBy(*on.by, "piece_from")
-        .agg(F.max("_tag").alias("_tag"))
-        .withColumn("time_bin", floor_to(F.col("piece_from"), on.bin_width))
-    )
-    in_bin = Window.partitionBy(*on.by, "time_bin").orderBy("piece_from")
-    until = F.coalesce(F.lead("piece_from").over(in_bin), F.col("time_bin") + on.bin_width)
-    spans = running(
-        cuts.withColumn("piece_until", until),
-        Series(on.by, ["piece_from"], F.col("time_bin")),
-        {"_tag": highest(F.col("_tag"))},
-    )
-    return _unpack_tag(_join_spans(points, spans, on, "left"))
+    return _unpack_tag(_join_spans(points, _latest_spans(points, marks, on), on, "left"))
 
 
 def asof_interval_filter(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
@@ -104,11 +89,11 @@ def asof_interval_filter(points: DataFrame, intervals: DataFrame, on: TimeMatch)
     This keeps less than :func:`interval_semi_join`: an interval that has ended, or whose end is
     missing or inverted, hides earlier ones that are still open.
     """
-    fields = [on.start, *on.ties, on.end]
-    hidden = [f"_interval_{place}" for place in range(len(fields))]
-    marks = intervals.select(*on.by, *fields).toDF(*on.by, *hidden)
-    latest = asof_join_backward(points, marks, replace(on, start=hidden[0], ties=hidden[1:-1]))
-    return latest.where(column(on.time) <= F.col(hidden[-1])).drop(*hidden)
+    spans = _latest_spans(points, intervals.select(*on.by, on.start, *on.ties, on.end), on)
+    until = micros(field("_tag", on.end)) + 1
+    inside = spans.where(F.col("piece_from") < until)
+    clipped = inside.withColumn("piece_until", F.least("piece_until", until))
+    return _join_spans(points, clipped, on, "left_semi")
 
 
 def aligned_blocks(intervals: DataFrame, on: TimeMatch) -> DataFrame:
@@ -200,13 +185,36 @@ def _winning_spans(points: DataFrame, tagged: DataFrame, on: TimeMatch) -> DataF
     )
 
 
+def _latest_spans(points: DataFrame, marks: DataFrame, on: TimeMatch) -> DataFrame:
+    """Cut each bin at its marks. Up to the first of them, the last mark of an earlier bin holds."""
+    starts = (
+        _tagged(marks.where(all_present([*on.by, on.start])), on)
+        .groupBy(*on.by, micros(on.start).alias("piece_from"))
+        .agg(F.expr("max(_tag) AS _tag"))
+        .withColumn("time_bin", F.expr(_floor("piece_from", str(on.bin_width))))
+        .select(*on.by, "time_bin", F.struct("piece_from", "_tag").alias("mark"))
+    )
+    in_order = Window.partitionBy(*on.by).orderBy("time_bin")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        union_by_name([starts, _occupied_bins(points, on)])
+        .groupBy(*on.by, "time_bin")
+        .agg(F.expr("sort_array(collect_list(mark)) AS marks"))
+        .withColumn("_tag", F.max(F.expr("try_element_at(marks, -1)._tag")).over(earlier))
+        .withColumn("marks", F.expr("array(struct(time_bin AS piece_from, _tag)) || marks"))
+        .select(*on.by, "time_bin", "marks", F.posexplode("marks").alias("place", "mark"))
+        .selectExpr("*", "mark.*", "get(marks, place + 1).piece_from AS next_from")
+        .withColumn("piece_until", F.coalesce("next_from", F.col("time_bin") + on.bin_width))
+    )
+
+
 def _join_spans(points: DataFrame, spans: DataFrame, on: TimeMatch, how: str) -> DataFrame:
     bounds = spans.select(
         *on.by,
         F.col("time_bin").alias("_bin"),
         from_micros("piece_from").alias("_from"),
         from_micros("piece_until").alias("_until"),
-        "_tag",
+        *(["_tag"] if how in ("inner", "left") else []),
     )
     inside = F.expr(f"_from <= {quoted(on.time)} AND {quoted(on.time)} < _until")
     binned = points.withColumn("_bin", time_bin(on.time, on.bin_width))

@@ -1,8 +1,9 @@
 """Least-squares offsets of the nodes of a graph from measured differences along its links.
 
-The normal equations are the graph's weighted Laplacian. Spark solves them for all components at once
-by conjugate gradients, with one join of links and nodes per step. The preconditioner cuts the sorted
-nodes into blocks of a fixed size and solves each exactly, so only links between blocks cost steps.
+The normal equations are the graph's weighted Laplacian. Spark solves them for all components at
+once by conjugate gradients, with one join of links and nodes per step. The preconditioner cuts the
+sorted nodes into blocks of a fixed size and solves each exactly, so only links between blocks cost
+steps.
 """
 
 import numpy as np
@@ -74,8 +75,8 @@ def _equations(links: DataFrame, block_nodes: int) -> tuple[DataFrame, DataFrame
         .agg(F.collect_list(F.struct("neighbour", "weight")).alias("arcs"))
         .selectExpr("number", "arcs.neighbour AS neighbours", "arcs.weight AS weights")
     )
-    start = {"block": block, **dict.fromkeys(["offset", "direction", "energy", "guess"], F.lit(0.0))}
-    return nodes.join(inner, "number", "left").withColumns(start), arcs
+    zeros = dict.fromkeys(["offset", "direction", "energy", "guess"], F.lit(0.0))
+    return nodes.join(inner, "number", "left").withColumns({"block": block, **zeros}), arcs
 
 
 def _step(nodes: DataFrame, arcs: DataFrame, state: LoopState) -> DataFrame:
@@ -97,7 +98,8 @@ def _step(nodes: DataFrame, arcs: DataFrame, state: LoopState) -> DataFrame:
         "residual": F.expr("residual - length * image"),
         "energy": F.col("new_energy"),
     }
-    stepped = attach(mapped, mapped.groupBy("component").agg(length), ["component"]).withColumns(moved)
+    lengths = mapped.groupBy("component").agg(length)
+    stepped = attach(mapped, lengths, ["component"]).withColumns(moved)
     # Residuals sum to 0 in theory; what floating point adds to that could never be iterated away.
     excess = stepped.groupBy("component").agg(F.expr("sum(residual) / sum(degree) AS excess"))
     balanced_out = F.expr("residual - degree * excess")

@@ -8,7 +8,7 @@ inherits from a table with one summary row per chunk.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rigline.functions.columns import any_present, column, named, quotient
@@ -98,11 +98,7 @@ def running(
     summaries = chunked.groupBy("_place").agg(
         *named({slot: aggregate.summarise(order) for slot, aggregate in slots.items()})
     )
-    earlier_chunks = (
-        Window.partitionBy(*(F.col("_place")[name] for name in series.key))
-        .orderBy("_place._chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_chunks = _earlier_chunks(series)
     inherited = summaries.withColumns(
         {slot: each.accumulate(F.col(slot)).over(earlier_chunks) for slot, each in slots.items()}
     ).where(any_present(slots))
@@ -131,6 +127,40 @@ def forward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> Dat
     return running(rows, series, {name: latest(column(name)) for name in columns})
 
 
+def fill_sparse(rows: DataFrame, series: Series, name: str) -> DataFrame:
+    """:func:`forward_fill` for a column that rarely changes, without sorting the rows.
+
+    Each chunk lists the places at which the value changes, and its rows look theirs up.
+    """
+    chunked = rows.withColumn("_place", F.struct(*series.key, series.chunk.alias("_chunk")))
+    order, value, marks = sort_key(series.order), column(name), F.col("_marks")
+    mark = F.when(value.isNotNull(), F.struct(order.alias("at"), value.alias("value")))
+    changes = F.filter(
+        marks, lambda each, i: ~each["value"].eqNullSafe(F.get(marks, i - 1)["value"])
+    )
+
+    def last_value(some: Column) -> Column:
+        return F.try_element_at(some, F.lit(-1))["value"]
+
+    inherited = F.last(last_value(marks), ignorenulls=True).over(_earlier_chunks(series))
+    chunks = (
+        chunked.groupBy("_place")
+        .agg(F.sort_array(F.collect_list(mark)).alias("_marks"))
+        .withColumns({"_marks": changes, "_inherited": inherited})
+    )
+    above = last_value(F.filter(marks, lambda each: each["at"] <= order))
+    filled = chunked.join(chunks, "_place", "left")
+    return filled.withColumn(name, F.coalesce(value, above, "_inherited")).drop(*chunks.columns)
+
+
+def _earlier_chunks(series: Series) -> WindowSpec:
+    return (
+        Window.partitionBy(*(F.col("_place")[name] for name in series.key))
+        .orderBy("_place._chunk")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+
 def gapless_index(rows: DataFrame, series: Series, name: str = "x") -> DataFrame:
     """Number the ``n`` rows of each series from 0 to ``n - 1``."""
     return running(rows, series, {name: total(F.lit(1))}, include_current=False)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigline.concurrency import side_by_side
 from rigline.experiments import loggers
 from rigline.experiments.labels import label_table, with_labels
 from rigline.experiments.outputs import logger_export, recorder_export
@@ -52,7 +53,8 @@ def machine_batch(
 
     A machine with a missing, empty or doubled folder, or with a file that cannot be opened, gets a
     status and an entry in ``quarantine/machine_folders`` instead of new outputs, and never stops
-    another. Such files, unreadable cells and unused logger lines go to ``quarantine/machine_batch``.
+    another. Such files, unreadable cells and unused logger lines go to
+    ``quarantine/machine_batch``.
 
     The files come from the folders below ``input_root``, or else from the inbox table. A ``kind``
     holds for all chosen machines in place of the table ``machines``; with both, no table is read.
@@ -86,11 +88,13 @@ def machine_batch(
         statuses = stage(_statuses(catalog, problems, machines))
         ready = statuses.where(F.col("status") == "ok").select("machine", "kind")
         inputs = _parse(contents, ready, formats)
-        totals = _export(inputs, ready, formats, root)
-
         unopened = rejected(failures.withColumn("src_row", F.lit(None)), F.col("failure"))
-        write_quarantine(problems, root, "machine_folders", machine)
-        write_quarantine(inputs.set_aside().union(unopened), root, "machine_batch", machine)
+        totals, _, _ = side_by_side(
+            spark,
+            lambda: _export(inputs, ready, formats, root),
+            lambda: write_quarantine(problems, root, "machine_folders", machine),
+            lambda: write_quarantine(inputs.set_aside(unopened), root, "machine_batch", machine),
+        )
         return attach(statuses.select("machine", "status"), totals, ["machine"], "left")
 
     return stage_outcome(spark, run)
@@ -103,12 +107,12 @@ class _Inputs:
     recorder: DataFrame
     recorder_names: DataFrame
     protocol: DataFrame
-    logger: DataFrame
     lab_sheet: DataFrame
+    logger: DataFrame
 
-    def set_aside(self) -> DataFrame:
+    def set_aside(self, files: DataFrame) -> DataFrame:
         tables = (self.recorder, self.protocol, self.logger, self.lab_sheet)
-        return union_by_name([*map(unreadable, tables), loggers.unused_lines(self.logger)])
+        return union_by_name([*map(unreadable, tables), loggers.unused_lines(self.logger), files])
 
 
 def _statuses(catalog: DataFrame, problems: DataFrame, machines: DataFrame) -> DataFrame:
@@ -128,24 +132,35 @@ def _parse(contents: DataFrame, ready: DataFrame, formats: scans.RigFormats) ->
     usable = attach(contents, ready, ["machine"], "left_semi")
     recorder, protocol, logger, lab = (usable.where(F.col("role") == role) for role in NEEDED_ROLES)
     line_id = F.struct(*_LINE_ORDER)
-    logger_lines = scans.read_logger(logger, formats).withColumn("line_id", line_id)
-    return _Inputs(
-        recorder=stage(scans.read_recorder(recorder, formats)),
-        recorder_names=stage(scans.recorder_names(recorder)),
-        protocol=stage(scans.read_protocol(protocol).withColumn("run_id", line_id)),
-        logger=stage(loggers.with_sensor(stage(logger_lines))),
-        lab_sheet=stage(scans.read_lab_sheet(lab).withColumn("weighing_id", line_id)),
+    tables = side_by_side(
+        contents.sparkSession,
+        lambda: stage(scans.read_recorder(recorder, formats)),
+        lambda: stage(scans.recorder_names(recorder)),
+        lambda: stage(scans.read_protocol(protocol).withColumn("run_id", line_id)),
+        lambda: stage(scans.read_lab_sheet(lab).withColumn("weighing_id", line_id)),
+        lambda: loggers.with_sensor(
+            stage(scans.read_logger(logger, formats).withColumn("line_id", line_id))
+        ).transform(stage),
     )
+    return _Inputs(*tables)
 
 
 def _export(inputs: _Inputs, ready: DataFrame, formats: scans.RigFormats, root: str) -> DataFrame:
     """Write the three outputs, and return each machine's figures from the very rows written."""
-    runs = with_labels(runs_with_settings(inputs.protocol, ready), label_table(inputs.lab_sheet, ready))
-    readings = in_runs(inputs.recorder.drop(UNREADABLE), runs)
-    labelled = stage(attach(readings, inputs.recorder_names, ["machine"], "left"))
     layouts = attach(ready, inputs.recorder_names, ["machine"], "left")
-    sensors = stage(attach(ready, loggers.machine_sensors(inputs.logger), ["machine"], "left"))
-    wide = stage(loggers.wide_series(loggers.series_in_runs(inputs.logger, inputs.protocol), sensors))
+    sensors = attach(ready, loggers.machine_sensors(inputs.logger), ["machine"], "left")
+
+    def label() -> DataFrame:
+        runs = runs_with_settings(inputs.protocol, ready)
+        labels = label_table(inputs.lab_sheet, ready)
+        readings = in_runs(inputs.recorder.drop(UNREADABLE), with_labels(runs, labels))
+        return stage(attach(readings, inputs.recorder_names, ["machine"], "left"))
+
+    def pivot() -> DataFrame:
+        series = loggers.series_in_runs(inputs.logger, inputs.protocol)
+        return stage(loggers.wide_series(series, sensors))
+
+    labelled, wide = side_by_side(ready.sparkSession, label, pivot)
     exports = [
         recorder_export(labelled.drop("dryness"), layouts, list(formats.channels)),
         logger_export(wide, sensors),

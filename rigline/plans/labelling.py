@@ -4,16 +4,19 @@ Each job takes one ``machine`` or all. A rerun replaces the chosen machines' out
 entries below ``output_root`` and leaves those of the others.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rigline.concurrency import side_by_side
 from rigline.experiments import loggers
 from rigline.experiments.labels import labelled_runs
 from rigline.experiments.outputs import logger_export, recorder_export
-from rigline.experiments.runs import in_runs, runs_with_settings
+from rigline.experiments.runs import RUN_MATCH, runs_with_settings
 from rigline.functions.settings import SETTING
+from rigline.functions.times import from_micros, time_bin
+from rigline.operators.intervals import interval_tag_join
 from rigline.operators.keyed import attach
-from rigline.operators.rows import union_by_name
 from rigline.sources.exports import write_exports
 from rigline.sources.quarantine import unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage
@@ -36,12 +39,13 @@ def recorder_in_runs(
     unreadable time match nothing and are quarantined.
     """
     fleet, root = Fleet(spark, data_dir, machine), output_folder(spark, output_root)
-    protocol = fleet.protocol()
-    runs = runs_with_settings(protocol, fleet.machines())
-    tagged = stage(in_runs(fleet.readings(), runs).select(*TAGGED_COLUMNS, "kind"))
-    write_exports(root, [recorder_export(tagged, chosen_machines(fleet))], ["ts", "reading_id"])
-    write_quarantine(unreadable(protocol), root, "recorder_in_runs", machine)
-    return tagged.drop("kind")
+    runs = runs_with_settings(fleet.protocol(), fleet.machines())
+    tagged, _ = side_by_side(
+        spark,
+        lambda: _export_readings(fleet, runs, TAGGED_COLUMNS, root),
+        lambda: write_quarantine(unreadable(fleet.protocol()), root, "recorder_in_runs", machine),
+    )
+    return tagged
 
 
 def labelled_readings(
@@ -57,12 +61,15 @@ def labelled_readings(
     Readings without a label stay. Unreadable protocol and lab cells are quarantined.
     """
     fleet, root = Fleet(spark, data_dir, machine), output_folder(spark, output_root)
-    readings = in_runs(fleet.readings(), labelled_runs(fleet))
-    labelled = stage(readings.select(*LABELLED_COLUMNS, "kind"))
-    write_exports(root, [recorder_export(labelled, chosen_machines(fleet))], ["ts", "reading_id"])
-    entries = unreadable(fleet.protocol()).unionByName(unreadable(fleet.lab_sheet()))
-    write_quarantine(entries, root, "labelled_readings", machine)
-    return labelled.drop("kind")
+
+    def export() -> DataFrame:
+        return _export_readings(fleet, labelled_runs(fleet), LABELLED_COLUMNS, root)
+
+    def quarantine() -> None:
+        entries = unreadable(fleet.protocol()).unionByName(unreadable(fleet.lab_sheet()))
+        write_quarantine(entries, root, "labelled_readings", machine)
+
+    return side_by_side(spark, export, quarantine)[0]
 
 
 def logger_in_runs(
@@ -84,17 +91,34 @@ def logger_in_runs(
     require_rows(lines, machine)
     if strict:
         loggers.require_unambiguous(lines)
-    unused = loggers.unused_lines(lines)
-    sensors = loggers.machine_sensors(lines)
-    wide = stage(loggers.wide_series(loggers.series_in_runs(lines, fleet.protocol()), sensors))
-    write_exports(root, [logger_export(wide, sensors)], ["ts"])
-    write_quarantine(unused.unionByName(unreadable(lines)), root, "logger_in_runs", machine)
-    return wide
-
-
-def chosen_machines(fleet: Fleet) -> DataFrame:
-    """The machines that get recorder outputs, listed or not, with their ``kind``."""
-    tables = (fleet.raw(name).select("machine") for name in ("recorder_readings", "run_protocol"))
-    names = union_by_name(tables).distinct()
+
+    def export() -> DataFrame:
+        sensors = loggers.machine_sensors(lines)
+        series = loggers.series_in_runs(lines, fleet.protocol())
+        wide = stage(loggers.wide_series(series, sensors))
+        write_exports(root, [logger_export(wide, sensors)], ["ts"])
+        return wide
+
+    def quarantine() -> None:
+        entries = loggers.unused_lines(lines).unionByName(unreadable(lines))
+        write_quarantine(entries, root, "logger_in_runs", machine)
+
+    return side_by_side(spark, export, quarantine)[0]
+
+
+def _export_readings(fleet: Fleet, runs: DataFrame, columns: Sequence[str], root: str) -> DataFrame:
+    """Export the readings inside the runs. Each machine with readings or runs gets a file."""
+    # One pass over the readings finds both the machines and the hours that the join must serve.
+    hour = from_micros(time_bin("ts", RUN_MATCH.bin_width)).alias("ts")
+    hours, runs = side_by_side(
+        fleet.spark,
+        lambda: stage(fleet.raw("recorder_readings").select("machine", hour).distinct()),
+        lambda: stage(runs),
+    )
+    names = hours.select("machine").union(fleet.raw("run_protocol").select("machine")).distinct()
     require_rows(names, fleet.machine)
-    return attach(names, fleet.machines().select("machine", "kind"), ["machine"], "left")
+    machines = attach(names, fleet.machines().select("machine", "kind"), ["machine"], "left")
+    inside = interval_tag_join(fleet.readings(), runs, RUN_MATCH, occupied=hours)
+    rows = stage(inside.select(*columns, "kind"))
+    write_exports(root, [recorder_export(rows, machines)], ["ts", "reading_id"])
+    return rows.drop("kind")

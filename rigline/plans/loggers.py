@@ -49,7 +49,7 @@ def logger_pivot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the logger readings that lie inside any of their machine's logger windows."""
     fleet = Fleet(spark, data_dir)
-    lines = loggers.staged_lines(fleet)
+    lines = loggers.with_sensor(fleet.logger_lines()).select(*SERIES_COLUMNS)
     on = intervals.TimeMatch(by=["machine"])
     inside = intervals.interval_semi_join(lines, fleet.logger_windows(), on)
     return loggers.long_series(inside).drop("line_id")

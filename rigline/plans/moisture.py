@@ -12,7 +12,7 @@ from rigline.plans.dryness import HELD_OUT_FROM, fused_estimates
 from rigline.sources.scratch import stage
 from rigline.sources.tables import Fleet
 
-# Earlier frames of a run show a load that is still drying, or the empty chamber if its end is wrong.
+# Earlier frames show a load that is still drying, or the empty chamber if the run's end is wrong.
 FINAL_STRETCH = MINUTE
 # A pixel this much hotter than the median of its frame is a reflection.
 GLARE_DEGREES = 8.0
@@ -68,10 +68,11 @@ def moisture_map(frames: DataFrame, estimates: DataFrame) -> DataFrame:
 
 def _mean_image(frames: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.filter("pixels", lambda pixel: finite(pixel).isNotNull()))
+    each_pixel = F.posexplode("pixels").alias("place", "value")
     pixels = (
         frames.withColumn("ordered", ordered)
         .withColumn("median", F.get("ordered", quotient(F.size("ordered"), 2).cast("int")))
-        .select("run_id", "machine", "width", "median", F.posexplode("pixels").alias("place", "value"))
+        .select("run_id", "machine", "width", "median", each_pixel)
     )
     is_glare = is_true(finite("value") > F.col("median") + GLARE_DEGREES)
     usable = F.when(~is_glare, finite("value"))

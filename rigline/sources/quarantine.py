@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from rigline.functions.cells import UNREADABLE
 from rigline.functions.columns import field, stacked
-from rigline.sources.stored import Layout, StoredTable
+from rigline.sources.stored import replace_machines
 
 LINE = ("machine", "src_file", "src_row")
 
-_LAYOUT = Layout(buckets=8)
-
 
 def unreadable(rows: DataFrame, keep: Sequence[Column | str] = LINE) -> DataFrame:
     """One row per cell that could not be read, with ``column_name``, ``cell`` and ``reason``."""
@@ -33,16 +31,8 @@ def rejected(rows: DataFrame, reason: Column | str) -> DataFrame:
 def write_quarantine(
     entries: DataFrame, root: str, job: str, machine: str | None = None
 ) -> DataFrame:
-    """Replace the entries of one machine, or of all, in ``<root>/quarantine/<job>`` and read it."""
-    spark, path = entries.sparkSession, f"{root}/quarantine/{job}"
-    table = StoredTable(spark, path, entries.schema, _LAYOUT.bucket_of("machine"))
-    if machine is None:
-        table.update(lambda stored: entries)
-    else:
-        bucket = table.touched_by(spark.range(1).select(F.lit(machine).alias("machine")))
-        others = F.col("machine") != machine
-        table.update(lambda stored: stored.where(others).unionByName(entries), bucket)
-    return table.read()
+    """Replace and return the entries of one machine, or of all, in ``<root>/quarantine/<job>``."""
+    return replace_machines(entries, f"{root}/quarantine/{job}", machine)
 
 
 def fail_on_any(entries: DataFrame) -> None:

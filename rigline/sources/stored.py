@@ -67,7 +67,7 @@ def table_layout(spark: SparkSession, folder: str, wanted: Layout) -> Layout:
 
 
 def onward(starts: Collection[int], places: Collection[int]) -> set[int]:
-    """The :meth:`Layout.place_of` partitions that are not before every start in their own bucket."""
+    """The :meth:`Layout.place_of` partitions from the earliest start in their own bucket on."""
     earliest = {start % MAX_BUCKETS: start for start in sorted(starts, reverse=True)}
     return {place for place in places if place >= earliest.get(place % MAX_BUCKETS, place + 1)}
 
@@ -112,7 +112,8 @@ class _PartitionedFolder:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. No other partition is even listed."""
         reader = self.spark.read.schema(self.schema)
-        folders = [f"{self.path}/{PARTITION}={value}" for value in sorted(self._existing(partitions))]
+        values = sorted(self._existing(partitions))
+        folders = [f"{self.path}/{PARTITION}={value}" for value in values]
         if not folders:
             return reader.parquet()
         return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names)
@@ -176,7 +177,7 @@ class StoredTable(_PartitionedFolder):
     def revise_onward(
         self, change: Callable[[DataFrame], DataFrame], starts: Collection[int], step: int
     ) -> None:
-        """Apply ``change`` to the rows :func:`onward` of ``starts``, and rewrite only what differs."""
+        """Apply ``change`` to the rows :func:`onward` of ``starts``; rewrite only what differs."""
         if not starts or self.has_applied(step):
             return
         stored = self.read(onward(starts, self.partitions()))
@@ -219,7 +220,7 @@ class StoredTable(_PartitionedFolder):
 
 
 class AppendOnceTable(_PartitionedFolder):
-    """A table that grows by micro-batches, and notes with each row the ``batch`` that brought it."""
+    """A table that grows by micro-batches, and notes the ``batch`` that brought each row."""
 
     def append_unseen(self, rows: DataFrame, key: str, batch_id: int) -> set[int]:
         """Store the rows whose key is new, and return the partitions looked at.
@@ -249,3 +250,16 @@ class AppendOnceTable(_PartitionedFolder):
     def _with_batches(self) -> StoredTable:
         schema = StructType(list(self.schema)).add("batch", "long")
         return StoredTable(self.spark, self.path, schema, self.partition)
+
+
+def replace_machines(rows: DataFrame, path: str, machine: str | None) -> DataFrame:
+    """Replace and return the rows of one machine, or of all, in a table kept by machine."""
+    spark = rows.sparkSession
+    table = StoredTable(spark, path, rows.schema, Layout().bucket_of("machine"))
+    if machine is None:
+        table.update(lambda stored: rows)
+        return table.read()
+    bucket = table.touched_by(spark.range(1).select(F.lit(machine).alias("machine")))
+    is_own = F.col("machine") == machine
+    table.update(lambda stored: stored.where(~is_own).unionByName(rows), bucket)
+    return table.read(bucket).where(is_own)

@@ -34,7 +34,9 @@ _ESTIMATES = f"""
     minute_start TIMESTAMP_NTZ, elapsed_minute BIGINT, readings BIGINT,
     {", ".join(f"{name} DOUBLE, {name}_count BIGINT" for name in STATE_CHANNELS)},
     estimated_dryness DOUBLE, target_dryness DOUBLE, can_stop BOOLEAN"""
-_TARGET_MATCH = TimeMatch(by=["machine"], ties=["target_id"], time="minute_start", start="valid_from")
+_TARGET_MATCH = TimeMatch(
+    by=["machine"], ties=["target_id"], time="minute_start", start="valid_from"
+)
 
 
 def stream_live_dryness(
@@ -69,8 +71,8 @@ def stream_live_dryness(
     def take(batch: DataFrame, batch_id: int) -> None:
         places = received.append_unseen(batch, "reading_id", batch_id)
         runs = runs_with_settings(job.fleet.protocol(), job.fleet.machines())
-        tagged = in_runs(received.read_batch(batch_id, places), runs.where(F.col("kind").isin(*KINDS)))
-        minutes = stage(_minutes(tagged))
+        modelled = runs.where(F.col("kind").isin(*KINDS))
+        minutes = stage(_minutes(in_runs(received.read_batch(batch_id, places), modelled)))
         fresh = _with_target(minutes, job.fleet, target_dryness)
         table.update(
             lambda stored: _estimated(_merged(union_by_name([stored, fresh])), models),

@@ -1,7 +1,7 @@
 """Sessions and alerts from the recorder stream, corrected when late readings change them.
 
-A session or an episode can last for any time, so both tables are partitioned by when a row *ends*. A
-batch reads readings only in its own partitions. It then reads the summary rows of its own machine
+A session or an episode can last for any time, so both tables are partitioned by when a row *ends*.
+A batch reads readings only in its own partitions. It then reads the summary rows of its own machine
 buckets from there on, and rewrites just the partitions in which a row has changed.
 """
 
@@ -35,16 +35,20 @@ def stream_recording_sessions(
 ) -> DataFrame:
     """Keep each machine's recording sessions; an upload that closes a gap joins two of them."""
     job = StreamJob(spark, data_dir, "stream_recording_sessions", options)
-    readings, place_of = job.readings("power_kw").where(F.col("ts").isNotNull()), job.layout.place_of
+    readings, place_of = job.readings("power_kw").dropna(subset="ts"), job.layout.place_of
     received = job.appended_table("received", readings.schema, place_of("ts"))
     sessions = job.updated_table("sessions", _SESSIONS, place_of("last_ts"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
         places = received.append_unseen(batch, "reading_id", batch_id)
         fresh = received.read_batch(batch_id, places).withColumnRenamed("power_kw", "peak_kw")
-        pieces = stage(stretches(fresh, ["machine"], max_gap=SESSION_GAP, totals={"peak_kw": F.max}))
+        pieces = stage(
+            stretches(fresh, ["machine"], max_gap=SESSION_GAP, totals={"peak_kw": F.max})
+        )
         reached = partition_values(pieces, place_of(shifted("first_ts", -SESSION_GAP)))
-        sessions.revise_onward(lambda stored: _joined(stored.unionByName(pieces)), reached, batch_id)
+        sessions.revise_onward(
+            lambda stored: _joined(stored.unionByName(pieces)), reached, batch_id
+        )
 
     job.run(readings, take)
     return sessions.read()
@@ -89,7 +93,9 @@ def stream_overheat_episodes(
     def take(batch: DataFrame, batch_id: int) -> None:
         places = received.append_unseen(batch, "reading_id", batch_id)
         levels.update(
-            lambda stored: OVERHEATING.spells(received.read(places), levels.partition), places, batch_id
+            lambda stored: OVERHEATING.spells(received.read(places), levels.partition),
+            places,
+            batch_id,
         )
         earliest = _earliest(levels.read(places).select("machine", position))
 

@@ -43,14 +43,15 @@ def stream_labelled_readings(
     labelled = job.appended_table("labelled", _LABELLED, job.layout.place_of("ts"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        labelled.append_unseen(stage(in_runs(batch, labelled_runs(job.fleet))), "reading_id", batch_id)
+        inside = stage(in_runs(batch, labelled_runs(job.fleet)))
+        labelled.append_unseen(inside, "reading_id", batch_id)
 
     job.run(job.readings(*CHANNELS), take)
     return labelled.read()
 
 
 def read_labelled(spark: SparkSession, output_root: str, machine: str) -> DataFrame:
-    """One machine's rows of :func:`stream_labelled_readings`; only its bucket's files are listed."""
+    """One machine's rows of :func:`stream_labelled_readings`; only its bucket is listed."""
     folder = f"{output_root}/stream_labelled_readings"
     if not Location(spark, folder).exists():
         raise ValueError(f"There are no labelled readings below {output_root}.")

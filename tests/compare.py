@@ -7,11 +7,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rigline.experiments.features import RECORDER_FEATURES
 from rigline.plain_sql import statement
 from rigline.sources.tables import SCHEMAS
 
@@ -65,3 +67,17 @@ def grouped(rows: pa.Table | list[dict], *key: str) -> dict:
     for row in rows.to_pylist() if isinstance(rows, pa.Table) else rows:
         groups[itemgetter(*key)(row)].append(row)
     return groups
+
+
+def records(frame: pd.DataFrame) -> list[dict]:
+    """The rows of a pandas frame, with ``None`` for what is missing."""
+    return frame.astype(object).where(frame.notna(), None).to_dict("records")
+
+
+def ridge_by_hand(training: pd.DataFrame, runs: pd.DataFrame, penalty: float) -> pd.Series:
+    """The runs' dryness under a ridge regression on the recorder features that vary in training."""
+    x = training[[name for name in RECORDER_FEATURES if training[name].nunique() > 1]]
+    known, asked = ((rows[x.columns] - x.mean()) / x.std(ddof=0) for rows in (training, runs))
+    normal = known.T @ known / len(x) + penalty * np.eye(x.shape[1])
+    weights = np.linalg.solve(normal, known.T @ training["dryness"] / len(x))
+    return training["dryness"].mean() + asked @ weights

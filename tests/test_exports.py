@@ -157,13 +157,22 @@ def test_strict_pivot_fails_on_a_repeat_and_on_a_missing_serial(spark, tmp_path,
     serials = {"repeat": ["7", "007"], "nameless": [None, "7"], "sound": ["7", "8"]}
     line = {"src_file": "a.csv", "log_time": "1.1.2025 8:00", "temperature_c": "1"}
     lines = [
-        {**line, "line_id": hash((name, row)), "machine": name, "src_row": row, "serial_number": serial}
+        {
+            **line,
+            "line_id": hash((name, row)),
+            "machine": name,
+            "src_row": row,
+            "serial_number": serial,
+        }
         for name, own in serials.items()
         for row, serial in enumerate(own, 1)
     ]
     data_dir = odd_fleet.write_tables(tmp_path, {"logger_lines": lines})
     assert job(spark, data_dir, machine="sound", strict=True).count() == 1
-    for machine, complaint in [("repeat", "line 2: repeated time"), ("nameless", "line 1: missing")]:
+    for machine, complaint in [
+        ("repeat", "line 2: repeated time"),
+        ("nameless", "line 1: missing"),
+    ]:
         with pytest.raises(ValueError, match=complaint):
             job(spark, data_dir, machine=machine, strict=True)
 
@@ -197,30 +206,10 @@ def statuses(files):
 
 
 @pytest.fixture(scope="module")
-def loaded_dir(spark, fleet_dir, files, statuses, tmp_path_factory):
-    """The ready machines' files as loaded tables, with ids in the order of files and lines."""
+def loaded_dir(fleet_dir, files, statuses, tmp_path_factory):
+    """The ready machines' files as loaded tables."""
     ready = [file for file in files if statuses.get(file["machine"]) == "ok"]
-    ready.sort(key=lambda file: file["src_file"])
-
-    def as_cell(value):
-        if isinstance(value, datetime):
-            return f"{value:%d.%m.%Y %H:%M:%S}".removesuffix(":00")
-        return f"{value:.9f}".replace(".", ",") if isinstance(value, float) else value
-
-    def loaded(rows, id_column, convert=as_cell):
-        converted = ({name: convert(value) for name, value in row.items()} for row in rows)
-        return [{**row, id_column: place} for place, row in enumerate(converted)]
-
-    weighings = loaded(by_hand.lab_sheet(by_hand.latest_lab_files(ready)), "weighing_id")
-    tables = {
-        "machines": spark.read.parquet(f"{fleet_dir}/machines.parquet").toArrow().to_pylist(),
-        "recorder_readings": loaded(by_hand.recorder(ready), "reading_id", lambda value: value),
-        "run_protocol": loaded(by_hand.protocol(ready, ["protocol"]), "run_id"),
-        "logger_lines": loaded(
-            ({**line, "log_time": line["ts"]} for line in by_hand.logger(ready)), "line_id"
-        ),
-        "lab_sheet": [{**row, "t_duration": str(row["t_duration"])} for row in weighings],
-    }
+    tables = by_hand.as_loaded_tables(ready, fleet_dir)
     return odd_fleet.write_tables(tmp_path_factory.mktemp("loaded"), tables)
 
 
@@ -229,7 +218,8 @@ def test_batch_follows_the_rules_of_the_table_jobs(
 ):
     with written_plans() as plans:
         report = machine_batch(spark, fleet_dir, output_root=str(tmp_path))
-    assert len(re.findall(r"inbox_files.parquet\]\n(?:.+\n)*?ReadSchema.*content", "".join(plans))) == 1
+    scan_of_contents = r"inbox_files.parquet\]\n(?:.+\n)*?ReadSchema.*content"
+    assert len(re.findall(scan_of_contents, "".join(plans))) == 1
     readings = plain(loaded_dir, "labelled_readings").to_pylist()
     instants = plain(loaded_dir, "logger_in_runs").to_pylist()
     datasets = (READINGS_IN_RUNS, LOGGER_IN_RUNS, LABELLED_READINGS)
@@ -274,9 +264,11 @@ def rig_with_own_formats(machine):
     """The made-up folders of a rig with none of the usual channels or time formats."""
     files = {
         "datarecorder/a.csv": b'vib.rms,Timestamp,door,note\n1e1,2025-01-31 08:00,"a,""b""",e\rf\n',
-        "protocoll_series/a.csv": b"start_time;end_time;t_duration\n31.1.2025 8:00;31.1.2025 9:00;90",
+        "protocoll_series/a.csv": b"start_time;end_time;t_duration\n"
+        b"31.1.2025 8:00;31.1.2025 9:00;90",
         "lascar/a.csv": b"header\n1;01/31/2025 08:10 AM;21,5;7\n",
-        "protocoll_dryness/a.csv": b"t_duration;n_set;m_before;m_after;m_diff;m_diff_mean\n90s;1;1;2;1;1",
+        "protocoll_dryness/a.csv": b"t_duration;n_set;m_before;m_after;m_diff;m_diff_mean\n"
+        b"90s;1;1;2;1;1",
     }
     return {f"data/{machine}/{path}": content for path, content in files.items()}
 
@@ -301,7 +293,10 @@ def test_batch_of_rigs_with_own_formats_survives_a_stop_and_a_vanished_file(
         machine_batch(spark, "no tables", **options)
     report = machine_batch(spark, "no tables", **options).collect()
 
-    assert sorted(report) == [("bad", "unreadable_input", *[None] * 5), ("good", "ok", 1, 1, 1, 1, 1)]
+    assert sorted(report) == [
+        ("bad", "unreadable_input", *[None] * 5),
+        ("good", "ok", 1, 1, 1, 1, 1),
+    ]
     own = {"Timestamp": "2025-01-31 08:00:00", "vib.rms": "10.0", "door": 'a,"b"', "note": "e\rf"}
     row = {**own, "t_duration": "90", "dryness": "1.0"}
     assert exported(out, LABELLED_READINGS) == {"good": (list(row), [row])}

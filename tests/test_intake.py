@@ -116,9 +116,14 @@ def test_own_channels_time_format_and_quarantine(spark, fleet_dir, tmp_path):
 
 def test_logger_scan_takes_a_time_format_and_quarantines_what_does_not_fit(spark, tmp_path):
     tree = {"data/m/lascar/a.csv": b"header\n1;2025-03-30 02:30;1,5;7\n2;30.3.2025 2:31;1.5\n"}
-    options = {"input_root": write_tree(tmp_path / "in", tree), "output_root": str(tmp_path / "out")}
+    options = {
+        "input_root": write_tree(tmp_path / "in", tree),
+        "output_root": str(tmp_path / "out"),
+    }
     lines = intake.scan_logger(spark, "no tables", time_format="yyyy-MM-dd HH:mm", **options)
-    assert [row.ts for row in lines.sort("src_row").collect()] == [datetime(2025, 3, 30, 2, 30), None]
+    assert [
+        row.ts for row in lines.sort("src_row").collect()
+    ] == [datetime(2025, 3, 30, 2, 30), None]
     entries = spark.read.parquet(str(tmp_path / "out/quarantine/scan_logger")).collect()
     assert sorted((row.src_row, row.cell) for row in entries) == [(2, "1.5"), (2, "30.3.2025 2:31")]
 

@@ -26,9 +26,9 @@ def test_forward_fill_crosses_chunks_but_not_series(spark):
     rows = [("a", 1, 7), ("a", 10**6, None), ("a", 10**7, 8), ("a", 10**9, None)]
     rows += [(None, 1, None), (None, 2, 9), (None, 10**6, None)]
     lines = table(spark, "file STRING, src_row BIGINT, serial BIGINT", rows)
-    filled = ordered.forward_fill(lines, ordered.by_line(["file"]), ["serial"])
-    in_order = filled.sort("file", "src_row").collect()
-    assert [row.serial for row in in_order] == [None, 9, 9, 7, 7, 8, 8]
+    for fill, what in [(ordered.forward_fill, ["serial"]), (ordered.fill_sparse, "serial")]:
+        in_order = fill(lines, ordered.by_line(["file"]), what).sort("file", "src_row").collect()
+        assert [row.serial for row in in_order] == [None, 9, 9, 7, 7, 8, 8]
 
 
 def test_index_has_no_holes_among_copies_and_nulls(spark, set_conf):
@@ -118,7 +118,9 @@ def test_bootstrap_of_a_split_group_is_normal_and_repeatable(spark):
 
 
 def test_shards_share_a_replicates_draws_multinomially():
-    counts = np.diff([draws_before(position, 3000, seed=7) for position in (0, 700, 1999, 3000)], axis=0)
+    counts = np.diff(
+        [draws_before(position, 3000, seed=7) for position in (0, 700, 1999, 3000)], axis=0
+    )
     shares = np.array([700, 1299, 1001]) / 3000
     assert (counts.sum(axis=0) == 3000).all()
     assert counts.mean(axis=1) == pytest.approx(3000 * shares, abs=3)

@@ -104,7 +104,9 @@ def test_the_timeline_is_stored_in_its_order(spark, fleet_dir, tmp_path, set_con
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     recorder_timeline(spark, fleet_dir, output_root=str(tmp_path))
     parts = sorted(tmp_path.glob("recorder_timeline.parquet/part-*.parquet"))
-    stored = [(row["machine"], row["x"]) for part in parts for row in pq.read_table(part).to_pylist()]
+    stored = [
+        (row["machine"], row["x"]) for part in parts for row in pq.read_table(part).to_pylist()
+    ]
     assert len(parts) > 1 and stored == sorted(set(stored))
 
 

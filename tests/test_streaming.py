@@ -218,20 +218,26 @@ def test_live_dryness_falls_during_runs_and_ends_near_the_lab_value(spark, large
 def live_minutes_by_hand(data_dir, models, default_target):
     runs = {run["run_id"]: run for run in plain(data_dir, "valid_runs").to_pylist()}
     targets = pq.read_table(f"{data_dir}/dryness_targets.parquet").to_pandas().dropna()
+    targets = targets.sort_values(["valid_from", "target_id"])
     working = [
         {**row, "minute": row["ts"].replace(second=0, microsecond=0)}
         for row in plain(data_dir, "stream_labelled_readings").to_pylist()
-        if runs[row["run_id"]]["kind"] in models and (row["power_kw"] is None or row["power_kw"] >= 1)
+        if runs[row["run_id"]]["kind"] in models
+        if row["power_kw"] is None or row["power_kw"] >= 1
     ]
     dry = set()
     for (run_id, minute), rows in sorted(grouped(working, "run_id", "minute").items()):
         run, model = runs[run_id], models[runs[run_id]["kind"]]
-        values = {name: [row[name] for row in rows if row[name] is not None] for name in STATE_CHANNELS}
+        values = {
+            name: [row[name] for row in rows if row[name] is not None] for name in STATE_CHANNELS
+        }
         means = {name: fmean(own) for name, own in values.items() if own}
         terms = model["if_missing"] | {name: model["weights"][name] * means[name] for name in means}
         estimate = model["intercept"] + sum(terms.values())
-        entries = targets[(targets["machine"] == run["machine"]) & (targets["valid_from"] <= minute)]
-        *_, target = default_target, *entries.sort_values(["valid_from", "target_id"]).target_dryness
+        entries = targets[
+            (targets["machine"] == run["machine"]) & (targets["valid_from"] <= minute)
+        ]
+        *_, target = default_target, *entries["target_dryness"]
         if "humidity_pct" in means and estimate <= target:
             dry.add((run_id, minute))
         yield run | means | {
