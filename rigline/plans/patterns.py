@@ -73,7 +73,7 @@ def _squared_mahalanobis(covariance: list[list[float]]) -> Column:
 
 
 def _recorded_runs(fleet: Fleet) -> DataFrame:
-    return fully_recorded(runs_with_settings(fleet.protocol(), fleet.machines()), fleet)
+    return fully_recorded(runs_with_settings(fleet.protocol(), fleet.machines()), fleet.readings())
 
 
 def _run_vectors(fleet: Fleet) -> DataFrame:

@@ -10,9 +10,10 @@ from rigline.models.clusters import cluster
 from rigline.models.linear import fit_ridge, predict
 from rigline.models.network import fit_networks, network_estimate
 from rigline.models.similarity import nearest_neighbours
+from rigline.models.validation import leave_one_group_out
 from rigline.plans import dryness, patterns
 from rigline.plans.moisture import ir_camera_frame_fusion, moisture_map
-from tests.compare import assert_same_rows, plain
+from tests.compare import assert_same_rows, plain, records, ridge_by_hand
 
 FEATURES = list(RECORDER_FEATURES)
 
@@ -28,10 +29,6 @@ def standardised(rows, by=None):
     return ((rows[FEATURES] - by[FEATURES].mean()) / by[FEATURES].std(ddof=0)).fillna(0)
 
 
-def records(frame):
-    return frame.astype(object).where(frame.notna(), None).to_dict("records")
-
-
 def error_ratios(rows):
     """Per kind, the held-out error over that of always guessing the training mean."""
     for _, own in rows.dropna(subset="dryness").groupby("kind"):
@@ -90,6 +87,38 @@ def test_virtual_sensor_and_its_infrared_blend(result, fleet_dir):
     assert_same_rows(result("ir_virtual_sensor_fusion"), expected)
 
 
+def errors_leaving_out_each_machine(runs):
+    for (kind, machine), own in runs.groupby(["kind", "machine"]):
+        others = runs[(runs["kind"] == kind) & (runs["machine"] != machine)]
+        for exponent in range(-4, 1) if len(others) else ():
+            guesses = ridge_by_hand(others, own, 10.0**exponent), others["dryness"].mean()
+            errors = (((guess - own["dryness"]) ** 2).mean() ** 0.5 for guess in guesses)
+            yield machine, exponent, kind, len(own), *errors
+
+
+def test_cross_validation_equals_a_refit_without_each_machine(result, fleet_dir):
+    found = result("virtual_sensor_cross_validation")
+    runs = recorded_runs(fleet_dir).dropna(subset="dryness")
+    errors = pd.DataFrame(errors_leaving_out_each_machine(runs), columns=found.column_names[:-1])
+    losses = errors.eval("runs * rmse ** 2").groupby([errors.kind, errors.penalty_exponent]).sum()
+    chosen = dict(losses[losses <= 1.01 * losses.groupby("kind").transform("min")].index)
+    errors["chosen"] = errors["penalty_exponent"] == errors["kind"].map(chosen)
+    assert_same_rows(found, records(errors))
+
+
+def test_a_machine_with_absurd_values_does_not_reach_its_own_models(spark):
+    values = np.random.default_rng(0).normal(size=(100, 7))
+    values[:, 0], values[:10, :2] = 0.1, 1e12
+    runs = pd.DataFrame(values, columns=[*FEATURES, "dryness"])
+    runs = runs.assign(machine=(runs.index // 10).map(str), kind=["pulse"] * 90 + ["rotary"] * 10)
+    rows = spark.createDataFrame(runs)
+    found = leave_one_group_out(rows, "machine", FEATURES, "dryness", range(-4, 1), buckets=3)
+    expected = {row[:2]: row[4] for row in errors_leaving_out_each_machine(runs)}
+    assert {
+        (row.group, row.exponent): row.rmse for row in found.collect()
+    } == pytest.approx(expected)
+
+
 def test_anomaly_scores(result, fleet_dir):
     expected = []
     for kind, runs in recorded_runs(fleet_dir).groupby("kind"):
@@ -141,7 +170,9 @@ def test_ridge_ignores_constant_inputs_and_those_it_never_saw(spark):
 
 def test_ridge_uses_an_input_that_few_training_rows_have(spark):
     rare = "if(id < 4, double(id), NULL)"
-    training = spark.range(100).selectExpr("'pulse' AS kind", f"{rare} AS a", f"nvl({rare}, 9) AS y")
+    training = spark.range(100).selectExpr(
+        "'pulse' AS kind", f"{rare} AS a", f"nvl({rare}, 9) AS y"
+    )
     scored = predict(training, fit_ridge(training, ["a"], "y"), "estimate").toPandas()
     np.testing.assert_allclose(scored["estimate"], scored["y"], atol=0.1)
 
