@@ -11,7 +11,7 @@ from rigline.llm.exact_dedup import drop_exact_duplicates
 from rigline.llm.jaccard_join import drop_near_duplicates
 from rigline.llm.mixing import mix_sources
 from rigline.llm.quality_rules import drop_low_quality
-from rigline.llm.queries import NEAR_COPIES, TRAINING_MIX, read_table, token_digests
+from rigline.llm.queries import TRAINING_MIX, read_table, token_digests
 from rigline.sources.scratch import LoopState, scratch_scope
 
 
@@ -32,11 +32,11 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts connected by sharing 90% of their three-word shingles, keep the smallest id.
+    """Of texts connected by sharing 80% of their five-word shingles, keep the smallest id.
 
     Texts without words are near nothing and stay. Of repeated rows, one stays.
     """
-    return drop_near_duplicates(docs, NEAR_COPIES)
+    return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
