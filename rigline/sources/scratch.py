@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rigline.sources.storage import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _log = logging.getLogger(__name__)
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,10 +52,18 @@ def stage(rows: DataFrame, split_by: str | None = None) -> DataFrame:
 
 
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Stage what ``build`` returns, and remove the tables that it staged on the way."""
-    folder = _scratch_folder(spark, _scope.get())
-    with scratch_scope():
-        return _write_and_read(build(), folder)
+    """Stage what ``build`` returns, and free the disk that it needed on the way.
+
+    Its own staged tables are removed at the end. Meanwhile Spark drops each query's shuffle files
+    when the query ends, and not only when they happen to be collected as garbage.
+    """
+    folder, before = _scratch_folder(spark, _scope.get()), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            return _write_and_read(build(), folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 class LoopState:
