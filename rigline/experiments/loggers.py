@@ -10,9 +10,10 @@ from rigline.operators.intervals import asof_interval_filter
 from rigline.operators.keyed import attach, first_per_key
 from rigline.operators.ordered import Series, by_line, fill_sparse
 from rigline.operators.pivot import pivot_to_arrays
+from rigline.operators.rows import on_all_cores
 from rigline.sources.quarantine import fail_on_any, rejected
 from rigline.sources.scratch import stage
-from rigline.sources.tables import FILE, Fleet
+from rigline.sources.tables import FILE, Fleet, typed_logger_lines
 
 SENSOR_INSTANT = ("machine", "sensor", "ts")
 SERIES_COLUMNS = (*SENSOR_INSTANT, "temperature_c", "line_id")
@@ -37,14 +38,20 @@ def placed(sensor_lines: DataFrame) -> DataFrame:
     return sensor_lines.where(all_present(["sensor", "ts"]))
 
 
+def parsed_lines(fleet: Fleet, *columns: str) -> DataFrame:
+    """All lines with their sensor, parsed once for jobs that read them more than once."""
+    lines = typed_logger_lines(on_all_cores(fleet.raw("logger_lines")))
+    return stage(with_sensor(lines).select(*SERIES_COLUMNS, *columns))
+
+
 def staged_lines(fleet: Fleet) -> DataFrame:
-    """The lines that have a sensor and a time, parsed once for jobs that read them twice."""
-    return stage(placed(with_sensor(fleet.logger_lines())).select(*SERIES_COLUMNS))
+    """The :func:`parsed_lines` that have a sensor and a time."""
+    return placed(parsed_lines(fleet))
 
 
 def logged_times(fleet: Fleet) -> DataFrame:
     """The distinct times of each machine's long series."""
-    return stage(placed(with_sensor(fleet.logger_lines())).select("machine", "ts").distinct())
+    return stage(staged_lines(fleet).select("machine", "ts").distinct())
 
 
 def long_series(sensor_lines: DataFrame) -> DataFrame:

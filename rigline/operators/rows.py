@@ -44,6 +44,12 @@ def nulls_last(name: str) -> list[Column]:
     return [column(name).isNull(), column(name)]
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A scan with a partition per core at least. Only a table of few file splits is shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, scan[0])
+
+
 def spread_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut rows into partitions of similar size that follow each other in ascending ``order``.
 

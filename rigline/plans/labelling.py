@@ -13,10 +13,12 @@ from rigline.experiments import loggers
 from rigline.experiments.labels import labelled_runs
 from rigline.experiments.outputs import logger_export, recorder_export
 from rigline.experiments.runs import RUN_MATCH, runs_with_settings
+from rigline.functions.cells import UNREADABLE
 from rigline.functions.settings import SETTING
 from rigline.functions.times import from_micros, time_bin
 from rigline.operators.intervals import interval_tag_join
 from rigline.operators.keyed import attach
+from rigline.operators.rows import on_all_cores
 from rigline.sources.exports import write_exports
 from rigline.sources.quarantine import unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage
@@ -87,7 +89,7 @@ def logger_in_runs(
     without a sensor fails the job before anything is written.
     """
     fleet, root = Fleet(spark, data_dir, machine), output_folder(spark, output_root)
-    lines = stage(loggers.with_sensor(fleet.logger_lines()).drop("serial_number"))
+    lines = loggers.parsed_lines(fleet, "src_file", "src_row", UNREADABLE)
     require_rows(lines, machine)
     if strict:
         loggers.require_unambiguous(lines)
@@ -118,7 +120,7 @@ def _export_readings(fleet: Fleet, runs: DataFrame, columns: Sequence[str], root
     names = hours.select("machine").union(fleet.raw("run_protocol").select("machine")).distinct()
     require_rows(names, fleet.machine)
     machines = attach(names, fleet.machines().select("machine", "kind"), ["machine"], "left")
-    inside = interval_tag_join(fleet.readings(), runs, RUN_MATCH, occupied=hours)
+    inside = interval_tag_join(on_all_cores(fleet.readings()), runs, RUN_MATCH, occupied=hours)
     rows = stage(inside.select(*columns, "kind"))
     write_exports(root, [recorder_export(rows, machines)], ["ts", "reading_id"])
     return rows.drop("kind")

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has many short stages; with the default of 100 their generated code is compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sensor rows compress so well that a megabyte of them is seconds of formatting and writing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
