@@ -1,16 +1,16 @@
 """An exact Jaccard self-join on word shingles, by count-vector R-trees.
 
 1. Documents with the same shingles collapse into one set.
-2. Linked sets share one of their rarest shingles, so each such shingle is a *bucket* to search.
+2. Linked sets share a signature, a group of rare shingles, so each one is a *bucket* to search.
 3. A bucket's count vectors are joined in R-trees, in *tiles* of bounded size. No pair leaves a
    task. Every set belongs to a *cell* of bounded size, with its likely partners, and a surviving
    pair only invites its two sets to the *meeting* of their cells.
 4. A meeting gets the texts of its sets once, finds the surviving pairs again, and verifies them.
 
-Components need far fewer links than there are. In a crowded bucket all sets first meet a few pivots,
-and after that only those outside the bucket's largest component meet the others. A huge group of
-near copies thus costs linear work. Sets that are all alike but not linked still cost quadratic work,
-spread over tiles.
+Components need far fewer links than there are. In a crowded bucket all sets first meet a few
+pivots, and after that only those outside the bucket's largest component meet the others. A huge
+group of near copies thus costs linear work. Sets that are all alike but not linked still cost
+quadratic work, spread over tiles.
 """
 
 from functools import partial
@@ -34,7 +34,7 @@ _LINKS = "a BIGINT, b BIGINT, jaccard DOUBLE"
 
 
 def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each ``doc_id`` with its ``n_shingles`` and the least id reachable by links, ``component_id``.
+    """Each ``doc_id`` with ``n_shingles`` and the least id reachable by links, ``component_id``.
 
     ``same_as`` is the least id with the very same shingles. A text without words is linked with
     nothing. Repeated rows get the same result. A row without an id links others like any row, but
@@ -45,7 +45,7 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of each of the :func:`similar_components`: that of least id."""
+    """The row of least id, with all its columns, of each of the :func:`similar_components`."""
     components = stage_outcome(docs.sparkSession, lambda: _components(docs, similarity))
     return select_documents(docs, components.where("is_first"))
 
@@ -103,11 +103,11 @@ def _roots(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         return roots
 
     linked = stage(_labelled(crowded, roots))
-    shares = linked.groupBy("token", "label").count()
-    largest = shares.groupBy("token").agg(F.max(F.struct("count", "label")).alias("largest"))
+    shares = linked.groupBy("bucket", "label").count()
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "label")).alias("largest"))
     is_outside, n_inside = F.col("label") != F.col("largest.label"), F.col("largest.count")
     second = _invitations(
-        attach(linked, largest, ["token"]), is_outside, F.col("n") - n_inside, n_inside, similarity
+        attach(linked, largest, ["bucket"]), is_outside, F.col("n") - n_inside, n_inside, similarity
     )
     links = _links(second, contents, similarity).select("a", "b")
     return connected_components(links.union(roots), "a", "b")
@@ -127,29 +127,25 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     state = LoopState()
     profiles = state.replace(profile_sets(texts, similarity))
     members = stage(profiles.select("row", "size", "digest"))
-    shared = [F.first(name).alias(name) for name in ("size", "counts", "prefix", "n_leading")]
+    shared = [F.first(name).alias(name) for name in ("size", "counts", "signatures")]
     sets = profiles.where("size > 0").groupBy("digest").agg(_first_row().alias("row"), *shared)
     # The numbers are written down at once, so a repeated task cannot change them later.
     return members, state.replace(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set with its point and ``cell``, once per bucket ``token`` that it shares with ``n``."""
-    entries = sets.select("set_id", "n_leading", F.posexplode("prefix").alias("place", "token"))
-    buckets = (
-        entries.groupBy("token")
-        .agg(F.count("*").alias("n"), F.bool_or(F.col("place") < F.col("n_leading")).alias("leads"))
-        .where("n > 1 AND leads")
-    )
+    """Each set with its point and ``cell``, once per ``bucket`` that has ``n`` > 1 sets."""
+    entries = sets.select("set_id", F.explode("signatures").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     lists = (
-        attach(entries, buckets, ["token"])
+        attach(entries, buckets, ["bucket"])
         .groupBy("set_id")
-        .agg(F.collect_list(F.struct("n", "token")).alias("buckets"))
+        .agg(F.collect_list(F.struct("n", "bucket")).alias("buckets"))
     )
     # Near copies have the same fullest bucket. It is cut by size, a tiny set counting as a tile.
     fullest = F.array_max("buckets")
     load = fullest["n"] * F.greatest("size", F.lit(similarity.tile_sets)) / similarity.cell_shingles
-    cell = F.xxhash64(fullest["token"], F.floor(F.col("draw") * load))
+    cell = F.xxhash64(fullest["bucket"], F.floor(F.col("draw") * load))
     points = sets.select("set_id", "size", "counts", uniform("digest").alias("draw"))
     candidates = stage(points.join(lists, "set_id").withColumn("cell", cell))
     return candidates.select("*", F.inline("buckets")).drop("buckets")
@@ -164,12 +160,12 @@ def _invitations(
     part = F.floor(F.when(is_open, share * open_parts).otherwise(open_parts + share * closed_parts))
     partners = F.when(is_open, open_parts + closed_parts).otherwise(open_parts)
     tiles = postings.where(open_parts > 0).select(
-        *("token", "set_id", "label", "cell", "size", "counts"),
+        *("bucket", "set_id", "label", "cell", "size", "counts"),
         part.alias("part"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )
     search = partial(_search_tiles, similarity=similarity)
-    found = map_groups(_paired(tiles), ["token", "low", "high"], search, _INVITATIONS, "counts")
+    found = map_groups(_paired(tiles), ["bucket", "low", "high"], search, _INVITATIONS, "counts")
     return found.distinct()
 
 

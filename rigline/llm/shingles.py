@@ -1,6 +1,5 @@
 """Shingle sets of texts, and the short profiles that stand for them in a similarity join."""
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -16,7 +15,7 @@ from rigline.llm.count_tree import count_vector
 from rigline.llm.counters import count_over_texts
 from rigline.llm.words import Words, over_windows
 
-_PROFILE = "size BIGINT, digest BINARY, counts BINARY, prefix ARRAY<BIGINT>, n_leading INT"
+_PROFILE = "size BIGINT, digest BINARY, counts BINARY, signatures ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,8 @@ class Similarity:
 
     The other settings divide the work and do not change the result. ``frequency_cells`` counters
     rank the shingles by rarity. A task meets about twice ``tile_sets`` count vectors, or twice
-    ``cell_shingles`` shingles, at a time.
+    ``cell_shingles`` shingles, at a time. Below about 65 percent the join stays exact, but nearly
+    all sets of a size become candidates for each other.
     """
 
     shingle_words: int = 5
@@ -60,29 +60,47 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def profile_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``row`` with the ``size``, ``digest``, ``counts`` and ``prefix`` of its set.
-
-    The prefix holds the set's rarest shingles: so many that it meets the first ``n_leading`` of any
-    linked set that is no larger. That is true under any one order of all shingles, so estimated
-    frequencies do no harm; they only keep boilerplate out of the prefixes.
-    """
-    width, cells, threshold = similarity.shingle_words, similarity.frequency_cells, similarity.threshold
-    leading_threshold = 2 * threshold / (1 + threshold)
+    """Each ``row`` with the ``size``, ``digest``, ``counts`` and :func:`signatures` of its set."""
+    width, cells = similarity.shingle_words, similarity.frequency_cells
 
     def count(piece: pa.RecordBatch, counters: np.ndarray) -> None:
         np.add.at(counters, np.concatenate(shingle_sets(piece["text"], width)) % cells, 1)
 
-    _, ranks = np.unique(count_over_texts(texts.select("text"), count, cells), return_inverse=True)
-    commonness = np.minimum(ranks, np.iinfo(np.uint16).max).astype(np.uint16)
+    frequencies = count_over_texts(texts.select("text"), count, cells)
+    more_frequent = cells - np.searchsorted(np.sort(frequencies), frequencies, side="right")
+    rarity = (more_frequent * 256 // cells).astype(np.uint8)
 
     def profile(tokens: np.ndarray) -> tuple:
-        size = len(tokens)
-        rarest_first = np.argsort(commonness[tokens % cells], kind="stable")
-        prefix = tokens[rarest_first[: size - math.ceil(threshold * size) + 1]]
-        n_leading = size - math.ceil(leading_threshold * size) + 1
-        return size, xxhash.xxh3_128_digest(tokens), count_vector(tokens).tobytes(), prefix, n_leading
+        own = signatures(tokens, rarity[tokens % cells], similarity.min_percent)
+        return len(tokens), xxhash.xxh3_128_digest(tokens), count_vector(tokens).tobytes(), own
 
     def profiles(piece: pa.Array) -> Columns:
         return list(zip(*map(profile, shingle_sets(piece, width))))
 
     return map_values(texts, texts["text"], profiles, _PROFILE, keep=["row"])
+
+
+def signatures(tokens: np.ndarray, rarity: np.ndarray, min_percent: int) -> np.ndarray:
+    """Fingerprints of groups of a set's tokens, of which every different linked set has one too.
+
+    Linked sets differ in at most ``d`` tokens, so if both hash their tokens into the same number of
+    groups, at most ``d`` groups differ. Under any one order of all groups, their first ``d + 1``
+    then meet. The smaller set decides the number of groups, and the larger serves each that it may.
+
+    The order puts the groups with most rare tokens first. Unrelated texts often share a shingle but
+    hardly ever such a group, however large the corpus is. Errors in ``rarity`` only cost time.
+    """
+
+    def differences(size: int) -> int:
+        return size * (100 - min_percent) // min_percent
+
+    most, fewest = differences(len(tokens)), differences(-(-len(tokens) * min_percent // 100))
+    found = [tokens[:0]]
+    for bits in range(max(fewest, 1).bit_length(), most.bit_length() + 1):
+        n_groups = 2 << bits
+        groups = (tokens >> 24) % n_groups
+        sums = np.arange(n_groups, 2 * n_groups)
+        np.add.at(sums, groups, tokens)
+        order = np.lexsort((sums, -np.bincount(groups, rarity, n_groups)))
+        found.append(sums[order[: most + 1]])
+    return np.concatenate(found)

@@ -9,7 +9,7 @@ import pytest
 from rigline.llm.count_tree import BOTH, LEFT, RIGHT, CountTree, count_vector
 from rigline.llm.jaccard_join import drop_near_duplicates, similar_components, similar_pairs
 from rigline.llm.queries import NEAR_COPIES
-from rigline.llm.shingles import Similarity
+from rigline.llm.shingles import Similarity, signatures
 from tests.llm.corpus import ODD_ROWS, bag, edited, numbered, prose, table, words_of
 
 # Tiles and cells so small that a few dozen texts are split as a huge group would be.
@@ -33,7 +33,9 @@ def by_hand(rows, similarity):
         if labels[i] != labels[j] and are_linked(sets[i], sets[j], similarity):
             labels = [labels[i] if label == labels[j] else label for label in labels]
     for row, own, label in zip(rows, sets, labels):
-        ids = [other[0] for other, its in zip(rows, labels) if its == label and other[0] is not None]
+        ids = [
+            other[0] for other, its in zip(rows, labels) if its == label and other[0] is not None
+        ]
         yield row[0], len(own), min(ids, default=None)
 
 
@@ -49,7 +51,9 @@ def drifting_texts():
 def border_rows():
     words = prose("border", 102).split()
     texts = [" ".join(words[:length]) for length in (102, 92, 81)]
-    texts += ["one", "ONE", "one two", "one\ntwo", "two one", "one one one", "one one one one", "É", "é"]
+    texts += [
+        "one", "ONE", "one two", "one\ntwo", "two one", "one one one", "one one one one", "É", "é"
+    ]
     return numbered([*texts, edited(prose("long", 60_000), 0, 100)]) + ODD_ROWS
 
 
@@ -80,6 +84,17 @@ def test_dropping_keeps_the_first_of_a_group_and_all_texts_without_words(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == [0, 2, 3, 4]
 
 
+@pytest.mark.parametrize("percent", [30, 80, 90])
+def test_sets_that_only_just_link_share_a_signature(percent):
+    draw = np.random.default_rng(percent)
+    for union in [*range(10, 400)] * 3:
+        tokens = draw.integers(-(2**63), 2**63, union)
+        shared = -(-union * percent // 100)
+        cut = draw.choice([shared, draw.integers(shared, union + 1)])
+        sets = tokens[:cut], np.concatenate([tokens[:shared], tokens[cut:]])
+        assert np.intersect1d(*(signatures(own, own % 3, percent) for own in sets)).size
+
+
 def test_the_tree_returns_exactly_the_pairs_that_the_bound_allows():
     draw = np.random.default_rng(0)
     tokens = draw.integers(2**62, size=60)
