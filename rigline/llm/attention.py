@@ -1,7 +1,8 @@
 """A gated-attention network over bags of vectors (Ilse, Tomczak and Welling, 2018).
 
-Each instance is encoded, a gate and a softmax within its bag give it a weight, and the weighted mean
-of the encodings is scored. Only bags have labels; the weights learn which instances decide them.
+Each instance is encoded, a gate and a softmax within its bag give it a weight, and the weighted
+mean of the encodings is scored. Only bags have labels; the weights learn which instances decide
+them.
 """
 
 from typing import NamedTuple

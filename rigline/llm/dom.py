@@ -32,7 +32,7 @@ _FURNITURE_WORDS = set(
     navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
     sponsored subscribe""".split()
 )
-# A class that begins like this describes the page's state or topic: ``has-sidebar``, ``tag-social``.
+# A class that begins like this names a state or a topic: ``has-sidebar``, ``tag-social``.
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with"}
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

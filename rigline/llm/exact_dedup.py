@@ -128,7 +128,8 @@ def _with_repeats_named(blocks: DataFrame) -> DataFrame:
     names = blocks.where("name IS NOT NULL").select("row", "position", "n_names", "name")
     targets = names.drop("n_names").toDF("first_row", "first_position", "name").distinct()
     pointers = blocks.where("name IS NULL").drop("name")
-    return names.union(pointers.join(targets, ["first_row", "first_position"]).select(names.columns))
+    resolved = pointers.join(targets, ["first_row", "first_position"])
+    return names.union(resolved.select(names.columns))
 
 
 def _name_pairs(names: DataFrame) -> DataFrame:

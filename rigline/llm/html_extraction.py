@@ -24,7 +24,7 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
-    """Each ``page_id`` and ``url`` with the main ``text`` of its ``html``, and that text's ``n_chars``.
+    """Each ``page_id`` and ``url`` with the main ``text`` of its ``html``, and ``n_chars``.
 
     The text is the page's content blocks in order, one per line, with character references decoded
     and white space collapsed. Null or empty HTML gives the empty text. A page without a host, or
@@ -39,7 +39,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     sizes = hosted.where("host IS NOT NULL").groupBy("host").count()
     large_hosts = stage(sizes.where(F.col("count") > cohort_pages))
 
-    trees = map_values(hosted, whole_text("html"), _parse, "tree BINARY", ["page_id", "url", "host"])
+    trees = map_values(
+        hosted, whole_text("html"), _parse, "tree BINARY", ["page_id", "url", "host"]
+    )
     page, n_cohorts = F.xxhash64("page_id", "url", "tree"), F.ceil(F.col("count") / cohort_pages)
     cohort = F.when(F.col("host").isNull(), page).otherwise(F.pmod(page, n_cohorts))
     cohorts = attach(trees, large_hosts, ["host"], "left").select(

@@ -82,11 +82,12 @@ def identify_languages(
     switch_penalty: float = 10.0,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """``keep``, the main language ``lang_pred``, its share of the letters as ``score``, and ``spans``.
+    """``keep``, the main language ``lang_pred``, its share of letters as ``score``, and ``spans``.
 
     Spans are half-open ranges of word numbers with their ``lang``. A tie goes to the language that
     had more training text, and so does a text in a script that no language uses, with score 0. A
-    text that is null or has no letter is ``und`` with score 0, as is every text under an empty model.
+    text that is null or has no letter is ``und`` with score 0, as is every text under an empty
+    model.
     """
     label = partial(_label_texts, model=model, penalty=switch_penalty)
     return map_values(docs, whole_text(), label, _LABELS, keep)
@@ -125,7 +126,8 @@ def _label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Colum
     runs = run_offsets(cells)
     first, last = scored[runs[:-1]], scored[runs[1:] - 1]
     bounds = [first - words.offsets[owners[first]], last + 1 - words.offsets[owners[first]]]
-    spans = pa.StructArray.from_arrays([*bounds, names.take(path[runs[:-1]])], ["start", "end", "lang"])
+    languages = names.take(path[runs[:-1]])
+    spans = pa.StructArray.from_arrays([*bounds, languages], ["start", "end", "lang"])
     span_offsets = offsets_of(np.bincount(owners[first], minlength=len(texts)))
     return [main, votes.max(axis=1) / np.maximum(all_letters, 1), list_array(span_offsets, spans)]
 

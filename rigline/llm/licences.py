@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import column, named
+from rigline.functions.columns import column
 from rigline.llm.columns import let, unshadowed, whole_text
 from rigline.llm.licence_templates import TEMPLATES, Template
 
@@ -112,7 +112,9 @@ def _closest(bigrams: Column, catalogue: Column, min_dice: float) -> Column:
 
     def match(template: Column) -> Column:
         shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        return F.struct(*named({"minus_dice": -dice(template, shared), "licence": template.licence}))
+        return F.struct(
+            (-dice(template, shared)).alias("minus_dice"), template["licence"].alias("licence")
+        )
 
     matches = F.transform(F.filter(catalogue, fits_in_size), match)
     return F.array_min(F.filter(matches, lambda found: -found["minus_dice"] >= min_dice))

@@ -53,7 +53,7 @@ class Mix:
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or self.budget < 0:
-            raise ValueError("A mix needs weights, and neither they nor its budget may be negative.")
+            raise ValueError("A mix needs weights and a budget, none of them negative.")
         if min(self.max_epochs, self.block_words, self.shard_words, self.min_shards) < 1:
             raise ValueError("Epochs, block size, shard size and shards must be positive.")
 
@@ -70,7 +70,8 @@ def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
     placed = _placements(docs, mix).groupBy("row", "size", "copies", "source_size", "target")
     taken = placed.agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     words = (F.col("size") * F.size("shards")).alias("taken")
-    return once_per_copy(taken).select("row.doc_id", "size", "source_size", "target", words, "shards")
+    rows = once_per_copy(taken)
+    return rows.select("row.doc_id", "size", "source_size", "target", words, "shards")
 
 
 def mix_sources(docs: DataFrame, mix: Mix, shard_column: str | None = None) -> DataFrame:
@@ -166,7 +167,8 @@ def _with_midpoints(sizes: DataFrame, seed: int) -> DataFrame:
     for *parent, part in (path, path[:-1]):
         parts = rows.groupBy(*parent, part).agg(F.sum("size").alias("words"))
         before = F.sum("words").over(Window.partitionBy(parent).orderBy(part)) - F.col("words")
-        placed = attach(placed, parts.select(*parent, part, before.alias("before")), [*parent, part])
+        starts = parts.select(*parent, part, before.alias("before"))
+        placed = attach(placed, starts, [*parent, part])
         placed = placed.withColumn("midpoint", F.col("midpoint") + F.col("before")).drop("before")
     return placed
 

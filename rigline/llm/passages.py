@@ -16,7 +16,9 @@ _BYTE_KINDS = [
     *(mark.encode() for mark in string.punctuation),
     *(bytes(range(*span)) for span in ((0xC0, 0xE0), (0xE0, 0xF0), (0xF0, 0x100), (0, 0x100))),
 ]
-_KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS].index(True) for byte in range(256)])
+_KIND_OF_BYTE = np.array(
+    [[byte in kind for kind in _BYTE_KINDS].index(True) for byte in range(256)]
+)
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 64
 _REPEAT_LENGTHS = (1, 2, 5)

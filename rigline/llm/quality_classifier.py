@@ -70,7 +70,8 @@ def fit_quality_model(
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with scratch_scope():
         described = map_values(texts, whole_text(), describe, "n INT, bag BINARY", chosen.columns)
-        bags = stage(first_per_key(described.where(F.col("n") <= max_passages), ["doc_id"], ["bag"]))
+        usable = described.where(F.col("n") <= max_passages)
+        bags = stage(first_per_key(usable, ["doc_id"], ["bag"]))
         totals = bags.select("doc_id", F.sum("n").over(Window.orderBy(order)).alias("total"))
         fitting = F.broadcast(totals.where(F.col("total") <= max_passages))
         sample = bags.join(fitting, "doc_id").toArrow().sort_by("total")

@@ -49,9 +49,9 @@ _FIRSTS, _LASTS, _SCRIPTS = np.array(
 class Spellings(NamedTuple):
     """Per word its ``letters`` and ``script``, and per character the n-grams that end there.
 
-    The characters of word ``i``, and one for its end, are ``offsets[i]`` to ``offsets[i + 1]``. Only
-    letters and the first character after them are ``is_counted``. A word of several scripts has the
-    one listed last, so that kana decide over Han.
+    The characters of word ``i``, and one for its end, are ``offsets[i]`` to ``offsets[i + 1]``.
+    Only letters and the first character after them are ``is_counted``. A word of several scripts
+    has the one listed last, so that kana decide over Han.
     """
 
     letters: np.ndarray
@@ -78,7 +78,7 @@ def spell(vocabulary: pa.Array, buckets: int) -> Spellings:
     gram, grams = np.zeros_like(symbols), []
     for length in range(1, GRAM_LENGTH + 1):
         gram = combined(np.roll(gram, 1) * continues + np.uint64(length), symbols)
-        grams.append((((gram >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).view(np.int64))
+        grams.append(((gram >> 32) * buckets >> 32).view(np.int64))
     letters = np.add.reduceat(is_letter, offsets[:-1], dtype=np.int64)
     script = np.maximum.reduceat(scripts, offsets[:-1])
     return Spellings(letters, script, offsets, (symbols > 0) | continues, grams)

@@ -4,8 +4,8 @@ The reference of a document is the whole corpus before it, in blocks of a fixed
 index finds the blocks that can give it a long factor, and only those are sent to it for parsing.
 
 The index files every window of words under an anchor: the least fingerprint of the shorter runs in
-it, which equal windows share. Neighbouring windows with one anchor form a segment, and each distinct
-segment is entered once, at its first place. A document is then sent
+it, which equal windows share. Neighbouring windows with one anchor form a segment, and each
+distinct segment is entered once, at its first place. A document is then sent
 
 - the first place of each segment that it repeats;
 - where it enters a segment itself, the earlier entries under the same anchor;
@@ -49,8 +49,8 @@ def remove_duplicate_spans(
 ) -> DataFrame:
     """Remove each word in a run of ``min_words`` that a document with a smaller id has too.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` as half-open ranges of word
-    numbers, and ``kept_text``: the other words joined by single spaces. Runs are judged on the
+    Returns ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` as half-open ranges of
+    word numbers, and ``kept_text``: the other words joined by single spaces. Runs are judged on the
     input. Repeats within one document stay, and so do those among rows with the same id. A row
     without an id is neither before nor after any other. The last three arguments tune the index and
     do not change the result.
@@ -87,7 +87,9 @@ def _links(texts: DataFrame, layout: "_Layout", crowded_above: int) -> DataFrame
     rivals = stage(attach(entries, sizes, ["anchor"]))
 
     earlier = F.collect_list("source").over(Window.partitionBy("anchor").orderBy("source"))
-    few = rivals.where(F.col("n") <= crowded_above).select("source.doc_id", earlier.alias("earlier"))
+    few = rivals.where(F.col("n") <= crowded_above).select(
+        "source.doc_id", earlier.alias("earlier")
+    )
     crowded = (
         rivals.where(F.col("n") > crowded_above)
         .groupBy("source.doc_id")

@@ -15,7 +15,7 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
     gaps = _gaps_to_best(scores, offsets, penalty)
     starts, ends = offsets[:-1][np.diff(offsets) > 0], offsets[1:][np.diff(offsets) > 0]
 
-    # The best path into a label switches to it wherever that label trailed by more than the penalty.
+    # The best path into a label switches to it wherever it trailed by more than the penalty.
     is_entered = np.roll(gaps < -penalty, 1, axis=1)
     is_entered[:, starts] = True
     entries = np.maximum.accumulate(is_entered * np.arange(offsets[-1], dtype=np.int32), axis=1)

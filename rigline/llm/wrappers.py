@@ -1,9 +1,9 @@
 """Wrapper induction: learning from pages of one host which parts are template and which content.
 
 The wrapper is a tree of *slots*. Each page is aligned with it by simple tree matching (Yang, 1991),
-and what finds no partner becomes a new slot, as in partial tree alignment (Zhai and Liu, 2005). Text
-that a slot has on page after page is template. The content is the region whose slots carry the most
-varying text on average, so a short article is found where the long ones are.
+and what finds no partner becomes a new slot, as in partial tree alignment (Zhai and Liu, 2005).
+Text that a slot has on page after page is template. The content is the region whose slots carry the
+most varying text on average, so a short article is found where the long ones are.
 """
 
 from bisect import bisect_left, bisect_right

@@ -1,13 +1,19 @@
 """Small corpora for the tests. All texts here are made up."""
 
+import os
 import random
 import re
 
+import pytest
+
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR")
+
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 
 # Names that the operators use for their results and their own work.
 CLASHING_NAMES = """row document value kept kept_0 size count n name label group vector score spans
-    shard target taken items variant digest tree host cohort n_words token_ids licence a.b""".split()
+    shard target taken items variant digest tree host cohort n_words token_ids licence
+    a.b""".split()
 
 
 def words_of(text):

@@ -36,7 +36,12 @@ def test_groups_equal_a_comparison_of_whole_texts(spark, rows, block_bytes):
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
-    rows = [(1, "a b", "fr", "x"), (1, "a b", "de", "x"), (0, "ab", "en", "x"), (2, None, None, None)]
+    rows = [
+        (1, "a b", "fr", "x"),
+        (1, "a b", "de", "x"),
+        (0, "ab", "en", "x"),
+        (2, None, None, None),
+    ]
     docs = table(spark, rows)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns

@@ -28,7 +28,9 @@ LAYOUTS = {
 def page(layout, n):
     """A page's HTML and its main text. Every fourth article is shorter than its surroundings."""
     blocks = [prose(f"{n} {place}", 60 if n % 4 else 2) for place in range(2 + n % 5)]
-    comments = (f"<div class='c'><p>{prose(k, 1)}<p>{prose(f'{n}c{k}', 30)}</div>" for k in range(n))
+    comments = (
+        f"<div class='c'><p>{prose(k, 1)}<p>{prose(f'{n}c{k}', 30)}</div>" for k in range(n)
+    )
     html = LAYOUTS[layout].format(
         n=n,
         title=prose(f"title {n}", 4),
@@ -51,7 +53,10 @@ def test_pages_of_one_layout_give_their_articles(layout):
     ("html", "text"),
     [
         ("<p>a &amp; b&#33; &lt;p&gt;\n\t c<b>d</b> <i>e</i>", "a & b! <p> cd e"),
-        ("<p><b>one<br>two<br><p>three<ul><li>four<li>five</ul>six", "one\ntwo\nthree\nfour\nfive\nsix"),
+        (
+            "<p><b>one<br>two<br><p>three<ul><li>four<li>five</ul>six",
+            "one\ntwo\nthree\nfour\nfive\nsix",
+        ),
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- c --><p>seen", "seen"),
         ("<p>a<span hidden>b</span><span style='display: none'>c</span>d<form>e</form>", "ad"),
         ("<form><div class='with-sidebar'><h1>a</h1><p>b</p></div></form>", "a\nb"),

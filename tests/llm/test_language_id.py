@@ -19,7 +19,9 @@ def speech(lang, n_words, seed=0):
 @pytest.fixture(scope="module")
 def model(spark):
     sizes = {"aa": 400, "bb": 300, "cc": 100}
-    rows = [(n, speech(lang, size, n), lang, None) for lang, size in sizes.items() for n in range(1, 30)]
+    rows = [
+        (n, speech(lang, size, n), lang, None) for lang, size in sizes.items() for n in range(1, 30)
+    ]
     rows += [(0, "αβγ", None, None), (0, None, "aa", None), (0, "123", "digits", None)]
     return fit_language_model(table(spark, rows))
 
@@ -36,7 +38,8 @@ def test_unseen_texts_get_their_language(spark, model):
 
 
 def test_a_foreign_sentence_starts_a_span_but_a_stray_word_does_not(spark, model):
-    mixed = f"{speech('aa', 9)} abc {speech('cc', 1)} mno {speech('bb', 38)} pqr def {speech('aa', 9)}"
+    mixed = f"{speech('aa', 9)} abc {speech('cc', 1)} mno "
+    mixed += f"{speech('bb', 38)} pqr def {speech('aa', 9)}"
     stray = f"{speech('aa', 10)} gor {speech('aa', 10)}"
     (main, share, spans), (_, _, unbroken) = labels(spark, model, [mixed, stray])
     assert spans == [(0, 10, "aa"), (10, 11, "cc"), (11, 51, "bb"), (51, 61, "aa")]
@@ -66,7 +69,7 @@ def test_viterbi_finds_the_best_of_all_paths():
     paths = best_paths(scores, offsets, 0.8)
     for start, end in pairwise(offsets):
         totals = {
-            path: scores[list(path), range(start, end)].sum() - 0.8 * np.count_nonzero(np.diff(path))
+            path: scores[list(path), range(start, end)].sum() - 0.8 * sum(np.diff(path) != 0)
             for path in product(range(3), repeat=end - start)
         }
         assert tuple(paths[start:end]) == max(totals, key=totals.get)

@@ -33,7 +33,10 @@ def test_notices_and_wrapped_headers_are_told_apart(spark):
         "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
         f"/*{header}\n */\n{prose(2, 900)}": ["Apache-2.0"],
         f"Copyright (c) 2020 A. Nobody\n{FULL_TEXTS['MIT']}": ["MIT"],
-        "Released under the MIT License.\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved", "MIT"],
+        "Released under the MIT License.\nAll rights reserved.": [
+            "LicenseRef-All-Rights-Reserved",
+            "MIT",
+        ],
         "She was released under the condition that she kept her license.": [],
     }
     found = scan_licences(table(spark, numbered(cases)), keep=["text"]).collect()

@@ -32,14 +32,21 @@ def test_every_source_comes_within_half_a_document_of_its_target(report):
     sizes, taken = Counter(), Counter()
     for row in report:
         _, text, _, source = ROWS[row["doc_id"]]
-        assert row["size"] == len(words_of(text)) and row["taken"] in (0, row["size"], 2 * row["size"])
+        assert row["size"] == len(words_of(text)) and row["taken"] in (
+            0,
+            row["size"],
+            2 * row["size"],
+        )
         sizes[source] += row["size"]
         taken[source] += row["taken"]
     targets = targets_by_hand(sizes, {"Z": 5, "big": 2, "c": 1, "d": 5, "é": 2, None: 1})
     assert len(report) == len(ROWS)
     for row in report:
         source = ROWS[row["doc_id"]][3]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert (row["source_size"], row["target"]) == (
+            sizes[source],
+            pytest.approx(targets[source]),
+        )
         assert abs(taken[source] - targets[source]) <= 20
 
 

@@ -51,8 +51,11 @@ def test_without_labels_every_score_is_one_half(spark):
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    network = GatedAttention(*(draw.normal(0, 0.4, p.shape) for p in GatedAttention.initial(5, draw)))
-    instances, offsets, labels = draw.normal(size=(9, 5)), np.array([0, 1, 4, 9]), np.array([1, 0, 1])
+    network = GatedAttention(
+        *(draw.normal(0, 0.4, p.shape) for p in GatedAttention.initial(5, draw))
+    )
+    instances = draw.normal(size=(9, 5))
+    offsets, labels = np.array([0, 1, 4, 9]), np.array([1, 0, 1])
 
     def loss(name, change):
         moved = network._replace(**{name: getattr(network, name) + change})
