@@ -94,12 +94,15 @@ def read_logger_export(
     is_header = F.col("line").startswith(_LOGGER_TIME_HEADER)
     cells = F.split("line", ",")
     after_time = F.slice(cells, 2, F.size(cells))
-    headers = lines.where(is_header).distinct()
-    sensors = stage(headers.select("machine", after_time.alias("sensors")))
-    rows = lines.where(~is_header).select(
-        "machine",
-        cells[0].cast("timestamp_ntz").alias("ts"),
-        after_time.try_cast("array<double>").alias("temperatures"),
+    parsed = stage(
+        lines.select(
+            "machine",
+            F.when(is_header, after_time).alias("sensors"),
+            F.when(~is_header, cells[0].cast("timestamp_ntz")).alias("ts"),
+            after_time.try_cast("array<double>").alias("temperatures"),
+        )
     )
+    sensors = parsed.select("machine", "sensors").dropna().distinct()
+    rows = parsed.drop("sensors").dropna(subset="ts")
     wide = attach(rows, sensors, ["machine"]).select("machine", "ts", "sensors", "temperatures")
     return wide, sensors
