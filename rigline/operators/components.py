@@ -11,6 +11,8 @@ from rigline.functions.columns import stacked
 from rigline.operators.keyed import attach
 from rigline.sources.scratch import LoopState
 
+_LINKS_PER_FILE = 250_000
+
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Each linked ``node`` that is not the least of its component, with that least as ``root``."""
@@ -20,8 +22,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
         .distinct()
     )
+    files = 1 + edges.count() // _LINKS_PER_FILE
     while not _are_stars(edges):
-        edges = state.replace(_small_star(_large_star(edges)))
+        edges = state.replace(_small_star(_large_star(edges)).coalesce(files))
     return edges.toDF("node", "root")
 
 

@@ -10,6 +10,8 @@ from tests import files_by_hand, odd_fleet
 
 # Sorts spill after this many rows, as they do by themselves on large data.
 SPILL_ROWS = 25_000
+# Thousands of tiny queries never repay the work of the optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.shuffle.spill.numElementsForceSpillThreshold", SPILL_ROWS)
         .config("spark.sql.session.timeZone", "Europe/Berlin")
