@@ -207,7 +207,7 @@ def _search_tiles(batch: pa.RecordBatch, tiles: np.ndarray, similarity: Similari
 def _verify_meetings(
     batch: pa.RecordBatch, meetings: np.ndarray, similarity: Similarity, spanning: bool
 ) -> Columns:
-    """The links between labels. If ``spanning``, sets that are connected already are skipped."""
+    """All links between labels or, if ``spanning``, one from each to the least that it reaches."""
     sets, threshold = shingle_sets(batch["text"], similarity.shingle_words), similarity.threshold
     sizes, counts = np.array([*map(len, sets)]), np.array([*map(count_vector, sets)])
     labels = batch["label"].to_numpy()
@@ -218,8 +218,12 @@ def _verify_meetings(
             if components[i] == components[j]:
                 continue
             overlap = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if is_similar(overlap, sizes[i] + sizes[j], threshold):
+            if not is_similar(overlap, sizes[i] + sizes[j], threshold):
+                continue
+            if spanning:
+                least, other = sorted([components[i], components[j]])
+                components[components == other] = least
+            else:
                 links.append((labels[i], labels[j], overlap / (sizes[i] + sizes[j] - overlap)))
-                if spanning:
-                    components[components == components[j]] = components[i]
+    links += [(label, least, None) for label, least in zip(labels, components) if label != least]
     return list(zip(*links))
