@@ -48,7 +48,7 @@ class QualityRules:
             raise ValueError("min_words must be positive, and coverage between 0 and 1.")
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Measure every document, and say whether the rules keep it.
@@ -65,16 +65,16 @@ def judge_quality(
     """
     results = [*_COUNTS, "base_failed", "kept", "distance"]
     carried = unshadowed(keep, results)
-    judged = _judged(docs, rules, carried)
-    return judged.select(*(field("document", name) for name in carried), *results)
+    assessed = _assessed(docs, rules, carried)
+    return assessed.select(*(field("document", name) for name in carried), *results)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns."""
-    return _judged(docs, rules, docs.columns).where("kept").select("document.*")
+    """The rows that :func:`assess_quality` keeps, with all their columns."""
+    return _assessed(docs, rules, docs.columns).where("kept").select("document.*")
 
 
-def _judged(docs: DataFrame, rules: QualityRules, carried: Sequence[str]) -> DataFrame:
+def _assessed(docs: DataFrame, rules: QualityRules, carried: Sequence[str]) -> DataFrame:
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )

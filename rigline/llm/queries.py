@@ -13,7 +13,7 @@ from rigline.llm.language_id import fit_language_model, identify_languages
 from rigline.llm.licences import scan_licences
 from rigline.llm.mixing import Mix, mix_report
 from rigline.llm.quality_classifier import fit_quality_model, score_quality
-from rigline.llm.quality_rules import judge_quality
+from rigline.llm.quality_rules import assess_quality
 from rigline.llm.shingles import Similarity
 from rigline.llm.substring_dedup import remove_duplicate_spans
 from rigline.llm.vocabulary import Vocabulary
@@ -62,7 +62,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with what is left of it without the passages that earlier ones have too."""
     parsed = remove_duplicate_spans(read_table(spark, data_dir), min_words=50)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
-    return parsed.select("doc_id", "n_words", "n_removed", digest, "spans")
+    return parsed.select("doc_id", "n_words", "n_removed", digest)
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +102,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its statistics and the verdict of the quality rules."""
-    return judge_quality(read_table(spark, data_dir))
+    return assess_quality(read_table(spark, data_dir))

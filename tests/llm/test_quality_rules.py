@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from rigline.llm.quality_rules import drop_low_quality, judge_quality
+from rigline.llm.quality_rules import drop_low_quality, assess_quality
 from rigline.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from tests.llm.corpus import ODD_ROWS, bag, numbered, prose, table, words_of
 
@@ -15,7 +15,8 @@ def by_hand(text):
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     repeats = len({at + k for at, own in enumerate(windows) if counts[own] > 1 for k in range(3)})
-    symbols, failed = len(re.findall(r"[#*$%&|<>]", text)), len(words) < 50 or 2 * repeats > len(words)
+    symbols = len(re.findall(r"[#*$%&|<>]", text))
+    failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
@@ -28,9 +29,10 @@ def test_counts_equal_those_made_by_hand(spark):
     draw, parts = random.Random(0), ["a", "b", "A", "#", "<é😀>", " ", " ", "\n", "\r\n", "\t"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 150))) for _ in range(150)]
     half = prose("half", 15)
-    texts += [f"{half} {prose(n, n)} {half}" for n in (29, 30)] + [prose(0, 49), prose(0, 50), "a a a a"]
+    texts += [f"{half} {prose(n, n)} {half}" for n in (29, 30)]
+    texts += [prose(0, 49), prose(0, 50), "a a a a"]
     rows = numbered(texts) + ODD_ROWS
-    found = judge_quality(table(spark, rows)).collect()
+    found = assess_quality(table(spark, rows)).collect()
     assert bag(row[:7] for row in found) == bag((row[0], *by_hand(row[1] or "")) for row in rows)
     assert all(row["kept"] is False for row in found if row["base_failed"])
     assert all(row["kept"] is not None for row in found)
@@ -51,17 +53,20 @@ def test_each_source_is_its_own_yardstick_and_a_small_one_borrows_that_of_the_co
 
 
 def test_empty_table(spark):
-    assert judge_quality(table(spark, [])).collect() == []
+    assert assess_quality(table(spark, [])).collect() == []
 
 
 def test_the_estimate_recovers_a_correlated_cloud_beside_a_cluster_of_outliers(spark):
     draw, covariance = np.random.default_rng(0), np.array([[4.0, 1.5], [1.5, 1.0]])
     cloud = draw.multivariate_normal([1, -1], covariance, 6000).tolist()
     outliers = draw.normal([-4, 6], 0.3, (2000, 2)).tolist()
-    rows = [("clean", point) for point in cloud] + [("spoiled", point) for point in cloud + outliers]
+    rows = [("clean", point) for point in cloud]
+    rows += [("spoiled", point) for point in cloud + outliers]
     points = spark.createDataFrame(rows, "group STRING, vector ARRAY<DOUBLE>")
     clean, spoiled = sorted(RobustCovariance((0.01, 0.01)).fit(points).collect())
-    assert np.linalg.inv(np.reshape(clean["precision"], (2, 2))) == pytest.approx(covariance, rel=0.15)
+    assert np.linalg.inv(
+        np.reshape(clean["precision"], (2, 2))
+    ) == pytest.approx(covariance, rel=0.15)
     scatter = np.linalg.inv(np.reshape(spoiled["precision"], (2, 2)))
     assert scatter / scatter[1, 1] == pytest.approx(covariance, rel=0.15)
     assert spoiled["centre"] == pytest.approx([1, -1], abs=0.15)
