@@ -6,78 +6,74 @@ encoder therefore goes left to right, tries the longest matching token first, an
 no token fits. A position that led nowhere is never entered again, which bounds the work.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import lru_cache
+from collections.abc import Mapping, Sequence
 
 import ahocorasick
 
-_NEVER = float("inf")
-_REMEMBERED_PAIRS = 1 << 18
+_NEVER = 1 << 29
 
 
-class MergeTables:
-    """What the encoder looks up, built from one-character tokens and the merges in rank order."""
+class BacktrackingEncoder:
+    """Built from the one-character tokens, and the merges (left, right, result) in rank order."""
 
-    def __init__(self, symbols: Mapping[str, int], merges: Iterable[tuple[int, int, int]]):
+    def __init__(self, symbols: Mapping[str, int], merges: Sequence[tuple[int, int, int]]):
         spellings = {token: symbol for symbol, token in symbols.items()}
-        # For each token, the rank of the merge that makes it, and its left and right part.
-        self._origins = dict.fromkeys(spellings, (-1, None, None))
-        self._merge_ranks: dict[tuple[int, int], int] = {}
+        n_tokens = 1 + max([*spellings, *(merged for _, _, merged in merges)])
+        # The compatibility table has, for each token, the rank of the merge that makes it, its two
+        # parts, and the rank at which it merges with each token that may follow.
+        self._pairs = [(-1, None, None, {}) for _ in range(n_tokens)]
         for rank, (left, right, merged) in enumerate(merges):
             # A merge whose parts never end up side by side makes a token that no text gets.
             if left in spellings and right in spellings and self.are_compatible(left, right):
                 spellings[merged] = spellings[left] + spellings[right]
-                self._origins[merged] = (rank, left, right)
-                self._merge_ranks[left, right] = rank
+                self._pairs[merged] = (rank, left, right, {})
+                self._pairs[left][-1][right] = rank
 
         tokens = {spelling: token for token, spelling in spellings.items()}
-        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
-        self._next_shorter = {}
+        self._lengths, self._next_shorter = [0] * n_tokens, [None] * n_tokens
         # Matching backwards reports the tokens by where they begin, and the longest first.
-        self._automaton = ahocorasick.Automaton()
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for spelling, token in tokens.items():
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
             self._next_shorter[token] = next((tokens[p] for p in prefixes if p in tokens), None)
+            self._lengths[token] = len(spelling)
             self._automaton.add_word(spelling[::-1], token)
         self._automaton.make_automaton()
 
     def are_compatible(self, left: int, right: int) -> bool:
         """Undo the merges that made the two, latest first, and see that none across came sooner."""
-        limit = _NEVER
-        while self._merge_ranks.get((left, right), _NEVER) >= limit:
-            left_rank, _, left_tail = self._origins[left]
-            right_rank, right_head, _ = self._origins[right]
+        pairs, limit = self._pairs, _NEVER
+        left_rank, _, left_tail, ranks_with = pairs[left]
+        right_rank, right_head, _, _ = pairs[right]
+        while ranks_with.get(right, _NEVER) >= limit:
             if left_rank > right_rank:
-                limit, left = left_rank, left_tail
+                limit = left_rank
+                left_rank, _, left_tail, ranks_with = pairs[left_tail]
             elif right_rank >= 0:
                 # Of equal merges the leftmost comes first, and that is the one across.
                 limit, right = right_rank + 1, right_head
+                right_rank, right_head, _, _ = pairs[right]
             else:
                 return True
         return False
 
-    def encoder(self) -> Callable[[str], list[int]]:
-        """A function from a non-empty string of symbols to its tokens."""
-        are_compatible = lru_cache(_REMEMBERED_PAIRS)(self.are_compatible)
-        matches, lengths, next_shorter = self._automaton.iter, self._lengths, self._next_shorter
-
-        def encode(piece: str) -> list[int]:
-            # Places are counted by the symbols that are left, so the end of the piece is 0.
-            longest = [None]
-            for place, token in matches(piece[::-1]):
-                if place + 1 == len(longest):
-                    longest.append(token)
-            tokens, left, is_dead_end = [], len(piece), bytearray(len(piece) + 1)
-            candidate = longest[left]
-            while left:
-                after = left - lengths[candidate]
-                if not is_dead_end[after] and (not tokens or are_compatible(tokens[-1], candidate)):
-                    tokens.append(candidate)
-                    left, candidate = after, longest[after]
-                elif (candidate := next_shorter[candidate]) is None:
-                    is_dead_end[left] = True
-                    candidate = tokens.pop()
-                    left += lengths[candidate]
-            return tokens
-
-        return encode
+    def encode(self, word: str) -> list[int]:
+        """The tokens of a string of symbols."""
+        # Places are counted by the symbols that are left, so the end of the word is 0.
+        longest, known = [None], -1
+        for place, token in self._automaton.iter(word[::-1]):
+            if place > known:
+                longest.append(token)
+                known = place
+        tokens, left, is_dead_end = [], len(word), bytearray(len(word) + 1)
+        lengths, are_compatible, candidate = self._lengths, self.are_compatible, longest[left]
+        while left:
+            after = left - lengths[candidate]
+            if not is_dead_end[after] and (not tokens or are_compatible(tokens[-1], candidate)):
+                tokens.append(candidate)
+                left, candidate = after, longest[after]
+            elif (candidate := self._next_shorter[candidate]) is None:
+                is_dead_end[left] = True
+                candidate = tokens.pop()
+                left += lengths[candidate]
+        return tokens

@@ -1,13 +1,13 @@
 """Byte-pair encoding and decoding of whole texts, with the results of the ``tokenizers`` library.
 
-Neither direction shuffles. Texts are cut at white space into chunks that encode independently; each
-distinct chunk goes through the backtracking encoder once, and Arrow puts the results together.
+Neither direction shuffles. A task sends each new word through the backtracking encoder and
+remembers its ids. Decoding gathers the tokens' bytes from an offset table.
 """
 
 import re
-from array import array
-from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache, partial
+import struct
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigline.llm.arrays import offsets_of
-from rigline.llm.batches import Columns, as_bytes, binary_array, flat_bytes, list_array, map_values
-from rigline.llm.columns import WHITE_SPACE, whole_text
-from rigline.llm.vocabulary import Vocabulary, word_final
+from rigline.llm.batches import Columns, as_bytes, flat_bytes, list_array, map_values
+from rigline.llm.columns import whole_text
+from rigline.llm.vocabulary import WORD_END, Vocabulary
 
 _PACKED = np.dtype("<u4")
 
-# A task remembers this many recent chunks, and as many words, if they are no longer than this.
-_REMEMBERED, _REMEMBERED_LENGTH = 1 << 17, 48
+# A task remembers the ids of this many words, if they are no longer than this.
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 340_000, 40
 
 
 def encode_texts(
@@ -31,20 +31,30 @@ def encode_texts(
     vocabulary: Vocabulary,
     keep: Sequence[str] = ("doc_id",),
     packed: bool = False,
+    decode_again: bool = False,
 ) -> DataFrame:
     """``keep``, ``n_tokens`` and the ``token_ids`` of each text; none for null or empty text.
 
     No special token is added, but those written in a text get their ids. The ids are an array, or
     if ``packed`` the little-endian unsigned 32-bit integers that training shards store.
+    ``decode_again`` adds the result of :func:`decode_tokens` in the same pass.
     """
+    encoder = _TextEncoder(vocabulary)
+
+    def encode(texts: pa.Array) -> Columns:
+        ids = pa.array(map(encoder, texts.to_numpy(zero_copy_only=False)), pa.large_binary())
+        values, offsets = _unpacked(ids)
+        decoded = _decode(ids, vocabulary.spellings, vocabulary.separator) if decode_again else []
+        return [np.diff(offsets), ids if packed else list_array(offsets, values), *decoded]
+
     schema = f"n_tokens BIGINT, token_ids {'BINARY' if packed else 'ARRAY<INT>'}"
-    return map_values(docs, whole_text(), _TextEncoder(vocabulary, packed), schema, keep)
+    return map_values(docs, whole_text(), encode, schema + ", decoded STRING" * decode_again, keep)
 
 
 def decode_tokens(
     encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """``keep`` and the text ``decoded`` from ``token_ids``, packed or not, special tokens included.
+    """``keep`` and the text ``decoded`` from ``token_ids``, packed or not, with special tokens.
 
     Null gives the empty text. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
@@ -52,74 +62,45 @@ def decode_tokens(
     return map_values(encoded, F.col("token_ids"), decode, "decoded STRING", keep)
 
 
-class _TextEncoder:
-    """Encodes a column of texts. What it remembers is built in the task and ends with it."""
+class _TextEncoder(dict):
+    """From a text to its packed ids. As a dictionary it holds those of the words seen lately."""
 
-    def __init__(self, vocabulary: Vocabulary, packed: bool):
-        self._vocabulary, self._packed = vocabulary, packed
+    def __init__(self, vocabulary: Vocabulary):
+        self._split, self._special_tokens = vocabulary.split, vocabulary.special_tokens
+        self._encoder, self._end_mark = vocabulary.encoder, WORD_END * vocabulary.marks_word_ends
         longest_first = sorted(vocabulary.special_tokens, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def __call__(self, texts: pa.Array) -> Columns:
-        data, text_offsets = flat_bytes(texts)
-        chunk_offsets = _chunk_offsets(data, text_offsets)
-        chunks = binary_array(chunk_offsets, data).dictionary_encode()
-        distinct = pa.array(map(self._encode_chunk, as_bytes(chunks.dictionary)), pa.large_binary())
-        ids, offsets = flat_bytes(distinct.take(chunks.indices))
-        offsets = offsets[np.searchsorted(chunk_offsets, text_offsets)]
-        counts = np.diff(offsets) // _PACKED.itemsize
-        if self._packed:
-            return [counts, binary_array(offsets, ids.view(np.uint32).astype(_PACKED, copy=False))]
-        return [counts, list_array(offsets_of(counts), ids.view(np.int32))]
-
-    @cached_property
-    def _encode_chunk(self) -> Callable[[bytes], bytes]:
-        vocabulary, split_special = self._vocabulary, self._special.split
-        normalise = vocabulary.normalizer.normalize_str if vocabulary.normalizer else str
-        split, merge = vocabulary.pre_tokenizer.pre_tokenize_str, vocabulary.merges.encoder()
-
-        @_remembering
-        def encode_word(word: str) -> bytes:
-            symbols = word[:-1] + word_final(word[-1]) if vocabulary.marks_word_ends else word
-            return array("I", merge(symbols)).tobytes()
-
-        @_remembering
-        def encode_chunk(chunk: bytes) -> bytes:
-            encoded = []
-            for place, part in enumerate(split_special(chunk.decode())):
-                if place % 2:
-                    encoded.append(array("I", [vocabulary.special_tokens[part]]))
-                else:
-                    encoded += [encode_word(word) for word, _ in split(normalise(part))]
-            return b"".join(encoded)
-
-        return encode_chunk
-
-
-def _remembering(encode: Callable) -> Callable:
-    recall = lru_cache(_REMEMBERED)(encode)
-    return lambda text: recall(text) if len(text) <= _REMEMBERED_LENGTH else encode(text)
-
-
-def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts and where a run of white space begins, since no token spans these places."""
-    is_space = np.isin(np.arange(256), list(WHITE_SPACE))[data]
-    cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
-    # White space beyond ASCII starts with one of these bytes, and would belong to the same run.
-    two_back, three_back = data.take(cuts - 2, mode="clip"), data.take(cuts - 3, mode="clip")
-    may_be_inside_run = (two_back == 0xC2) | ((three_back >= 0xE1) & (three_back <= 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[cuts[~may_be_inside_run]] = is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    def __call__(self, text: str) -> bytes:
+        encoded = []
+        for place, part in enumerate(self._special.split(text)):
+            if place % 2:
+                encoded.append(struct.pack("<I", self._special_tokens[part]))
+            else:
+                encoded += map(self.__getitem__, self._split(part))
+        return b"".join(encoded)
+
+    def __missing__(self, word: str) -> bytes:
+        data = word.encode()
+        tokens = self._encoder.encode(data[:-1].decode("latin-1") + chr(data[-1] + self._end_mark))
+        ids = struct.pack(f"<{len(tokens)}I", *tokens)
+        if len(self) == _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+
+def _unpacked(token_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if pa.types.is_list(token_ids.type):
+        sizes = token_ids.value_lengths().fill_null(0).to_numpy()
+        return token_ids.flatten().fill_null(-1).to_numpy(), offsets_of(sizes)
+    data, offsets = flat_bytes(token_ids.fill_null(b""))
+    return data.view(_PACKED), offsets // _PACKED.itemsize
 
 
 def _decode(token_ids: pa.Array, spellings: pa.BinaryArray, separator: bytes) -> Columns:
-    if pa.types.is_list(token_ids.type):
-        ids = token_ids.flatten().fill_null(-1).to_numpy()
-        offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
-    else:
-        data, offsets = flat_bytes(token_ids.fill_null(b""))
-        ids, offsets = data.view(_PACKED), offsets // _PACKED.itemsize
+    ids, offsets = _unpacked(token_ids)
     tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
     if tokens.null_count:
         offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]

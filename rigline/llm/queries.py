@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigline.llm.bpe import decode_tokens, encode_texts
+from rigline.llm.bpe import encode_texts
 from rigline.llm.exact_dedup import exact_duplicates
 from rigline.llm.html_extraction import extract_main_text
 from rigline.llm.jaccard_join import similar_components
@@ -39,23 +39,25 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir))
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode each text, and return the number of tokens and a digest of both results.
+def checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode each text: the number of tokens, a digest of both results, and the ids.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = Vocabulary.load(os.path.join(folder, TOKENIZER_FILE))
-    encoded = encode_texts(docs, vocabulary, packed=True)
-    keep = ["doc_id", "n_tokens", "ids_sha256"]
-    digested = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
-    decoded = decode_tokens(digested, vocabulary, keep)
-    return decoded.select(*keep, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_texts(docs, vocabulary, packed=True, decode_again=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
 
 
 def bpe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with the :func:`token_digests` of its text."""
-    return token_digests(read_table(spark, data_dir))
+    """Each document with its number of tokens, and digests of their ids and their decoded text."""
+    return checked_tokens(read_table(spark, data_dir)).drop("token_ids")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir), _in_fold(2, 4)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

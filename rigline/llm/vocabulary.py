@@ -6,35 +6,34 @@ from pathlib import Path
 
 import pyarrow as pa
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import PreTokenizer
 
-from rigline.llm.backtracking import MergeTables
+from rigline.llm.backtracking import BacktrackingEncoder
+from rigline.llm.word_splitter import BYTE_OF_SYMBOL, WordSplitter, spelled_bytes, steps_of
 
-# Byte-level vocabularies write printable Latin-1 bytes as themselves, and the rest from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF_SYMBOL = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
-}
+# The encoder's symbols are a word's bytes as characters, plus this for one that ends the word.
+WORD_END = 0x100
 
-
-def word_final(symbol: str) -> str:
-    """One character, outside the byte alphabet, for a symbol that carries the end-of-word mark."""
-    return chr(ord(symbol) + 0x400)
+# The normalising and splitting steps that a file may have, with the settings that they must have.
+_KNOWN_STEPS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Split", "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False},
+]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's rules. The file's own steps prepare the text; merging is done by ``merges``.
+    """A tokenizer's rules.
 
     ``spellings`` is the offset table: the bytes of all tokens in one buffer, indexed by id.
     """
 
     special_tokens: dict[str, int]
-    normalizer: Normalizer | None
-    pre_tokenizer: PreTokenizer
+    split: WordSplitter
     marks_word_ends: bool
-    merges: MergeTables
+    encoder: BacktrackingEncoder
     spellings: pa.BinaryArray
     separator: bytes
 
@@ -42,40 +41,36 @@ class Vocabulary:
     def load(cls, path: str | Path) -> "Vocabulary":
         """Read the file where the job is submitted. Its truncation and padding are not used."""
         text = Path(path).read_text(encoding="utf-8")
-        spec, steps = json.loads(text), Tokenizer.from_str(text)
+        spec = json.loads(text)
         _require_supported(spec)
-        ids, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix")
-        symbols = {symbol: ids[symbol] for symbol in _BYTE_OF_SYMBOL}
+        model, split = spec["model"], WordSplitter(spec, Tokenizer.from_str(text))
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix")
+        symbols = {chr(byte): ids[symbol] for symbol, byte in BYTE_OF_SYMBOL.items()}
         if suffix:
-            symbols |= {word_final(symbol): ids[symbol + suffix] for symbol in _BYTE_OF_SYMBOL}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
-        merges = MergeTables(symbols, ((ids[a], ids[b], ids[a + b]) for a, b in pairs))
+            symbols |= {chr(WORD_END + byte): ids[s + suffix] for s, byte in BYTE_OF_SYMBOL.items()}
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        encoder = BacktrackingEncoder(symbols, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
 
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         # Without a decoder, tokens are shown as the vocabulary writes them, with spaces between.
-        spell, separator = (_spelled_bytes, b"") if spec["decoder"] else (str.encode, b" ")
+        spell, separator = (spelled_bytes, b"") if spec["decoder"] else (str.encode, b" ")
         spelled = {number: spell(token) for token, number in ids.items() if token not in special}
         spelled |= {number: token.encode() for token, number in special.items()}
         table = pa.array([spelled.get(number) for number in range(max(spelled) + 1)], pa.binary())
-        return cls(
-            special, steps.normalizer, steps.pre_tokenizer, bool(suffix), merges, table, separator
-        )
-
-
-def _spelled_bytes(token: str) -> bytes:
-    return bytes(_BYTE_OF_SYMBOL[symbol] for symbol in token)
+        return cls(special, split, bool(suffix), encoder, table, separator)
 
 
 def _require_supported(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
+    model, decoder = spec["model"], spec["decoder"]
+    steps = steps_of(spec["normalizer"]) + steps_of(spec["pre_tokenizer"])
+    unknown = [s["type"] for s in steps if not any(k.items() <= s.items() for k in _KNOWN_STEPS)]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     unsupported = {
         "a model other than BPE": model["type"] != "BPE",
-        "no byte-level pre-tokenizer": last_step.get("type") != "ByteLevel",
-        "add_prefix_space": last_step.get("add_prefix_space"),
-        "a decoder other than ByteLevel": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
+        "no byte-level pre-tokenizer": not steps or steps[-1]["type"] != "ByteLevel",
+        "a decoder other than ByteLevel": decoder and decoder["type"] != "ByteLevel",
+        f"these settings of {unknown}": unknown,
         **{option: model.get(option) for option in options},
         **{flag: any(token[flag] for token in spec["added_tokens"]) for flag in flags},
     }

@@ -11,13 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rigline.llm.backtracking import MergeTables
+from rigline.llm.backtracking import BacktrackingEncoder
 from rigline.llm.bpe import decode_tokens, encode_texts
-from rigline.llm.queries import TOKENIZER_FILE, token_digests
+from rigline.llm.queries import TOKENIZER_FILE, checked_tokens
 from rigline.llm.vocabulary import Vocabulary
-from tests.llm.corpus import ODD_ROWS, bag, numbered, table
+from tests.llm.corpus import ODD_ROWS, bag, needs_tokenizers, numbered, table
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+pytestmark = needs_tokenizers
 
 FRAGMENTS = [
     *" \t\n\r\x0b\x0c\x1c\x85\xa0  　​́ͅ'!<>|/.-7٣Ⅷ½ßİΣǅ中あ😀",
@@ -33,9 +33,9 @@ def scrambled_texts():
     """Deliberately garbled texts, made up to probe every rule of normalising and splitting."""
     draw = random.Random(1)
     points = [*range(0xD800), *range(0xE000, 0x20000)]
-    for _ in range(600):
-        strange = [chr(point) for point in draw.sample(points, 8)]
-        yield "".join(draw.choices(FRAGMENTS + strange, k=draw.randint(1, 30)))
+    for _ in range(2000):
+        strange = [chr(point) for point in draw.sample(points, draw.choice([0, 1, 8]))]
+        yield "".join(draw.choices(FRAGMENTS + strange, k=draw.choice([1, 3, 6, 30])))
 
 
 def merged_in_rank_order(text, merges):
@@ -56,13 +56,14 @@ def test_backtracking_equals_merging_under_any_vocabulary(draw, text):
             tokens.append("".join(pair))
             merges.append(pair)
     triples = [tuple(map(tokens.index, (left, right, left + right))) for left, right in merges]
-    encode = MergeTables({"a": 0, "b": 1, "c": 2}, triples).encoder()
+    encode = BacktrackingEncoder({"a": 0, "b": 1, "c": 2}, triples).encode
     assert [tokens[token] for token in encode(text)] == merged_in_rank_order(text, merges)
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, name):
-    library, vocabulary = Tokenizer.from_file(tokenizer_path(name)), Vocabulary.load(tokenizer_path(name))
+    library = Tokenizer.from_file(tokenizer_path(name))
+    vocabulary = Vocabulary.load(tokenizer_path(name))
     rows = numbered(scrambled_texts()) + ODD_ROWS
     encoded = encode_texts(table(spark, rows), vocabulary, keep=["text", "token_ids"])
     found = decode_tokens(encoded, vocabulary, keep=encoded.columns).collect()
@@ -78,10 +79,11 @@ def test_digests_are_those_of_the_packed_ids_and_the_decoded_text(spark):
     for doc_id, text, *_ in ODD_ROWS:
         ids = library.encode(text or "", add_special_tokens=False).ids
         results = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
-        expected.append((doc_id, len(ids), *(sha256(data).hexdigest() for data in results)))
-    assert bag(token_digests(table(spark, ODD_ROWS)).collect()) == bag(expected)
-    assert token_digests(table(spark, ODD_ROWS[:1])).first()["n_tokens"] == 0
-    assert token_digests(table(spark, [])).collect() == []
+        digests = (sha256(data).hexdigest() for data in results)
+        expected.append((doc_id, len(ids), *digests, results[0]))
+    assert bag(checked_tokens(table(spark, ODD_ROWS)).collect()) == bag(expected)
+    assert checked_tokens(table(spark, ODD_ROWS[:1])).first()["n_tokens"] == 0
+    assert checked_tokens(table(spark, [])).collect() == []
 
 
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark):
