@@ -11,12 +11,12 @@ from rigline.llm.exact_dedup import drop_exact_duplicates
 from rigline.llm.jaccard_join import drop_near_duplicates
 from rigline.llm.mixing import mix_sources
 from rigline.llm.quality_rules import drop_low_quality
-from rigline.llm.queries import TRAINING_MIX, read_table, token_digests
+from rigline.llm.queries import TRAINING_MIX, checked_tokens, read_table
 from rigline.sources.scratch import LoopState, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive texts, null ones included, and outliers of their language and source.
+    """Drop null, short and repetitive texts, and the outliers of each language and source.
 
     A null language or source is a group of its own. Repeated rows stay or go together.
     """
@@ -48,8 +48,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode every row, repeats included. Null text has no tokens."""
-    return token_digests(docs)
+    """Encode every row, repeats included, into packed ids and decode it. Null has no tokens."""
+    return checked_tokens(docs)
 
 
 STAGES = [
@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
+    """Apply the stages to ``documents``, writing each result as Parquet and reading it back."""
     docs, latest = read_table(spark, sf_dir), LoopState()
     for _, step in STAGES:
         with scratch_scope():
