@@ -35,6 +35,9 @@ _FURNITURE_WORDS = set(
 # A class that begins like this names a state or a topic: ``has-sidebar``, ``tag-social``.
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with"}
 
+# What menus put between their links.
+_BETWEEN_LINKS = " \t\r\n\xa0|/>-·•»"
+
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -96,7 +99,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.root = Node("body", [], [])
         self._open, self._open_tags = [_Open("body", self.root, 0, False, False)], Counter()
-        self._parts, self._linked = [], 0
+        self._parts, self._unlinked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
@@ -130,7 +133,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unseen:
             self._parts.append(data)
-            self._linked += len(data) * self._open[-1].is_link
+            self._unlinked += 0 if self._open[-1].is_link else len(data.strip(_BETWEEN_LINKS))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...]>`` as a comment, whereas the base class may raise."""
@@ -150,9 +153,9 @@ class _TreeBuilder(HTMLParser):
         if not self._parts or self._open[-1].is_unseen:
             return
         if text := " ".join("".join(self._parts).split()):
-            leaf = Node(TEXT, [], [], text, min(self._linked, len(text)))
+            leaf = Node(TEXT, [], [], text, max(len(text) - self._unlinked, 0))
             self._open[-1].block.children.append(leaf)
-        self._parts, self._linked = [], 0
+        self._parts, self._unlinked = [], 0
 
 
 def _prose(tree: Node) -> int:
@@ -161,20 +164,21 @@ def _prose(tree: Node) -> int:
 
 def _furniture_marks(node: Node) -> set[str]:
     marks = {node.tag} & _FURNITURE
-    for name in node.names if node.tag not in ("main", "h1") else ():
+    for name in node.names if node.tag != "main" else ():
         words = [word.lower() for word in _NAME_PART.findall(name)]
         if words and words[0] not in _DESCRIBING_WORDS:
             marks |= _FURNITURE_WORDS.intersection(words)
-    return marks
+    return marks - {"header"} if node.tag in HEADINGS else marks
 
 
 def _without_furniture(node: Node, page_prose: int) -> Node:
-    """Drop empty and marked elements, unless one wraps the page. A header keeps its headline."""
+    """Drop empty and marked elements, unless one wraps the page. A header keeps its heading."""
     children = node.children
     if marks := _furniture_marks(node):
-        headlines = [inner for inner in node.walk() if inner.tag == "h1"]
-        wraps_story = headlines and "header" not in marks and 2 * _prose(node) > page_prose
-        if not (wraps_story or any(inner.tag == "main" for inner in node.walk())):
-            children = headlines[:1] if "header" in marks else []
+        tags = {inner.tag for inner in node.walk()}
+        wraps_story = "h1" in tags and "header" not in marks and 2 * _prose(node) > page_prose
+        if not (wraps_story or "main" in tags):
+            headings = [inner for inner in node.walk() if inner.tag in HEADINGS]
+            children = headings[:1] if "header" in marks else []
     kept = (child if child.text else _without_furniture(child, page_prose) for child in children)
     return node._replace(children=[child for child in kept if child.text or child.children])

@@ -35,6 +35,7 @@ class Slot:
     texts: Counter
     pages: int = 1
     weight: float = 0.0
+    has_prose: bool = False
 
     def is_template(self, text: str, least_pages: int) -> bool:
         """Whether the text is constant here, or one of a few that take turns."""
@@ -77,10 +78,14 @@ class Wrapper:
                 yield from self._varying_blocks(headline)
         yield from self._varying_blocks(region)
 
-    def _varying_blocks(self, region: Node) -> Iterator[str]:
-        for node in region.walk():
-            if node.text and not self._slots[id(node)].is_template(node.text, _PAGES_TO_CUT):
+    def _varying_blocks(self, node: Node, may_be_menu: bool = True) -> Iterator[str]:
+        """Outside an article or headline, a slot that holds nothing but links is a menu."""
+        slot, may_be_menu = self._slots[id(node)], may_be_menu and node.tag not in ("article", "h1")
+        if node.text and not slot.is_template(node.text, _PAGES_TO_CUT):
+            if slot.has_prose or not may_be_menu:
                 yield node.text
+        for child in node.children:
+            yield from self._varying_blocks(child, may_be_menu)
 
     def _weigh(self, node: Node) -> float:
         """Note the varying, unlinked text below each node. Of like records, the longest counts."""
@@ -91,6 +96,7 @@ class Wrapper:
         is_varying = node.text and not slot.is_template(node.text, _PAGES_TO_WEIGH)
         weight = len(node.text) - node.linked if is_varying else sum(by_label.values())
         slot.weight += weight / len(slot.nodes)
+        slot.has_prose |= len(node.text) > node.linked
         return weight
 
     def _weight(self, node: Node) -> float:

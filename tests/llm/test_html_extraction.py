@@ -16,7 +16,8 @@ LAYOUTS = {
         <main><article><header><h1>{title}</h1></header>{body}<div class="shareBar">{noise}</div>
         </article><section id="comments">{comments}</section></main><footer>{noise}</footer>""",
     "opaque classes": """<div class="q1">{menu}</div><div class="q2"><div class="q3 p{n}">
-        <h1>{title}</h1>{body}<p>Follow us for more.</p></div><div class="q4">{comments}</div></div>
+        <h1>{title}</h1>{body}<p>Follow us for more.</p><ul><li>{menu}</ul></div>
+        <div class="q4">{comments}</div></div>
         <div class="q5">{noise}</div><div class="q6">{legal}</div>""",
     "bare boxes": """<div>{menu}</div><div><h1>{title}</h1></div><div>{body}</div>
         <div><p>{legal}<p>{noise}</div>""",
