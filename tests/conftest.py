@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        # Without checksum files, a small write takes half as many file operations.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.shuffle.spill.numElementsForceSpillThreshold", SPILL_ROWS)
         .config("spark.sql.session.timeZone", "Europe/Berlin")
