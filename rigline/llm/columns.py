@@ -9,6 +9,7 @@ from rigline.functions.columns import column
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = b" \t\n\v\f\r"
+ROW_KEY = "STRUCT<doc_id: BIGINT, variant: BIGINT>"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -21,8 +22,8 @@ def row_key(*also: Column | str) -> Column:
 
     Beside the id it holds a fingerprint, which only tells apart rows that share an id or have none.
     """
-    variant = F.xxhash64(whole_text(), *also).alias("variant")
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant).alias("row")
+    # This is the type that a staged key has too. Any other would make a join on it shuffle twice.
+    return F.struct("doc_id", F.xxhash64(whole_text(), *also)).cast(ROW_KEY).alias("row")
 
 
 def uniform(*keys: Column | str) -> Column:

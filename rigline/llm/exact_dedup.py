@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from rigline.functions.columns import quotient
 from rigline.llm.batches import Columns, as_bytes, map_partitions
-from rigline.llm.columns import WHITE_SPACE, once_per_copy, row_key, select_documents, whole_text
+from rigline.llm.columns import (
+    ROW_KEY,
+    WHITE_SPACE,
+    once_per_copy,
+    row_key,
+    select_documents,
+    whole_text,
+)
 from rigline.operators.keyed import attach
 from rigline.sources.scratch import stage, stage_outcome
 
@@ -25,8 +32,7 @@ BLOCK_BYTES = 4096
 # The sort is split into this many independent runs, each with room for 2**39 names.
 _SORT_RUNS = 1 << 24
 
-_ROW = "STRUCT<doc_id: BIGINT, variant: BIGINT>"
-_BLOCKS = f"""row {_ROW}, position INT, n_names INT, block BINARY, first_row {_ROW},
+_BLOCKS = f"""row {ROW_KEY}, position INT, n_names INT, block BINARY, first_row {ROW_KEY},
     first_position INT, length INT, digest BINARY"""
 
 

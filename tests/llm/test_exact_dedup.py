@@ -4,8 +4,11 @@ from hashlib import sha256
 
 import pytest
 
+from rigline.llm.columns import row_key, select_documents
 from rigline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from rigline.sources.scratch import stage
 from tests.llm.corpus import ODD_ROWS, bag, numbered, table
+from tests.plans import plan
 
 # With blocks of four bytes, these differ only in their last block, their length or their order.
 BORDER_TEXTS = [
@@ -46,3 +49,9 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(row[:4] for row in kept.collect()) == bag([rows[1], rows[3]])
+
+
+def test_selecting_rows_shuffles_the_documents_and_the_keys_once_each(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = table(spark, numbered(["a", "b"]))
+    assert plan(select_documents(docs, stage(docs.select(row_key())))).count("Exchange") == 2
