@@ -1,7 +1,7 @@
 """Quality rules: two fixed limits, then robust outliers within each language and source.
 
-Everything here is a built-in expression. The texts are read once and never shuffled; the estimates
-are fitted on a staged table of a few numbers per document.
+Everything here is a built-in expression. The texts are measured once, and the estimates are fitted
+on a staged table of a few numbers per document.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigline.functions.columns import column, field, named
-from rigline.llm.columns import WORD, let, unshadowed, whole_text
+from rigline.llm.columns import WORD, keyed_documents, let, row_key, unshadowed, whole_text
 from rigline.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from rigline.operators.keyed import attach
 from rigline.sources.scratch import stage, stage_outcome
@@ -71,7 +71,10 @@ def assess_quality(
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns."""
-    return _assessed(docs, rules, docs.columns).where("kept").select("document.*")
+    key = row_key(F.struct("lang", "source").cast("string"))
+    assessed = assess_quality(docs.select(key, "text", "lang", "source"), rules, keep=["row"])
+    kept = assessed.where("kept").select("row")
+    return keyed_documents(docs, key).join(kept, "row", "left_semi").select("document.*")
 
 
 def _assessed(docs: DataFrame, rules: QualityRules, carried: Sequence[str]) -> DataFrame:
