@@ -31,6 +31,7 @@ from rigline.llm.columns import whole_text
 from rigline.llm.lempel_ziv import duplicate_spans
 from rigline.llm.words import Words, over_windows
 from rigline.operators.keyed import attach, unbounded
+from rigline.operators.rows import union_by_name
 from rigline.sources.scratch import stage, stage_outcome
 
 _SEGMENT_KEY = ["anchor", "fingerprint"]
@@ -60,11 +61,7 @@ def remove_duplicate_spans(
     layout = _Layout(min_words, min(anchor_words, min_words), block_words)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
-    links = _links(texts, layout, crowded_above).where("source.doc_id < doc_id")
-    start, last = F.col("source.start"), F.col("source.end") - 1
-    block = F.explode(F.sequence(quotient(start, block_words), quotient(last, block_words)))
-    wanted = links.select("doc_id", F.col("source.doc_id").alias("source_id"), block.alias("block"))
-
+    wanted = _wanted_blocks(texts, layout, crowded_above)
     orders = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block"))
     blocks = map_pieces(_with_lists(texts, orders), layout.blocks, _BLOCKS)
     references = (
@@ -79,8 +76,8 @@ def _with_lists(texts: DataFrame, lists: DataFrame, how: str = "inner") -> DataF
     return attach(texts, unbounded(lists.toDF("doc_id", "items")), ["doc_id"], how)
 
 
-def _links(texts: DataFrame, layout: "_Layout", crowded_above: int) -> DataFrame:
-    """Each ``doc_id`` with every ``source`` passage that it must be parsed against."""
+def _wanted_blocks(texts: DataFrame, layout: "_Layout", crowded_above: int) -> DataFrame:
+    """Each ``doc_id`` with every ``source_id`` and ``block`` that it must be parsed against."""
     segments = stage_outcome(texts.sparkSession, lambda: _shared_segments(texts, layout))
     entries = stage(_first_places(segments))
     sizes = entries.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
@@ -96,10 +93,22 @@ def _links(texts: DataFrame, layout: "_Layout", crowded_above: int) -> DataFrame
         .agg(F.collect_list(F.struct("anchor", "source.start", "source.end")))
     )
     windows = map_pieces(_with_lists(texts, crowded), layout.single_windows, _SEGMENTS)
+    links = [
+        few.select("doc_id", F.explode("earlier").alias("source")),
+        attach(segments, entries, _SEGMENT_KEY),
+        attach(windows, _first_places(windows), _SEGMENT_KEY),
+    ]
+    return union_by_name(_earlier_blocks(each, layout.block) for each in links)
+
+
+def _earlier_blocks(links: DataFrame, block_words: int) -> DataFrame:
+    """The blocks that hold each ``source`` passage which lies before its document."""
+    start, last = F.col("source.start"), F.col("source.end") - 1
+    block = F.explode(F.sequence(quotient(start, block_words), quotient(last, block_words)))
     return (
-        few.select("doc_id", F.explode("earlier").alias("source"))
-        .union(attach(segments, entries, _SEGMENT_KEY).select("doc_id", "source"))
-        .union(attach(windows, _first_places(windows), _SEGMENT_KEY).select("doc_id", "source"))
+        links.where("source.doc_id < doc_id")
+        .select("doc_id", F.col("source.doc_id").alias("source_id"), block.alias("block"))
+        .distinct()
     )
 
 
