@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from rigline.experiments.runs import RUN_MATCH
 from rigline.functions.cells import sensor_name
 from rigline.functions.columns import all_present
-from rigline.operators.intervals import asof_interval_filter
+from rigline.operators.covers import asof_interval_filter
 from rigline.operators.keyed import attach, first_per_key
 from rigline.operators.ordered import Series, by_line, fill_sparse
 from rigline.operators.pivot import pivot_to_arrays
-from rigline.operators.rows import on_all_cores
+from rigline.operators.rows import computed_once, on_all_cores
 from rigline.sources.quarantine import fail_on_any, rejected
 from rigline.sources.scratch import stage
 from rigline.sources.tables import FILE, Fleet, typed_logger_lines
@@ -38,10 +38,15 @@ def placed(sensor_lines: DataFrame) -> DataFrame:
     return sensor_lines.where(all_present(["sensor", "ts"]))
 
 
-def parsed_lines(fleet: Fleet, *columns: str) -> DataFrame:
-    """All lines with their sensor, parsed once for jobs that read them more than once."""
+def fleet_lines(fleet: Fleet, *columns: str) -> DataFrame:
+    """All lines with the :data:`SERIES_COLUMNS` and the further columns given."""
     lines = typed_logger_lines(on_all_cores(fleet.raw("logger_lines")))
-    return stage(with_sensor(lines).select(*SERIES_COLUMNS, *columns))
+    return computed_once(with_sensor(lines).select(*SERIES_COLUMNS, *columns), "ts")
+
+
+def parsed_lines(fleet: Fleet, *columns: str) -> DataFrame:
+    """The :func:`fleet_lines`, parsed once for jobs that read them more than once."""
+    return stage(fleet_lines(fleet, *columns))
 
 
 def staged_lines(fleet: Fleet) -> DataFrame:
@@ -51,7 +56,7 @@ def staged_lines(fleet: Fleet) -> DataFrame:
 
 def logged_times(fleet: Fleet) -> DataFrame:
     """The distinct times of each machine's long series."""
-    return stage(staged_lines(fleet).select("machine", "ts").distinct())
+    return stage(placed(fleet_lines(fleet)).select("machine", "ts").distinct())
 
 
 def long_series(sensor_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ size, each block keeps only its best interval, and a bin looks up the few blocks
 neither many long intervals nor an end mistyped by a thousand years multiply the work.
 
 Bounds are inclusive, and null times and keys match nothing. The points' key and time are read
-twice, so stage points that are costly to compute.
+twice, so stage points that are costly to compute. Where only the points are wanted, the filters of
+:mod:`rigline.operators.covers` are cheaper.
 """
 
 from collections.abc import Sequence
@@ -63,18 +64,6 @@ def interval_tag_join(
     return _unpack_tag(_join_spans(points, spans, on, "inner"))
 
 
-def interval_semi_join(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
-    """Keep the points that at least one interval contains."""
-    bounds = _tagged(intervals.select(*on.by, on.start, on.end, *on.ties), on)
-    return _join_spans(points, _winning_spans(points, bounds, on), on, "left_semi")
-
-
-def interval_anti_join(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
-    """Keep the points that no interval contains."""
-    bounds = _tagged(intervals.select(*on.by, on.start, on.end, *on.ties), on)
-    return _join_spans(points, _winning_spans(points, bounds, on), on, "left_anti")
-
-
 def asof_join_backward(points: DataFrame, marks: DataFrame, on: TimeMatch) -> DataFrame:
     """Give every point the columns of the mark that started last at or before it, or nulls.
 
@@ -83,19 +72,6 @@ def asof_join_backward(points: DataFrame, marks: DataFrame, on: TimeMatch) -> Da
     return _unpack_tag(_join_spans(points, _latest_spans(points, marks, on), on, "left"))
 
 
-def asof_interval_filter(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
-    """Keep the points inside the interval that started last at or before them.
-
-    This keeps less than :func:`interval_semi_join`: an interval that has ended, or whose end is
-    missing or inverted, hides earlier ones that are still open.
-    """
-    spans = _latest_spans(points, intervals.select(*on.by, on.start, *on.ties, on.end), on)
-    until = micros(field("_tag", on.end)) + 1
-    inside = spans.where(F.col("piece_from") < until)
-    clipped = inside.withColumn("piece_until", F.least("piece_until", until))
-    return _join_spans(points, clipped, on, "left_semi")
-
-
 def aligned_blocks(intervals: DataFrame, on: TimeMatch) -> DataFrame:
     """Cut each valid interval into the fewest aligned blocks, and a part of a bin at each end.
 
@@ -214,7 +190,7 @@ def _join_spans(points: DataFrame, spans: DataFrame, on: TimeMatch, how: str) ->
         F.col("time_bin").alias("_bin"),
         from_micros("piece_from").alias("_from"),
         from_micros("piece_until").alias("_until"),
-        *(["_tag"] if how in ("inner", "left") else []),
+        "_tag",
     )
     inside = F.expr(f"_from <= {quoted(on.time)} AND {quoted(on.time)} < _until")
     binned = points.withColumn("_bin", time_bin(on.time, on.bin_width))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import any_present, column, named, quotient
+from rigline.functions.columns import any_present, column, is_true, named, quotient
 from rigline.functions.times import HOUR, floor_to, time_bin
 from rigline.operators.keyed import sort_key
 from rigline.operators.rows import spread_by_range
@@ -130,27 +130,31 @@ def forward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> Dat
 def fill_sparse(rows: DataFrame, series: Series, name: str) -> DataFrame:
     """:func:`forward_fill` for a column that rarely changes, without sorting the rows.
 
-    Each chunk lists the places at which the value changes, and its rows look theirs up.
+    Each chunk is cut into ranges at the places where the value changes, and its rows join theirs.
     """
     chunked = rows.withColumn("_place", F.struct(*series.key, series.chunk.alias("_chunk")))
-    order, value, marks = sort_key(series.order), column(name), F.col("_marks")
+    order, value = F.struct(*map(column, series.order)), column(name)
     mark = F.when(value.isNotNull(), F.struct(order.alias("at"), value.alias("value")))
-    changes = F.filter(
-        marks, lambda each, i: ~each["value"].eqNullSafe(F.get(marks, i - 1)["value"])
-    )
-
-    def last_value(some: Column) -> Column:
-        return F.try_element_at(some, F.lit(-1))["value"]
-
-    inherited = F.last(last_value(marks), ignorenulls=True).over(_earlier_chunks(series))
-    chunks = (
+    last_value = F.last(F.expr("try_element_at(_marks, -1).value"), ignorenulls=True)
+    ranges = (
         chunked.groupBy("_place")
         .agg(F.sort_array(F.collect_list(mark)).alias("_marks"))
-        .withColumns({"_marks": changes, "_inherited": inherited})
+        .select(
+            "_place",
+            F.expr("filter(_marks, (m, i) -> NOT m.value <=> get(_marks, i - 1).value) AS changes"),
+            last_value.over(_earlier_chunks(series)).alias("inherited"),
+        )
+        .selectExpr("*", "explode(sequence(-1, size(changes) - 1)) AS number")
+        .selectExpr(
+            "_place AS _range_place",
+            "get(changes, number).at AS _from",
+            "get(changes, number + 1).at AS _until",
+            "coalesce(get(changes, number).value, inherited) AS _value",
+        )
     )
-    above = last_value(F.filter(marks, lambda each: each["at"] <= order))
-    filled = chunked.join(chunks, "_place", "left")
-    return filled.withColumn(name, F.coalesce(value, above, "_inherited")).drop(*chunks.columns)
+    is_outside = is_true((order < F.col("_from")) | (order >= F.col("_until")))
+    filled = chunked.join(ranges, F.expr("_place = _range_place") & ~is_outside, "left")
+    return filled.withColumn(name, F.coalesce(value, "_value")).drop("_place", *ranges.columns)
 
 
 def _earlier_chunks(series: Series) -> WindowSpec:

@@ -50,6 +50,11 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, scan[0])
 
 
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Keep filters on a costly column above it; pushed down, they would compute it again."""
+    return rows.withColumn(name, F.explode(F.array(column(name))))
+
+
 def spread_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut rows into partitions of similar size that follow each other in ascending ``order``.
 

@@ -61,7 +61,7 @@ def chart_envelope(
     """
     fleet = Fleet(spark, data_dir)
     instants = (
-        loggers.series_in_runs(loggers.staged_lines(fleet), fleet.protocol())
+        loggers.series_in_runs(loggers.fleet_lines(fleet), fleet.protocol())
         .groupBy("machine", "ts")
         .agg(F.collect_list(F.struct("sensor", "temperature_c")).alias("readings"))
     )

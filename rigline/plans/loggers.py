@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.experiments import loggers
-from rigline.experiments.loggers import SENSOR_INSTANT, SERIES_COLUMNS
+from rigline.experiments.loggers import SENSOR_INSTANT
 from rigline.experiments.runs import RUN_BOUNDS, RUN_MATCH, in_runs, valid_runs
 from rigline.functions.aggregates import value_range
 from rigline.functions.columns import is_true
 from rigline.functions.times import SECOND
-from rigline.operators import intervals
+from rigline.operators import covers, intervals
 from rigline.operators.neighbours import resample_linear
 from rigline.sources.scratch import output_folder, stage
 from rigline.sources.stored import write_table
@@ -23,14 +23,13 @@ def logger_long_series(
     spark: SparkSession, data_dir: str, *, output_root: str | None = None
 ) -> DataFrame:
     """Store one temperature per machine, sensor and time, for fleets too large to pivot."""
-    lines = loggers.with_sensor(Fleet(spark, data_dir).logger_lines())
-    series = loggers.long_series(lines).select(*SERIES_COLUMNS, "src_file")
+    series = loggers.long_series(loggers.fleet_lines(Fleet(spark, data_dir), "src_file"))
     return write_table(series, output_folder(spark, output_root), "logger_long_series")
 
 
 def logger_pivot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List a sensor's repeated times, and tell harmless copies from contradictions."""
-    lines = loggers.with_sensor(Fleet(spark, data_dir).logger_lines())
+    lines = loggers.fleet_lines(Fleet(spark, data_dir), "src_file")
     return (
         loggers.placed(lines)
         .groupBy(*SENSOR_INSTANT)
@@ -49,9 +48,8 @@ def logger_pivot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the logger readings that lie inside any of their machine's logger windows."""
     fleet = Fleet(spark, data_dir)
-    lines = loggers.staged_lines(fleet)
     on = intervals.TimeMatch(by=["machine"])
-    inside = intervals.interval_semi_join(lines, fleet.logger_windows(), on)
+    inside = covers.interval_semi_join(loggers.fleet_lines(fleet), fleet.logger_windows(), on)
     return loggers.long_series(inside).drop("line_id")
 
 

@@ -9,8 +9,9 @@ from rigline.experiments.runs import RUN_BOUNDS, RUN_MATCH, valid_runs, with_kin
 from rigline.functions.columns import is_true, quotient, stacked
 from rigline.functions.settings import SETTING, setting_is_complete
 from rigline.functions.times import DAY, MINUTE, SECOND, micros, micros_between, shifted
+from rigline.operators.covers import interval_anti_join
 from rigline.operators.gaps import interval_gaps
-from rigline.operators.intervals import TimeMatch, interval_anti_join
+from rigline.operators.intervals import TimeMatch
 from rigline.operators.keyed import attach
 from rigline.operators.ordered import by_time, highest, running, total
 from rigline.operators.rows import union_by_name

@@ -108,7 +108,7 @@ def interval_tag_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_interval_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long logger series at the times that the logger export keeps."""
     fleet = Fleet(spark, data_dir)
-    return loggers.series_in_runs(loggers.staged_lines(fleet), fleet.protocol()).drop("line_id")
+    return loggers.series_in_runs(loggers.fleet_lines(fleet), fleet.protocol()).drop("line_id")
 
 
 def lookup_single_key(spark: SparkSession, data_dir: str) -> DataFrame:

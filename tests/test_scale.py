@@ -17,6 +17,7 @@ JOBS = [
     "drying_curves",
     "drying_rate",
     "fleet_rollup",
+    "interval_semi_join",
     "interval_tag_join",
     "labelled_readings",
     "logger_clock_offset",
@@ -44,6 +45,14 @@ def test_scans_read_only_the_columns_in_use(spark, fleet_dir):
     assert "power_kw" in energy and not re.findall("message|humidity_pct|src_file", energy)
 
 
+@pytest.mark.parametrize("name", ["interval_semi_join", "asof_interval_filter"])
+def test_filters_parse_the_logger_times_once_and_stage_no_lines(spark, larger_dir, name):
+    with written_plans() as staged:
+        filtered = jobs()[name](spark, larger_dir)
+    assert "logger_lines" not in "".join(staged)
+    assert plan(filtered, "formatted").count("RLIKE(log_time") == 1
+
+
 def test_choosing_a_machine_reaches_the_scan(spark, fleet_dir):
     assert "EqualTo(machine,007)" in plan(Fleet(spark, fleet_dir, "007").readings(), "formatted")
 

@@ -7,13 +7,11 @@ from datetime import datetime, timedelta
 import pytest
 
 from rigline.functions.times import DAY, HOUR, MINUTE, SECOND
+from rigline.operators.covers import asof_interval_filter, interval_anti_join, interval_semi_join
 from rigline.operators.intervals import (
     TimeMatch,
     aligned_blocks,
-    asof_interval_filter,
     asof_join_backward,
-    interval_anti_join,
-    interval_semi_join,
     interval_tag_join,
 )
 from rigline.operators.neighbours import nearest_join
@@ -91,7 +89,8 @@ def test_asof_filter_lets_a_later_line_hide_an_open_run(points, runs):
 
 
 def test_no_intervals_match_nothing(points, runs):
-    assert interval_tag_join(points, runs.limit(0), ON).isEmpty()
+    for join in (interval_tag_join, interval_semi_join, asof_interval_filter):
+        assert join(points, runs.limit(0), ON).isEmpty()
     assert asof_join_backward(points, runs.limit(0), ON).count() == points.count()
 
 
@@ -101,9 +100,11 @@ def test_intervals_of_millennia_are_no_burden(spark, points):
     assert aligned_blocks(intervals, ON).count() < 150 * len(rows)
     tagged = interval_tag_join(points, intervals, ON)
     assert tagged.groupBy("run").count().collect() == [(999, 2 * len(EXPECTED) - 2)]
+    assert asof_interval_filter(points, intervals, ON).count() == 2 * len(EXPECTED) - 2
+    assert interval_anti_join(points, intervals, ON).collect() == [(None, "own")] * 2
 
 
-@pytest.mark.parametrize("width", [7 * SECOND, 10 * MINUTE, HOUR, DAY])
+@pytest.mark.parametrize("width", [SECOND // 2, 7 * SECOND, 10 * MINUTE, HOUR, DAY])
 def test_bin_width_never_changes_the_result(spark, width):
     draw = random.Random(width)
 
@@ -131,6 +132,15 @@ def test_bin_width_never_changes_the_result(spark, width):
     matched = asof_join_backward(*sides).select("number", "run").collect()
     assert sorted(matched) == [(number, winner(ts, key, False)) for number, ts, key in times]
 
+    def kept(join):
+        return sorted(row["number"] for row in join(*sides).collect())
+
+    latest = [(number, ts, winner(ts, key, False)) for number, ts, key in times]
+    unhidden = [number for number, ts, run in latest if run is not None and ts <= periods[run][2]]
+    assert kept(asof_interval_filter) == unhidden
+    assert kept(interval_semi_join) == [number for number, run in held if run is not None]
+    assert kept(interval_anti_join) == [number for number, run in held if run is None]
+
 
 def test_nearest_sample_with_ties_to_the_earlier(spark):
     samples = [(at(clock),) for clock in ("10:59:40", "11:00:20", "11:05:00")]
