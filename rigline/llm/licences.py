@@ -1,9 +1,10 @@
 """Licence scans by the Dice coefficient of word bigrams, in built-in expressions only.
 
-Every line, every paragraph and the whole text is a passage. Its words are its runs of letters and
-digits in lower case, so punctuation, comment marks and wrapping do not matter. Two exact bounds
-spare nearly all comparisons: a passage must hold a key word of some template, and it can only match
-templates with about as many bigrams as it has. The scan is one projection without any shuffle.
+Every sentence, line and paragraph is a passage, and so is the whole text. Its words are its runs of
+letters and digits in lower case, so punctuation, comment marks and wrapping do not matter. Two
+exact bounds spare nearly all comparisons: a passage must hold a key word of some template, and it
+can only match templates with about as many bigrams as it has. The scan is one projection without
+any shuffle.
 """
 
 import json
@@ -24,6 +25,7 @@ MAX_TEMPLATE_CHARS = 4_000_000
 _TERM = r"[\p{L}\p{N}]+"
 # A line break followed by a line without any word.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_SENTENCE_END = r"[.!?]\s"
 _CATALOGUE = "ARRAY<STRUCT<licence: STRING, bigrams: ARRAY<STRING>>>"
 
 
@@ -49,10 +51,11 @@ def scan_licences(
     keys = sorted({word for _, bigrams in wordings for word in _key_words(bigrams, min_dice)})
     catalogue, key_words = _constant(entries, _CATALOGUE), _constant(keys, "ARRAY<STRING>")
 
-    def closest(words: Column) -> Column:
-        return let(_bigrams(words), lambda bigrams: _closest(bigrams, catalogue, min_dice))
+    def closest(passage: Column) -> Column:
+        bigrams = let(_words(passage), _bigrams)
+        return let(bigrams, lambda own: _closest(own, catalogue, min_dice))
 
-    candidates = F.filter(_passages(whole_text()), lambda words: F.arrays_overlap(words, key_words))
+    candidates = let(F.lower(whole_text()), lambda text: _passages(text, key_words))
     summary = let(F.array_compact(F.transform(candidates, closest)), _summary)
     carried = unshadowed(keep, ["licence", "dice", "licences"])
     return docs.select(*map(column, carried), F.inline(F.array(summary)))
@@ -79,21 +82,25 @@ def _constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _passages(text: Column) -> Column:
-    """The words of each line, of each paragraph of several lines, and of a text of several."""
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
-    def lines(paragraph: Column) -> Column:
-        return F.transform(
-            F.split(paragraph, "\n"), lambda line: F.regexp_extract_all(line, F.lit(_TERM), 0)
-        )
 
-    def at_all_levels(paragraphs: Column) -> Column:
-        wrapped = F.filter(paragraphs, lambda paragraph: F.size(paragraph) > 1)
-        whole = F.when(F.size(paragraphs) > 1, F.flatten(F.flatten(paragraphs)))
-        joined = F.transform(wrapped, lambda paragraph: F.flatten(paragraph))
-        return F.concat(F.flatten(paragraphs), joined, F.array(whole))
+def _passages(text: Column, key_words: Column) -> Column:
+    """The distinct passages that hold a key word. One that holds none is not cut any further."""
+
+    def parts(passages: Column, separator: str) -> Column:
+        cut = F.flatten(F.transform(passages, lambda passage: F.split(passage, separator)))
+        return F.filter(cut, lambda part: F.arrays_overlap(_words(part), key_words))
+
+    def with_parts(passages: Column, separator: str) -> Column:
+        return let(passages, lambda wholes: F.array_union(wholes, parts(wholes, separator)))
+
+    def with_text(found: Column) -> Column:
+        return F.when(F.size(found) > 0, F.array_union(found, F.array(text))).otherwise(found)
 
-    return let(F.transform(F.split(F.lower(text), _PARAGRAPH_BREAK), lines), at_all_levels)
+    paragraphs = parts(F.array(text), _PARAGRAPH_BREAK)
+    return let(with_parts(with_parts(paragraphs, "\n"), _SENTENCE_END), with_text)
 
 
 def _bigrams(words: Column) -> Column:

@@ -17,7 +17,9 @@ def bigrams(text):
 def by_hand(text, min_dice):
     """Every passage against every template, without any bound."""
     wordings, matches = [(licence, bigrams(wording)) for licence, wording in TEMPLATES], []
-    for own in map(bigrams, [text, *text.split("\n"), *text.split("\n\n")]):
+    parts = [*text.split("\n"), *text.split("\n\n")]
+    sentences = [sentence for part in parts for sentence in regex.split(r"[.!?]\s", part)]
+    for own in map(bigrams, {text, *parts, *sentences}):
         best = min((-2 * len(own & its) / (len(own) + len(its)), name) for name, its in wordings)
         matches += [best] if -best[0] >= min_dice else []
     if not matches:
@@ -37,6 +39,11 @@ def test_notices_and_wrapped_headers_are_told_apart(spark):
             "LicenseRef-All-Rights-Reserved",
             "MIT",
         ],
+        f"{prose(3, 80)}. Released under the MIT License. {prose(4, 80)}": ["MIT"],
+        f"{prose(5, 30)}. Licensed under the Apache\nLicense, Version 2.0. See it.": ["Apache-2.0"],
+        "Copyright 2020 A. Nobody. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        f"{FULL_TEXTS['BSD-2-Clause']}\n\n{prose(6, 900)}": ["BSD-2-Clause"],
+        f"{FULL_TEXTS['BSD-3-Clause']}\n\n{prose(6, 900)}": ["BSD-3-Clause"],
         "She was released under the condition that she kept her license.": [],
     }
     found = scan_licences(table(spark, numbered(cases)), keep=["text"]).collect()
