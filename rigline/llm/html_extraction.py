@@ -29,7 +29,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     The text is the page's content blocks in order, one per line, with character references decoded
     and white space collapsed. Null or empty HTML gives the empty text. A page without a host, or
     alone on its host, has no template, and is judged by its markup and its text density alone.
-    Copies of a page are no evidence of a template, and repeated rows get the same text.
+    Copies of a page and versions of an article are no evidence of a template, and repeated rows get
+    the same text.
     """
     if cohort_pages < 1:
         raise ValueError("cohort_pages must be positive.")

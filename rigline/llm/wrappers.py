@@ -4,6 +4,9 @@ The wrapper is a tree of *slots*. Each page is aligned with it by simple tree ma
 and what finds no partner becomes a new slot, as in partial tree alignment (Zhai and Liu, 2005).
 Text that a slot has on page after page is template. The content is the region whose slots carry the
 most varying text on average, so a short article is found where the long ones are.
+
+Evidence is counted in *stories*. Pages whose ``article`` has the same headline are versions of one
+story, and what only they have in common is no template. Any other page is a story of its own.
 """
 
 from bisect import bisect_left, bisect_right
@@ -17,30 +20,33 @@ from rigline.llm.dom import CONTAINERS, TEXT, Node
 
 # More equal containers side by side than this are a list, and share a slot as paragraphs do.
 _MOST_DISTINCT_SIBLINGS = 8
-# A text is constant if it is on this share of the pages that have its slot.
+# A text is constant if it is in this share of the stories that have its slot.
 _CONSTANT_SHARE = 0.8
-# Two pages are evidence enough to choose the region, but not to cut text out of it.
-_PAGES_TO_WEIGH, _PAGES_TO_CUT = 2, 3
+# Two stories are evidence enough to choose the region, but not to cut text out of it.
+_STORIES_TO_WEIGH, _STORIES_TO_CUT = 2, 3
 # A subtree that holds the headline or calls itself the article counts this many times.
 _LANDMARK_BONUS = 4
 
+Story = str | int
+
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the host's layout, with what the pages have put there."""
+    """A place in the host's layout, with the stories that have it and those of each text in it."""
 
     label: tuple[str, ...]
     children: list["Slot"]
     nodes: list[Node]
-    texts: Counter
-    pages: int = 1
+    texts: dict[str, set[Story]]
+    stories: set[Story]
     weight: float = 0.0
     has_prose: bool = False
 
-    def is_template(self, text: str, least_pages: int) -> bool:
+    def is_template(self, text: str, least_stories: int) -> bool:
         """Whether the text is constant here, or one of a few that take turns."""
-        is_constant = self.texts[text] >= _CONSTANT_SHARE * self.pages
-        return self.pages >= least_pages and (is_constant or 4 * len(self.texts) <= self.pages)
+        uses, stories = len(self.texts[text]), len(self.stories)
+        takes_turns = uses > 1 and 4 * len(self.texts) <= stories
+        return stories >= least_stories and (uses >= _CONSTANT_SHARE * stories or takes_turns)
 
 
 def main_texts(pages: Sequence[Node]) -> list[str]:
@@ -59,7 +65,7 @@ class Wrapper:
         # A name that only one page of several has, like ``post-17``, must not keep nodes apart.
         uses = Counter(name for page in pages for name in {n for e in page.walk() for n in e.names})
         stable = {name for name, count in uses.items() if count > 1 or len(pages) == 1}
-        root, *others = (_outline([page], ("body",), stable) for page in pages)
+        root, *others = (_outline([page], ("body",), stable, _story(page)) for page in pages)
         for outline in others:
             _absorb(root, outline, match_trees(root, outline)[1])
         self._slots = {id(node): slot for slot in _all_slots(root) for node in slot.nodes}
@@ -81,7 +87,7 @@ class Wrapper:
     def _varying_blocks(self, node: Node, may_be_menu: bool = True) -> Iterator[str]:
         """Outside an article or headline, a slot that holds nothing but links is a menu."""
         slot, may_be_menu = self._slots[id(node)], may_be_menu and node.tag not in ("article", "h1")
-        if node.text and not slot.is_template(node.text, _PAGES_TO_CUT):
+        if node.text and not slot.is_template(node.text, _STORIES_TO_CUT):
             if slot.has_prose or not may_be_menu:
                 yield node.text
         for child in node.children:
@@ -93,7 +99,7 @@ class Wrapper:
         for child in node.children:
             label, fold = self._slots[id(child)].label, max if _is_record(child) else add
             by_label[label] = fold(by_label[label], self._weigh(child))
-        is_varying = node.text and not slot.is_template(node.text, _PAGES_TO_WEIGH)
+        is_varying = node.text and not slot.is_template(node.text, _STORIES_TO_WEIGH)
         weight = len(node.text) - node.linked if is_varying else sum(by_label.values())
         slot.weight += weight / len(slot.nodes)
         slot.has_prose |= len(node.text) > node.linked
@@ -157,7 +163,14 @@ def _is_record(node: Node) -> bool:
     return node.tag in ("article", "div", "li", "td", "tr") and len(node.children) > 1
 
 
-def _outline(nodes: list[Node], label: tuple[str, ...], stable: set[str]) -> Slot:
+def _story(page: Node) -> Story:
+    """The first headline inside an article, or else a number that no other page has."""
+    articles = (node for node in page.walk() if node.tag == "article")
+    headlines = (node for article in articles for node in article.walk() if node.tag == "h1")
+    return next((node.text for line in headlines for node in line.walk() if node.text), id(page))
+
+
+def _outline(nodes: list[Node], label: tuple[str, ...], stable: set[str], story: Story) -> Slot:
     """One page's slot for like nodes. Their repeating children share a slot in turn."""
     groups = defaultdict(list)
     for node in nodes:
@@ -166,15 +179,17 @@ def _outline(nodes: list[Node], label: tuple[str, ...], stable: set[str]) -> Slo
         for own, child in zip(labels, node.children):
             seen[own] += child.tag in CONTAINERS and totals[own] <= _MOST_DISTINCT_SIBLINGS
             groups[own, seen[own]].append(child)
-    children = [_outline(members, own, stable) for (own, _), members in groups.items()]
-    return Slot(label, children, nodes, Counter({node.text for node in nodes if node.text}))
+    children = [_outline(members, own, stable, story) for (own, _), members in groups.items()]
+    texts = {node.text: {story} for node in nodes if node.text}
+    return Slot(label, children, nodes, texts, {story})
 
 
 def _absorb(slot: Slot, outline: Slot, pairs: list[tuple]) -> None:
     """Add a page's outline. Children without a partner go in before the next one that has one."""
-    slot.pages += 1
+    slot.stories |= outline.stories
     slot.nodes += outline.nodes
-    slot.texts.update(outline.texts)
+    for text, stories in outline.texts.items():
+        slot.texts.setdefault(text, set()).update(stories)
     children, next_i, next_j = [], 0, 0
     for i, j, below in pairs:
         _absorb(slot.children[i], outline.children[j], below)

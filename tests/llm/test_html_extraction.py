@@ -50,6 +50,21 @@ def test_pages_of_one_layout_give_their_articles(layout):
     assert main_texts([parse_page(html) for html in pages]) == list(articles)
 
 
+@pytest.mark.parametrize("n_others", [0, 1, 4])
+def test_versions_of_one_article_do_not_turn_it_into_template(n_others):
+    html, article = page("semantic", 1)
+    word = article.split()[-1]
+    versions = [(html.replace(word, f"v{n}"), article.replace(word, f"v{n}")) for n in range(30)]
+    pages, articles = zip(*versions, *(page("semantic", 2 + n) for n in range(n_others)))
+    assert main_texts([parse_page(html) for html in pages]) == list(articles)
+
+
+def test_a_text_of_one_page_is_never_template():
+    headlines = ["Daily report"] * 11 + ["Special report"]
+    pages = [f"<div><h1>{line}</h1><p>{prose(n, 40)}</div>" for n, line in enumerate(headlines)]
+    assert main_texts([*map(parse_page, pages)])[-1] == f"Special report\n{prose(11, 40)}"
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -77,7 +92,7 @@ def test_sparse_matching_equals_the_full_table():
 
     def tree(depth):
         children = [tree(depth - 1) for _ in range(draw.randint(0, 6) if depth else 0)]
-        return Slot((draw.choice("abc"),), children, [], None)
+        return Slot((draw.choice("abc"),), children, [], {}, set())
 
     @cache
     def best(a, b, i, j):
