@@ -32,6 +32,8 @@ _FURNITURE_WORDS = set(
     navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
     sponsored subscribe""".split()
 )
+# Words by which the visible label of a box says the same.
+_LABEL_WORDS = set("ad advert advertisement comments newsletter related replies sponsored".split())
 # A class that begins like this names a state or a topic: ``has-sidebar``, ``tag-social``.
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with"}
 
@@ -54,6 +56,11 @@ class Node(NamedTuple):
     text: str = ""
     linked: int = 0
 
+    @property
+    def is_link(self) -> bool:
+        """Whether this is a text that consists of links only."""
+        return 0 < len(self.text) <= self.linked
+
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
         waiting = [self]
@@ -70,6 +77,12 @@ def parse_page(html: str) -> Node:
     return _without_furniture(builder.root, _prose(builder.root))
 
 
+def is_furniture_label(text: str) -> bool:
+    """Whether a few words announce something other than the article, as "Related stories" does."""
+    words = _NAME_PART.findall(text.lower())
+    return len(words) <= 3 and not _LABEL_WORDS.isdisjoint(words)
+
+
 def pack(tree: Node) -> bytes:
     """The tree in a compact form for the shuffle."""
     return zlib.compress(json.dumps(tree, ensure_ascii=False, separators=(",", ":")).encode(), 1)

@@ -13,10 +13,11 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import takewhile
 from operator import add
 
-from rigline.llm.dom import CONTAINERS, TEXT, Node
+from rigline.llm.dom import CONTAINERS, HEADINGS, TEXT, Node, is_furniture_label
 
 # More equal containers side by side than this are a list, and share a slot as paragraphs do.
 _MOST_DISTINCT_SIBLINGS = 8
@@ -69,29 +70,47 @@ class Wrapper:
         for outline in others:
             _absorb(root, outline, match_trees(root, outline)[1])
         self._slots = {id(node): slot for slot in _all_slots(root) for node in slot.nodes}
+        self._is_insert = cache(_is_insert)
         for page in pages:
             self._weigh(page)
 
     def extract(self, page: Node) -> Iterator[str]:
-        """The varying blocks in the page's content region, after its headline."""
-        region = page
-        while region.tag != "article" and (inner := self._dominant_child(region)):
-            region = inner
-        if not any(node.tag == "h1" for node in region.walk()):
-            before = takewhile(lambda node: node is not region, page.walk())
-            headlines = [node for node in before if node.tag == "h1" and self._weight(node)]
-            for headline in headlines[-1:]:
-                yield from self._varying_blocks(headline)
-        yield from self._varying_blocks(region)
-
-    def _varying_blocks(self, node: Node, may_be_menu: bool = True) -> Iterator[str]:
-        """Outside an article or headline, a slot that holds nothing but links is a menu."""
+        """The varying blocks in the page's content region, after its headline and lead."""
+        path = [page]
+        while path[-1].tag != "article" and (inner := self._dominant_child(path[-1])):
+            path.append(inner)
+        for part in (*self._opening(path), path[-1]):
+            yield from self._varying_blocks(part)
+
+    def _opening(self, path: list[Node]) -> list[Node]:
+        """The headline before a region that has none, and the paragraphs between them in a box."""
+        page, region = path[0], path[-1]
+        if any(node.tag == "h1" for node in region.walk()):
+            return []
+        before = list(takewhile(lambda node: node is not region, page.walk()))
+        places = [i for i, node in enumerate(before) if node.tag == "h1" and self._weight(node)]
+        if not places:
+            return []
+        headline, *between = before[places[-1] :]
+        share_a_box = any(child is headline for box in path[1:] for child in box.children)
+        return [headline, *(node for node in between if share_a_box and node.tag == "p")]
+
+    def _varying_blocks(
+        self, node: Node, may_be_menu: bool = True, prose_around: float = 0.0
+    ) -> Iterator[str]:
+        """Outside an article or headline, a slot that holds nothing but links is a menu.
+
+        An insert is left out only where the paragraphs around it outweigh it.
+        """
         slot, may_be_menu = self._slots[id(node)], may_be_menu and node.tag not in ("article", "h1")
         if node.text and not slot.is_template(node.text, _STORIES_TO_CUT):
             if slot.has_prose or not may_be_menu:
                 yield node.text
+        prose_around += self._own_prose(node)
         for child in node.children:
-            yield from self._varying_blocks(child, may_be_menu)
+            box = self._slots[id(child)]
+            if box.weight >= prose_around or not self._is_insert(box, slot):
+                yield from self._varying_blocks(child, may_be_menu, prose_around)
 
     def _weigh(self, node: Node) -> float:
         """Note the varying, unlinked text below each node. Of like records, the longest counts."""
@@ -108,6 +127,9 @@ class Wrapper:
     def _weight(self, node: Node) -> float:
         return self._slots[id(node)].weight
 
+    def _own_prose(self, node: Node) -> float:
+        return sum(self._weight(child) for child in node.children if child.tag in ("p", TEXT))
+
     def _dominant_child(self, node: Node) -> Node | None:
         """The container that holds the node's content by itself, if there is one."""
 
@@ -125,7 +147,7 @@ class Wrapper:
             return best
         # Sections and paragraph-like boxes continue each other, whereas bare boxes are layout.
         is_one_of_a_series = n_alike > 1 and (len(label) > 1 or not _is_record(best))
-        prose = sum(self._weight(child) for child in node.children if child.tag in ("p", TEXT))
+        prose = self._own_prose(node)
         story_begins_here = prose and any(child.tag == "h1" for child in node.children)
         if is_one_of_a_series or story_begins_here or 3 * prose > appeal(best):
             return None
@@ -163,6 +185,27 @@ def _is_record(node: Node) -> bool:
     return node.tag in ("article", "div", "li", "td", "tr") and len(node.children) > 1
 
 
+def _is_insert(box: Slot, parent: Slot) -> bool:
+    """Whether a box in a story is a reader's comment, a list of links, or labelled as furniture."""
+    if box.label[0] not in ("article", "div", "li", "section", "ul"):
+        return False
+    tags = {slot.label[0] for slot in _all_slots(box)}
+    if "h1" in tags:
+        return False
+    fixed, varying = [], []
+    for slot in _all_slots(box):
+        for node in slot.nodes if slot.texts else ():
+            (fixed if slot.is_template(node.text, _STORIES_TO_CUT) else varying).append(node)
+    first = next(node for node in box.nodes[0].walk() if node.text)
+    is_labelled = first in fixed and is_furniture_label(first.text)
+    has_only_links = all(node.is_link for node in varying)
+    # Comments come in series, and each has the same link for answering it.
+    in_series = sum(len(slot.nodes) for slot in parent.children if slot.label == box.label)
+    has_button = tags.isdisjoint(HEADINGS) and any(node.is_link for node in fixed)
+    is_comment = box.label[0] == "article" or (has_button and in_series > len(parent.nodes))
+    return is_comment or is_labelled or (has_only_links and len(box.stories) >= _STORIES_TO_CUT)
+
+
 def _story(page: Node) -> Story:
     """The first headline inside an article, or else a number that no other page has."""
     articles = (node for node in page.walk() if node.tag == "article")

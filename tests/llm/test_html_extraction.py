@@ -23,6 +23,11 @@ LAYOUTS = {
         <div><p>{legal}<p>{noise}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}
         <tr><td>{legal}</table>""",
+    "boxes in the article": """<article><h1>{title}</h1><div><p>Advertisement<p>{noise}</div>{body}
+        <div class="q1"><h3>Read next</h3><ul><li>{menu}</ul></div>
+        <div class="q2"><h3>Replies</h3>{comments}</div></article>""",
+    "nested articles": """<article><h1>{title}</h1>{body}
+        <section><article><p>{noise}</article></section></article>""",
 }
 
 
@@ -50,6 +55,46 @@ def test_pages_of_one_layout_give_their_articles(layout):
     assert main_texts([parse_page(html) for html in pages]) == list(articles)
 
 
+def test_comments_in_the_story_are_known_by_their_reply_links():
+    def story(n):
+        blocks = [prose(f"{n} {place}", 50) for place in range(3)]
+        comment = f"<div class='q'><p>{prose(n, 1)}<p>{prose(n, 30)}<p><a href=#>Answer</a></div>"
+        return "<h1>{}</h1><p>{}<p>{}".format(*blocks) + comment * (n % 4), "\n".join(blocks)
+
+    pages, articles = zip(*map(story, range(16)))
+    assert main_texts([*map(parse_page, pages)]) == list(articles)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{}</h1><div class='q1'><p>{}</div><div class='q2'><p>{}<p>{}</div></div>",
+        "<div><h1>{}</h1><p>{}</p><article><p>{}<p>{}</article></div>",
+        "<article><h1>{}</h1><p>{}<div><p>Advertisement</p><div><p>{}<p>{}</div></div></article>",
+        "<article><h1>{}</h1><p>{}<p>{}<div><h2>Method</h2><p>{}<div><a href=#>Top</a></article>",
+    ],
+    ids=["lead in a box", "lead before the article", "label on the body", "constant heading"],
+)
+def test_every_part_of_a_divided_story_stays(layout):
+    stories = [[prose(f"{n} {place}", 30) for place in range(4)] for n in range(8)]
+    pages = [parse_page(layout.format(*blocks)) for blocks in stories]
+    assert main_texts(pages) == ["\n".join(blocks) for blocks in stories]
+
+
+def test_tag_soup_neither_fails_nor_repeats_a_block():
+    draw = random.Random(0)
+    tags = "a href=#,article,b,div,div class=q,h1,h2,li,nav,p,section,svg,td,ul".split(",")
+
+    def piece(number):
+        return draw.choice([f"<{draw.choice(tags)}>", f"</{draw.choice(tags)}>", f" w{number} "])
+
+    for _ in range(300):
+        pages = ["".join(piece(100 * n + place) for place in range(60)) for n in range(5)]
+        for text in main_texts([*map(parse_page, pages)]):
+            numbers = [int(word[1:]) for word in text.split()]
+            assert numbers == sorted(set(numbers))
+
+
 @pytest.mark.parametrize("n_others", [0, 1, 4])
 def test_versions_of_one_article_do_not_turn_it_into_template(n_others):
     html, article = page("semantic", 1)
