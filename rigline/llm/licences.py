@@ -2,14 +2,15 @@
 
 Every sentence, line and paragraph is a passage, and so is the whole text. Its words are its runs of
 letters and digits in lower case, so punctuation, comment marks and wrapping do not matter. Two
-exact bounds spare nearly all comparisons: a passage must hold a key word of some template, and it
+exact bounds spare nearly all comparisons: a passage must hold a key bigram of some template, and it
 can only match templates with about as many bigrams as it has. The scan is one projection without
 any shuffle.
 """
 
 import json
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from os.path import commonprefix
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from rigline.llm.licence_templates import TEMPLATES, Template
 MAX_TEMPLATE_CHARS = 4_000_000
 
 _TERM = r"[\p{L}\p{N}]+"
+_BETWEEN_TERMS = r"[^\p{L}\p{N}]++"
 # A line break followed by a line without any word.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"[.!?]\s"
@@ -48,14 +50,15 @@ def scan_licences(
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS} characters.")
     wordings = [(licence, _template_bigrams(text)) for licence, text in dict.fromkeys(templates)]
     entries = [{"licence": name, "bigrams": sorted(map(" ".join, own))} for name, own in wordings]
-    keys = sorted({word for _, bigrams in wordings for word in _key_words(bigrams, min_dice)})
-    catalogue, key_words = _constant(entries, _CATALOGUE), _constant(keys, "ARRAY<STRING>")
+    catalogue = F.from_json(F.lit(json.dumps(entries)), _CATALOGUE)
+    keys = sorted({key for entry in entries for key in _key_bigrams(entry["bigrams"], min_dice)})
+    any_key = _any_of(keys).replace(" ", _BETWEEN_TERMS)
 
     def closest(passage: Column) -> Column:
-        bigrams = let(_words(passage), _bigrams)
+        bigrams = let(F.regexp_extract_all(passage, F.lit(_TERM), 0), _bigrams)
         return let(bigrams, lambda own: _closest(own, catalogue, min_dice))
 
-    candidates = let(F.lower(whole_text()), lambda text: _passages(text, key_words))
+    candidates = let(F.lower(whole_text()), lambda text: _passages(text, any_key))
     summary = let(F.array_compact(F.transform(candidates, closest)), _summary)
     carried = unshadowed(keep, ["licence", "dice", "licences"])
     return docs.select(*map(column, carried), F.inline(F.array(summary)))
@@ -68,39 +71,36 @@ def _template_bigrams(text: str) -> set[tuple[str, str]]:
     return bigrams
 
 
-def _key_words(bigrams: set[tuple[str, str]], min_dice: float) -> list[str]:
-    """The template's longest words: so many that a passage with none of them cannot match it."""
-    words = sorted({word for pair in bigrams for word in pair}, key=lambda word: (len(word), word))
-    keys, others = [], bigrams
+def _key_bigrams(bigrams: Sequence[str], min_dice: float) -> list[str]:
+    """The template's longest bigrams: so many that a passage with none of them cannot match it."""
+    keys, others = [], sorted(bigrams, key=len)
     while 2 * len(others) / (len(others) + len(bigrams)) >= min_dice:
-        keys.append(words.pop())
-        others = {pair for pair in others if keys[-1] not in pair}
+        keys.append(others.pop())
     return keys
 
 
-def _constant(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _any_of(texts: Sequence[str]) -> str:
+    """A pattern that finds any of the sorted texts, and reads what they begin with only once."""
+    shared = commonprefix(texts)
+    rests = [text.removeprefix(shared) for text in texts]
+    if not all(rests):
+        return shared
+    branches = (_any_of(list(alike)) for _, alike in groupby(rests, key=lambda rest: rest[0]))
+    return f"{shared}(?:{'|'.join(branches)})"
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TERM), 0)
-
-
-def _passages(text: Column, key_words: Column) -> Column:
-    """The distinct passages that hold a key word. One that holds none is not cut any further."""
+def _passages(text: Column, any_key: str) -> Column:
+    """The distinct passages that hold a key bigram. One that holds none is not cut any further."""
 
     def parts(passages: Column, separator: str) -> Column:
         cut = F.flatten(F.transform(passages, lambda passage: F.split(passage, separator)))
-        return F.filter(cut, lambda part: F.arrays_overlap(_words(part), key_words))
+        return F.filter(cut, lambda part: part.rlike(any_key))
 
     def with_parts(passages: Column, separator: str) -> Column:
         return let(passages, lambda wholes: F.array_union(wholes, parts(wholes, separator)))
 
-    def with_text(found: Column) -> Column:
-        return F.when(F.size(found) > 0, F.array_union(found, F.array(text))).otherwise(found)
-
-    paragraphs = parts(F.array(text), _PARAGRAPH_BREAK)
-    return let(with_parts(with_parts(paragraphs, "\n"), _SENTENCE_END), with_text)
+    inner = with_parts(with_parts(parts(F.array(text), _PARAGRAPH_BREAK), "\n"), _SENTENCE_END)
+    return F.when(text.rlike(any_key), F.array_union(inner, F.array(text))).otherwise(F.array())
 
 
 def _bigrams(words: Column) -> Column:

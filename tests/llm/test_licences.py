@@ -66,4 +66,14 @@ def test_own_templates_ties_and_empty_tables(spark):
     own = [Template("B", "for internal use only"), Template("A", "For internal use only!")]
     docs = table(spark, numbered(["for internal use only"]))
     assert scan_licences(docs, own, keep=["licence"]).collect() == [("A", 1.0, ["A"])]
+    assert scan_licences(docs, [], keep=[]).collect() == [(None, None, [])]
     assert scan_licences(table(spark, []), own).collect() == []
+
+
+def test_a_large_catalogue(spark):
+    catalogue = [Template(f"L{n}", prose(f"licence {n}", 300)) for n in range(500)]
+    docs = table(spark, numbered([edited(catalogue[7].text, 0, 20), prose(0, 300)]))
+    assert bag(scan_licences(docs, catalogue).select("doc_id", "licence").collect()) == [
+        (0, "L7"),
+        (1, None),
+    ]
