@@ -52,7 +52,8 @@ def scan_licences(
     entries = [{"licence": name, "bigrams": sorted(map(" ".join, own))} for name, own in wordings]
     catalogue = F.from_json(F.lit(json.dumps(entries)), _CATALOGUE)
     keys = sorted({key for entry in entries for key in _key_bigrams(entry["bigrams"], min_dice)})
-    any_key = _any_of(keys).replace(" ", _BETWEEN_TERMS)
+    # The look back spares trying every key in the middle of a word.
+    any_key = "(?<![a-z])" + _any_of(keys).replace(" ", _BETWEEN_TERMS)
 
     def closest(passage: Column) -> Column:
         bigrams = let(F.regexp_extract_all(passage, F.lit(_TERM), 0), _bigrams)
