@@ -1,10 +1,12 @@
 """The main text of web pages, by a wrapper that is induced from the pages of each host.
 
-Pages are parsed where they are read, and only their trees of visible text are shuffled. A host is
-dealt by hash into cohorts of a bounded size, each of which induces a wrapper from all its pages. So
-a huge host spreads over the cluster, and no result depends on how the input is partitioned.
+Pages are parsed where they are read, and only their trees of visible text are kept. Counts over all
+pages of a host, which Spark sums by fingerprints, decide what is template. To align its trees, a
+host is dealt by hash into cohorts of a bounded size, and each gets the counts that concern it. So a
+huge host spreads over the cluster, and no result depends on how the input is partitioned.
 """
 
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -13,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigline.llm.arrays import run_offsets
-from rigline.llm.batches import Columns, as_bytes, map_groups, map_values
+from rigline.llm.batches import Columns, as_bytes, map_groups, map_pieces, map_values
 from rigline.llm.columns import whole_text
 from rigline.llm.dom import pack, parse_page, unpack
+from rigline.llm.template_evidence import ANY_TEXT, Evidence, Paths, mentions, names_of, story_of
 from rigline.llm.wrappers import main_texts
 from rigline.operators.keyed import attach
-from rigline.sources.scratch import stage
+from rigline.operators.rows import union_by_name
+from rigline.sources.scratch import stage, stage_outcome
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
@@ -30,38 +34,90 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     and white space collapsed. Null or empty HTML gives the empty text. A page without a host, or
     alone on its host, has no template, and is judged by its markup and its text density alone.
     Copies of a page and versions of an article are no evidence of a template, and repeated rows get
-    the same text.
+    the same text. ``cohort_pages`` is about how many trees are aligned with each other; the
+    evidence of a template always comes from the whole host.
     """
     if cohort_pages < 1:
         raise ValueError("cohort_pages must be positive.")
     host = F.nullif(F.regexp_extract(F.lower(whole_text("url")), _HOST, 1), F.lit(""))
     hosted = pages.select("page_id", F.col("url").cast("string"), "html", host.alias("host"))
+    parsed = "tree BINARY, story BIGINT, names ARRAY<STRING>"
+    trees = map_values(hosted, whole_text("html"), _parse, parsed, ["page_id", "url", "host"])
+    page = F.xxhash64("page_id", "url", "tree")
+    # A page without a host gets one of its own. No real host has a slash in its name.
+    own_host = F.coalesce("host", F.concat(F.lit("/"), page.cast("string")))
+    trees = stage(trees.withColumns({"page": page, "host": own_host}))
+
     # Staged, the few large hosts have a known size, and Spark broadcasts them if it is small.
-    sizes = hosted.where("host IS NOT NULL").groupBy("host").count()
-    large_hosts = stage(sizes.where(F.col("count") > cohort_pages))
-
-    trees = map_values(
-        hosted, whole_text("html"), _parse, "tree BINARY", ["page_id", "url", "host"]
-    )
-    page, n_cohorts = F.xxhash64("page_id", "url", "tree"), F.ceil(F.col("count") / cohort_pages)
-    cohort = F.when(F.col("host").isNull(), page).otherwise(F.pmod(page, n_cohorts))
-    cohorts = attach(trees, large_hosts, ["host"], "left").select(
-        "page_id", "url", "tree", F.xxhash64("host", cohort).alias("cohort")
-    )
+    large_hosts = stage(trees.groupBy("host").count().where(F.col("count") > cohort_pages))
+    lone_names = stage_outcome(pages.sparkSession, lambda: _lone_names(trees))
+    cohort = F.xxhash64("host", F.pmod("page", F.ceil(F.col("count") / cohort_pages)))
+    sized = attach(trees, large_hosts, ["host"], "left")
+    cohorts = attach(sized, lone_names, ["page"], "left").withColumn("cohort", cohort)
+    counts = stage_outcome(pages.sparkSession, lambda: _host_counts(cohorts))
+
+    # The counts travel as rows beside their cohort's pages, so none is copied for each page.
+    members = cohorts.select("cohort", "page_id", "url", "host", "lone_names", "tree")
+    rows = members.unionByName(counts, allowMissingColumns=True)
     schema = f"page_id {dict(hosted.dtypes)['page_id']}, url STRING, text STRING"
-    extracted = map_groups(cohorts, ["cohort"], _extract, schema, "tree")
+    extracted = map_groups(rows, ["cohort"], _extract, schema, "tree")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _lone_names(trees: DataFrame) -> DataFrame:
+    """For each page, those of its names that no other story of its host has."""
+    named = trees.select("host", "page", "story", F.explode("names").alias("name"))
+    names = named.groupBy("host", "name").agg((F.min("story") == F.max("story")).alias("is_lone"))
+    lone = attach(named, names.where("is_lone"), ["host", "name"], "left_semi")
+    return lone.groupBy("page").agg(F.collect_set("name").alias("lone_names"))
+
+
+def _host_counts(cohorts: DataFrame) -> DataFrame:
+    """For each cohort, the host-wide counts of its paths and texts that several stories have."""
+    pages = cohorts.select("cohort", "story", "host", "lone_names", "tree")
+    schema = "cohort BIGINT, story BIGINT, exact BIGINT, loose BIGINT, text BIGINT"
+    mentioned = stage(map_pieces(pages, _mentions, schema, "tree"))
+
+    def counts_by(path: str) -> DataFrame:
+        uses = mentioned.select("cohort", "story", F.col(path).alias("path"), "text")
+        counts = stage(uses.groupBy("path", "text").agg(F.count_distinct("story").alias("stories")))
+        variety = counts.groupBy("path").agg(F.count_if(F.col("text") != ANY_TEXT).alias("n_texts"))
+        shared = stage(attach(counts.where("stories > 1"), variety, ["path"]))
+        return attach(uses.drop("story"), shared, ["path", "text"])
+
+    return union_by_name([counts_by(path) for path in Paths._fields]).distinct()
+
+
 def _parse(html: pa.Array) -> Columns:
-    return [[pack(parse_page(page)) for page in html.to_numpy(zero_copy_only=False)]]
+    trees = map(parse_page, html.to_numpy(zero_copy_only=False))
+    return list(zip(*((pack(tree), story_of(tree), names_of(tree)) for tree in trees)))
+
+
+def _mentions(batch: pa.RecordBatch) -> Columns:
+    hosts, lone_names = batch["host"].to_pylist(), batch["lone_names"].to_pylist()
+    found = [
+        np.array(list(mentions(unpack(tree), host, set(lone or ()))), np.int64)
+        for tree, host, lone in zip(as_bytes(batch["tree"]), hosts, lone_names)
+    ]
+    sizes = [len(own) for own in found]
+    keys = (np.repeat(batch[name].to_numpy(), sizes) for name in ("cohort", "story"))
+    return [*keys, *np.concatenate(found).T]
 
 
 def _extract(batch: pa.RecordBatch, cohorts: np.ndarray) -> Columns:
-    trees, texts = as_bytes(batch["tree"]), []
+    is_page = batch["tree"].is_valid().to_numpy(zero_copy_only=False)
+    pages, counts = batch.filter(is_page), batch.filter(~is_page)
+    stories, n_texts = defaultdict(Counter), defaultdict(Counter)
+    columns = (counts[name].to_numpy().tolist() for name in ("path", "text", "stories", "n_texts"))
+    for cohort, path, text, uses, variety in zip(cohorts[~is_page], *columns):
+        stories[cohort][path, text], n_texts[cohort][path] = uses, variety
+
+    trees, cohorts, texts = as_bytes(pages["tree"]), cohorts[is_page], []
     for start, end in pairwise(run_offsets(cohorts)):
+        cohort, lone = cohorts[start], set(pages["lone_names"][start:end].flatten().to_pylist())
+        evidence = Evidence(pages["host"][start].as_py(), lone, stories[cohort], n_texts[cohort])
         # Pages are aligned in a fixed order, since a shuffle delivers them in any.
         distinct = sorted(set(trees[start:end]))
-        text_of = dict(zip(distinct, main_texts([unpack(tree) for tree in distinct])))
+        text_of = dict(zip(distinct, main_texts([unpack(tree) for tree in distinct], evidence)))
         texts += [text_of[tree] for tree in trees[start:end]]
-    return [batch["page_id"], batch["url"], texts]
+    return [pages["page_id"], pages["url"], texts]

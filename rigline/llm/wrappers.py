@@ -5,56 +5,61 @@ and what finds no partner becomes a new slot, as in partial tree alignment (Zhai
 Text that a slot has on page after page is template. The content is the region whose slots carry the
 most varying text on average, so a short article is found where the long ones are.
 
-Evidence is counted in *stories*. Pages whose ``article`` has the same headline are versions of one
-story, and what only they have in common is no template. Any other page is a story of its own.
+Which texts are template is decided by the :class:`Evidence` of the whole host, of which the aligned
+pages may be only a few.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import takewhile
 from operator import add
 
 from rigline.llm.dom import CONTAINERS, HEADINGS, TEXT, Node, is_furniture_label
+from rigline.llm.template_evidence import (
+    ANY_TEXT,
+    Evidence,
+    Label,
+    Paths,
+    labelled_children,
+    names_of,
+    node_paths,
+    story_of,
+)
 
-# More equal containers side by side than this are a list, and share a slot as paragraphs do.
-_MOST_DISTINCT_SIBLINGS = 8
-# A text is constant if it is in this share of the stories that have its slot.
-_CONSTANT_SHARE = 0.8
 # Two stories are evidence enough to choose the region, but not to cut text out of it.
 _STORIES_TO_WEIGH, _STORIES_TO_CUT = 2, 3
 # A subtree that holds the headline or calls itself the article counts this many times.
 _LANDMARK_BONUS = 4
 
-Story = str | int
-
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the host's layout, with the stories that have it and those of each text in it."""
+    """A place in the host's layout, with the stories aligned there and the paths of each text."""
 
     label: tuple[str, ...]
     children: list["Slot"]
     nodes: list[Node]
-    texts: dict[str, set[Story]]
-    stories: set[Story]
+    texts: dict[str, set[Paths]]
+    stories: set[int]
     weight: float = 0.0
     has_prose: bool = False
 
-    def is_template(self, text: str, least_stories: int) -> bool:
-        """Whether the text is constant here, or one of a few that take turns."""
-        uses, stories = len(self.texts[text]), len(self.stories)
-        takes_turns = uses > 1 and 4 * len(self.texts) <= stories
-        return stories >= least_stories and (uses >= _CONSTANT_SHARE * stories or takes_turns)
+    def is_template(self, text: str, evidence: Evidence, least_stories: int) -> bool:
+        """Whether the text is template on any of the paths by which it came into this slot."""
+        return any(evidence.is_template(paths, text, least_stories) for paths in self.texts[text])
+
 
+def main_texts(pages: Sequence[Node], evidence: Evidence | None = None) -> list[str]:
+    """The content blocks of each page, joined by line feeds. Copies of a page count as one.
 
-def main_texts(pages: Sequence[Node]) -> list[str]:
-    """The content blocks of each page, joined by line feeds. Copies of a page count as one."""
+    Without the ``evidence`` of their host, the pages are taken to be all that it has.
+    """
     keys = [tuple((node.tag, node.text) for node in page.walk()) for page in pages]
     distinct = dict(zip(keys, pages))
-    wrapper = Wrapper(list(distinct.values()))
+    wrapper = Wrapper(list(distinct.values()), evidence or Evidence.of(pages))
     texts = {key: "\n".join(wrapper.extract(page)) for key, page in distinct.items()}
     return [texts[key] for key in keys]
 
@@ -62,15 +67,23 @@ def main_texts(pages: Sequence[Node]) -> list[str]:
 class Wrapper:
     """The aligned trees of some pages."""
 
-    def __init__(self, pages: Sequence[Node]):
+    def __init__(self, pages: Sequence[Node], evidence: Evidence):
         # A name that only one page of several has, like ``post-17``, must not keep nodes apart.
-        uses = Counter(name for page in pages for name in {n for e in page.walk() for n in e.names})
-        stable = {name for name, count in uses.items() if count > 1 or len(pages) == 1}
-        root, *others = (_outline([page], ("body",), stable, _story(page)) for page in pages)
+        uses = Counter(name for page in pages for name in names_of(page))
+        lone = {name for name, count in uses.items() if count == 1 < len(pages)}
+        self._evidence = evidence
+        self._paths = {
+            id(node): paths
+            for page in pages
+            for node, paths in node_paths(page, evidence.host, evidence.lone_names)
+        }
+        root, *others = (
+            _outline([page], ("body",), lone, story_of(page), self._paths) for page in pages
+        )
         for outline in others:
             _absorb(root, outline, match_trees(root, outline)[1])
         self._slots = {id(node): slot for slot in _all_slots(root) for node in slot.nodes}
-        self._is_insert = cache(_is_insert)
+        self._is_insert = cache(partial(_is_insert, evidence=evidence, paths=self._paths))
         for page in pages:
             self._weigh(page)
 
@@ -103,7 +116,7 @@ class Wrapper:
         An insert is left out only where the paragraphs around it outweigh it.
         """
         slot, may_be_menu = self._slots[id(node)], may_be_menu and node.tag not in ("article", "h1")
-        if node.text and not slot.is_template(node.text, _STORIES_TO_CUT):
+        if node.text and not slot.is_template(node.text, self._evidence, _STORIES_TO_CUT):
             if slot.has_prose or not may_be_menu:
                 yield node.text
         prose_around += self._own_prose(node)
@@ -118,8 +131,9 @@ class Wrapper:
         for child in node.children:
             label, fold = self._slots[id(child)].label, max if _is_record(child) else add
             by_label[label] = fold(by_label[label], self._weigh(child))
-        is_varying = node.text and not slot.is_template(node.text, _STORIES_TO_WEIGH)
-        weight = len(node.text) - node.linked if is_varying else sum(by_label.values())
+        text = node.text
+        is_varying = text and not slot.is_template(text, self._evidence, _STORIES_TO_WEIGH)
+        weight = len(text) - node.linked if is_varying else sum(by_label.values())
         slot.weight += weight / len(slot.nodes)
         slot.has_prose |= len(node.text) > node.linked
         return weight
@@ -185,7 +199,7 @@ def _is_record(node: Node) -> bool:
     return node.tag in ("article", "div", "li", "td", "tr") and len(node.children) > 1
 
 
-def _is_insert(box: Slot, parent: Slot) -> bool:
+def _is_insert(box: Slot, parent: Slot, evidence: Evidence, paths: dict[int, Paths]) -> bool:
     """Whether a box in a story is a reader's comment, a list of links, or labelled as furniture."""
     if box.label[0] not in ("article", "div", "li", "section", "ul"):
         return False
@@ -195,7 +209,8 @@ def _is_insert(box: Slot, parent: Slot) -> bool:
     fixed, varying = [], []
     for slot in _all_slots(box):
         for node in slot.nodes if slot.texts else ():
-            (fixed if slot.is_template(node.text, _STORIES_TO_CUT) else varying).append(node)
+            is_fixed = slot.is_template(node.text, evidence, _STORIES_TO_CUT)
+            (fixed if is_fixed else varying).append(node)
     first = next(node for node in box.nodes[0].walk() if node.text)
     is_labelled = first in fixed and is_furniture_label(first.text)
     has_only_links = all(node.is_link for node in varying)
@@ -203,27 +218,24 @@ def _is_insert(box: Slot, parent: Slot) -> bool:
     in_series = sum(len(slot.nodes) for slot in parent.children if slot.label == box.label)
     has_button = tags.isdisjoint(HEADINGS) and any(node.is_link for node in fixed)
     is_comment = box.label[0] == "article" or (has_button and in_series > len(parent.nodes))
-    return is_comment or is_labelled or (has_only_links and len(box.stories) >= _STORIES_TO_CUT)
+    on_host = (evidence.stories[paths[id(node)].exact, ANY_TEXT] for node in box.nodes)
+    is_link_list = has_only_links and max(len(box.stories), *on_host) >= _STORIES_TO_CUT
+    return is_comment or is_labelled or is_link_list
 
 
-def _story(page: Node) -> Story:
-    """The first headline inside an article, or else a number that no other page has."""
-    articles = (node for node in page.walk() if node.tag == "article")
-    headlines = (node for article in articles for node in article.walk() if node.tag == "h1")
-    return next((node.text for line in headlines for node in line.walk() if node.text), id(page))
-
-
-def _outline(nodes: list[Node], label: tuple[str, ...], stable: set[str], story: Story) -> Slot:
+def _outline(
+    nodes: list[Node], label: Label, lone: Collection[str], story: int, paths: dict[int, Paths]
+) -> Slot:
     """One page's slot for like nodes. Their repeating children share a slot in turn."""
     groups = defaultdict(list)
     for node in nodes:
-        labels = [(child.tag, *sorted(stable.intersection(child.names))) for child in node.children]
-        totals, seen = Counter(labels), Counter()
-        for own, child in zip(labels, node.children):
-            seen[own] += child.tag in CONTAINERS and totals[own] <= _MOST_DISTINCT_SIBLINGS
-            groups[own, seen[own]].append(child)
-    children = [_outline(members, own, stable, story) for (own, _), members in groups.items()]
-    texts = {node.text: {story} for node in nodes if node.text}
+        for own, place, child in labelled_children(node, lone) if node.children else ():
+            groups[own, place].append(child)
+    children = [_outline(members, own, lone, story, paths) for (own, _), members in groups.items()]
+    texts = {}
+    for node in nodes:
+        if node.text:
+            texts.setdefault(node.text, set()).add(paths[id(node)])
     return Slot(label, children, nodes, texts, {story})
 
 
@@ -231,8 +243,8 @@ def _absorb(slot: Slot, outline: Slot, pairs: list[tuple]) -> None:
     """Add a page's outline. Children without a partner go in before the next one that has one."""
     slot.stories |= outline.stories
     slot.nodes += outline.nodes
-    for text, stories in outline.texts.items():
-        slot.texts.setdefault(text, set()).update(stories)
+    for text, paths in outline.texts.items():
+        slot.texts.setdefault(text, set()).update(paths)
     children, next_i, next_j = [], 0, 0
     for i, j, below in pairs:
         _absorb(slot.children[i], outline.children[j], below)

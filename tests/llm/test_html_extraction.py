@@ -165,5 +165,49 @@ def test_hosts_cohorts_copies_and_odd_rows(spark):
     assert bag(found.collect()) == bag(expected)
 
 
+def story_with(insert, n, classes=""):
+    """A made-up page with the insert between its paragraphs, and the story's three blocks."""
+    title, first, last = blocks = [prose(f"{n} {place}", 20) for place in range(3)]
+    body = f"<h1>{title}</h1><p>{first}</p>{insert}<p>{last}</p>"
+    return f"<article class='post-{n} {classes}'>{body}</article>", blocks
+
+
+def wrong_pages(spark, cases, **options):
+    """The numbers of the cases of host, HTML and blocks that do not give these blocks."""
+    rows = [(n, f"http://{host}/{n}", html) for n, (host, html, _) in enumerate(cases)]
+    found = extract_main_text(table(spark, rows, PAGES), **options).collect()
+    assert sorted(row.page_id for row in found) == list(range(len(cases)))
+    return [row.page_id for row in found if row.text.split("\n") != cases[row.page_id][2]]
+
+
+def test_a_rare_layout_on_a_large_host_loses_its_template(spark):
+    inserts = {
+        0: "<div class='q7'><p>Printed with kind permission.</div>",
+        1: "<ul class='q8'><li><a href=/>Story {n}</a></ul>",
+    }
+    pages = (story_with(inserts.get(n % 50, "").format(n=n), n) for n in range(6400))
+    assert len(wrong_pages(spark, [("big.example", *each) for each in pages])) == 0
+
+
+def test_many_texts_that_take_turns_are_template(spark):
+    pages = (story_with(f"<div class='q7'>{prose(n % 40, 8)}</div>", n) for n in range(640))
+    assert len(wrong_pages(spark, [("big.example", *each) for each in pages])) == 0
+
+
+def test_a_constant_text_is_cut_however_its_box_is_named(spark):
+    pages = (story_with("<p>Follow us for more.</p>", n, f"topic-{n // 2}") for n in range(40))
+    assert wrong_pages(spark, [("a.example", *each) for each in pages], cohort_pages=4) == []
+
+
+def test_versions_in_other_cohorts_and_other_hosts_are_no_evidence(spark):
+    def quoting(host, n, version=0):
+        html, (title, first, last) = story_with(f"<div class='q7'>Quote</div><p>{n} {version}", n)
+        return host, html, [title, first, "Quote", f"{n} {version}", last]
+
+    cases = [quoting("a.example", n, version) for n in range(2) for version in range(20)]
+    cases += [quoting(host, n) for n in range(2, 8) for host in (f"{n}.example", "")]
+    assert wrong_pages(spark, cases, cohort_pages=4) == []
+
+
 def test_empty_table(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
