@@ -1,10 +1,12 @@
 """Licence scans by the Dice coefficient of word bigrams, in built-in expressions only.
 
 Every sentence, line and paragraph is a passage, and so is the whole text. Its words are its runs of
-letters and digits in lower case, so punctuation, comment marks and wrapping do not matter. Two
-exact bounds spare nearly all comparisons: a passage must hold a key bigram of some template, and it
-can only match templates with about as many bigrams as it has. The scan is one projection without
-any shuffle.
+letters and digits in lower case, so punctuation, comment marks and wrapping do not matter. Each
+template is also compared with every *window*: a run of as many words as it has, across any breaks.
+
+Exact bounds spare nearly all comparisons: a text must hold a key bigram of some template, a passage
+can only match templates with about as many bigrams as it has, and a window must hold enough of its
+template's. The scan is one projection without any shuffle.
 """
 
 import json
@@ -28,7 +30,7 @@ _BETWEEN_TERMS = r"[^\p{L}\p{N}]++"
 # A line break followed by a line without any word.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"[.!?]\s"
-_CATALOGUE = "ARRAY<STRUCT<licence: STRING, bigrams: ARRAY<STRING>>>"
+_CATALOGUE = "ARRAY<STRUCT<licence: STRING, bigrams: ARRAY<STRING>, width: INT, needed: INT>>"
 
 
 def scan_licences(
@@ -39,7 +41,9 @@ def scan_licences(
 ) -> DataFrame:
     """Find the licences whose wording a passage of each document comes close to.
 
-    A passage counts for its closest template only. Returns ``keep``, the closest ``licence`` of the
+    A passage counts for its closest template only. Of windows that match the same words, only the
+    one counts whose shared bigrams times Dice coefficient is greatest, so a licence is not also
+    reported as a shorter or similar one. Returns ``keep``, the closest ``licence`` of the
     document with its ``dice``, and the sorted list of all ``licences`` found. Ties go to the first
     identifier in code point order. Without a match, as for null or empty text, ``licence`` and
     ``dice`` are null and the list is empty.
@@ -48,28 +52,36 @@ def scan_licences(
         raise ValueError("min_dice must be above 0 and at most 1.")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS} characters.")
-    wordings = [(licence, _template_bigrams(text)) for licence, text in dict.fromkeys(templates)]
-    entries = [{"licence": name, "bigrams": sorted(map(" ".join, own))} for name, own in wordings]
+    entries = [_entry(licence, text, min_dice) for licence, text in dict.fromkeys(templates)]
     catalogue = F.from_json(F.lit(json.dumps(entries)), _CATALOGUE)
     keys = sorted({key for entry in entries for key in _key_bigrams(entry["bigrams"], min_dice)})
     # The look back spares trying every key in the middle of a word.
     any_key = "(?<![a-z])" + _any_of(keys).replace(" ", _BETWEEN_TERMS)
+    known = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
 
     def closest(passage: Column) -> Column:
-        bigrams = let(F.regexp_extract_all(passage, F.lit(_TERM), 0), _bigrams)
+        bigrams = F.array_distinct(_bigrams(passage))
         return let(bigrams, lambda own: _closest(own, catalogue, min_dice))
 
-    candidates = let(F.lower(whole_text()), lambda text: _passages(text, any_key))
-    summary = let(F.array_compact(F.transform(candidates, closest)), _summary)
+    def matches(text: Column) -> Column:
+        of_passages = F.array_compact(F.transform(_passages(text, any_key), closest))
+        windows = let(_bigrams(text), lambda own: _windows(own, known, catalogue, min_dice))
+        both = F.concat(of_passages, let(windows, _without_overlaps))
+        return F.when(text.rlike(any_key), both).otherwise(F.array())
+
+    summary = let(let(F.lower(whole_text()), matches), _summary)
     carried = unshadowed(keep, ["licence", "dice", "licences"])
     return docs.select(*map(column, carried), F.inline(F.array(summary)))
 
 
-def _template_bigrams(text: str) -> set[tuple[str, str]]:
-    bigrams = set(pairwise(regex.findall(_TERM, text.lower())))
-    if not bigrams:
+def _entry(licence: str, text: str, min_dice: float) -> dict:
+    """A template's distinct bigrams, its length in bigrams, and how many a match must share."""
+    in_order = [" ".join(pair) for pair in pairwise(regex.findall(_TERM, text.lower()))]
+    if not in_order:
         raise ValueError(f"The template {text!r} has fewer than two words.")
-    return bigrams
+    bigrams = sorted(set(in_order))
+    needed = len(bigrams) - len(_key_bigrams(bigrams, min_dice)) + 1
+    return {"licence": licence, "bigrams": bigrams, "width": len(in_order), "needed": needed}
 
 
 def _key_bigrams(bigrams: Sequence[str], min_dice: float) -> list[str]:
@@ -91,7 +103,7 @@ def _any_of(texts: Sequence[str]) -> str:
 
 
 def _passages(text: Column, any_key: str) -> Column:
-    """The distinct passages that hold a key bigram. One that holds none is not cut any further."""
+    """The text and its distinct passages with a key bigram. One without is not cut any further."""
 
     def parts(passages: Column, separator: str) -> Column:
         cut = F.flatten(F.transform(passages, lambda passage: F.split(passage, separator)))
@@ -101,12 +113,17 @@ def _passages(text: Column, any_key: str) -> Column:
         return let(passages, lambda wholes: F.array_union(wholes, parts(wholes, separator)))
 
     inner = with_parts(with_parts(parts(F.array(text), _PARAGRAPH_BREAK), "\n"), _SENTENCE_END)
-    return F.when(text.rlike(any_key), F.array_union(inner, F.array(text))).otherwise(F.array())
+    return F.array_union(inner, F.array(text))
+
 
+def _bigrams(text: Column) -> Column:
+    """The text's bigrams in order, with repeats."""
 
-def _bigrams(words: Column) -> Column:
-    seconds = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(seconds, lambda word, i: F.concat_ws(" ", words[i], word)))
+    def pairs(words: Column) -> Column:
+        seconds = F.slice(words, 2, F.size(words))
+        return F.transform(seconds, lambda word, i: F.concat_ws(" ", words[i], word))
+
+    return let(F.regexp_extract_all(text, F.lit(_TERM), 0), pairs)
 
 
 def _closest(bigrams: Column, catalogue: Column, min_dice: float) -> Column:
@@ -128,6 +145,74 @@ def _closest(bigrams: Column, catalogue: Column, min_dice: float) -> Column:
     return F.array_min(F.filter(matches, lambda found: -found["minus_dice"] >= min_dice))
 
 
+def _windows(bigrams: Column, known: Sequence[str], catalogue: Column, min_dice: float) -> Column:
+    """All windows of the text that match their template. ``known`` has all templates' bigrams."""
+
+    def among(present: Column) -> Column:
+        def may_match(template: Column) -> Column:
+            return F.size(F.array_intersect(template["bigrams"], present)) >= template["needed"]
+
+        def around(places: Column) -> Column:
+            candidates = F.filter(catalogue, may_match)
+            return F.transform(candidates, lambda one: _slide(one, bigrams, places, min_dice))
+
+        places = F.transform(bigrams, lambda one, i: F.when(F.array_contains(present, one), i))
+        return F.flatten(let(F.array_compact(places), around))
+
+    all_known = F.from_json(F.lit(json.dumps(known)), "ARRAY<STRING>")
+    return let(F.array_intersect(all_known, bigrams), among)
+
+
+def _slide(template: Column, bigrams: Column, places: Column, min_dice: float) -> Column:
+    """One template's matching windows. A *hit* is one of the ``places`` that has a bigram of it."""
+    wanted, width, needed = template["bigrams"], template["width"], template["needed"]
+    last_start = F.greatest(F.size(bigrams) - width, F.lit(0))
+
+    def match(start: Column, next_hits: Column) -> Column:
+        def scored(own: Column, shared: Column) -> Column:
+            dice = 2 * shared / (F.size(own) + F.size(wanted))
+            return F.struct(
+                (-shared * dice).alias("minus_weight"),
+                (-dice).alias("minus_dice"),
+                template["licence"].alias("licence"),
+                next_hits[0].alias("first"),
+                F.array_max(F.filter(next_hits, lambda hit: hit < start + width)).alias("last"),
+            )
+
+        def compared(own: Column) -> Column:
+            return let(F.size(F.array_intersect(own, wanted)), lambda shared: scored(own, shared))
+
+        return let(F.array_distinct(F.slice(bigrams, start + 1, width)), compared)
+
+    def around(hits: Column) -> Column:
+        def with_first_hit(hit: Column, i: Column) -> Column:
+            """The windows that begin after the hit before, and still reach the hits they need."""
+            after_previous = F.coalesce(F.get(hits, i - 1) + 1, F.lit(0))
+            earliest = F.greatest(after_previous, hits[i + needed - 1] - width + 1)
+            latest = F.least(hit, last_start)
+            starts = F.when(earliest <= latest, F.sequence(earliest, latest)).otherwise(F.array())
+            return F.transform(starts, lambda start: match(start, F.slice(hits, i + 1, width)))
+
+        firsts = F.slice(hits, 1, F.greatest(F.size(hits) - needed + 1, F.lit(0)))
+        return F.flatten(F.transform(firsts, with_first_hit))
+
+    hits = F.filter(places, lambda place: F.array_contains(wanted, bigrams[place]))
+    return F.filter(let(hits, around), lambda found: -found["minus_dice"] >= min_dice)
+
+
+def _without_overlaps(windows: Column) -> Column:
+    """The matches of the windows, taken weightiest first, whose hits overlap with none taken."""
+
+    def take(taken: Column, window: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first"] <= window["last"]) & (window["first"] <= other["last"])
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(F.array(window), taken))
+
+    taken = F.aggregate(F.sort_array(windows), F.slice(windows, 1, 0), take)
+    return F.transform(taken, lambda window: window.dropFields("minus_weight", "first", "last"))
+
+
 def _summary(matches: Column) -> Column:
     best = F.array_min(matches)
     return F.struct(

@@ -10,13 +10,36 @@ from rigline.llm.licences import scan_licences
 from tests.llm.corpus import ODD_ROWS, bag, edited, numbered, prose, table
 
 
+def terms(text):
+    return regex.findall(r"[\p{L}\p{N}]+", text.lower())
+
+
 def bigrams(text):
-    return set(pairwise(regex.findall(r"[\p{L}\p{N}]+", text.lower())))
+    return set(pairwise(terms(text)))
+
+
+def windows_by_hand(text, min_dice):
+    """Every run of words against every template of its length, of overlapping ones the best."""
+    pairs, found = list(pairwise(terms(text))), []
+    for name, wording in TEMPLATES:
+        its, width = bigrams(wording), len(terms(wording)) - 1
+        for start in () if its.isdisjoint(pairs) else range(max(len(pairs) - width, 0) + 1):
+            window = pairs[start : start + width]
+            shared = len(its.intersection(window))
+            if (dice := 2 * shared / (len(set(window)) + len(its))) >= min_dice:
+                hits = [place for place, pair in enumerate(window, start) if pair in its]
+                found.append((-shared * dice, -dice, name, hits[0], hits[-1]))
+    taken = set()
+    for _, minus_dice, name, first, last in sorted(found):
+        if taken.isdisjoint(range(first, last + 1)):
+            taken.update(range(first, last + 1))
+            yield minus_dice, name
 
 
 def by_hand(text, min_dice):
-    """Every passage against every template, without any bound."""
-    wordings, matches = [(licence, bigrams(wording)) for licence, wording in TEMPLATES], []
+    """Every passage and window against every template, without any bound."""
+    wordings = [(licence, bigrams(wording)) for licence, wording in TEMPLATES]
+    matches = list(windows_by_hand(text, min_dice))
     parts = [*text.split("\n"), *text.split("\n\n")]
     sentences = [sentence for part in parts for sentence in regex.split(r"[.!?]\s", part)]
     for own in map(bigrams, {text, *parts, *sentences}):
@@ -50,6 +73,52 @@ def test_notices_and_wrapped_headers_are_told_apart(spark):
     assert {row["text"]: row["licences"] for row in found} == cases
 
 
+def test_full_texts_are_found_in_any_layout_inside_a_long_document(spark):
+    cases = {}
+    for name, wording in FULL_TEXTS.items():
+        clauses = [" ".join(part.split()) for part in regex.split(r"\n\n|\n(?= +\d\. )", wording)]
+        published = "\n\n".join(map(textwrap.fill, clauses))
+        for gap, text in ("\n\n", published), ("\n", "\n".join(clauses)), (" ", " ".join(clauses)):
+            cases[gap.join([prose(0, 200), text, prose(1, 200)])] = (name, 1.0, [name])
+    found = scan_licences(table(spark, numbered(cases))).collect()
+    assert [row[1:] for row in sorted(found)] == list(cases.values())
+
+
+def test_notices_are_found_inside_a_sentence(spark):
+    own_name = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder nor", "Nobody nor")
+    cases = {
+        "This software is released under the MIT License.": ["MIT"],
+        "All photos on this site are licensed under CC BY-NC-SA 4.0 too": ["CC-BY-NC-SA-4.0"],
+        "Code is released under the MIT License and text licensed under CC BY 4.0 as of now": [
+            "CC-BY-4.0",
+            "MIT",
+        ],
+        "Note that this work is licensed under the GNU General Public License, version 3 for as "
+        "long as we say nothing else": ["GPL-3.0"],
+        " ".join(f"{prose(0, 200)} all rights reserved {own_name} {prose(1, 200)}".split()): [
+            "BSD-3-Clause",
+            "LicenseRef-All-Rights-Reserved",
+        ],
+        f"It was released under the {prose(2, 5)} or the MIT License": [],
+    }
+    found = scan_licences(table(spark, numbered(cases))).collect()
+    assert [row["licences"] for row in sorted(found)] == list(cases.values())
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
+def test_the_bounds_lose_no_window(spark, min_dice):
+    draw = random.Random(1)
+
+    def part(n):
+        words = terms(draw.choice(TEMPLATES).text)
+        wording = edited(" ".join(words), n, draw.randint(0, len(words) // 6))
+        return f"{prose(n, draw.randint(0, 8))} {wording}"
+
+    rows = numbered(" ".join(map(part, range(n, n + 3))) for n in range(60))
+    expected = [(doc_id, *by_hand(text, min_dice)) for doc_id, text, *_ in rows]
+    assert bag(scan_licences(table(spark, rows), min_dice=min_dice).collect()) == bag(expected)
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_the_bounds_lose_no_match(spark, min_dice):
     draw = random.Random(0)
