@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from rigline.operators.keyed import attach, unbounded
 from rigline.sources.scratch import stage
-from rigline.sources.storage import Location, OwnFolder
+from rigline.sources.storage import Location, OwnFolder, partition_folder
 
 PARTITION = "part"
 
@@ -22,6 +22,9 @@ MAX_BUCKETS = 10_000
 # A growing table merges the files of the partitions in use once in this many batches.
 COMPACT_EVERY = 32
 
+# Before a machine's name in its partition, so that no reader takes that for a number or for null.
+_MACHINE_PREFIX = "of-"
+
 # The fields that follow the year in the number of each kind of period.
 _PERIOD_FIELDS = {"month": [F.month], "day": [F.month, F.day], "hour": [F.month, F.day, F.hour]}
 PERIODS = tuple(_PERIOD_FIELDS)
@@ -252,6 +255,37 @@ class AppendOnceTable(_PartitionedFolder):
         return StoredTable(self.spark, self.path, schema, self.partition)
 
 
+def overwrite_machines(rows: DataFrame, path: str, machine: str | None) -> DataFrame:
+    """Replace and return a result of one machine, or of all, with a partition for each machine.
+
+    No other machine's rows are rewritten, so a stopped write is mended by running it again.
+    """
+    spark = rows.sparkSession
+
+    def folder_of(name: str) -> str:
+        return partition_folder(spark, PARTITION, _MACHINE_PREFIX + name)
+
+    def stored() -> DataFrame:
+        schema = StructType(list(rows.schema)).add(PARTITION, "string")
+        return spark.read.schema(schema).parquet(path)
+
+    stale = {name for name in Location(spark, path).children() if name.startswith(f"{PARTITION}=")}
+    if machine is not None:
+        if stale and not stored().where(~F.col(PARTITION).startswith(_MACHINE_PREFIX)).isEmpty():
+            raise ValueError(f"{path} is not partitioned by machine; write it for all machines.")
+        stale &= {folder_of(machine)}
+    if stale:
+        rows = stage(rows)
+        stale -= {folder_of(name) for [name] in rows.select("machine").distinct().collect()}
+    placed = rows.withColumn(PARTITION, F.concat(F.lit(_MACHINE_PREFIX), "machine"))
+    replacing_partitions(placed.hint("rebalance", PARTITION), path, [PARTITION]).parquet(path)
+    # A dynamic overwrite passes over the machines that no longer have any rows.
+    for folder in stale:
+        rows.limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+    is_chosen = F.lit(True) if machine is None else F.col(PARTITION) == _MACHINE_PREFIX + machine
+    return stored().where(is_chosen).drop(PARTITION)
+
+
 def replace_machines(rows: DataFrame, path: str, machine: str | None) -> DataFrame:
     """Replace and return the rows of one machine, or of all, in a table kept by machine."""
     spark = rows.sparkSession

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from rigline.plans.recorder import recorder_timeline
 from rigline.plans.updates import recorder_delivery_merge, relabel_after_lab_update
 from rigline.sources.scratch import LoopState, scratch_scope, shared_folder, stage, stage_outcome
-from rigline.sources.stored import AppendOnceTable, Layout, StoredTable, table_layout
+from rigline.sources.stored import (
+    AppendOnceTable,
+    Layout,
+    StoredTable,
+    overwrite_machines,
+    replace_machines,
+    table_layout,
+)
 from tests import files_by_hand as by_hand
 from tests.compare import assert_same_rows, grouped, plain
 from tests.stops import stopped_before_note
@@ -73,6 +80,30 @@ def test_a_growing_table_merges_its_files_and_keeps_its_batches_apart(spark, tab
     assert ids(log.read_batch(2, {0, 1, 2})) == [6, 7, 8] and ids(log.read()) == [*range(9)]
 
 
+def test_overwriting_a_machine_leaves_the_others_files_and_can_empty_it(spark, tmp_path):
+    names, path = ["007", "7", "", "a/b *"], str(tmp_path / "t")
+    rows = spark.createDataFrame(enumerate(names), "id BIGINT, machine STRING")
+    assert ids(overwrite_machines(rows.limit(0), path, None)) == []
+    assert sorted(overwrite_machines(rows, path, None).collect()) == list(enumerate(names))
+    files = set(tmp_path.rglob("*.parquet"))
+
+    changed = rows.where("id = 1").withColumn("id", F.col("id") + 10)
+    assert ids(overwrite_machines(changed, path, "7")) == [11]
+    assert len(files - set(tmp_path.rglob("*.parquet"))) == 1
+    assert ids(overwrite_machines(rows.limit(0), path, "a/b *")) == []
+    assert ids(spark.read.parquet(path)) == [0, 2, 11]
+    assert ids(overwrite_machines(changed, path, None)) == ids(spark.read.parquet(path)) == [11]
+
+
+def test_a_table_in_buckets_is_overwritten_only_as_a_whole(spark, tmp_path):
+    rows, path = spark.range(2).selectExpr("id", "string(id) AS machine"), str(tmp_path / "t")
+    replace_machines(rows, path, None)
+    with pytest.raises(ValueError, match="for all machines"):
+        overwrite_machines(rows.where("id = 1"), path, "1")
+    assert ids(overwrite_machines(rows, path, None)) == [0, 1]
+    assert ids(overwrite_machines(rows.where("id = 1"), path, "1")) == [1]
+
+
 def test_the_first_layout_stays(spark, tmp_path):
     assert table_layout(spark, str(tmp_path), Layout("day", 3)) == Layout("day", 3)
     assert table_layout(spark, str(tmp_path), Layout()) == Layout("day", 3)
