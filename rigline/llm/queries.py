@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.llm.bpe import encode_texts
+from rigline.llm.decontamination import find_contamination
+from rigline.llm.divergence import source_divergence
 from rigline.llm.exact_dedup import exact_duplicates
 from rigline.llm.html_extraction import extract_main_text
 from rigline.llm.jaccard_join import similar_components
@@ -17,11 +19,13 @@ from rigline.llm.quality_rules import assess_quality
 from rigline.llm.shingles import Similarity
 from rigline.llm.substring_dedup import remove_duplicate_spans
 from rigline.llm.vocabulary import Vocabulary
+from rigline.llm.whitening import Grid, fit_whitening, whiten
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 GOOD_FROM_SCORE = 0.7
 NEAR_COPIES = Similarity(shingle_words=3, min_percent=90)
 TRAINING_MIX = Mix(weights=(5, 2, 1), budget=1.5, max_epochs=2)
+EMBEDDING_GRID = Grid(scale=1024, shift=100_000)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -106,3 +110,42 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its statistics and the verdict of the quality rules."""
     return assess_quality(read_table(spark, data_dir))
+
+
+def divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and its 200 most telling terms."""
+    return source_divergence(read_table(spark, data_dir), min_documents=3, top_terms=200)
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the words that it shares with benchmark items, ten or more in a row."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(read_table(spark, data_dir), benchmark, window_words=10).select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate on each of the eight leading components.
+
+    A ``deviation`` grows with the square of the number of rows. Where it no longer fits 64 bits it
+    is null, and ``exact_deviation`` still holds it.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, components=8, grid=EMBEDDING_GRID)
+    each = F.posexplode("whitened").alias("place", "whitened")
+    coordinates = whiten(embeddings, model).select("vec_id", "deviation", each)
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        shares[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -22,8 +23,11 @@ def folds(rows, n_folds):
     return rows["doc_id"].map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % n_folds)
 
 
-@pytest.mark.parametrize("name", ["exact_dedup", "substring_dedup", "jaccard_join"])
-def test_duplicates_equal_plain_sql_and_need_no_single_task(spark, larger_dir, set_conf, name):
+@pytest.mark.parametrize(
+    "name",
+    ["exact_dedup", "substring_dedup", "jaccard_join", "divergence_audit", "decontamination"],
+)
+def test_results_equal_plain_sql_and_need_no_single_task(spark, larger_dir, set_conf, name):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with written_plans() as plans:
         result = getattr(queries, name)(spark, larger_dir)
@@ -31,7 +35,8 @@ def test_duplicates_equal_plain_sql_and_need_no_single_task(spark, larger_dir, s
         "NestedLoop|Cartesian|Broadcast|SinglePart", "".join([*plans, plan(result)])
     )
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{larger_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{larger_dir}/{table}.parquet").create_view(table)
         assert_same_rows(result, connection.sql(statement(name)).to_arrow_table())
 
 
@@ -60,3 +65,20 @@ def test_the_main_text_of_every_page_is_its_article(spark, larger_dir):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page.html)[1])
         lines = (" ".join(html.unescape(block).split()) for block in blocks)
         assert page.text == "\n".join(filter(None, lines))
+
+
+def test_whitened_embeddings_equal_those_of_a_dense_decomposition(spark, larger_dir):
+    rows = queries.embedding_whitening(spark, larger_dir).toPandas()
+    stored = pd.read_parquet(f"{larger_dir}/embeddings.parquet").sort_values("vec_id")
+    points = np.floor(1024 * np.stack(stored["embedding"]).astype(float)).astype(int) + 100_000
+    values, axes = (each[..., ::-1] for each in np.linalg.eigh(np.cov(points.T, bias=True)))
+    expected = (points - points.mean(axis=0)) @ axes[:, :8] / np.sqrt(values[:8])
+
+    found = rows.pivot(index="vec_id", columns="component")
+    whitened = found["whitened"].to_numpy(float)
+    signs = np.sign((whitened * expected).sum(axis=0))
+    np.testing.assert_allclose(whitened, expected * signs, rtol=0, atol=1e-10)
+    np.testing.assert_allclose(found["explained"].iloc[-1], values[:8] / values.sum(), rtol=1e-12)
+    deviations = ((len(points) * points - points.sum(axis=0)) ** 2).sum(axis=1)
+    assert found["deviation"][8].tolist() == deviations.tolist()
+    assert set(rows["n"]) == {len(points)} and rows["identity_error"].max() < 1e-12
