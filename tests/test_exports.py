@@ -4,6 +4,7 @@ import csv
 import io
 import re
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from statistics import fmean
 from urllib.parse import unquote
@@ -156,14 +157,9 @@ def test_strict_logger_export_fails_before_writing(spark, fleet_dir, tmp_path):
 def test_strict_pivot_fails_on_a_repeat_and_on_a_missing_serial(spark, tmp_path, job):
     serials = {"repeat": ["7", "007"], "nameless": [None, "7"], "sound": ["7", "8"]}
     line = {"src_file": "a.csv", "log_time": "1.1.2025 8:00", "temperature_c": "1"}
+    ids = count()
     lines = [
-        {
-            **line,
-            "line_id": hash((name, row)),
-            "machine": name,
-            "src_row": row,
-            "serial_number": serial,
-        }
+        {**line, "line_id": next(ids), "machine": name, "src_row": row, "serial_number": serial}
         for name, own in serials.items()
         for row, serial in enumerate(own, 1)
     ]
