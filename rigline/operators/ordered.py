@@ -11,13 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import any_present, column, is_true, named, quotient
+from rigline.functions.columns import any_present, column, named, quotient
 from rigline.functions.times import HOUR, floor_to, time_bin
 from rigline.operators.keyed import sort_key
 from rigline.operators.rows import spread_by_range
+from rigline.operators.search import with_rank
 from rigline.sources.scratch import stage
 
 LINES_PER_CHUNK = 8192
+# A chunk's changes are joined in pages of this many, which bounds the depth of the search.
+_PAGE_CHANGES = 255
 
 
 @dataclass(frozen=True)
@@ -127,34 +130,51 @@ def forward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> Dat
     return running(rows, series, {name: latest(column(name)) for name in columns})
 
 
-def fill_sparse(rows: DataFrame, series: Series, name: str) -> DataFrame:
-    """:func:`forward_fill` for a column that rarely changes, without sorting the rows.
+def fill_sparse(
+    rows: DataFrame, series: Series, name: str, whole: DataFrame | None = None
+) -> DataFrame:
+    """:func:`forward_fill` for a column that is mostly null, without sorting the rows.
 
-    Each chunk is cut into ranges at the places where the value changes, and its rows join theirs.
+    Only the changes of the value are sorted, chunk by chunk. A row joins its page of these and
+    finds its place by binary search, so it costs the same however often the value changes. If the
+    rows are only some of their series, ``whole`` must hold all, and the values are taken from it.
     """
-    chunked = rows.withColumn("_place", F.struct(*series.key, series.chunk.alias("_chunk")))
-    order, value = F.struct(*map(column, series.order)), column(name)
-    mark = F.when(value.isNotNull(), F.struct(order.alias("at"), value.alias("value")))
-    last_value = F.last(F.expr("try_element_at(_marks, -1).value"), ignorenulls=True)
-    ranges = (
-        chunked.groupBy("_place")
-        .agg(F.sort_array(F.collect_list(mark)).alias("_marks"))
+    place = F.struct(*series.key, series.chunk.alias("_chunk"))
+    placed = {"_place": place, "_at": F.struct(*map(column, series.order)), "_own": column(name)}
+    pages = _pages_of_changes((rows if whole is None else whole).select(*named(placed)), series)
+    on_page = "_place = _page AND _own IS NULL AND (_at < _from OR _at >= _until) IS NOT TRUE"
+    joined = rows.withColumns(placed).join(pages, F.expr(on_page), "left")
+    return (
+        with_rank(joined, "get(_changes, {})._at", "_at", _PAGE_CHANGES)
+        .withColumn(name, F.expr("coalesce(_own, get(_changes, _rank - 1)._own, _inherited)"))
+        .drop("_rank", *placed, *pages.columns)
+    )
+
+
+def _pages_of_changes(placed: DataFrame, series: Series) -> DataFrame:
+    """One page per chunk at least, with the value that the chunk inherits from those before it."""
+    last_value = F.expr("last(try_element_at(marks, -1)._own) IGNORE NULLS")
+    firsts = f"sequence(0, greatest(size(changes) - 1, 0), {_PAGE_CHANGES})"
+    return (
+        placed.selectExpr("_place", "if(_own IS NULL, NULL, struct(_at, _own)) AS mark")
+        # Collecting sorts its input, so the rows without a value collapse by hashing first.
+        .distinct()
+        .groupBy("_place")
+        .agg(F.expr("sort_array(collect_list(mark)) AS marks"))
         .select(
             "_place",
-            F.expr("filter(_marks, (m, i) -> NOT m.value <=> get(_marks, i - 1).value) AS changes"),
-            last_value.over(_earlier_chunks(series)).alias("inherited"),
+            F.expr("filter(marks, (m, i) -> NOT m._own <=> get(marks, i - 1)._own) AS changes"),
+            last_value.over(_earlier_chunks(series)).alias("_inherited"),
         )
-        .selectExpr("*", "explode(sequence(-1, size(changes) - 1)) AS number")
+        .selectExpr("*", f"explode({firsts}) AS first")
         .selectExpr(
-            "_place AS _range_place",
-            "get(changes, number).at AS _from",
-            "get(changes, number + 1).at AS _until",
-            "coalesce(get(changes, number).value, inherited) AS _value",
+            "_place AS _page",
+            "if(first > 0, changes[first]._at, NULL) AS _from",
+            f"get(changes, first + {_PAGE_CHANGES})._at AS _until",
+            f"slice(changes, first + 1, {_PAGE_CHANGES}) AS _changes",
+            "_inherited",
         )
     )
-    is_outside = is_true((order < F.col("_from")) | (order >= F.col("_until")))
-    filled = chunked.join(ranges, F.expr("_place = _range_place") & ~is_outside, "left")
-    return filled.withColumn(name, F.coalesce(value, "_value")).drop("_place", *ranges.columns)
 
 
 def _earlier_chunks(series: Series) -> WindowSpec:

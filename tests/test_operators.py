@@ -1,6 +1,7 @@
 """The general operators, with groups large enough to be split."""
 
 import random
+from bisect import bisect_right
 from datetime import datetime
 from itertools import accumulate
 
@@ -19,7 +20,8 @@ from rigline.operators.medians import summarise_with_median
 from rigline.operators.offsets import least_squares_offsets
 from rigline.operators.pivot import pivot_strict
 from rigline.operators.rows import drop_incomplete, in_time_range, nulls_last, union_by_name
-from tests.compare import table
+from rigline.operators.search import with_rank
+from tests.compare import assert_same_rows, table
 
 
 def test_forward_fill_crosses_chunks_but_not_series(spark):
@@ -31,6 +33,25 @@ def test_forward_fill_crosses_chunks_but_not_series(spark):
         assert [row.serial for row in in_order] == [None, 9, 9, 7, 7, 8, 8]
 
 
+@pytest.mark.parametrize("line", ["id", "id div 7", "id div 9000"], ids=["own", "ties", "floods"])
+@pytest.mark.parametrize("every", [1, 2, 31, 10_000])
+def test_sparse_fill_equals_a_window_however_often_the_value_changes(spark, line, every):
+    serial = f"if(pmod(hash(id), {every}) = 0, pmod(hash(id, 1), 3), NULL) AS serial"
+    lines = spark.range(20_000).selectExpr("id", "'a' AS file", f"{line} AS src_row", serial)
+    series = ordered.by_line(["file"], ties=["id"])
+    window = F.expr("last(serial) IGNORE NULLS OVER (PARTITION BY file ORDER BY id)")
+    filled = ordered.fill_sparse(lines.where("id % 5 > 0"), series, "serial", whole=lines)
+    assert_same_rows(filled, lines.withColumn("serial", window).where("id % 5 > 0").toArrow())
+
+
+def test_binary_search_counts_the_entries_up_to_a_value(spark):
+    arrays = [None, *([2 * (n // 2) for n in range(size)] for size in range(17))]
+    cases = [(entries, value) for entries in arrays for value in [None, *range(-1, 16)]]
+    rows = table(spark, "entries ARRAY<INT>, value INT", cases)
+    for entries, value, rank in with_rank(rows, "get(entries, {})", "value", 16).collect():
+        assert rank == (0 if value is None else bisect_right(entries or [], value))
+
+
 def test_index_has_no_holes_among_copies_and_nulls(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(0, 3000, 1, 6).selectExpr("array(1500, NULL, id)[id % 3] AS v")
