@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigline.experiments.runs import RUN_MATCH
-from rigline.functions.cells import sensor_name
+from rigline.functions.cells import sensor_name, written_day
 from rigline.functions.columns import all_present
-from rigline.operators.covers import asof_interval_filter
+from rigline.functions.times import DAY
+from rigline.operators.covers import Cover, asof_interval_filter
+from rigline.operators.intervals import TimeMatch
 from rigline.operators.keyed import attach, first_per_key
 from rigline.operators.ordered import Series, by_line, fill_sparse
 from rigline.operators.pivot import pivot_to_arrays
@@ -22,14 +24,19 @@ NO_SENSOR = "missing or unreadable serial"
 NO_TIME = "missing or unreadable time"
 REPEATED_TIME = "repeated time and sensor"
 
+_BY_MACHINE_AND_DAY = TimeMatch(by=["machine"], bin_width=DAY)
 
-def with_sensor(lines: DataFrame, files: Series | None = None) -> DataFrame:
+
+def with_sensor(
+    lines: DataFrame, files: Series | None = None, whole: DataFrame | None = None
+) -> DataFrame:
     """Give each line the serial written at or above it in its file, and that serial's ``sensor``.
 
     An unreadable serial hides the ones above it: its lines come from an unknown device. ``files``
-    says how the lines form files, if not as in the loaded table.
+    says how the lines form files, if not as in the loaded table. If they are only some lines of
+    their files, the serials are taken from the ``whole`` files.
     """
-    filled = fill_sparse(lines, files or by_line(FILE, ties=["line_id"]), "serial_number")
+    filled = fill_sparse(lines, files or by_line(FILE, ties=["line_id"]), "serial_number", whole)
     return filled.withColumn("sensor", sensor_name("serial_number"))
 
 
@@ -44,6 +51,21 @@ def fleet_lines(fleet: Fleet, *columns: str) -> DataFrame:
     return computed_once(with_sensor(lines).select(*SERIES_COLUMNS, *columns), "ts")
 
 
+def series_within(fleet: Fleet, intervals: DataFrame) -> DataFrame:
+    """The long series at the times that any interval of their machine contains.
+
+    Lines of days without an interval go before any cell is parsed, and only those inside one look
+    for their serial. That may stand anywhere above them, so the serials come from all lines.
+    """
+    raw = fleet.raw("logger_lines")
+    whole = typed_logger_lines(raw)
+    cover = Cover.of(intervals, _BY_MACHINE_AND_DAY, whole)
+    near = cover.near(on_all_cores(raw), written_day("log_time"))
+    inside = with_sensor(cover.inside(typed_logger_lines(near)), whole=whole)
+    lines = inside.where("sensor IS NOT NULL").select(*SERIES_COLUMNS)
+    return first_per_key(lines, SENSOR_INSTANT, ["line_id"])
+
+
 def parsed_lines(fleet: Fleet, *columns: str) -> DataFrame:
     """The :func:`fleet_lines`, parsed once for jobs that read them more than once."""
     return stage(fleet_lines(fleet, *columns))

@@ -103,6 +103,18 @@ def custom_time(pattern: str) -> CellFormat:
     return CellFormat(r".+", convert)
 
 
+def written_day(cell: str) -> Column:
+    """The midnight before a :data:`LOGGER_TIME`, found without a pattern and far more cheaply.
+
+    For a cell that is no such time, this is null or any day.
+    """
+    date = f"substring_index(trim({quoted(cell)}), ' ', 1)"
+    year, day = f"substring_index({date}, '.', -1)", f"substring_index({date}, '.', 1)"
+    month = f"substring_index(substring_index({date}, '.', 2), '.', -1)"
+    numbers = ", ".join(f"try_cast({part} AS INT)" for part in (f"left({year}, 4)", month, day))
+    return F.expr(f"try_make_timestamp_ntz({numbers}, 0, 0, 0)")
+
+
 def sensor_name(serial: Column | str) -> Column:
     """``Sensor_`` and the serial's value, so that ``007`` and ``7`` name one device."""
     return F.concat(F.lit("Sensor_"), SERIAL.read(serial).cast("string"))

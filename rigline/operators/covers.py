@@ -1,34 +1,43 @@
 """Filtering points in time by the intervals that cover them, in one pass over the points.
 
 A filter needs no winner among overlapping intervals. They are cut at the clock bins, and of the
-pieces with one start only the longest stays, so a bin has few pieces however many intervals meet in
-it. The points then need one equi-join on key and bin.
+pieces with one start only the longest stays. That leaves one short row per key and bin. Joining it
+is a coarse filter that needs only a point's bin, and a binary search of it is the exact one.
 
 Only an interval of very many bins, as after a mistyped year, takes a look at the points first, and
 gets pieces just where these lie. Bounds are inclusive, and null times and keys match nothing.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import all_present, column
-from rigline.functions.times import from_micros, micros, shifted, time_bin
-from rigline.operators.intervals import BLOCK, PIECE, TimeMatch, aligned_blocks, bin_pieces
+from rigline.functions.columns import column
+from rigline.functions.times import micros, shifted, time_bin
+from rigline.operators.intervals import (
+    BLOCK,
+    TimeMatch,
+    aligned_blocks,
+    bin_pieces,
+    cut_at_bins,
+    is_uncut,
+)
 from rigline.operators.keyed import attach
+from rigline.operators.search import with_rank
 from rigline.sources.scratch import stage
 
-# An interval up to this long gets a piece in each of its bins. With hours, that is six weeks.
-_MOST_BINS = 1024
-
 
 def interval_semi_join(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
     """Keep the points that at least one interval contains."""
-    return _join_pieces(points, intervals, on, "left_semi")
+    cover = Cover.of(intervals, on, points)
+    return cover.inside(cover.near(points, on.time))
 
 
 def interval_anti_join(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
     """Keep the points that no interval contains."""
-    return _join_pieces(points, intervals, on, "left_anti")
+    cover = Cover.of(intervals, on, points)
+    return cover.inside(cover.near(points, on.time, "left"), wanted=False)
 
 
 def asof_interval_filter(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
@@ -37,10 +46,52 @@ def asof_interval_filter(points: DataFrame, intervals: DataFrame, on: TimeMatch)
     This keeps less than :func:`interval_semi_join`: an interval that has ended, or whose end is
     missing or inverted, hides earlier ones that are still open.
     """
-    return interval_semi_join(points, _until_next_start(intervals, on), on)
+    return interval_semi_join(points, until_next_start(intervals, on), on)
+
+
+@dataclass(frozen=True)
+class Cover:
+    """For each key and bin, the ``_starts`` and the ``_ends`` of its pieces, each sorted apart.
 
+    A time that ``n`` pieces have started by is covered if fewer than ``n`` have ended by then.
+    """
+
+    bins: DataFrame
+    on: TimeMatch
+    most_pieces: int
+
+    @classmethod
+    def of(cls, intervals: DataFrame, on: TimeMatch, points: DataFrame) -> "Cover":
+        """The cover of some intervals, staged so that Spark knows its true size."""
+
+        def gathered(pieces: DataFrame) -> tuple[Cover, bool]:
+            bins = stage(_sorted_bounds(pieces, on))
+            most, has_uncut = bins.selectExpr("max(size(_starts))", "max(uncut)").first()
+            return cls(bins.drop("uncut"), on, most or 0), has_uncut
+
+        cover, has_uncut = gathered(cut_at_bins(intervals, on))
+        if has_uncut:
+            blocks = aligned_blocks(intervals, on).select(*on.by, *BLOCK).distinct()
+            cover, _ = gathered(bin_pieces(points, blocks, on))
+        return cover
+
+    def near(self, rows: DataFrame, rough_time: Column | str, how: str = "inner") -> DataFrame:
+        """The rows whose bin is covered at least in part. Any time in a row's bin will do."""
+        binned = rows.withColumn("_bin", time_bin(rough_time, self.on.bin_width))
+        return attach(binned, self.bins, [*self.on.by, "_bin"], how)
+
+    def inside(self, near: DataFrame, wanted: bool = True) -> DataFrame:
+        """Those rows from :meth:`near` whose exact time is covered, or else the others."""
+        # A generator computes a costly time once, and not again for each filter on it.
+        timed = near.withColumn("_at", F.explode(F.array(micros(self.on.time))))
+        return (
+            with_rank(timed, "get(_starts, {})", "_at", self.most_pieces)
+            .where(f"coalesce(_at < get(_ends, _rank - 1), false) = {wanted}")
+            .drop("_at", "_bin", "_rank", "_starts", "_ends")
+        )
 
-def _until_next_start(intervals: DataFrame, on: TimeMatch) -> DataFrame:
+
+def until_next_start(intervals: DataFrame, on: TimeMatch) -> DataFrame:
     """The winning interval of each start, cut off where the next one starts.
 
     The starts are sorted bin by bin, so the window over a whole key gets only one row per bin.
@@ -65,36 +116,14 @@ def _until_next_start(intervals: DataFrame, on: TimeMatch) -> DataFrame:
     )
 
 
-def _join_pieces(points: DataFrame, intervals: DataFrame, on: TimeMatch, how: str) -> DataFrame:
-    pieces = _pieces(points, intervals, on).toDF(*on.by, "_from", "_until", "_bin")
-    binned = points.withColumns({"_at": micros(on.time), "_bin": time_bin(on.time, on.bin_width)})
-    inside = F.expr("_from <= _at AND _at < _until")
-    return attach(binned, pieces, [*on.by, "_bin"], how, inside).drop("_at", "_bin")
-
-
-def _pieces(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
-    """The key and :data:`PIECE` columns, staged so that Spark knows their true size."""
-    pieces = stage(_cut_at_bins(intervals, on))
-    uncut = pieces.where(f"piece_until - time_bin > {on.bin_width}")
-    if uncut.isEmpty():
-        return pieces
-    bounds = {on.start: from_micros("piece_from"), on.end: from_micros(F.col("piece_until") - 1)}
-    long = uncut.withColumns(bounds).drop(*PIECE)
-    blocks = aligned_blocks(long, on).select(*on.by, *BLOCK).distinct()
-    return stage(pieces.union(bin_pieces(points, blocks, on).select(pieces.columns)))
-
-
-def _cut_at_bins(intervals: DataFrame, on: TimeMatch) -> DataFrame:
-    """The longest piece of each start. An interval of too many bins stays whole, in its first."""
-    width = f"{on.bin_width}L"
-    is_short = f"_until - _first <= {_MOST_BINS} * {width}"
-    bins = f"sequence(_first - pmod(_first, {width}), if({is_short}, _until - 1, _first), {width})"
-    until = f"if({is_short}, least(_until, time_bin + {width}), _until)"
+def _sorted_bounds(pieces: DataFrame, on: TimeMatch) -> DataFrame:
     return (
-        intervals.where(all_present(on.by))
-        .select(*on.by, micros(on.start).alias("_first"), (micros(on.end) + 1).alias("_until"))
-        .selectExpr("*", f"explode(if(_first < _until, {bins}, NULL)) AS time_bin")
-        .groupBy(*on.by, "time_bin", F.expr("greatest(_first, time_bin) AS piece_from"))
-        .agg(F.expr(f"max({until}) AS piece_until"))
-        .select(*on.by, *PIECE)
+        pieces.groupBy(*on.by, "time_bin", "piece_from")
+        .agg(F.expr("max(piece_until) AS piece_until"))
+        .groupBy(*on.by, F.expr("time_bin AS _bin"))
+        .agg(
+            F.expr("sort_array(collect_list(piece_from)) AS _starts"),
+            F.expr("sort_array(collect_list(piece_until)) AS _ends"),
+            F.max(is_uncut(on)).alias("uncut"),
+        )
     )

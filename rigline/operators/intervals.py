@@ -1,27 +1,27 @@
 """Joins between points in time and intervals.
 
 Spark runs a bare range condition as a nested loop, and overlapping intervals multiply rows. These
-joins settle everything on the intervals' side instead. For each clock bin that holds a point, the
-intervals are reduced to disjoint spans with one winner each. The points then need one equi-join
-on key and bin, match at most one span, and need neither an id nor an aggregation.
+joins settle everything on the intervals' side instead. In each clock bin, the intervals are reduced
+to disjoint spans with one winner each. The points then need one equi-join on key and bin, match at
+most one span, and need neither an id nor an aggregation.
 
-A long interval is not repeated for each of its bins. It is cut into a few aligned blocks of growing
-size, each block keeps only its best interval, and a bin looks up the few blocks that it lies in. So
-neither many long intervals nor an end mistyped by a thousand years multiply the work.
+A very long interval is not repeated for each of its bins. It is cut into a few aligned blocks of
+growing size, each block keeps only its best interval, and a bin that holds a point looks up the few
+blocks that it lies in. So not even an end mistyped by a thousand years multiplies the work.
 
-Bounds are inclusive, and null times and keys match nothing. The points' key and time are read
-twice, so stage points that are costly to compute. Where only the points are wanted, the filters of
-:mod:`rigline.operators.covers` are cheaper.
+Bounds are inclusive, and null times and keys match nothing. Such intervals and the as-of join read
+the points' key and time twice, so stage points that are costly to compute. Where only the points
+are wanted, the filters of :mod:`rigline.operators.covers` are cheaper.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigline.functions.columns import all_present, column, field, quoted
-from rigline.functions.times import DAY, HOUR, from_micros, micros, time_bin
+from rigline.functions.times import DAY, HOUR, micros, time_bin
 from rigline.operators.keyed import attach, unbounded
 from rigline.operators.rows import union_by_name
 from rigline.sources.scratch import stage
@@ -29,6 +29,8 @@ from rigline.sources.scratch import stage
 # Each size of block is this many times the one below, from single bins up to about the calendar.
 _FAN_OUT = 16
 _CALENDAR = 10_000 * 365 * DAY
+# An interval up to this long gets a piece in each of its bins. With hours, that is six weeks.
+_MOST_BINS = 1024
 
 BLOCK = ("block_from", "block_until", "block_width")
 PIECE = ("piece_from", "piece_until", "time_bin")
@@ -51,17 +53,33 @@ class TimeMatch:
     bin_width: int = HOUR
 
 
-def interval_tag_join(
-    points: DataFrame, intervals: DataFrame, on: TimeMatch, occupied: DataFrame | None = None
-) -> DataFrame:
+def interval_tag_join(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
     """Keep the points inside an interval, with the columns of the winning one that holds them.
 
     After a nested interval ends, the outer one applies again. The interval's columns replace
-    columns of the same name. ``occupied`` may stand in for the first pass over the points, if it
-    has a key and time in each of their bins.
+    columns of the same name.
     """
-    spans = _winning_spans(points if occupied is None else occupied, _tagged(intervals, on), on)
-    return _unpack_tag(_join_spans(points, spans, on, "inner"))
+    return tag_by_spans(points, winning_spans(points, intervals, on), on)
+
+
+def winning_spans(points: DataFrame, intervals: DataFrame, on: TimeMatch) -> DataFrame:
+    """The disjoint spans of each key and bin: the :data:`PIECE` columns and the winner's ``_tag``.
+
+    Any table with a key and time in each of the points' bins may stand in for them. The spans are
+    staged, which gives Spark their true size. If they are few, a join shuffles no point.
+    """
+    tagged, winner = _tagged(intervals, on), F.expr("max(_tag) AS _tag")
+    spans = stage(_disjoint(cut_at_bins(tagged, on).groupBy(*on.by, *PIECE).agg(winner), on))
+    if spans.where(is_uncut(on)).isEmpty():
+        return spans
+    distinct = tagged.groupBy(on.start, on.end, *on.by).agg(winner)
+    blocks = aligned_blocks(distinct, on).groupBy(*BLOCK, *on.by).agg(winner)
+    return stage(_disjoint(bin_pieces(points, blocks, on), on))
+
+
+def tag_by_spans(points: DataFrame, spans: DataFrame, on: TimeMatch) -> DataFrame:
+    """The result of :func:`interval_tag_join`, from its :func:`winning_spans`."""
+    return unpack_tag(join_spans(points, spans, on, "inner"))
 
 
 def asof_join_backward(points: DataFrame, marks: DataFrame, on: TimeMatch) -> DataFrame:
@@ -69,7 +87,30 @@ def asof_join_backward(points: DataFrame, marks: DataFrame, on: TimeMatch) -> Da
 
     There is no limit on the distance, and a mark needs no end.
     """
-    return _unpack_tag(_join_spans(points, _latest_spans(points, marks, on), on, "left"))
+    spans = stage(_latest_spans(points, marks, on).select(*on.by, *PIECE, "_tag"))
+    return unpack_tag(join_spans(points, spans, on, "left"))
+
+
+def cut_at_bins(intervals: DataFrame, on: TimeMatch) -> DataFrame:
+    """Cut each valid interval into one :data:`PIECE` per bin, in microseconds, its end exclusive.
+
+    An interval of too many bins stays whole, in its first; :func:`is_uncut` finds it.
+    """
+    width = f"{on.bin_width}L"
+    is_short = f"_until - _first <= {_MOST_BINS} * {width}"
+    bins = f"sequence({_floor('_first', width)}, if({is_short}, _until - 1, _first), {width})"
+    until = f"if({is_short}, least(_until, time_bin + {width}), _until) AS piece_until"
+    return (
+        intervals.where(all_present(on.by))
+        .withColumns({"_first": micros(on.start), "_until": micros(on.end) + 1})
+        .selectExpr("*", f"explode(if(_first < _until, {bins}, NULL)) AS time_bin")
+        .selectExpr("* EXCEPT (_first, _until)", "greatest(_first, time_bin) AS piece_from", until)
+    )
+
+
+def is_uncut(on: TimeMatch) -> Column:
+    """True for a piece or span that reaches beyond its bin."""
+    return F.expr(f"piece_until - time_bin > {on.bin_width}")
 
 
 def aligned_blocks(intervals: DataFrame, on: TimeMatch) -> DataFrame:
@@ -117,6 +158,20 @@ def bin_pieces(points: DataFrame, blocks: DataFrame, on: TimeMatch) -> DataFrame
     )
 
 
+def join_spans(points: DataFrame, spans: DataFrame, on: TimeMatch, how: str) -> DataFrame:
+    """Give the points the ``_tag`` of the span that holds them."""
+    bounds = spans.withColumnsRenamed(dict(zip(PIECE, ["_from", "_until", "_bin"])))
+    binned = points.withColumns({"_at": micros(on.time), "_bin": time_bin(on.time, on.bin_width)})
+    joined = attach(binned, bounds, [*on.by, "_bin"], how, F.expr("_from <= _at AND _at < _until"))
+    return joined.drop("_at", "_bin", "_from", "_until")
+
+
+def unpack_tag(rows: DataFrame) -> DataFrame:
+    """Replace ``_tag`` by the interval's columns that it holds."""
+    fields = rows.schema["_tag"].dataType.names
+    return rows.withColumns({name: field("_tag", name) for name in fields}).drop("_tag")
+
+
 def _floor(count: str, width: str) -> str:
     return f"({count} - pmod({count}, {width}))"
 
@@ -143,20 +198,16 @@ def _tagged(intervals: DataFrame, on: TimeMatch) -> DataFrame:
     )
 
 
-def _winning_spans(points: DataFrame, tagged: DataFrame, on: TimeMatch) -> DataFrame:
+def _disjoint(pieces: DataFrame, on: TimeMatch) -> DataFrame:
     """Cut each bin wherever a piece begins or ends, and keep the best piece over each part."""
-    winner = F.expr("max(_tag) AS _tag")
-    distinct = tagged.groupBy(on.start, on.end, *on.by).agg(winner)
-    blocks = aligned_blocks(distinct, on).groupBy(*BLOCK, *on.by).agg(winner)
     best = "array_max(filter(pieces, p -> p.piece_from <= cut AND cut < p.piece_until))"
+    span = ["cut AS piece_from", "cuts[place + 1] AS piece_until", f"{best}._tag AS _tag"]
     return (
-        bin_pieces(points, blocks, on)
-        .groupBy("time_bin", *on.by)
+        pieces.groupBy("time_bin", *on.by)
         .agg(F.expr("collect_list(struct(_tag, piece_from, piece_until)) AS pieces"))
         .selectExpr("*", "sort_array(array_union(pieces.piece_from, pieces.piece_until)) AS cuts")
         .selectExpr("*", "posexplode(slice(cuts, 1, size(cuts) - 1)) AS (place, cut)")
-        .selectExpr("*", "cut AS piece_from", "cuts[place + 1] AS piece_until")
-        .withColumn("_tag", F.expr(f"{best}._tag"))
+        .selectExpr(*map(quoted, on.by), "time_bin", *span)
         .where("_tag IS NOT NULL")
     )
 
@@ -182,23 +233,3 @@ def _latest_spans(points: DataFrame, marks: DataFrame, on: TimeMatch) -> DataFra
         .selectExpr("*", "mark.*", "get(marks, place + 1).piece_from AS next_from")
         .withColumn("piece_until", F.coalesce("next_from", F.col("time_bin") + on.bin_width))
     )
-
-
-def _join_spans(points: DataFrame, spans: DataFrame, on: TimeMatch, how: str) -> DataFrame:
-    bounds = spans.select(
-        *on.by,
-        F.col("time_bin").alias("_bin"),
-        from_micros("piece_from").alias("_from"),
-        from_micros("piece_until").alias("_until"),
-        "_tag",
-    )
-    inside = F.expr(f"_from <= {quoted(on.time)} AND {quoted(on.time)} < _until")
-    binned = points.withColumn("_bin", time_bin(on.time, on.bin_width))
-    # Staging gives Spark the spans' true size. If they are few, the points are not even shuffled.
-    joined = attach(binned, stage(bounds), [*on.by, "_bin"], how, inside)
-    return joined.drop("_bin", "_from", "_until")
-
-
-def _unpack_tag(rows: DataFrame) -> DataFrame:
-    fields = rows.schema["_tag"].dataType.names
-    return rows.withColumns({name: field("_tag", name) for name in fields}).drop("_tag")

@@ -4,7 +4,7 @@ Each job takes one ``machine`` or all. A rerun replaces the chosen machines' out
 entries below ``output_root`` and leaves those of the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +15,13 @@ from rigline.experiments.outputs import logger_export, recorder_export
 from rigline.experiments.runs import RUN_MATCH, runs_with_settings
 from rigline.functions.cells import UNREADABLE
 from rigline.functions.settings import SETTING
-from rigline.functions.times import from_micros, time_bin
-from rigline.operators.intervals import interval_tag_join
+from rigline.operators.intervals import tag_by_spans, winning_spans
 from rigline.operators.keyed import attach
-from rigline.operators.rows import on_all_cores
-from rigline.sources.exports import write_exports
+from rigline.operators.sweep import bin_counts, crowded_bins, tag_in_order
+from rigline.sources.exports import headings, write_exports, write_sorted_export
 from rigline.sources.quarantine import unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage
-from rigline.sources.tables import CHANNELS, Fleet, require_rows
+from rigline.sources.tables import CHANNELS, Fleet, require_rows, typed_readings
 
 TAGGED_COLUMNS = ("reading_id", "machine", "ts", *CHANNELS, "message", "run_id", *SETTING)
 LABELLED_COLUMNS = (*TAGGED_COLUMNS, "dryness")
@@ -41,10 +40,9 @@ def recorder_in_runs(
     unreadable time match nothing and are quarantined.
     """
     fleet, root = Fleet(spark, data_dir, machine), output_folder(spark, output_root)
-    runs = runs_with_settings(fleet.protocol(), fleet.machines())
     tagged, _ = side_by_side(
         spark,
-        lambda: _export_readings(fleet, runs, TAGGED_COLUMNS, root),
+        lambda: _export_readings(fleet, _plain_runs, TAGGED_COLUMNS, root),
         lambda: write_quarantine(unreadable(fleet.protocol()), root, "recorder_in_runs", machine),
     )
     return tagged
@@ -65,7 +63,7 @@ def labelled_readings(
     fleet, root = Fleet(spark, data_dir, machine), output_folder(spark, output_root)
 
     def export() -> DataFrame:
-        return _export_readings(fleet, labelled_runs(fleet), LABELLED_COLUMNS, root)
+        return _export_readings(fleet, labelled_runs, LABELLED_COLUMNS, root)
 
     def quarantine() -> None:
         entries = unreadable(fleet.protocol()).unionByName(unreadable(fleet.lab_sheet()))
@@ -108,19 +106,32 @@ def logger_in_runs(
     return side_by_side(spark, export, quarantine)[0]
 
 
-def _export_readings(fleet: Fleet, runs: DataFrame, columns: Sequence[str], root: str) -> DataFrame:
-    """Export the readings inside the runs. Each machine with readings or runs gets a file."""
-    # One pass over the readings finds both the machines and the hours that the join must serve.
-    hour = from_micros(time_bin("ts", RUN_MATCH.bin_width)).alias("ts")
-    hours, runs = side_by_side(
-        fleet.spark,
-        lambda: stage(fleet.raw("recorder_readings").select("machine", hour).distinct()),
-        lambda: stage(runs),
+def _plain_runs(fleet: Fleet) -> DataFrame:
+    return runs_with_settings(fleet.protocol(), fleet.machines())
+
+
+def _export_readings(
+    fleet: Fleet, runs: Callable[[Fleet], DataFrame], columns: Sequence[str], root: str
+) -> DataFrame:
+    """Export the readings inside the runs. Each machine with readings or runs gets a file.
+
+    One shuffle serves both the join and the order of the files, and no reading is staged. The rows
+    that are returned join the same spans again, if and when the caller asks for them.
+    """
+    spark, raw = fleet.spark, fleet.raw("recorder_readings")
+
+    def survey() -> tuple[DataFrame, DataFrame | None]:
+        hours = stage(bin_counts(raw, RUN_MATCH))
+        names = hours.select("machine").union(fleet.raw("run_protocol").select("machine"))
+        require_rows(names, fleet.machine)
+        machines = attach(names.distinct(), fleet.machines(), ["machine"], "left")
+        return stage(machines), crowded_bins(hours, RUN_MATCH)
+
+    (machines, crowded), spans = side_by_side(
+        spark, survey, lambda: winning_spans(raw, runs(fleet), RUN_MATCH)
     )
-    names = hours.select("machine").union(fleet.raw("run_protocol").select("machine")).distinct()
-    require_rows(names, fleet.machine)
-    machines = attach(names, fleet.machines().select("machine", "kind"), ["machine"], "left")
-    inside = interval_tag_join(on_all_cores(fleet.readings()), runs, RUN_MATCH, occupied=hours)
-    rows = stage(inside.select(*columns, "kind"))
-    write_exports(root, [recorder_export(rows, machines)], ["ts", "reading_id"])
-    return rows.drop("kind")
+    readings = typed_readings(raw)
+    export = recorder_export(tag_by_spans(readings, spans, RUN_MATCH), machines)
+    entries = tag_in_order(readings, spans, RUN_MATCH, ["reading_id"], headings(export), crowded)
+    write_sorted_export(root, export, entries)
+    return export.rows.select(*columns)

@@ -9,7 +9,7 @@ from rigline.experiments.runs import RUN_BOUNDS, RUN_MATCH, in_runs, valid_runs
 from rigline.functions.aggregates import value_range
 from rigline.functions.columns import is_true
 from rigline.functions.times import SECOND
-from rigline.operators import covers, intervals
+from rigline.operators import intervals
 from rigline.operators.neighbours import resample_linear
 from rigline.sources.scratch import output_folder, stage
 from rigline.sources.stored import write_table
@@ -48,9 +48,7 @@ def logger_pivot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the logger readings that lie inside any of their machine's logger windows."""
     fleet = Fleet(spark, data_dir)
-    on = intervals.TimeMatch(by=["machine"])
-    inside = covers.interval_semi_join(loggers.fleet_lines(fleet), fleet.logger_windows(), on)
-    return loggers.long_series(inside).drop("line_id")
+    return loggers.series_within(fleet, fleet.logger_windows()).drop("line_id")
 
 
 def logger_lost_in_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:

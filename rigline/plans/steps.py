@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from rigline.experiments import labels, loggers
 from rigline.experiments.outputs import series_export
-from rigline.experiments.runs import RUN_BOUNDS, in_runs, runs_with_settings, valid_runs, with_kind
+from rigline.experiments.runs import (
+    RUN_BOUNDS,
+    RUN_MATCH,
+    in_runs,
+    runs_with_settings,
+    valid_runs,
+    with_kind,
+)
 from rigline.experiments.sheets import MACHINE_SETTING
 from rigline.functions import cells
 from rigline.functions.settings import KINDS, SETTING, SETTING_BY_KIND
 from rigline.functions.times import minute_label
 from rigline.operators import ordered, rows
+from rigline.operators.covers import until_next_start
 from rigline.operators.keyed import attach, lookup_first
 from rigline.operators.pivot import pivot_strict
 from rigline.plans.charts import TICK_INTERVALS, exported_logger_table, with_axis
@@ -108,7 +116,8 @@ def interval_tag_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_interval_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long logger series at the times that the logger export keeps."""
     fleet = Fleet(spark, data_dir)
-    return loggers.series_in_runs(loggers.fleet_lines(fleet), fleet.protocol()).drop("line_id")
+    unhidden = until_next_start(fleet.protocol(), RUN_MATCH)
+    return loggers.series_within(fleet, unhidden).drop("line_id")
 
 
 def lookup_single_key(spark: SparkSession, data_dir: str) -> DataFrame:

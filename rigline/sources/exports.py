@@ -1,22 +1,25 @@
-"""Per-machine CSV outputs: ``<root>/exports/machine=<machine>/dataset=<name>/part-*``.
+"""Per-machine CSV outputs: ``<root>/exports/machine=<machine>/dataset=<name>/part-*.csv``.
 
-Columns differ from machine to machine, and Spark's CSV writer gives all files one header. So the
-lines are finished first, and its text writer stores them for the whole fleet in one job. A large
-machine gets several parts. Each has the header, and their names sort in the order of the rows.
+Columns differ from machine to machine, and Spark's CSV writer gives all files of a job the same
+ones, so it would need a job for each machine. Instead the lines are finished first, the text writer
+stores them for the whole fleet in one job, and its parts get their proper suffix. A large machine
+gets several parts. Each has the header, and their names sort in the order of the rows.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rigline.operators.rows import sort_rows, union_by_name
-from rigline.sources.storage import Location, partition_folder
+from rigline.sources.storage import Location, literal_pattern, partition_folder
 from rigline.sources.stored import replacing_partitions
 
 _FOLDERS = ("machine", "dataset")
+_HEADING = "_heading"
 
 # As its documentation says, monotonically_increasing_id counts a partition's rows in 33 bits.
 _IDS_PER_PARTITION = 2**33
@@ -39,22 +42,40 @@ class CsvExport:
 def write_exports(root: str, exports: Sequence[CsvExport], order: Sequence[Column | str]) -> None:
     """Replace these outputs of their machines, rows in ``order``, and leave all others alone."""
     entries = union_by_name(
-        rows.withColumns({"dataset": F.lit(export.dataset), "_is_row": F.lit(is_row)})
+        rows.withColumn("dataset", F.lit(export.dataset))
         for export in exports
-        for rows, is_row in [(export.machines, False), (export.rows, True)]
+        for rows in (headings(export), export.rows)
     )
+    _write(root, exports, sort_rows(entries, [*_FOLDERS, F.col(_HEADING).isNull(), *order]))
+
+
+def write_sorted_export(root: str, export: CsvExport, entries: DataFrame) -> None:
+    """As :func:`write_exports`, but without a shuffle, for rows that are in order already.
+
+    ``entries`` holds them sorted by machine, each machine's after its row of :func:`headings`.
+    """
+    _write(root, [export], entries.withColumn("dataset", F.lit(export.dataset)))
+
+
+def headings(export: CsvExport) -> DataFrame:
+    """A row for each machine that becomes the header of its first part, or its only line."""
+    return export.machines.select("machine", export.header.alias(_HEADING))
+
+
+def _write(root: str, exports: Sequence[CsvExport], entries: DataFrame) -> None:
     is_own = [F.col("dataset") == export.dataset for export in exports]
     header = F.coalesce(*map(F.when, is_own, (export.header for export in exports)))
     line = F.coalesce(*map(F.when, is_own, (export.line for export in exports)))
-    opens_part = ~F.col("_is_row") | (F.col("_number") % _IDS_PER_PARTITION == 0)
-    text = F.concat_ws("\n", F.when(opens_part, header), F.when(F.col("_is_row"), line))
-    lines = (
-        sort_rows(entries, [*_FOLDERS, "_is_row", *order])
-        .withColumn("_number", F.monotonically_increasing_id())
-        .select(*_FOLDERS, text.alias("line"))
-    )
-    folder = f"{root}/exports"
-    replacing_partitions(lines, folder, _FOLDERS).text(folder)
+    opens_part = F.expr(f"_number % {_IDS_PER_PARTITION} = 0")
+    text = F.coalesce(_HEADING, F.concat_ws("\n", F.when(opens_part, header), line))
+    numbered = entries.withColumn("_number", F.monotonically_increasing_id())
+    # The name marks the parts of this very write, so that no other file is ever renamed.
+    folder, name = f"{root}/exports", f"part-{uuid4().hex[:8]}"
+    writer = replacing_partitions(numbered.select(*_FOLDERS, text.alias("line")), folder, _FOLDERS)
+    writer.option("mapreduce.output.basename", name).text(folder)
+    for export in exports:
+        parts = f"{literal_pattern(folder)}/machine=*/dataset={export.dataset}/{name}-*.txt"
+        Location(entries.sparkSession, parts).change_suffixes(".csv")
 
 
 def read_export(

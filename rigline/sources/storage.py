@@ -1,11 +1,16 @@
 """Folder listings and small JSON documents, on any file system that Spark itself can write to."""
 
 import json
+import re
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A remote file system spends most of a rename waiting.
+_RENAMES_AT_ONCE = 8
+
 
 class Location:
     """A path as the session's Hadoop configuration resolves it."""
@@ -23,6 +28,19 @@ class Location:
         """Whether this path, read as a pattern, fits any file or folder."""
         return bool(self._files.globStatus(self._path))
 
+    def change_suffixes(self, suffix: str) -> None:
+        """Give this suffix, in place of their own, to the files that this pattern fits."""
+        new_path = self._jvm.org.apache.hadoop.fs.Path
+
+        def rename(status: Any) -> None:
+            path = status.getPath()
+            wanted = path.toString().rpartition(".")[0] + suffix
+            if not self._files.rename(path, new_path(wanted)):
+                raise OSError(f"Cannot make {wanted}.")
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(rename, self._files.globStatus(self._path) or ()))
+
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every executor."""
         return self._files.makeQualified(self._path).toString()
@@ -53,6 +71,11 @@ class Location:
             stream.close()
 
 
+def literal_pattern(path: str) -> str:
+    """A pattern that fits just this path, whatever characters are in it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def partition_folder(spark: SparkSession, column: str, value: str) -> str:
     """The name of the folder in which Spark writes the rows with this partition value."""
     catalog = spark._jvm.org.apache.spark.sql.catalyst.catalog

@@ -3,7 +3,7 @@
 import csv
 import io
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 from statistics import fmean
@@ -18,6 +18,7 @@ from rigline.experiments.outputs import (
     READINGS_IN_RUNS,
     RECORDER_SERIES,
 )
+from rigline.operators import sweep
 from rigline.plans.batch import NEEDED_ROLES, machine_batch
 from rigline.plans.charts import chart_series
 from rigline.plans.labelling import labelled_readings, logger_in_runs, recorder_in_runs
@@ -36,7 +37,7 @@ from tests.stops import stopped_before_note
 def exported(root, dataset):
     """Each machine's header and rows, read part by part as any CSV reader would."""
     outputs = {}
-    for part in sorted(Path(root).glob(f"exports/*/dataset={dataset}/part-*")):
+    for part in sorted(Path(root).glob(f"exports/*/dataset={dataset}/*.csv")):
         machine = unquote(part.parents[1].name.removeprefix("machine="))
         header, *rows = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
         assert outputs.setdefault(machine, (header, []))[0] == header
@@ -87,7 +88,8 @@ def test_labelled_output_is_in_time_order_across_parts(spark, fleet_dir, tmp_pat
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     labelled_readings(spark, fleet_dir, output_root=str(tmp_path))
     outputs = exported(tmp_path, LABELLED_READINGS)
-    assert len(list(tmp_path.glob("exports/*/*/part-*"))) > len(outputs)
+    parts = list(tmp_path.glob("exports/*/*/*"))
+    assert len(parts) > len(outputs) and {part.suffix for part in parts} == {".csv"}
     assert_recorder_files_hold(outputs, plain(fleet_dir, "labelled_readings").to_pylist())
     assert {machine: outputs[machine][0][7:] for machine in odd_fleet.MACHINES} == {
         "odd rotary": ["n_UL", "T_drying", "dryness"],
@@ -100,6 +102,36 @@ def test_labelled_output_is_in_time_order_across_parts(spark, fleet_dir, tmp_pat
     assert len(entries) == tables.count("run_protocol") + tables.count("lab_sheet")
 
 
+@pytest.mark.parametrize("crowd", [sweep.CROWD, 1000])
+def test_join_and_order_share_one_shuffle_that_splits_a_flood(
+    spark, tmp_path, set_conf, monkeypatch, crowd
+):
+    monkeypatch.setattr(sweep, "CROWD", crowd)
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    noon = datetime(2025, 1, 1, 12)
+    times = [noon + timedelta(seconds=7 * step) for step in range(-1000, 1000)]
+    times += [noon] * 2 * SPILL_ROWS
+    rig = {"machine": "m", "kind": "pulse"}
+    readings = [rig | {"reading_id": -n, "ts": ts, "power_kw": n} for n, ts in enumerate(times)]
+    bounds = [("1.1.2025 10:30", "1.1.2025 13:30"), ("1.1.2025 12:00", "1.1.2025 12:10")]
+    runs = [
+        rig | {"run_id": n, "start_time": start, "end_time": end, "t_duration": n}
+        for n, (start, end) in enumerate(bounds)
+    ]
+    tables = {"machines": [rig], "recorder_readings": readings, "run_protocol": runs}
+    data_dir = odd_fleet.write_tables(tmp_path, tables)
+
+    root = tmp_path / "out"
+    with written_plans() as plans:
+        recorder_in_runs(spark, data_dir, output_root=str(root))
+    expected = plain(data_dir, "recorder_in_runs").to_pylist()
+    assert_recorder_files_hold(exported(root, READINGS_IN_RUNS), expected)
+    [with_values] = [text for text in plans if "power_kw" in text]
+    assert re.findall(r"\) (Exchange|Sort)\n", with_values) == ["Exchange", "Sort"]
+    sizes = [part.stat().st_size for part in root.rglob("*.csv")]
+    assert (3 * max(sizes) < sum(sizes)) == (crowd == 1000)
+
+
 def test_line_breaks_and_quotes_in_messages_read_back_unchanged(spark, fleet_dir, tmp_path):
     read_back = sink_csv(spark, fleet_dir, output_root=str(tmp_path), machine="odd=pulse%")
     [(_, rows)] = exported(tmp_path, RECORDER_SERIES).values()

@@ -46,11 +46,12 @@ def test_scans_read_only_the_columns_in_use(spark, fleet_dir):
 
 
 @pytest.mark.parametrize("name", ["interval_semi_join", "asof_interval_filter"])
-def test_filters_parse_the_logger_times_once_and_stage_no_lines(spark, larger_dir, name):
+def test_filters_parse_times_once_after_the_join_by_day(spark, larger_dir, name):
     with written_plans() as staged:
         filtered = jobs()[name](spark, larger_dir)
     assert "logger_lines" not in "".join(staged)
-    assert plan(filtered, "formatted").count("RLIKE(log_time") == 1
+    before_parsing, _ = plan(filtered, "formatted").split("RLIKE(log_time")
+    assert before_parsing.count("Join type: Inner") == 1 and "Join type: Left" not in before_parsing
 
 
 def test_choosing_a_machine_reaches_the_scan(spark, fleet_dir):

@@ -15,7 +15,9 @@ from rigline.operators.intervals import (
     interval_tag_join,
 )
 from rigline.operators.neighbours import nearest_join
+from rigline.plans import loggers, steps
 from tests.compare import table
+from tests.odd_fleet import write_tables
 
 ON = TimeMatch(ties=["run"])
 RUN = "run BIGINT, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ"
@@ -142,6 +144,23 @@ def test_bin_width_never_changes_the_result(spark, width):
     assert kept(interval_anti_join) == [number for number, run in held if run is None]
 
 
+@pytest.mark.parametrize("job", [loggers.interval_semi_join, steps.asof_interval_filter])
+def test_a_serial_on_a_day_without_intervals_holds_for_the_lines_inside(spark, tmp_path, job):
+    times = ["31.12.2024 10:00", "1.1.2025 9:59", " 01.1.2025 10:00", "1.01.2025 10:30:00 "]
+    times += ["1.1.2025 10:30:01", "1.1.2025 10:61", "1.1.2025", "2.1.2025 10:00", "1.1.2025 10:10"]
+    serials = {0: "7", 7: "8"}
+    file = {"machine": "m", "src_file": "a.csv"}
+    lines = [
+        file | {"line_id": n, "src_row": n, "log_time": time, "serial_number": serials.get(n)}
+        for n, time in enumerate(times)
+    ]
+    periods = [file | {"run_id": 1, "start_time": "1.1.2025 10:00", "end_time": "1.1.2025 10:30"}]
+    tables = {"logger_lines": lines, "logger_windows": periods, "run_protocol": periods}
+    kept = job(spark, write_tables(tmp_path, tables)).select("sensor", "ts")
+    expected = [("Sensor_7", at("10:00")), ("Sensor_7", at("10:30")), ("Sensor_8", at("10:10"))]
+    assert sorted(kept.collect()) == expected
+
+
 def test_nearest_sample_with_ties_to_the_earlier(spark):
     samples = [(at(clock),) for clock in ("10:59:40", "11:00:20", "11:05:00")]
     nearest = {
