@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _log = logging.getLogger(__name__)
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_cleanup_lock = Lock()
+_cleanup_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,13 +61,9 @@ def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     Its own staged tables are removed at the end. Meanwhile Spark drops each query's shuffle files
     when the query ends, and not only when they happen to be collected as garbage.
     """
-    folder, before = _scratch_folder(spark, _scope.get()), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_scope():
-            return _write_and_read(build(), folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    folder = _scratch_folder(spark, _scope.get())
+    with _dropping_shuffle_files(spark), scratch_scope():
+        return _write_and_read(build(), folder)
 
 
 class LoopState:
@@ -93,6 +93,20 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting holds for the whole session, so of blocks that overlap the last restores it."""
+    with _cleanup_lock:
+        earlier = _cleanup_settings.setdefault(spark, [])
+        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier.pop())
+
+
 def _scratch_folder(spark: SparkSession, scope: ExitStack | None) -> OwnFolder:
     folder = OwnFolder(spark, shared_folder(spark), "rigline-scratch")
     folder.remove_on_exit()

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from rigline.operators.keyed import attach, unbounded
 from rigline.sources.scratch import stage
-from rigline.sources.storage import Location, OwnFolder, partition_folder
+from rigline.sources.storage import Location, OwnFolder, literal_pattern, partition_folder
 
 PARTITION = "part"
 
@@ -131,6 +131,10 @@ class _PartitionedFolder:
     def _overwrite(self, rows: DataFrame) -> None:
         replacing_partitions(self._placed(rows), self.path, [PARTITION]).parquet(self.path)
 
+    def _empty(self, partition: int) -> None:
+        """A dynamic overwrite passes over a partition for which it has no rows."""
+        self.read(()).write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={partition}")
+
 
 class StoredTable(_PartitionedFolder):
     """A table whose updates take effect once and in full, even if the job is stopped midway.
@@ -213,7 +217,7 @@ class StoredTable(_PartitionedFolder):
             self._overwrite(staged.read())
             emptied -= staged.partitions()
         for value in emptied:
-            self.read(()).write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={value}")
+            self._empty(value)
 
     def _beside(self, folder: str) -> _PartitionedFolder:
         return _PartitionedFolder(self.spark, f"{folder}/table", self.schema, self.partition)
@@ -260,40 +264,37 @@ def overwrite_machines(rows: DataFrame, path: str, machine: str | None) -> DataF
 
     No other machine's rows are rewritten, so a stopped write is mended by running it again.
     """
-    spark = rows.sparkSession
-
-    def folder_of(name: str) -> str:
-        return partition_folder(spark, PARTITION, _MACHINE_PREFIX + name)
-
-    def stored() -> DataFrame:
-        schema = StructType(list(rows.schema)).add(PARTITION, "string")
-        return spark.read.schema(schema).parquet(path)
-
-    stale = {name for name in Location(spark, path).children() if name.startswith(f"{PARTITION}=")}
-    if machine is not None:
-        if stale and not stored().where(~F.col(PARTITION).startswith(_MACHINE_PREFIX)).isEmpty():
-            raise ValueError(f"{path} is not partitioned by machine; write it for all machines.")
-        stale &= {folder_of(machine)}
-    if stale:
-        rows = stage(rows)
-        stale -= {folder_of(name) for [name] in rows.select("machine").distinct().collect()}
-    placed = rows.withColumn(PARTITION, F.concat(F.lit(_MACHINE_PREFIX), "machine"))
-    replacing_partitions(placed.hint("rebalance", PARTITION), path, [PARTITION]).parquet(path)
-    # A dynamic overwrite passes over the machines that no longer have any rows.
-    for folder in stale:
-        rows.limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
-    is_chosen = F.lit(True) if machine is None else F.col(PARTITION) == _MACHINE_PREFIX + machine
-    return stored().where(is_chosen).drop(PARTITION)
+    spark, folder = rows.sparkSession, path
+    if machine is None:
+        _overwrite_all(rows, path, F.concat(F.lit(_MACHINE_PREFIX), "machine"))
+    elif Location(spark, f"{literal_pattern(path)}/{PARTITION}=[0-9]*").matches_any():
+        raise ValueError(f"{path} is not partitioned by machine; write it for all machines.")
+    else:
+        folder += "/" + partition_folder(spark, PARTITION, _MACHINE_PREFIX + machine)
+        rows.hint("rebalance").write.parquet(folder, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(literal_pattern(folder)).drop(PARTITION)
 
 
 def replace_machines(rows: DataFrame, path: str, machine: str | None) -> DataFrame:
-    """Replace and return the rows of one machine, or of all, in a table kept by machine."""
+    """As :func:`overwrite_machines`, for a table too thin for a file per machine.
+
+    Machines share a few buckets, so one machine's rows are replaced by overwriting its bucket.
+    """
     spark = rows.sparkSession
-    table = StoredTable(spark, path, rows.schema, Layout().bucket_of("machine"))
+    table = _PartitionedFolder(spark, path, rows.schema, Layout().bucket_of("machine"))
     if machine is None:
-        table.update(lambda stored: rows)
+        _overwrite_all(rows, path, table.partition)
         return table.read()
-    bucket = table.touched_by(spark.range(1).select(F.lit(machine).alias("machine")))
+    [bucket] = table.touched_by(spark.range(1).select(F.lit(machine).alias("machine")))
     is_own = F.col("machine") == machine
-    table.update(lambda stored: stored.where(~is_own).unionByName(rows), bucket)
-    return table.read(bucket).where(is_own)
+    changed = stage(table.read([bucket]).where(~is_own).unionByName(rows))
+    if changed.isEmpty():
+        table._empty(bucket)
+    else:
+        table._overwrite(changed)
+    return table.read([bucket]).where(is_own)
+
+
+def _overwrite_all(rows: DataFrame, path: str, partition: Column) -> None:
+    writer = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION).write
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", PARTITION)

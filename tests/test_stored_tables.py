@@ -2,12 +2,14 @@
 
 from collections import Counter
 from pathlib import Path
+from threading import Event
 from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rigline.concurrency import side_by_side
 from rigline.plans.recorder import recorder_timeline
 from rigline.plans.updates import recorder_delivery_merge, relabel_after_lab_update
 from rigline.sources.scratch import LoopState, scratch_scope, shared_folder, stage, stage_outcome
@@ -104,6 +106,16 @@ def test_a_table_in_buckets_is_overwritten_only_as_a_whole(spark, tmp_path):
     assert ids(overwrite_machines(rows.where("id = 1"), path, "1")) == [1]
 
 
+def test_replacing_a_machine_keeps_the_rest_of_its_bucket_and_writes_no_notes(spark, tmp_path):
+    rows, path = spark.range(20).selectExpr("id", "string(id) AS machine"), str(tmp_path / "t")
+    replace_machines(rows, path, None)
+    assert ids(replace_machines(rows.limit(0), path, "0")) == []
+    assert ids(spark.read.parquet(path)) == [*range(1, 20)]
+    assert ids(replace_machines(rows.where("id = 3"), path, None)) == [3]
+    replace_machines(rows.limit(0), path, "3")
+    assert ids(spark.read.parquet(path)) == [] and not [*tmp_path.rglob("*.json")]
+
+
 def test_the_first_layout_stays(spark, tmp_path):
     assert table_layout(spark, str(tmp_path), Layout("day", 3)) == Layout("day", 3)
     assert table_layout(spark, str(tmp_path), Layout()) == Layout("day", 3)
@@ -124,6 +136,28 @@ def test_only_the_outcome_and_the_latest_table_of_a_loop_are_kept(spark):
     assert ids(stage_outcome(spark, build)) == [1, 2] and not exists(tables[1])
 
 
+def test_overlapping_outcomes_leave_the_sessions_settings_as_they_were(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    first_began, second_began, first_ended = Event(), Event(), Event()
+
+    def build(began, awaited):
+        began.set()
+        assert awaited.wait(60)
+        return spark.range(1)
+
+    def first():
+        stage_outcome(spark, lambda: build(first_began, second_began))
+        first_ended.set()
+
+    def second():
+        assert first_began.wait(60)
+        stage_outcome(spark, lambda: build(second_began, first_ended))
+
+    side_by_side(spark, first, second)
+    assert spark.conf.get(setting) == before
+
+
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         file = Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file://"))
