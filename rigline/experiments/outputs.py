@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rigline.functions.csv_text import plain_cell, text_cell
 from rigline.functions.settings import SETTING_HEADERS, kind_uses
 from rigline.operators.keyed import attach
-from rigline.sources.exports import CsvExport, read_export_lines
+from rigline.sources.exports import CsvExport, read_export, read_export_lines
 from rigline.sources.scans import RECORDER_TIME_HEADER
 from rigline.sources.scratch import stage
 from rigline.sources.tables import CHANNELS
@@ -106,3 +107,16 @@ def read_logger_export(
     rows = parsed.drop("sensors").dropna(subset="ts")
     wide = attach(rows, sensors, ["machine"]).select("machine", "ts", "sensors", "temperatures")
     return wide, sensors
+
+
+def read_sensor_columns(spark: SparkSession, root: str, machine: str) -> DataFrame:
+    """One machine's exported logger table, with the columns of its header."""
+    lines = read_export_lines(spark, root, LOGGER_IN_RUNS, machine)
+    header = lines.where(F.col("line").startswith(_LOGGER_TIME_HEADER)).first()
+    if header is None:
+        raise ValueError(f"There is no logger export of {machine} below {root}.")
+    time, *sensors = header["line"].split(",")
+    schema = StructType().add("machine", "string").add(time, "timestamp_ntz")
+    for sensor in sensors:
+        schema.add(sensor, "double")
+    return read_export(spark, root, LOGGER_IN_RUNS, schema, machine).drop("machine")

@@ -21,9 +21,9 @@ BLANK_TOKENS = ("", "NA", "NaN", "nan")
 # The column in which read_cells keeps the original text of unreadable cells.
 UNREADABLE = "unreadable_text"
 
-_YEAR = r"(?!0000)\d{4}"
-_DAY_FIRST_MINUTE = rf"\d\d?\.\d\d?\.{_YEAR} \d\d?:\d\d"
-_ISO_MINUTE = rf"{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d"
+YEAR = r"(?!0000)\d{4}"
+_DAY_FIRST_MINUTE = rf"\d\d?\.\d\d?\.{YEAR} \d\d?:\d\d"
+_ISO_MINUTE = rf"{YEAR}-\d\d-\d\d[ T]\d\d:\d\d"
 _ISO_SECONDS = r":\d\d(?:\.\d{1,6})?"
 _COMMA_NUMBER = r"-?\d{1,9}(?:,\d{1,15})?"
 

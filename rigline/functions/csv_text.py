@@ -27,13 +27,13 @@ class Dialect:
 
     def decode(self, content: Column) -> Column:
         """The text of a file, without a byte order mark; undecodable bytes become U+FFFD."""
-        if self.windows_encoding:
-            return F.translate(
-                F.decode(content, "ISO-8859-1"),
-                _WINDOWS_BYTES.decode("iso-8859-1"),
-                _WINDOWS_BYTES.decode("cp1252", errors="replace"),
-            )
-        return F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A\uFEFF", "")
+        text = self._characters(content)
+        return text if self.windows_encoding else F.regexp_replace(text, r"\A\uFEFF", "")
+
+    def decode_line(self, line: Column) -> Column:
+        """The text of the bytes between two line feeds, without a carriage return at its end."""
+        ending = F.endswith(line, F.lit(b"\r")).cast("int")
+        return self._characters(F.substring(line, F.lit(1), F.length(line) - ending))
 
     def lines(self, content: Column) -> Column:
         """The lines of a file that hold more than spaces; the first is the header."""
@@ -52,6 +52,19 @@ class Dialect:
         with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell))
         return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
 
+    def names(self, header: Column) -> Column:
+        """The column names in a header line."""
+        return F.transform(self.cells(header), unquote)
+
+    def _characters(self, data: Column) -> Column:
+        if self.windows_encoding:
+            return F.translate(
+                F.decode(data, "ISO-8859-1"),
+                _WINDOWS_BYTES.decode("iso-8859-1"),
+                _WINDOWS_BYTES.decode("cp1252", errors="replace"),
+            )
+        return F.make_valid_utf8(data.cast("string"))
+
 
 def unquote(cell: Column) -> Column:
     """A cell's text without its enclosing quotes, and with ``""`` inside them as one quote."""

@@ -1,6 +1,6 @@
 """The whole batch job: from each machine's delivered CSV folders to its three outputs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +9,22 @@ from rigline.concurrency import side_by_side
 from rigline.experiments import loggers
 from rigline.experiments.labels import label_table, with_labels
 from rigline.experiments.outputs import logger_export, recorder_export
-from rigline.experiments.runs import in_runs, runs_with_settings
+from rigline.experiments.runs import RUN_MATCH, in_runs, runs_with_settings
 from rigline.functions.aggregates import sum_or_zero
 from rigline.functions.cells import UNREADABLE
 from rigline.functions.columns import named
+from rigline.operators.covers import interval_semi_join
 from rigline.operators.keyed import attach
 from rigline.operators.rows import union_by_name
 from rigline.plans.intake import delivered_files
 from rigline.sources import scans
-from rigline.sources.catalog import folder_problems, has_role
+from rigline.sources.catalog import Deliveries, folder_problems, has_role
+from rigline.sources.contents import Contents
 from rigline.sources.exports import write_exports
 from rigline.sources.quarantine import rejected, unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage, stage_outcome
 from rigline.sources.tables import Fleet, require_rows
+from rigline.sources.time_formats import ANY_TIME, date_orders, doubtful_files, with_inferred_times
 
 NEEDED_ROLES = ("recorder", "protocol", "logger", "lab")
 
@@ -68,41 +71,104 @@ def machine_batch(
     formats = scans.RigFormats.of(channels, recorder_time_format, logger_time_format)
 
     def run() -> DataFrame:
+        stock = _Stock.of(source, Fleet(spark, data_dir, machine), kind)
+        inputs = _parse(spark, stock.contents.of_machines(stock.ready), formats)
+        totals = _write(stock, inputs, formats, root, machine)
+        return attach(stock.statuses.select("machine", "status"), totals, ["machine"], "left")
+
+    return stage_outcome(spark, run)
+
+
+def time_format_inference(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_root: str | None = None,
+    output_root: str | None = None,
+    machine: str | None = None,
+    kind: str | None = None,
+    channels: str | None = None,
+) -> DataFrame:
+    """Run ``machine_batch`` for rigs that write times in any format, and report on every file.
+
+    A recorder or logger time is a date with ``-``, ``.`` or ``/``, with or without a clock, seconds
+    and a fraction. Each file gets the order of year, month and day that reads most of its cells.
+    Ties go to the year first, then to the month first for recorders and the day first for loggers.
+    Files where that choice is ``ambiguous``, or with no readable time, are also listed in
+    ``quarantine/time_formats``.
+
+    The report covers machines that get no outputs too. A file's ``lines_in_runs`` show whether its
+    times, as they were read, fit the protocol.
+    """
+    source = delivered_files(spark, data_dir, input_root, machine)
+    root = output_folder(spark, output_root)
+    formats = replace(scans.RigFormats.of(channels), recorder_time=ANY_TIME, logger_time=ANY_TIME)
+
+    def run() -> DataFrame:
+        stock = _Stock.of(source, Fleet(spark, data_dir, machine), kind)
+        parsed = _parse(spark, stock.contents, formats)
+        orders = stage(date_orders(parsed.times()))
+        recorder, logger = side_by_side(
+            spark,
+            lambda: stage(with_inferred_times(parsed.recorder, orders)),
+            lambda: stage(with_inferred_times(parsed.logger, orders)),
+        )
+        inputs = replace(parsed, recorder=recorder, logger=logger)
+        files = stock.catalog.where(has_role("recorder", "logger")).join(orders, "file_id", "left")
+        report, _, _ = side_by_side(
+            spark,
+            lambda: _time_report(files, inputs),
+            lambda: _write(stock, inputs.of_machines(stock.ready), formats, root, machine),
+            lambda: write_quarantine(doubtful_files(files), root, "time_formats", machine),
+        )
+        return report
+
+    return stage_outcome(spark, run)
+
+
+@dataclass(frozen=True)
+class _Stock:
+    """What was delivered, what is wrong with it, and each machine's ``status`` and ``kind``."""
+
+    catalog: DataFrame
+    contents: Contents
+    failures: DataFrame
+    problems: DataFrame
+    statuses: DataFrame
+
+    @classmethod
+    def of(cls, source: Deliveries, fleet: Fleet, kind: str | None) -> "_Stock":
         described = ("file_id", "machine", "folder", "src_file", "role", "used", "failure")
         catalog = stage(source.folders().where(F.col("machine").isNotNull()).select(*described))
-        require_rows(catalog, machine)
+        require_rows(catalog, fleet.machine)
         if kind is None:
-            machines = Fleet(spark, data_dir, machine).machines()
+            machines = fleet.machines()
         else:
             machines = catalog.select("machine", F.lit(kind).alias("kind")).distinct()
 
         series = catalog.where(has_role("recorder", "protocol", "logger"))
         wanted = union_by_name([series, scans.current_lab_files(catalog)])
-        contents = stage(source.try_contents(wanted), split_by="role")
+        contents, unread = source.try_contents(wanted)
         # A machine's own folder is listed as its folder ".".
         needed = catalog.where(F.col("role").isin(*NEEDED_ROLES) | (F.col("folder") == "."))
-        failures = union_by_name([needed, contents]).where(F.col("failure").isNotNull())
-
-        lost = failures.select("machine", "role", F.lit("unreadable").alias("problem")).distinct()
-        problems = stage(folder_problems(catalog, NEEDED_ROLES).union(lost))
-        statuses = stage(_statuses(catalog, problems, machines))
-        ready = statuses.where(F.col("status") == "ok").select("machine", "kind")
-        inputs = _parse(contents, ready, formats)
-        unopened = rejected(failures.withColumn("src_row", F.lit(None)), F.col("failure"))
-        totals, _, _ = side_by_side(
-            spark,
-            lambda: _export(inputs, ready, formats, root),
-            lambda: write_quarantine(problems, root, "machine_folders", machine),
-            lambda: write_quarantine(inputs.set_aside(unopened), root, "machine_batch", machine),
-        )
-        return attach(statuses.select("machine", "status"), totals, ["machine"], "left")
+        failures = union_by_name([needed.where(F.col("failure").isNotNull()), unread])
 
-    return stage_outcome(spark, run)
+        def judge() -> tuple[DataFrame, DataFrame]:
+            lost = failures.selectExpr("machine", "role", "'unreadable' AS problem").distinct()
+            problems = stage(folder_problems(catalog, NEEDED_ROLES).union(lost))
+            return problems, stage(_statuses(catalog, problems, machines))
+
+        contents, verdicts = side_by_side(fleet.spark, contents.staged, judge)
+        return cls(catalog, contents, failures, *verdicts)
+
+    @property
+    def ready(self) -> DataFrame:
+        return self.statuses.where(F.col("status") == "ok").select("machine", "kind")
 
 
 @dataclass(frozen=True)
 class _Inputs:
-    """The parsed files of the machines that are ready."""
+    """The parsed files of some machines."""
 
     recorder: DataFrame
     recorder_names: DataFrame
@@ -110,6 +176,14 @@ class _Inputs:
     lab_sheet: DataFrame
     logger: DataFrame
 
+    def of_machines(self, machines: DataFrame) -> "_Inputs":
+        tables = vars(self).values()
+        return _Inputs(*(attach(table, machines, ["machine"], "left_semi") for table in tables))
+
+    def times(self) -> DataFrame:
+        series = (self.recorder, self.logger)
+        return union_by_name(lines.select("file_id", "machine", "role", "ts") for lines in series)
+
     def set_aside(self, files: DataFrame) -> DataFrame:
         tables = (self.recorder, self.protocol, self.logger, self.lab_sheet)
         return union_by_name([*map(unreadable, tables), loggers.unused_lines(self.logger), files])
@@ -128,12 +202,11 @@ def _statuses(catalog: DataFrame, problems: DataFrame, machines: DataFrame) -> D
     return attach(statuses, machines.select("machine", "kind"), ["machine"], "left")
 
 
-def _parse(contents: DataFrame, ready: DataFrame, formats: scans.RigFormats) -> _Inputs:
-    usable = attach(contents, ready, ["machine"], "left_semi")
-    recorder, protocol, logger, lab = (usable.where(F.col("role") == role) for role in NEEDED_ROLES)
+def _parse(spark: SparkSession, contents: Contents, formats: scans.RigFormats) -> _Inputs:
+    recorder, protocol, logger, lab = map(contents.of_role, NEEDED_ROLES)
     line_id = F.struct(*_LINE_ORDER)
     tables = side_by_side(
-        contents.sparkSession,
+        spark,
         lambda: stage(scans.read_recorder(recorder, formats)),
         lambda: stage(scans.recorder_names(recorder)),
         lambda: stage(scans.read_protocol(protocol).withColumn("run_id", line_id)),
@@ -145,6 +218,19 @@ def _parse(contents: DataFrame, ready: DataFrame, formats: scans.RigFormats) ->
     return _Inputs(*tables)
 
 
+def _write(
+    stock: _Stock, inputs: _Inputs, formats: scans.RigFormats, root: str, machine: str | None
+) -> DataFrame:
+    """Write the outputs and quarantines from the ready machines' inputs; return their figures."""
+    unopened = rejected(stock.failures.withColumn("src_row", F.lit(None)), F.col("failure"))
+    return side_by_side(
+        stock.catalog.sparkSession,
+        lambda: _export(inputs, stock.ready, formats, root),
+        lambda: write_quarantine(stock.problems, root, "machine_folders", machine),
+        lambda: write_quarantine(inputs.set_aside(unopened), root, "machine_batch", machine),
+    )[0]
+
+
 def _export(inputs: _Inputs, ready: DataFrame, formats: scans.RigFormats, root: str) -> DataFrame:
     """Write the three outputs, and return each machine's figures from the very rows written."""
     layouts = attach(ready, inputs.recorder_names, ["machine"], "left")
@@ -181,3 +267,17 @@ def _export(inputs: _Inputs, ready: DataFrame, formats: scans.RigFormats, root:
         "mean_dryness": F.avg("dryness"),
     }
     return union_by_name(facts).groupBy("machine").agg(*named(figures))
+
+
+def _time_report(files: DataFrame, inputs: _Inputs) -> DataFrame:
+    times = inputs.times()
+    inside = interval_semi_join(times, inputs.protocol, RUN_MATCH)
+    figures = {"first_ts": F.min("ts"), "last_ts": F.max("ts"), "lines_in_runs": F.count("inside")}
+    facts = union_by_name([times, inside.select("file_id", F.lit(True).alias("inside"))])
+    counts = ("lines", "timed_lines", "lines_in_runs")
+    described = ("machine", "role", "lines", "date_order", "ambiguous", "timed_lines")
+    return (
+        files.join(facts.groupBy("file_id").agg(*named(figures)), "file_id", "left")
+        .select("file_id", *described, *figures)
+        .fillna({"ambiguous": False, **dict.fromkeys(counts, 0)})
+    )

@@ -16,6 +16,7 @@ from rigline.operators.ordered import balanced, by_line, gapless_index
 from rigline.operators.rows import nulls_last, union_by_name
 from rigline.sources import scans
 from rigline.sources.catalog import Deliveries, has_role
+from rigline.sources.contents import Contents
 from rigline.sources.folders import FolderTree
 from rigline.sources.inbox import Inbox
 from rigline.sources.quarantine import LINE, fail_on_any, unreadable, write_quarantine
@@ -157,8 +158,9 @@ def recorder_schema_inference(
 ) -> DataFrame:
     """Infer each machine's merged recorder schema: where columns come, go, move or hold text."""
     source = delivered_files(spark, data_dir, input_root, machine)
-    files = scans.with_header(_contents(source, "recorder"), scans.RECORDER_DIALECT)
-    placed = files.withColumn("places", scans.header_places(F.array_distinct("header")))
+    files, dialect = _contents(source, "recorder"), scans.RECORDER_DIALECT
+    lookups = {"places": scans.header_places(F.array_distinct("header"))}
+    placed = files.headers(dialect).withColumns(lookups)
     # For a plain explode Spark would add a filter that decodes the file again for every name.
     each_name = F.explode_outer("places").alias("column_name", "place")
 
@@ -174,7 +176,7 @@ def recorder_schema_inference(
         "time_cells": F.count(cells.ISO_TIME.read("cell")),
     }
     contents = (
-        scans.data_lines(placed, scans.RECORDER_DIALECT)
+        files.data_lines(dialect, lookups)
         .select("machine", "cells", each_name)
         .withColumn("cell", scans.cell_at(F.col("place")))
         .groupBy("machine", "column_name")
@@ -226,5 +228,5 @@ def _files(source: Deliveries, role: str, *further_roles: str) -> DataFrame:
     return catalog.where(has_role(role, *further_roles))
 
 
-def _contents(source: Deliveries, *roles: str) -> DataFrame:
+def _contents(source: Deliveries, *roles: str) -> Contents:
     return source.contents(_files(source, *roles))

@@ -1,12 +1,13 @@
 """Single steps of the main jobs over whole tables, for inspecting or reusing one on its own."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.experiments import labels, loggers
-from rigline.experiments.outputs import series_export
+from rigline.experiments.outputs import read_sensor_columns, series_export
 from rigline.experiments.runs import (
     RUN_BOUNDS,
     RUN_MATCH,
@@ -30,6 +31,7 @@ from rigline.sources.catalog import has_role
 from rigline.sources.exports import read_export, write_exports
 from rigline.sources.scratch import output_folder, stage
 from rigline.sources.tables import CHANNELS, MASSES, Fleet, typed_logger_lines
+from rigline.sources.time_formats import ANY_TIME, date_orders, with_inferred_times
 
 _READING = ("reading_id", "machine", "ts")
 
@@ -62,6 +64,13 @@ def scan_exported(
     return wide
 
 
+def exported_sensor_columns(
+    spark: SparkSession, data_dir: str, *, export_root: str, machine: str
+) -> DataFrame:
+    """One machine's exported logger table with real columns: ``Time``, then one for each sensor."""
+    return read_sensor_columns(spark, export_root, machine)
+
+
 def select_machine(spark: SparkSession, data_dir: str, *, machine: str | None = None) -> DataFrame:
     """The protocol of one machine or all, with only the setting values that its kind uses."""
     fleet = Fleet(spark, data_dir, machine)
@@ -159,6 +168,22 @@ def pivot_sensors(
     return loggers.wide_series(loggers.long_series(lines), loggers.machine_sensors(lines))
 
 
+def pivot_sensor_columns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sensors: Sequence[str] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """The rows of ``pivot_sensors`` with a real column per sensor, null where it did not log.
+
+    Loggers move between machines, so the fleet shares its columns. Without a list of ``sensors``
+    all are taken, which fails beyond ``spark.sql.pivotMaxValues``.
+    """
+    series = loggers.long_series(_lines_to_pivot(Fleet(spark, data_dir), strict))
+    return pivot_strict(series, ["machine", "ts"], "sensor", "temperature_c", sensors)
+
+
 def pivot_one_machine(
     spark: SparkSession, data_dir: str, *, machine: str, strict: bool = False
 ) -> DataFrame:
@@ -193,13 +218,21 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.union_by_name([fleet.protocol(), fleet.logger_windows()]).drop(cells.UNREADABLE)
 
 
-def parse_ts_auto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time cell of every delivered recorder line, in any ISO spelling, beside its value."""
-    source = delivered_files(spark, data_dir)
+def parse_ts_auto(
+    spark: SparkSession, data_dir: str, *, input_root: str | None = None, machine: str | None = None
+) -> DataFrame:
+    """The time cell of every delivered recorder line beside its value, in an inferred format.
+
+    Each file has its own ``date_order``, chosen as in ``time_format_inference``. It is
+    ``ambiguous`` if another order reads as many of the file's cells, but one of them differently.
+    """
+    source = delivered_files(spark, data_dir, input_root, machine)
     contents = source.contents(source.catalog().where(has_role("recorder")))
     place = {"cell": scans.RECORDER_TIME_HEADER}
-    lines = scans.text_columns(contents, scans.RECORDER_DIALECT, place)
-    return lines.select("file_id", "src_row", "cell", cells.ISO_TIME.read("cell").alias("ts"))
+    texts = scans.text_columns(contents, scans.RECORDER_DIALECT, place)
+    lines = stage(cells.read_cells(texts.withColumn("ts", F.col("cell")), {"ts": ANY_TIME}))
+    timed = with_inferred_times(lines, stage(date_orders(lines)))
+    return timed.select("file_id", "src_row", "cell", "ts", "date_order", "ambiguous")
 
 
 def parse_ts_format(spark: SparkSession, data_dir: str) -> DataFrame:

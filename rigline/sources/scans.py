@@ -16,7 +16,8 @@ from rigline.functions.columns import named
 from rigline.functions.csv_text import Dialect, unquote
 from rigline.functions.settings import SETTING, SETTING_HEADERS
 from rigline.operators.keyed import last_per_key
-from rigline.sources.catalog import FILE_COLUMNS, has_role
+from rigline.sources.catalog import has_role
+from rigline.sources.contents import FILE_COLUMNS, Contents
 from rigline.sources.tables import CHANNELS, MASSES, TEXT_CELLS, typed_logger_lines
 
 RECORDER_DIALECT = Dialect(",")
@@ -72,27 +73,6 @@ def current_lab_files(catalog: DataFrame) -> DataFrame:
     return last_per_key(catalog.where(has_role("lab")), ["machine", "role"], ["src_file"])
 
 
-def with_header(contents: DataFrame, dialect: Dialect) -> DataFrame:
-    """Replace ``content`` by the ``header`` names, null for an empty file, and the ``lines``."""
-    lines = F.col("lines")
-    return (
-        contents.withColumn("lines", dialect.lines(F.col("content")))
-        .withColumn("header", F.transform(dialect.cells(F.get(lines, 0)), unquote))
-        .drop("content")
-    )
-
-
-def data_lines(files: DataFrame, dialect: Dialect) -> DataFrame:
-    """Turn the result of :func:`with_header` into ``src_row`` and ``cells`` for each data line."""
-    lines = F.col("lines")
-    return (
-        files.select("*", F.posexplode(F.slice(lines, 2, F.size(lines))).alias("place", "line"))
-        .withColumn("src_row", F.col("rows_before") + F.col("place") + 1)
-        .withColumn("cells", dialect.cells(F.col("line")))
-        .drop("lines", "place", "line")
-    )
-
-
 def header_places(names: Column) -> Column:
     """A map from each of the distinct names to its first place in the ``header``."""
     places = F.transform(names, lambda name: F.array_position("header", name))
@@ -105,7 +85,7 @@ def cell_at(place: Column) -> Column:
 
 
 def text_columns(
-    contents: DataFrame,
+    contents: Contents,
     dialect: Dialect,
     places: Mapping[str, str | int],
     others: str | None = None,
@@ -124,11 +104,10 @@ def text_columns(
     if others is not None:
         found["_others"] = header_places(F.array_except("header", F.lit(list(places.values()))))
         texts[others] = F.transform_values("_others", lambda _, place: cell_at(place))
-    files = with_header(contents, dialect).withColumns(found)
-    return data_lines(files, dialect).select(*FILE_COLUMNS, "src_row", *named(texts))
+    return contents.data_lines(dialect, found).select(*FILE_COLUMNS, "src_row", *named(texts))
 
 
-def read_recorder(contents: DataFrame, formats: RigFormats = USUAL_FORMATS) -> DataFrame:
+def read_recorder(contents: Contents, formats: RigFormats = USUAL_FORMATS) -> DataFrame:
     """Recorder lines: ``ts``, the channels, ``message``, and any ``further`` channels as a map."""
     own = {name: name for name in (*formats.channels, "message")}
     texts = text_columns(contents, RECORDER_DIALECT, {"ts": RECORDER_TIME_HEADER, **own}, "further")
@@ -136,34 +115,31 @@ def read_recorder(contents: DataFrame, formats: RigFormats = USUAL_FORMATS) -> D
     return typed.withColumn("message", F.nullif("message", F.lit("")))
 
 
-def recorder_names(contents: DataFrame) -> DataFrame:
+def recorder_names(contents: Contents) -> DataFrame:
     """Each machine's ``own_names``: the sorted names in the headers of its recorder files."""
-    header = RECORDER_DIALECT.first_line(F.col("content")).alias("header")
-    cell = F.explode_outer(RECORDER_DIALECT.cells(F.col("header"))).alias("cell")
-    names = contents.select("machine", header).distinct().select("machine", cell)
-    own = F.sort_array(F.collect_set(unquote(F.col("cell"))))
-    return names.groupBy("machine").agg(own.alias("own_names"))
+    names = contents.headers(RECORDER_DIALECT).withColumn("name", F.explode_outer("header"))
+    return names.groupBy("machine").agg(F.sort_array(F.collect_set("name")).alias("own_names"))
 
 
-def read_protocol(contents: DataFrame) -> DataFrame:
+def read_protocol(contents: Contents) -> DataFrame:
     """Protocol or logger-window lines: ``start_time``, ``end_time`` and the setting columns."""
     formats = {**TEXT_CELLS["run_protocol"], **dict.fromkeys(SETTING, cells.INTEGER)}
     return read_cells(text_columns(contents, PROTOCOL_DIALECT, _PROTOCOL_PLACES), formats)
 
 
-def read_logger(contents: DataFrame, formats: RigFormats = USUAL_FORMATS) -> DataFrame:
+def read_logger(contents: Contents, formats: RigFormats = USUAL_FORMATS) -> DataFrame:
     """Logger lines: ``ts``, ``temperature_c``, and ``serial_number`` where it is written."""
     texts = text_columns(contents, SPREADSHEET_DIALECT, _LOGGER_PLACES)
     return typed_logger_lines(texts, formats.logger_time)
 
 
-def read_lab_sheet(contents: DataFrame) -> DataFrame:
+def read_lab_sheet(contents: Contents) -> DataFrame:
     """Weighings: the setting cells, ``n_set`` and the masses."""
     formats = {**dict.fromkeys(_LAB_PLACES, cells.INTEGER), **TEXT_CELLS["lab_sheet"]}
     return read_cells(text_columns(contents, SPREADSHEET_DIALECT, _LAB_PLACES), formats)
 
 
-def read_ir_sheet(contents: DataFrame) -> DataFrame:
+def read_ir_sheet(contents: Contents) -> DataFrame:
     """Infrared samples, with the setting names that the other tables use."""
     formats = {**dict.fromkeys(_INFRARED_PLACES, cells.INTEGER), **TEXT_CELLS["ir_sheet"]}
     return read_cells(text_columns(contents, SPREADSHEET_DIALECT, _INFRARED_PLACES), formats)

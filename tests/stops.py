@@ -36,3 +36,12 @@ def stopped_after_append():
     with mock.patch.object(StoredTable, "append_missing", append_and_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def stopped_before_renaming():
+    """Expect the block to be stopped once an export is written, before its parts are renamed."""
+    stop = RuntimeError("stopped by the test")
+    with mock.patch.object(Location, "change_suffixes", side_effect=stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

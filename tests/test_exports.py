@@ -31,7 +31,7 @@ from tests import odd_fleet
 from tests.compare import assert_same_rows, grouped, plain
 from tests.conftest import SPILL_ROWS
 from tests.plans import plan, written_plans
-from tests.stops import stopped_before_note
+from tests.stops import stopped_before_renaming
 
 
 def exported(root, dataset):
@@ -205,6 +205,14 @@ def test_strict_pivot_fails_on_a_repeat_and_on_a_missing_serial(spark, tmp_path,
             job(spark, data_dir, machine=machine, strict=True)
 
 
+def test_real_sensor_columns_hold_what_the_arrays_hold(result):
+    columns, arrays = result("pivot_sensor_columns"), result("pivot_sensors").to_pylist()
+    sensors = sorted({sensor for row in arrays for sensor in row["sensors"]})
+    assert columns.column_names == ["machine", "ts", *sensors]
+    expected = [row | dict(zip(row["sensors"], row["temperatures"])) for row in arrays]
+    assert_same_rows(columns, expected)
+
+
 def test_one_machines_export_is_read_without_listing_another(spark, logger_root):
     lines = read_export_lines(spark, logger_root, LOGGER_IN_RUNS, "odd=pulse%")
     [listed] = re.findall(r"InMemoryFileIndex \[(.*)\]", plan(lines, "formatted"))
@@ -317,7 +325,7 @@ def test_batch_of_rigs_with_own_formats_survives_a_stop_and_a_vanished_file(
         "recorder_time_format": "yyyy-MM-dd HH:mm",
         "logger_time_format": "MM/dd/yyyy hh:mm a",
     }
-    with stopped_before_note("done.json"):
+    with stopped_before_renaming():
         machine_batch(spark, "no tables", **options)
     report = machine_batch(spark, "no tables", **options).collect()
 
@@ -328,6 +336,7 @@ def test_batch_of_rigs_with_own_formats_survives_a_stop_and_a_vanished_file(
     own = {"Timestamp": "2025-01-31 08:00:00", "vib.rms": "10.0", "door": 'a,"b"', "note": "e\rf"}
     row = {**own, "t_duration": "90", "dryness": "1.0"}
     assert exported(out, LABELLED_READINGS) == {"good": (list(row), [row])}
+    assert {part.suffix for part in out.glob("exports/*/*/*")} == {".csv"}
     assert quarantined(spark, out, "machine_folders") == [("bad", "logger", "unreadable")]
     [entry] = quarantined(spark, out, "machine_batch")
     assert entry.reason.startswith("data/bad/lascar/a.csv")

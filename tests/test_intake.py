@@ -1,18 +1,24 @@
 """Reading delivered files, from the inbox table and from a folder tree."""
 
+import re
+import shutil
 from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
-from pyspark.errors import PySparkException
 
+from rigline.experiments.loggers import with_sensor
+from rigline.functions.cells import UNREADABLE
+from rigline.operators.ordered import by_line
 from rigline.plans import intake
 from rigline.sources import scans
 from rigline.sources.catalog import folder_problems, has_role
 from rigline.sources.folders import FolderTree
+from rigline.sources.scratch import stage
 from tests import files_by_hand as by_hand
 from tests.compare import assert_same_rows
 from tests.odd_fleet import write_tree
+from tests.plans import plan, written_plans
 
 
 def test_recorder_lines(result, files):
@@ -20,7 +26,13 @@ def test_recorder_lines(result, files):
 
 
 def test_recorder_times_beside_their_text(result, files):
-    assert_same_rows(result("parse_ts_auto").drop_columns("cell"), list(by_hand.recorder(files)))
+    expected = []
+    for file in by_hand.used(files, "recorder"):
+        order, ambiguous, times = by_hand.inferred_times(file)
+        for line, ts in zip(by_hand.recorder([file]), times, strict=True):
+            assert line["ts"] in (None, ts)
+            expected.append(line | {"ts": ts, "date_order": order, "ambiguous": ambiguous})
+    assert_same_rows(result("parse_ts_auto").drop_columns("cell"), expected)
 
 
 def test_protocol_lines_in_start_order(result, files):
@@ -72,21 +84,71 @@ def test_inferred_recorder_schema(result, files):
     assert_same_rows(actual, [dict(zip(actual.column_names, described(*key))) for key in places])
 
 
-@pytest.mark.parametrize("name", ["source_catalog", "scan_recorder", "scan_logger"])
+@pytest.mark.parametrize(
+    "name", ["source_catalog", "scan_recorder", "scan_logger", "recorder_schema_inference"]
+)
 def test_folder_tree_reads_like_the_inbox(spark, fleet_dir, input_root, result, name):
     own = ["file_id", "deliveries"]
     from_tree = getattr(intake, name)(spark, fleet_dir, input_root=input_root).drop(*own)
     assert_same_rows(from_tree, [row for row in result(name).to_pylist() if row["machine"]])
 
 
-@pytest.mark.parametrize("part_bytes", [1, 37])
-def test_files_read_in_parts_keep_their_lines_and_order(spark, input_root, files, part_bytes):
-    tree = FolderTree(spark, input_root, "odd rotary", part_bytes)
+@pytest.mark.parametrize("part_bytes", [5, 37])
+def test_files_read_in_parts_keep_their_lines_and_order(
+    spark, input_root, files, monkeypatch, part_bytes
+):
+    split_text_scans(spark, monkeypatch, part_bytes)
+    tree = FolderTree(spark, input_root, "odd rotary")
     lines = scans.read_recorder(tree.contents(tree.catalog().where(has_role("recorder"))))
     expected = [row for row in by_hand.recorder(files) if row["machine"] == "odd rotary"]
     assert_same_rows(lines.select("src_file", "src_row", "ts", "power_kw", "message"), expected)
 
 
+def split_text_scans(spark, monkeypatch, split_bytes):
+    """Cut text files into tiny splits, but not the Parquet tables that are read around them."""
+    setting = "spark.sql.files.maxPartitionBytes"
+
+    def staged(rows, split_by=None):
+        if "FileScan text" in plan(rows):
+            spark.conf.set(setting, split_bytes)
+        try:
+            return stage(rows, split_by)
+        finally:
+            spark.conf.unset(setting)
+
+    monkeypatch.setattr("rigline.sources.folders.stage", staged)
+
+
+def test_ordinary_files_are_split_by_spark_and_need_no_python_worker(spark, tmp_path, monkeypatch):
+    # A made-up download in Windows-1252, with empty lines before and among its data lines.
+    lines = (f"{n};1.1.2025 8:{n % 60:02};{n},5;{'€7'[n % 2] * (n % 9 == 0)}" for n in range(400))
+    text = " \r\n" * 500 + "Nr;Zeit;°C\r\n" + "\r\n\n  \n".join(lines) + ';"a\rb"\r'
+    file = {"machine": "a+b %41 [é]*", "role": "logger", "src_file": "x y#.csv", "used": True}
+    file |= {"file_id": 0, "content": text.encode("cp1252")}
+    path = f"data/{file['machine']}/lascar/{file['src_file']}"
+    tree = FolderTree(spark, write_tree(tmp_path, {path: file["content"]}))
+    catalog = tree.catalog()
+
+    split_text_scans(spark, monkeypatch, 1000)
+    with written_plans() as plans:
+        contents = tree.contents(catalog)
+    read = scans.read_logger(contents)
+    assert "Scan text" in "".join(plans) and contents.splits.count() > 10
+    assert not re.findall("Pandas|Python|Arrow", "".join([*plans, plan(read)]))
+    filled = with_sensor(read, by_line(["file_id"])).drop("file_id", UNREADABLE)
+    assert_same_rows(filled, list(by_hand.logger([file])))
+
+
+def test_files_are_read_one_by_one_when_a_folder_has_vanished(spark, tmp_path):
+    files = {f"data/{name}/lascar/a.csv": b"header\n1;1.1.2025 8:00;1,5" for name in ("a", "b")}
+    tree = FolderTree(spark, write_tree(tmp_path, files))
+    catalog = tree.catalog()
+    shutil.rmtree(tmp_path / "data/b")
+    contents, failures = tree.try_contents(catalog)
+    assert scans.read_logger(contents).select("machine", "temperature_c").collect() == [("a", 1.5)]
+    assert [row.machine for row in failures.collect()] == ["b"]
+
+
 def test_own_channels_time_format_and_quarantine(spark, fleet_dir, tmp_path):
     tree = {
         "data/m/datarecorder/a.csv": b"Timestamp,vib.rms,door\n03/30/2025 02:30,0.5,open\nx,y,\n",
@@ -132,7 +194,7 @@ def test_a_scan_fails_on_a_file_that_has_vanished(spark, tmp_path):
     source = FolderTree(spark, write_tree(tmp_path, {"data/m/lascar/a.csv": b"header\n"}))
     listed = source.catalog()
     (tmp_path / "data/m/lascar/a.csv").unlink()
-    with pytest.raises(PySparkException, match="data/m/lascar/a.csv"):
+    with pytest.raises(OSError, match="data/m/lascar/a.csv"):
         scans.read_logger(source.contents(listed)).collect()
 
 
