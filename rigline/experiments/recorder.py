@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigline.functions.times import HOUR, micros_between
+from rigline.functions.times import HOUR, SECOND, micros_between
 from rigline.operators.keyed import last_per_key
 
 # An idle machine draws about 0.3 kW.
 WORKING_POWER_KW = 1.0
 LATE_AFTER = HOUR
+# A longer pause between two readings ends a recording session.
+SESSION_GAP = 300 * SECOND
 
 
 def one_per_instant(readings: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
 """Comparing the temperature sensors with each other, and fusing them."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigline.experiments.loggers import logger_readings
+from rigline.experiments.loggers import SENSOR_INSTANT, logger_readings
 from rigline.experiments.recorder import one_per_instant
+from rigline.experiments.runs import RUN_MATCH, valid_runs
 from rigline.functions.aggregates import correlation, value_range
 from rigline.functions.columns import quotient, zero_below
-from rigline.functions.times import HOUR, MINUTE, floor_to, time_bin
+from rigline.functions.times import HOUR, MINUTE, floor_to, shifted, time_bin
 from rigline.operators.components import connected_components
+from rigline.operators.intervals import join_spans, winning_spans
 from rigline.operators.kalman import random_walk_filter
 from rigline.operators.keyed import attach, first_per_key, unbounded
 from rigline.operators.offsets import least_squares_offsets
-from rigline.sources.scratch import stage
+from rigline.sources.scratch import output_folder, stage
+from rigline.sources.stored import write_table
 from rigline.sources.tables import Fleet
 
 CLOCK_MAX_SHIFT = 10 * MINUTE
@@ -53,7 +58,44 @@ def logger_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logger_offset_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each logger's constant bias against its group; positive means it reads too warm."""
-    readings = stage(logger_readings(Fleet(spark, data_dir).logger_lines()))
+    return _biases(stage(logger_readings(Fleet(spark, data_dir).logger_lines())))
+
+
+def corrected_logger_readings(
+    spark: SparkSession, data_dir: str, *, output_root: str | None = None
+) -> DataFrame:
+    """Store the loggers' readings ready for use: clocks set right, bias removed, runs assigned.
+
+    Each download is moved by its ``logger_clock_offset``, if it has one. Where two readings of a
+    sensor then fall on one time, the earlier line stays. The biases are estimated as in
+    ``logger_offset_calibration``, but only after that, when loggers that measured side by side
+    agree on the time. ``run_changed`` marks the readings that the wrong clock put in another run.
+    """
+    fleet = Fleet(spark, data_dir)
+    logged = stage(logger_readings(fleet.logger_lines(), "src_file", "line_id"))
+    times = {"logged_ts": F.col("ts"), "ts": shifted("ts", -MINUTE * F.col("offset_minutes"))}
+    moved = (
+        attach(logged, _clock_offsets(logged, fleet), _DOWNLOAD, "left")
+        .fillna(0, ["offset_minutes"])
+        .withColumns(times)
+        .select("line_id", *SENSOR_INSTANT, "logged_ts", "offset_minutes", "temperature_c")
+    )
+    retimed = stage(first_per_key(moved, SENSOR_INSTANT, ["line_id"]))
+    runs = stage(valid_runs(fleet.protocol()))
+    corrected = attach(retimed, _biases(retimed).select("sensor", "offset_c"), ["sensor"])
+    for time, name in [("ts", "run_id"), ("logged_ts", "logged_run_id")]:
+        on = replace(RUN_MATCH, time=time)
+        tagged = join_spans(corrected, winning_spans(retimed, runs, on), on, "left")
+        corrected = tagged.withColumn(name, F.col("_tag.run_id")).drop("_tag")
+    table = corrected.selectExpr(
+        *("line_id", "machine", "sensor", "logged_ts", "temperature_c AS logged_temperature_c"),
+        *("offset_minutes", "ts", "offset_c", "temperature_c - offset_c AS temperature_c"),
+        *("run_id", "NOT run_id <=> logged_run_id AS run_changed"),
+    )
+    return write_table(table, output_folder(spark, output_root), "corrected_logger_readings")
+
+
+def _biases(readings: DataFrame) -> DataFrame:
     pairs = stage(_pair_agreement(readings))
     sensors = stage(_grouped_sensors(readings, pairs).select("sensor", "group_sensor"))
     links = attach(pairs, sensors.toDF("sensor_a", "component"), ["sensor_a"]).selectExpr(
@@ -108,11 +150,15 @@ def logger_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     The offset is the shift at which their minute means correlate best; of equally good shifts the
     smallest counts, and then the negative one.
     """
-    fleet, minute = Fleet(spark, data_dir), time_bin("ts", MINUTE)
+    fleet = Fleet(spark, data_dir)
+    return _clock_offsets(logger_readings(fleet.logger_lines(), "src_file"), fleet)
+
+
+def _clock_offsets(readings: DataFrame, fleet: Fleet) -> DataFrame:
+    minute = time_bin("ts", MINUTE)
     logged_at, recorded_at = F.col("logged_at"), F.col("recorded_at")
     logged = (
-        logger_readings(fleet.logger_lines(), "src_file")
-        .groupBy(*_DOWNLOAD, minute.alias("logged_at"))
+        readings.groupBy(*_DOWNLOAD, minute.alias("logged_at"))
         .agg(F.avg("temperature_c").alias("logged"))
         .withColumn("hour", floor_to(logged_at, HOUR))
     )

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rigline.experiments.recorder import is_late, one_per_instant
+from rigline.experiments.recorder import SESSION_GAP, is_late, one_per_instant
 from rigline.experiments.runs import RUN_BOUNDS, RUN_MATCH
 from rigline.functions.columns import each_column, is_true
 from rigline.functions.times import SECOND, micros_between, seconds_between
 from rigline.operators import intervals
 from rigline.operators.keyed import attach
 from rigline.operators.neighbours import over_neighbours
-from rigline.operators.ordered import balanced, by_line, highest, latest, running, total
-from rigline.operators.rows import nulls_last
+from rigline.operators.ordered import balanced, by_line, by_time, highest, latest, running, total
+from rigline.operators.phases import CHUNK_ROWS, steady_phases
+from rigline.operators.rows import nulls_last, union_by_name
 from rigline.operators.stretches import stretches
 from rigline.sources.scratch import output_folder, stage
 from rigline.sources.stored import write_table
@@ -30,6 +31,9 @@ STUCK_MAX_GAP = 60 * SECOND
 STUCK_MIN_READINGS = 10
 STUCK_MIN_LENGTH = 300 * SECOND
 
+# The squared kilowatts of deviation that a further phase must save.
+PHASE_PENALTY = 5.0
+
 
 def recorder_timeline(
     spark: SparkSession, data_dir: str, *, output_root: str | None = None
@@ -160,3 +164,44 @@ def stuck_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.select(
         "machine", "channel", "first_ts", "last_ts", F.col("value").alias("stuck_value"), "readings"
     )
+
+
+def recorder_phases(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    machine: str | None = None,
+    penalty: float = PHASE_PENALTY,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Cut each recording session into phases of steady power: the true starts, ends and pulses.
+
+    Every reading that counts and has a power gets the start of its session, and the start and mean
+    power of its phase. A session ends at a pause of over five minutes; the protocol plays no part.
+    Its squared deviations from the phases' means, plus ``penalty`` per phase, are within one
+    percent of the least possible. A long session is shared among tasks in chunks of ``chunk_rows``.
+    """
+    readings = one_per_instant(Fleet(spark, data_dir, machine).readings())
+    powers = stage(readings.select("reading_id", "machine", "ts", "power_kw").dropna())
+    points = stage(_in_sessions(powers))
+    session = ["machine", "session_start"]
+    phases = steady_phases(points, session, "power_kw", penalty=penalty, chunk_rows=chunk_rows)
+    phase = F.expr("struct(ts AS phase_start, level AS phase_power_kw) AS phase")
+    # A phase has no position, so it sorts before its first reading.
+    in_order = by_time(["machine"], ties=["position"])
+    entries = union_by_name([points, phases.select("machine", "ts", phase)])
+    return (
+        running(entries, in_order, {"phase": latest(F.col("phase"))})
+        .where("position IS NOT NULL")
+        .select(*powers.columns, "session_start", "phase.*")
+    )
+
+
+def _in_sessions(readings: DataFrame) -> DataFrame:
+    """Add the ``session_start`` of readings with distinct times, and their ``position`` in it."""
+    series, earlier = by_time(["machine"]), {"before": highest(F.col("ts")), "n": total(F.lit(1))}
+    numbered = stage(running(readings, series, earlier, include_current=False))
+    opens = ~is_true(micros_between("before", "ts") <= SESSION_GAP)
+    marked = running(numbered, series, {"first": highest(F.when(opens, F.struct("ts", "n")))})
+    placed = ["first.ts AS session_start", "n - first.n AS position"]
+    return marked.selectExpr(*readings.columns, *placed)

@@ -1,17 +1,20 @@
 """What the experiments say about settings: their effect on dryness, and what they cost."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigline.experiments import sheets
-from rigline.experiments.labels import label_table
+from rigline.experiments.labels import label_table, labelled_runs
 from rigline.experiments.runs import with_kind
 from rigline.experiments.sheets import MACHINE_SETTING
 from rigline.functions.aggregates import correlation, value_range
-from rigline.functions.settings import setting_is_complete
+from rigline.functions.columns import zero_below
+from rigline.functions.settings import SETTING, setting_is_complete
 from rigline.operators.bootstrap import bootstrap_mean_interval
+from rigline.operators.intervals import TimeMatch, asof_join_backward
 from rigline.operators.keyed import attach
 from rigline.operators.least_squares import fitted_values
+from rigline.operators.rows import union_by_name
 from rigline.plans.runs import run_energy
 from rigline.sources.scratch import stage
 from rigline.sources.tables import Fleet
@@ -21,6 +24,11 @@ CALIBRATION_MIN_POINTS = 3
 CALIBRATION_MIN_SPAN = 1e-6
 # The share of a run that the recorder must have covered for its energy to count.
 MIN_COVERED_SHARE = 0.75
+# Mean energies closer than this count as equal, and a smaller saving as none.
+ENERGY_TIE_KWH = 1e-9
+LEAST_SAVING_KWH = 1e-6
+
+_TARGET_AT_START = TimeMatch(["machine"], ["target_id"], time="start_time", start="valid_from")
 
 
 def setting_effect_anova(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +135,45 @@ def setting_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
             "efficient": cost == F.min(cost).over(by_dryness),
         }
     )
+
+
+def setting_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each run against its dryness target, and name the thriftiest setting that meets it.
+
+    The target is the one in force at the run's start, and the candidates are the machine's settings
+    in ``setting_tradeoff``. Of equally thrifty ones the driest is advised, then the lowest.
+    ``saving_kwh`` is the mean energy of the run's own setting minus that of the advised one, so it
+    is negative where meeting the target costs more. Runs without a complete setting are left out.
+    """
+    fleet, goal = Fleet(spark, data_dir), ["machine", "target_dryness"]
+    settings = stage(setting_tradeoff(spark, data_dir))
+    complete = stage(labelled_runs(fleet).where(setting_is_complete()))
+    runs = asof_join_backward(complete, fleet.dryness_targets(), _TARGET_AT_START)
+
+    # Advice depends on machine and target alone, so it is worked out once for each such pair.
+    energy, targets = F.col("mean_energy_kwh"), fleet.dryness_targets().select(*goal).distinct()
+    thriftiest = _least_up_to(targets, F.col("target_dryness"), settings, "dryness", energy)
+    ties = thriftiest.withColumnRenamed("least", "least_energy")
+    choice = F.struct("dryness", *SETTING, energy)
+    advice = _least_up_to(ties, F.col("least_energy") + ENERGY_TIE_KWH, settings, energy, choice)
+
+    costs = settings.select(*MACHINE_SETTING, energy)
+    return attach(attach(runs, costs, MACHINE_SETTING, "left"), advice, goal, "left").select(
+        *("run_id", "machine", "dryness", "target_dryness"),
+        F.expr("dryness <= target_dryness AS target_met"),
+        *(F.col("least")[name].alias(f"advised_{name}") for name in SETTING),
+        zero_below(energy - F.col("least.mean_energy_kwh"), LEAST_SAVING_KWH).alias("saving_kwh"),
+    )
+
+
+def _least_up_to(
+    asks: DataFrame, limit: Column, settings: DataFrame, measure: Column | str, value: Column
+) -> DataFrame:
+    """Add the ``least`` value of the machine's settings whose measure is at most an ask's limit.
+
+    Asks without such a setting go. One sorted pass over both replaces comparing them in pairs.
+    """
+    offers = settings.select("machine", measure, value).toDF("machine", "_measure", "_value")
+    up_to = Window.partitionBy("machine").orderBy("_measure")
+    entries = union_by_name([asks.withColumn("_measure", limit), offers])
+    return entries.select(*asks.columns, F.min("_value").over(up_to).alias("least")).dropna()

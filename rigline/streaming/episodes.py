@@ -8,8 +8,9 @@ buckets from there on, and rewrites just the partitions in which a row has chang
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigline.experiments.recorder import SESSION_GAP
 from rigline.functions.columns import is_true
-from rigline.functions.times import SECOND, micros_between, shifted
+from rigline.functions.times import micros_between, shifted
 from rigline.operators.hysteresis import Thresholds
 from rigline.operators.keyed import attach
 from rigline.operators.ordered import by_time, highest, running
@@ -18,7 +19,6 @@ from rigline.sources.scratch import stage
 from rigline.sources.stored import onward, partition_values
 from rigline.streaming.job import StreamJob, StreamOptions
 
-SESSION_GAP = 300 * SECOND
 OVERHEATING = Thresholds(["machine"], ["ts", "reading_id"], "air_temp_c", 65.0, closes_below=60.0)
 
 _SESSIONS = """

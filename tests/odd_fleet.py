@@ -119,6 +119,7 @@ def rows(seed: int = 1) -> dict[str, list[dict]]:
         draw.shuffle(table)
     tables["machines"] = [{"machine": machine, "kind": kind} for machine, kind in KINDS.items()]
     tables["inbox_files"] = _deliveries()
+    tables["dryness_targets"] = [target | {"target_id": next(ids)} for target in _targets(draw)]
     return tables
 
 
@@ -210,6 +211,15 @@ def _samples(draw, _):
         yield row
 
 
+def _targets(draw):
+    for machine, start, _ in itertools.product(MACHINES, [*SESSIONS, None], range(5)):
+        yield {
+            "machine": machine,
+            "valid_from": start and start + timedelta(minutes=draw.choice([3, 3, 15, 30, 31])),
+            "target_dryness": draw.choice([0.1, 0.5, 0.50005, 0.9, 2, None, float("nan")]),
+        }
+
+
 def _deliveries():
     files = [(f"data/odd rotary/{path}", content) for path, content in FILES.items()]
     files += [(path.replace("odd rotary", "unlisted"), content) for path, content in files]

@@ -6,7 +6,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from rigline.plans.calibration import fused_temperature
+from rigline.plans.calibration import corrected_logger_readings, fused_temperature
 from rigline.sources.tables import CHANNELS, Fleet
 from tests.compare import assert_same_rows, grouped, plain
 
@@ -156,3 +156,26 @@ def test_active_minutes_are_within_five_percent(spark, result, fleet_dir):
         minutes = len({member["minute"] for member in expected[key]})
         assert row["readings"] == len(expected[key])
         assert row["active_minutes"] == pytest.approx(minutes, rel=0.05, abs=2)
+
+
+def test_corrected_readings_have_right_clocks_runs_and_biases(spark, fleet_dir, tmp_path):
+    corrected = corrected_logger_readings(spark, fleet_dir, output_root=str(tmp_path)).toArrow()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/corrected_logger_readings.parquet"), corrected)
+    retimed = corrected.drop_columns(["offset_c", "temperature_c"])
+    assert_same_rows(retimed, plain(fleet_dir, "retimed_logger_readings"))
+    rows = corrected.to_pylist()
+    assert any(row["run_changed"] for row in rows)
+
+    # The shortest solution of the normal equations is the one whose groups each sum to 0.
+    places = {sensor: place for place, sensor in enumerate(grouped(rows, "sensor"))}
+    matrix, asked = np.zeros((len(places), len(places))), np.zeros(len(places))
+    for together in grouped(rows, "machine", "ts").values():
+        for one, other in product(together, repeat=2):
+            own = places[one["sensor"]]
+            matrix[own, own] += 1
+            matrix[own, places[other["sensor"]]] -= 1
+            asked[own] += one["logged_temperature_c"] - other["logged_temperature_c"]
+    biases = np.linalg.lstsq(matrix, asked, rcond=1e-10)[0]
+    for row in rows:
+        assert row["offset_c"] == pytest.approx(biases[places[row["sensor"]]], abs=0.001)
+        assert row["temperature_c"] == row["logged_temperature_c"] - row["offset_c"]

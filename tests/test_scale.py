@@ -27,6 +27,7 @@ JOBS = [
     "run_energy",
     "scan_ir_sheet",
     "sensor_pair_agreement",
+    "setting_advice",
     "stuck_channels",
     "unlogged_activity",
 ]
