@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ _FURNITURE = set("aside dialog footer form header menu nav search".split())
 _BLOCKS = HEADINGS | CONTAINERS | _FURNITURE
 _BLOCKS |= set("address blockquote caption dd details dl dt fieldset figcaption figure".split())
 _BLOCKS |= set("hgroup legend li ol p pre summary tfoot th thead ul".split())
+_RUNNING_TEXT = {"blockquote", "p", "pre", "table"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas iframe noscript object script select style svg".split())
 _UNSEEN |= {"template", "textarea", "title", "video"}
@@ -25,15 +27,17 @@ _UNSEEN |= {"template", "textarea", "title", "video"}
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}}
 _ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
-# Words in a class, id or role by which pages mark what is not their article.
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
-    sponsored subscribe""".split()
+# Words in a class, id or role by which pages mark their readers' comments, and other furniture.
+_COMMENT_WORDS = {"comment", "comments", "replies"}
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related share sidebar social sponsor sponsored
+    subscribe""".split()
 )
-# Words by which the visible label of a box says the same.
+# Words by which the visible label of a box says the same, and the words that may stand beside them.
 _LABEL_WORDS = set("ad advert advertisement comments newsletter related replies sponsored".split())
+_LABEL_FILLERS = set("articles content links news our posts reader readers stories user".split())
 # A class that begins like this names a state or a topic: ``has-sidebar``, ``tag-social``.
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with"}
 
@@ -70,22 +74,41 @@ class Node(NamedTuple):
 
 
 def parse_page(html: str) -> Node:
-    """The page's tree, without what is invisible or marks itself as furniture."""
+    """The page's tree, without what is invisible, or is marked as furniture and unlike a story."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    return _without_furniture(builder.root, _prose(builder.root))
+    return _pruned(builder.root, ())
 
 
 def is_furniture_label(text: str) -> bool:
-    """Whether a few words announce something other than the article, as "Related stories" does."""
-    words = _NAME_PART.findall(text.lower())
-    return len(words) <= 3 and not _LABEL_WORDS.isdisjoint(words)
+    """Whether a text announces furniture, as "Related stories" does and "Related work" does not."""
+    words = set(_NAME_PART.findall(text.lower()))
+    return bool(words & _LABEL_WORDS) and words <= _LABEL_WORDS | _LABEL_FILLERS
+
+
+def is_hinted(node: Node) -> bool:
+    """Whether the markup calls an element furniture, which the other pages may yet disprove."""
+    return not _marks(node) <= {"header"}
+
+
+def is_like_a_section(node: Node) -> bool:
+    """Whether a hinted element may be a part of the article, as ``related-work`` is.
+
+    Its names then say more than that it is furniture, and it is built as running text.
+    """
+    if node.tag in _FURNITURE or _marks(node) & _COMMENT_WORDS:
+        return False
+    if any(_words(name) and _FURNITURE_WORDS.issuperset(_words(name)) for name in node.names):
+        return False
+    parts = {child.tag for child in node.children}
+    is_titled = node.tag == "section" or not parts.isdisjoint(HEADINGS)
+    return node.tag in _RUNNING_TEXT | HEADINGS or (is_titled and bool(parts & _RUNNING_TEXT))
 
 
 def pack(tree: Node) -> bytes:
     """The tree in a compact form for the shuffle."""
-    return zlib.compress(json.dumps(tree, ensure_ascii=False, separators=(",", ":")).encode(), 1)
+    return zlib.compress(json.dumps(tree, ensure_ascii=False, separators=(",", ":")).encode())
 
 
 def unpack(data: bytes) -> Node:
@@ -171,27 +194,40 @@ class _TreeBuilder(HTMLParser):
         self._parts, self._unlinked = [], 0
 
 
-def _prose(tree: Node) -> int:
-    return sum(len(node.text) - node.linked for node in tree.walk())
+@lru_cache(4096)
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_PART.findall(name)]
 
 
-def _furniture_marks(node: Node) -> set[str]:
+def _marks(node: Node) -> set[str]:
     marks = {node.tag} & _FURNITURE
-    for name in node.names if node.tag != "main" else ():
-        words = [word.lower() for word in _NAME_PART.findall(name)]
+    for words in map(_words, node.names if node.tag != "main" else ()):
         if words and words[0] not in _DESCRIBING_WORDS:
             marks |= _FURNITURE_WORDS.intersection(words)
     return marks - {"header"} if node.tag in HEADINGS else marks
 
 
-def _without_furniture(node: Node, page_prose: int) -> Node:
-    """Drop empty and marked elements, unless one wraps the page. A header keeps its heading."""
+def _pruned(node: Node, ancestors: tuple[str, ...]) -> Node:
+    """Drop empty elements, and marked ones that could be neither the story nor a part of it."""
     children = node.children
-    if marks := _furniture_marks(node):
+    if marks := _marks(node):
         tags = {inner.tag for inner in node.walk()}
-        wraps_story = "h1" in tags and "header" not in marks and 2 * _prose(node) > page_prose
-        if not (wraps_story or "main" in tags):
-            headings = [inner for inner in node.walk() if inner.tag in HEADINGS]
-            children = headings[:1] if "header" in marks else []
-    kept = (child if child.text else _without_furniture(child, page_prose) for child in children)
+        if "header" in marks and tags.isdisjoint(["article", "main"]):
+            children = _of_header(node, ancestors)
+        elif not (_may_hold_story(marks, tags) or is_like_a_section(node)):
+            children = []
+    kept = (child if child.text else _pruned(child, (*ancestors, node.tag)) for child in children)
     return node._replace(children=[child for child in kept if child.text or child.children])
+
+
+def _may_hold_story(marks: set[str], tags: set[str]) -> bool:
+    if marks & (_COMMENT_WORDS | _FURNITURE - {"form", "header"}):
+        return not tags.isdisjoint(["h1", "main"])
+    return not tags.isdisjoint(["article", "main", *HEADINGS])
+
+
+def _of_header(header: Node, ancestors: tuple[str, ...]) -> list[Node]:
+    """A story's own header has its headline and lead. The page's keeps a heading at most."""
+    headings = [node for node in header.walk() if node.tag in HEADINGS]
+    is_own = "article" in ancestors or (headings and len(ancestors) > 1)
+    return header.children if is_own else headings[:1]

@@ -36,6 +36,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     Copies of a page and versions of an article are no evidence of a template, and repeated rows get
     the same text. ``cohort_pages`` is about how many trees are aligned with each other; the
     evidence of a template always comes from the whole host.
+
+    Of equally weighty boxes none is preferred, and all stay. Pages of any length are read whole.
+    Other columns are ignored whatever they are called, and an empty table gives an empty result.
     """
     if cohort_pages < 1:
         raise ValueError("cohort_pages must be positive.")

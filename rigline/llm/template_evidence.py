@@ -1,7 +1,8 @@
 """What all pages of a host say about which of their texts are template.
 
 Evidence is counted in *stories*. Pages whose ``article`` has the same headline are versions of one
-story, and what only they have in common is no template. Any other page is a story of its own.
+story, and so are pages that differ only in a few short texts, such as the time of the fetch. What
+only they have in common is no template. Any other page is a story of its own.
 
 It is counted by *paths*, which mean the same on every page of the host, so that counts can be
 merged. A node's exact path has the tags, the names and the places among like containers that lead
@@ -15,12 +16,14 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from rigline.llm.dom import CONTAINERS, Node
+from rigline.llm.dom import CONTAINERS, HEADINGS, Node
 
 # More equal containers side by side than this are a list, and share a slot as paragraphs do.
 _MOST_DISTINCT_SIBLINGS = 8
 # A text is constant if it is in this share of the stories that have its path.
 _CONSTANT_SHARE = 0.8
+# Headings and texts of this length make a page what it is, if they are this share of its prose.
+_LONG_TEXT, _TELLING_SHARE = 80, 0.8
 
 # Stands in place of a text's fingerprint where the path itself is counted.
 ANY_TEXT = 0
@@ -59,17 +62,21 @@ class Evidence:
         stories = Counter((path, text) for _, path, text in uses)
         return cls("", lone, stories, Counter(path for path, _ in texts))
 
-    def is_template(self, paths: Paths, text: str, least_stories: int) -> bool:
-        """Whether the text is constant here, or one of a few that take turns."""
+    def is_constant(self, paths: Paths, text: str, least_stories: int) -> bool:
+        """Whether nearly all stories that have one of these paths have this text there."""
         own = fingerprint(text)
         for path in paths:
             if (uses := self.stories.get((path, own), 1)) > 1:
                 stories = self.stories[path, ANY_TEXT]
-                takes_turns = path == paths.exact and 4 * self.n_texts[path] <= stories
-                if stories >= least_stories and (uses >= _CONSTANT_SHARE * stories or takes_turns):
+                if stories >= least_stories and uses >= _CONSTANT_SHARE * stories:
                     return True
         return False
 
+    def takes_turns(self, paths: Paths, text: str) -> bool:
+        """Whether the text is one of a few that fill this place on story after story."""
+        is_shared = self.stories.get((paths.exact, fingerprint(text)), 1) > 1
+        return is_shared and 4 * self.n_texts[paths.exact] <= self.stories[paths.exact, ANY_TEXT]
+
 
 def fingerprint(text: str) -> int:
     """A signed 64-bit hash that is the same in every process."""
@@ -77,11 +84,20 @@ def fingerprint(text: str) -> int:
 
 
 def story_of(page: Node) -> int:
-    """The fingerprint of the first headline inside an article, or else of the whole page."""
+    """The fingerprint of the first headline inside an article, or else of the telling texts."""
     articles = (node for node in page.walk() if node.tag == "article")
     headlines = (node for article in articles for node in article.walk() if node.tag == "h1")
     headline = next((node.text for line in headlines for node in line.walk() if node.text), None)
-    return fingerprint(headline or "".join(f"{node.tag} {node.text}\n" for node in page.walk()))
+    return fingerprint(headline or "\n".join(_telling_texts(page)))
+
+
+def _telling_texts(page: Node) -> list[str]:
+    """The headings and long texts if little else is there, and else all texts."""
+    leaves = [(node.tag, leaf) for node in page.walk() for leaf in node.children if leaf.text]
+    prose = [(tag, leaf.text) for tag, leaf in leaves if tag in HEADINGS or not leaf.is_link]
+    telling = [text for tag, text in prose if tag in HEADINGS or len(text) >= _LONG_TEXT]
+    is_enough = sum(map(len, telling)) > _TELLING_SHARE * sum(len(text) for _, text in prose)
+    return telling if is_enough else [leaf.text for _, leaf in leaves]
 
 
 def names_of(page: Node) -> list[str]:

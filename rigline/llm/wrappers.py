@@ -6,7 +6,9 @@ Text that a slot has on page after page is template. The content is the region w
 most varying text on average, so a short article is found where the long ones are.
 
 Which texts are template is decided by the :class:`Evidence` of the whole host, of which the aligned
-pages may be only a few.
+pages may be only a few. The region is chosen first, and then keeps its own list items and cells,
+and every heading that leads to content, however often the host repeats them. Where the markup calls
+an element furniture, that holds only until the evidence shows the story in it.
 """
 
 from bisect import bisect_left, bisect_right
@@ -16,8 +18,17 @@ from dataclasses import dataclass
 from functools import cache, partial
 from itertools import takewhile
 from operator import add
-
-from rigline.llm.dom import CONTAINERS, HEADINGS, TEXT, Node, is_furniture_label
+from typing import NamedTuple
+
+from rigline.llm.dom import (
+    CONTAINERS,
+    HEADINGS,
+    TEXT,
+    Node,
+    is_furniture_label,
+    is_hinted,
+    is_like_a_section,
+)
 from rigline.llm.template_evidence import (
     ANY_TEXT,
     Evidence,
@@ -33,6 +44,10 @@ from rigline.llm.template_evidence import (
 _STORIES_TO_WEIGH, _STORIES_TO_CUT = 2, 3
 # A subtree that holds the headline or calls itself the article counts this many times.
 _LANDMARK_BONUS = 4
+# Constant text that outweighs a region's other text this many times is its body, published again.
+_REPUBLISHED = 5
+# The lists and tables of a story, whose short entries recur from story to story by nature.
+_LISTINGS = {"dl", "ol", "table", "ul"}
 
 
 @dataclass(eq=False)
@@ -47,9 +62,31 @@ class Slot:
     weight: float = 0.0
     has_prose: bool = False
 
-    def is_template(self, text: str, evidence: Evidence, least_stories: int) -> bool:
-        """Whether the text is template on any of the paths by which it came into this slot."""
-        return any(evidence.is_template(paths, text, least_stories) for paths in self.texts[text])
+    def is_constant(self, text: str, evidence: Evidence, least_stories: int) -> bool:
+        """Whether the text is constant on any of the paths by which it came into this slot."""
+        return any(evidence.is_constant(paths, text, least_stories) for paths in self.texts[text])
+
+
+class _Place(NamedTuple):
+    """What surrounds a node of the content region.
+
+    ``prose_around`` is the weight of the paragraphs beside it and beside its ancestors. It
+    ``is_boxed`` inside a box that these outweigh, and ``is_own`` inside a listing or heading that
+    belongs to the story whatever it says.
+    """
+
+    in_article: bool = False
+    prose_around: float = 0.0
+    is_boxed: bool = False
+    is_own: bool = False
+
+    def inside(self, node: Node, own_prose: float) -> "_Place":
+        in_story = self.in_article or self.prose_around > 0
+        return self._replace(
+            in_article=self.in_article or node.tag in ("article", "h1"),
+            prose_around=self.prose_around + own_prose,
+            is_own=self.is_own or (in_story and node.tag in _LISTINGS),
+        )
 
 
 def main_texts(pages: Sequence[Node], evidence: Evidence | None = None) -> list[str]:
@@ -84,16 +121,35 @@ class Wrapper:
             _absorb(root, outline, match_trees(root, outline)[1])
         self._slots = {id(node): slot for slot in _all_slots(root) for node in slot.nodes}
         self._is_insert = cache(partial(_is_insert, evidence=evidence, paths=self._paths))
+        self._furniture = {id(node) for page in pages for node in self._find_furniture(page)}
         for page in pages:
             self._weigh(page)
 
-    def extract(self, page: Node) -> Iterator[str]:
-        """The varying blocks in the page's content region, after its headline and lead."""
+    def extract(self, page: Node) -> list[str]:
+        """The blocks of the page's content region, after its headline and lead."""
         path = [page]
         while path[-1].tag != "article" and (inner := self._dominant_child(path[-1])):
             path.append(inner)
-        for part in (*self._opening(path), path[-1]):
-            yield from self._varying_blocks(part)
+        if self._is_republished(page, path[-1]):
+            return Wrapper([page], Evidence.of([page])).extract(page)
+        parts = (*self._opening(path), path[-1])
+        return [text for part in parts for text in self._blocks(part, _Place())]
+
+    def _is_republished(self, page: Node, region: Node) -> bool:
+        """Whether the template has swallowed the body, as when it recurs under other headlines."""
+        body = [*self._body(region)]
+        constant = sum(len(node.text) for node in body if not self._varies(node))
+        if body:
+            return constant > _REPUBLISHED * (sum(len(node.text) for node in body) - constant)
+        is_always_bare = not any(any(self._body(like)) for like in self._slots[id(region)].nodes)
+        return is_always_bare and not all(map(self._varies, self._body(page)))
+
+    def _body(self, node: Node) -> Iterator[Node]:
+        """The texts below a node that are neither headings, nor links, nor furniture."""
+        if node.text and not node.is_link:
+            yield node
+        for child in self._children(node) if node.tag not in HEADINGS else ():
+            yield from self._body(child)
 
     def _opening(self, path: list[Node]) -> list[Node]:
         """The headline before a region that has none, and the paragraphs between them in a box."""
@@ -108,32 +164,74 @@ class Wrapper:
         share_a_box = any(child is headline for box in path[1:] for child in box.children)
         return [headline, *(node for node in between if share_a_box and node.tag == "p")]
 
-    def _varying_blocks(
-        self, node: Node, may_be_menu: bool = True, prose_around: float = 0.0
-    ) -> Iterator[str]:
-        """Outside an article or headline, a slot that holds nothing but links is a menu.
-
-        An insert is left out only where the paragraphs around it outweigh it.
-        """
-        slot, may_be_menu = self._slots[id(node)], may_be_menu and node.tag not in ("article", "h1")
-        if node.text and not slot.is_template(node.text, self._evidence, _STORIES_TO_CUT):
-            if slot.has_prose or not may_be_menu:
-                yield node.text
-        prose_around += self._own_prose(node)
-        for child in node.children:
+    def _blocks(self, node: Node, place: _Place) -> list[str]:
+        """The texts that stay of a node. A heading stays if anything up to the next one does."""
+        slot = self._slots[id(node)]
+        if node.text:
+            return [node.text] if self._stays(node, slot, place) else []
+        place, kept, led = place.inside(node, self._own_prose(node)), [], "h0"
+        for child in reversed(self._children(node)):
             box = self._slots[id(child)]
-            if box.weight >= prose_around or not self._is_insert(box, slot):
-                yield from self._varying_blocks(child, may_be_menu, prose_around)
+            is_minor = box.weight < place.prose_around
+            if is_minor and self._is_insert(box, slot):
+                continue
+            is_boxed = place.is_boxed or (is_minor and child.tag == "div")
+            is_own = place.is_own or (child.tag in HEADINGS and child.tag < led)
+            blocks = self._blocks(child, place._replace(is_boxed=is_boxed, is_own=is_own))
+            # What follows is led by any heading, or only by greater ones if it is a heading itself.
+            if blocks:
+                led = child.tag if child.tag in HEADINGS else "h7"
+            kept += reversed(blocks)
+        return kept[::-1]
+
+    def _stays(self, node: Node, slot: Slot, place: _Place) -> bool:
+        if place.is_own and not node.is_link:
+            return True
+        if place.is_boxed and self._evidence.takes_turns(self._paths[id(node)], node.text):
+            return False
+        is_menu = not (slot.has_prose or place.in_article)
+        return not (is_menu or slot.is_constant(node.text, self._evidence, _STORIES_TO_CUT))
+
+    def _find_furniture(self, page: Node) -> Iterator[Node]:
+        """The hinted elements for which the varying text does not speak.
+
+        It speaks for a section that has some, and for a box that has most of it and the title.
+        """
+        for node in filter(is_hinted, page.walk()):
+            own = self._varying_prose(node)
+            if not ((own or node.tag in HEADINGS) and is_like_a_section(node)):
+                has_title = any(inner.tag in ("h1", "main") for inner in node.walk())
+                has_title = has_title or not self._has_free_title(page)
+                if not (has_title and own > self._varying_prose(page, beside=node)):
+                    yield node
+
+    def _varying_prose(self, node: Node, beside: Node | None = None) -> int:
+        if node.text:
+            return len(node.text) - node.linked if self._varies(node) else 0
+        others = (child for child in node.children if child is not beside)
+        return sum(self._varying_prose(child, beside) for child in others)
+
+    def _has_free_title(self, node: Node) -> bool:
+        """Whether an article or a varying heading is outside all headers and hinted elements."""
+        if node.tag == "header" or is_hinted(node):
+            return False
+        if node.tag == "article" or node.tag in HEADINGS:
+            return self._varying_prose(node) > 0
+        return any(map(self._has_free_title, node.children))
+
+    def _children(self, node: Node) -> list[Node]:
+        return [child for child in node.children if id(child) not in self._furniture]
+
+    def _varies(self, node: Node) -> bool:
+        return not self._slots[id(node)].is_constant(node.text, self._evidence, _STORIES_TO_WEIGH)
 
     def _weigh(self, node: Node) -> float:
         """Note the varying, unlinked text below each node. Of like records, the longest counts."""
         slot, by_label = self._slots[id(node)], defaultdict(int)
-        for child in node.children:
+        for child in self._children(node):
             label, fold = self._slots[id(child)].label, max if _is_record(child) else add
             by_label[label] = fold(by_label[label], self._weigh(child))
-        text = node.text
-        is_varying = text and not slot.is_template(text, self._evidence, _STORIES_TO_WEIGH)
-        weight = len(text) - node.linked if is_varying else sum(by_label.values())
+        weight = self._varying_prose(node) if node.text else sum(by_label.values())
         slot.weight += weight / len(slot.nodes)
         slot.has_prose |= len(node.text) > node.linked
         return weight
@@ -151,7 +249,7 @@ class Wrapper:
             has_landmark = any(inner.tag in ("article", "h1", "main") for inner in child.walk())
             return self._weight(child) * (_LANDMARK_BONUS if has_landmark else 1)
 
-        containers = [child for child in node.children if child.tag in CONTAINERS]
+        containers = [child for child in self._children(node) if child.tag in CONTAINERS]
         if not containers:
             return None
         best = max(containers, key=appeal)
@@ -209,7 +307,7 @@ def _is_insert(box: Slot, parent: Slot, evidence: Evidence, paths: dict[int, Pat
     fixed, varying = [], []
     for slot in _all_slots(box):
         for node in slot.nodes if slot.texts else ():
-            is_fixed = slot.is_template(node.text, evidence, _STORIES_TO_CUT)
+            is_fixed = slot.is_constant(node.text, evidence, _STORIES_TO_CUT)
             (fixed if is_fixed else varying).append(node)
     first = next(node for node in box.nodes[0].walk() if node.text)
     is_labelled = first in fixed and is_furniture_label(first.text)

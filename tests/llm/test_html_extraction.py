@@ -1,10 +1,14 @@
 import random
+import re
+from collections import defaultdict
 from functools import cache
 
 import pytest
 
+from rigline.llm import html_extraction
 from rigline.llm.dom import parse_page
 from rigline.llm.html_extraction import extract_main_text
+from rigline.llm.template_evidence import ANY_TEXT, fingerprint
 from rigline.llm.wrappers import Slot, main_texts, match_trees
 from tests.llm.corpus import bag, prose, table
 
@@ -71,9 +75,9 @@ def test_comments_in_the_story_are_known_by_their_reply_links():
         "<div><h1>{}</h1><div class='q1'><p>{}</div><div class='q2'><p>{}<p>{}</div></div>",
         "<div><h1>{}</h1><p>{}</p><article><p>{}<p>{}</article></div>",
         "<article><h1>{}</h1><p>{}<div><p>Advertisement</p><div><p>{}<p>{}</div></div></article>",
-        "<article><h1>{}</h1><p>{}<p>{}<div><h2>Method</h2><p>{}<div><a href=#>Top</a></article>",
+        "<article><h1>{}</h1><p>{}<div><h2>{}</h2><p>{}<div><a href=#>Top</a></article>",
     ],
-    ids=["lead in a box", "lead before the article", "label on the body", "constant heading"],
+    ids=["lead in a box", "lead before the article", "label on the body", "link to the top"],
 )
 def test_every_part_of_a_divided_story_stays(layout):
     stories = [[prose(f"{n} {place}", 30) for place in range(4)] for n in range(8)]
@@ -209,5 +213,69 @@ def test_versions_in_other_cohorts_and_other_hosts_are_no_evidence(spark):
     assert wrong_pages(spark, cases, cohort_pages=4) == []
 
 
+# Made-up stories in which every text belongs to the article.
+WHOLE_STORIES = {
+    "recurring items": """<article><h1>{title}</h1><p>{a}<h2>Ingredients</h2>
+        <ul><li>{count} eggs<li>salt</ul><h2>Method</h2><h3>First</h3><p>{b}</article>""",
+    "recurring cells": """<div><h1>{title}</h1><p>{a}<div><h2>Facts</h2>
+        <table><tr><th>Doors<td>{count}</table></div><div><h2>Method</h2><p>{b}</div></div>""",
+    "anchors": """<article><h1>{title}</h1><p>{a}<section id="related-work"><h2>Related work</h2>
+        <p>{b}</section><h2 id="market-share">Market share</h2><p>{c}</article>""",
+    "in a form": "<form><div><h2>{title}</h2><p>{a}<p>{b}</div></form>",
+    "in a sidebar": "<div class='sidebar-left'><h2>{title}</h2><p>{a}<p>{b}</div>",
+    "lead in the header": "<article><header><h1>{title}</h1><p>{a}</header><p>{b}</article>",
+    "one body": "<article><h1>{title}</h1><p>{same}<p>{same}!</article>",
+    "one body apart": "<div><h1>{title}</h1></div><div><p>{same}<p>{same}!</div>",
+    "fetched again": "<div><p>{fetched}<p>{fetched}!<p>Fetched at {n}</div>",
+    "only story": "<div><h1>Title</h1><p>{same}<p>{same}!<p>Fetched at {n}</div>",
+}
+
+
+def whole_story(name, n):
+    texts = {part: prose(f"{part} {n}", 25) for part in "abc"}
+    texts |= {"title": prose(n, 4), "same": prose("same", 40), "fetched": prose(n // 8, 40)}
+    story = WHOLE_STORIES[name].format(n=n, count=n % 5, **texts)
+    blocks = [block.strip() for block in re.split("<[^>]*>", story) if block.strip()]
+    return f"<nav><a href=/>Home</a></nav>{story}<div class='q9'>Imprint</div>", blocks
+
+
+def test_an_article_is_whole_on_a_host_of_any_size(spark):
+    hosts = [(name, size) for name in WHOLE_STORIES for size in (1, 2, 3, 39, 40, 400)]
+    hosts += [("recurring items", 6400), ("fetched again", 6400)]
+    cases = [
+        (f"{size}.{name.replace(' ', '-')}.example", *whole_story(name, n))
+        for name, size in hosts
+        for n in range(size)
+    ]
+    assert {cases[number][0] for number in wrong_pages(spark, cases)} == set()
+
+
+def test_named_furniture_goes_unless_the_host_shows_a_story_in_it():
+    inserts = """<div class="newsletter-signup"><h3>Sign up</h3><p>Once a week.</div>
+        <div class="related-posts"><h3>More</h3><ul><li><a href=/>{noise}</a></ul></div>
+        <section class="user-comments"><h2>Said</h2><p>{noise}</section>
+        <form><h2>Write to us</h2><p>{noise}</form><aside><h2>Also</h2><p>{noise}</aside>"""
+    pages, stories = zip(*(story_with(inserts.format(noise=prose(n, 9)), n) for n in range(5)))
+    assert main_texts([*map(parse_page, pages)]) == [*map("\n".join, stories)]
+
+
+def test_host_counts_equal_a_count_by_hand(spark, monkeypatch):
+    def recorded(cohorts):
+        counted.extend((rows := count(cohorts)).collect())
+        return rows
+
+    count, counted = html_extraction._host_counts, []
+    monkeypatch.setattr(html_extraction, "_host_counts", recorded)
+    draw, stories, rows = random.Random(0), defaultdict(set), []
+    for n in range(200):
+        title, text = f"title {draw.randrange(60)}", f"text {draw.randrange(40)}"
+        rows.append((n, "http://a.example", f"<article><h1>{title}</h1><p>{text}</article>"))
+        stories[fingerprint(text)].add(title)
+    extract_main_text(table(spark, rows, PAGES), cohort_pages=8)
+    found = {(row.text, row.stories, row.n_texts) for row in counted if row.text != ANY_TEXT}
+    shared = {text: len(titles) for text, titles in stories.items() if len(titles) > 1}
+    assert found == {(*each, len(stories)) for each in shared.items()}
+
+
 def test_empty_table(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
