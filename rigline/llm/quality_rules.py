@@ -7,7 +7,7 @@ on a staged table of a few numbers per document.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rigline.functions.columns import column, field, named
@@ -19,13 +19,23 @@ from rigline.sources.scratch import stage, stage_outcome
 _SYMBOL = r"[#*$%&|<>]"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# The transformed statistics, each with the spread that is normal even in the most uniform source.
-_RESOLUTIONS = {
-    "ln(word_chars / n_words)": 0.05,
-    "log1p(n_symbols / n_words)": 0.025,
-    "n_dup_lines / n_lines": 0.1,
-    "n_repeat_words / n_words": 0.1,
-}
+
+def _rate(events: str, trials: str) -> tuple[str, str]:
+    """A share in Anscombe's transform, and its sampling variance, which is the same at any share.
+
+    No events in a long text lie lower than none in a short one, so even zeros have a spread.
+    """
+    return f"asin(sqrt(({events} + 3 / 8) / ({trials} + 3 / 4)))", f"1 / (4 * ({trials}) + 2)"
+
+
+# The transformed statistics, each with the variance that comes from counting in a finite text.
+_STATISTICS = (
+    ("ln(word_chars / n_words)", "1 / word_chars"),
+    _rate("n_symbols", "n_symbols + n_words"),
+    _rate("n_dup_lines", "n_lines"),
+    # One repeat is two windows of three words.
+    _rate("n_repeat_words / 6", "n_words / 6"),
+)
 
 
 @dataclass(frozen=True)
@@ -35,17 +45,20 @@ class QualityRules:
     It fails outright with fewer than ``min_words`` words, or with more than ``max_repeat_percent``
     of them in repeated three-word windows. Otherwise it must lie inside the ellipsoid that would
     hold the share ``coverage`` of its language and source if these were normally distributed.
-    Fewer than ``min_group`` documents are no yardstick, and are held against the whole corpus.
+    Every language and source borrows the weight of ``prior_documents`` from the whole corpus, so a
+    few odd documents cannot vouch for themselves, while a source of them is its own yardstick.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     coverage: float = 0.9999
-    min_group: int = 20
+    prior_documents: float = 50.0
 
     def __post_init__(self) -> None:
-        if self.min_words < 1 or not 0 < self.coverage < 1:
-            raise ValueError("min_words must be positive, and coverage between 0 and 1.")
+        if self.min_words < 1 or self.prior_documents < 0:
+            raise ValueError("min_words must be positive, and prior_documents not negative.")
+        if not 0 < self.coverage < 1:
+            raise ValueError("coverage must lie between 0 and 1.")
 
 
 def assess_quality(
@@ -62,6 +75,8 @@ def assess_quality(
     - ``kept``, and the Mahalanobis ``distance``, which is null where a fixed limit is broken.
 
     Null is a language and a source like any other. Repeated rows all count and get one verdict.
+    Texts of any length are measured whole, and a document right on the border is kept. Other
+    columns are ignored whatever they are called, and an empty table gives an empty result.
     """
     results = [*_COUNTS, "base_failed", "kept", "distance"]
     carried = unshadowed(keep, results)
@@ -81,15 +96,15 @@ def _assessed(docs: DataFrame, rules: QualityRules, carried: Sequence[str]) -> D
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    vector = F.when(~base_failed, F.array(*map(F.expr, _RESOLUTIONS)))
+    vector, noise = (F.when(~base_failed, F.array(*map(F.expr, sql))) for sql in zip(*_STATISTICS))
     measured = stage(_measure(docs, carried)).withColumns(
-        {"base_failed": base_failed, "vector": vector}
+        {"base_failed": base_failed, "vector": vector, "noise": noise}
     )
-    estimator = RobustCovariance(tuple(_RESOLUTIONS.values()))
+    estimator = RobustCovariance(len(_STATISTICS))
     yardsticks = stage_outcome(
-        docs.sparkSession, lambda: _yardsticks(measured, estimator, rules.min_group)
+        docs.sparkSession, lambda: _yardsticks(measured, estimator, rules.prior_documents)
     )
-    limit = chi_square_quantile(rules.coverage, len(_RESOLUTIONS)) ** 0.5
+    limit = chi_square_quantile(rules.coverage, len(_STATISTICS)) ** 0.5
     return (
         attach(measured, yardsticks, ["group"], "left")
         .withColumn("distance", F.sqrt(F.abs(estimator.squared_distance)))
@@ -97,20 +112,14 @@ def _assessed(docs: DataFrame, rules: QualityRules, carried: Sequence[str]) -> D
     )
 
 
-def _yardsticks(measured: DataFrame, estimator: RobustCovariance, min_group: int) -> DataFrame:
+def _yardsticks(measured: DataFrame, estimator: RobustCovariance, prior: float) -> DataFrame:
     """The estimate that each group is held against. The whole corpus is fitted as group null."""
     groups = F.explode(F.array("group", F.lit(None))).alias("group")
-    estimates = estimator.fit(measured.where("NOT base_failed").select(groups, "vector"))
+    points = measured.where("NOT base_failed").select(groups, "vector", "noise")
+    estimates = stage(estimator.reweighted(points, estimator.fit(points)))
     corpus = estimates.where(F.col("group").isNull()).first()
-    if corpus is None:
-        return estimates
-    is_small = F.col("n_points") < min_group
-    return estimates.withColumns(
-        {
-            name: F.when(is_small, F.lit(corpus[name])).otherwise(F.col(name))
-            for name in ("centre", "precision")
-        }
-    )
+    # Without any document there is no group either, and any prior will do.
+    return estimator.pooled(estimates, corpus or Row(centre=[0.0], covariance=[0.0]), prior)
 
 
 def _measure(docs: DataFrame, carried: Sequence[str]) -> DataFrame:

@@ -10,12 +10,11 @@ nearest can be picked without sorting a group; the shell on the border counts in
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rigline.functions.columns import named, quotient, stacked
@@ -24,46 +23,85 @@ from rigline.sources.scratch import LoopState
 
 _SHELLS_PER_LOG_UNIT = 128
 _LEAST_LOG_GAIN = 0.005
+_REWEIGHTED_SHARE = 0.999
+_GRID = 2.0**-8
 
 
 @dataclass(frozen=True)
 class RobustCovariance:
-    """The estimator for vectors with one entry per ``resolution``.
+    """The estimator for vectors of ``size`` entries.
 
-    A resolution is the least standard deviation that its coordinate is credited with. Its square is
-    added to the diagonal, which keeps the estimate regular when most points agree exactly.
     ``support`` is the share of a group that the estimate rests on; the rest may be arbitrary.
     """
 
-    resolutions: Sequence[float]
+    size: int
     support: float = 0.6
 
     def __post_init__(self) -> None:
-        if min(self.resolutions) <= 0 or not 0.5 <= self.support < 1:
-            raise ValueError("Resolutions must be positive, and support from 0.5 to below 1.")
+        if self.size < 1 or not 0.5 <= self.support < 1:
+            raise ValueError("The size must be positive, and support from 0.5 to below 1.")
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """Each ``group`` of ``vector`` rows with its ``n_points``, ``centre`` and ``precision``.
+        """Each ``group`` of ``vector`` rows with its ``n_points``, ``centre`` and ``covariance``.
 
-        The determinant has a floor and must fall by a fixed factor to go on, so the steps end.
+        A point's ``noise`` has the positive variance with which each entry was measured. The
+        closest points of a group understate it, and hide it altogether if they are copies or counts
+        of zero, so its mean is added to the diagonal. The determinant thus has a floor, and as it
+        must fall by a fixed factor to go on, the steps end.
         """
         state = LoopState()
         estimates = state.replace(self._starts(points))
         while not (moving := estimates.where("is_moving")).isEmpty():
-            stepped = self._concentrate(points, moving)
+            stepped = self._concentrate(points.drop("noise"), moving)
             estimates = state.replace(estimates.where("NOT is_moving").unionByName(stepped))
         best = first_per_key(estimates, ["group"], ["log_determinant", "start"])
-        # The nearest points of a normal sample scatter less than all of them, by a known factor.
-        border = chi_square_quantile(self.support, len(self.resolutions))
-        factor = self.support / _chi_square_probability(border, len(self.resolutions) + 2)
-        scatter = F.transform("scatter", lambda cell: cell * factor).alias("scatter")
-        consistent = self._inverted(best.select("group", "n_points", "centre", scatter))
-        return consistent.drop("scatter", "log_determinant")
+        covariance = self._regular(self.consistency).alias("covariance")
+        return best.select("group", "n_points", "centre", covariance)
+
+    def reweighted(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
+        """The estimates of :meth:`fit`, made anew from all points that they do not call outliers.
+
+        The closest points alone misjudge the spread of a group that is not normally distributed.
+        """
+        measures = estimates.select("*", F.inline(F.array(self._inverse(F.col("covariance")))))
+        border = chi_square_quantile(_REWEIGHTED_SHARE, self.size)
+        return (
+            attach(points, measures, ["group"])
+            .where(self.squared_distance <= border)
+            .groupBy("group", "n_points")
+            .agg(*self._means)
+            .withColumns(self._from_moments)
+            .select("group", "n_points", "centre", self._regular(1.0).alias("covariance"))
+        )
+
+    def pooled(self, estimates: DataFrame, prior: Row, prior_points: float) -> DataFrame:
+        """Each estimate as if ``prior_points`` more had been drawn from the estimate ``prior``.
+
+        A few points are thus judged by the prior and many by themselves, with no step in between.
+        The result has the ``precision`` that :attr:`squared_distance` needs.
+        """
+        own = F.col("n_points") / (F.col("n_points") + prior_points)
+        gap = F.zip_with("centre", F.lit(prior["centre"]), lambda here, there: here - there)
+
+        def mixed(cell: Column, place: Column) -> Column:
+            apart = gap[quotient(place, self.size)] * gap[place % self.size]
+            return own * cell + (1 - own) * (F.lit(prior["covariance"])[place] + own * apart)
+
+        centre = F.zip_with("centre", gap, lambda here, away: here - (1 - own) * away)
+        precision = self._inverse(F.transform("covariance", mixed))["precision"]
+        inverted = estimates.withColumn("precision", precision)
+        return inverted.select("group", centre.alias("centre"), "precision")
+
+    @cached_property
+    def consistency(self) -> float:
+        """The factor by which all points of a normal sample scatter more than the nearest ones."""
+        border = chi_square_quantile(self.support, self.size)
+        return self.support / _chi_square_probability(border, self.size + 2)
 
     @cached_property
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of ``vector`` under ``centre`` and ``precision``."""
-        size = len(self.resolutions)
+        size = self.size
         terms = [
             f"{2 - (i == j)} * precision[{i * size + j}]"
             f" * (vector[{i}] - centre[{i}]) * (vector[{j}] - centre[{j}])"
@@ -73,39 +111,44 @@ class RobustCovariance:
 
     @cached_property
     def _moments(self) -> dict[str, Column]:
-        axes = range(len(self.resolutions))
+        axes = range(self.size)
         pairs = combinations_with_replacement(axes, 2)
         firsts = {f"m{i}": F.expr(f"vector[{i}]") for i in axes}
         return firsts | {f"m{i}_{j}": F.expr(f"vector[{i}] * vector[{j}]") for i, j in pairs}
 
+    @cached_property
+    def _means(self) -> list[Column]:
+        noise = F.array(*(F.avg(F.col("noise")[i]) for i in range(self.size))).alias("noise")
+        return [noise, *(F.avg(value).alias(name) for name, value in self._moments.items())]
+
     @cached_property
     def _from_moments(self) -> dict[str, Column]:
-        axes = range(len(self.resolutions))
+        axes = range(self.size)
         cells = [F.expr(f"m{min(i, j)}_{max(i, j)} - m{i} * m{j}") for i, j in product(axes, axes)]
         return {"centre": F.array(*(f"m{i}" for i in axes)), "scatter": F.array(*cells)}
 
     def _starts(self, points: DataFrame) -> DataFrame:
         # On a grid, a median needs memory for the occupied cells only and not for every point.
-        steps = [resolution / 8 for resolution in self.resolutions]
-        medians = [F.median(F.rint(F.col("vector")[i] / s)) * s for i, s in enumerate(steps)]
+        axes = range(self.size)
+        medians = [F.median(F.rint(F.col("vector")[i] / _GRID)) * _GRID for i in axes]
         summaries = points.groupBy("group").agg(
             F.count("*").alias("n_points"),
             F.array(*medians).alias("medians"),
-            *(F.avg(value).alias(name) for name, value in self._moments.items()),
+            *self._means,
         )
-        no_scatter = F.array_repeat(F.lit(0.0), len(steps) ** 2)
+        no_scatter = F.array_repeat(F.lit(0.0), self.size**2)
         starts = stacked(
             {"start": F.lit("moments"), **self._from_moments},
             {"start": F.lit("medians"), "centre": F.col("medians"), "scatter": no_scatter},
         )
         is_moving = F.lit(True).alias("is_moving")
-        return self._inverted(summaries.select("group", "n_points", starts, is_moving))
+        return self._inverted(summaries.select("group", "n_points", "noise", starts, is_moving))
 
     def _concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
-        key = ["group", "start", "n_points", "before"]
+        key = ["group", "start", "n_points"]
         shell = F.floor(F.log1p(self.squared_distance) * _SHELLS_PER_LOG_UNIT).alias("shell")
         shells = (
-            attach(points, estimates.withColumnRenamed("log_determinant", "before"), ["group"])
+            attach(points, estimates, ["group"])
             .groupBy(*key, shell)
             .agg(
                 F.count("*").alias("n"),
@@ -122,17 +165,25 @@ class RobustCovariance:
             .select(*key, *named(self._from_moments))
         )
         is_moving = F.col("before") - F.col("log_determinant") > _LEAST_LOG_GAIN
-        return self._inverted(refitted).withColumn("is_moving", is_moving).drop("before")
+        previous = estimates.select(*key, "noise", F.col("log_determinant").alias("before"))
+        stepped = self._inverted(attach(refitted, previous, key))
+        return stepped.withColumn("is_moving", is_moving).drop("before")
 
     def _inverted(self, estimates: DataFrame) -> DataFrame:
-        return estimates.select("*", F.inline(F.array(self._inverse)))
+        return estimates.select("*", self._regular_inverse)
 
     @cached_property
-    def _inverse(self) -> Column:
-        """``precision`` and ``log_determinant`` of the regularised scatter, by Gauss-Jordan."""
-        size = len(self.resolutions)
-        cells = product(enumerate(self.resolutions), range(size))
-        floor = F.lit([resolution**2 * float(i == j) for (i, resolution), j in cells])
+    def _regular_inverse(self) -> Column:
+        return F.inline(F.array(self._inverse(self._regular(1.0))))
+
+    def _regular(self, factor: float) -> Column:
+        """``scatter`` times a factor, with ``noise`` added to its diagonal."""
+        noise = f"if(place % {self.size + 1} = 0, noise[place div {self.size}], 0)"
+        return F.expr(f"transform(scatter, (cell, place) -> {factor}D * cell + {noise})")
+
+    def _inverse(self, cells: Column) -> Column:
+        """``precision`` and ``log_determinant`` of a positive definite matrix, by Gauss-Jordan."""
+        size = self.size
 
         def state(matrix: Column, log_determinant: Column) -> Column:
             return F.struct(matrix.alias("precision"), log_determinant.alias("log_determinant"))
@@ -152,8 +203,7 @@ class RobustCovariance:
 
             return state(F.transform(matrix, updated), so_far["log_determinant"] + F.log(pivot))
 
-        regular = F.zip_with("scatter", floor, lambda cell, least: cell + least)
-        return F.aggregate(F.lit(list(range(size))), state(regular, F.lit(0.0)), eliminate)
+        return F.aggregate(F.lit(list(range(size))), state(cells, F.lit(0.0)), eliminate)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:

@@ -1,11 +1,14 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rigline.llm.quality_rules import drop_low_quality, assess_quality
+from rigline.llm.quality_rules import assess_quality, drop_low_quality
 from rigline.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from tests.llm.corpus import ODD_ROWS, bag, numbered, prose, table, words_of
 
@@ -62,16 +65,61 @@ def test_the_estimate_recovers_a_correlated_cloud_beside_a_cluster_of_outliers(s
     outliers = draw.normal([-4, 6], 0.3, (2000, 2)).tolist()
     rows = [("clean", point) for point in cloud]
     rows += [("spoiled", point) for point in cloud + outliers]
-    points = spark.createDataFrame(rows, "group STRING, vector ARRAY<DOUBLE>")
-    clean, spoiled = sorted(RobustCovariance((0.01, 0.01)).fit(points).collect())
-    assert np.linalg.inv(
-        np.reshape(clean["precision"], (2, 2))
-    ) == pytest.approx(covariance, rel=0.15)
-    scatter = np.linalg.inv(np.reshape(spoiled["precision"], (2, 2)))
+    clean, spoiled = sorted(RobustCovariance(2).fit(with_noise(spark, rows, 1e-4)).collect())
+    assert np.reshape(clean["covariance"], (2, 2)) == pytest.approx(covariance, rel=0.15)
+    scatter = np.reshape(spoiled["covariance"], (2, 2))
     assert scatter / scatter[1, 1] == pytest.approx(covariance, rel=0.15)
     assert spoiled["centre"] == pytest.approx([1, -1], abs=0.15)
 
 
+def with_noise(spark, rows, variance):
+    points = spark.createDataFrame(rows, "group STRING, vector ARRAY<DOUBLE>")
+    return points.withColumn("noise", F.lit([variance] * 2))
+
+
+def test_small_groups_get_the_subset_that_an_exhaustive_search_finds(spark):
+    draw, estimator = np.random.default_rng(1), RobustCovariance(2)
+    groups = {}
+    for size in range(1, 13):
+        inliers = draw.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], ceil(0.6 * size))
+        groups[str(size)] = np.vstack([inliers, draw.normal([9, -9], 4, (size - len(inliers), 2))])
+    rows = [(name, point) for name, points in groups.items() for point in points.tolist()]
+
+    def covariance(subset, factor=1.0):
+        return factor * np.cov(np.transpose(subset), bias=True) + 0.3 * np.eye(2)
+
+    for name, _, centre, found in estimator.fit(with_noise(spark, rows, 0.3)).collect():
+        subsets = combinations(groups[name], ceil(0.6 * int(name)))
+        best = min(subsets, key=lambda subset: np.linalg.det(covariance(subset)))
+        assert centre == pytest.approx(np.mean(best, axis=0)), name
+        assert found == pytest.approx(covariance(best, estimator.consistency).ravel())
+
+
+def test_the_verdict_changes_smoothly_with_the_size_of_a_source(spark):
+    rows = numbered([prose(n, 100) for n in range(300)])
+    for size in (1, 5, 10, 19, 20, 40):
+        rows += numbered([with_symbols(0)] * size, source=f"markup {size}", first_id=1000 * size)
+    found = assess_quality(table(spark, rows)).where("doc_id % 1000 = 0 AND doc_id > 0").collect()
+    distances = [row["distance"] for row in sorted(found)]
+    assert distances == sorted(distances, reverse=True) and distances[3] < 1.05 * distances[4]
+    assert [row["kept"] for row in sorted(found)] == [False, *[True] * 5]
+
+
+def test_a_document_that_only_breaks_the_correlation_is_rejected(spark):
+    def with_endings(seed, ending, n_words):
+        """Made-up prose in which the first words are three characters longer."""
+        return prose(seed, 400).replace(" ", 3 * ending + " ", n_words)
+
+    # In this source, words are long exactly where symbols are many.
+    draw = random.Random(0)
+    usual = [with_endings(n, "#", round(draw.triangular(100, 380))) for n in range(300)]
+    long_words = with_endings("odd", "x", 190)[::-1].replace(" ", "### ", 150)
+    found = sorted(assess_quality(table(spark, numbered([*usual, long_words]))).collect())
+    for name in ("word_chars", "n_symbols"):
+        assert min(row[name] for row in found) < found[-1][name] < max(row[name] for row in found)
+    assert [row["kept"] for row in found] == [*[True] * 300, False]
+
+
 def test_chi_square_quantiles_match_the_tables():
     found = [chi_square_quantile(*case) for case in ((0.5, 2), (0.975, 4), (0.999, 1))]
     assert found == pytest.approx([1.386, 11.143, 10.828], abs=1e-3)
