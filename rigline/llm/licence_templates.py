@@ -1,16 +1,47 @@
 """The licence texts and notices that a scan looks for by default, under their SPDX identifiers."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. A licence may have many."""
+    """One wording of a licence. A licence may have many.
+
+    A passage matches only if it has every word pair of the phrases in ``must_say``, such as the
+    version, in which this wording differs from that of a related licence.
+    """
 
     licence: str
     text: str
+    must_say: tuple[str, ...] = ()
+
+
+# The GNU licences: identifier, name, version, and the date in the title of the full text.
+_GNU_LICENCES = (
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+    ("GFDL-1.2", "Free Documentation License", "1.2", "November 2002"),
+    ("GFDL-1.3", "Free Documentation License", "1.3", "3 November 2008"),
+    ("GPL-1.0", "General Public License", "1", "February 1989"),
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+)
 
+# The Creative Commons licences: their elements, and what their versions are called.
+_COMMONS_ELEMENTS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
-# How one-line notices usually begin, and the names that they go on with.
+# How one-line notices usually begin, and the further names that they go on with.
 _NOTICE_OPENINGS = (
     "Licensed under",
     "Released under",
@@ -18,38 +49,25 @@ _NOTICE_OPENINGS = (
     "This work is licensed under",
     "This project is licensed under",
 )
-_NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-ND-4.0": [
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-ND-4.0": [
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+_NAMES = (
+    Template("Apache-1.1", "the Apache License, Version 1.1", ("Apache License, Version 1.1",)),
+    Template("Apache-2.0", "the Apache License, Version 2.0", ("Apache License, Version 2.0",)),
+    Template("Apache-2.0", "the Apache 2.0 License", ("Apache 2.0",)),
+    Template("BSD-2-Clause", "the BSD 2-Clause License", ("BSD 2",)),
+    Template("BSD-3-Clause", "the BSD 3-Clause License", ("BSD 3",)),
+    Template("CC0-1.0", "CC0 1.0 Universal", ("CC0 1.0",)),
+    Template("ISC", "the ISC License", ("the ISC",)),
+    Template("MIT", "the MIT License", ("the MIT",)),
+    Template("MPL-1.1", "the Mozilla Public License, version 1.1", ("the Mozilla", "version 1.1")),
+    Template("MPL-2.0", "the Mozilla Public License, version 2.0", ("the Mozilla", "version 2.0")),
+)
+
+# The titles with which further long licences begin.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "MPL-1.1": "Mozilla Public License, Version 1.1, 1. Definitions",
+    "MPL-2.0": "Mozilla Public License, Version 2.0, 1. Definitions",
 }
 
 # The published wording of short licences, and of the file headers that long ones prescribe.
@@ -125,27 +143,72 @@ _MOZILLA_HEADER = """
     https://mozilla.org/MPL/2.0/."""
 
 FULL_TEXTS = {
-    "AGPL-3.0": _GNU_HEADER.format(name="Affero General Public License", version=3),
     "Apache-2.0": _APACHE_HEADER,
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
-    "GPL-2.0": _GNU_HEADER.format(name="General Public License", version=2),
-    "GPL-3.0": _GNU_HEADER.format(name="General Public License", version=3),
     "ISC": _ISC,
-    "LGPL-3.0": _GNU_HEADER.format(name="Lesser General Public License", version=3),
     "MIT": _MIT,
     "MPL-2.0": _MOZILLA_HEADER,
+    **{
+        licence: _GNU_HEADER.format(name=name, version=version)
+        for licence, name, version, _ in _GNU_LICENCES
+        if "GPL" in licence
+    },
+}
+_FULL_TEXTS_MUST_SAY = {
+    "Apache-2.0": ("Version 2.0",),
+    "MPL-2.0": ("v. 2.0",),
+    **{licence: (f"GNU {name}", f"version {number}") for licence, name, number, _ in _GNU_LICENCES},
 }
 
-TEMPLATES = (
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-    *(Template(licence, text) for licence, text in FULL_TEXTS.items()),
-    # The granting paragraph alone finds a licence that is quoted inside a longer document.
-    *(Template(licence, text.split("\n\n")[0]) for licence, text in FULL_TEXTS.items()),
-    *(
-        Template(licence, f"{opening} {name}")
-        for licence, names in _NAMES.items()
-        for name in names
-        for opening in _NOTICE_OPENINGS
-    ),
-)
+
+def _commons_licences() -> Iterator[tuple[str, str, str]]:
+    """The identifier, the name with its version, and the scope of each."""
+    for code, elements in _COMMONS_ELEMENTS.items():
+        for version, scope in _COMMONS_VERSIONS.items():
+            name = elements if version == "4.0" else elements.replace("NoDerivatives", "NoDerivs")
+            yield f"CC-{code}-{version}", f"{name} {version}", scope
+
+
+def _names() -> Iterator[Template]:
+    """What notices call each licence."""
+    yield from _NAMES
+    for licence, name, version, _ in _GNU_LICENCES:
+        for number in dict.fromkeys([version, licence.partition("-")[2]]):
+            for written in (f"version {number}", f"v{number}"):
+                yield Template(licence, f"the GNU {name} {written}", (f"GNU {name} {written}",))
+    for licence, name, scope in _commons_licences():
+        yield Template(licence, licence, (licence,))
+        yield Template(licence, f"a Creative Commons {name} {scope} License", (f"Commons {name}",))
+
+
+def _titles() -> Iterator[tuple[str, str]]:
+    """The words by which the full text of each long licence names itself."""
+    yield from _TITLES.items()
+    for licence, name, version, date in _GNU_LICENCES:
+        yield licence, f"GNU {name}, Version {version}, {date}"
+    for licence, name, scope in _commons_licences():
+        if scope == "International":
+            yield licence, f"Creative Commons {name} International Public License"
+        else:
+            yield licence, f"Creative Commons Legal Code, {name}"
+
+
+def _templates() -> Iterator[Template]:
+    yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved")
+    for licence, text in FULL_TEXTS.items():
+        # The granting paragraph alone finds a licence that is quoted inside a longer document.
+        for wording in dict.fromkeys([text, text.split("\n\n")[0]]):
+            yield Template(licence, wording, _FULL_TEXTS_MUST_SAY.get(licence, ()))
+    for licence, title in _titles():
+        yield Template(licence, title, (title,))
+    for name, opening in product(_names(), _NOTICE_OPENINGS):
+        # A long name comes close to its notice by itself, but merely naming a licence is none.
+        grant = [f"{opening.split()[-1]} the"] if name.text.startswith("the ") else []
+        yield Template(name.licence, f"{opening} {name.text}", (*name.must_say, *grant))
+    for licence in dict.fromkeys(name.licence for name in _names()):
+        tag = f"SPDX-License-Identifier: {licence}"
+        yield Template(licence, tag, (tag,))
+
+
+TEMPLATES = tuple(_templates())

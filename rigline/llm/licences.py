@@ -1,8 +1,9 @@
 """Licence scans by the Dice coefficient of word bigrams, in built-in expressions only.
 
 Every sentence, line and paragraph is a passage, and so is the whole text. Its words are its runs of
-letters and digits in lower case, so punctuation, comment marks and wrapping do not matter. Each
-template is also compared with every *window*: a run of as many words as it has, across any breaks.
+letters and digits in lower case, so punctuation, comment marks and wrapping do not matter. A number
+such as 2.1 is one word. Each template is also compared with every *window*: a run of as many words
+as it has, across any breaks.
 
 Exact bounds spare nearly all comparisons: a text must hold a key bigram of some template, a passage
 can only match templates with about as many bigrams as it has, and a window must hold enough of its
@@ -18,19 +19,20 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import column
+from rigline.functions.columns import column, named
 from rigline.llm.columns import let, unshadowed, whole_text
 from rigline.llm.licence_templates import TEMPLATES, Template
 
 # The templates are part of the plan, and so travel to every task.
 MAX_TEMPLATE_CHARS = 4_000_000
 
-_TERM = r"[\p{L}\p{N}]+"
+_TERM = r"[\p{L}\p{N}]++(?:(?<=[0-9])\.[0-9]++)*+"
 _BETWEEN_TERMS = r"[^\p{L}\p{N}]++"
 # A line break followed by a line without any word.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"[.!?]\s"
-_CATALOGUE = "ARRAY<STRUCT<licence: STRING, bigrams: ARRAY<STRING>, width: INT, needed: INT>>"
+_CATALOGUE = """ARRAY<STRUCT<
+    licence: STRING, bigrams: ARRAY<STRING>, required: ARRAY<STRING>, width: INT, needed: INT>>"""
 
 
 def scan_licences(
@@ -41,20 +43,23 @@ def scan_licences(
 ) -> DataFrame:
     """Find the licences whose wording a passage of each document comes close to.
 
-    A passage counts for its closest template only. Of windows that match the same words, only the
-    one counts whose shared bigrams times Dice coefficient is greatest, so a licence is not also
-    reported as a shorter or similar one. Returns ``keep``, the closest ``licence`` of the
-    document with its ``dice``, and the sorted list of all ``licences`` found. Ties go to the first
-    identifier in code point order. Without a match, as for null or empty text, ``licence`` and
-    ``dice`` are null and the list is empty.
+    A passage counts for its closest template only, of those whose name and version it has. A match
+    weighs its shared bigrams times its Dice coefficient. Of windows that match the same words only
+    the weightiest counts, so a licence is not also reported as a shorter or similar one. Returns
+    ``keep``, the ``licence`` of the document's weightiest match with its ``dice``, and the sorted
+    list of all ``licences`` found. Ties go to the first identifier in code point order.
+
+    Without a match, as for null or empty text, ``licence`` and ``dice`` are null and the list is
+    empty. Texts of any length are scanned whole, and repeated rows get a row each. Other columns
+    are ignored whatever they are called, and an empty table gives an empty result.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS} characters.")
-    entries = [_entry(licence, text, min_dice) for licence, text in dict.fromkeys(templates)]
+    entries = [_entry(template, min_dice) for template in dict.fromkeys(templates)]
     catalogue = F.from_json(F.lit(json.dumps(entries)), _CATALOGUE)
-    keys = sorted({key for entry in entries for key in _key_bigrams(entry["bigrams"], min_dice)})
+    keys = sorted({key for entry in entries for key in entry["keys"]})
     # The look back spares trying every key in the middle of a word.
     any_key = "(?<![a-z])" + _any_of(keys).replace(" ", _BETWEEN_TERMS)
     known = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
@@ -74,14 +79,31 @@ def scan_licences(
     return docs.select(*map(column, carried), F.inline(F.array(summary)))
 
 
-def _entry(licence: str, text: str, min_dice: float) -> dict:
-    """A template's distinct bigrams, its length in bigrams, and how many a match must share."""
-    in_order = [" ".join(pair) for pair in pairwise(regex.findall(_TERM, text.lower()))]
-    if not in_order:
-        raise ValueError(f"The template {text!r} has fewer than two words.")
+def _entry(template: Template, min_dice: float) -> dict:
+    """A template's distinct bigrams, its length in bigrams, and what a match must share."""
+
+    def bigrams_of(text: str) -> list[str]:
+        return [" ".join(pair) for pair in pairwise(regex.findall(_TERM, text.lower()))]
+
+    if not (in_order := bigrams_of(template.text)):
+        raise ValueError(f"The template {template.text!r} has fewer than two words.")
     bigrams = sorted(set(in_order))
-    needed = len(bigrams) - len(_key_bigrams(bigrams, min_dice)) + 1
-    return {"licence": licence, "bigrams": bigrams, "width": len(in_order), "needed": needed}
+    required = [bigram for phrase in template.must_say for bigram in bigrams_of(phrase)]
+    if not set(required) <= set(bigrams):
+        raise ValueError(f"The template {template.text!r} does not say {template.must_say}.")
+    keys = _key_bigrams(bigrams, min_dice)
+    needed = len(bigrams) - len(keys) + 1
+    if telling := bigrams_of("".join(template.must_say[:1])):
+        # Any required bigram is key enough. Long ones and those with a number are rare in prose.
+        keys = [max(telling, key=lambda bigram: len(bigram) + 3 * bigram[-1].isdigit())]
+    return {
+        "licence": template.licence,
+        "bigrams": bigrams,
+        "required": required,
+        "width": len(in_order),
+        "needed": needed,
+        "keys": keys,
+    }
 
 
 def _key_bigrams(bigrams: Sequence[str], min_dice: float) -> list[str]:
@@ -127,22 +149,29 @@ def _bigrams(text: Column) -> Column:
 
 
 def _closest(bigrams: Column, catalogue: Column, min_dice: float) -> Column:
-    """The passage's best match, or null. Matches sort best first."""
+    """The passage's match with the greatest Dice coefficient, or null."""
 
-    def dice(template: Column, shared: Column) -> Column:
-        return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+    def may_match(template: Column) -> Column:
+        sizes = F.size(bigrams), F.size(template["bigrams"])
+        return (2 * F.least(*sizes) / sum(sizes) >= min_dice) & _has_required(bigrams, template)
 
-    def fits_in_size(template: Column) -> Column:
-        return dice(template, F.least(F.size(bigrams), F.size(template["bigrams"]))) >= min_dice
+    matches = F.transform(F.filter(catalogue, may_match), lambda one: _match(bigrams, one))
+    return F.array_min(F.filter(matches, lambda found: -found["minus_dice"] >= min_dice))
 
-    def match(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        return F.struct(
-            (-dice(template, shared)).alias("minus_dice"), template["licence"].alias("licence")
-        )
 
-    matches = F.transform(F.filter(catalogue, fits_in_size), match)
-    return F.array_min(F.filter(matches, lambda found: -found["minus_dice"] >= min_dice))
+def _has_required(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["required"], lambda bigram: F.array_contains(bigrams, bigram))
+
+
+def _match(bigrams: Column, template: Column) -> Column:
+    """How close distinct bigrams come to a template. Matches sort closest first."""
+
+    def scored(shared: Column) -> Column:
+        dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+        fields = {"minus_dice": -dice, "licence": template["licence"], "weight": shared * dice}
+        return F.struct(*named(fields))
+
+    return let(F.size(F.array_intersect(bigrams, template["bigrams"])), scored)
 
 
 def _windows(bigrams: Column, known: Sequence[str], catalogue: Column, min_dice: float) -> Column:
@@ -150,7 +179,8 @@ def _windows(bigrams: Column, known: Sequence[str], catalogue: Column, min_dice:
 
     def among(present: Column) -> Column:
         def may_match(template: Column) -> Column:
-            return F.size(F.array_intersect(template["bigrams"], present)) >= template["needed"]
+            shared = F.size(F.array_intersect(template["bigrams"], present))
+            return _has_required(present, template) & (shared >= template["needed"])
 
         def around(places: Column) -> Column:
             candidates = F.filter(catalogue, may_match)
@@ -169,18 +199,16 @@ def _slide(template: Column, bigrams: Column, places: Column, min_dice: float) -
     last_start = F.greatest(F.size(bigrams) - width, F.lit(0))
 
     def match(start: Column, next_hits: Column) -> Column:
-        def scored(own: Column, shared: Column) -> Column:
-            dice = 2 * shared / (F.size(own) + F.size(wanted))
+        def placed(found: Column) -> Column:
             return F.struct(
-                (-shared * dice).alias("minus_weight"),
-                (-dice).alias("minus_dice"),
-                template["licence"].alias("licence"),
+                (-found["weight"]).alias("minus_weight"),
+                found.alias("match"),
                 next_hits[0].alias("first"),
                 F.array_max(F.filter(next_hits, lambda hit: hit < start + width)).alias("last"),
             )
 
         def compared(own: Column) -> Column:
-            return let(F.size(F.array_intersect(own, wanted)), lambda shared: scored(own, shared))
+            return F.when(_has_required(own, template), let(_match(own, template), placed))
 
         return let(F.array_distinct(F.slice(bigrams, start + 1, width)), compared)
 
@@ -197,7 +225,7 @@ def _slide(template: Column, bigrams: Column, places: Column, min_dice: float) -
         return F.flatten(F.transform(firsts, with_first_hit))
 
     hits = F.filter(places, lambda place: F.array_contains(wanted, bigrams[place]))
-    return F.filter(let(hits, around), lambda found: -found["minus_dice"] >= min_dice)
+    return F.filter(let(hits, around), lambda found: -found["match"]["minus_dice"] >= min_dice)
 
 
 def _without_overlaps(windows: Column) -> Column:
@@ -209,12 +237,36 @@ def _without_overlaps(windows: Column) -> Column:
 
         return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(F.array(window), taken))
 
-    taken = F.aggregate(F.sort_array(windows), F.slice(windows, 1, 0), take)
-    return F.transform(taken, lambda window: window.dropFields("minus_weight", "first", "last"))
+    def choose(rivals: Column) -> Column:
+        return F.aggregate(F.sort_array(rivals), F.slice(rivals, 1, 0), take)["match"]
+
+    return F.flatten(F.transform(_clusters(windows), choose))
+
+
+def _clusters(windows: Column) -> Column:
+    """The windows in runs that overlap no other run, so that each notice is settled by itself."""
+
+    def between_gaps(in_order: Column, lasts: Column) -> Column:
+        def at_gap(window: Column, i: Column) -> Column:
+            return F.when((i == 0) | (window["first"] > F.get(lasts, i - 1)), i)
+
+        def cut(starts: Column) -> Column:
+            def cluster(start: Column, i: Column) -> Column:
+                end = F.coalesce(F.get(starts, i + 1), F.size(in_order))
+                return F.slice(in_order, start + 1, end - start)
+
+            return F.transform(starts, cluster)
+
+        return let(F.array_compact(F.transform(in_order, at_gap)), cut)
+
+    keyed = F.transform(windows, lambda window: F.struct(window["first"], window.alias("window")))
+    by_first, lasts = F.sort_array(keyed)["window"], F.sort_array(windows["last"])
+    return let(by_first, lambda in_order: let(lasts, lambda ends: between_gaps(in_order, ends)))
 
 
 def _summary(matches: Column) -> Column:
-    best = F.array_min(matches)
+    weighed = F.transform(matches, lambda found: F.struct(-found["weight"], found.alias("match")))
+    best = F.array_min(weighed)["match"]
     return F.struct(
         best["licence"].alias("licence"),
         (-best["minus_dice"]).alias("dice"),

@@ -1,6 +1,7 @@
 import random
 import textwrap
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 import regex
@@ -11,43 +12,100 @@ from tests.llm.corpus import ODD_ROWS, bag, edited, numbered, prose, table
 
 
 def terms(text):
-    return regex.findall(r"[\p{L}\p{N}]+", text.lower())
+    return regex.findall(r"(?:[\p{L}\p{N}]*[0-9](?:\.[0-9]+)+|[\p{L}\p{N}]+)", text.lower())
 
 
 def bigrams(text):
     return set(pairwise(terms(text)))
 
 
+WORDINGS = [
+    (name, bigrams(text), set().union(*map(bigrams, must_say)), len(terms(text)) - 1)
+    for name, text, must_say in TEMPLATES
+]
+
+
+def compared(own, name, its, required):
+    dice = 2 * len(own & its) / (len(own) + len(its)) * (required <= own)
+    return -len(own & its) * dice, -dice, name
+
+
 def windows_by_hand(text, min_dice):
     """Every run of words against every template of its length, of overlapping ones the best."""
-    pairs, found = list(pairwise(terms(text))), []
-    for name, wording in TEMPLATES:
-        its, width = bigrams(wording), len(terms(wording)) - 1
-        for start in () if its.isdisjoint(pairs) else range(max(len(pairs) - width, 0) + 1):
+    pairs, present, found = list(pairwise(terms(text))), bigrams(text), []
+    for name, its, required, width in WORDINGS:
+        may_match = its & present and required <= present
+        for start in range(max(len(pairs) - width, 0) + 1) if may_match else ():
             window = pairs[start : start + width]
-            shared = len(its.intersection(window))
-            if (dice := 2 * shared / (len(set(window)) + len(its))) >= min_dice:
+            if -(match := compared(set(window), name, its, required))[1] >= min_dice:
                 hits = [place for place, pair in enumerate(window, start) if pair in its]
-                found.append((-shared * dice, -dice, name, hits[0], hits[-1]))
+                found.append((match, hits[0], hits[-1]))
     taken = set()
-    for _, minus_dice, name, first, last in sorted(found):
+    for match, first, last in sorted(found):
         if taken.isdisjoint(range(first, last + 1)):
             taken.update(range(first, last + 1))
-            yield minus_dice, name
+            yield match
 
 
 def by_hand(text, min_dice):
     """Every passage and window against every template, without any bound."""
-    wordings = [(licence, bigrams(wording)) for licence, wording in TEMPLATES]
     matches = list(windows_by_hand(text, min_dice))
     parts = [*text.split("\n"), *text.split("\n\n")]
     sentences = [sentence for part in parts for sentence in regex.split(r"[.!?]\s", part)]
     for own in map(bigrams, {text, *parts, *sentences}):
-        best = min((-2 * len(own & its) / (len(own) + len(its)), name) for name, its in wordings)
-        matches += [best] if -best[0] >= min_dice else []
+        best = min((compared(own, *each[:3]) for each in WORDINGS), key=lambda match: match[1:])
+        matches += [best] if -best[1] >= min_dice else []
     if not matches:
         return None, None, []
-    return min(matches)[1], -min(matches)[0], sorted({name for _, name in matches})
+    return min(matches)[2], -min(matches)[1], sorted({name for *_, name in matches})
+
+
+# The published licence texts that Debian and its descendants install, by their file names there.
+PUBLISHED = {
+    "Apache-2.0": "Apache-2.0",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1": "GPL-1.0",
+    "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0",
+    "LGPL-2": "LGPL-2.0",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+def test_each_published_text_is_its_own_licence_and_no_other(spark):
+    installed = Path("/usr/share/common-licenses").glob("*")
+    files = [file for file in installed if file.name in PUBLISHED]
+    if not files:
+        pytest.skip("needs the system's licence texts")
+    found = scan_licences(table(spark, numbered(file.read_text() for file in files))).collect()
+    for file, row in zip(files, sorted(found)):
+        stated = [name for name in row["licences"] if not name.startswith("LicenseRef")]
+        assert (row["licence"], stated) == (PUBLISHED[file.name], [PUBLISHED[file.name]])
+
+
+def test_another_version_is_never_reported(spark):
+    cases = {
+        "Licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "It is licensed under the GNU General Public License v3.0 or later": ["GPL-3.0"],
+        "Licensed under the GNU General Public License, version 2.7": [],
+        "Licensed under the GNU Affero General Public License, version 1": [],
+        "Photos are licensed under CC BY-NC-SA 3.0.": ["CC-BY-NC-SA-3.0"],
+        "This work is licensed under CC BY-NC-SA 1.0.": [],
+        "This project is licensed under the Eclipse Public License, version 2.0": [],
+        "This project is licensed under the Zlib License": [],
+        "The tool is licensed under the ISC License": ["ISC"],
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        FULL_TEXTS["GPL-3.0"].replace("version 3", "version 4"): [],
+    }
+    found = scan_licences(table(spark, numbered(cases))).collect()
+    assert [row["licences"] for row in sorted(found)] == list(cases.values())
 
 
 def test_notices_and_wrapped_headers_are_told_apart(spark):
@@ -124,7 +182,7 @@ def test_the_bounds_lose_no_match(spark, min_dice):
     draw = random.Random(0)
     texts = [
         f"{edited(text, n, draw.randint(0, len(text.split()) // 4))} {prose(n, draw.randint(0, 4))}"
-        for n, (_, text) in enumerate(TEMPLATES)
+        for n, (_, text, _) in enumerate(TEMPLATES)
     ]
     rows = numbered(texts) + ODD_ROWS
     expected = [(doc_id, *by_hand(text or "", min_dice)) for doc_id, text, *_ in rows]
