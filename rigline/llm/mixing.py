@@ -17,15 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigline.functions.aggregates import sum_or_zero
 from rigline.functions.columns import quoted
 from rigline.llm.columns import WORD, keyed_documents, once_per_copy, row_key, whole_text
 from rigline.llm.splitting_tree import deal_to_shards
 from rigline.operators.keyed import attach
+from rigline.operators.ordered import balanced, gapless_index
+from rigline.operators.rows import nulls_last
 from rigline.sources.scratch import stage
 
-# Sources are sorted in one task, listed in every node of the tree, and broadcast.
-MAX_SOURCES = 100_000
-
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _STRIDE = 999_999_999_999_999_989
 # A source's stream is summed in 256 regions of 256 stretches, so no task gets a whole source.
@@ -65,9 +65,11 @@ def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
     words ``taken`` with repeats counted, and the ``shards`` that get a copy. Documents are taken
     whole, so a source misses its target by half a document at most. Null is a source of its own,
     and documents without words are never taken. Repeated rows all count and are taken together.
-    The result depends on the rows and the recipe only.
+    The result depends on the rows and the recipe only, and there may be any number of sources.
+    Texts of any length count whole, other columns are ignored whatever they are called, and an
+    empty table gives an empty result.
     """
-    placed = _placements(docs, mix).groupBy("row", "size", "copies", "source_size", "target")
+    placed = _placements(docs, mix)[0].groupBy("row", "size", "copies", "source_size", "target")
     taken = placed.agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     words = (F.col("size") * F.size("shards")).alias("taken")
     rows = once_per_copy(taken)
@@ -77,18 +79,18 @@ def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix, shard_column: str | None = None) -> DataFrame:
     """The mix of :func:`mix_report`: the rows with all their columns, as often as they are taken.
 
-    Each shard lies in one partition, in shuffled order. Its number is added, or replaces a column,
-    if ``shard_column`` is given.
+    Each shard is the partition of the same number, in shuffled order. That number is added, or
+    replaces a column, if ``shard_column`` is given.
     """
-    placements = _placements(docs, mix).where("shard IS NOT NULL").select("row", "epoch", "shard")
+    placements, shards = _placements(docs, mix)
     document = F.col("document")
     if shard_column is not None:
         document = document.withField(quoted(shard_column), F.col("shard"))
     return (
         keyed_documents(docs, _row_key())
-        .join(placements, "row")
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.xxhash64(F.lit(mix.seed), "epoch", "row"))
+        .join(placements.where("shard IS NOT NULL").select("row", "epoch", "shard"), "row")
+        .repartitionById(shards, F.col("shard").cast("int"))
+        .sortWithinPartitions(F.xxhash64(F.lit(mix.seed), "epoch", "row"))
         .select(document.alias("document"))
         .select("document.*")
     )
@@ -102,22 +104,23 @@ def _row_key() -> Column:
     return row_key(_source())
 
 
-def _placements(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row per document and ``epoch`` with its ``shard``; both are null if it is never taken."""
+def _placements(docs: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
+    """One row per document and ``epoch`` with its ``shard``, and the number of shards.
+
+    Both columns are null for a document that is never taken.
+    """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     sizes = stage(docs.select(_row_key(), _source().alias("source"), size))
-    totals = stage(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    n_sources, n_words = totals.agg(F.count("*"), F.sum("source_size")).first()
-    if n_sources > MAX_SOURCES:
-        raise ValueError(f"{n_sources} sources are more than the {MAX_SOURCES} that can be mixed.")
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    numbered = stage(gapless_index(*balanced(totals, [], nulls_last("source")), "source_no"))
 
-    budget = mix.budget * (n_words or 0)
-    sources = stage(_with_quotas(totals, mix, budget))
+    budget = mix.budget * numbered.agg(sum_or_zero("source_size")).first()[0]
+    sources = _with_quotas(numbered, mix, budget)
     shards = max(mix.min_shards, math.ceil(budget / mix.shard_words))
     draws = stage(deal_to_shards(sources, shards, mix.seed))
 
-    streams = attach(_with_midpoints(sizes, mix.seed), F.broadcast(sources), ["source"])
-    return _with_draws(streams, mix).join(draws, ["source_no", "draw"], "left")
+    streams = attach(_with_midpoints(sizes, mix.seed), sources, ["source"])
+    return _with_draws(streams, mix).join(draws, ["source_no", "draw"], "left"), shards
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
@@ -131,26 +134,23 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     return F.coalesce(of_null, F.try_element_at(listed, F.col("source")), F.lit(0.0))
 
 
-def _with_quotas(totals: DataFrame, mix: Mix, budget: float) -> DataFrame:
+def _with_quotas(sources: DataFrame, mix: Mix, budget: float) -> DataFrame:
     """Each source's ``target`` in words and ``quota`` in blocks.
 
-    Sources run out in the order of their supply per weight. Each proposes the words per weight that
-    would use up the budget if just those before it ran out, and the greatest proposal holds.
+    What the sources that run out at some level of words per weight leave of the budget gives the
+    next level. That is Newton's method on a concave function, and rises to the answer in few steps.
     """
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    supply = F.col("source_size") * mix.max_epochs
-    order = F.struct(F.col("weight") == 0, F.try_divide(supply, F.col("weight")), "source_no")
-    spent = F.sum(supply).over(Window.orderBy(order)) - supply
-    sharing = F.sum("weight").over(Window.orderBy(order.desc()))
-    level = F.coalesce(F.max("proposal").over(Window.partitionBy()), F.lit(0.0))
-    return (
-        totals.withColumn("source_no", number)
-        .withColumn("weight", _weight(mix.weights))
-        .withColumn("proposal", F.try_divide(budget - spent, sharing))
-        .withColumn("target", F.least(supply, level * F.col("weight")))
-        .withColumn("quota", F.ceil(F.col("target") / mix.block_words))
-        .drop("weight", "proposal")
-    )
+    supply, weight, level = F.col("source_size") * mix.max_epochs, _weight(mix.weights), 0.0
+    while True:
+        runs_out = supply <= level * weight
+        # Decimals add up to the same in any order.
+        parts = [F.when(runs_out, supply), F.when(~runs_out, weight.cast("decimal(38, 18)"))]
+        spent, sharing = sources.agg(*map(sum_or_zero, parts)).first()
+        if not sharing or (higher := (budget - spent) / float(sharing)) <= level:
+            break
+        level = higher
+    target = F.least(supply, level * weight)
+    return sources.withColumns({"target": target, "quota": F.ceil(target / mix.block_words)})
 
 
 def _with_midpoints(sizes: DataFrame, seed: int) -> DataFrame:

@@ -5,6 +5,9 @@ of the shards a uniformly random subset of the right size, and the rest to the r
 shards' contents are then distributed as after a global shuffle, although no quota is missed by even
 one block (Sanders et al., 2018). Nodes are rows and draws are built-in expressions, seeded by their
 place in the tree, so every attempt of a task gives the same answer.
+
+No node lists more than a few sources. More are bundled: each bundle is dealt out as one source, and
+a tree of its own deals its members to the bundle's draws. The distribution stays the same.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,31 +15,48 @@ from pyspark.sql import functions as F
 
 from rigline.functions.columns import named, quotient, stacked
 from rigline.llm.columns import let, uniform
+from rigline.sources.scratch import stage
 
-_LEVELS_PER_SHUFFLE = 6
+_LEVELS_PER_SHUFFLE = 4
+_SOURCES_PER_NODE = 32
 
 
 def deal_to_shards(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Give each ``source_no`` the draws 0 to ``quota - 1``, and each ``draw`` a ``shard``.
 
-    Shards differ in size by one draw at most. A node lists all sources, so they must be few.
+    Sources are numbered from 0. Shards differ in size by one draw at most.
     """
-    nodes = quotas.agg(F.sort_array(F.collect_list(F.struct("source_no", "quota"))).alias("all"))
-    nodes = nodes.select(
+    members = F.sort_array(F.collect_list(F.struct("source_no", "quota"))).alias("members")
+    bundle = quotient(F.col("source_no"), _SOURCES_PER_NODE).alias("bundle")
+    bundles = stage(quotas.groupBy(bundle).agg(members, F.sum("quota").alias("total")))
+    last, greatest = bundles.agg(F.max("bundle"), F.max("total")).first()
+    if not last:
+        return _deal(bundles, F.lit(shards), shards, seed).drop("bundle")
+    # With one shard per draw, a member's shard is its place among the draws of its bundle.
+    places = _deal(bundles, F.col("total"), greatest, seed).withColumnRenamed("shard", "place")
+    above = deal_to_shards(bundles.selectExpr("bundle source_no", "total quota"), shards, seed + 1)
+    dealt = places.join(above.toDF("bundle", "place", "shard"), ["bundle", "place"])
+    return dealt.select("source_no", "draw", "shard")
+
+
+def _deal(bundles: DataFrame, shards: Column, most_shards: int, seed: int) -> DataFrame:
+    """One tree per bundle, which deals the quotas of its members to its number of shards."""
+    tasks = bundles.sparkSession.sparkContext.defaultParallelism
+    nodes = bundles.select(
+        "bundle",
         F.lit(0).cast("long").alias("shard"),
-        F.lit(shards).cast("long").alias("width"),
-        F.col("all.source_no").alias("source_no"),
-        F.transform("all.quota", lambda quota: quota * 0).alias("first"),
-        F.col("all.quota").alias("quota"),
+        shards.cast("long").alias("width"),
+        F.expr("transform(members, m -> (m.source_no, 0L AS first, m.quota)) AS members"),
     )
     left, children = _left_quotas(seed), _children()
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("left", left).select("source_no", children).where("width > 0")
+    for level in range(max(most_shards - 1, 0).bit_length()):
+        # Nodes are small but stand for much work, so their partitions must not be coalesced.
         if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition("shard")
-    leaves = nodes.select("shard", F.inline(F.arrays_zip("source_no", "first", "quota")))
+            nodes = nodes.repartition(tasks, "bundle", "shard")
+        nodes = nodes.withColumn("left", left).select("bundle", children).where("width > 0")
+    leaves = nodes.select("bundle", "shard", F.inline("members")).where("quota > 0")
     draws = F.explode(F.sequence("first", F.col("first") + F.col("quota") - 1))
-    return leaves.where("quota > 0").select("source_no", draws.alias("draw"), "shard")
+    return leaves.select("bundle", "source_no", draws.alias("draw"), "shard")
 
 
 def hypergeometric(marked: Column, total: Column, drawn: Column, key: Column) -> Column:
@@ -76,30 +96,30 @@ def _left_quotas(seed: int) -> Column:
 
     def take(so_far: Column, quota: Column) -> Column:
         total, wanted, taken = so_far["total"], so_far["wanted"], so_far["taken"]
-        key = F.xxhash64(F.lit(seed), "shard", "width", F.size(taken))
+        key = F.xxhash64(F.lit(seed), "bundle", "shard", "width", F.size(taken))
         return let(
             hypergeometric(quota, total, wanted, key),
             lambda count: state(total - quota, wanted - count, F.array_append(taken, count)),
         )
 
-    total = F.aggregate("quota", F.lit(0).cast("long"), lambda so_far, quota: so_far + quota)
+    quotas = F.col("members.quota")
+    total = F.aggregate(quotas, F.lit(0).cast("long"), lambda so_far, quota: so_far + quota)
     spare = F.least(total % F.col("width"), _left_width())
     wanted = quotient(total, F.col("width")) * _left_width() + spare
-    return F.aggregate("quota", state(total, wanted, F.array().cast("array<long>")), take)["taken"]
+    return F.aggregate(quotas, state(total, wanted, F.array().cast("array<long>")), take)["taken"]
 
 
 def _children() -> Column:
+    def members(first: str, quota: str) -> Column:
+        """Only the sources of which a child gets any."""
+        member = f"(m.source_no, {first} AS first, {quota} AS quota)"
+        return F.expr(f"filter(zip_with(members, left, (m, n) -> {member}), m -> m.quota > 0)")
+
     return stacked(
-        {
-            "shard": F.col("shard"),
-            "width": _left_width(),
-            "first": F.col("first"),
-            "quota": F.col("left"),
-        },
+        {"shard": F.col("shard"), "width": _left_width(), "members": members("m.first", "n")},
         {
             "shard": F.col("shard") + _left_width(),
             "width": F.col("width") - _left_width(),
-            "first": F.zip_with("first", "left", lambda first, left: first + left),
-            "quota": F.zip_with("quota", "left", lambda quota, left: quota - left),
+            "members": members("m.first + n", "m.quota - n"),
         },
     )

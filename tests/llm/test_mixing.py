@@ -81,6 +81,22 @@ def test_the_tree_deals_every_draw_once_into_equal_shards(spark):
     assert 10 < min(of_last_source) < max(of_last_source) < 45
 
 
+def test_bundled_sources_are_dealt_as_evenly_as_by_a_shuffle(spark):
+    quotas = spark.range(1100).selectExpr("id AS source_no", "if(id = 7, 800, id % 3) AS quota")
+    dealt = deal_to_shards(quotas, 4, seed=1).collect()
+    draws = [(source, n) for source, quota in quotas.collect() for n in range(quota)]
+    assert bag(row[:2] for row in dealt) == bag(draws)
+    assert sorted(Counter(row["shard"] for row in dealt).values()) == [474, 474, 475, 475]
+    together = Counter(Counter((row[0], row[2]) for row in dealt if row[0] % 3 == 2).values())
+    assert together[2] == pytest.approx(366 / 4, abs=25)
+
+
+def test_a_source_per_document_is_no_burden(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "'a b' AS text", "string(id) AS source")
+    found = mix_report(docs, Mix((1, 0, 0, 0), budget=0.25)).groupBy("taken").count().collect()
+    assert sorted(found) == [(0, 90_000), (2, 30_000)]
+
+
 def test_draws_follow_the_hypergeometric_distribution(spark):
     marked, total, drawn = (F.lit(n).cast("long") for n in (7, 12, 8))
     draws = spark.range(20_000).select(hypergeometric(marked, total, drawn, F.col("id")).alias("k"))
