@@ -6,9 +6,11 @@ the best total, less a penalty for every switch, so that a stray word does not s
 foreign sentence does. Training counts all labelled texts, and neither step shuffles any text.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,11 @@ UNDETERMINED = "und"
 _LEAST_SCRIPT_USE = 0.05
 # The share of each language's n-gram distribution that is taken from the mean of all languages.
 _SMOOTHING = 0.01
+# The bytes of text that are scored at once, times the number of languages.
+_SCORED_BYTES = 1 << 25
 
 _LABELS = "lang_pred STRING, score DOUBLE, spans ARRAY<STRUCT<start: INT, end: INT, lang: STRING>>"
+_SPAN = {"start": pa.int64(), "end": pa.int64(), "lang": pa.string()}
 
 
 @dataclass(frozen=True)
@@ -46,19 +51,21 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, buckets: int = 1 << 16) -> LanguageModel:
     """Count the scripts and the hashed n-grams of every ``text`` that has a ``lang``.
 
-    Repeated rows count repeatedly. A language whose texts have no letter is not learned.
+    Repeated rows count repeatedly. A language whose texts have no letter is not learned. Every task
+    gets the model, so it has a fixed greatest size. Where the languages are too many to have
+    ``buckets`` each, they share that size equally; every n-gram is still counted.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    width = N_SCRIPTS + buckets
-    found = labelled.select("lang").distinct().take(MAX_COUNTERS // width + 1)
-    if len(found) * width > MAX_COUNTERS:
-        raise ValueError(f"{len(found)} or more languages need fewer than {buckets} buckets each.")
-    languages = sorted(row["lang"] for row in found)
+    names = labelled.select("lang").distinct()
+    width = min(N_SCRIPTS + buckets, MAX_COUNTERS // max(names.count(), 1))
+    if (buckets := width - N_SCRIPTS) < 1:
+        raise ValueError("The values of lang are too many to be languages.")
+    languages = sorted(row["lang"] for row in names.collect())
 
     def count(piece: pa.RecordBatch, counters: np.ndarray) -> None:
         for language in piece["lang"].unique():
             words = Words.of(piece["text"].filter(pc.equal(piece["lang"], language)))
-            own = counters.reshape(-1, width)[languages.index(language.as_py())]
+            own = counters.reshape(-1, width)[bisect_left(languages, language.as_py())]
             if len(words.codes):
                 own += _counts(spell(words.vocabulary, buckets), np.bincount(words.codes), buckets)
 
@@ -87,9 +94,10 @@ def identify_languages(
     Spans are half-open ranges of word numbers with their ``lang``. A tie goes to the language that
     had more training text, and so does a text in a script that no language uses, with score 0. A
     text that is null or has no letter is ``und`` with score 0, as is every text under an empty
-    model.
+    model. Texts of any length are read whole, and repeated rows get the same result. Other columns
+    are ignored whatever they are called, and an empty table gives an empty result.
     """
-    label = partial(_label_texts, model=model, penalty=switch_penalty)
+    label = partial(_label_in_parts, model=model, penalty=switch_penalty)
     return map_values(docs, whole_text(), label, _LABELS, keep)
 
 
@@ -101,10 +109,19 @@ def _counts(spellings: Spellings, uses: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate([scripts, grams]).astype(np.int64)
 
 
+def _label_in_parts(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
+    """Each word has a score per language, so the more languages, the fewer texts at a time."""
+    scores = offsets_of(pc.binary_length(texts).to_numpy())[:-1] * len(model.languages)
+    parts = pairwise(run_offsets(scores // _SCORED_BYTES))
+    labelled = (_label_texts(texts[start:end], model, penalty) for start, end in parts)
+    return [pa.concat_arrays(column) for column in zip(*labelled)]
+
+
 def _label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
     words = Words.of(texts)
     if not model.languages or not len(words.codes):
-        return [[UNDETERMINED] * len(texts), [0.0] * len(texts), [[]] * len(texts)]
+        nothing = pa.scalar([], pa.list_(pa.struct(_SPAN)))
+        return [pa.repeat(value, len(texts)) for value in (UNDETERMINED, 0.0, nothing)]
     spellings = spell(words.vocabulary, model.gram_scores.shape[1])
     owners, letters = owners_of(words.sizes), spellings.letters[words.codes]
     is_candidate = model.uses_script[:, spellings.script] & (spellings.letters > 0)
@@ -127,9 +144,10 @@ def _label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Colum
     first, last = scored[runs[:-1]], scored[runs[1:] - 1]
     bounds = [first - words.offsets[owners[first]], last + 1 - words.offsets[owners[first]]]
     languages = names.take(path[runs[:-1]])
-    spans = pa.StructArray.from_arrays([*bounds, languages], ["start", "end", "lang"])
+    spans = pa.StructArray.from_arrays([*bounds, languages], list(_SPAN))
     span_offsets = offsets_of(np.bincount(owners[first], minlength=len(texts)))
-    return [main, votes.max(axis=1) / np.maximum(all_letters, 1), list_array(span_offsets, spans)]
+    shares = pa.array(votes.max(axis=1) / np.maximum(all_letters, 1))
+    return [main, shares, list_array(span_offsets, spans)]
 
 
 def _word_scores(spellings: Spellings, gram_scores: np.ndarray) -> np.ndarray:

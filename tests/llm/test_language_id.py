@@ -1,4 +1,7 @@
-from itertools import pairwise, product
+import random
+from collections import Counter
+from functools import cache
+from itertools import batched, chain, pairwise, product
 
 import numpy as np
 import pytest
@@ -61,6 +64,56 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert labels(spark, model, []) == []
 
 
+def test_a_thousand_languages_are_learned_and_told_apart(spark):
+    def sentence(lang, seed):
+        return " ".join(random.Random(seed).choices(prose(lang, 8).split(), k=30))
+
+    rows = [(n, sentence(n, 0), f"l{n}", None) for n in range(1000)]
+    unseen = [sentence(n, 1) for n in range(1000)]
+    found = labels(spark, fit_language_model(table(spark, rows)), unseen)
+    assert [lang for lang, _, _ in found] == [row[2] for row in rows]
+
+
+def test_a_tie_goes_to_the_language_with_more_text(spark):
+    rows = numbered(["same words"], "aa") + numbered(["same words"] * 2, "zz")
+    assert labels(spark, fit_language_model(table(spark, rows)), ["words"])[0][0] == "zz"
+
+
+def test_predictions_equal_counting_and_trying_every_path_by_hand(spark):
+    def grams(word):
+        """The n-grams that end at each letter and at the word's end, cut off at its beginning."""
+        ends = range(1, len(word) + 2)
+        return [(n, f"{word} "[max(end - n, 0) : end]) for end in ends for n in (1, 2, 3, 4)]
+
+    alphabets = {"aa": "aaabbc", "bb": "abbccc", "cc": "абв"}
+    texts = {lang: prose(lang, 3000 - n, own) for n, (lang, own) in enumerate(alphabets.items())}
+    counts = {lang: Counter(chain(*map(grams, text.split()))) for lang, text in texts.items()}
+
+    @cache
+    def score(word, lang):
+        if word.isascii() != alphabets[lang].isascii():
+            return -np.inf
+        shares = np.array([[own[g] / own.total() for g in grams(word)] for own in counts.values()])
+        return np.log(0.99 * shares[[*counts].index(lang)] / shares.mean(axis=0) + 0.01).sum() / 4
+
+    def by_hand(words):
+        def total(path):
+            return sum(map(score, words, path)) - 0.5 * sum(a != b for a, b in pairwise(path))
+
+        letters = Counter()
+        for word, lang in zip(words, max(product(texts, repeat=len(words)), key=total)):
+            letters[lang] += len(word)
+        main = max(model.languages, key=letters.__getitem__)
+        return main, pytest.approx(letters[main] / letters.total())
+
+    mixed = random.Random(0).choices([*alphabets.values()], k=200)
+    asked = [*batched((prose(n, 1, own) for n, own in enumerate(mixed)), 5)]
+    rows = [(0, text, lang, None) for lang, text in texts.items()]
+    model = fit_language_model(table(spark, rows), buckets=1 << 22)
+    found = identify_languages(table(spark, numbered(map(" ".join, asked))), model, 0.5).collect()
+    assert [row[1:3] for row in sorted(found)] == [*map(by_hand, asked)]
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     draw = np.random.default_rng(0)
     offsets = offsets_of(draw.integers(0, 7, size=40))
