@@ -1,24 +1,32 @@
-"""A gated-attention network over bags of vectors (Ilse, Tomczak and Welling, 2018).
+"""A gated-attention network over bags of instances (Ilse, Tomczak and Welling, 2018).
 
-Each instance is encoded, a gate and a softmax within its bag give it a weight, and the weighted
-mean of the encodings is scored. Only bags have labels; the weights learn which instances decide
-them.
+Each instance is encoded from its features and the mean embedding of its words. A gate and a
+softmax within its bag give it a weight, and the weighted mean of the encodings is scored. Only bags
+have labels; the weights learn which instances decide them.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from rigline.llm.arrays import offsets_of, owners_of, ranges
 
-_ENCODING_SIZE, _ATTENTION_SIZE = 32, 16
+_EMBEDDING_SIZE, _ENCODING_SIZE, _ATTENTION_SIZE = 2, 32, 16
 _STEPS, _BAGS_PER_STEP = 1000, 64
 _LEARNING_RATE, _WEIGHT_PENALTY = 0.02, 1e-4
 
 
+class Instances(NamedTuple):
+    """One row of dense ``features`` and one of ``words``, as numbers of buckets, per instance."""
+
+    features: np.ndarray
+    words: np.ndarray
+
+
 class _Pass(NamedTuple):
     """The values of a forward pass that its gradients need."""
 
+    embedded: np.ndarray
     encodings: np.ndarray
     signals: np.ndarray
     gates: np.ndarray
@@ -28,8 +36,10 @@ class _Pass(NamedTuple):
 
 
 class GatedAttention(NamedTuple):
-    """The parameters. Bag ``i`` is ``instances[offsets[i]:offsets[i + 1]]`` and is never empty."""
+    """The parameters. Bag ``i`` has the instances ``offsets[i]:offsets[i + 1]``, at least one."""
 
+    embeddings: np.ndarray
+    word_encoder: np.ndarray
     encoder: np.ndarray
     encoder_bias: np.ndarray
     signal: np.ndarray
@@ -39,7 +49,7 @@ class GatedAttention(NamedTuple):
     scorer_bias: np.ndarray
 
     @classmethod
-    def initial(cls, n_features: int, random: np.random.Generator) -> "GatedAttention":
+    def initial(cls, n_features: int, n_buckets: int, random: np.random.Generator) -> Self:
         """A network that scores every bag 0.5."""
 
         def drawn(*shape: int) -> np.ndarray:
@@ -47,25 +57,30 @@ class GatedAttention(NamedTuple):
 
         gating = (drawn(_ENCODING_SIZE, _ATTENTION_SIZE) for _ in range(2))
         encoder, zeros = drawn(n_features, _ENCODING_SIZE), np.zeros(_ENCODING_SIZE)
-        return cls(encoder, zeros, *gating, drawn(_ATTENTION_SIZE), zeros, np.zeros(1))
+        words = np.zeros((_EMBEDDING_SIZE, n_buckets)), drawn(_EMBEDDING_SIZE, _ENCODING_SIZE)
+        return cls(*words, encoder, zeros, *gating, drawn(_ATTENTION_SIZE), zeros, np.zeros(1))
 
-    def forward(self, instances: np.ndarray, offsets: np.ndarray) -> _Pass:
+    def forward(self, instances: Instances, offsets: np.ndarray) -> _Pass:
         """Among others, each bag's ``scores`` from 0 to 1 and each instance's ``weights``."""
         starts, bags = offsets[:-1], owners_of(np.diff(offsets))
-        encodings = np.tanh(instances @ self.encoder + self.encoder_bias)
+        features, words = instances
+        embedded = np.column_stack([row[words].mean(axis=1) for row in self.embeddings])
+        inputs = features @ self.encoder + embedded @ self.word_encoder
+        encodings = np.tanh(inputs + self.encoder_bias)
         signals, gates = np.tanh(encodings @ self.signal), _sigmoid(encodings @ self.gate)
         energies = (signals * gates) @ self.attention
         weights = np.exp(energies - np.maximum.reduceat(energies, starts)[bags])
         weights /= np.add.reduceat(weights, starts)[bags]
         pooled = np.add.reduceat(weights[:, None] * encodings, starts)
         scores = _sigmoid(pooled @ self.scorer + self.scorer_bias)
-        return _Pass(encodings, signals, gates, weights, pooled, scores)
+        return _Pass(embedded, encodings, signals, gates, weights, pooled, scores)
 
     def gradients(
-        self, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+        self, instances: Instances, offsets: np.ndarray, labels: np.ndarray
     ) -> "GatedAttention":
         """The slope of the bags' mean cross-entropy in every parameter."""
-        encodings, signals, gates, weights, pooled, scores = self.forward(instances, offsets)
+        outcome = self.forward(instances, offsets)
+        embedded, encodings, signals, gates, weights, pooled, scores = outcome
         bags = owners_of(np.diff(offsets))
         d_logits = (scores - labels) / len(labels)
         d_encodings = np.outer(weights * d_logits[bags], self.scorer)
@@ -74,8 +89,13 @@ class GatedAttention(NamedTuple):
         d_signals, d_gates = d_gated * (1 - signals**2), d_gated * signals * (1 - gates)
         d_encodings += d_signals @ self.signal.T + d_gates @ self.gate.T
         d_inputs = d_encodings * (1 - encodings**2)
+        words, width = instances.words.ravel(), instances.words.shape[1]
+        d_words = np.repeat(self.word_encoder @ d_inputs.T / width, width, axis=1)
+        n_buckets = self.embeddings.shape[1]
         return GatedAttention(
-            encoder=instances.T @ d_inputs,
+            embeddings=np.array([np.bincount(words, row, n_buckets) for row in d_words]),
+            word_encoder=embedded.T @ d_inputs,
+            encoder=instances.features.T @ d_inputs,
             encoder_bias=d_inputs.sum(axis=0),
             signal=encodings.T @ d_signals,
             gate=encodings.T @ d_gates,
@@ -86,18 +106,20 @@ class GatedAttention(NamedTuple):
 
 
 def fit_attention(
-    instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray, seed: int
+    instances: Instances, offsets: np.ndarray, labels: np.ndarray, n_buckets: int, seed: int
 ) -> GatedAttention:
     """Train on bags with labels 0 and 1, by Adam on random batches with a falling rate."""
     random = np.random.default_rng(seed)
-    network = GatedAttention.initial(instances.shape[1], random)
+    features, words = instances
+    network = GatedAttention.initial(features.shape[1], n_buckets, random)
     if not len(labels):
         return network
-    centre, sizes = instances.mean(axis=0), np.diff(offsets)
+    centre, sizes = features.mean(axis=0), np.diff(offsets)
     means, squares = [0.0] * len(network), [0.0] * len(network)
     for step in range(1, _STEPS + 1):
         bags = random.integers(len(labels), size=_BAGS_PER_STEP)
-        batch = instances[ranges(offsets[bags], sizes[bags])] - centre
+        rows = ranges(offsets[bags], sizes[bags])
+        batch = Instances(features[rows] - centre, words[rows])
         slopes = network.gradients(batch, offsets_of(sizes[bags]), labels[bags])
         rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         moved = []

@@ -1,4 +1,4 @@
-"""Cutting texts into passages, and describing each passage by a vector of shares."""
+"""Cutting texts into passages, and describing each passage by a vector of shares and its words."""
 
 import string
 
@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 
 from rigline.llm.arrays import offsets_of, owners_of, ranges
+from rigline.llm.attention import Instances
 from rigline.llm.batches import flat_bytes
 from rigline.llm.words import Words, combined, over_windows
 
@@ -20,14 +21,15 @@ _KIND_OF_BYTE = np.array(
     [[byte in kind for kind in _BYTE_KINDS].index(True) for byte in range(256)]
 )
 _WORD_LENGTHS = 16
-_WORD_BUCKETS = 64
 _REPEAT_LENGTHS = (1, 2, 5)
 
-N_FEATURES = len(_BYTE_KINDS) + _WORD_LENGTHS + _WORD_BUCKETS + len(_REPEAT_LENGTHS) + 2
+N_FEATURES = len(_BYTE_KINDS) + _WORD_LENGTHS + len(_REPEAT_LENGTHS) + 2
+# Words are hashed into this many buckets. The first stands for the empty places of a short passage.
+WORD_BUCKETS = 1 << 16
 
 
-def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """One row of :data:`N_FEATURES` numbers from 0 to 1 per passage, and each text's offsets.
+def describe_passages(texts: pa.Array, passage_words: int) -> tuple[Instances, np.ndarray]:
+    """Each passage's :data:`N_FEATURES` numbers from 0 to 1 and words, and each text's offsets.
 
     Every word lies in one passage. A text's passages are equally long, with at most
     ``passage_words`` words, and a text without words has one passage of zeros.
@@ -57,9 +59,10 @@ def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray,
     shares = [
         histogram(np.repeat(passages, lengths), _KIND_OF_BYTE[data], len(_BYTE_KINDS)),
         histogram(passages, np.minimum(lengths, _WORD_LENGTHS) - 1, _WORD_LENGTHS),
-        histogram(passages, fingerprints.view(np.int64) % _WORD_BUCKETS, _WORD_BUCKETS),
         *(share(seen_before(length)) for length in _REPEAT_LENGTHS),
         share(pairs[words.codes[pairs] == words.codes[pairs + 1]]),
         sizes / passage_words,
     ]
-    return np.sqrt(np.column_stack(shares), dtype=np.float32), offsets
+    buckets = np.zeros((len(sizes), passage_words), np.uint16)
+    buckets[passages, ranges(0, sizes)] = 1 + fingerprints % np.uint64(WORD_BUCKETS - 1)
+    return Instances(np.sqrt(np.column_stack(shares), dtype=np.float32), buckets), offsets

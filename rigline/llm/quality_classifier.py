@@ -13,18 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigline.llm.attention import GatedAttention, fit_attention
+from rigline.llm.attention import GatedAttention, Instances, fit_attention
 from rigline.llm.batches import Columns, binary_array, flat_bytes, list_array, map_values
 from rigline.llm.columns import whole_text
-from rigline.llm.passages import N_FEATURES, describe_passages
+from rigline.llm.passages import N_FEATURES, WORD_BUCKETS, describe_passages
 from rigline.operators.keyed import first_per_key
 from rigline.sources.scratch import scratch_scope, stage
 
 # The ids of the training sample are broadcast and ordered in one task.
 MAX_SAMPLE_DOCUMENTS = 1_000_000
 
-_STORED = np.dtype(np.float16)
-
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -62,10 +60,12 @@ def fit_quality_model(
         .limit(max_documents)
     )
 
+    record = np.dtype([("features", "<f2", (N_FEATURES,)), ("words", "<u2", (passage_words,))])
+
     def describe(texts: pa.Array) -> Columns:
-        features, offsets = describe_passages(texts, passage_words)
-        stored = binary_array(offsets * N_FEATURES * _STORED.itemsize, features.astype(_STORED))
-        return [np.diff(offsets), stored]
+        passages, offsets = describe_passages(texts, passage_words)
+        records = np.rec.fromarrays(passages, record).tobytes()
+        return [np.diff(offsets), binary_array(offsets * record.itemsize, records)]
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with scratch_scope():
@@ -77,9 +77,9 @@ def fit_quality_model(
         sample = bags.join(fitting, "doc_id").toArrow().sort_by("total")
 
     data, offsets = flat_bytes(sample["bag"].combine_chunks())
-    features = data.view(_STORED).reshape(-1, N_FEATURES).astype(np.float32)
-    offsets //= N_FEATURES * _STORED.itemsize
-    network = fit_attention(features, offsets, sample["label"].to_numpy(), seed)
+    records, offsets = data.view(record), offsets // record.itemsize
+    passages = Instances(records["features"].astype(np.float32), records["words"])
+    network = fit_attention(passages, offsets, sample["label"].to_numpy(), WORD_BUCKETS, seed)
     return QualityModel(network, passage_words)
 
 
@@ -88,12 +88,14 @@ def score_quality(
 ) -> DataFrame:
     """``keep``, the probability of label 1 as ``score``, and the ``attention`` on each passage.
 
-    Null, empty and blank texts are one empty passage, and all get the same score.
+    Null, empty and blank texts are one empty passage, and all get the same score, as repeated rows
+    do. A text of any length is scored whole, and equal passages share their attention equally.
+    Other columns are ignored whatever they are called, and an empty table gives an empty result.
     """
 
     def score(texts: pa.Array) -> Columns:
-        features, offsets = describe_passages(texts, model.passage_words)
-        outcome = model.network.forward(features, offsets)
+        passages, offsets = describe_passages(texts, model.passage_words)
+        outcome = model.network.forward(passages, offsets)
         return [outcome.scores, list_array(offsets, outcome.weights.astype(np.float32))]
 
     return map_values(docs, whole_text(), score, "score DOUBLE, attention ARRAY<FLOAT>", keep)

@@ -1,7 +1,13 @@
+import math
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from rigline.llm.attention import GatedAttention
+from rigline.llm.attention import GatedAttention, Instances
+from rigline.llm.passages import WORD_BUCKETS, describe_passages
 from rigline.llm.quality_classifier import fit_quality_model, score_quality
 from tests.llm.corpus import ODD_ROWS, numbered, prose, table
 
@@ -34,6 +40,35 @@ def test_one_bad_passage_sinks_an_unseen_document_and_draws_the_attention(spark,
             assert score > 0.7
 
 
+def test_classes_that_differ_only_in_their_words_are_told_apart(spark):
+    draw, vocabularies = random.Random(0), [prose(name, 5000).split() for name in ("bad", "good")]
+    texts = [" ".join(draw.choices(vocabularies[n % 2], k=80)) for n in range(900)]
+    docs = table(spark, numbered(texts))
+    model = fit_quality_model(docs, table(spark, [(n, n % 2) for n in range(600)], LABELS))
+    held_out = score_quality(docs.where("doc_id >= 600"), model).collect()
+    assert np.mean([(row["score"] >= 0.7) == row["doc_id"] % 2 for row in held_out]) >= 0.98
+
+
+def test_scores_equal_a_loop_over_passages_and_words(spark, model):
+    def by_hand(text):
+        net, words, encodings, energies = model.network, text.split(), [], []
+        features = describe_passages(pa.array([text]), 64)[0].features
+        for number, own in enumerate(features):
+            passage = [w for n, w in enumerate(words) if n * len(features) // len(words) == number]
+            buckets = [1 + xxh3_64_intdigest(w.encode()) % (WORD_BUCKETS - 1) for w in passage]
+            embedded = sum(net.embeddings[:, b] for b in buckets + [0] * (64 - len(buckets))) / 64
+            encoding = np.tanh(own @ net.encoder + embedded @ net.word_encoder + net.encoder_bias)
+            gated = np.tanh(encoding @ net.signal) / (1 + np.exp(-encoding @ net.gate))
+            encodings.append(encoding)
+            energies.append(math.exp(gated @ net.attention))
+        pooled = sum(energy * each for energy, each in zip(energies, encodings)) / sum(energies)
+        return 1 / (1 + math.exp(-pooled @ net.scorer - net.scorer_bias[0]))
+
+    texts = ["", "one", prose(0, 65), prose(1, 300), document(301), document(302)]
+    found = sorted(score_quality(table(spark, numbered(texts)), model).collect())
+    assert [row["score"] for row in found] == pytest.approx([*map(by_hand, texts)])
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     found = score_quality(table(spark, ODD_ROWS), model, keep=["doc_id", "score"]).collect()
     by_id = {row["doc_id"]: row for row in found}
@@ -52,9 +87,9 @@ def test_without_labels_every_score_is_one_half(spark):
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
     network = GatedAttention(
-        *(draw.normal(0, 0.4, p.shape) for p in GatedAttention.initial(5, draw))
+        *(draw.normal(0, 0.4, p.shape) for p in GatedAttention.initial(5, 7, draw))
     )
-    instances = draw.normal(size=(9, 5))
+    instances = Instances(draw.normal(size=(9, 5)), draw.integers(7, size=(9, 4)))
     offsets, labels = np.array([0, 1, 4, 9]), np.array([1, 0, 1])
 
     def loss(name, change):
