@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rigline.llm.batches import Columns, flat_bytes, map_groups
 from rigline.llm.columns import row_key, select_documents, uniform, whole_text
 from rigline.llm.count_tree import BOTH, GROUPS, LEFT, RIGHT, CountTree, count_vector, is_similar
+from rigline.llm.overlaps import SharedTokens, unite
 from rigline.llm.shingles import Similarity, profile_sets, shingle_sets
 from rigline.operators.components import connected_components
 from rigline.operators.keyed import attach
@@ -39,6 +40,9 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     ``same_as`` is the least id with the very same shingles. A text without words is linked with
     nothing. Repeated rows get the same result. A row without an id links others like any row, but
     lends no id. Shingles are compared as 64-bit fingerprints.
+
+    Null text has no words, texts of any length count whole, and a pair right on the threshold is
+    linked. Other columns are ignored whatever they are called. An empty table gives no rows.
     """
     components = stage_outcome(docs.sparkSession, lambda: _components(docs, similarity))
     return components.select("row.doc_id", "n_shingles", "component_id", "same_as")
@@ -199,7 +203,7 @@ def _search_tiles(batch: pa.RecordBatch, tiles: np.ndarray, similarity: Similari
     for a, b in tree.candidates(similarity.threshold):
         apart = labels[a] != labels[b]
         for own, other in ((a[apart], b[apart]), (b[apart], a[apart])):
-            invited.update((own * len(cells) + cell_of[other]).tolist())
+            invited.update(np.unique(own * len(cells) + cell_of[other]).tolist())
     rows, others = np.divmod(np.fromiter(invited, np.int64), len(cells))
     return [*(batch[name].take(rows) for name in ("set_id", "label", "cell")), cells[others]]
 
@@ -210,20 +214,19 @@ def _verify_meetings(
     """All links between labels or, if ``spanning``, one from each to the least that it reaches."""
     sets, threshold = shingle_sets(batch["text"], similarity.shingle_words), similarity.threshold
     sizes, counts = np.array([*map(len, sets)]), np.array([*map(count_vector, sets)])
-    labels = batch["label"].to_numpy()
-    components, links = labels.copy(), []
+    labels, nodes = np.unique(batch["label"].to_numpy(), return_inverse=True)
+    tokens, roots, links = SharedTokens(sets, meetings), np.arange(len(labels)), []
     for a, b in CountTree(meetings, batch["side"].to_numpy(), sizes, counts).candidates(threshold):
-        apart = components[a] != components[b]
-        for i, j in zip(a[apart].tolist(), b[apart].tolist()):
-            if components[i] == components[j]:
-                continue
-            overlap = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if not is_similar(overlap, sizes[i] + sizes[j], threshold):
-                continue
-            if spanning:
-                least, other = sorted([components[i], components[j]])
-                components[components == other] = least
-            else:
-                links.append((labels[i], labels[j], overlap / (sizes[i] + sizes[j] - overlap)))
-    links += [(label, least, None) for label, least in zip(labels, components) if label != least]
-    return list(zip(*links))
+        apart = roots[nodes[a]] != roots[nodes[b]]
+        a, b = a[apart], b[apart]
+        overlaps, summed = tokens.overlaps(a, b), sizes[a] + sizes[b]
+        linked = is_similar(overlaps, summed, threshold)
+        a, b = nodes[a[linked]], nodes[b[linked]]
+        if spanning:
+            unite(roots, a, b)
+        else:
+            links.append((labels[a], labels[b], (overlaps / (summed - overlaps))[linked]))
+    if not spanning:
+        return [np.concatenate(column) for column in zip(*links)]
+    moved = np.flatnonzero(roots != np.arange(len(labels)))
+    return [labels[moved], labels[roots[moved]], [None] * len(moved)]

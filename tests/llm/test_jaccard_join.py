@@ -8,6 +8,7 @@ import pytest
 
 from rigline.llm.count_tree import BOTH, LEFT, RIGHT, CountTree, count_vector
 from rigline.llm.jaccard_join import drop_near_duplicates, similar_components, similar_pairs
+from rigline.llm.overlaps import SharedTokens
 from rigline.llm.queries import NEAR_COPIES
 from rigline.llm.shingles import Similarity, signatures
 from tests.llm.corpus import ODD_ROWS, bag, edited, numbered, prose, table, words_of
@@ -110,3 +111,13 @@ def test_the_tree_returns_exactly_the_pairs_that_the_bound_allows():
         if 19 * np.minimum(counts[i], counts[j]).sum() >= 9 * (sizes[i] + sizes[j])
     ]
     assert found == expected and 0 < len(found) < 500
+
+
+def test_bits_count_the_overlaps_of_all_pairs_of_a_group(monkeypatch):
+    monkeypatch.setattr("rigline.llm.overlaps._WORDS_AT_ONCE", 50)
+    draw = np.random.default_rng(0)
+    tokens, groups = draw.integers(-(2**63), 2**63, 300), np.sort(draw.integers(12, size=40))
+    sets = [tokens[draw.random(300) < draw.choice([0.01, 0.5, 1])] for _ in groups]
+    pairs = [(i, j) for i, j in combinations(range(40), 2) if groups[i] == groups[j]]
+    expected = [len({*sets[i]} & {*sets[j]}) for i, j in pairs]
+    assert SharedTokens(sets, groups).overlaps(*np.transpose(pairs)).tolist() == expected
