@@ -38,6 +38,9 @@ def encode_texts(
     No special token is added, but those written in a text get their ids. The ids are an array, or
     if ``packed`` the little-endian unsigned 32-bit integers that training shards store.
     ``decode_again`` adds the result of :func:`decode_tokens` in the same pass.
+
+    Texts of any length are encoded whole, and repeated rows get a row each. Other columns are
+    ignored whatever they are called, and an empty table gives an empty result.
     """
     encoder = _TextEncoder(vocabulary)
 

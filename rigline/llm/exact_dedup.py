@@ -42,7 +42,9 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, and the ``text_sha256`` of the text
     without white space, which takes no part in the grouping. The longest original text of a group
     stays, then the smallest id, with null last. Null, empty and blank texts form one group.
-    Repeated rows all count towards ``group_size``, and at most one of them is ``kept``.
+    Repeated rows all count towards ``group_size``, and at most one of them is ``kept``. Texts of
+    any length are compared whole, other columns are ignored whatever they are called, and an empty
+    table gives an empty result.
     """
     return once_per_copy(_grouped(docs, block_bytes)).select(
         "row.doc_id",

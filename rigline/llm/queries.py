@@ -1,6 +1,7 @@
 """The corpus operators applied to the tables of a folder, with their production settings."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,15 +44,17 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir))
 
 
-def checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def checked_tokens(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Encode and decode each text: the number of tokens, a digest of both results, and the ids.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = Vocabulary.load(os.path.join(folder, TOKENIZER_FILE))
-    return encode_texts(docs, vocabulary, packed=True, decode_again=True).select(
-        "doc_id",
+    return encode_texts(docs, vocabulary, keep, packed=True, decode_again=True).select(
+        *keep,
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -55,6 +55,9 @@ def remove_duplicate_spans(
     input. Repeats within one document stay, and so do those among rows with the same id. A row
     without an id is neither before nor after any other. The last three arguments tune the index and
     do not change the result.
+
+    Null text has no words, and texts of any length are parsed whole. Other columns are ignored
+    whatever they are called, and an empty table gives an empty result.
     """
     if min_words < 2 or min(anchor_words, block_words, crowded_above) < 1:
         raise ValueError("min_words must be at least 2, and the other settings positive.")
