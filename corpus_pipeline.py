@@ -2,10 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the tables' folder. All
 but the last return their input's columns unchanged, whatever these are called, and an empty table
-gives an empty table.
+gives an empty table. No stage shortens a text, however long it is.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rigline.llm.exact_dedup import drop_exact_duplicates
 from rigline.llm.jaccard_join import drop_near_duplicates
@@ -48,8 +50,19 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats included, into packed ids and decode it. Null has no tokens."""
-    return checked_tokens(docs)
+    """Encode every row, repeats included, into packed ids and decode it. Null has no tokens.
+
+    The mix is stored as one file per shard. So a row's file and its place there become ``shard``
+    and ``position``, which give the training order. Both are null for rows from no such file.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+        shard = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("long")
+        placed = docs.select("doc_id", "text", shard, stored["row_index"])
+    except AnalysisException:
+        placed = docs.selectExpr("doc_id", "text", "bigint(NULL)", "bigint(NULL)")
+    named = placed.toDF("doc_id", "text", "shard", "position")
+    return checked_tokens(named, keep=["doc_id", "shard", "position"])
 
 
 STAGES = [
