@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rigline.sources.scratch import stage
@@ -42,3 +43,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)
 def test_an_empty_table_passes_every_stage(spark, name, step):
     assert step(spark, stage(table(spark, [])), "no tables").collect() == []
+
+
+def test_the_tokens_keep_the_order_of_the_mix(spark):
+    docs = table(spark, numbered(prose(n, 30) for n in range(600)))
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "no tables")
+    in_order = mixed.select("doc_id", F.spark_partition_id()).collect()
+    tokens = corpus_pipeline.tokenise(spark, stage(mixed), "no tables")
+    assert tokens.sort("shard", "position").select("doc_id", "shard").collect() == in_order
+    assert len({shard for _, shard in in_order}) > 3
+    unstored = corpus_pipeline.tokenise(spark, docs, "no tables").first()
+    assert (unstored["shard"], unstored["position"]) == (None, None)
