@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.experiments.runs import in_runs, valid_runs
-from rigline.functions.columns import finite, is_true, quotient
-from rigline.functions.times import MINUTE, micros_between
+from rigline.functions.columns import finite
 from rigline.models.common import ModelStore
 from rigline.operators.keyed import attach, last_per_key
+from rigline.operators.medians import summarise_with_median
 from rigline.plans.dryness import HELD_OUT_FROM, fused_estimates
 from rigline.sources.scratch import stage
 from rigline.sources.tables import Fleet
 
-# Earlier frames show a load that is still drying, or the empty chamber if the run's end is wrong.
-FINAL_STRETCH = MINUTE
-# A pixel this much hotter than the median of its frame is a reflection.
-GLARE_DEGREES = 8.0
-# Evaporation keeps a wet place at least this much colder than the median of its frames.
-WET_DEGREES = 1.5
+# Evaporation keeps a wet place at least this much colder than the median of its load.
+WET_DEGREES = 2.0
+
+_PIXEL = ("run_id", "pixel_row", "pixel_col", "machine")
 
 
 def ir_camera_frame_fusion(
@@ -28,58 +26,51 @@ def ir_camera_frame_fusion(
     model_root: str | None = None,
     held_out_from: str = HELD_OUT_FROM,
 ) -> DataFrame:
-    """Map the water left on each load, from the camera frames of its run's last minute.
+    """Map the water left on each load, from all camera frames of its run and the virtual sensor.
 
-    A frame that was sent twice counts once, in its most complete and then its latest upload.
+    A frame that was sent twice counts once, in its latest upload that has pixels.
     """
     fleet = Fleet(spark, data_dir)
-    uploads = (
-        in_runs(fleet.ir_frames(), valid_runs(fleet.protocol()))
-        .where(micros_between("ts", "end_time") <= FINAL_STRETCH)
-        .withColumn("n_pixels", F.array_size("pixels"))
-    )
-    frames = last_per_key(uploads, ["machine", "ts"], ["n_pixels", "frame_id"])
+    uploads = in_runs(fleet.ir_frames(), valid_runs(fleet.protocol()))
+    frames = last_per_key(uploads, ["machine", "ts"], ["frame_id"])
     estimates = fused_estimates(fleet, ModelStore(spark, output_root, model_root), held_out_from)
     return moisture_map(frames, estimates)
 
 
 def moisture_map(frames: DataFrame, estimates: DataFrame) -> DataFrame:
-    """One row per run and pixel, with its ``local_dryness`` and whether it is a ``wet`` spot.
+    """One row per run and pixel with a value, and its share of the run's water as ``moisture``.
 
-    ``frames`` has ``run_id``, ``machine``, ``width`` and ``pixels``. ``estimates`` comes from
-    :func:`rigline.plans.dryness.fused_estimates`.
+    ``frames`` has ``run_id``, ``machine``, ``width`` and ``pixels``, and ``estimates`` has each
+    run's ``fused_dryness``, which counts as 0 if it is negative.
 
     The camera sees differences well but is biased as a whole, and the run's estimate has the right
-    level but no place. So a pixel's ``contrast_c`` is its mean departure from the median of each
-    frame, and the infrared calibration turns that into a departure from the estimate. The map thus
-    averages to the estimate, and wet spots are found even for a run without one. A pixel that is
-    dead or in glare in all its frames has ``frames`` 0 and no verdict.
+    level but no place. A pixel's ``temp_c`` is its median over the frames, which removes glare, and
+    its ``cooling_c`` how far that lies below the median pixel. The ``wet`` pixels share the
+    estimate by their cooling, or else all share it equally. Wet pixels need no estimate.
     """
-    image = stage(_mean_image(frames))
-    loads = image.groupBy("run_id").agg(F.avg("contrast_c").alias("mean_contrast"))
-    levels = loads.join(estimates.select("run_id", "fused_dryness", "ir_slope"), "run_id", "left")
-    return attach(image, levels, ["run_id"]).select(
-        *image.columns,
-        F.col("fused_dryness").alias("load_dryness"),
-        F.expr("fused_dryness + nvl(ir_slope, 0) * (contrast_c - mean_contrast) AS local_dryness"),
-        (F.col("contrast_c") <= -WET_DEGREES).alias("wet"),
-    )
+    image = _cooling(frames)
+    wet_cooling = "if(wet, cooling_c, 0)"
+    totals = map(F.expr, [f"sum({wet_cooling}) AS all_cooling", "count(*) AS pixels"])
+    dryness = F.expr("if(fused_dryness < 0, 0, fused_dryness) AS run_dryness")
+    loads = image.groupBy("run_id").agg(*totals)
+    levels = loads.join(estimates.select("run_id", dryness), "run_id", "left")
+    share = f"coalesce(try_divide({wet_cooling}, all_cooling), 1 / pixels)"
+    moisture = ["run_dryness", f"run_dryness * {share} AS moisture"]
+    return attach(image, levels, ["run_id"]).selectExpr(*image.columns, *moisture)
 
 
-def _mean_image(frames: DataFrame) -> DataFrame:
-    ordered = F.sort_array(F.filter("pixels", lambda pixel: finite(pixel).isNotNull()))
-    each_pixel = F.posexplode("pixels").alias("place", "value")
-    pixels = (
-        frames.withColumn("ordered", ordered)
-        .withColumn("median", F.get("ordered", quotient(F.size("ordered"), 2).cast("int")))
-        .select("run_id", "machine", "width", "median", each_pixel)
-    )
-    is_glare = is_true(finite("value") > F.col("median") + GLARE_DEGREES)
-    usable = F.when(~is_glare, finite("value"))
-    position = [F.expr("place div width AS pixel_row"), F.expr("place % width AS pixel_col")]
-    return pixels.groupBy("run_id", "machine", *position).agg(
-        F.count(usable).alias("frames"),
-        F.bool_or(is_glare).alias("glare"),
-        F.avg(usable).alias("temperature_c"),
-        F.avg(usable - F.col("median")).alias("contrast_c"),
+def _cooling(frames: DataFrame) -> DataFrame:
+    position = {"pixel_row": F.expr("place div width"), "pixel_col": F.expr("place % width")}
+    each_pixel = F.posexplode("pixels").alias("place", "degrees")
+    values = (
+        frames.select("run_id", "machine", "width", each_pixel)
+        .where(finite("degrees").isNotNull())
+        .withColumns(position)
     )
+    medians = summarise_with_median(values, _PIXEL, ["degrees"])
+    image = stage(medians.selectExpr(*_PIXEL, "n_values AS frames", "median AS temp_c"))
+    loads = summarise_with_median(image, ["run_id"], ["temp_c"]).select("run_id", "median")
+    # Rounding keeps floating-point error from deciding on a pixel that is exactly at the limit.
+    cooling = F.round(F.col("median") - F.col("temp_c"), 6)
+    verdict = {"cooling_c": cooling, "wet": cooling >= WET_DEGREES}
+    return attach(image, loads, ["run_id"]).withColumns(verdict).drop("median")

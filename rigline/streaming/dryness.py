@@ -2,41 +2,40 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.experiments.labels import labelled_runs
-from rigline.experiments.recorder import is_working
-from rigline.experiments.runs import in_runs, runs_with_settings
-from rigline.functions.aggregates import counted_means, merged_means
-from rigline.functions.columns import is_true, quotient
+from rigline.experiments.runs import in_runs
+from rigline.functions.aggregates import sum_or_zero
+from rigline.functions.columns import is_true, named
 from rigline.functions.settings import KINDS
-from rigline.functions.times import MINUTE, from_micros, micros_between, time_bin
+from rigline.functions.times import MINUTE, from_micros, time_bin
 from rigline.models.common import ModelStore
 from rigline.models.linear import RidgeModel, fit_ridge, predict
 from rigline.operators.intervals import TimeMatch, asof_join_backward
-from rigline.operators.keyed import last_per_key
-from rigline.operators.neighbours import over_neighbours
+from rigline.operators.keyed import attach
+from rigline.operators.ordered import by_time, running, total
 from rigline.operators.rows import union_by_name
 from rigline.plans.dryness import HELD_OUT_FROM, for_training, with_held_out
 from rigline.sources.scratch import scratch_scope, stage
 from rigline.sources.storage import Location
-from rigline.sources.tables import Fleet
+from rigline.sources.tables import CHANNELS, Fleet
 from rigline.streaming.job import StreamJob, StreamOptions
 
-# The channels that show the state of the load. Speed and power only show the setting, and a model
-# that saw them would announce the final dryness in the first minute.
-STATE_CHANNELS = ("air_temp_c", "exhaust_temp_c", "humidity_pct")
-
-_RUN = ("run_id", "machine", "kind", "start_time")
+_MINUTE = ("run_id", "minute_start", "machine", "kind", "start_time")
+# What a reading adds to its minute. The stored sums let a late one correct all later minutes.
+_ADDENDS = {
+    "own_readings": "1L",
+    **{f"{name}_sum": name for name in CHANNELS},
+    **{f"{name}_count": f"nvl2({name}, 1L, 0L)" for name in CHANNELS},
+}
 _ESTIMATES = f"""
-    run_id BIGINT, machine STRING, kind STRING, start_time TIMESTAMP_NTZ,
-    minute_start TIMESTAMP_NTZ, elapsed_minute BIGINT, readings BIGINT,
-    {", ".join(f"{name} DOUBLE, {name}_count BIGINT" for name in STATE_CHANNELS)},
-    estimated_dryness DOUBLE, target_dryness DOUBLE, can_stop BOOLEAN"""
-_TARGET_MATCH = TimeMatch(
-    by=["machine"], ties=["target_id"], time="minute_start", start="valid_from"
-)
+    run_id BIGINT, minute_start TIMESTAMP_NTZ, machine STRING, kind STRING, held_out BOOLEAN,
+    readings BIGINT, dryness DOUBLE, estimated_dryness DOUBLE, target_dryness DOUBLE,
+    stop_signal BOOLEAN, start_time TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, own_readings BIGINT,
+    {", ".join(f"{name}_sum DOUBLE, {name}_count BIGINT" for name in CHANNELS)}"""
+_TARGET_MATCH = TimeMatch(by=["machine"], ties=["target_id"], start="valid_from")
 
 
 def stream_live_dryness(
@@ -48,68 +47,73 @@ def stream_live_dryness(
     target_dryness: float | None = None,
     held_out_from: str = HELD_OUT_FROM,
 ) -> DataFrame:
-    """Estimate, for every working minute of a run, the dryness of the load if it stopped then.
+    """Estimate, for every minute of a run, the dryness of the load if it stopped then.
 
-    Each reading counts once, for its own run and minute, however late it arrives. ``can_stop`` is
-    true when two minutes in a row are at or below the target. That is the machine's entry in
-    ``dryness_targets`` at the minute's start, or else ``target_dryness``; without either, there is
-    no signal.
+    The estimate rests on the means of the channels over the run's ``readings`` up to that minute.
+    Each counts once, however late it arrives. The target is the machine's entry in
+    ``dryness_targets`` at the latest of them, or else ``target_dryness``. ``stop_signal`` is true
+    from the first minute that is at or below its target onward; without a target it never is.
 
-    The model learns lab dryness from the last working minute of past runs. Without a ``model_root``
-    it is trained at every start, and the stored minutes are then scored again.
+    Each kind's model learns lab dryness from the whole runs that started before ``held_out_from``.
+    Without a ``model_root`` it is trained at every start, and the stored minutes are scored again.
     """
     job = StreamJob(spark, data_dir, "stream_live_dryness", options)
-    models = ModelStore(spark, job.folder, model_root).obtain(
-        "live_dryness", RidgeModel, lambda: _train(job.fleet, held_out_from)
-    )
-    readings = _working(job.readings(*STATE_CHANNELS, "power_kw"))
+
+    def runs() -> DataFrame:
+        modelled = labelled_runs(job.fleet).where(F.col("kind").isin(*KINDS))
+        return stage(with_held_out(modelled, held_out_from))
+
+    with scratch_scope():
+        models = ModelStore(spark, job.folder, model_root).obtain(
+            "live_dryness", RidgeModel, lambda: _train(job.fleet, runs())
+        )
+
+    def scored(minutes: DataFrame, runs: DataFrame) -> DataFrame:
+        estimated = _estimated(_with_target(_merged(minutes), job.fleet, target_dryness), models)
+        return attach(estimated, runs.select("run_id", "held_out", "dryness"), ["run_id"], "left")
+
+    readings = job.readings(*CHANNELS).where(F.col("ts").isNotNull())
     received = job.appended_table("received", readings.schema, job.layout.place_of("ts"))
     table = job.updated_table("estimates", _ESTIMATES, job.layout.place_of("start_time"))
     if model_root is None and table.partitions():
-        table.update(lambda stored: _estimated(stored, models))
+        with scratch_scope():
+            table.update(lambda stored: scored(stored, runs()))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        places = received.append_unseen(batch, "reading_id", batch_id)
-        runs = runs_with_settings(job.fleet.protocol(), job.fleet.machines())
-        modelled = runs.where(F.col("kind").isin(*KINDS))
-        minutes = stage(_minutes(in_runs(received.read_batch(batch_id, places), modelled)))
-        fresh = _with_target(minutes, job.fleet, target_dryness)
-        table.update(
-            lambda stored: _estimated(_merged(union_by_name([stored, fresh])), models),
-            table.touched_by(minutes),
-            batch_id,
-        )
+        places, known = received.append_unseen(batch, "reading_id", batch_id), runs()
+        fresh = _merged(_as_minutes(in_runs(received.read_batch(batch_id, places), known)))
+        touched = table.touched_by(fresh)
+        table.update(lambda old: scored(union_by_name([old, fresh]), known), touched, batch_id)
 
     job.run(readings, take)
-    return table.read().drop("start_time", *(f"{name}_count" for name in STATE_CHANNELS))
+    return table.read().drop("start_time", "ts", *_ADDENDS)
 
 
-def _train(fleet: Fleet, held_out_from: str) -> dict[str, RidgeModel]:
-    with scratch_scope():
-        runs = with_held_out(labelled_runs(fleet), held_out_from)
-        tagged = for_training(in_runs(_working(fleet.readings()), runs)).distinct()
-        endings = last_per_key(_minutes(tagged, "dryness"), _RUN, ["minute_start"])
-        return fit_ridge(endings, STATE_CHANNELS, "dryness")
+def _train(fleet: Fleet, runs: DataFrame) -> dict[str, RidgeModel]:
+    readings = fleet.readings().select("reading_id", "machine", "ts", *CHANNELS)
+    tagged = _as_minutes(for_training(in_runs(readings, runs)).distinct())
+    whole = tagged.groupBy("run_id", "kind", "dryness").agg(*_sums())
+    return fit_ridge(_with_means(whole), CHANNELS, "dryness")
 
 
-def _working(readings: DataFrame) -> DataFrame:
-    """The timed readings that do not show an idle machine."""
-    counts = F.col("ts").isNotNull() & F.coalesce(is_working(), F.lit(True))
-    return readings.where(counts).select("reading_id", "machine", "ts", *STATE_CHANNELS)
+def _as_minutes(tagged: DataFrame) -> DataFrame:
+    """Each reading as a minute that holds nothing else."""
+    addends = {name: F.expr(value) for name, value in _ADDENDS.items()}
+    return tagged.withColumns({"minute_start": from_micros(time_bin("ts", MINUTE)), **addends})
 
 
-def _minutes(tagged: DataFrame, *run_columns: str) -> DataFrame:
-    minute = from_micros(time_bin("ts", MINUTE)).alias("minute_start")
-    means = counted_means({name: name for name in STATE_CHANNELS})
-    return tagged.groupBy(*_RUN, *run_columns, minute).agg(F.count("*").alias("readings"), *means)
+def _sums() -> list[Column]:
+    return named({name: sum_or_zero(name) for name in _ADDENDS})
 
 
 def _merged(minutes: DataFrame) -> DataFrame:
-    return minutes.groupBy(*_RUN, "minute_start").agg(
-        F.sum("readings").alias("readings"),
-        F.min("target_dryness").alias("target_dryness"),
-        *merged_means(STATE_CHANNELS),
-    )
+    """One row per run and minute, with the ``ts`` of its latest reading."""
+    return stage(minutes.groupBy(*_MINUTE).agg(F.max("ts").alias("ts"), *_sums()))
+
+
+def _with_means(sums: DataFrame) -> DataFrame:
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in CHANNELS}
+    return sums.withColumns(means)
 
 
 def _with_target(minutes: DataFrame, fleet: Fleet, otherwise: float | None) -> DataFrame:
@@ -122,12 +126,14 @@ def _with_target(minutes: DataFrame, fleet: Fleet, otherwise: float | None) -> D
 
 def _estimated(minutes: DataFrame, models: Mapping[str, RidgeModel]) -> DataFrame:
     """Whole runs' minutes with their estimates and the signal."""
-
-    def signal(window: WindowSpec) -> dict[str, Column]:
-        is_dry = F.expr("humidity_pct IS NOT NULL AND estimated_dryness <= target_dryness")
-        follows = micros_between(F.lag("minute_start").over(window), "minute_start") == MINUTE
-        return {"can_stop": is_true(is_dry & follows & F.lag(is_dry).over(window))}
-
-    elapsed = quotient(micros_between("start_time", "minute_start"), MINUTE)
-    scored = predict(minutes, models, "estimated_dryness").withColumn("elapsed_minute", elapsed)
-    return over_neighbours(scored, ["run_id"], signal, back=MINUTE, time="minute_start")
+    so_far = running(
+        minutes.withColumn("own", F.struct(*_ADDENDS)),
+        by_time(["run_id"], "minute_start"),
+        {name: total(F.col(name)) for name in _ADDENDS},
+    )
+    estimated = predict(_with_means(so_far), models, "estimated_dryness")
+    figures = ["own_readings AS readings", "estimated_dryness", "target_dryness", "ts"]
+    rows = stage(estimated.selectExpr(*_MINUTE, *figures, "own.*"))
+    dry = rows.where("estimated_dryness <= target_dryness").groupBy("run_id")
+    signals = attach(rows, dry.agg(F.min("minute_start").alias("dry_from")), ["run_id"], "left")
+    return signals.withColumn("stop_signal", is_true(F.col("minute_start") >= F.col("dry_from")))

@@ -241,30 +241,28 @@ def test_neighbours_do_not_depend_on_the_partitioning(spark, set_conf):
 
 
 def test_moisture_map_finds_the_cold_patch_and_keeps_the_runs_level(spark):
-    pixels = [{7: 24.0, 8: 24.0, 30: None}.get(place, 30.0) for place in range(36)]
+    pixels = [{7: 24.1, 8: 28.1, 9: 28.2, 30: None}.get(place, 30.1) for place in range(36)]
     with_glare = [*pixels[:28], 90.0, float("nan")]
-    shots = [(1, "m", 6, pixels), (1, "m", 6, with_glare), (2, "m", 6, with_glare)]
+    biased = [pixel and pixel + 3.3 for pixel in pixels]
+    images = [(1, pixels), (1, pixels), (1, with_glare), (2, biased), (3, [30.0] * 4), (4, [1.0])]
+    shots = [(run, "m", 6, image) for run, image in images]
     frames = spark.createDataFrame(shots, ["run_id", "machine", "width", "pixels"])
-    estimates = spark.createDataFrame([(1, 0.8, -0.1)], ["run_id", "fused_dryness", "ir_slope"])
+    estimates = spark.createDataFrame([(1, 0.8), (3, 2.0), (4, -1.0)], ["run_id", "fused_dryness"])
     position = ["run_id", "pixel_row", "pixel_col"]
     image = moisture_map(frames, estimates).toPandas().set_index(position).sort_index()
-    assert list(image.query("wet == True").index) == [(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 1, 2)]
-    assert list(image.index[image["glare"]]) == [(1, 4, 4), (2, 4, 4)]
-    assert list(image.index[image["wet"].isna()]) == [(1, 5, 0), (2, 4, 4), (2, 4, 5)]
-    local = image["local_dryness"]
-    assert local[1].mean() == pytest.approx(0.8) and local[2].isna().all()
-    assert local[1, 1, 1] - local[1, 0, 0] == pytest.approx(0.6)
-
-
-def test_every_run_with_final_frames_gets_a_map_and_wetter_loads_show_more_water(spark, larger_dir):
-    pixels = ir_camera_frame_fusion(spark, larger_dir).toPandas()
-    frames = pd.read_parquet(f"{larger_dir}/ir_frames.parquet").query("width > 0")
-    frames = frames[frames["pixels"].str.len() > 0]
-    runs = plain(larger_dir, "valid_runs").to_pandas().sort_values(["start_time", "run_id"])
-    shots = runs.merge(frames).query("start_time <= ts <= end_time").groupby("frame_id").last()
-    final = shots[shots["end_time"] - shots["ts"] <= pd.Timedelta(minutes=1)]
-    sizes = final["pixels"].str.len().groupby(final["run_id"]).max()
-    assert pixels.groupby("run_id").size().to_dict() == sizes.to_dict()
-
+    assert list(image.query("wet").index) == [(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 1, 2)]
+    assert image["temp_c"][1, 4, 4] == 30.1 and (1, 5, 0) not in image.index
+    assert image["cooling_c"][1].equals(image["cooling_c"][2])
+    water = image["moisture"]
+    assert [water[1, 1, 1], water[1, 1, 2], water[1].sum()] == pytest.approx([0.6, 0.2, 0.8])
+    assert water[2].isna().all() and [*water[3], *water[4]] == [0.5] * 4 + [0]
+
+
+def test_every_run_with_frames_gets_a_map_and_wetter_loads_show_more_water(spark, larger_dir):
+    found = ir_camera_frame_fusion(spark, larger_dir).toArrow()
+    image = found.drop_columns(["run_dryness", "moisture"])
+    assert_same_rows(image, plain(larger_dir, "cooling_map"))
+    loads = found.to_pandas().groupby("run_id")
+    np.testing.assert_allclose(loads["moisture"].sum(min_count=1), loads["run_dryness"].first())
     labels = plain(larger_dir, "run_sensor_table").to_pandas().set_index("run_id")["dryness"]
-    assert pixels["wet"].astype(float).groupby(pixels["run_id"]).mean().corr(labels) > 0.2
+    assert loads["wet"].mean().corr(labels) > 0.2

@@ -15,13 +15,13 @@ import pytest
 
 from rigline.cli import jobs
 from rigline.sources.stored import Layout
-from rigline.streaming.dryness import STATE_CHANNELS, stream_live_dryness
+from rigline.streaming.dryness import stream_live_dryness
 from rigline.streaming.episodes import stream_overheat_episodes, stream_recording_sessions
 from rigline.streaming.job import StreamOptions
 from rigline.streaming.loggers import stream_logger_files, stream_recorder_logger_join
 from rigline.streaming.readings import read_labelled
 from tests import files_by_hand as by_hand
-from tests.compare import assert_same_rows, grouped, plain
+from tests.compare import assert_same_rows, grouped, plain, records
 from tests.odd_fleet import MACHINES, SESSIONS
 from tests.plans import written_plans
 from tests.stops import stopped_after_append, stopped_before_note
@@ -202,52 +202,42 @@ def test_a_reading_reaches_a_line_of_the_next_day_that_came_before_it(spark, fee
 def test_live_dryness_falls_during_runs_and_ends_near_the_lab_value(spark, larger_dir, tmp_path):
     trained = StreamOptions(str(tmp_path / "trained"))
     whole = stream_live_dryness(spark, larger_dir, options=trained).toArrow()
-    labels = plain(larger_dir, "run_sensor_table").to_pandas().set_index("run_id")
-    minutes = whole.to_pandas().sort_values("minute_start")
-    runs = minutes.groupby("run_id")["estimated_dryness"].agg(["first", "last"]).join(labels)
+    minutes = whole.to_pandas().sort_values("minute_start").groupby("run_id")
+    runs = minutes["estimated_dryness"].agg(["first", "last"]).join(minutes.first())
     assert (runs["first"] > runs["last"]).mean() > 0.9
     for _, own in runs.dropna(subset="dryness").groupby("kind"):
-        later = own[own["start_time"] >= "2025-07-01"]
-        guess = own.drop(later.index)["dryness"].mean()
-        errors = [((later["dryness"] - each) ** 2).mean() ** 0.5 for each in (later["last"], guess)]
-        assert errors[0] < 0.9 * errors[1]
-    signalled = minutes[minutes["can_stop"]]
-    assert len(signalled) and (signalled["estimated_dryness"] <= signalled["target_dryness"]).all()
+        later = own.query("held_out")
+        assert later["first"].mean() > later["last"].mean()
+        guesses = later["last"], own.query("not held_out")["dryness"].mean()
+        errors = [((later["dryness"] - guess) ** 2).mean() ** 0.5 for guess in guesses]
+        assert errors[0] < 0.75 * errors[1]
 
 
 def live_minutes_by_hand(data_dir, models, default_target):
     runs = {run["run_id"]: run for run in plain(data_dir, "valid_runs").to_pylist()}
-    targets = pq.read_table(f"{data_dir}/dryness_targets.parquet").to_pandas().dropna()
-    targets = targets.sort_values(["valid_from", "target_id"])
-    working = [
-        {**row, "minute": row["ts"].replace(second=0, microsecond=0)}
-        for row in plain(data_dir, "stream_labelled_readings").to_pylist()
-        if runs[row["run_id"]]["kind"] in models
-        if row["power_kw"] is None or row["power_kw"] >= 1
-    ]
-    dry = set()
-    for (run_id, minute), rows in sorted(grouped(working, "run_id", "minute").items()):
-        run, model = runs[run_id], models[runs[run_id]["kind"]]
-        values = {
-            name: [row[name] for row in rows if row[name] is not None] for name in STATE_CHANNELS
-        }
-        means = {name: fmean(own) for name, own in values.items() if own}
-        terms = model["if_missing"] | {name: model["weights"][name] * means[name] for name in means}
-        estimate = model["intercept"] + sum(terms.values())
-        entries = targets[
-            (targets["machine"] == run["machine"]) & (targets["valid_from"] <= minute)
-        ]
-        *_, target = default_target, *entries["target_dryness"]
-        if "humidity_pct" in means and estimate <= target:
-            dry.add((run_id, minute))
-        yield run | means | {
-            "minute_start": minute,
-            "elapsed_minute": (minute - run["start_time"]) // timedelta(minutes=1),
-            "readings": len(rows),
-            "estimated_dryness": estimate,
-            "target_dryness": target,
-            "can_stop": {(run_id, minute), (run_id, minute - timedelta(minutes=1))} <= dry,
-        }
+    entries = pq.read_table(f"{data_dir}/dryness_targets.parquet").to_pandas().dropna()
+    targets = grouped(records(entries.sort_values(["valid_from", "target_id"])), "machine")
+    readings = grouped(plain(data_dir, "stream_labelled_readings").sort_by("ts"), "run_id")
+    for run in (run for run in runs.values() if run["kind"] in models):
+        model, own, is_dry = models[run["kind"]], readings[run["run_id"]], False
+        for minute in sorted({row["ts"].replace(second=0, microsecond=0) for row in own}):
+            rows = [row for row in own if row["ts"] < minute + timedelta(minutes=1)]
+            estimate = model["intercept"]
+            for name, weight in model["weights"].items():
+                values = [row[name] * weight for row in rows if row[name] is not None]
+                estimate += fmean(values) if values else model["if_missing"][name]
+            in_force = [t for t in targets[run["machine"]] if t["valid_from"] <= rows[-1]["ts"]]
+            target = in_force[-1]["target_dryness"] if in_force else default_target
+            is_dry |= estimate <= target
+            yield run | {
+                "minute_start": minute,
+                "held_out": run["start_time"] >= datetime(2025, 7, 1),
+                "readings": len(rows),
+                "dryness": rows[0]["dryness"],
+                "estimated_dryness": estimate,
+                "target_dryness": target,
+                "stop_signal": is_dry,
+            }
 
 
 def test_live_dryness_counts_every_reading_for_its_own_run_and_minute(spark, fleet_dir, feed):
@@ -256,7 +246,7 @@ def test_live_dryness_counts_every_reading_for_its_own_run_and_minute(spark, fle
     saved = Path(feed.options.output_root, "stream_live_dryness/models/live_dryness.json")
     expected = list(live_minutes_by_hand(fleet_dir, json.loads(saved.read_text()), 1.0))
     assert_same_rows(final, expected)
-    assert {row["can_stop"] for row in expected} == {True, False}
+    assert {row["stop_signal"] for row in expected} == {True, False}
 
 
 def test_live_dryness_keeps_the_machines_that_are_delivered_later(spark, fleet_dir, feed, tmp_path):
