@@ -95,17 +95,16 @@ def read_logger_export(
     is_header = F.col("line").startswith(_LOGGER_TIME_HEADER)
     cells = F.split("line", ",")
     after_time = F.slice(cells, 2, F.size(cells))
-    parsed = stage(
-        lines.select(
-            "machine",
-            F.when(is_header, after_time).alias("sensors"),
-            F.when(~is_header, cells[0].cast("timestamp_ntz")).alias("ts"),
-            after_time.try_cast("array<double>").alias("temperatures"),
-        )
+    headers = lines.where(is_header).distinct()
+    sensors = stage(headers.select("machine", after_time.alias("sensors")))
+    # An empty cell would make the cast throw and catch an exception, and most cells may be empty.
+    numbers = F.transform(after_time, lambda cell: F.when(cell != "", cell.try_cast("double")))
+    wide = attach(lines.where(~is_header), sensors, ["machine"]).select(
+        "machine",
+        cells[0].cast("timestamp_ntz").alias("ts"),
+        "sensors",
+        numbers.alias("temperatures"),
     )
-    sensors = parsed.select("machine", "sensors").dropna().distinct()
-    rows = parsed.drop("sensors").dropna(subset="ts")
-    wide = attach(rows, sensors, ["machine"]).select("machine", "ts", "sensors", "temperatures")
     return wide, sensors
 
 
