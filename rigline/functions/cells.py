@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rigline.functions.columns import column, finite, quoted
+from rigline.functions.columns import built_once, column, finite, quoted
 from rigline.functions.times import from_micros
 
 # What spreadsheets and exports write for a missing value.
@@ -28,6 +28,7 @@ _ISO_SECONDS = r":\d\d(?:\.\d{1,6})?"
 _COMMA_NUMBER = r"-?\d{1,9}(?:,\d{1,15})?"
 
 
+@built_once
 def filled_text(cell: Column | str) -> Column:
     """The trimmed text of a cell, or null if it is blank."""
     text = F.trim(column(cell))
@@ -45,6 +46,7 @@ class CellFormat:
         """True where the cell has the shape of this format."""
         return column(cell).rlike(rf"\A *(?:{self.pattern}) *\z")
 
+    @built_once
     def read(self, cell: Column | str) -> Column:
         """The cell's value, or null if it is blank or unreadable."""
         return F.when(self.fits(cell), self.convert(F.trim(column(cell))))
@@ -115,6 +117,7 @@ def written_day(cell: str) -> Column:
     return F.expr(f"try_make_timestamp_ntz({numbers}, 0, 0, 0)")
 
 
+@built_once
 def sensor_name(serial: Column | str) -> Column:
     """``Sensor_`` and the serial's value, so that ``007`` and ``7`` name one device."""
     return F.concat(F.lit("Sensor_"), SERIAL.read(serial).cast("string"))

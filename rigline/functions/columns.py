@@ -1,26 +1,45 @@
 """Small helpers for building columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expression that a function makes of plain arguments, such as column names.
+
+    Each operator in it is several calls to the JVM, and jobs ask for the same few again and again.
+    """
+    remembered = lru_cache(256)(build)
+
+    @wraps(build)
+    def expression(*arguments: object) -> Column:
+        is_plain = not any(isinstance(argument, Column) for argument in arguments)
+        return (remembered if is_plain else build)(*arguments)
+
+    return expression
+
+
 def quoted(name: str) -> str:
     """A name for use in SQL, so that a channel called ``vib.rms`` is not read as a field path."""
     return "`" + name.replace("`", "``") + "`"
 
 
+@built_once
 def column(value: Column | str) -> Column:
     """The column of exactly this name, or the expression itself."""
     return value if isinstance(value, Column) else F.expr(quoted(value))
 
 
+@built_once
 def field(struct: str, name: str) -> Column:
     """A field of a struct column."""
     return F.expr(f"{quoted(struct)}.{quoted(name)}")
 
 
+@built_once
 def finite(value: Column | str) -> Column:
     """The number itself, or null where it is NaN or infinite."""
     number = column(value)

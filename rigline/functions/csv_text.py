@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import column
+from rigline.functions.columns import built_once, column
 
 # Windows-1252 differs from ISO-8859-1, which Spark can decode, only in these bytes.
 _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
@@ -74,11 +74,13 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), text).otherwise(cell)
 
 
+@built_once
 def plain_cell(value: Column | str) -> Column:
     """A number or time as the text of a cell; null is an empty cell."""
     return F.coalesce(column(value).cast("string"), F.lit(""))
 
 
+@built_once
 def text_cell(value: Column | str) -> Column:
     """Free text as a comma-separated cell, in quotes if it needs them."""
     text = plain_cell(value)

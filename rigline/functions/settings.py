@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rigline.functions.columns import built_once
+
 from rigline.functions.columns import all_present, column
 
 SETTING = ("n_ul", "t_drying", "t_duration")
@@ -15,6 +17,7 @@ KINDS = tuple(SETTING_BY_KIND)
 SETTING_HEADERS = {"n_ul": "n_UL", "t_drying": "T_drying", "t_duration": "t_duration"}
 
 
+@built_once
 def kind_uses(name: str) -> Column:
     """True where the row's ``kind`` uses the setting column."""
     kinds = [kind for kind, used in SETTING_BY_KIND.items() if name in used]
@@ -26,6 +29,7 @@ def own_setting() -> dict[str, Column]:
     return {name: F.when(kind_uses(name), column(name)) for name in SETTING}
 
 
+@built_once
 def setting_is_complete() -> Column:
     """True where the ``kind`` is known and every setting column that it uses has a value."""
     by_kind = [

@@ -7,7 +7,7 @@ zone and so move them on daylight-saving days. These helpers count whole microse
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import column, quotient
+from rigline.functions.columns import built_once, column, quotient
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -28,6 +28,7 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return micros_between(earlier, later) / SECOND
 
 
+@built_once
 def micros(time: Column | str) -> Column:
     """Microseconds since 1970 on the wall clock."""
     return micros_between(F.expr(_EPOCH), time)
@@ -38,6 +39,7 @@ def shifted(time: Column | str, by_micros: Column | int) -> Column:
     return column(time) + F.expr(_MICROSECOND) * by_micros
 
 
+@built_once
 def from_micros(count: Column | str) -> Column:
     """The inverse of :func:`micros`."""
     return shifted(F.expr(_EPOCH), column(count))
@@ -48,6 +50,7 @@ def floor_to(count: Column, width: Column | int) -> Column:
     return count - F.pmod(count, F.lit(width))
 
 
+@built_once
 def time_bin(time: Column | str, width: int) -> Column:
     """The start, in microseconds, of the clock bin of the given width that holds the time."""
     return floor_to(micros(time), width)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rigline.functions import cells
 from rigline.functions.cells import CellFormat, read_cells
-from rigline.functions.columns import named
+from rigline.functions.columns import built_once, column, named
 from rigline.functions.csv_text import Dialect, unquote
 from rigline.functions.settings import SETTING, SETTING_HEADERS
 from rigline.operators.keyed import last_per_key
@@ -79,9 +79,10 @@ def header_places(names: Column) -> Column:
     return F.map_from_arrays(names, places)
 
 
-def cell_at(place: Column) -> Column:
+@built_once
+def cell_at(place: Column | str) -> Column:
     """The text of the line's cell at a place counted from 1; null if the line has no such cell."""
-    return unquote(F.get("cells", place.cast("int") - 1))
+    return unquote(F.get("cells", column(place).cast("int") - 1))
 
 
 def text_columns(
@@ -100,7 +101,7 @@ def text_columns(
         f"_place_{number}": F.array_position("header", at) if isinstance(at, str) else F.lit(at)
         for number, at in enumerate(places.values())
     }
-    texts = {name: cell_at(F.col(place)) for name, place in zip(places, found)}
+    texts = {name: cell_at(place) for name, place in zip(places, found)}
     if others is not None:
         found["_others"] = header_places(F.array_except("header", F.lit(list(places.values()))))
         texts[others] = F.transform_values("_others", lambda _, place: cell_at(place))
