@@ -44,6 +44,7 @@ _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with"}
 # What menus put between their links.
 _BETWEEN_LINKS = " \t\r\n\xa0|/>-·•»"
 
+_NAMING = ("class", "id", "role")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -89,7 +90,7 @@ def is_furniture_label(text: str) -> bool:
 
 def is_hinted(node: Node) -> bool:
     """Whether the markup calls an element furniture, which the other pages may yet disprove."""
-    return not _marks(node) <= {"header"}
+    return bool(node.names or node.tag in _FURNITURE) and not _marks(node) <= {"header"}
 
 
 def is_like_a_section(node: Node) -> bool:
@@ -145,15 +146,17 @@ class _TreeBuilder(HTMLParser):
         while tag in _BLOCKS and self._is_ended_by(tag):
             self.handle_endtag(self._open[-1].block.tag)
 
-        values = {name: value or "" for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
         _, block, depth, is_unseen, is_link = self._open[-1]
-        is_unseen |= tag in _UNSEEN or "hidden" in values
-        is_unseen |= bool(_HIDING_STYLE.search(values.get("style", "")))
+        is_unseen, names = is_unseen or tag in _UNSEEN, []
+        if attrs:
+            values = {name: value or "" for name, value in attrs}
+            names = [word for name in _NAMING if name in values for word in values[name].split()]
+            is_unseen |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+            is_link |= "href" in values
         if tag in _BLOCKS and depth < _MAX_DEPTH:
             block.children.append(Node(tag, names, []))
             block, depth = block.children[-1], depth + 1
-        self._open.append(_Open(tag, block, depth, is_unseen, is_link or "href" in values))
+        self._open.append(_Open(tag, block, depth, is_unseen, is_link))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -171,6 +174,10 @@ class _TreeBuilder(HTMLParser):
             self._parts.append(data)
             self._unlinked += 0 if self._open[-1].is_link else len(data.strip(_BETWEEN_LINKS))
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Nothing here needs the line and column that the base class counts after every tag."""
+        return j
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...]>`` as a comment, whereas the base class may raise."""
         return self.parse_bogus_comment(i, report)
@@ -217,7 +224,7 @@ def _pruned(node: Node, ancestors: tuple[str, ...]) -> Node:
         elif not (_may_hold_story(marks, tags) or is_like_a_section(node)):
             children = []
     kept = (child if child.text else _pruned(child, (*ancestors, node.tag)) for child in children)
-    return node._replace(children=[child for child in kept if child.text or child.children])
+    return Node(node.tag, node.names, [child for child in kept if child.text or child.children])
 
 
 def _may_hold_story(marks: set[str], tags: set[str]) -> bool:

@@ -82,9 +82,10 @@ class _Place(NamedTuple):
 
     def inside(self, node: Node, own_prose: float) -> "_Place":
         in_story = self.in_article or self.prose_around > 0
-        return self._replace(
+        return _Place(
             in_article=self.in_article or node.tag in ("article", "h1"),
             prose_around=self.prose_around + own_prose,
+            is_boxed=self.is_boxed,
             is_own=self.is_own or (in_story and node.tag in _LISTINGS),
         )
 
@@ -121,6 +122,12 @@ class Wrapper:
             _absorb(root, outline, match_trees(root, outline)[1])
         self._slots = {id(node): slot for slot in _all_slots(root) for node in slot.nodes}
         self._is_insert = cache(partial(_is_insert, evidence=evidence, paths=self._paths))
+        self._constant = {
+            id(node)
+            for slot in _all_slots(root)
+            for node in (slot.nodes if slot.texts else ())
+            if slot.is_constant(node.text, evidence, _STORIES_TO_WEIGH)
+        }
         self._furniture = {id(node) for page in pages for node in self._find_furniture(page)}
         for page in pages:
             self._weigh(page)
@@ -177,7 +184,7 @@ class Wrapper:
                 continue
             is_boxed = place.is_boxed or (is_minor and child.tag == "div")
             is_own = place.is_own or (child.tag in HEADINGS and child.tag < led)
-            blocks = self._blocks(child, place._replace(is_boxed=is_boxed, is_own=is_own))
+            blocks = self._blocks(child, _Place(*place[:2], is_boxed, is_own))
             # What follows is led by any heading, or only by greater ones if it is a heading itself.
             if blocks:
                 led = child.tag if child.tag in HEADINGS else "h7"
@@ -185,12 +192,15 @@ class Wrapper:
         return kept[::-1]
 
     def _stays(self, node: Node, slot: Slot, place: _Place) -> bool:
+        text = node.text
         if place.is_own and not node.is_link:
             return True
-        if place.is_boxed and self._evidence.takes_turns(self._paths[id(node)], node.text):
+        if place.is_boxed and self._evidence.takes_turns(self._paths[id(node)], text):
+            return False
+        # Outside an article or headline, a slot that holds nothing but links is a menu.
+        if not (slot.has_prose or place.in_article):
             return False
-        is_menu = not (slot.has_prose or place.in_article)
-        return not (is_menu or slot.is_constant(node.text, self._evidence, _STORIES_TO_CUT))
+        return self._varies(node) or not slot.is_constant(text, self._evidence, _STORIES_TO_CUT)
 
     def _find_furniture(self, page: Node) -> Iterator[Node]:
         """The hinted elements for which the varying text does not speak.
@@ -223,12 +233,12 @@ class Wrapper:
         return [child for child in node.children if id(child) not in self._furniture]
 
     def _varies(self, node: Node) -> bool:
-        return not self._slots[id(node)].is_constant(node.text, self._evidence, _STORIES_TO_WEIGH)
+        return id(node) not in self._constant
 
     def _weigh(self, node: Node) -> float:
         """Note the varying, unlinked text below each node. Of like records, the longest counts."""
         slot, by_label = self._slots[id(node)], defaultdict(int)
-        for child in self._children(node):
+        for child in self._children(node) if node.children else ():
             label, fold = self._slots[id(child)].label, max if _is_record(child) else add
             by_label[label] = fold(by_label[label], self._weigh(child))
         weight = self._varying_prose(node) if node.text else sum(by_label.values())
