@@ -24,7 +24,7 @@ from rigline.sources.exports import write_exports
 from rigline.sources.quarantine import rejected, unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage, stage_outcome
 from rigline.sources.tables import Fleet, require_rows
-from rigline.sources.time_formats import ANY_TIME, date_orders, doubtful_files, with_inferred_times
+from rigline.sources.time_formats import date_orders, doubtful_files, with_inferred_times
 
 NEEDED_ROLES = ("recorder", "protocol", "logger", "lab")
 
@@ -102,7 +102,7 @@ def time_format_inference(
     """
     source = delivered_files(spark, data_dir, input_root, machine)
     root = output_folder(spark, output_root)
-    formats = replace(scans.RigFormats.of(channels), recorder_time=ANY_TIME, logger_time=ANY_TIME)
+    formats = scans.RigFormats.of(channels, infer_times=True)
 
     def run() -> DataFrame:
         stock = _Stock.of(source, Fleet(spark, data_dir, machine), kind)
@@ -225,13 +225,15 @@ def _write(
     unopened = rejected(stock.failures.withColumn("src_row", F.lit(None)), F.col("failure"))
     return side_by_side(
         stock.catalog.sparkSession,
-        lambda: _export(inputs, stock.ready, formats, root),
+        lambda: _export(inputs, stock.ready, formats, root, machine),
         lambda: write_quarantine(stock.problems, root, "machine_folders", machine),
         lambda: write_quarantine(inputs.set_aside(unopened), root, "machine_batch", machine),
     )[0]
 
 
-def _export(inputs: _Inputs, ready: DataFrame, formats: scans.RigFormats, root: str) -> DataFrame:
+def _export(
+    inputs: _Inputs, ready: DataFrame, formats: scans.RigFormats, root: str, machine: str | None
+) -> DataFrame:
     """Write the three outputs, and return each machine's figures from the very rows written."""
     layouts = attach(ready, inputs.recorder_names, ["machine"], "left")
     sensors = attach(ready, loggers.machine_sensors(inputs.logger), ["machine"], "left")
@@ -252,7 +254,7 @@ def _export(inputs: _Inputs, ready: DataFrame, formats: scans.RigFormats, root:
         logger_export(wide, sensors),
         recorder_export(labelled, layouts, list(formats.channels)),
     ]
-    write_exports(root, exports, ["ts", *_LINE_ORDER])
+    write_exports(root, exports, ["ts", *_LINE_ORDER], machine)
 
     facts = [
         labelled.select("machine", F.lit(1).alias("reading"), "dryness"),

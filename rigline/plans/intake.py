@@ -22,6 +22,7 @@ from rigline.sources.inbox import Inbox
 from rigline.sources.quarantine import LINE, fail_on_any, unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage
 from rigline.sources.tables import MASSES, TEXT_CELLS, Fleet
+from rigline.sources.time_formats import date_orders, with_inferred_times
 
 _ORIGIN = ("file_id", "src_row", "machine", "src_file")
 
@@ -53,21 +54,23 @@ def scan_recorder(
     machine: str | None = None,
     channels: str | None = None,
     time_format: str | None = None,
+    infer_times: bool = False,
     keep_further: bool = False,
 ) -> DataFrame:
     """Read all recorder files into one typed table, aligning their headers by name.
 
     ``channels`` is a schema, such as ``"power_kw DOUBLE, `vib.rms` DOUBLE"``, to read in place of
     the five usual channels; each is null for files that lack it. ``keep_further`` adds a map of
-    all other columns by name. Unreadable cells are quarantined.
+    all other columns by name. Unreadable cells are quarantined. Times are ISO times, or follow the
+    Spark datetime pattern ``time_format``, or with ``infer_times`` each file's own format.
     """
     source = delivered_files(spark, data_dir, input_root, machine)
-    formats = scans.RigFormats.of(channels, recorder_time=time_format)
+    formats = scans.RigFormats.of(channels, recorder_time=time_format, infer_times=infer_times)
     kept = [*_ORIGIN, "ts", *formats.channels, "message", *(["further"] if keep_further else [])]
     parsed = scans.read_recorder(_contents(source, "recorder"), formats)
-    lines = stage(parsed.select(*map(column, kept), cells.UNREADABLE))
+    lines = _staged(parsed.select(*map(column, kept), "role", cells.UNREADABLE), infer_times)
     write_quarantine(unreadable(lines), output_folder(spark, output_root), "scan_recorder", machine)
-    return lines.drop(cells.UNREADABLE)
+    return lines.select(*map(column, kept))
 
 
 def scan_protocol(
@@ -111,14 +114,16 @@ def scan_logger(
     output_root: str | None = None,
     machine: str | None = None,
     time_format: str | None = None,
+    infer_times: bool = False,
 ) -> DataFrame:
     """Read all logger downloads, give each line its sensor, and quarantine unreadable cells.
 
-    ``time_format`` is a Spark datetime pattern for loggers that do not write the day first.
+    ``time_format`` is a Spark datetime pattern for loggers that do not write the day first. With
+    ``infer_times``, each file's format is inferred instead.
     """
     source = delivered_files(spark, data_dir, input_root, machine)
-    formats = scans.RigFormats.of(logger_time=time_format)
-    lines = stage(scans.read_logger(_contents(source, "logger"), formats))
+    formats = scans.RigFormats.of(logger_time=time_format, infer_times=infer_times)
+    lines = _staged(scans.read_logger(_contents(source, "logger"), formats), infer_times)
     write_quarantine(unreadable(lines), output_folder(spark, output_root), "scan_logger", machine)
     return with_sensor(lines, by_line(["file_id"])).select(
         *_ORIGIN, "ts", "temperature_c", "serial_number", "sensor"
@@ -219,6 +224,11 @@ def unreadable_cells(
     return write_quarantine(entries, output_folder(spark, output_root), "unreadable_cells")
 
 
+def _staged(lines: DataFrame, infer_times: bool) -> DataFrame:
+    parsed = stage(lines)
+    return with_inferred_times(parsed, stage(date_orders(parsed))) if infer_times else parsed
+
+
 def _files(source: Deliveries, role: str, *further_roles: str) -> DataFrame:
     catalog = source.catalog()
     is_requested = source.machine is not None or isinstance(source, FolderTree)

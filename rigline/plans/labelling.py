@@ -96,7 +96,7 @@ def logger_in_runs(
         sensors = loggers.machine_sensors(lines)
         series = loggers.series_in_runs(lines, fleet.protocol())
         wide = stage(loggers.wide_series(series, sensors))
-        write_exports(root, [logger_export(wide, sensors)], ["ts"])
+        write_exports(root, [logger_export(wide, sensors)], ["ts"], machine)
         return wide
 
     def quarantine() -> None:
@@ -133,5 +133,5 @@ def _export_readings(
     readings = typed_readings(raw)
     export = recorder_export(tag_by_spans(readings, spans, RUN_MATCH), machines)
     entries = tag_in_order(readings, spans, RUN_MATCH, ["reading_id"], headings(export), crowded)
-    write_sorted_export(root, export, entries)
+    write_sorted_export(root, export, entries, fleet.machine)
     return export.rows.select(*columns)

@@ -47,7 +47,7 @@ def sink_csv(
     root = output_folder(spark, output_root)
     readings = Fleet(spark, data_dir, machine).readings()
     export = series_export(readings)
-    write_exports(root, [export], [*rows.nulls_last("ts"), "reading_id"])
+    write_exports(root, [export], [*rows.nulls_last("ts"), "reading_id"], machine)
     written = readings.select("machine", "ts", *CHANNELS, "message").schema
     return read_export(spark, root, export.dataset, written, machine)
 

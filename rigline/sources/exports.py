@@ -39,22 +39,33 @@ class CsvExport:
     line: Column
 
 
-def write_exports(root: str, exports: Sequence[CsvExport], order: Sequence[Column | str]) -> None:
-    """Replace these outputs of their machines, rows in ``order``, and leave all others alone."""
+def write_exports(
+    root: str,
+    exports: Sequence[CsvExport],
+    order: Sequence[Column | str],
+    machine: str | None = None,
+) -> None:
+    """Replace these outputs of their machines, rows in ``order``, and leave all others alone.
+
+    If they are those of one ``machine``, naming it spares listing the folders of the others.
+    """
     entries = union_by_name(
         rows.withColumn("dataset", F.lit(export.dataset))
         for export in exports
         for rows in (headings(export), export.rows)
     )
-    _write(root, exports, sort_rows(entries, [*_FOLDERS, F.col(_HEADING).isNull(), *order]))
+    in_order = sort_rows(entries, [*_FOLDERS, F.col(_HEADING).isNull(), *order])
+    _write(root, exports, in_order, machine)
 
 
-def write_sorted_export(root: str, export: CsvExport, entries: DataFrame) -> None:
+def write_sorted_export(
+    root: str, export: CsvExport, entries: DataFrame, machine: str | None = None
+) -> None:
     """As :func:`write_exports`, but without a shuffle, for rows that are in order already.
 
     ``entries`` holds them sorted by machine, each machine's after its row of :func:`headings`.
     """
-    _write(root, [export], entries.withColumn("dataset", F.lit(export.dataset)))
+    _write(root, [export], entries.withColumn("dataset", F.lit(export.dataset)), machine)
 
 
 def headings(export: CsvExport) -> DataFrame:
@@ -62,7 +73,9 @@ def headings(export: CsvExport) -> DataFrame:
     return export.machines.select("machine", export.header.alias(_HEADING))
 
 
-def _write(root: str, exports: Sequence[CsvExport], entries: DataFrame) -> None:
+def _write(
+    root: str, exports: Sequence[CsvExport], entries: DataFrame, machine: str | None
+) -> None:
     is_own = [F.col("dataset") == export.dataset for export in exports]
     header = F.coalesce(*map(F.when, is_own, (export.header for export in exports)))
     line = F.coalesce(*map(F.when, is_own, (export.line for export in exports)))
@@ -74,8 +87,16 @@ def _write(root: str, exports: Sequence[CsvExport], entries: DataFrame) -> None:
     writer = replacing_partitions(numbered.select(*_FOLDERS, text.alias("line")), folder, _FOLDERS)
     writer.option("mapreduce.output.basename", name).text(folder)
     for export in exports:
-        parts = f"{literal_pattern(folder)}/machine=*/dataset={export.dataset}/{name}-*.txt"
-        Location(entries.sparkSession, parts).change_suffixes(".csv")
+        folders = _folders(entries.sparkSession, folder, export.dataset, machine)
+        Location(entries.sparkSession, f"{folders}/{name}-*.txt").change_suffixes(".csv")
+
+
+def _folders(spark: SparkSession, base: str, dataset: str, machine: str | None) -> str:
+    """A pattern for the folders of one output, of one machine or all."""
+    owner = "machine=*"
+    if machine is not None:
+        owner = literal_pattern(partition_folder(spark, "machine", machine))
+    return f"{literal_pattern(base)}/{owner}/dataset={dataset}"
 
 
 def read_export(
@@ -106,8 +127,7 @@ def _load(
     base = f"{root}/exports"
     if not Location(spark, base).exists():
         raise ValueError(f"There are no exports below {root}.")
-    owner = "machine=*" if machine is None else partition_folder(spark, "machine", machine)
-    folders = f"{base}/{owner}/dataset={dataset}"
+    folders = _folders(spark, base, dataset, machine)
     if not Location(spark, folders).matches_any():
         return spark.createDataFrame([], schema)
     reader = reader.schema(StructType(list(schema)).add("dataset", "string"))

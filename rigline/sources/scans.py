@@ -19,6 +19,7 @@ from rigline.operators.keyed import last_per_key
 from rigline.sources.catalog import has_role
 from rigline.sources.contents import FILE_COLUMNS, Contents
 from rigline.sources.tables import CHANNELS, MASSES, TEXT_CELLS, typed_logger_lines
+from rigline.sources.time_formats import ANY_TIME
 
 RECORDER_DIALECT = Dialect(",")
 PROTOCOL_DIALECT = Dialect(";")
@@ -55,11 +56,20 @@ class RigFormats:
         channels: str | None = None,
         recorder_time: str | None = None,
         logger_time: str | None = None,
+        infer_times: bool = False,
     ) -> "RigFormats":
-        """The formats for a schema and two datetime patterns; the usual one for each not given."""
+        """The formats for a schema and two datetime patterns; the usual one for each not given.
+
+        With ``infer_times``, times are read as :data:`ANY_TIME`, for a later choice by file.
+        """
         usual_channels = dict.fromkeys(CHANNELS, cells.POINT_NUMBER)
+        values = usual_channels if channels is None else cells.formats_of(channels)
+        if infer_times:
+            if recorder_time or logger_time:
+                raise ValueError("A time format is either given or inferred.")
+            return cls(values, ANY_TIME, ANY_TIME)
         return cls(
-            usual_channels if channels is None else cells.formats_of(channels),
+            values,
             cells.ISO_TIME if recorder_time is None else cells.custom_time(recorder_time),
             cells.LOGGER_TIME if logger_time is None else cells.custom_time(logger_time),
         )
