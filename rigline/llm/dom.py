@@ -27,14 +27,16 @@ _UNSEEN |= {"template", "textarea", "title", "video"}
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}}
 _ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
-# Words in a class, id or role by which pages mark their readers' comments, and other furniture.
-_COMMENT_WORDS = {"comment", "comments", "replies"}
-_FURNITURE_WORDS = _COMMENT_WORDS | set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related share sidebar social sponsor sponsored
-    subscribe""".split()
+# Words in a class, id or role by which pages mark what is not their article.
+_FURNITURE_WORDS = set(
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
+    sponsored subscribe""".split()
 )
+# Those that can also be a section's topic, and the marks that a box around a story may have.
+_TOPIC_WORDS = set("consent cookie cookies menu navigation notice related share social".split())
+_LAYOUT_MARKS = {"form", "header", "sidebar"}
 # Words by which the visible label of a box says the same, and the words that may stand beside them.
 _LABEL_WORDS = set("ad advert advertisement comments newsletter related replies sponsored".split())
 _LABEL_FILLERS = set("articles content links news our posts reader readers stories user".split())
@@ -98,7 +100,7 @@ def is_like_a_section(node: Node) -> bool:
 
     Its names then say more than that it is furniture, and it is built as running text.
     """
-    if node.tag in _FURNITURE or _marks(node) & _COMMENT_WORDS:
+    if node.tag in _FURNITURE or not _marks(node) <= _TOPIC_WORDS:
         return False
     if any(_words(name) and _FURNITURE_WORDS.issuperset(_words(name)) for name in node.names):
         return False
@@ -228,9 +230,8 @@ def _pruned(node: Node, ancestors: tuple[str, ...]) -> Node:
 
 
 def _may_hold_story(marks: set[str], tags: set[str]) -> bool:
-    if marks & (_COMMENT_WORDS | _FURNITURE - {"form", "header"}):
-        return not tags.isdisjoint(["h1", "main"])
-    return not tags.isdisjoint(["article", "main", *HEADINGS])
+    signs = ["article", "main", *HEADINGS] if marks <= _LAYOUT_MARKS else ["h1", "main"]
+    return not tags.isdisjoint(signs)
 
 
 def _of_header(header: Node, ancestors: tuple[str, ...]) -> list[Node]:

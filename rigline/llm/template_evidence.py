@@ -22,7 +22,8 @@ from rigline.llm.dom import CONTAINERS, HEADINGS, Node
 _MOST_DISTINCT_SIBLINGS = 8
 # A text is constant if it is in this share of the stories that have its path.
 _CONSTANT_SHARE = 0.8
-# Headings and texts of this length make a page what it is, if they are this share of its prose.
+# Headings and texts of this length, or half that of the longest, make a page what it is, if they are
+# this share of its prose.
 _LONG_TEXT, _TELLING_SHARE = 80, 0.8
 
 # Stands in place of a text's fingerprint where the path itself is counted.
@@ -95,7 +96,8 @@ def _telling_texts(page: Node) -> list[str]:
     """The headings and long texts if little else is there, and else all texts."""
     leaves = [(node.tag, leaf) for node in page.walk() for leaf in node.children if leaf.text]
     prose = [(tag, leaf.text) for tag, leaf in leaves if tag in HEADINGS or not leaf.is_link]
-    telling = [text for tag, text in prose if tag in HEADINGS or len(text) >= _LONG_TEXT]
+    long = min(_LONG_TEXT, max((len(text) for _, text in prose), default=0) / 2)
+    telling = [text for tag, text in prose if tag in HEADINGS or len(text) >= long]
     is_enough = sum(map(len, telling)) > _TELLING_SHARE * sum(len(text) for _, text in prose)
     return telling if is_enough else [leaf.text for _, leaf in leaves]
 

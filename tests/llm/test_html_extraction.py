@@ -125,12 +125,13 @@ def test_a_text_of_one_page_is_never_template():
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- c --><p>seen", "seen"),
         ("<p>a<span hidden>b</span><span style='display: none'>c</span>d<form>e</form>", "ad"),
         ("<form><div class='with-sidebar'><h1>a</h1><p>b</p></div></form>", "a\nb"),
+        ("<div class='cookie-banner'><h2>Cookies</h2><p>We use some.</div><div><p>a", "a"),
         ("<![odd]>a</div></p>", "a"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>" * 99 + "<p><div><p>a<p>b", "a\nb"),
         ("", ""),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_alone_is_judged_by_its_markup(html, text):
     assert main_texts([parse_page(html)]) == [text]
@@ -254,11 +255,19 @@ def test_named_furniture_goes_unless_the_host_shows_a_story_in_it():
     inserts = """<div class="newsletter-signup"><h3>Sign up</h3><p>Once a week.</div>
         <div class="related-posts"><h3>More</h3><ul><li><a href=/>{noise}</a></ul></div>
         <section class="user-comments"><h2>Said</h2><p>{noise}</section>
+        <p class="ad-text">{noise}</p><section class="ad-slot"><p>{noise}</section>
         <form><h2>Write to us</h2><p>{noise}</form><aside><h2>Also</h2><p>{noise}</aside>"""
     pages, stories = zip(*(story_with(inserts.format(noise=prose(n, 9)), n) for n in range(5)))
     assert main_texts([*map(parse_page, pages)]) == [*map("\n".join, stories)]
 
 
+def test_a_short_story_fetched_again_is_not_reduced_to_its_stamp():
+    blocks = ["Title", prose(1, 8), prose(2, 8)]
+    html = "<div class='c'><h2>{}</h2><p>{}<p>{}</div><div class='s'>at {}</div>"
+    pages = [parse_page(html.format(*blocks, n)) for n in range(3)]
+    assert main_texts(pages) == ["\n".join(blocks)] * 3
+
+
 def test_host_counts_equal_a_count_by_hand(spark, monkeypatch):
     def recorded(cohorts):
         counted.extend((rows := count(cohorts)).collect())
