@@ -22,8 +22,8 @@ from rigline.llm.dom import CONTAINERS, HEADINGS, Node
 _MOST_DISTINCT_SIBLINGS = 8
 # A text is constant if it is in this share of the stories that have its path.
 _CONSTANT_SHARE = 0.8
-# Headings and texts of this length, or half that of the longest, make a page what it is, if they are
-# this share of its prose.
+# Headings and texts of this length, or half that of the longest, make a page what it is, if they
+# are this share of its prose.
 _LONG_TEXT, _TELLING_SHARE = 80, 0.8
 
 # Stands in place of a text's fingerprint where the path itself is counted.
