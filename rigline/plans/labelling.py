@@ -120,7 +120,7 @@ def _export_readings(
     """
     spark, raw = fleet.spark, fleet.raw("recorder_readings")
 
-    def survey() -> tuple[DataFrame, DataFrame | None]:
+    def count_hours() -> tuple[DataFrame, DataFrame | None]:
         hours = stage(bin_counts(raw, RUN_MATCH))
         names = hours.select("machine").union(fleet.raw("run_protocol").select("machine"))
         require_rows(names, fleet.machine)
@@ -128,7 +128,7 @@ def _export_readings(
         return stage(machines), crowded_bins(hours, RUN_MATCH)
 
     (machines, crowded), spans = side_by_side(
-        spark, survey, lambda: winning_spans(raw, runs(fleet), RUN_MATCH)
+        spark, count_hours, lambda: winning_spans(raw, runs(fleet), RUN_MATCH)
     )
     readings = typed_readings(raw)
     export = recorder_export(tag_by_spans(readings, spans, RUN_MATCH), machines)
