@@ -2,80 +2,109 @@
 
 Joining by hash and then sorting would move the points twice, and would run the join again just to
 sample its keys. Here the points and the starts of the spans are sorted together by key and time,
-and each point takes the span that started last in its bin. Partitions are cut between bins, so a
-key that holds most points is shared among tasks.
+and each point takes the span that started last in its bin. Partitions are cut between bins, going
+by their counts, so a key that holds most points is shared among tasks and no point is read twice.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigline.functions.columns import column, quoted
 from rigline.functions.times import from_micros, time_bin
 from rigline.operators.intervals import TimeMatch, join_spans, unpack_tag
 from rigline.operators.keyed import attach
+from rigline.operators.ranges import PART, Ranges
 from rigline.operators.rows import union_by_name
 from rigline.sources.scratch import stage
 
-# A bin with more points, as a stuck clock or endless retries leave, is shared among tasks.
+# The points for one task. A bin with more, as a stuck clock or endless retries leave, is shared.
 CROWD = 1_000_000
 
 
 def bin_counts(points: DataFrame, on: TimeMatch) -> DataFrame:
-    """One row per key and bin, with the bin's start as its time and its number of ``points``."""
-    start = from_micros(time_bin(on.time, on.bin_width)).alias(on.time)
-    return points.groupBy(*on.by, start).agg(F.expr("count(*) AS points"))
-
-
-def crowded_bins(counts: DataFrame, on: TimeMatch) -> DataFrame | None:
-    """Those :func:`bin_counts` that are too large for one task, if there are any."""
-    crowded = counts.where(f"points > {CROWD} AND {quoted(on.time)} IS NOT NULL")
-    return None if crowded.isEmpty() else crowded
-
-
-def tag_in_order(
-    points: DataFrame,
-    spans: DataFrame,
-    on: TimeMatch,
-    ties: Sequence[str],
-    headings: DataFrame,
-    crowded: DataFrame | None = None,
-) -> DataFrame:
-    """The rows of ``tag_by_spans``, in partitions that follow each other by key, time and ties.
-
-    ``headings`` are further rows without a time. Each comes before the points of its key.
-    """
-    place, time = [*on.by, "_bin"], quoted(on.time)
-    binned = {"_bin": time_bin(on.time, on.bin_width), "_is_point": F.lit(True)}
-    timed = points.where(f"{time} IS NOT NULL").withColumns(binned)
-    starts = spans.select(
-        *on.by,
-        F.expr("time_bin AS _bin"),
-        from_micros("piece_from").alias(on.time),
-        F.struct(from_micros(F.expr("piece_until - 1")).alias("end"), "_tag").alias("_span"),
-    )
-    entries = [timed, starts, headings]
-    if crowded is not None:
-        # These points look their spans up beforehand and bring them along, so they can go anywhere.
-        bins = crowded.select(*on.by, binned["_bin"].alias("_bin"))
-        own = attach(spans, bins.toDF(*on.by, "time_bin"), [*on.by, "time_bin"], "left_semi")
-        crowd = join_spans(timed, stage(own), on, "inner").withColumns(binned)
-        span = F.expr(f"struct({time} AS end, _tag)")
-        lane = F.struct(*map(column, [on.time, *ties]), F.spark_partition_id())
-        entries[0] = attach(timed, stage(bins), place, "left_anti")
-        entries.append(crowd.withColumns({"_span": span, "_lane": lane}).drop("_tag"))
-        place.append("_lane")
-
-    order = [*map(column, [on.time, "_is_point", *ties])]
-    so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    tagged = (
-        union_by_name(entries)
-        .repartitionByRange(*place)
-        .withColumn("_span", F.expr("last(_span) IGNORE NULLS").over(so_far))
-        .where(f"{time} IS NULL OR (_is_point AND {time} <= _span.end)")
-        # The window has sorted the rows already. This costs nothing, and tells a writer so.
-        .sortWithinPartitions(*place, *order)
-        .selectExpr("*", "_span._tag")
-    )
-    return unpack_tag(tagged).drop("_bin", "_lane", "_is_point", "_span")
+    """The ``count`` of points for each key and ``_bin``, which is null for those without a time."""
+    return points.groupBy(*on.by, time_bin(on.time, on.bin_width).alias("_bin")).count()
+
+
+@dataclass(frozen=True)
+class Sweep:
+    """How points are shared among tasks: in ``ranges`` that cut no bin but a ``crowded`` one."""
+
+    on: TimeMatch
+    ties: Sequence[str]
+    ranges: Ranges
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(
+        cls, points: DataFrame, counts: DataFrame, on: TimeMatch, ties: Sequence[str]
+    ) -> "Sweep":
+        """Plan by the points' :func:`bin_counts`. Only crowded bins take a look at their points."""
+        place, crowded, counts = [*on.by, "_bin"], None, counts.where("_bin IS NOT NULL")
+        total, most = (n or 0 for n in counts.agg(F.sum("count"), F.max("count")).first())
+        if most > CROWD:
+            crowded = stage(counts.where(F.col("count") > CROWD).select(*place))
+            lanes = _binned(points, on).select(*place, _lane(on, ties), F.lit(1).alias("count"))
+            crowd = attach(lanes, crowded, place, "left_semi")
+            counts = union_by_name([counts.where(F.col("count") <= CROWD), crowd])
+            place.append("_lane")
+        ranges = Ranges.of(counts, place, total, _tasks(points.sparkSession, total))
+        return cls(on, ties, ranges, crowded)
+
+    def tag_in_order(self, points: DataFrame, spans: DataFrame, headings: DataFrame) -> DataFrame:
+        """The rows of ``tag_by_spans``, in partitions that follow each other by key, time and ties.
+
+        ``headings`` are further rows without a time. Each comes before the points of its key.
+        """
+        on, time = self.on, quoted(self.on.time)
+        starts = spans.select(
+            *on.by,
+            F.expr("time_bin AS _bin"),
+            from_micros("piece_from").alias(on.time),
+            F.struct(from_micros(F.expr("piece_until - 1")).alias("end"), "_tag").alias("_span"),
+        )
+        timed = self._with_lanes(_binned(points, on), spans).withColumn("_is_point", F.lit(True))
+        place, order = [*self.ranges.key, PART], [*map(column, [on.time, "_is_point", *self.ties])]
+        in_order = Window.partitionBy(*place).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        tagged = (
+            self.ranges.spread(union_by_name([timed, starts, headings]))
+            .withColumn("_span", F.expr("last(_span) IGNORE NULLS").over(so_far))
+            .where(f"{time} IS NULL OR (_is_point AND {time} <= _span.end)")
+            # The window has sorted the rows already. This costs nothing, and tells a writer so.
+            .sortWithinPartitions(*place, *order)
+            .selectExpr("*", "_span._tag")
+        )
+        return unpack_tag(tagged).drop("_bin", "_lane", "_is_point", "_span", PART)
+
+    def _with_lanes(self, timed: DataFrame, spans: DataFrame) -> DataFrame:
+        """Let the points of crowded bins look their spans up now, so that they can go anywhere."""
+        if self.crowded is None:
+            return timed
+        on, of_span = self.on, [*self.on.by, "time_bin"]
+        own = stage(attach(spans, self.crowded.toDF(*of_span), of_span, "left_semi"))
+        crowd = _binned(join_spans(timed.select("*", _lane(on, self.ties)), own, on, "inner"), on)
+        span = F.expr(f"struct({quoted(on.time)} AS end, _tag)")
+        others = attach(timed, self.crowded, [*on.by, "_bin"], "left_anti")
+        return union_by_name([others, crowd.withColumn("_span", span).drop("_tag")])
+
+
+def _binned(points: DataFrame, on: TimeMatch) -> DataFrame:
+    timed = points.where(column(on.time).isNotNull())
+    return timed.withColumn("_bin", time_bin(on.time, on.bin_width))
+
+
+def _lane(on: TimeMatch, ties: Sequence[str]) -> Column:
+    """A point's place in its bin. Copies are told apart by the partition that they come from."""
+    origin = F.spark_partition_id().alias("_origin")
+    return F.struct(*map(column, [on.time, *ties]), origin).alias("_lane")
+
+
+def _tasks(spark: SparkSession, points: int) -> int:
+    """One per core, or more where the points need them, up to the session's shuffle partitions."""
+    wanted = max(spark.sparkContext.defaultParallelism, ceil(points / CROWD))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

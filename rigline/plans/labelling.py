@@ -17,7 +17,7 @@ from rigline.functions.cells import UNREADABLE
 from rigline.functions.settings import SETTING
 from rigline.operators.intervals import tag_by_spans, winning_spans
 from rigline.operators.keyed import attach
-from rigline.operators.sweep import bin_counts, crowded_bins, tag_in_order
+from rigline.operators.sweep import Sweep, bin_counts
 from rigline.sources.exports import headings, write_exports, write_sorted_export
 from rigline.sources.quarantine import unreadable, write_quarantine
 from rigline.sources.scratch import output_folder, stage
@@ -120,18 +120,18 @@ def _export_readings(
     """
     spark, raw = fleet.spark, fleet.raw("recorder_readings")
 
-    def count_hours() -> tuple[DataFrame, DataFrame | None]:
+    def count_hours() -> tuple[DataFrame, Sweep]:
         hours = stage(bin_counts(raw, RUN_MATCH))
         names = hours.select("machine").union(fleet.raw("run_protocol").select("machine"))
         require_rows(names, fleet.machine)
         machines = attach(names.distinct(), fleet.machines(), ["machine"], "left")
-        return stage(machines), crowded_bins(hours, RUN_MATCH)
+        return stage(machines), Sweep.of(raw, hours, RUN_MATCH, ["reading_id"])
 
-    (machines, crowded), spans = side_by_side(
+    (machines, sweep), spans = side_by_side(
         spark, count_hours, lambda: winning_spans(raw, runs(fleet), RUN_MATCH)
     )
     readings = typed_readings(raw)
     export = recorder_export(tag_by_spans(readings, spans, RUN_MATCH), machines)
-    entries = tag_in_order(readings, spans, RUN_MATCH, ["reading_id"], headings(export), crowded)
+    entries = sweep.tag_in_order(readings, spans, headings(export))
     write_sorted_export(root, export, entries, fleet.machine)
     return export.rows.select(*columns)
