@@ -249,8 +249,9 @@ def _export(
         return stage(loggers.wide_series(series, sensors))
 
     labelled, wide = side_by_side(ready.sparkSession, label, pivot)
+    unlabelled = recorder_export(labelled.drop("dryness"), layouts, list(formats.channels))
     exports = [
-        recorder_export(labelled.drop("dryness"), layouts, list(formats.channels)),
+        replace(unlabelled, rows=labelled),
         logger_export(wide, sensors),
         recorder_export(labelled, layouts, list(formats.channels)),
     ]

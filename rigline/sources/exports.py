@@ -6,6 +6,7 @@ stores them for the whole fleet in one job, and its parts get their proper suffi
 gets several parts. Each has the header, and their names sort in the order of the rows.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -48,13 +49,22 @@ def write_exports(
     """Replace these outputs of their machines, rows in ``order``, and leave all others alone.
 
     If they are those of one ``machine``, naming it spares listing the folders of the others.
+    Outputs that are made of the very same two tables send them through the shuffle only once.
     """
+    alike = defaultdict(list)
+    for export in exports:
+        alike[export.machines, export.rows].append(export)
     entries = union_by_name(
-        rows.withColumn("dataset", F.lit(export.dataset))
-        for export in exports
-        for rows in (headings(export), export.rows)
+        rows.withColumn("dataset", F.lit(first.dataset))
+        for first, *others in alike.values()
+        for rows in (headings(first, *others), first.rows)
     )
-    in_order = sort_rows(entries, [*_FOLDERS, F.col(_HEADING).isNull(), *order])
+    in_order = _numbered(sort_rows(entries, [*_FOLDERS, F.col(_HEADING).isNull(), *order]))
+    if len(alike) < len(exports):
+        names = ([export.dataset for export in group] for group in alike.values())
+        served = F.coalesce(*(F.when(F.col("dataset") == own[0], F.lit(own)) for own in names))
+        copies = in_order.withColumn("dataset", F.explode(served))
+        in_order = copies.sortWithinPartitions(*_FOLDERS, "_number")
     _write(root, exports, in_order, machine)
 
 
@@ -65,12 +75,18 @@ def write_sorted_export(
 
     ``entries`` holds them sorted by machine, each machine's after its row of :func:`headings`.
     """
-    _write(root, [export], entries.withColumn("dataset", F.lit(export.dataset)), machine)
+    numbered = _numbered(entries.withColumn("dataset", F.lit(export.dataset)))
+    _write(root, [export], numbered, machine)
+
+
+def headings(*exports: CsvExport) -> DataFrame:
+    """A row for each machine that heads its first part of each output, or is its only line."""
+    headers = (cell for export in exports for cell in (F.lit(export.dataset), export.header))
+    return exports[0].machines.select("machine", F.create_map(*headers).alias(_HEADING))
 
 
-def headings(export: CsvExport) -> DataFrame:
-    """A row for each machine that becomes the header of its first part, or its only line."""
-    return export.machines.select("machine", export.header.alias(_HEADING))
+def _numbered(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("_number", F.monotonically_increasing_id())
 
 
 def _write(
@@ -80,11 +96,11 @@ def _write(
     header = F.coalesce(*map(F.when, is_own, (export.header for export in exports)))
     line = F.coalesce(*map(F.when, is_own, (export.line for export in exports)))
     opens_part = F.expr(f"_number % {_IDS_PER_PARTITION} = 0")
-    text = F.coalesce(_HEADING, F.concat_ws("\n", F.when(opens_part, header), line))
-    numbered = entries.withColumn("_number", F.monotonically_increasing_id())
+    heading = F.try_element_at(_HEADING, F.col("dataset"))
+    text = F.coalesce(heading, F.concat_ws("\n", F.when(opens_part, header), line))
     # The name marks the parts of this very write, so that no other file is ever renamed.
     folder, name = f"{root}/exports", f"part-{uuid4().hex[:8]}"
-    writer = replacing_partitions(numbered.select(*_FOLDERS, text.alias("line")), folder, _FOLDERS)
+    writer = replacing_partitions(entries.select(*_FOLDERS, text.alias("line")), folder, _FOLDERS)
     writer.option("mapreduce.output.basename", name).text(folder)
     for export in exports:
         folders = _folders(entries.sparkSession, folder, export.dataset, machine)

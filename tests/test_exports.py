@@ -128,6 +128,7 @@ def test_join_and_order_share_one_shuffle_that_splits_a_flood(
     assert_recorder_files_hold(exported(root, READINGS_IN_RUNS), expected)
     [with_values] = [text for text in plans if "power_kw" in text]
     assert re.findall(r"\) (Exchange|Sort)\n", with_values) == ["Exchange", "Sort"]
+    assert "rangepartitioning" not in with_values
     sizes = [part.stat().st_size for part in root.rglob("*.csv")]
     assert (3 * max(sizes) < sum(sizes)) == (crowd == 1000)
 
@@ -146,6 +147,27 @@ def test_order_survives_a_sort_that_spills(spark, tmp_path):
     assert [int(row["id"]) for row in exported(tmp_path, "ids")["m"][1]] == [*range(4 * SPILL_ROWS)]
 
 
+def test_outputs_of_the_same_rows_are_shuffled_once(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = range(8 * SPILL_ROWS)
+    rows = spark.range(len(ids)).selectExpr("if(id % 10 = 0, 'few', 'many') AS machine", "id")
+    machines = spark.sql("SELECT explode(array('few', 'many', 'none')) AS machine")
+    exports = [
+        CsvExport(name, machines, rows, F.lit(name), F.expr(f"string({sign} * id)"))
+        for name, sign in [("up", 1), ("down", -1)]
+    ]
+    with written_plans() as plans:
+        write_exports(str(tmp_path), exports, ["id"])
+    assert re.findall(r"\) (Range|Exchange)\n", *plans) == ["Range", "Exchange"]
+    for name, sign in [("up", 1), ("down", -1)]:
+        assert exported(tmp_path, name) == {
+            "few": ([name], [{name: str(sign * n)} for n in ids[::10]]),
+            "many": ([name], [{name: str(sign * n)} for n in ids if n % 10]),
+            "none": ([name], []),
+        }
+        assert len([*tmp_path.glob(f"exports/machine=many/dataset={name}/*.csv")]) > 4
+
+
 def test_rerun_replaces_one_machine_even_with_nothing(spark, fleet_dir, tmp_path):
     root = str(tmp_path / "out")
     recorder_in_runs(spark, fleet_dir, output_root=root)
