@@ -36,8 +36,14 @@ def with_sensor(
     says how the lines form files, if not as in the loaded table. If they are only some lines of
     their files, the serials are taken from the ``whole`` files.
     """
-    filled = fill_sparse(lines, files or by_line(FILE, ties=["line_id"]), "serial_number", whole)
-    return filled.withColumn("sensor", sensor_name("serial_number"))
+    # A serial is read where it is written, and not again for every line that inherits it.
+    device = F.struct("serial_number", sensor_name("serial_number").alias("sensor"))
+    written = {"_device": F.when(F.col("serial_number").isNotNull(), device)}
+    marked = None if whole is None else whole.withColumns(written)
+    series = files or by_line(FILE, ties=["line_id"])
+    filled = fill_sparse(lines.withColumns(written), series, "_device", marked)
+    inherited = {name: F.col("_device")[name] for name in ("serial_number", "sensor")}
+    return filled.withColumns(inherited).drop("_device")
 
 
 def placed(sensor_lines: DataFrame) -> DataFrame:

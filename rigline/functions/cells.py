@@ -61,7 +61,11 @@ def _with_point(text: Column) -> Column:
 
 
 def _from_day_first(text: Column) -> Column:
-    return F.regexp_replace(text, r"\A(\d+)\.(\d+)\.(\d+)", "$3-$2-$1").try_cast("timestamp_ntz")
+    # Cutting at the points stays on the bytes; a pattern would decode and copy every cell.
+    day, year_and_clock = (F.substring_index(text, ".", end) for end in (1, -1))
+    month = F.substring_index(F.substring_index(text, ".", 2), ".", -1)
+    year, clock = (F.substring_index(year_and_clock, " ", end) for end in (1, -1))
+    return F.concat_ws(" ", F.concat_ws("-", year, month, day), clock).try_cast("timestamp_ntz")
 
 
 INTEGER = CellFormat(r"-?\d{1,18}", _to_long)
