@@ -1,10 +1,14 @@
-"""A fixed number of counters, summed over all rows of a table."""
+"""A fixed number of counters, summed over all rows of a table or over those of each name."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import groupby, starmap
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rigline.llm.batches import Columns, as_bytes, map_partitions, pieces
@@ -15,6 +19,13 @@ _SLICE = 512
 _SLICES = "slice INT, counts BINARY"
 
 
+class Sparse(NamedTuple):
+    """The ``values`` that a long vector has at some ascending ``places``."""
+
+    places: np.ndarray
+    values: np.ndarray
+
+
 def count_over_texts(
     rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], size: int
 ) -> np.ndarray:
@@ -48,6 +59,52 @@ def count_over_texts(
     return totals.ravel()[:size]
 
 
+def count_by_name(rows: DataFrame, count: Callable[[pa.Array], np.ndarray]) -> dict[str, Sparse]:
+    """For each ``name``, the sums above 0 of the counters that ``count`` makes of its ``text``.
+
+    A task hands its counters on whenever it holds :data:`MAX_COUNTERS`, so the names may be many.
+    Those of one name are summed slice by slice across the cluster, so it may have most rows.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = defaultdict(int)
+        for piece in pieces(batches, "text"):
+            for name in piece["name"].unique().to_pylist():
+                held[name] += count(piece["text"].filter(pc.equal(piece["name"], name)))
+                if len(held) * len(held[name]) >= MAX_COUNTERS:
+                    yield from starmap(_used_slices, held.items())
+                    held.clear()
+        yield from starmap(_used_slices, held.items())
+
+    by_task = map_partitions(rows, gather, f"name STRING, {_SLICES}")
+    in_order = by_task.repartition("name", "slice").sortWithinPartitions("name")
+    schema = "name STRING, place INT, total BIGINT"
+    totals = map_partitions(in_order, _named_totals, schema).toArrow().sort_by("place")
+    as_lists = [("place", "list"), ("total", "list")]
+    lists = totals.group_by("name", use_threads=False).aggregate(as_lists)
+    return {
+        name.as_py(): Sparse(places.values.to_numpy(), values.values.to_numpy())
+        for name, places, values in zip(lists["name"], lists["place_list"], lists["total_list"])
+    }
+
+
+def _used_slices(name: str, counters: np.ndarray) -> Columns:
+    slices = np.pad(counters, (0, -len(counters) % _SLICE)).reshape(-1, _SLICE)
+    used = np.flatnonzero(slices.any(axis=1))
+    return [[name] * len(used), used, [_packed(slices[number]) for number in used]]
+
+
+def _named_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    slices = (row for piece in pieces(batches, "counts") for row in piece.to_pylist())
+    for name, own in groupby(slices, itemgetter("name")):
+        sums = defaultdict(int)
+        for row in own:
+            sums[row["slice"]] += _unpacked(row["counts"])
+        places = np.add.outer(_SLICE * np.array([*sums]), np.arange(_SLICE))
+        totals = np.array([*sums.values()])
+        yield [pa.repeat(name, np.count_nonzero(totals)), places[totals > 0], totals[totals > 0]]
+
+
 def _packed(counts: np.ndarray) -> bytes:
     """A slice in the narrowest integers that hold it."""
     return counts.astype(np.min_scalar_type(counts.max())).tobytes()

@@ -6,7 +6,6 @@ the best total, less a penalty for every switch, so that a stray word does not s
 foreign sentence does. Training counts all labelled texts, and neither step shuffles any text.
 """
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from rigline.llm.arrays import offsets_of, owners_of, run_offsets
 from rigline.llm.batches import Columns, list_array, map_values
 from rigline.llm.columns import whole_text
-from rigline.llm.counters import MAX_COUNTERS, count_over_texts
+from rigline.llm.counters import Sparse, count_by_name
 from rigline.llm.spelling import GRAM_LENGTH, N_SCRIPTS, Spellings, spell
 from rigline.llm.viterbi import best_paths
 from rigline.llm.words import Words
@@ -41,46 +40,44 @@ _SPAN = {"start": pa.int64(), "end": pa.int64(), "lang": pa.string()}
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, most written first, with one row each in the two tables."""
+    """The ``languages``, most written first, each with its scores for the buckets that it has used.
+
+    For every other bucket, all languages have the same ``unseen_scores``.
+    """
 
     languages: list[str]
-    gram_scores: np.ndarray
+    seen_scores: list[Sparse]
+    unseen_scores: np.ndarray
     uses_script: np.ndarray
 
+    def gram_scores(self, language: int) -> np.ndarray:
+        """One language's score for every bucket of n-grams."""
+        scores, seen = self.unseen_scores.copy(), self.seen_scores[language]
+        scores[seen.places] = seen.values
+        return scores
+
 
 def fit_language_model(docs: DataFrame, buckets: int = 1 << 16) -> LanguageModel:
     """Count the scripts and the hashed n-grams of every ``text`` that has a ``lang``.
 
-    Repeated rows count repeatedly. A language whose texts have no letter is not learned. Every task
-    gets the model, so it has a fixed greatest size. Where the languages are too many to have
-    ``buckets`` each, they share that size equally; every n-gram is still counted.
+    Repeated rows count repeatedly. A language whose texts have no letter is not learned, and an
+    empty table gives an empty model. Each language has all the ``buckets``, however many languages
+    there are. The model takes eight bytes for each bucket that a language has used, so by default
+    half a megabyte per language at most, whatever the size of the corpus.
     """
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    names = labelled.select("lang").distinct()
-    width = min(N_SCRIPTS + buckets, MAX_COUNTERS // max(names.count(), 1))
-    if (buckets := width - N_SCRIPTS) < 1:
-        raise ValueError("The values of lang are too many to be languages.")
-    languages = sorted(row["lang"] for row in names.collect())
-
-    def count(piece: pa.RecordBatch, counters: np.ndarray) -> None:
-        for language in piece["lang"].unique():
-            words = Words.of(piece["text"].filter(pc.equal(piece["lang"], language)))
-            own = counters.reshape(-1, width)[bisect_left(languages, language.as_py())]
-            if len(words.codes):
-                own += _counts(spell(words.vocabulary, buckets), np.bincount(words.codes), buckets)
-
-    counts = count_over_texts(labelled, count, len(languages) * width).reshape(-1, width)
-    letters = counts[:, :N_SCRIPTS].sum(axis=1)
-    order = np.argsort(-letters, kind="stable")[: np.count_nonzero(letters)]
-    scripts, grams = (
-        part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts[order], [N_SCRIPTS])
-    )
-    pooled = grams.sum(axis=0) / max(len(order), 1)
-    ratios = np.divide(grams, pooled, out=np.ones_like(grams), where=pooled > 0)
-    # The n-grams of a character overlap, so together they count as one observation.
-    scores = np.log((1 - _SMOOTHING) * ratios + _SMOOTHING) / GRAM_LENGTH
-    uses_script = scripts > _LEAST_SCRIPT_USE * scripts.max(axis=0, initial=0)
-    return LanguageModel([languages[n] for n in order], scores.astype(np.float32), uses_script)
+    name = F.col("lang").cast("string").alias("name")
+    labelled = docs.select(name, whole_text().alias("text")).dropna()
+    counted, scripts, grams = count_by_name(labelled, partial(_counts, buckets=buckets)), {}, {}
+    for language, (places, counts) in counted.items():
+        if used := places.searchsorted(N_SCRIPTS):
+            scripts[language] = np.bincount(places[:used], counts[:used], N_SCRIPTS)
+            grams[language] = Sparse(places[used:] - N_SCRIPTS, counts[used:] / counts[used:].sum())
+    languages = sorted(scripts, key=lambda language: (-scripts[language].sum(), language))
+    letters = np.reshape([scripts[language] for language in languages], (-1, N_SCRIPTS))
+    shares = letters / letters.sum(axis=1, keepdims=True)
+    uses_script = shares > _LEAST_SCRIPT_USE * shares.max(axis=0, initial=0)
+    scores = _scores([grams[language] for language in languages], buckets)
+    return LanguageModel(languages, *scores, uses_script)
 
 
 def identify_languages(
@@ -101,14 +98,32 @@ def identify_languages(
     return map_values(docs, whole_text(), label, _LABELS, keep)
 
 
-def _counts(spellings: Spellings, uses: np.ndarray, buckets: int) -> np.ndarray:
-    """The letters per script and then the n-grams per bucket, of words with so many uses each."""
+def _counts(texts: pa.Array, buckets: int) -> np.ndarray:
+    """The letters per script, and then the n-grams per bucket."""
+    words = Words.of(texts)
+    if not len(words.codes):
+        return np.zeros(N_SCRIPTS + buckets, np.int64)
+    spellings, uses = spell(words.vocabulary, buckets), np.bincount(words.codes)
     weights = np.repeat(uses, np.diff(spellings.offsets)) * spellings.is_counted.astype(float)
     grams = sum(np.bincount(gram, weights, buckets) for gram in spellings.grams)
     scripts = np.bincount(spellings.script, uses * spellings.letters, N_SCRIPTS)
     return np.concatenate([scripts, grams]).astype(np.int64)
 
 
+def _scores(shares: list[Sparse], buckets: int) -> tuple[list[Sparse], np.ndarray]:
+    """The log ratio of each language's shares to the mean of all languages, and that of none."""
+
+    def score(ratios: np.ndarray) -> np.ndarray:
+        # The n-grams of a character overlap, so together they count as one observation.
+        return (np.log((1 - _SMOOTHING) * ratios + _SMOOTHING) / GRAM_LENGTH).astype(np.float32)
+
+    pooled = np.zeros(buckets)
+    for places, values in shares:
+        pooled[places] += values / len(shares)
+    seen = [Sparse(places, score(values / pooled[places])) for places, values in shares]
+    return seen, score(np.where(pooled > 0, 0.0, 1.0))
+
+
 def _label_in_parts(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
     """Each word has a score per language, so the more languages, the fewer texts at a time."""
     scores = offsets_of(pc.binary_length(texts).to_numpy())[:-1] * len(model.languages)
@@ -122,7 +137,7 @@ def _label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Colum
     if not model.languages or not len(words.codes):
         nothing = pa.scalar([], pa.list_(pa.struct(_SPAN)))
         return [pa.repeat(value, len(texts)) for value in (UNDETERMINED, 0.0, nothing)]
-    spellings = spell(words.vocabulary, model.gram_scores.shape[1])
+    spellings = spell(words.vocabulary, len(model.unseen_scores))
     owners, letters = owners_of(words.sizes), spellings.letters[words.codes]
     is_candidate = model.uses_script[:, spellings.script] & (spellings.letters > 0)
 
@@ -130,7 +145,7 @@ def _label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Colum
     candidates = np.flatnonzero(is_candidate.any(axis=1))
     scores = np.empty((len(candidates), len(scored)), np.float32)
     for row, language in zip(scores, candidates):
-        of_word = _word_scores(spellings, model.gram_scores[language])
+        of_word = _word_scores(spellings, model.gram_scores(language))
         row[:] = np.where(is_candidate[language], of_word, -np.inf)[words.codes[scored]]
     path = candidates[best_paths(scores, np.searchsorted(scored, words.offsets), penalty)]
 

@@ -1,3 +1,4 @@
+import pickle
 import random
 from collections import Counter
 from functools import cache
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from rigline.llm.arrays import offsets_of
+from rigline.llm.counters import MAX_COUNTERS, count_by_name
 from rigline.llm.language_id import fit_language_model, identify_languages
 from rigline.llm.viterbi import best_paths
 from tests.llm.corpus import ODD_ROWS, numbered, prose, table
@@ -70,8 +72,22 @@ def test_a_thousand_languages_are_learned_and_told_apart(spark):
 
     rows = [(n, sentence(n, 0), f"l{n}", None) for n in range(1000)]
     unseen = [sentence(n, 1) for n in range(1000)]
-    found = labels(spark, fit_language_model(table(spark, rows)), unseen)
-    assert [lang for lang, _, _ in found] == [row[2] for row in rows]
+    model = fit_language_model(table(spark, rows))
+    assert [lang for lang, _, _ in labels(spark, model, unseen)] == [row[2] for row in rows]
+    [alone] = fit_language_model(table(spark, rows[:1])).seen_scores
+    assert model.seen_scores[model.languages.index("l0")].places.tolist() == alone.places.tolist()
+    assert len(pickle.dumps(model)) < 2 << 20
+
+
+def test_counts_by_name_add_up_over_tasks_that_hand_them_on_early(spark):
+    def lengths(texts):
+        return np.bincount([100_003 * len(text) for text in texts.to_pylist()], minlength=size)
+
+    size = MAX_COUNTERS // 3
+    rows = [("hot" if n % 3 == 0 else f"l{n % 7}", "x" * (n % 40)) for n in range(300)]
+    found = count_by_name(spark.createDataFrame(rows, ["name", "text"]).coalesce(2), lengths)
+    cells = {(name, place): n for name, counts in found.items() for place, n in zip(*counts)}
+    assert cells == Counter((name, 100_003 * len(text)) for name, text in rows)
 
 
 def test_a_tie_goes_to_the_language_with_more_text(spark):
