@@ -190,12 +190,15 @@ def _fit(passes: _Passes, n: int, grid: Grid, components: int, solver: Solver) -
     variances, axes, _ = leading_eigenpairs(times_covariance, len(centre.sums), components, solver)
     variances[variances <= solver.tolerance * variances[0]] = 0.0
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(variances))])
-    total = passes.sum(lambda points: np.square(centre.centred(points)).sum()) / n
-    model = Whitening(grid, centre, axes, variances, float(total))
+    model = Whitening(grid, centre, axes, variances)
 
-    mean = passes.sum(lambda points: model.apply(points).sum(axis=0)) / n
-    covariance = passes.sum(lambda points: _gram(model.apply(points) - mean)) / n
-    return replace(model, identity_error=float(np.abs(covariance - np.eye(len(mean))).max()))
+    def moments(points: np.ndarray) -> np.ndarray:
+        # Whitened points are centred already, since the exact mean was taken off first.
+        return np.append(np.square(centre.centred(points)).sum(), _gram(model.apply(points)))
+
+    [total], covariance = np.split(passes.sum(moments) / n, [1])
+    error = np.abs(covariance - np.eye(len(variances)).ravel()).max()
+    return replace(model, total_variance=float(total), identity_error=float(error))
 
 
 def _added(pickled: DataFrame, compute: Callable) -> DataFrame:
