@@ -6,16 +6,25 @@ tables is cut into blocks of a bounded size, each of which costs a pass over the
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rigline.functions.columns import quotient
-from rigline.llm.arrays import begins_run, offsets_of, owners_of, ranges
-from rigline.llm.batches import Columns, binary_array, flat_bytes, list_array, map_values
+from rigline.llm.arrays import begins_run, offsets_of, owners_of, ranges, run_offsets
+from rigline.llm.batches import (
+    Columns,
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_partitions,
+    pieces,
+)
 from rigline.llm.columns import keyed_documents, let, row_key, whole_text
 from rigline.llm.words import Words
 from rigline.llm.wu_manber import PatternSet
@@ -26,11 +35,15 @@ from rigline.sources.scratch import stage
 
 BLOCK_BYTES = 8 << 20
 
+# A task hands its rows on in slices that name this many items, plus those of one row.
+_ITEMS_AT_ONCE = 1 << 19
+
 _FOUND = "n_words BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, item_ids ARRAY<STRING>"
 
 # Each byte in lower case, or a space if it is an ASCII character other than a letter or digit.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _FOLDED = np.frombuffer(_WORD_BYTES.lower(), np.uint8)
+_NONE = np.empty(0, np.int32)
 
 
 def find_contamination(
@@ -67,11 +80,17 @@ def drop_contaminated(
 def _search(docs: DataFrame, items: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
     if window_words < 1 or block_bytes < 1:
         raise ValueError("window_words and block_bytes must be positive.")
-    keyed, text = docs.select(row_key(), "text"), whole_text()
+    texts = docs.select(row_key(), whole_text().alias("text"))
+    schema = StructType([texts.schema["row"], *StructType.fromDDL(_FOUND)])
 
     def search(block: pa.Table) -> DataFrame:
         index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(block, window_words))
-        return map_values(keyed, text, lambda texts: index.value.find(texts), _FOUND, ["row"])
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for piece in pieces(batches, "text"):
+                yield from index.value.find(piece)
+
+        return map_partitions(texts, find, schema)
 
     passes = map(search, _blocks(items, block_bytes))
     found, further = next(passes), [stage(each.where("size(spans) > 0")) for each in passes]
@@ -82,41 +101,74 @@ class BenchmarkIndex:
     """The windows of some items, as one set of patterns for each length that occurs.
 
     Keeping the lengths apart stops one very short item from cutting the shifts of all the others.
+    Windows are numbered through all the sets.
     """
 
     def __init__(self, items: pa.Table, window_words: int):
         items = items.sort_by("item_id")
         ids = items["item_id"].combine_chunks().dictionary_encode()
         words = _words(items["text"].combine_chunks())
-        self._item_ids, self._vocabulary = ids.dictionary, words.vocabulary
-        self._tables: list[tuple[PatternSet, np.ndarray, np.ndarray]] = []
+        self._vocabulary = words.vocabulary
+        self._tables: list[tuple[PatternSet, int]] = []
+        windows, owners, n_windows = [_NONE], [_NONE], 0
         lengths = np.minimum(words.sizes, window_words)
         for length in np.unique(lengths[lengths > 0]).tolist():
             counts = np.where(lengths == length, words.sizes - length + 1, 0)
             patterns = PatternSet(words.codes, ranges(words.offsets[:-1], counts), length)
-            numbers, owners = _distinct(patterns.numbers, ids.indices.to_numpy()[owners_of(counts)])
-            self._tables.append((patterns, _offsets(numbers, len(patterns)), owners))
-
-    def find(self, texts: pa.Array) -> Columns:
-        """The number of words, the spans and the item ids of each non-null text."""
-        words = _words(texts)
+            self._tables.append((patterns, n_windows))
+            windows.append(n_windows + patterns.numbers)
+            owners.append(ids.indices.to_numpy()[owners_of(counts)])
+            n_windows += len(patterns)
+        windows, owners = _distinct(np.concatenate(windows), np.concatenate(owners))
+        self._owners = _Owners(_offsets(windows, n_windows), owners, ids.dictionary)
+
+    def find(self, docs: pa.RecordBatch) -> Iterator[Columns]:
+        """Each ``row`` with the number of words, the spans and the item ids of its ``text``."""
+        words = _words(docs["text"])
         known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(len(self._vocabulary))
         symbols = known.to_numpy()[words.codes]
         depth = np.zeros(len(symbols) + 1, np.int64)
-        rows, items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for patterns, offsets, owners in self._tables:
+        rows, windows = [_NONE], [_NONE]
+        for patterns, first_window in self._tables:
             starts, numbers = patterns.search(symbols)
             row = np.searchsorted(words.offsets, starts, "right") - 1
             in_one_text = starts + patterns.length <= words.offsets[row + 1]
             np.add.at(depth, starts[in_one_text], 1)
             np.add.at(depth, starts[in_one_text] + patterns.length, -1)
-            row, numbers = _distinct(row[in_one_text], numbers[in_one_text])
-            sizes = offsets[numbers + 1] - offsets[numbers]
-            rows.append(np.repeat(row, sizes))
-            items.append(owners[ranges(offsets[numbers], sizes)])
-        rows, items = _distinct(np.concatenate(rows), np.concatenate(items))
-        item_ids = list_array(_offsets(rows, len(texts)), self._item_ids.take(items))
-        return [words.sizes, _spans(np.flatnonzero(np.cumsum(depth)), words.offsets), item_ids]
+            rows.append(row[in_one_text])
+            windows.append(first_window + numbers[in_one_text])
+        spans = _spans(np.flatnonzero(np.cumsum(depth)), words.offsets)
+        named = self._owners.by_row(np.concatenate(rows), np.concatenate(windows), len(docs))
+        for some, item_ids in named:
+            yield [docs["row"][some], words.sizes[some], spans[some], item_ids]
+
+
+class _Owners:
+    """The items of each window. Windows with the same items share one list of them.
+
+    So a passage that many items have, such as the instruction of a task, costs a document that
+    quotes it one step per item, and not one per item and window.
+    """
+
+    def __init__(self, offsets: np.ndarray, items: np.ndarray, item_ids: pa.Array):
+        lists = binary_array(offsets * items.itemsize, items).dictionary_encode()
+        data, list_offsets = flat_bytes(lists.dictionary)
+        self._list_of_window, self._item_ids = lists.indices.to_numpy(), item_ids
+        self._items, self._offsets = data.view(items.dtype), list_offsets // items.itemsize
+
+    def by_row(
+        self, rows: np.ndarray, windows: np.ndarray, n_rows: int
+    ) -> Iterator[tuple[slice, pa.ListArray]]:
+        """Slices of all rows, with the sorted ids of the items whose windows each row has."""
+        rows, lists = _distinct(rows, self._list_of_window[windows])
+        sizes, firsts = self._offsets[lists + 1] - self._offsets[lists], _offsets(rows, n_rows)
+        slice_of_row = offsets_of(sizes)[firsts[:-1]] // _ITEMS_AT_ONCE
+        for start, end in pairwise(run_offsets(slice_of_row).tolist()):
+            own = slice(firsts[start], firsts[end])
+            items = self._items[ranges(self._offsets[lists[own]], sizes[own])]
+            places, items = _distinct(np.repeat(rows[own] - start, sizes[own]), items)
+            item_ids = list_array(_offsets(places, end - start), self._item_ids.take(items))
+            yield slice(start, end), item_ids
 
 
 def _words(texts: pa.Array) -> Words:

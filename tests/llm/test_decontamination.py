@@ -1,14 +1,16 @@
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rigline.llm import wu_manber
-from rigline.llm.decontamination import drop_contaminated, find_contamination
+from rigline.llm import decontamination, wu_manber
+from rigline.llm.decontamination import BenchmarkIndex, drop_contaminated, find_contamination
 from rigline.llm.wu_manber import PatternSet
 from tests.llm.corpus import ODD_ROWS, bag, numbered, prose, table
 from tests.plans import plan
@@ -98,6 +100,39 @@ def test_hits_equal_brute_force_in_one_block_and_in_many(spark, block_bytes):
     assert ("Exchange" in plan(found)) == (block_bytes < 10**6)
 
 
+def slices_found(texts, items):
+    index = BenchmarkIndex(pa.table(list(zip(*items)), ["item_id", "text"]), 10)
+    return index.find(pa.record_batch({"row": range(len(texts)), "text": texts}))
+
+
+@pytest.mark.parametrize("at_once", [1, 25])
+def test_rows_that_are_handed_on_in_slices_keep_all_their_items(monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "_ITEMS_AT_ONCE", at_once)
+    words, draw = prose(1, 60).split(), random.Random(at_once)
+    passages = [" ".join(words[draw.randrange(60) :][: draw.randrange(30)]) for _ in range(90)]
+    texts, items = passages[:50], [(str(n % 30), text) for n, text in enumerate(passages[50:])]
+    slices = [pa.table(columns, list("abcd")) for columns in slices_found(texts, items)]
+    found = [
+        (row, n_words, [(span["start"], span["end"]) for span in spans], ids)
+        for row, n_words, spans, ids in map(dict.values, pa.concat_tables(slices).to_pylist())
+    ]
+    expected = enumerate(by_hand(text, items) for text in texts)
+    assert len(slices) > 3
+    assert found == [(row, n_words, spans, ids) for row, (n_words, _, spans, ids) in expected]
+
+
+def test_a_passage_in_thousands_of_items_and_documents_needs_little_memory():
+    passage = prose(1, 40)
+    items = [(str(n), f"{passage} question{n}") for n in range(2000)]
+    tracemalloc.start()
+    try:
+        named = sum(len(ids.flatten()) for *_, ids in slices_found([passage] * 5000, items))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert named == 2000 * 5000 and peak < 64 << 20
+
+
 def test_dropping_keeps_clean_rows_whole(spark):
     item = prose("twice", 70)
     rows = numbered([" ".join(item.split()[:9]), f"Answer: {item}"]) + ODD_ROWS
