@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rigline.functions.aggregates import sum_or_zero
 from rigline.llm import term_counts
-from rigline.llm.batches import Columns, map_partitions, pieces
+from rigline.llm.arrays import offsets_of, ranges
+from rigline.llm.batches import Columns, list_array, map_partitions, pieces
 from rigline.llm.columns import whole_text
 from rigline.operators.keyed import attach
 from rigline.operators.rows import union_by_name
@@ -28,12 +29,19 @@ _GROUP = ("lang", "source")
 _SHARD = ("lang", "shard")
 _BLOCKS = """lang STRING, source STRING, shard BIGINT, terms STRING, occurrences ARRAY<BIGINT>,
     documents ARRAY<BIGINT>"""
-_SCORES = "lang STRING, source STRING, part STRING, item STRING, value BIGINT"
+_SCORES = """lang STRING, source STRING, part STRING,
+    scores ARRAY<STRUCT<item: STRING, value: BIGINT>>"""
 
 # A shard then holds at most about a quarter of the distinct terms that one partition can hold.
 _SHARDS_PER_PARTITION = 4
 # A task hands its partial counts on when it has gathered this many.
 _MOST_PARTIAL_COUNTS = 400_000
+# Scores are stored in lists of this length, so that the names of their group are rarely repeated.
+_SCORES_PER_ROW = 256
+# This many probabilities are held against those of all sources in one step.
+_LEVELS_AT_ONCE = 64
+# No probability, in billionths, reaches this.
+_ABOVE_ALL = 1 << 30
 
 
 def source_divergence(
@@ -79,7 +87,7 @@ def source_divergence(
         # The totals travel as rows beside each shard's blocks, so nothing has to be broadcast.
         rows = union_by_name([kept, _totals_by_shard(texts.select(*_GROUP), kept)])
         scores = stage(rows.groupBy(*_SHARD).applyInArrow(score, _SCORES), split_by="part")
-        return _ranked(scores, top_terms)
+        return _ranked(scores.select(*_GROUP, "part", F.inline("scores")), top_terms)
 
     return stage_outcome(docs.sparkSession, audit)
 
@@ -144,7 +152,8 @@ def _totals_by_shard(groups: DataFrame, kept: DataFrame) -> DataFrame:
 class _Shard:
     """The counts above 0 of some terms of a language, as columns of source, term and probability.
 
-    Every other term has the probability ``unseen`` of its source.
+    Every other term has the probability ``unseen`` of its source. The terms of one source that are
+    equally likely form a *level*, and there are far fewer levels than counts.
     """
 
     def __init__(self, rows: pa.Table):
@@ -163,29 +172,51 @@ class _Shard:
         in_language = _sums(self.term, occurrences, len(self.vocabulary))
         self.in_language = probabilities(in_language, totals.sum(), n_terms)
 
+        keys = self.source.astype(np.int64) * _ABOVE_ALL + self.probability
+        levels, level, self.level_size = np.unique(keys, return_inverse=True, return_counts=True)
+        self.level_source, self.level_probability = np.divmod(levels, _ABOVE_ALL)
+        self.levels_by_term = level[np.argsort(self.term)]
+        self.term_offsets = offsets_of(np.bincount(self.term))
+
     def scores(self, top_terms: int) -> Iterator[pa.RecordBatch]:
         """For one source after the other, this shard's part of each pair, and its best terms."""
         for number, name in enumerate(self.sources):
             own = np.flatnonzero(self.source == number)
             parts = {"pair": self._pairs(number, own), "term": self._terms(own).slice(0, top_terms)}
             for part, items in parts.items():
-                labels = [pa.repeat(label, len(items)) for label in (self.lang, name, part)]
-                yield pa.record_batch([*labels, *items.columns], [*_GROUP, "part", "item", "value"])
+                offsets = np.append(np.arange(0, len(items), _SCORES_PER_ROW), len(items))
+                lists = list_array(offsets, items.to_struct_array())
+                labels = [pa.repeat(label, len(lists)) for label in (self.lang, name, part)]
+                yield pa.record_batch([*labels, lists], [*_GROUP, "part", "scores"])
 
     def _pairs(self, number: int, own: np.ndarray) -> pa.RecordBatch:
-        """Sum as if the other sources had none of the terms, and correct where they have one.
+        """Sum level by level as if no two sources shared a term, and correct where they do.
 
-        This costs one step per count, and not one per term and source.
+        So a pair of sources costs a step for each term that both have, and not for every term.
         """
-        p = np.full(len(self.vocabulary), self.unseen[number])
-        p[self.term[own]] = self.probability[own]
-        levels, repeats = np.unique(p, return_counts=True)
-        values = np.array([repeats @ _chi_square(levels, q) for q in self.unseen])
-        p, assumed = p[self.term], self.unseen[self.source]
-        corrections = _chi_square(p, self.probability) - _chi_square(p, assumed)
-        values += _sums(self.source, corrections, len(values))
+        terms, unseen, n_sources = self.term[own], self.unseen[number], len(self.sources)
+        q, assumed = self.level_probability, self.unseen[self.level_source]
+        if_lacking = _chi_square(unseen, q) - _chi_square(unseen, assumed)
+        values = self._against_unseen(number, n_lacking=len(self.vocabulary) - len(own))
+        values += _sums(self.level_source, self.level_size * if_lacking, n_sources)
+
+        sharers = self.term_offsets[terms + 1] - self.term_offsets[terms]
+        met = self.levels_by_term[ranges(self.term_offsets[terms], sharers)]
+        p = np.repeat(self.probability[own], sharers)
+        corrections = _chi_square(p, q[met]) - _chi_square(p, assumed[met]) - if_lacking[met]
+        values += _sums(self.level_source[met], corrections, n_sources)
         pairs = pa.record_batch({"item": self.sources, "value": values})
-        return pairs.filter(np.arange(len(values)) != number)
+        return pairs.filter(np.arange(n_sources) != number)
+
+    def _against_unseen(self, number: int, n_lacking: int) -> np.ndarray:
+        """A source's sums against all sources, if these had none of the shard's terms."""
+        values = n_lacking * _chi_square(self.unseen[number], self.unseen)
+        levels = np.flatnonzero(self.level_source == number)
+        for start in range(0, len(levels), _LEVELS_AT_ONCE):
+            some = levels[start : start + _LEVELS_AT_ONCE]
+            each = _chi_square(self.level_probability[some, None], self.unseen)
+            values += self.level_size[some] @ each
+        return values
 
     def _terms(self, own: np.ndarray) -> pa.RecordBatch:
         p, q = self.probability[own], self.in_language[self.term[own]]

@@ -58,6 +58,14 @@ def test_audit_equals_whole_number_arithmetic_by_hand(spark, shards, least, top)
     assert bag(found) == bag(by_hand(rows, least, top))
 
 
+def test_hundreds_of_sources_and_many_different_counts_in_one_shard(spark):
+    words = [first + second for first in "abcdefghi" for second in "abcdefghi"]
+    draw, graded = random.Random(2), [word for n, word in enumerate(words) for _ in range(n)]
+    rows = [(n, " ".join(draw.choices(words, k=n % 9)), "en", f"host {n}") for n in range(270)]
+    rows.append((270, " ".join(graded), "en", "graded"))
+    assert bag(source_divergence(table(spark, rows), shards=1).collect()) == bag(by_hand(rows))
+
+
 def test_a_planted_term_and_a_foreign_source_rank_first(spark):
     rows = numbered([prose(n, 50, "ab") for n in range(40)], source="usual")
     rows += numbered([prose(-n, 50, "ab") + " Casino!" for n in range(40)], source="spam")
