@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rigline.functions.columns import built_once, column, finite, quoted
+from rigline.functions.columns import built_once, column, quoted
 from rigline.functions.times import from_micros
 
 # What spreadsheets and exports write for a missing value.
@@ -56,6 +56,11 @@ def _to_long(text: Column) -> Column:
     return text.try_cast("bigint")
 
 
+def _to_finite(text: Column) -> Column:
+    # This remainder keeps a finite number and turns an overflow into NaN, parsing the text once.
+    return F.nanvl(text.try_cast("double") % float("inf"), F.lit(None))
+
+
 def _with_point(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit("."))
 
@@ -73,9 +78,7 @@ SERIAL = CellFormat(r"\d{1,18}", _to_long)
 SECONDS = CellFormat(r"\d{1,18}s?", lambda text: _to_long(F.rtrim(text, F.lit("s"))))
 COMMA_NUMBER = CellFormat(_COMMA_NUMBER, lambda text: _with_point(text).try_cast("double"))
 COMMA_DECIMAL = CellFormat(_COMMA_NUMBER, lambda text: _with_point(text).try_cast("decimal(24,15)"))
-POINT_NUMBER = CellFormat(
-    r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?", lambda text: finite(text.try_cast("double"))
-)
+POINT_NUMBER = CellFormat(r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?", _to_finite)
 MINUTE_TIME = CellFormat(_DAY_FIRST_MINUTE, _from_day_first)
 LOGGER_TIME = CellFormat(rf"{_DAY_FIRST_MINUTE}(?::\d\d)?", _from_day_first)
 ISO_TIME = CellFormat(_ISO_MINUTE + _ISO_SECONDS, lambda text: text.try_cast("timestamp_ntz"))

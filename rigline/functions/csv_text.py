@@ -46,15 +46,13 @@ class Dialect:
         return F.nullif(F.regexp_extract(self.decode(content), after_empty_lines, 1), F.lit(""))
 
     def cells(self, line: Column) -> Column:
-        """The cells of a line, still in their quotes. An unclosed quote ends with the line."""
+        """The texts of a line's cells, out of their quotes. An open quote ends with the line."""
         separator = self.separator
         cell = f'{separator}((?:"{_QUOTED_TEXT}"?)?[^{separator}]*)'
         with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell))
-        return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
-
-    def names(self, header: Column) -> Column:
-        """The column names in a header line."""
-        return F.transform(self.cells(header), unquote)
+        # Unquoting column by column would make a generated method too long for the JVM to compile.
+        unquoted = F.transform(with_quotes, _unquote)
+        return F.when(line.contains('"'), unquoted).otherwise(F.split(line, separator))
 
     def _characters(self, data: Column) -> Column:
         if self.windows_encoding:
@@ -66,7 +64,7 @@ class Dialect:
         return F.make_valid_utf8(data.cast("string"))
 
 
-def unquote(cell: Column) -> Column:
+def _unquote(cell: Column) -> Column:
     """A cell's text without its enclosing quotes, and with ``""`` inside them as one quote."""
     parts = f'(?s)"({_QUOTED_TEXT})"?(.*)'
     inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))

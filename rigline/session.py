@@ -7,6 +7,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has many short stages; with the default of 100 their generated code is compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method. A stage with one, as for a recorder with dozens of
+    # channels, then runs operator by operator instead of in the bytecode interpreter.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sensor rows compress so well that a megabyte of them is seconds of formatting and writing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }

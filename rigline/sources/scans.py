@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rigline.functions import cells
 from rigline.functions.cells import CellFormat, read_cells
 from rigline.functions.columns import built_once, column, named
-from rigline.functions.csv_text import Dialect, unquote
+from rigline.functions.csv_text import Dialect
 from rigline.functions.settings import SETTING, SETTING_HEADERS
 from rigline.operators.keyed import last_per_key
 from rigline.sources.catalog import has_role
@@ -92,7 +92,7 @@ def header_places(names: Column) -> Column:
 @built_once
 def cell_at(place: Column | str) -> Column:
     """The text of the line's cell at a place counted from 1; null if the line has no such cell."""
-    return unquote(F.get("cells", column(place).cast("int") - 1))
+    return F.get("cells", column(place).cast("int") - 1)
 
 
 def text_columns(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rigline.functions import cells, times
-from rigline.functions.csv_text import Dialect, text_cell, unquote
+from rigline.functions.csv_text import Dialect, text_cell
 
 # A time that the session's zone skips.
 SKIPPED = datetime(2025, 3, 30, 2, 30)
@@ -87,14 +87,14 @@ def test_cells_of_a_line(evaluate):
         '"open;end': ["open;end"],
         f'"{long}";1': ['x"' * 20_000, "1"],
     }
-    assert evaluate(lambda line: F.transform(Dialect(";").cells(line), unquote), cases) == cases
+    assert evaluate(Dialect(";").cells, cases) == cases
 
 
 def test_written_text_reads_back(evaluate):
     cases = {text: [text] for text in ["plain", ' a,"b" ', '"', ""]}
 
     def written_and_read(text):
-        return F.transform(Dialect(",").cells(text_cell(text)), unquote)
+        return Dialect(",").cells(text_cell(text))
 
     assert evaluate(written_and_read, cases) == cases
 

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from rigline.cli import jobs
 from rigline.operators.keyed import attach
+from rigline.sources import scans
+from rigline.sources.contents import WholeFiles
 from rigline.sources.tables import Fleet
 from tests.plans import plan, written_plans
 
+# The JVM interprets a method with more bytes than this, however often it runs.
+LONGEST_COMPILED_METHOD = 8000
+
 JOBS = [
     "asof_interval_filter",
     "asof_join_backward",
@@ -55,6 +60,17 @@ def test_filters_parse_times_once_after_the_join_by_day(spark, larger_dir, name)
     assert before_parsing.count("Join type: Inner") == 1 and "Join type: Left" not in before_parsing
 
 
+@pytest.mark.parametrize("read", [scans.read_recorder, scans.read_logger])
+@pytest.mark.parametrize("infer_times", [False, True])
+def test_the_code_for_a_line_is_short_enough_to_be_compiled(spark, fleet_dir, read, infer_times):
+    described = ["'' AS machine", "'' AS role", "file_path AS src_file"]
+    files = Fleet(spark, fleet_dir).raw("inbox_files").selectExpr("*", *described)
+    lines = read(WholeFiles(files), scans.RigFormats.of(infer_times=infer_times))
+    for rows in (lines, lines.drop("further")):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
+        assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
 def test_choosing_a_machine_reaches_the_scan(spark, fleet_dir):
     assert "EqualTo(machine,007)" in plan(Fleet(spark, fleet_dir, "007").readings(), "formatted")
 
