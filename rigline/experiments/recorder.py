@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rigline.functions.times import HOUR, SECOND, micros_between
 from rigline.operators.keyed import last_per_key
+from rigline.operators.rows import spread_by_key
 
 # An idle machine draws about 0.3 kW.
 WORKING_POWER_KW = 1.0
@@ -13,12 +14,13 @@ LATE_AFTER = HOUR
 SESSION_GAP = 300 * SECOND
 
 
-def one_per_instant(readings: DataFrame) -> DataFrame:
+def one_per_instant(readings: DataFrame, count: int = 0) -> DataFrame:
     """The reading that counts for each machine and time: the one with the greatest id.
 
-    This settles retried uploads, files that overlap and clocks that were set back.
+    This settles retried uploads, files that overlap and clocks that were set back. The ``count``
+    of the readings, if known, sizes the tasks.
     """
-    timed = readings.where(F.col("ts").isNotNull())
+    timed = spread_by_key(readings.where(F.col("ts").isNotNull()), ["machine", "ts"], count)
     return last_per_key(timed, ["machine", "ts"], ["reading_id"])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rigline.functions.columns import is_true
 from rigline.operators.ordered import balanced, latest, running, total
+from rigline.operators.rows import spread_by_key
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class Thresholds:
         section = [*self.key, series.chunk, "_within"]
         in_order = Window.partitionBy(*section).orderBy(*self.order)
         return (
-            chunked.withColumn("_within", within)
+            spread_by_key(chunked.withColumn("_within", within), section, chunked.count())
             .withColumn("_changes", level != F.lag(level).over(in_order))
             .withColumn("_spell", F.count_if("_changes").over(in_order))
             .groupBy(*section, "_spell")

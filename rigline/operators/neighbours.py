@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rigline.functions.columns import column, quotient
 from rigline.functions.times import HOUR, floor_to, from_micros, micros, micros_between, time_bin
 from rigline.operators.keyed import attach, unbounded
+from rigline.operators.rows import outgrows_cores, spread_by_key
 
 
 def over_neighbours(
@@ -22,19 +23,26 @@ def over_neighbours(
     back: int = 0,
     ahead: int = 0,
     time: str = "ts",
+    count: int = 0,
+    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """Add window columns that depend only on rows at most ``back`` before and ``ahead`` after.
 
     ``columns`` gets a window ordered by the time in microseconds, which also serves range frames.
     Rows beyond the reach may or may not be in it, so ``lag`` and ``lead`` need a test of the
-    distance. Rows without a time are dropped.
+    distance. Rows without a time are dropped. Their ``count``, if known, sizes the tasks.
+    With ``totals``, the rows of each key and time are first reduced to these, in the same shuffle.
     """
     at = F.col("_at")
     chunks = F.sequence(floor_to(at - ahead, HOUR), floor_to(at + back, HOUR), F.lit(HOUR))
+    lent = rows.withColumn("_at", micros(time)).withColumn("_chunk", F.explode(chunks))
+    if totals and not outgrows_cores(rows, count):
+        lent = lent.repartition("_chunk", *key)
+    spread = spread_by_key(lent, ["_chunk", *key], count)
+    if totals:
+        spread = spread.groupBy("_chunk", *key, time, "_at").agg(*totals)
     return (
-        rows.withColumn("_at", micros(time))
-        .withColumn("_chunk", F.explode(chunks))
-        .withColumns(columns(Window.partitionBy("_chunk", *key).orderBy("_at")))
+        spread.withColumns(columns(Window.partitionBy("_chunk", *key).orderBy("_at")))
         .where(F.col("_chunk") == floor_to(at, HOUR))
         .drop("_at", "_chunk")
     )
@@ -49,11 +57,13 @@ def nearest_join(
     sample_time: str,
     tolerance: int,
     time: str = "ts",
+    count: int = 0,
 ) -> DataFrame:
     """Left-join each point to the nearest sample of ``each`` series within ``tolerance``.
 
     Of two equally near samples the earlier wins; a series has one sample per time. Every sample
     first works out the span in which it is the nearest, so no losing pair is ever made.
+    The ``count`` of the larger side's rows, if known, sizes the tasks.
     """
     at = micros(sample_time)
 
@@ -66,7 +76,9 @@ def nearest_join(
         }
 
     width = 2 * tolerance
-    spans = over_neighbours(samples, [*by, *each], span, back=width, ahead=width, time=sample_time)
+    spans = over_neighbours(
+        samples, [*by, *each], span, back=width, ahead=width, time=sample_time, count=count
+    )
     bins = F.sequence(floor_to(F.col("_from"), width), floor_to(F.col("_to"), width), F.lit(width))
     return attach(
         points.withColumns({"_bin": time_bin(time, width), "_at": micros(time)}),
@@ -74,11 +86,19 @@ def nearest_join(
         [*by, "_bin"],
         "left",
         F.col("_at").between(F.col("_from"), F.col("_to")),
+        count,
     ).drop("_bin", "_at", "_from", "_to")
 
 
 def resample_linear(
-    rows: DataFrame, key: Sequence[str], value: str, *, step: int, max_gap: int, time: str = "ts"
+    rows: DataFrame,
+    key: Sequence[str],
+    value: str,
+    *,
+    step: int,
+    max_gap: int,
+    time: str = "ts",
+    count: int = 0,
 ) -> DataFrame:
     """Put each series on the multiples of ``step``, bridging gaps of at most ``max_gap``.
 
@@ -96,7 +116,7 @@ def resample_linear(
     here, there = column(value), F.col("_next")
     bridged = here + (there - here) * ((grid - at) / gap)
     return (
-        over_neighbours(rows, key, following, ahead=max_gap, time=time)
+        over_neighbours(rows, key, following, ahead=max_gap, time=time, count=count)
         .withColumn("_at", micros(time))
         .withColumn("_grid", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step)))))
         .select(

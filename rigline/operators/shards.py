@@ -1,15 +1,20 @@
 """Additive NumPy work on groups of any size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from rigline.operators.keyed import attach
 
+# The array for a shard may be far larger than the shard, so only this many are held at a time.
+SHARDS_PER_BATCH = 128
+
 
 class Shard(NamedTuple):
     """The ``values`` of the rows from ``first_row`` on, of a group with a ``seed`` of its own."""
@@ -36,18 +41,15 @@ def sum_over_shards(
     random shards of about ``shard_rows``. A shard has its double ``columns`` as a sorted matrix.
     """
 
-    @F.pandas_udf("array<double>")
-    def apply(flat: pd.Series, firsts: pd.Series, sizes: pd.Series, seeds: pd.Series) -> pd.Series:
-        matrices = (values.reshape(len(columns), -1).T for values in flat)
-        shards = map(Shard, matrices, firsts, sizes, map(abs, seeds))
-        return pd.Series(map(work, shards), dtype=object)
-
     def sums_of(some: DataFrame) -> DataFrame:
         values = F.concat(*(F.col("_rows")[name] for name in columns))
+        shard = F.struct(values.alias("values"), "_first", size, F.xxhash64(*key).alias("seed"))
+        schema = StructType(list(some.select(*key).schema)).add("sums", ArrayType(DoubleType()))
         return (
             some.groupBy(*key, "_first")
             .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("_rows"))
-            .select(*key, apply(values, "_first", size, F.xxhash64(*key)).alias("sums"))
+            .select(*key, shard.alias("_shard"))
+            .mapInArrow(partial(work_in_batches, work, len(columns)), schema)
         )
 
     is_split = F.col(size) > shard_rows
@@ -65,3 +67,18 @@ def sum_over_shards(
     )
     # The sum over a single shard is that shard's array, which need not be taken apart.
     return sums_of(rows.where(~is_split).withColumn("_first", F.lit(0))).union(added)
+
+
+def work_in_batches(
+    work: Callable[[Shard], np.ndarray], width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``_shard``, whose values have ``width`` columns, by its ``sums``."""
+    for batch in batches:
+        for start in range(0, len(batch), SHARDS_PER_BATCH):
+            some = batch.slice(start, SHARDS_PER_BATCH)
+            flat, *numbers = some["_shard"].flatten()
+            firsts, sizes, seeds = (each.to_pylist() for each in numbers)
+            matrices = (each.reshape(width, -1).T for each in flat.to_numpy(zero_copy_only=False))
+            arrays = list(map(work, map(Shard, matrices, firsts, sizes, map(abs, seeds))))
+            sums = pa.array(arrays, pa.list_(pa.float64()), from_pandas=True)
+            yield some.drop_columns("_shard").append_column("sums", sums)

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigline.experiments.loggers import SENSOR_INSTANT, logger_readings
+from rigline.experiments.loggers import SENSOR_INSTANT, by_instant, logger_readings
 from rigline.experiments.recorder import one_per_instant
 from rigline.experiments.runs import RUN_MATCH, valid_runs
 from rigline.functions.aggregates import correlation, value_range
@@ -16,6 +16,7 @@ from rigline.operators.intervals import join_spans, winning_spans
 from rigline.operators.kalman import random_walk_filter
 from rigline.operators.keyed import attach, first_per_key, unbounded
 from rigline.operators.offsets import least_squares_offsets
+from rigline.operators.rows import spread_by_key
 from rigline.sources.scratch import output_folder, stage
 from rigline.sources.stored import write_table
 from rigline.sources.tables import Fleet
@@ -44,7 +45,8 @@ def sensor_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def logger_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sets of loggers that measured side by side, directly or through other loggers."""
     readings = stage(logger_readings(Fleet(spark, data_dir).logger_lines()))
-    links = stage(_pair_agreement(readings).select("sensor_a", "sensor_b").distinct())
+    pairs = _pair_agreement(by_instant(readings, readings.count()))
+    links = stage(pairs.select("sensor_a", "sensor_b").distinct())
     sensors = stage(_grouped_sensors(readings, links))
     sizes = sensors.groupBy("group_sensor").agg(F.count("*").alias("group_size"))
     linked = _per_sensor(links, F.count("*").alias("linked_sensors"))
@@ -96,7 +98,7 @@ def corrected_logger_readings(
 
 
 def _biases(readings: DataFrame) -> DataFrame:
-    pairs = stage(_pair_agreement(readings))
+    pairs = stage(_pair_agreement(by_instant(readings, readings.count())))
     sensors = stage(_grouped_sensors(readings, pairs).select("sensor", "group_sensor"))
     links = attach(pairs, sensors.toDF("sensor_a", "component"), ["sensor_a"]).selectExpr(
         "component",
@@ -157,24 +159,28 @@ def logger_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clock_offsets(readings: DataFrame, fleet: Fleet) -> DataFrame:
     minute = time_bin("ts", MINUTE)
     logged_at, recorded_at = F.col("logged_at"), F.col("recorded_at")
+    # One partitioning by machine and hour serves both the minute means and their join.
+    placed = readings.withColumn("place", F.struct("machine", time_bin("ts", HOUR).alias("hour")))
     logged = (
-        readings.groupBy(*_DOWNLOAD, minute.alias("logged_at"))
+        spread_by_key(placed, ["place"], fleet.count("logger_lines"))
+        .groupBy("place", *_DOWNLOAD, minute.alias("logged_at"))
         .agg(F.avg("temperature_c").alias("logged"))
-        .withColumn("hour", floor_to(logged_at, HOUR))
     )
     # A recorder minute goes to the one or two hours within its reach, not once per shift.
     reach = [floor_to(recorded_at + shift, HOUR) for shift in (-CLOCK_MAX_SHIFT, CLOCK_MAX_SHIFT)]
     recorded = (
-        one_per_instant(fleet.readings())
+        one_per_instant(fleet.readings(), fleet.count("recorder_readings"))
         .where(F.col("air_temp_c").isNotNull())
         .groupBy("machine", minute.alias("recorded_at"))
         .agg(F.avg("air_temp_c").alias("recorded"))
         .withColumn("hour", F.explode(F.sequence(*reach, F.lit(HOUR))))
+        .select(F.struct("machine", "hour").alias("place"), "recorded_at", "recorded")
     )
     shift = logged_at - recorded_at
     in_reach = F.abs(shift) <= CLOCK_MAX_SHIFT
     shifts = (
-        attach(logged, unbounded(recorded), ["machine", "hour"], condition=in_reach)
+        logged.join(unbounded(recorded), "place")
+        .where(in_reach)
         .groupBy(*_DOWNLOAD, quotient(shift, MINUTE).alias("offset_minutes"))
         .agg(
             F.count("*").alias("paired_minutes"),

@@ -1,5 +1,7 @@
 """The portable temperature loggers: a clean series, its conflicts, and its relation to the runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,18 @@ def logger_long_series(
     spark: SparkSession, data_dir: str, *, output_root: str | None = None
 ) -> DataFrame:
     """Store one temperature per machine, sensor and time, for fleets too large to pivot."""
-    series = loggers.long_series(loggers.fleet_lines(Fleet(spark, data_dir), "src_file"))
+    fleet = Fleet(spark, data_dir)
+    lines = loggers.fleet_lines(fleet, "src_file")
+    series = loggers.long_series(lines, fleet.count("logger_lines"))
     return write_table(series, output_folder(spark, output_root), "logger_long_series")
 
 
 def logger_pivot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List a sensor's repeated times, and tell harmless copies from contradictions."""
-    lines = loggers.fleet_lines(Fleet(spark, data_dir), "src_file")
+    fleet = Fleet(spark, data_dir)
+    lines = loggers.placed(loggers.fleet_lines(fleet, "src_file"))
     return (
-        loggers.placed(lines)
+        loggers.by_instant(lines, fleet.count("logger_lines"))
         .groupBy(*SENSOR_INSTANT)
         .agg(
             F.count("*").alias("lines"),
@@ -55,13 +60,14 @@ def logger_lost_in_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the times that the logger export drops from a run that a later protocol line hides."""
     fleet = Fleet(spark, data_dir)
     protocol = fleet.protocol().select(*RUN_BOUNDS)
+    times = loggers.logged_times(fleet)
     dropped = stage(
-        intervals.asof_join_backward(loggers.logged_times(fleet), protocol, RUN_MATCH)
+        intervals.asof_join_backward(times, protocol, replace(RUN_MATCH, count=times.count()))
         .where(~is_true(F.col("ts") <= F.col("end_time")))
         .select("machine", "ts", F.col("run_id").alias("hiding_run_id"))
     )
     return (
-        in_runs(dropped, valid_runs(protocol))
+        in_runs(dropped, valid_runs(protocol), dropped.count())
         .groupBy(F.col("run_id").alias("open_run_id"), "hiding_run_id", "machine")
         .agg(
             F.count("*").alias("lost_times"),
@@ -73,7 +79,12 @@ def logger_lost_in_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logger_resample_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all loggers on one 30-second grid, so that sensors started seconds apart share rows."""
-    readings = loggers.logger_readings(Fleet(spark, data_dir).logger_lines())
+    fleet = Fleet(spark, data_dir)
     return resample_linear(
-        readings, ["machine", "sensor"], "temperature_c", step=GRID_STEP, max_gap=GRID_MAX_GAP
+        loggers.logger_readings(fleet.logger_lines()),
+        ["machine", "sensor"],
+        "temperature_c",
+        step=GRID_STEP,
+        max_gap=GRID_MAX_GAP,
+        count=fleet.count("logger_lines"),
     )

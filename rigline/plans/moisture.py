@@ -14,6 +14,8 @@ from rigline.sources.tables import Fleet
 
 # Evaporation keeps a wet place at least this much colder than the median of its load.
 WET_DEGREES = 2.0
+# A task sorts its pixel values to take their medians, and this many fit in memory.
+VALUES_PER_TASK = 1_000_000
 
 _PIXEL = ("run_id", "pixel_row", "pixel_col", "machine")
 
@@ -59,15 +61,27 @@ def moisture_map(frames: DataFrame, estimates: DataFrame) -> DataFrame:
     return attach(image, levels, ["run_id"]).selectExpr(*image.columns, *moisture)
 
 
-def _cooling(frames: DataFrame) -> DataFrame:
-    position = {"pixel_row": F.expr("place div width"), "pixel_col": F.expr("place % width")}
-    each_pixel = F.posexplode("pixels").alias("place", "degrees")
-    values = (
-        frames.select("run_id", "machine", "width", each_pixel)
+def _pixel_values(frames: DataFrame) -> DataFrame:
+    """The finite ``degrees`` of every frame's pixels, with those of one pixel in one partition.
+
+    They travel as whole rows of an image, so neither single values nor sketches are shuffled.
+    """
+    images = stage(frames.select("run_id", "machine", "width", "pixels").where("size(pixels) > 0"))
+    values = images.agg(F.sum(F.size("pixels"))).first()[0] or 0
+    tasks = max(values // VALUES_PER_TASK + 1, frames.sparkSession.sparkContext.defaultParallelism)
+    strip = "slice(pixels, int(pixel_row * width + 1), int(least(width, size(pixels)))) AS strip"
+    return (
+        images.selectExpr("*", "explode(sequence(0L, (size(pixels) - 1) div width)) AS pixel_row")
+        .selectExpr("run_id", "machine", "pixel_row", strip)
+        .repartition(tasks, "run_id", "pixel_row")
+        .selectExpr("run_id", "machine", "pixel_row", "posexplode(strip) AS (place, degrees)")
         .where(finite("degrees").isNotNull())
-        .withColumns(position)
+        .withColumn("pixel_col", F.col("place").cast("bigint"))
     )
-    medians = summarise_with_median(values, _PIXEL, ["degrees"])
+
+
+def _cooling(frames: DataFrame) -> DataFrame:
+    medians = summarise_with_median(_pixel_values(frames), _PIXEL, ["degrees"])
     image = stage(medians.selectExpr(*_PIXEL, "n_values AS frames", "median AS temp_c"))
     loads = summarise_with_median(image, ["run_id"], ["temp_c"]).select("run_id", "median")
     # Rounding keeps floating-point error from deciding on a pixel that is exactly at the limit.

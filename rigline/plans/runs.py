@@ -116,14 +116,15 @@ def run_setpoint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def recorder_with_logger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each logger's nearest temperature, within a minute, to the readings inside runs."""
     fleet = Fleet(spark, data_dir)
-    readings = in_runs(one_per_instant(fleet.readings()), valid_runs(fleet.protocol()))
+    count = fleet.count("recorder_readings")
     matched = nearest_join(
-        readings,
+        in_runs(one_per_instant(fleet.readings(), count), valid_runs(fleet.protocol()), count),
         logger_readings(fleet.logger_lines()).withColumnRenamed("ts", "logger_ts"),
         by=["machine"],
         each=["sensor"],
         sample_time="logger_ts",
         tolerance=LOGGER_MATCH_TOLERANCE,
+        count=max(count, fleet.count("logger_lines")),
     )
     reading = ("machine", "ts", "run_id", "air_temp_c")
     return matched.select("reading_id", "sensor", *reading, "logger_ts", "temperature_c")

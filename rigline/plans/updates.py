@@ -38,9 +38,9 @@ def recorder_delivery_merge(
     fleet = Fleet(spark, data_dir)
     folder = f"{output_folder(spark, output_root)}/merged_readings"
     layout = table_layout(spark, folder, layout)
-    loaded = fleet.readings().distinct()
+    loaded = fleet.readings()
     table = StoredTable(spark, f"{folder}/readings", loaded.schema, layout.place_of("ts"))
-    table.update(lambda stored: loaded, step=_FIRST_LOAD)
+    table.update(lambda stored: loaded, step=_FIRST_LOAD, distinct=True)
 
     source = delivered_files(spark, data_dir, input_root)
     recorder_files = source.catalog().where(has_role("recorder"))

@@ -1,19 +1,20 @@
 """A live estimate of the load's dryness, and the signal that drying can stop."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.experiments.labels import labelled_runs
-from rigline.experiments.runs import in_runs
+from rigline.experiments.runs import RUN_MATCH, in_runs
 from rigline.functions.aggregates import sum_or_zero
 from rigline.functions.columns import is_true, named
 from rigline.functions.settings import KINDS
 from rigline.functions.times import MINUTE, from_micros, time_bin
 from rigline.models.common import ModelStore
 from rigline.models.linear import RidgeModel, fit_ridge, predict
-from rigline.operators.intervals import TimeMatch, asof_join_backward
+from rigline.operators.intervals import TimeMatch, asof_join_backward, distinct_tag_join
 from rigline.operators.keyed import attach
 from rigline.operators.ordered import by_time, running, total
 from rigline.operators.rows import union_by_name
@@ -91,7 +92,8 @@ def stream_live_dryness(
 
 def _train(fleet: Fleet, runs: DataFrame) -> dict[str, RidgeModel]:
     readings = fleet.readings().select("reading_id", "machine", "ts", *CHANNELS)
-    tagged = _as_minutes(for_training(in_runs(readings, runs)).distinct())
+    on = replace(RUN_MATCH, count=fleet.count("recorder_readings"))
+    tagged = _as_minutes(for_training(distinct_tag_join(readings, runs, on)))
     whole = tagged.groupBy("run_id", "kind", "dryness").agg(*_sums())
     return fit_ridge(_with_means(whole), CHANNELS, "dryness")
 

@@ -96,7 +96,8 @@ def stream_recorder_logger_join(
         serials.append_unseen(latest, "line_id", batch_id)
         known = serials.read_before(batch_id, serials.touched_by(lines))
         inherited = attach(known, lines.select(*FILE).distinct(), FILE, "left_semi")
-        usable = with_sensor(union_by_name([inherited, lines])).dropna(subset=logged.schema.names)
+        filled = with_sensor(union_by_name([inherited, lines]), count=lines.count())
+        usable = filled.dropna(subset=logged.schema.names).select(*logged.schema.names)
         return logged.append_unseen(stage(usable), "line_id", batch_id)
 
     def take(batch: DataFrame, batch_id: int) -> None:
@@ -109,36 +110,34 @@ def stream_recorder_logger_join(
         lines = logged.read(places)
         looked_at = partition_values(lines, job.layout.place_of(shifted("ts", -PARTNER_WINDOW)))
         partners = recorded.read(places | looked_at)
-        joined.update(lambda stored: with_recorder_mean(lines, partners), places, batch_id)
+        count = lines.count() + partners.count()
+        joined.update(lambda stored: with_recorder_mean(lines, partners, count), places, batch_id)
 
     logger_lines = typed_logger_lines(job.stream("logger_lines")).drop(UNREADABLE)
     job.run(union_by_name([logger_lines, readings]), take)
     return joined.read()
 
 
-def with_recorder_mean(lines: DataFrame, readings: DataFrame) -> DataFrame:
+def with_recorder_mean(lines: DataFrame, readings: DataFrame, count: int = 0) -> DataFrame:
     """Add the number and mean air temperature of the readings in the minute up to each line.
 
     Both sides are reduced to one row per machine and instant, and a sliding window runs over
-    these, so no line is ever paired with a reading.
+    these, so no line is ever paired with a reading. The ``count`` of both sizes the tasks.
     """
 
     def trailing(window: WindowSpec) -> dict[str, Column]:
         minute = window.rangeBetween(1 - PARTNER_WINDOW, 0)
         return {name: F.sum(name).over(minute) for name in ("partners", "degrees")}
 
-    instants = (
-        union_by_name([readings, lines])
-        .groupBy("machine", "ts")
-        .agg(
-            F.count("air_temp_c").alias("partners"),
-            F.sum("air_temp_c").alias("degrees"),
-            F.count("line_id").alias("lines"),
-        )
-    )
+    both = union_by_name([readings, lines]).withColumn("is_line", F.col("line_id").isNotNull())
+    sums = [
+        F.count("air_temp_c").alias("partners"),
+        F.sum("air_temp_c").alias("degrees"),
+        F.count_if("is_line").alias("lines"),
+    ]
     mean = F.try_divide("degrees", "partners").alias("recorder_temp_c")
     means = (
-        over_neighbours(instants, ["machine"], trailing, back=PARTNER_WINDOW)
+        over_neighbours(both, ["machine"], trailing, back=PARTNER_WINDOW, count=count, totals=sums)
         .where(F.col("lines") > 0)
         .select("machine", "ts", "partners", mean)
     )
