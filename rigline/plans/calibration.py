@@ -12,7 +12,7 @@ from rigline.functions.aggregates import correlation, value_range
 from rigline.functions.columns import quotient, zero_below
 from rigline.functions.times import HOUR, MINUTE, floor_to, shifted, time_bin
 from rigline.operators.components import connected_components
-from rigline.operators.intervals import join_spans, winning_spans
+from rigline.operators.intervals import by_bin, join_spans_in_place, winning_spans
 from rigline.operators.kalman import random_walk_filter
 from rigline.operators.keyed import attach, first_per_key, unbounded
 from rigline.operators.offsets import least_squares_offsets
@@ -76,27 +76,38 @@ def corrected_logger_readings(
     fleet = Fleet(spark, data_dir)
     logged = stage(logger_readings(fleet.logger_lines(), "src_file", "line_id"))
     times = {"logged_ts": F.col("ts"), "ts": shifted("ts", -MINUTE * F.col("offset_minutes"))}
+    offsets = _clock_offsets(logged, fleet).select(*_DOWNLOAD, "offset_minutes")
     moved = (
-        attach(logged, _clock_offsets(logged, fleet), _DOWNLOAD, "left")
+        attach(logged, stage(offsets.where("offset_minutes != 0")), _DOWNLOAD, "left")
         .fillna(0, ["offset_minutes"])
         .withColumns(times)
         .select("line_id", *SENSOR_INSTANT, "logged_ts", "offset_minutes", "temperature_c")
     )
-    retimed = stage(first_per_key(moved, SENSOR_INSTANT, ["line_id"]))
-    runs = stage(valid_runs(fleet.protocol()))
-    corrected = attach(retimed, _biases(retimed).select("sensor", "offset_c"), ["sensor"])
-    for time, name in [("ts", "run_id"), ("logged_ts", "logged_run_id")]:
-        on = replace(RUN_MATCH, time=time)
-        tagged = join_spans(corrected, winning_spans(retimed, runs, on), on, "left")
-        corrected = tagged.withColumn(name, F.col("_tag.run_id")).drop("_tag")
-    table = corrected.selectExpr(
+    retimed = stage(_once_with_runs(moved, stage(valid_runs(fleet.protocol())), logged.count()))
+    biases = stage(_biases(retimed).select("sensor", "offset_c"))
+    table = attach(retimed, biases, ["sensor"]).selectExpr(
         *("line_id", "machine", "sensor", "logged_ts", "temperature_c AS logged_temperature_c"),
         *("offset_minutes", "ts", "offset_c", "temperature_c - offset_c AS temperature_c"),
-        *("run_id", "NOT run_id <=> logged_run_id AS run_changed"),
+        *("run_id", "run_changed"),
     )
     return write_table(table, output_folder(spark, output_root), "corrected_logger_readings")
 
 
+def _once_with_runs(moved: DataFrame, runs: DataFrame, count: int) -> DataFrame:
+    """The first line of each sensor and corrected time, with ``run_id`` and ``run_changed``.
+
+    One partitioning by machine and corrected hour serves the choice and the runs of both times.
+    """
+    binned = by_bin(moved, replace(RUN_MATCH, count=count))
+    rows = first_per_key(binned, ["_bin", *SENSOR_INSTANT], ["line_id"])
+    for time, name, reach in [("ts", "run_id", 0), ("logged_ts", "logged_run", CLOCK_MAX_SHIFT)]:
+        on = replace(RUN_MATCH, time=time)
+        tagged = join_spans_in_place(rows, winning_spans(moved, runs, on), on, reach)
+        rows = tagged.withColumn(name, F.col("_tag.run_id")).drop("_tag")
+    changed = F.expr("NOT run_id <=> logged_run")
+    return rows.withColumn("run_changed", changed).drop("_bin", "logged_run")
+
+
 def _biases(readings: DataFrame) -> DataFrame:
     pairs = stage(_pair_agreement(by_instant(readings, readings.count())))
     sensors = stage(_grouped_sensors(readings, pairs).select("sensor", "group_sensor"))
