@@ -93,7 +93,7 @@ def logger_in_runs(
         loggers.require_unambiguous(lines)
 
     def export() -> DataFrame:
-        sensors = loggers.machine_sensors(lines)
+        sensors = stage(loggers.machine_sensors(lines))
         series = loggers.series_in_runs(lines, fleet.protocol())
         wide = stage(loggers.wide_series(series, sensors))
         write_exports(root, [logger_export(wide, sensors)], ["ts"], machine)

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from rigline.sources.exports import CsvExport, write_exports
+from rigline.sources.exports import CsvExport, read_export_lines, write_exports
 
 
 def export_machines(spark: SparkSession, root: str, count: int) -> None:
@@ -18,3 +18,21 @@ def test_parts_get_no_checksum_files(spark, tmp_path):
     usual.conf.set("fs.file.impl.disable.cache", "true")
     export_machines(usual, str(tmp_path), 3)
     assert {path.suffix for path in tmp_path.glob("exports/*/*/*")} == {".csv"}
+
+
+def test_listing_takes_a_task_per_core_and_not_per_machine(spark, tmp_path):
+    context = spark.sparkContext
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    machines, before = context.defaultParallelism + 40, spark.conf.get(setting)
+    export_machines(spark, str(tmp_path), machines)
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        lines = read_export_lines(spark, str(tmp_path), "ids")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.where("line != 'id'").count() == machines
+    tracker = context.statusTracker()
+    [job] = tracker.getJobIdsForGroup("listing")
+    [stage] = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+    assert spark.conf.get(setting) == before
