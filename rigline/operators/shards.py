@@ -14,6 +14,7 @@ from rigline.operators.keyed import attach
 
 # The array for a shard may be far larger than the shard, so only this many are held at a time.
 SHARDS_PER_BATCH = 128
+_SHARD_FIELDS = ("values", "first", "size", "seed")
 
 
 class Shard(NamedTuple):
@@ -43,7 +44,8 @@ def sum_over_shards(
 
     def sums_of(some: DataFrame) -> DataFrame:
         values = F.concat(*(F.col("_rows")[name] for name in columns))
-        shard = F.struct(values.alias("values"), "_first", size, F.xxhash64(*key).alias("seed"))
+        parts = (values, F.col("_first"), F.col(size), F.xxhash64(*key))
+        shard = F.struct(*(part.alias(name) for part, name in zip(parts, _SHARD_FIELDS)))
         schema = StructType(list(some.select(*key).schema)).add("sums", ArrayType(DoubleType()))
         return (
             some.groupBy(*key, "_first")
@@ -76,7 +78,7 @@ def work_in_batches(
     for batch in batches:
         for start in range(0, len(batch), SHARDS_PER_BATCH):
             some = batch.slice(start, SHARDS_PER_BATCH)
-            flat, *numbers = some["_shard"].flatten()
+            flat, *numbers = map(some["_shard"].field, _SHARD_FIELDS)
             firsts, sizes, seeds = (each.to_pylist() for each in numbers)
             matrices = (each.reshape(width, -1).T for each in flat.to_numpy(zero_copy_only=False))
             arrays = list(map(work, map(Shard, matrices, firsts, sizes, map(abs, seeds))))
