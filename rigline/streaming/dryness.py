@@ -94,7 +94,7 @@ def _train(fleet: Fleet, runs: DataFrame) -> dict[str, RidgeModel]:
     readings = fleet.readings().select("reading_id", "machine", "ts", *CHANNELS)
     on = replace(RUN_MATCH, count=fleet.count("recorder_readings"))
     tagged = _as_minutes(for_training(distinct_tag_join(readings, runs, on)))
-    whole = tagged.groupBy("run_id", "kind", "dryness").agg(*_sums())
+    whole = stage(tagged.groupBy("run_id", "kind", "dryness").agg(*_sums()))
     return fit_ridge(_with_means(whole), CHANNELS, "dryness")
 
 
