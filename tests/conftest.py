@@ -52,6 +52,24 @@ def set_conf(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Make so many rows count as a large fleet's; returns the number of tasks that they get."""
+
+    def shrink(count):
+        tasks = spark.sparkContext.defaultParallelism + 1
+        monkeypatch.setattr("rigline.operators.rows.ROWS_PER_TASK", count / (tasks - 0.5))
+        return tasks
+
+    return shrink
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """Only the machines full of awkward rows."""
+    return odd_fleet.write_tables(tmp_path_factory.mktemp("odd fleet"), odd_fleet.rows())
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

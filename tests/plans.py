@@ -1,5 +1,6 @@
 """The physical plans of a result, and of everything that a job writes on the way."""
 
+import re
 from contextlib import ExitStack, contextmanager, redirect_stdout
 from io import StringIO
 from threading import Lock
@@ -16,6 +17,12 @@ def plan(rows, mode="simple"):
     return text.getvalue()
 
 
+def shuffles(*plans):
+    """The partitioning and the cause of each exchange in formatted plans, without column ids."""
+    text = re.sub(r"#\d+L?", "", "".join(plans))
+    return re.findall(r"\) Exchange\n.*\nArguments: (.*), \[plan_id", text)
+
+
 @contextmanager
 def written_plans():
     """Collect the plan of each table that the block stages, stores or exports."""
