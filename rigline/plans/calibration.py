@@ -14,7 +14,7 @@ from rigline.functions.times import HOUR, MINUTE, floor_to, shifted, time_bin
 from rigline.operators.components import connected_components
 from rigline.operators.intervals import by_bin, join_spans_in_place, winning_spans
 from rigline.operators.kalman import random_walk_filter
-from rigline.operators.keyed import attach, first_per_key, unbounded
+from rigline.operators.keyed import attach, first_per_key, last_per_key, unbounded
 from rigline.operators.offsets import least_squares_offsets
 from rigline.operators.rows import spread_by_key
 from rigline.sources.scratch import output_folder, stage
@@ -180,10 +180,7 @@ def _clock_offsets(readings: DataFrame, fleet: Fleet) -> DataFrame:
     # A recorder minute goes to the one or two hours within its reach, not once per shift.
     reach = [floor_to(recorded_at + shift, HOUR) for shift in (-CLOCK_MAX_SHIFT, CLOCK_MAX_SHIFT)]
     recorded = (
-        one_per_instant(fleet.readings(), fleet.count("recorder_readings"))
-        .where(F.col("air_temp_c").isNotNull())
-        .groupBy("machine", minute.alias("recorded_at"))
-        .agg(F.avg("air_temp_c").alias("recorded"))
+        _recorded_minutes(fleet)
         .withColumn("hour", F.explode(F.sequence(*reach, F.lit(HOUR))))
         .select(F.struct("machine", "hour").alias("place"), "recorded_at", "recorded")
     )
@@ -209,6 +206,22 @@ def _clock_offsets(readings: DataFrame, fleet: Fleet) -> DataFrame:
     return chosen.drop("span", "best", "magnitude")
 
 
+def _recorded_minutes(fleet: Fleet) -> DataFrame:
+    """The mean air temperature of each machine and minute, of the readings that count.
+
+    One partitioning serves both the choice of an instant's reading and the means.
+    """
+    key = ["machine", "recorded_at"]
+    timed = fleet.readings().dropna(subset="ts").withColumn("recorded_at", time_bin("ts", MINUTE))
+    spread = spread_by_key(timed, key, fleet.count("recorder_readings"))
+    return (
+        last_per_key(spread, [*key, "ts"], ["reading_id"])
+        .where(F.col("air_temp_c").isNotNull())
+        .groupBy(*key)
+        .agg(F.avg("air_temp_c").alias("recorded"))
+    )
+
+
 def fused_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuse the recorder's air sensor and all loggers into a running chamber temperature."""
     fleet = Fleet(spark, data_dir)
