@@ -124,14 +124,18 @@ def _biases(readings: DataFrame) -> DataFrame:
 
 
 def _pair_agreement(readings: DataFrame) -> DataFrame:
-    """Only readings of one machine and instant meet, and their pairs are summed up as they form."""
-    first, second = (
-        readings.withColumnsRenamed({"sensor": f"sensor_{side}", "temperature_c": side})
-        for side in "ab"
-    )
+    """Only readings of one machine and instant meet, and their pairs are summed up as they form.
+
+    An instant lists one reading per sensor. Pairing that list with itself needs the readings once,
+    where a join would have each task compute and sort them twice.
+    """
     difference = F.col("a") - F.col("b")
     return (
-        first.join(unbounded(second), ["machine", "ts"])
+        readings.dropna(subset=["machine", "ts"])
+        .groupBy("machine", "ts")
+        .agg(F.expr("collect_list(struct(sensor, temperature_c)) AS beside"))
+        .selectExpr("*", "inline(beside) AS (sensor_a, a)")
+        .selectExpr("*", "inline(beside) AS (sensor_b, b)")
         .where(F.col("sensor_a") < F.col("sensor_b"))
         .groupBy("machine", "sensor_a", "sensor_b")
         .agg(
