@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rigline.functions.columns import column, quotient
+from rigline.functions.columns import column, named, quotient
 from rigline.functions.times import HOUR, floor_to, from_micros, micros, micros_between, time_bin
 from rigline.operators.keyed import attach, unbounded
-from rigline.operators.rows import outgrows_cores, spread_by_key
+from rigline.operators.rows import outgrows_cores, spread_by_key, tasks_for, union_by_name
 
 
 def over_neighbours(
@@ -24,30 +24,67 @@ def over_neighbours(
     ahead: int = 0,
     time: str = "ts",
     count: int = 0,
-    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """Add window columns that depend only on rows at most ``back`` before and ``ahead`` after.
 
     ``columns`` gets a window ordered by the time in microseconds, which also serves range frames.
     Rows beyond the reach may or may not be in it, so ``lag`` and ``lead`` need a test of the
     distance. Rows without a time are dropped. Their ``count``, if known, sizes the tasks.
-    With ``totals``, the rows of each key and time are first reduced to these, in the same shuffle.
     """
-    at = F.col("_at")
-    chunks = F.sequence(floor_to(at - ahead, HOUR), floor_to(at + back, HOUR), F.lit(HOUR))
-    lent = rows.withColumn("_at", micros(time)).withColumn("_chunk", F.explode(chunks))
-    if totals and not outgrows_cores(rows, count):
-        lent = lent.repartition("_chunk", *key)
-    spread = spread_by_key(lent, ["_chunk", *key], count)
-    if totals:
-        spread = spread.groupBy("_chunk", *key, time, "_at").agg(*totals)
     return (
-        spread.withColumns(columns(Window.partitionBy("_chunk", *key).orderBy("_at")))
-        .where(F.col("_chunk") == floor_to(at, HOUR))
+        spread_by_key(_lent(rows, time, back, ahead), ["_chunk", *key], count)
+        .withColumns(columns(Window.partitionBy("_chunk", *key).orderBy("_at")))
+        .where(F.col("_chunk") == floor_to(F.col("_at"), HOUR))
         .drop("_at", "_chunk")
     )
 
 
+def trailing_totals(
+    points: DataFrame,
+    samples: DataFrame,
+    key: Sequence[str],
+    totals: dict[str, Column],
+    *,
+    span: int,
+    time: str = "ts",
+    count: int = 0,
+) -> DataFrame:
+    """Give each point the ``totals`` of the samples at its time or less than ``span`` before it.
+
+    The totals are counts or sums that skip nulls. The window slides over one row per key and
+    instant, so no point is paired with a sample and none is held in a frame. Both sides share one
+    shuffle, whose tasks are sized by the ``count`` of their rows.
+    """
+    place, others = ["_chunk", *key], [name for name in points.columns if name not in (*key, time)]
+    packed = points.select(*key, time, F.struct(*others).alias("_point"))
+    both = union_by_name([_lent(samples, time, span, 0), _lent(packed, time, 0, 0)]).drop(time)
+    parts = [tasks_for(count)] if outgrows_cores(both, count) else []
+    # Every row counts towards its instant, whose ``_point`` is null. A point also stays a row.
+    roles = F.expr("explode(if(_point IS NULL, array(_point), array(NULL, _point)))")
+    sliding = Window.partitionBy(*place, "_point").orderBy("_at").rangeBetween(1 - span, 0)
+    instant, is_instant = Window.partitionBy(*place, "_at"), F.col("_point").isNull()
+    handed_on = {name: F.max(F.when(is_instant, F.col(name))).over(instant) for name in totals}
+    return (
+        both.repartition(*parts, *place)
+        .withColumn("_point", roles)
+        .groupBy(*place, "_point", "_at")
+        .agg(F.count("*").alias("_copies"), *named(totals))
+        .withColumns({name: F.sum(name).over(sliding) for name in totals})
+        .withColumns(handed_on)
+        .where(~is_instant)
+        .withColumn("_copy", F.expr("explode(sequence(1L, _copies))"))
+        .select(*key, from_micros(F.col("_at")).alias(time), "_point.*", *totals)
+        .select(*points.columns, *totals)
+    )
+
+
+def _lent(rows: DataFrame, time: str, back: int, ahead: int) -> DataFrame:
+    """Add ``_at``, and repeat each row for every ``_chunk`` that has it within reach."""
+    at = F.col("_at")
+    chunks = F.sequence(floor_to(at - ahead, HOUR), floor_to(at + back, HOUR), F.lit(HOUR))
+    return rows.withColumn("_at", micros(time)).withColumn("_chunk", F.explode(chunks))
+
+
 def nearest_join(
     points: DataFrame,
     samples: DataFrame,

@@ -1,13 +1,13 @@
 """Taking in logger data as it arrives, and comparing it with the recorder stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.experiments.loggers import placed, with_sensor
 from rigline.functions.cells import UNREADABLE
 from rigline.functions.times import SECOND, shifted
-from rigline.operators.keyed import attach, last_per_key, unbounded
-from rigline.operators.neighbours import over_neighbours
+from rigline.operators.keyed import attach, last_per_key
+from rigline.operators.neighbours import trailing_totals
 from rigline.operators.ordered import by_line
 from rigline.operators.rows import union_by_name
 from rigline.sources.catalog import describe_paths, has_role
@@ -121,24 +121,8 @@ def stream_recorder_logger_join(
 def with_recorder_mean(lines: DataFrame, readings: DataFrame, count: int = 0) -> DataFrame:
     """Add the number and mean air temperature of the readings in the minute up to each line.
 
-    Both sides are reduced to one row per machine and instant, and a sliding window runs over
-    these, so no line is ever paired with a reading. The ``count`` of both sizes the tasks.
+    The ``count`` of both sides' rows, if known, sizes the tasks.
     """
-
-    def trailing(window: WindowSpec) -> dict[str, Column]:
-        minute = window.rangeBetween(1 - PARTNER_WINDOW, 0)
-        return {name: F.sum(name).over(minute) for name in ("partners", "degrees")}
-
-    both = union_by_name([readings, lines]).withColumn("is_line", F.col("line_id").isNotNull())
-    sums = [
-        F.count("air_temp_c").alias("partners"),
-        F.sum("air_temp_c").alias("degrees"),
-        F.count_if("is_line").alias("lines"),
-    ]
-    mean = F.try_divide("degrees", "partners").alias("recorder_temp_c")
-    means = (
-        over_neighbours(both, ["machine"], trailing, back=PARTNER_WINDOW, count=count, totals=sums)
-        .where(F.col("lines") > 0)
-        .select("machine", "ts", "partners", mean)
-    )
-    return attach(lines, unbounded(means), ["machine", "ts"])
+    sums = {"partners": F.count("air_temp_c"), "degrees": F.sum("air_temp_c")}
+    summed = trailing_totals(lines, readings, ["machine"], sums, span=PARTNER_WINDOW, count=count)
+    return summed.withColumn("recorder_temp_c", F.try_divide("degrees", "partners")).drop("degrees")
