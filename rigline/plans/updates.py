@@ -52,9 +52,11 @@ def recorder_delivery_merge(
         .groupBy(*FILE, table.partition.alias("place"))
         .agg(F.count("*").alias("rows"), F.min("ts").alias("ts"))
     )
+    # The stored rows meet only the names that they lose, which are far fewer than the files.
+    replaced = stage(attach(before, files, FILE, "left_semi").select(*FILE, "ts"))
     table.update(
-        lambda stored: union_by_name([attach(stored, files, FILE, "left_anti"), delivered]),
-        table.touched_by(union_by_name([attach(before, files, FILE, "left_semi"), delivered])),
+        lambda stored: union_by_name([attach(stored, replaced, FILE, "left_anti"), delivered]),
+        table.touched_by(union_by_name([replaced, delivered])),
     )
     return _merge_report(before, files, table.read())
 
