@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigline.experiments.runs import in_runs, valid_runs
+from rigline.experiments.runs import latest_in_runs, valid_runs
 from rigline.functions.columns import finite
 from rigline.models.common import ModelStore
-from rigline.operators.keyed import attach, last_per_key
+from rigline.operators.keyed import attach
 from rigline.operators.medians import summarise_with_median
 from rigline.plans.dryness import HELD_OUT_FROM, fused_estimates
 from rigline.sources.scratch import stage
@@ -16,6 +16,8 @@ from rigline.sources.tables import Fleet
 WET_DEGREES = 2.0
 # A task sorts its pixel values to take their medians, and this many fit in memory.
 VALUES_PER_TASK = 1_000_000
+# Inside a frame, this many values take the memory of one sensor row.
+VALUES_PER_ROW = 16
 
 _PIXEL = ("run_id", "pixel_row", "pixel_col", "machine")
 
@@ -33,8 +35,9 @@ def ir_camera_frame_fusion(
     A frame that was sent twice counts once, in its latest upload that has pixels.
     """
     fleet = Fleet(spark, data_dir)
-    uploads = in_runs(fleet.ir_frames(), valid_runs(fleet.protocol()))
-    frames = last_per_key(uploads, ["machine", "ts"], ["frame_id"])
+    uploads = fleet.ir_frames()
+    count = _count_values(uploads) // VALUES_PER_ROW
+    frames = latest_in_runs(uploads, valid_runs(fleet.protocol()), "frame_id", count)
     estimates = fused_estimates(fleet, ModelStore(spark, output_root, model_root), held_out_from)
     return moisture_map(frames, estimates)
 
@@ -55,19 +58,24 @@ def moisture_map(frames: DataFrame, estimates: DataFrame) -> DataFrame:
     totals = map(F.expr, [f"sum({wet_cooling}) AS all_cooling", "count(*) AS pixels"])
     dryness = F.expr("if(fused_dryness < 0, 0, fused_dryness) AS run_dryness")
     loads = image.groupBy("run_id").agg(*totals)
-    levels = loads.join(estimates.select("run_id", dryness), "run_id", "left")
+    # Staging gives Spark the size of these before it decides to shuffle the pixels for their join.
+    levels = stage(loads.join(estimates.select("run_id", dryness), "run_id", "left"))
     share = f"coalesce(try_divide({wet_cooling}, all_cooling), 1 / pixels)"
     moisture = ["run_dryness", f"run_dryness * {share} AS moisture"]
     return attach(image, levels, ["run_id"]).selectExpr(*image.columns, *moisture)
 
 
+def _count_values(frames: DataFrame) -> int:
+    return frames.agg(F.sum(F.size("pixels"))).first()[0] or 0
+
+
 def _pixel_values(frames: DataFrame) -> DataFrame:
     """The finite ``degrees`` of every frame's pixels, with those of one pixel in one partition.
 
     They travel as whole rows of an image, so neither single values nor sketches are shuffled.
     """
     images = stage(frames.select("run_id", "machine", "width", "pixels").where("size(pixels) > 0"))
-    values = images.agg(F.sum(F.size("pixels"))).first()[0] or 0
+    values = _count_values(images)
     tasks = max(values // VALUES_PER_TASK + 1, frames.sparkSession.sparkContext.defaultParallelism)
     strip = "slice(pixels, int(pixel_row * width + 1), int(least(width, size(pixels)))) AS strip"
     return (

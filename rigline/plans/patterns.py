@@ -73,7 +73,8 @@ def _squared_mahalanobis(covariance: list[list[float]]) -> Column:
 
 
 def _recorded_runs(fleet: Fleet) -> DataFrame:
-    return fully_recorded(runs_with_settings(fleet.protocol(), fleet.machines()), fleet.readings())
+    runs = runs_with_settings(fleet.protocol(), fleet.machines())
+    return fully_recorded(runs, fleet.readings(), fleet.count("recorder_readings"))
 
 
 def _run_vectors(fleet: Fleet) -> DataFrame:
