@@ -26,12 +26,13 @@ class Thresholds:
 
         A spell has the place of its first row, its greatest value and its number of ``readings``.
         """
-        chunked, series = balanced(rows, self.key, self.order)
+        # Whole chunks are dealt by their hash, so a task is planned half full in case it draws two.
+        chunked, series = balanced(rows, self.key, self.order, 2 * rows.count())
         level = self._is_high().cast("int") - self._is_low().cast("int")
         section = [*self.key, series.chunk, "_within"]
         in_order = Window.partitionBy(*section).orderBy(*self.order)
         return (
-            spread_by_key(chunked.withColumn("_within", within), section, chunked.count())
+            spread_by_key(chunked.withColumn("_within", within), section, series.count)
             .withColumn("_changes", level != F.lag(level).over(in_order))
             .withColumn("_spell", F.count_if("_changes").over(in_order))
             .groupBy(*section, "_spell")
