@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rigline.experiments.features import ALL_FEATURES, all_measurements
 from rigline.experiments.loggers import logger_readings
 from rigline.experiments.recorder import one_per_instant
-from rigline.experiments.runs import in_runs, runs_with_settings, valid_runs
+from rigline.experiments.runs import in_runs, latest_in_runs, runs_with_settings, valid_runs
 from rigline.functions.aggregates import value_range
 from rigline.functions.settings import SETTING, setting_is_complete
 from rigline.functions.times import HOUR, SECOND, micros_between, seconds_between
@@ -118,7 +118,7 @@ def recorder_with_logger(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     count = fleet.count("recorder_readings")
     matched = nearest_join(
-        in_runs(one_per_instant(fleet.readings(), count), valid_runs(fleet.protocol()), count),
+        latest_in_runs(fleet.readings(), valid_runs(fleet.protocol()), "reading_id", count),
         logger_readings(fleet.logger_lines()).withColumnRenamed("ts", "logger_ts"),
         by=["machine"],
         each=["sensor"],
