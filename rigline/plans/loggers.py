@@ -60,9 +60,9 @@ def logger_lost_in_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the times that the logger export drops from a run that a later protocol line hides."""
     fleet = Fleet(spark, data_dir)
     protocol = fleet.protocol().select(*RUN_BOUNDS)
-    times = loggers.logged_times(fleet)
+    times, count = loggers.logged_times(fleet), fleet.count("logger_lines")
     dropped = stage(
-        intervals.asof_join_backward(times, protocol, replace(RUN_MATCH, count=times.count()))
+        intervals.asof_join_backward(times, protocol, replace(RUN_MATCH, count=count))
         .where(~is_true(F.col("ts") <= F.col("end_time")))
         .select("machine", "ts", F.col("run_id").alias("hiding_run_id"))
     )
