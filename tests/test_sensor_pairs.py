@@ -5,7 +5,7 @@ import pytest
 from rigline.cli import jobs
 from tests.plans import plan, written_plans
 
-PAIRING_JOBS = ["logger_offset_calibration", "sensor_pair_agreement"]
+PAIRING_JOBS = ["logger_groups", "logger_offset_calibration", "sensor_pair_agreement"]
 
 
 @pytest.mark.parametrize("name", PAIRING_JOBS)
