@@ -17,7 +17,7 @@ from rigline.operators.kalman import random_walk_filter
 from rigline.operators.keyed import attach, first_per_key, last_per_key, unbounded
 from rigline.operators.offsets import least_squares_offsets
 from rigline.operators.rows import spread_by_key
-from rigline.sources.scratch import output_folder, stage
+from rigline.sources.scratch import output_folder, stage, stage_large
 from rigline.sources.stored import write_table
 from rigline.sources.tables import Fleet
 
@@ -35,6 +35,8 @@ DRIFT_PER_SECOND = 0.01
 OFFSET_TOLERANCE_C = 0.001
 
 _DOWNLOAD = ("machine", "src_file", "sensor")
+_WITH_ITSELF = "sensor_a = sensor_b"
+_WITH_ANOTHER = "sensor_a < sensor_b AND machine IS NOT NULL"
 
 
 def sensor_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +46,13 @@ def sensor_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logger_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sets of loggers that measured side by side, directly or through other loggers."""
-    readings = stage(logger_readings(Fleet(spark, data_dir).logger_lines()))
-    pairs = _pair_agreement(by_instant(readings, readings.count()))
+    fleet = Fleet(spark, data_dir)
+    agreement = _pair_agreement(logger_readings(fleet.logger_lines()), with_itself=True)
+    pairs, measured = _pairs_and_sensors(
+        agreement.select("machine", "sensor_a", "sensor_b"), fleet.count("logger_lines")
+    )
     links = stage(pairs.select("sensor_a", "sensor_b").distinct())
-    sensors = stage(_grouped_sensors(readings, links))
+    sensors = stage(_grouped_sensors(measured, links))
     sizes = sensors.groupBy("group_sensor").agg(F.count("*").alias("group_size"))
     linked = _per_sensor(links, F.count("*").alias("linked_sensors"))
     return (
@@ -123,20 +128,21 @@ def _biases(readings: DataFrame) -> DataFrame:
     return sensors.join(shared, "sensor", "left").join(offsets, "sensor", "left").fillna(0)
 
 
-def _pair_agreement(readings: DataFrame) -> DataFrame:
+def _pair_agreement(readings: DataFrame, *, with_itself: bool = False) -> DataFrame:
     """Only readings of one machine and instant meet, and their pairs are summed up as they form.
 
     An instant lists one reading per sensor. Pairing that list with itself needs the readings once,
-    where a join would have each task compute and sort them twice.
+    where a join would have each task compute and sort them twice. ``with_itself`` also pairs each
+    sensor with itself, on every machine where it has a reading.
     """
     difference = F.col("a") - F.col("b")
     return (
-        readings.dropna(subset=["machine", "ts"])
+        readings.dropna(subset="ts")
         .groupBy("machine", "ts")
         .agg(F.expr("collect_list(struct(sensor, temperature_c)) AS beside"))
         .selectExpr("*", "inline(beside) AS (sensor_a, a)")
         .selectExpr("*", "inline(beside) AS (sensor_b, b)")
-        .where(F.col("sensor_a") < F.col("sensor_b"))
+        .where(f"{_WITH_ANOTHER} OR {_WITH_ITSELF}" if with_itself else _WITH_ANOTHER)
         .groupBy("machine", "sensor_a", "sensor_b")
         .agg(
             F.count("*").alias("shared_times"),
@@ -147,10 +153,21 @@ def _pair_agreement(readings: DataFrame) -> DataFrame:
     )
 
 
-def _grouped_sensors(readings: DataFrame, links: DataFrame) -> DataFrame:
+def _pairs_and_sensors(agreement: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs of different sensors, and each ``machine`` and ``sensor`` with a reading.
+
+    The ``agreement`` of about ``count`` readings, each sensor also with itself, tells both. So the
+    readings are paired in the tasks that pick them, and need not be stored and shuffled again.
+    """
+    staged = stage_large(agreement, count)
+    measured = staged.where(_WITH_ITSELF).selectExpr("machine", "sensor_a AS sensor")
+    return staged.where(_WITH_ANOTHER), measured
+
+
+def _grouped_sensors(measured: DataFrame, links: DataFrame) -> DataFrame:
     """Every sensor with the number of its ``machines`` and the least sensor of its group."""
     roots = connected_components(links, "sensor_a", "sensor_b").toDF("sensor", "root")
-    sensors = readings.groupBy("sensor").agg(F.count_distinct("machine").alias("machines"))
+    sensors = measured.groupBy("sensor").agg(F.count_distinct("machine").alias("machines"))
     return sensors.join(roots, "sensor", "left").select(
         "sensor", F.coalesce("root", "sensor").alias("group_sensor"), "machines"
     )

@@ -16,7 +16,7 @@ from rigline.operators.keyed import attach
 from rigline.operators.ordered import by_time, highest, running, total
 from rigline.operators.rows import union_by_name
 from rigline.operators.stretches import merge_spans, stretches
-from rigline.sources.scratch import stage
+from rigline.sources.scratch import stage, stage_large
 from rigline.sources.tables import Fleet
 
 OUTAGE = 90 * SECOND
@@ -114,7 +114,8 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike in the other jobs, a time counts for every run that contains it.
     """
     fleet = Fleet(spark, data_dir)
-    logged = stage(logger_readings(fleet.logger_lines()).select("machine", "ts"))
+    logged_times = logger_readings(fleet.logger_lines()).select("machine", "ts")
+    logged = stage_large(logged_times, fleet.count("logger_lines"))
     sources = {"recorder": fleet.readings(), "logger": logged}
     times = union_by_name(
         rows.select("machine", F.lit(name).alias("source"), "ts") for name, rows in sources.items()
