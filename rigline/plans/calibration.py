@@ -65,7 +65,8 @@ def logger_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logger_offset_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each logger's constant bias against its group; positive means it reads too warm."""
-    return _biases(stage(logger_readings(Fleet(spark, data_dir).logger_lines())))
+    fleet = Fleet(spark, data_dir)
+    return _biases(logger_readings(fleet.logger_lines()), fleet.count("logger_lines"))
 
 
 def corrected_logger_readings(
@@ -79,7 +80,9 @@ def corrected_logger_readings(
     agree on the time. ``run_changed`` marks the readings that the wrong clock put in another run.
     """
     fleet = Fleet(spark, data_dir)
-    logged = stage(logger_readings(fleet.logger_lines(), "src_file", "line_id"))
+    readings = logger_readings(fleet.logger_lines(), "src_file", "line_id")
+    logged = stage_large(readings, fleet.count("logger_lines"))
+    count = logged.count()
     times = {"logged_ts": F.col("ts"), "ts": shifted("ts", -MINUTE * F.col("offset_minutes"))}
     offsets = _clock_offsets(logged, fleet).select(*_DOWNLOAD, "offset_minutes")
     moved = (
@@ -88,8 +91,8 @@ def corrected_logger_readings(
         .withColumns(times)
         .select("line_id", *SENSOR_INSTANT, "logged_ts", "offset_minutes", "temperature_c")
     )
-    retimed = stage(_once_with_runs(moved, stage(valid_runs(fleet.protocol())), logged.count()))
-    biases = stage(_biases(retimed).select("sensor", "offset_c"))
+    retimed = stage_large(_once_with_runs(moved, stage(valid_runs(fleet.protocol())), count), count)
+    biases = stage(_biases(by_instant(retimed, count), count).select("sensor", "offset_c"))
     table = attach(retimed, biases, ["sensor"]).selectExpr(
         *("line_id", "machine", "sensor", "logged_ts", "temperature_c AS logged_temperature_c"),
         *("offset_minutes", "ts", "offset_c", "temperature_c - offset_c AS temperature_c"),
@@ -113,9 +116,10 @@ def _once_with_runs(moved: DataFrame, runs: DataFrame, count: int) -> DataFrame:
     return rows.withColumn("run_changed", changed).drop("_bin", "logged_run")
 
 
-def _biases(readings: DataFrame) -> DataFrame:
-    pairs = stage(_pair_agreement(by_instant(readings, readings.count())))
-    sensors = stage(_grouped_sensors(readings, pairs).select("sensor", "group_sensor"))
+def _biases(readings: DataFrame, count: int) -> DataFrame:
+    """Each sensor's bias, from about ``count`` readings that are partitioned :func:`by_instant`."""
+    pairs, measured = _pairs_and_sensors(_pair_agreement(readings, with_itself=True), count)
+    sensors = stage(_grouped_sensors(measured, pairs).select("sensor", "group_sensor"))
     links = attach(pairs, sensors.toDF("sensor_a", "component"), ["sensor_a"]).selectExpr(
         "component",
         "sensor_a AS a",

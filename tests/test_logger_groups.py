@@ -13,7 +13,7 @@ from rigline.sources.tables import SCHEMAS, Fleet
 from tests.compare import table
 from tests.plans import plan, shuffles, written_plans
 
-GROUPING_JOBS = ["logger_groups"]
+GROUPING_JOBS = ["logger_groups", "logger_offset_calibration"]
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
@@ -82,3 +82,11 @@ def test_loggers_that_met_no_other_are_groups_of_their_own(spark, chain_dir):
         ("Sensor_6", "Sensor_6", 1, 0, 0),
         ("Sensor_7", "Sensor_7", 1, 0, 0),
     ]
+
+
+def test_a_logger_is_calibrated_against_others_and_never_itself(spark, chain_dir):
+    rows = sorted(jobs()["logger_offset_calibration"](spark, chain_dir).collect())
+    assert [row.sensor for row in rows] == [f"Sensor_{serial}" for serial in (1, 2, 3, 4, 6, 7)]
+    assert [row.shared_times for row in rows] == [1, 2, 1, 0, 0, 0]
+    assert [row.offset_c for row in rows[:3]] == pytest.approx([-4 / 3, -1 / 3, 5 / 3], abs=0.001)
+    assert [row.offset_c for row in rows[3:]] == [0, 0, 0]
